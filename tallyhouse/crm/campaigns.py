@@ -17,7 +17,7 @@ from tallyhouse.model.versions import NEWEST_CRM_VERSION
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.picking import first_per_key, union_by_precedence
 from tallyhouse.periods import DEFAULT_TODAY
-from tallyhouse.sources.feeds import small_table
+from tallyhouse.sources.constants import names_table
 from tallyhouse.sources.settings import validity
 from tallyhouse.sources.tables import Table, Warehouse
 
@@ -37,7 +37,7 @@ def matching_campaigns(profile: DataFrame, campaigns: Iterable[Row]) -> DataFram
 
 
 def _campaign_names(spark: SparkSession, campaigns: Iterable[Row]) -> DataFrame:
-    return small_table(spark, ({"campaign": campaign.campaign} for campaign in campaigns), "campaign STRING")
+    return names_table(spark, "campaign", (campaign.campaign for campaign in campaigns))
 
 
 def campaign_matching(

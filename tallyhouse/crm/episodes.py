@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.customers.actions import choose_actions, retail_crm_flags
 from tallyhouse.customers.metrics import HISTORY_AGGREGATES, with_rhythm
-from tallyhouse.functions.expressions import cols, holds, literal, over
+from tallyhouse.functions.expressions import UP_TO_ROW, cols, holds, literal, over
 from tallyhouse.model.lake import Lake
 from tallyhouse.periods import DEFAULT_TODAY, Period
 from tallyhouse.sources.tables import Warehouse
@@ -21,23 +21,28 @@ def backfill_period(today: date) -> Period:
     return Period(today - timedelta(BACKFILL_DAYS - 1), today)
 
 
-def daily_queues(orders: DataFrame, crm_flags: DataFrame, days: Period) -> DataFrame:
-    """The action queue of each of the days, from one pass over the orders.
+def history_steps(orders: DataFrame, crm_flags: DataFrame, days: Period) -> DataFrame:
+    """Each buyer's purchase history as it stood on the first of the days and after every later day with an order.
 
-    Orders are summed by the first of the days on which they count, and those few sums then add up to each day's history.
+    A step holds from `since` through `until`; the last one has no end and covers all the customer's orders.
     """
-    first, last = map(literal, days)
-    counts_from = orders.groupBy(*cols("customer_id", counts_from=f"greatest(order_date, {first})"))
-    sums = counts_from.agg(*cols(**HISTORY_AGGREGATES)).where(f"counts_from <= {last}").join(crm_flags, "customer_id")
-    added_up = {name: f"sum({name})" for name in HISTORY_AGGREGATES}
-    added_up |= {"first_date": "min(first_date)", "last_date": "max(last_date)"}
-    histories = (
-        sums.selectExpr("*", f"explode(sequence(counts_from, {last})) AS day")
-        .groupBy("customer_id", "day", "tagged_vip", "tagged_risk")
-        .agg(*cols(**added_up))
+    daily = orders.groupBy(*cols("customer_id", since=f"greatest(order_date, {literal(days.first)})"))
+    in_order = ["customer_id"], ["since"]
+    combine = {**dict.fromkeys(HISTORY_AGGREGATES, "sum"), "first_date": "min", "last_date": "max"}
+    so_far = {name: f"{function}({name}) {over(*in_order, UP_TO_ROW)}" for name, function in combine.items()}
+    return (
+        daily.agg(*cols(**HISTORY_AGGREGATES))
+        .select(*cols("customer_id", "since", until=f"lead(since) {over(*in_order)} - 1", **so_far))
         .where("order_count > 0")
+        .join(crm_flags, "customer_id")
     )
-    return choose_actions(with_rhythm(histories, "day")).select("customer_id", "day", "action_type")
+
+
+def daily_queues(steps: DataFrame, days: Period) -> DataFrame:
+    """The action queue of each of the days."""
+    last = literal(days.last)
+    daily = steps.where(f"since <= {last}").selectExpr("*", f"explode(sequence(since, least(until, {last}))) AS day")
+    return choose_actions(with_rhythm(daily, "day")).select("customer_id", "day", "action_type")
 
 
 def advance_episodes(stored: DataFrame | None, queues: DataFrame, days: Period) -> DataFrame:
@@ -51,21 +56,27 @@ def advance_episodes(stored: DataFrame | None, queues: DataFrame, days: Period)
     since = "began"
     if stored is not None:
         carried = stored.select(*cols("customer_id", "action_type", began=first, earlier_start="pending_since"))
-        runs, since = runs.join(carried, ["customer_id", "action_type", "began"], "left"), "coalesce(earlier_start, began)"
+        runs = runs.join(carried, ["customer_id", "action_type", "began"], "left")
+        since = "coalesce(earlier_start, began)"
     episode_id = "md5(concat_ws('|', customer_id, action_type, pending_since))"
     return runs.select(*cols("customer_id", "action_type", pending_since=since, episode_id=episode_id))
 
 
-def action_episode_tracking(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, today: date = DEFAULT_TODAY
-) -> DataFrame:
-    """Carry the stored episodes through every day since the last run, or through the last 14 days on a first run."""
-    lake, table = Lake(spark, data_dir), Warehouse(spark, out_dir).table("action_episodes")
+def track_episodes(lake: Lake, warehouse: Warehouse, today: date) -> DataFrame:
+    """Bring the stored episodes up to today and return them; a day that is already done changes nothing."""
+    table = warehouse.table("action_episodes")
     days, stored = backfill_period(today), None
     if table.exists:
         days, stored = Period(date.fromisoformat(table.state["through"]) + timedelta(1), today), table.read()
     if days.first <= today:
-        queues = daily_queues(lake.orders, retail_crm_flags(lake, today), days)
+        queues = daily_queues(history_steps(lake.orders, retail_crm_flags(lake, today), days), days)
         table.replace(advance_episodes(stored, queues, days), through=today.isoformat())
     days_pending = f"datediff({literal(today)}, pending_since) AS days_pending"
     return table.read().selectExpr("customer_id", "action_type", "pending_since", days_pending, "episode_id")
+
+
+def action_episode_tracking(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, today: date = DEFAULT_TODAY
+) -> DataFrame:
+    """Carry the stored episodes through every day since the last run, or through the last 14 days on a first run."""
+    return track_episodes(Lake(spark, data_dir), Warehouse(spark, out_dir), today)

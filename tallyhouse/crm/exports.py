@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +17,6 @@ from tallyhouse.model.versions import NEWEST_CRM_VERSION
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.picking import first_per_key
 from tallyhouse.periods import DEFAULT_TODAY, month_start, start_of, week_start
-from tallyhouse.session import together
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.tables import Warehouse
 from tallyhouse.streaming.progress import increments
@@ -106,6 +104,17 @@ def audience_changes(current: DataFrame, sent: DataFrame) -> DataFrame:
     )
 
 
+def push_audience(lake: Lake, warehouse: Warehouse, today: date, synced_on: date | None = None) -> DataFrame:
+    """Write the changed rows to the outbox, record them as sent, and return them."""
+    sent = warehouse.table("audience_sent", keys=["customer_id"])
+    if not sent.exists:
+        sent.replace(audience(lake.as_loaded_before(start_of(synced_on or week_start(today))), today))
+    changes = audience_changes(audience(lake, today), sent.read())
+    pushed = lake.spark.read.schema(changes.schema).parquet(warehouse.export("audience_outbox", changes.write.parquet))
+    sent.upsert(pushed.drop("change_kind"))
+    return pushed
+
+
 def audience_delta_push(
     spark: SparkSession,
     data_dir: str,
@@ -119,15 +128,4 @@ def audience_delta_push(
     Before anything is recorded, the service is taken to hold the audience from its last full sync, which saw what
     had arrived before `synced_on`, by default this week's Monday.
     """
-    warehouse = Warehouse(spark, out_dir)
-    sent = warehouse.table("audience_sent", keys=["customer_id"])
-    at_last_sync = Lake(spark, data_dir, loaded_before=start_of(synced_on or week_start(today)))
-    current, held = together(
-        spark,
-        partial(stage, audience(Lake(spark, data_dir), today)),
-        lambda: sent.read() if sent.exists else sent.replace(audience(at_last_sync, today)),
-    )
-    changes = audience_changes(current, held)
-    pushed = spark.read.schema(changes.schema).parquet(warehouse.export("audience_outbox", changes.write.parquet))
-    sent.upsert(pushed.drop("change_kind"))
-    return pushed
+    return push_audience(Lake(spark, data_dir), Warehouse(spark, out_dir), today, synced_on)

@@ -53,18 +53,22 @@ def sync_parties(parties: Table, customers: DataFrame) -> DataFrame:
     return parties.replace(fresh)
 
 
-def party_identity_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the parties and the identity table; the oldest customer record owns an identity that several share."""
-    customers, warehouse = Lake(spark, data_dir).customers, Warehouse(spark, out_dir)
+def build_parties(lake: Lake, warehouse: Warehouse) -> DataFrame:
+    """Bring the party and identity tables up to date with the customers, and return the identities."""
     table = identity_table(warehouse)
     identities, _ = together(
-        spark,
-        lambda: table.replace(settle_identities(table, customer_claims(customers))),
-        lambda: sync_parties(warehouse.table("parties"), customers),
+        lake.spark,
+        lambda: table.replace(settle_identities(table, customer_claims(lake.customers))),
+        lambda: sync_parties(warehouse.table("parties"), lake.customers),
     )
     return identities.drop("assigned_by")
 
 
+def party_identity_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the parties and the identity table; the oldest customer record owns an identity that several share."""
+    return build_parties(Lake(spark, data_dir), Warehouse(spark, out_dir))
+
+
 def duplicate_clusters(customers: DataFrame) -> DataFrame:
     """The customers who share a phone or email with someone, directly or through others, with their cluster.
 

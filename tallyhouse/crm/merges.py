@@ -11,8 +11,7 @@ from tallyhouse.functions.expressions import cols, first_label, holds
 from tallyhouse.model.lake import Lake
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.operators.joins import lookup, stack, without
-from tallyhouse.session import together
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.scratch import stage, stage_all
 from tallyhouse.sources.tables import Warehouse
 
 from .identities import IDENTITY, customer_claims, identity_table, settle_identities
@@ -78,7 +77,8 @@ def final_survivors(applied: DataFrame) -> DataFrame:
 def screened_requests(requests: DataFrame, customers: DataFrame) -> DataFrame:
     """The requests with a `refusal` for those that are invalid in themselves."""
     for party in ("customer_id", "into_customer_id"):
-        requests = lookup(requests, customers.selectExpr("customer_id", f"true AS {party}_known"), {party: "customer_id"})
+        known = customers.selectExpr("customer_id", f"true AS {party}_known")
+        requests = lookup(requests, known, {party: "customer_id"})
     refusals = {
         "missing": "customer_id_known IS NULL OR into_customer_id_known IS NULL",
         "same": "customer_id = into_customer_id",
@@ -94,12 +94,11 @@ def party_merge_apply(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     lake, warehouse = Lake(spark, data_dir), Warehouse(spark, out_dir)
     identities = settle_identities(identity_table(warehouse), customer_claims(lake.customers))
-    requests, identities = together(
-        spark, lambda: stage(screened_requests(lake.crm("merge"), lake.customers)), lambda: stage(identities)
-    )
+    requests, identities = stage_all(screened_requests(lake.crm("merge"), lake.customers), identities)
     log = warehouse.publish("merge_log", final_survivors(applied_requests(requests.where("refusal IS NULL"))))
     moved = lookup(identities, log, {"owner_id": "customer_id"}).select(
-        *cols(*IDENTITY, owner_id="coalesce(final_customer_id, owner_id)", original_owner_id="owner_id", moved_by="item_id")
+        *cols(*IDENTITY, owner_id="coalesce(final_customer_id, owner_id)"),
+        *cols(original_owner_id="owner_id", moved_by="item_id"),
     )
     warehouse.publish("merged_identities", moved)
     outcome = "coalesce(refusal, IF(final_customer_id IS NULL, 'already_merged', 'applied'))"

@@ -23,14 +23,20 @@ from .identities import customer_claims, identity_table, settle_identities
 OPTIN_ORDER = ("occurred_at", "token", "phone")
 VOUCHER_KEY = ("voucher_code", "customer_id")
 CONTACT_QUALITIES = ("masked", "chat_follower", "unverified", "verified")
-QUALITY_BY_OUTCOME = {"chat_only": "chat_follower", "assigned": "unverified", "linked": "unverified", "verified": "verified"}
+QUALITY_BY_OUTCOME = {
+    "chat_only": "chat_follower",
+    "assigned": "unverified",
+    "linked": "unverified",
+    "verified": "verified",
+}
 _POSITION = f"struct({', '.join(OPTIN_ORDER)})"
 
 
 def with_buyers(optins: DataFrame, customers: DataFrame) -> DataFrame:
     """Add `buyer_id`, the customer whose parcel was scanned, and the comparable form of the phone."""
     buyers = customers.groupBy("customer_code").agg(*cols(buyer_id="min(customer_id)"))
-    return lookup(optins, buyers, {"buyer_code": "customer_code"}).select(*cols("*", normal_phone=normal_phone("phone")))
+    scanned = lookup(optins, buyers, {"buyer_code": "customer_code"})
+    return scanned.select(*cols("*", normal_phone=normal_phone("phone")))
 
 
 def phone_claims(optins: DataFrame) -> DataFrame:
@@ -79,32 +85,32 @@ def _optins_and_identities(lake: Lake, warehouse: Warehouse) -> tuple[DataFrame,
     return optins, settle_identities(identity_table(warehouse), customer_claims(lake.customers), phone_claims(optins))
 
 
-def optin_identity_resolution(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Link opt-ins to customers by who owns the phone, and send conflicts to review.
-
-    Unowned phones join the identity table. A customer's stored contact quality only ever rises.
-    """
-    lake, warehouse = Lake(spark, data_dir), Warehouse(spark, out_dir)
+def link_optins(lake: Lake, warehouse: Warehouse) -> DataFrame:
+    """Write and return the links, and update the identities, the review list and the contact quality from them."""
     optins, identities = _optins_and_identities(lake, warehouse)
     links = warehouse.publish("optin_links", resolve_optins(optins, identity_table(warehouse).replace(identities)))
     quality = warehouse.table("contact_quality", keys=["customer_id"])
     together(
-        spark,
+        lake.spark,
         lambda: warehouse.publish("optin_reviews", links.where("outcome = 'review'")),
         lambda: quality.merge_first(contact_quality(lake.customers, links), ["quality_rank DESC"]),
     )
-    return links.select("token", "phone", "outcome", "resolved_id")
+    return links
 
 
-def voucher_attribution(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Issue one voucher per code and resolved customer, and find the order that redeems it.
+def optin_identity_resolution(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Link opt-ins to customers by who owns the phone, and send conflicts to review.
 
-    Every run looks at all opt-ins, so one that could not be resolved earlier gets its voucher as soon as it can.
-    Vouchers and redemptions, once stored, never change.
+    Unowned phones join the identity table. A customer's stored contact quality only ever rises.
     """
-    lake, warehouse = Lake(spark, data_dir), Warehouse(spark, out_dir)
+    links = link_optins(Lake(spark, data_dir), Warehouse(spark, out_dir))
+    return links.select("token", "phone", "outcome", "resolved_id")
+
+
+def issue_and_redeem(links: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFrame:
+    """Store the vouchers that the links earn and the orders that redeem them, and return both side by side."""
     codes = {name: row.voucher_code for name, row in lake.settings.campaigns.items() if row.voucher_code is not None}
-    links = resolve_optins(*_optins_and_identities(lake, warehouse)).where("outcome <> 'review'")
+    links = links.where("outcome <> 'review'")
     earned = links.select(*cols("*", voucher_code=mapped("campaign", codes), customer_id="resolved_id"))
     earned = first_per_key(earned.dropna(subset=list(VOUCHER_KEY)), VOUCHER_KEY, OPTIN_ORDER)
     vouchers = warehouse.table("vouchers", VOUCHER_KEY).insert_new(
@@ -118,3 +124,13 @@ def voucher_attribution(spark: SparkSession, data_dir: str, out_dir: str | None
         redeeming.selectExpr(*VOUCHER_KEY, "order_id", "created_on AS redeemed_at", "net AS net_revenue")
     )
     return vouchers.join(redemptions, list(VOUCHER_KEY), "left")
+
+
+def voucher_attribution(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Issue one voucher per code and resolved customer, and find the order that redeems it.
+
+    Every run looks at all opt-ins, so one that could not be resolved earlier gets its voucher as soon as it can.
+    Vouchers and redemptions, once stored, never change.
+    """
+    lake, warehouse = Lake(spark, data_dir), Warehouse(spark, out_dir)
+    return issue_and_redeem(resolve_optins(*_optins_and_identities(lake, warehouse)), lake, warehouse)

@@ -46,10 +46,14 @@ def search_tokens(customers: DataFrame, orders: DataFrame) -> DataFrame:
     return stack(own, lookup(codes, customers.select("customer_id"), "customer_id", "left_semi")).where("token <> ''")
 
 
+def rebuild_search(lake: Lake, warehouse: Warehouse) -> DataFrame:
+    """Replace the stored tokens all at once and return them."""
+    return warehouse.publish("customer_search_tokens", search_tokens(lake.customers, lake.orders))
+
+
 def customer_search_tokens(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the table that finds customers by name, phone, email, customer code or order code."""
-    lake = Lake(spark, data_dir)
-    return Warehouse(spark, out_dir).publish("customer_search_tokens", search_tokens(lake.customers, lake.orders))
+    return rebuild_search(Lake(spark, data_dir), Warehouse(spark, out_dir))
 
 
 def resolve_order_references(typed: DataFrame, text: str, orders: DataFrame) -> DataFrame:

@@ -1,19 +1,23 @@
 WITH pushes AS (
-    SELECT 'previous' AS push, TIMESTAMPTZ '2026-06-15 00:00:00+07' AS cutoff UNION ALL SELECT 'this', TIMESTAMPTZ 'infinity'
+    SELECT 'previous' AS push, TIMESTAMPTZ '2026-06-15 00:00:00+07' AS cutoff UNION ALL SELECT 'this',
+        TIMESTAMPTZ 'infinity'
 ), seen_customers AS (
     SELECT * FROM customer_versions JOIN pushes ON loaded_at < cutoff
     QUALIFY row_number() OVER (
         PARTITION BY push, customer_id
-        ORDER BY modified_on DESC, ingest_method <> 'webhook', ingest_method <> 'history_log', loaded_at DESC, record_id DESC
+        ORDER BY modified_on DESC, ingest_method <> 'webhook', ingest_method <> 'history_log', loaded_at DESC,
+            record_id DESC
     ) = 1
 ), seen_orders AS (
     SELECT * FROM order_versions JOIN pushes ON loaded_at < cutoff
     QUALIFY row_number() OVER (
         PARTITION BY push, order_id
-        ORDER BY modified_on DESC, ingest_method <> 'webhook', ingest_method <> 'history_log', loaded_at DESC, record_id DESC
+        ORDER BY modified_on DESC, ingest_method <> 'webhook', ingest_method <> 'history_log', loaded_at DESC,
+            record_id DESC
     ) = 1
 ), bought AS (
-    SELECT push, customer_id, count(*) AS purchases, sum(total) AS spent, timezone('Etc/GMT-7', max(created_on))::DATE AS last_date
+    SELECT push, customer_id, count(*) AS purchases, sum(total) AS spent,
+        timezone('Etc/GMT-7', max(created_on))::DATE AS last_date
     FROM seen_orders WHERE created_on IS NOT NULL AND coalesce(status, '') NOT IN ('cancelled', 'draft') GROUP BY ALL
 ), opted_in AS (
     SELECT DISTINCT push, doc ->> 'buyer_code' AS customer_code, true AS has_opted_in

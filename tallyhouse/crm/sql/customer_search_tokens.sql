@@ -1,5 +1,6 @@
 WITH tokens AS (
-    SELECT customer_id, 'name' AS token_type, unnest(regexp_extract_all(strip_accents(lower(full_name)), '[\pL\pN]+')) AS token
+    SELECT customer_id, 'name' AS token_type,
+        unnest(regexp_extract_all(strip_accents(lower(full_name)), '[\pL\pN]+')) AS token
     FROM current_customers
     UNION SELECT customer_id, 'phone', normal_phone FROM current_customers
     UNION SELECT customer_id, 'email', normal_email FROM current_customers

@@ -4,7 +4,8 @@ WITH RECURSIVE spokes AS (
 ), links AS (
     SELECT a, b FROM spokes UNION SELECT b, a FROM spokes
 ), reachable AS (
-    SELECT customer_id, customer_id AS origin FROM current_customers WHERE customer_id NOT IN (SELECT a FROM links WHERE b < a)
+    SELECT customer_id, customer_id AS origin FROM current_customers
+    WHERE customer_id NOT IN (SELECT a FROM links WHERE b < a)
     UNION
     SELECT b, origin FROM reachable JOIN links ON a = customer_id WHERE b > origin
 )

@@ -1,5 +1,6 @@
 WITH consents AS (
-    SELECT customer_id, last(status ORDER BY updated_at, record_id) AS consent FROM crm_items WHERE kind = 'consent' GROUP BY ALL
+    SELECT customer_id, last(status ORDER BY updated_at, record_id) AS consent FROM crm_items WHERE kind = 'consent'
+    GROUP BY ALL
 ), funnel AS (
     SELECT campaign, m.customer_id, consent IS DISTINCT FROM 'denied' AS is_target, order_id, net
     FROM campaigns c

@@ -10,7 +10,8 @@ WITH hidden AS (
     UNION ALL
     SELECT 'action', customer_id, 10 - priority, coalesce(round(value_at_stake), 0), NULL,
         CASE WHEN recently_reached THEN 4 WHEN priority <= 1 THEN 1 WHEN days_pending >= 7 THEN 3 ELSE 2 END
-    FROM customer_action_queue ANTI JOIN hidden USING (customer_id) LEFT JOIN action_episode_tracking USING (customer_id)
+    FROM customer_action_queue ANTI JOIN hidden USING (customer_id)
+    LEFT JOIN action_episode_tracking USING (customer_id)
 )
 SELECT item_kind, ref_id, urgency, band,
     CASE band

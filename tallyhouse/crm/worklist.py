@@ -6,7 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.customers.actions import action_queue, retail_crm_flags
+from tallyhouse.customers.actions import choose_actions, retail_crm_flags
+from tallyhouse.customers.metrics import with_rhythm
 from tallyhouse.functions.arithmetic import divide_rounded
 from tallyhouse.functions.dates import local_date
 from tallyhouse.functions.expressions import cols, first_label, literal
@@ -14,8 +15,9 @@ from tallyhouse.model.lake import Lake
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.ranking import with_rank
 from tallyhouse.periods import DEFAULT_TODAY, end_of
+from tallyhouse.sources.scratch import stage
 
-from .episodes import advance_episodes, backfill_period, daily_queues
+from .episodes import advance_episodes, backfill_period, daily_queues, history_steps
 
 IS_OPEN_TASK = "kind = 'task' AND status IN ('open', 'doing')"
 OVERDUE, URGENT, ON_TRACK, NEGLECTED, CONTACTED = range(5)
@@ -64,6 +66,8 @@ def rank_worklist(items: DataFrame, today: date) -> DataFrame:
 def worklist_ranking(spark: SparkSession, data_dir: str, *, today: date = DEFAULT_TODAY) -> DataFrame:
     """Merge suggested actions and open tasks into one worklist, banded and ordered by urgency."""
     lake, days = Lake(spark, data_dir), backfill_period(today)
-    episodes = advance_episodes(None, daily_queues(lake.orders, retail_crm_flags(lake, today), days), days)
-    actions = action_queue(lake, today).join(episodes.select("customer_id", "pending_since"), "customer_id", "left")
-    return rank_worklist(worklist_items(actions, lake.crm("task", "snooze"), today), today)
+    steps = stage(history_steps(lake.orders, retail_crm_flags(lake, today), days))
+    episodes = advance_episodes(None, daily_queues(steps, days), days).select("customer_id", "pending_since")
+    actions = choose_actions(with_rhythm(steps.where("until IS NULL"), literal(today)))
+    items = worklist_items(actions.join(episodes, "customer_id", "left"), lake.crm("task", "snooze"), today)
+    return rank_worklist(items, today)

@@ -12,6 +12,7 @@ from tallyhouse.functions.arithmetic import ratio
 from tallyhouse.functions.dates import local_date
 from tallyhouse.functions.expressions import case, cols, first_label, holds, literal, mapped, one_of
 from tallyhouse.model.lake import Lake
+from tallyhouse.operators.nested import computed_once
 from tallyhouse.periods import DEFAULT_TODAY
 from tallyhouse.sources.tables import Warehouse
 
@@ -62,22 +63,23 @@ def choose_actions(buyers: DataFrame, switched_off: Sequence[str] = ()) -> DataF
     if unknown := set(switched_off) - set(PLAYBOOK):
         raise ValueError(f"unknown action types {sorted(unknown)}; the playbook has {list(PLAYBOOK)}")
     at_stake = case((f"action_type = '{name}'", action.orders_at_stake) for name, action in PLAYBOOK.items())
-    chosen = buyers.select(
+    chosen = computed_once(buyers, action_type=first_label({name: action.applies for name, action in PLAYBOOK.items()}))
+    return chosen.where(one_of("action_type", (name for name in PLAYBOOK if name not in switched_off))).select(
         *cols(
             "*",
-            action_type=first_label({name: action.applies for name, action in PLAYBOOK.items()}),
             priority=mapped("action_type", {name: action.priority for name, action in PLAYBOOK.items()}, "INT"),
             orders_at_stake=at_stake,
             value_at_stake=ratio("orders_at_stake * lifetime_value", "order_count"),
         )
     )
-    return chosen.where(one_of("action_type", (name for name in PLAYBOOK if name not in switched_off)))
 
 
-def action_queue(lake: Lake, today: date, switched_off: Sequence[str] = ()) -> DataFrame:
-    """Today's queue, with the metrics behind each action."""
+def publish_actions(lake: Lake, warehouse: Warehouse, today: date, switched_off: Sequence[str] = ()) -> DataFrame:
+    """Write and return today's queue."""
     buyers = purchase_history(lake.orders).join(retail_crm_flags(lake, today), "customer_id")
-    return choose_actions(with_rhythm(buyers, literal(today)), switched_off)
+    queue = choose_actions(with_rhythm(buyers, literal(today)), switched_off)
+    columns = ("customer_id", "action_type", "priority", "value_at_stake", "recently_reached")
+    return warehouse.publish("customer_actions", queue.select(*columns))
 
 
 def customer_action_queue(
@@ -89,6 +91,4 @@ def customer_action_queue(
     switched_off: Sequence[str] = (),
 ) -> DataFrame:
     """Choose the next sales action for each retail buyer. A buyer whose action is `switched_off` gets none."""
-    queue = action_queue(Lake(spark, data_dir), today, switched_off)
-    columns = ("customer_id", "action_type", "priority", "value_at_stake", "recently_reached")
-    return Warehouse(spark, out_dir).publish("customer_actions", queue.select(*columns))
+    return publish_actions(Lake(spark, data_dir), Warehouse(spark, out_dir), today, switched_off)

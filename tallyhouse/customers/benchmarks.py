@@ -33,7 +33,8 @@ def benchmarks(rankable: DataFrame) -> DataFrame:
     """Rank customers on three scales at once: value, value per day, and value within their value group."""
     # Whole cents are exact as doubles, so customers with an equal pace get an equal quotient and share a rank.
     pace = f"cents / greatest(datediff(last_date, first_date), {SHORTEST_LIFESPAN_DAYS})"
-    figures = rankable.select(*cols("customer_id", value_group=VALUE_GROUP, cents="double(lifetime_value * 100)", pace=pace))
+    cents = "double(lifetime_value * 100)"
+    figures = rankable.select(*cols("customer_id", value_group=VALUE_GROUP, cents=cents, pace=pace))
     scales = "stack(3, 'value', cents, 'pace', pace, value_group, cents) AS (scale, figure)"
     measured = stage(figures).selectExpr("customer_id", "value_group", scales)
     ranked = lookup(measured, value_distribution(measured, ["scale"], "figure"), ["scale", "figure"], "inner")

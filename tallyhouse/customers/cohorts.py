@@ -14,6 +14,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.picking import first_per_key
 from tallyhouse.sources.tables import Warehouse
 
+ENTRY_FIELDS = {"line_items": ("sku", "amount"), "variants": ("sku",)}
 VALUE_BANDS_BELOW = {"LOW": 300_000, "MID": 1_000_000, "HIGH": 3_000_000}
 SMALLEST_COHORT = 10
 LAST_RELATIVE_MONTH = 24
@@ -53,7 +54,7 @@ def entry_attributes(sales_orders: DataFrame, retail_customer_ids: DataFrame, ca
 
 def customer_entry_attributes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Record how each retail customer first bought. A stored row never changes, so that cohorts keep their members."""
-    lake = Lake(spark, data_dir)
+    lake = Lake(spark, data_dir, **ENTRY_FIELDS)
     table = Warehouse(spark, out_dir).table("customer_entries", keys=["customer_id"])
     return table.insert_new(entry_attributes(lake.sales_orders, lake.retail_customer_ids, lake.catalogue))
 
@@ -68,7 +69,8 @@ def retention_by_cohort(entries: DataFrame, sales_orders: DataFrame) -> DataFram
 
     cohorts = ", ".join(f"{literal(axis)}, {value}" for axis, value in AXES.items())
     age = months_apart("entry_month", "order_month")
-    periods = f"'relative', IF({age} <= {LAST_RELATIVE_MONTH}, string({age}), NULL), 'calendar', {month_label('order_month')}"
+    relative = f"IF({age} <= {LAST_RELATIVE_MONTH}, string({age}), NULL)"
+    periods = f"'relative', {relative}, 'calendar', {month_label('order_month')}"
     cells = (
         activity.selectExpr("*", f"stack(2, {periods}) AS (period_kind, period_label)")
         .where("period_label IS NOT NULL")
@@ -96,6 +98,6 @@ def retention_by_cohort(entries: DataFrame, sales_orders: DataFrame) -> DataFram
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure retention and revenue of customer cohorts along eight entry axes, by relative and by calendar month."""
-    lake = Lake(spark, data_dir)
+    lake = Lake(spark, data_dir, **ENTRY_FIELDS)
     entries = entry_attributes(lake.sales_orders, lake.retail_customer_ids, lake.catalogue)
     return retention_by_cohort(entries, lake.sales_orders)

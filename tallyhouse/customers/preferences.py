@@ -8,7 +8,7 @@ from tallyhouse.functions.arithmetic import ratio, settled, settled_money, total
 from tallyhouse.functions.expressions import array_of, cols, elements, literal, mapped, record
 from tallyhouse.functions.text import trimmed
 from tallyhouse.model.lake import Lake
-from tallyhouse.model.orders import IS_PAID_LINE, NON_SALES_FORMATS, ORDER_POSITION, order_lines
+from tallyhouse.model.orders import IS_PAID_LINE, NON_SALES_FORMATS, ORDER_POSITION, SOLD_FIELDS, order_lines
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.picking import top_per_key
 from tallyhouse.sources.settings import Settings
@@ -73,7 +73,7 @@ def buying_preferences(channel_orders: DataFrame, catalogue: DataFrame, settings
 
 def customer_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each buyer's first source, favourite channel format, dominant brand and way of paying."""
-    lake = Lake(spark, data_dir)
+    lake = Lake(spark, data_dir, line_items=["sku", "amount"], payments=["pay_method"], variants=["sku"])
     return buying_preferences(lake.channel_orders, lake.catalogue, lake.settings)
 
 
@@ -113,7 +113,7 @@ def sku_affinity(orders: DataFrame) -> DataFrame:
 
 def customer_sku_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each customer's two favourite products and the one they bought last. Gifts say nothing about taste."""
-    return sku_affinity(Lake(spark, data_dir).orders)
+    return sku_affinity(Lake(spark, data_dir, line_items=SOLD_FIELDS).orders)
 
 
 def customer_discount_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def customer_discount_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A seller looks here before making an offer, so as not to give more than the customer is used to.
     """
-    lake = Lake(spark, data_dir)
+    lake = Lake(spark, data_dir, line_items=["quantity", "price", "discount"])
     on_lines = record(family="'line'", rate=f"double(array_max(transform(line_items, l -> {line_discount_rate('l')})))")
     family = f"coalesce({mapped('primary_type', DISCOUNT_FAMILIES)}, 'negotiated')"
     on_order = record(family=family, rate="max_rate / 100")

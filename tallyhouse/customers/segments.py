@@ -52,6 +52,10 @@ TIER = first_label(
     },
     "GRAVEYARD",
 )
+DISCOUNT_HABIT = first_label(
+    {"PROMO_DEPENDENT": "discount_share > 0.7", "MIXED": "discount_share > 0.3", "FULL_PRICE": "order_count > 0"}
+)
+IS_CANCEL_RISK = "coalesce(cancel_rate > 0.25, false)"
 SEGMENTS = {"value_group": VALUE_GROUP, "customer_status": CUSTOMER_STATUS, "lifecycle": LIFECYCLE, "tier": TIER}
 
 
@@ -63,24 +67,23 @@ def customer_profile(customers: DataFrame, orders: DataFrame, today: date) -> Da
     return with_rhythm(counted, literal(today)).select(*cols("*", **SEGMENTS))
 
 
-def customer_segments(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, today: date = DEFAULT_TODAY
-) -> DataFrame:
-    """Label every customer with value group, status, life-cycle stage and tier; write the profile and tier tables.
-
-    The tier also asks whether the customer can be reached, since marketplaces mask their buyers' phones.
-    """
-    lake, warehouse = Lake(spark, data_dir), Warehouse(spark, out_dir)
+def publish_segments(lake: Lake, warehouse: Warehouse, today: date) -> DataFrame:
+    """Write the profile and tier tables, and return the latter."""
     profile = customer_profile(lake.customers, lake.orders, today).select(
         *("customer_id", "customer_code", "full_name", "customer_type", "is_masked", "first_date", "last_date"),
         *("recency_days", "order_count", "lifetime_value", "discount_share", "cancel_rate", "purchase_signal"),
         *SEGMENTS,
-        *cols(
-            discount_habit=first_label(
-                {"PROMO_DEPENDENT": "discount_share > 0.7", "MIXED": "discount_share > 0.3", "FULL_PRICE": "order_count > 0"}
-            ),
-            is_cancel_risk="coalesce(cancel_rate > 0.25, false)",
-        ),
+        *cols(discount_habit=DISCOUNT_HABIT, is_cancel_risk=IS_CANCEL_RISK),
     )
     profile = warehouse.publish("customer_profiles", profile)
     return warehouse.publish("customer_tiers", profile.select("customer_id", *SEGMENTS))
+
+
+def customer_segments(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, today: date = DEFAULT_TODAY
+) -> DataFrame:
+    """Label every customer with value group, status, life-cycle stage and tier; write the profile and tier tables.
+
+    The tier also asks whether the customer can be reached, since marketplaces mask their buyers' phones.
+    """
+    return publish_segments(Lake(spark, data_dir), Warehouse(spark, out_dir), today)

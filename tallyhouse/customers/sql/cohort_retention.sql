@@ -18,7 +18,8 @@ WITH members AS (
         coalesce(sum(total), 0) AS revenue
     FROM bought WHERE age <= 24 GROUP BY ALL
     UNION ALL
-    SELECT axis, cohort, 'calendar', strftime(order_month, '%Y-%m'), count(DISTINCT customer_id), coalesce(sum(total), 0)
+    SELECT axis, cohort, 'calendar', strftime(order_month, '%Y-%m'), count(DISTINCT customer_id),
+        coalesce(sum(total), 0)
     FROM bought GROUP BY ALL
 )
 SELECT axis, cohort, period_kind, period_label, cohort_size, buyers, buyers / cohort_size AS retention, revenue,

@@ -4,7 +4,8 @@ WITH entered AS (
 )
 SELECT customer_id, value_group,
     percent_rank() OVER (ORDER BY lifetime_value) AS value_rank,
-    percent_rank() OVER (ORDER BY (lifetime_value * 100)::HUGEINT * 1000000000000 // greatest(last_date - first_date, 30))
+    percent_rank() OVER (ORDER BY (lifetime_value * 100)::HUGEINT * 1000000000000 // greatest(last_date - first_date,
+        30))
         AS pace_rank,
     if(count(*) OVER (PARTITION BY value_group) < 30, value_rank,
         percent_rank() OVER (PARTITION BY value_group ORDER BY lifetime_value)) AS group_rank,

@@ -20,4 +20,5 @@ WITH firsts AS (
 )
 SELECT customer_id, first_source, coalesce(channel_format, 'Other') AS top_format,
     coalesce(folded_brand, 'multi') AS top_brand, if(is_cod, 'COD', 'PREPAID') AS pay_habit
-FROM firsts LEFT JOIN formats USING (customer_id) LEFT JOIN brands USING (customer_id) LEFT JOIN paying USING (customer_id)
+FROM firsts LEFT JOIN formats USING (customer_id) LEFT JOIN brands USING (customer_id)
+LEFT JOIN paying USING (customer_id)

@@ -9,6 +9,8 @@ WITH paid AS (
         list(sku ORDER BY order_count DESC, units DESC, last_at DESC, spent DESC, sku) AS skus
     FROM per_sku GROUP BY ALL
 ), latest AS (
-    SELECT customer_id, first(sku ORDER BY created_on DESC, quantity DESC, amount DESC, sku) AS last_sku FROM paid GROUP BY ALL
+    SELECT customer_id, first(sku ORDER BY created_on DESC, quantity DESC, amount DESC, sku) AS last_sku FROM paid
+    GROUP BY ALL
 )
-SELECT customer_id, skus[1] AS top_sku, top_orders, skus[2] AS second_sku, last_sku FROM ranked JOIN latest USING (customer_id)
+SELECT customer_id, skus[1] AS top_sku, top_orders, skus[2] AS second_sku, last_sku
+FROM ranked JOIN latest USING (customer_id)

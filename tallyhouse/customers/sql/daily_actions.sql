@@ -14,7 +14,8 @@ WITH views AS (
     SELECT *, as_of - dates[-1] AS recency, floor((dates[-1] - dates[1]) / nullif(len(dates) - 1, 0) + 0.5)::INT AS gap,
         lifetime_value >= 5000000 OR order_count >= 20 OR 'vip' IN crm_tags AS valuable
     FROM histories
-    LEFT JOIN (SELECT customer_id, list(tag) AS crm_tags FROM crm_items WHERE kind = 'tag' GROUP BY ALL) USING (customer_id)
+    LEFT JOIN (SELECT customer_id, list(tag) AS crm_tags FROM crm_items WHERE kind = 'tag'
+    GROUP BY ALL) USING (customer_id)
     WHERE order_count > 0
 )
 SELECT as_of, orders_until, customer_id, order_count, lifetime_value,

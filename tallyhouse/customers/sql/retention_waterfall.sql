@@ -4,7 +4,8 @@ WITH standing AS (
     WHERE is_purchase
     GROUP BY month_end, customer_id
 ), counted AS (
-    SELECT month_end, CASE WHEN idle_days <= 30 THEN 'ACTIVE' WHEN idle_days <= 90 THEN 'AT_RISK' ELSE 'CHURNED' END AS status,
+    SELECT month_end, CASE WHEN idle_days <= 30 THEN 'ACTIVE' WHEN idle_days <= 90 THEN 'AT_RISK'
+        ELSE 'CHURNED' END AS status,
         value_group, count(*) AS customer_count
     FROM standing JOIN customer_profiles USING (customer_id)
     WHERE customer_type = 'RETAIL'

@@ -8,8 +8,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.expressions import cols, first_label, literal, mapped, one_of
+from tallyhouse.model.catalogue import PACK_FIELDS
 from tallyhouse.model.lake import Lake
-from tallyhouse.model.orders import order_lines
+from tallyhouse.model.orders import SOLD_FIELDS, order_lines
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.sequences import stack_durations
 from tallyhouse.periods import DEFAULT_TODAY
@@ -30,7 +31,7 @@ REMINDERS = {
 
 def supply_tracking(orders: DataFrame, catalogue: DataFrame, settings: Settings) -> DataFrame:
     """One row per customer and base sku with a regimen. What is bought early is used after what is left."""
-    packs = catalogue.where("pack_root_sku IS NOT NULL").select("sku", "pack_root_sku", "pack_quantity")
+    packs = catalogue.where("pack_root_sku IS NOT NULL").select(*PACK_FIELDS)
     lines = order_lines(orders.where("is_purchase")).where("quantity > 0")
     lines = lookup(lines, packs, "sku").select(*cols("*", **base_unit_columns(settings)))
     # The buffer allows for people taking less than the label says. It is a decimal here, so that halves round exactly.
@@ -70,12 +71,17 @@ def with_reminder(supply: DataFrame, settings: Settings, today: date) -> DataFra
     return timed.select(*cols(*supply.columns, action_type=first_label(REMINDERS)))
 
 
-def supply_reorder_queue(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, today: date = DEFAULT_TODAY
-) -> DataFrame:
-    """Work out when each retail customer runs out of each consumable; write that table and the queue of reminders."""
-    lake, warehouse = Lake(spark, data_dir), Warehouse(spark, out_dir)
+def publish_supply(lake: Lake, warehouse: Warehouse, today: date) -> DataFrame:
+    """Write the retail customers' supply table and the reminders in it that are due, and return the former."""
     supply = supply_tracking(lake.orders, lake.catalogue, lake.settings).join(lake.retail_customer_ids, "customer_id")
     supply = warehouse.publish("customer_supply", with_reminder(supply, lake.settings, today))
     warehouse.publish("supply_reminders", supply.where("action_type IS NOT NULL"))
     return supply
+
+
+def supply_reorder_queue(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, today: date = DEFAULT_TODAY
+) -> DataFrame:
+    """Work out when each retail customer runs out of each consumable; write that table and the queue of reminders."""
+    lake = Lake(spark, data_dir, line_items=SOLD_FIELDS, variants=PACK_FIELDS)
+    return publish_supply(lake, Warehouse(spark, out_dir), today)

@@ -55,7 +55,8 @@ def budget_vs_actual(spark: SparkSession, data_dir: str, out_dir: str | None = N
     compared = compare_budget(cash_flows(lake.journal, lake.settings), lake.settings)
     compared = warehouse.publish("budget_vs_actual", compared)
     unbudgeted = compared.where("coverage = 'actual_only'")
-    warehouse.publish("unbudgeted_flows", unbudgeted.selectExpr("period_month", "direction", "item AS account", "actual"))
+    unbudgeted = unbudgeted.selectExpr("period_month", "direction", "item AS account", "actual")
+    warehouse.publish("unbudgeted_flows", unbudgeted)
     return compared
 
 
@@ -77,10 +78,11 @@ def suggest_budget(flows: DataFrame, settings: Settings, today: date) -> DataFra
             gap="IF(item_type = 'reserve', greatest(goal - saved, 0), NULL)",
         )
     )
+    monthly_need = ratio("gap", months_apart("plan_month", "goal_month"))
     suggestion = case(
         [
             ("item_type = 'recurring'", f"coalesce(recent_flow, 0) / {AVERAGED_MONTHS}"),
-            ("item_type = 'reserve'", f"IF(goal IS NULL, NULL, {ratio('gap', months_apart('plan_month', 'goal_month'))})"),
+            ("item_type = 'reserve'", f"IF(goal IS NULL, NULL, {monthly_need})"),
             (f"{month_of('goal_month')} = {literal(month_start(today, 1))}", "NULL"),
         ],
         "0",

@@ -129,11 +129,13 @@ def surplus_waterfall(monthly_cash: DataFrame, settings: Settings) -> DataFrame:
     claim = f"""CASE WHEN rule.rule_type = 'from_plan' THEN rule.plan
         WHEN rule.rule_type IN ('fixed', 'pct_remaining') THEN {_takes("rule", "cash")} ELSE 0 END"""
     before = over(["period_month"], ["step"], BEFORE_ROW)
-    placed = steps.select(*cols("*", claimed=f"coalesce(sum({claim}) {before}, 0)", served=f"collect_list(rule) {before}"))
+    earlier = {"claimed": f"coalesce(sum({claim}) {before}, 0)", "served": f"collect_list(rule) {before}"}
+    placed = steps.select(*cols("*", **earlier))
     unspent = f"aggregate(served, cash, (rest, earlier) -> rest - {_takes('earlier', 'rest')})"
     return placed.select(*cols("*", unspent=unspent)).select(
         *cols("period_month", "step", "fund"),
-        *cols(allocated_amount=_takes("rule", "greatest(cash - claimed, 0)"), sequential_amount=_takes("rule", "unspent")),
+        *cols(allocated_amount=_takes("rule", "greatest(cash - claimed, 0)")),
+        *cols(sequential_amount=_takes("rule", "unspent")),
     )
 
 

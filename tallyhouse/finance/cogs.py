@@ -19,6 +19,9 @@ HIGH_VARIANCE = 0.1
 
 # The stock system knows the cost of the very units that left, so it is preferred where both have a figure.
 CHOSEN_COST = "coalesce(stock_cost, ledger_cost)"
+# The skus that an order holds only as gifts.
+GIFT_SKUS = """array_except(
+    filter(line_items, l -> l.amount <=> 0).sku, filter(line_items, l -> NOT l.amount <=> 0).sku) AS gift_skus"""
 
 
 def cost_of_goods(moves: DataFrame, invoice_lines: DataFrame) -> DataFrame:
@@ -42,10 +45,8 @@ def cost_of_goods(moves: DataFrame, invoice_lines: DataFrame) -> DataFrame:
 
 
 def reconciled_costs(costs: DataFrame, orders: DataFrame) -> DataFrame:
-    """Compare the two costs, and add `promo_cost`: the stock cost of a sku that its order only gave away."""
-    gifts = "array_except(filter(line_items, l -> l.amount <=> 0).sku, filter(line_items, l -> NOT l.amount <=> 0).sku)"
-    given = named_orders(orders.select(*cols("order_id", "order_code", gifts=gifts)))
-    given = given.selectExpr("order_code", "explode(gifts) AS sku", "true AS is_gift")
+    """Compare the two costs, and add `promo_cost`: the stock cost of a sku that is among its order's `GIFT_SKUS`."""
+    given = named_orders(orders).selectExpr("order_code", "explode(gift_skus) AS sku", "true AS is_gift")
     excess = settled_money(f"abs(variance) - {HIGH_VARIANCE} * abs(ledger_cost)")
     return costs.join(given, ["order_code", "sku"], "left").select(
         *cols(
@@ -60,9 +61,9 @@ def reconciled_costs(costs: DataFrame, orders: DataFrame) -> DataFrame:
 
 def cogs_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reconcile the cost of goods per order and product; also write a roll-up per order and the unbooked gifts."""
-    lake, warehouse = Lake(spark, data_dir), Warehouse(spark, out_dir)
-    reconciled = reconciled_costs(cost_of_goods(lake.moves, lake.invoice_lines), lake.orders)
-    reconciled = warehouse.publish("cogs_reconciliation", reconciled)
+    lake, warehouse = Lake(spark, data_dir, line_items=["sku", "amount"]), Warehouse(spark, out_dir)
+    costs, orders = cost_of_goods(lake.moves, lake.invoice_lines), lake.orders.selectExpr("*", GIFT_SKUS)
+    reconciled = warehouse.publish("cogs_reconciliation", reconciled_costs(costs, orders))
     sums = {name: f"sum({name})" for name in ("stock_cost", "ledger_cost", "variance", "promo_cost")}
     booked = lake.invoice_lines.selectExpr("voucher_no AS order_code", "product_code AS sku").distinct()
     warehouse.publish_all(

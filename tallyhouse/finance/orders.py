@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,13 @@ from tallyhouse.model.lake import Lake
 from tallyhouse.operators.joins import stack
 from tallyhouse.periods import DEFAULT_TODAY
 from tallyhouse.quality.assertions import one_row_per
+from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.tables import Warehouse
 from tallyhouse.star.discounts import with_discount_summary
 
-from .cogs import CHOSEN_COST, cost_of_goods, reconciled_costs
+from .cogs import CHOSEN_COST, GIFT_SKUS, cost_of_goods, reconciled_costs
 from .marketplace import CHARGES, PLATFORM_FEES, SERVICE_FEES, TAXES, settlements
-from .overhead import account_costs, monthly_pools, with_overheads
+from .overhead import OVERHEAD_MONTH, account_costs, monthly_pools, with_overheads
 
 GROSS_PROFIT = "double(net) - cogs"
 CHANNEL_PROFIT = f"{GROSS_PROFIT} + coalesce(fees, 0)"
@@ -31,7 +33,8 @@ def cogs_by_code(lake: Lake) -> DataFrame:
 
 def fees_by_code(lake: Lake) -> DataFrame:
     """The negative `fees` and the `settlement` figures for `with_figures`."""
-    return settlements(lake.payouts).select(*cols("order_code", "settlement", fees="platform_fees + service_fees + taxes"))
+    fees = "platform_fees + service_fees + taxes"
+    return settlements(lake.payouts).select(*cols("order_code", "settlement", fees=fees))
 
 
 def returns_by_code(lake: Lake) -> DataFrame:
@@ -50,8 +53,9 @@ def with_figures(orders: DataFrame, *figures: DataFrame) -> DataFrame:
     return orders.join(owned.dropna("all", subset=list(sums)), "order_id", "left")
 
 
-def _with_lake_overheads(orders: DataFrame, lake: Lake, today: date) -> DataFrame:
-    return with_overheads(orders, monthly_pools(account_costs(lake.journal, lake.settings), lake.orders), today)
+def _fully_costed(orders: DataFrame, figures: Sequence[DataFrame], lake: Lake, today: date) -> DataFrame:
+    pools = monthly_pools(account_costs(lake.journal, lake.settings), orders)
+    return with_overheads(with_figures(orders, *figures), pools, today)
 
 
 def order_economics(
@@ -59,9 +63,10 @@ def order_economics(
 ) -> DataFrame:
     """Compute gross, channel and fully loaded profit per order. Returns are shown but not deducted."""
     lake = Lake(spark, data_dir)
-    costed = with_figures(lake.orders, cogs_by_code(lake), fees_by_code(lake), returns_by_code(lake))
+    orders = stage(lake.orders.selectExpr("order_id", "order_code", "net", OVERHEAD_MONTH))
+    figures = cogs_by_code(lake), fees_by_code(lake), returns_by_code(lake)
     shares = elements("overheads.amount")
-    economics = _with_lake_overheads(costed, lake, today).select(
+    economics = _fully_costed(orders, figures, lake, today).select(
         *cols(
             *("order_id", "net AS net_revenue", "cogs"),
             coverage=first_label({"missing": "cogs IS NULL", "zero_cost": "abs(cogs) < 1e-6"}, "covered"),
@@ -95,32 +100,32 @@ def customer_economics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cost(cost_type: str, category: str, amount: str, is_estimated: str = "false") -> str:
-    return record(cost_type=cost_type, category=literal(category), amount=f"double({amount})", estimated=is_estimated)
+    return record(
+        cost_type=cost_type, category=literal(category), amount=f"double({amount})", is_estimated=is_estimated
+    )
 
 
 def order_cost_ledger(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, today: date = DEFAULT_TODAY
 ) -> DataFrame:
     """List every cost of every order in one long table, by type and category."""
-    lake = Lake(spark, data_dir)
-    goods = reconciled_costs(cost_of_goods(lake.moves, lake.invoice_lines), lake.orders)
-    goods = goods.select(*cols("order_code", "promo_cost", cogs=f"greatest({CHOSEN_COST}, 0)"))
-    costed = with_figures(lake.orders, goods, lake.payouts.groupBy("order_code").agg(*cols(**CHARGES)))
-    costed = _with_lake_overheads(with_discount_summary(costed, lake.settings), lake, today)
-
+    lake = Lake(spark, data_dir, line_items=["sku", "amount"])
+    orders = with_discount_summary(lake.orders, lake.settings)
+    orders = stage(orders.selectExpr("order_id", "order_code", "net", "discount_amount", GIFT_SKUS, OVERHEAD_MONTH))
+    goods = reconciled_costs(cost_of_goods(lake.moves, lake.invoice_lines), orders)
+    figures = (
+        goods.select(*cols("order_code", "promo_cost", cogs=f"greatest({CHOSEN_COST}, 0)")),
+        lake.payouts.groupBy("order_code").agg(*cols(**CHARGES)),
+    )
     direct = [
         _cost("'cogs'", "COGS", "cogs"),
         _cost("'promo_goods'", "PROMO_GOODS", "promo_cost"),
         _cost("'discount'", "DISCOUNT", "discount_amount"),
         *(_cost(literal(name), group, f"abs({name})") for group, names in CHARGE_CATEGORIES.items() for name in names),
     ]
-    pooled = _cost("concat('overhead_', share.pool)", "OVERHEAD", "share.amount", "is_estimated")
-    every_cost = f"concat(array({', '.join(direct)}), transform(coalesce(overheads, array()), share -> {pooled}))"
-    ledger = (
-        costed.selectExpr("order_id", f"inline({every_cost})")
-        .where("amount <> 0")
-        .groupBy("order_id", "cost_type", "category")
-        .agg(*cols(amount="sum(amount)", is_estimated="bool_or(estimated)"))
-        .where("amount <> 0")
-    )
-    return Warehouse(spark, out_dir).publish("fact_order_costs", ledger)
+    pool_amount = list_total("filter(overheads, share -> share.pool <=> pool).amount", "DOUBLE")
+    pooled = _cost("concat('overhead_', pool)", "OVERHEAD", pool_amount, "is_estimated")
+    pools = f"transform(array_distinct(coalesce(overheads.pool, array())), pool -> {pooled})"
+    costed = _fully_costed(orders, figures, lake, today).select(*cols("*", pooled=pools))
+    ledger = costed.selectExpr("order_id", f"inline(concat(array({', '.join(direct)}), pooled))")
+    return Warehouse(spark, out_dir).publish("fact_order_costs", ledger.where("amount <> 0"))

@@ -13,7 +13,7 @@ from tallyhouse.model.lake import Lake
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.picking import top_per_key
 from tallyhouse.periods import DEFAULT_TODAY, month_start
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.scratch import stage, stage_all
 from tallyhouse.sources.settings import Settings, validity
 from tallyhouse.sources.tables import Warehouse
 from tallyhouse.star.facts import FIRST_SHIPPED_AT
@@ -28,7 +28,8 @@ ESTIMATE_FROM_MONTHS = 3
 
 POOL = ("pool", "base_metric")
 IS_POOLED = "startswith(treatment, 'keep_')"
-BEARS_OVERHEAD = f"order_month IS NOT NULL AND (status <=> 'completed' OR {FIRST_SHIPPED_AT} IS NOT NULL)"
+# The functions below take orders with this column: the month of a fulfilled order, null for any other.
+OVERHEAD_MONTH = f"IF(status = 'completed' OR {FIRST_SHIPPED_AT} IS NOT NULL, order_month, NULL) AS overhead_month"
 
 
 def _base(metric: str, revenue: str, orders: str) -> str:
@@ -53,7 +54,7 @@ def account_costs(journal: DataFrame, settings: Settings) -> DataFrame:
 
 def monthly_pools(costs: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per pool and month with lines: its `cost`, and the `total_base` of the orders that bear it."""
-    bases = orders.where(BEARS_OVERHEAD).groupBy(*cols(period_month="order_month"))
+    bases = orders.groupBy(*cols(period_month="overhead_month"))
     bases = bases.agg(*cols(revenue=money_total("net"), orders="count(*)"))
     pools = costs.where(IS_POOLED).groupBy(*POOL, "period_month").agg(*cols(cost="sum(cost)"))
     total_base = f"coalesce({_base('base_metric', 'revenue', 'orders')}, 0)"
@@ -75,15 +76,16 @@ def with_overheads(orders: DataFrame, pools: DataFrame, today: date) -> DataFram
 
     own_base = f"double({_base('r.base_metric', 'coalesce(net, 0)', '1')})"
     share = record(pool="r.pool", base_metric="r.base_metric", amount=ratio(f"r.cost * {own_base}", "r.total_base"))
-    rate_month = f"IF({BEARS_OVERHEAD}, least(order_month, {open_month}), NULL)"
-    return lookup(orders, rates, {rate_month: "period_month"}).select(
-        *cols("* EXCEPT (rates)", overheads=f"transform(rates, r -> {share})", is_estimated=f"order_month >= {open_month}")
+    is_estimated = f"overhead_month >= {open_month}"
+    rated = lookup(orders, rates, {f"IF({is_estimated}, {open_month}, overhead_month)": "period_month"})
+    return rated.select(
+        *cols("* EXCEPT (rates)", overheads=f"transform(rates, r -> {share})", is_estimated=is_estimated)
     )
 
 
 def overhead_findings(costs: DataFrame, pools: DataFrame, allocations: DataFrame, today: date) -> DataFrame:
     """What an accountant should look at: pools not allocated in full, unclassed cost accounts and pooled gifts."""
-    remainders = stack(pools, allocations.withColumnRenamed("order_month", "period_month"))
+    remainders = stack(pools, allocations.withColumnRenamed("overhead_month", "period_month"))
     remainders = remainders.where(f"period_month < {literal(month_start(today))}").groupBy(*POOL, "period_month")
     remainders = remainders.agg(*cols(amount=f"{total('cost')} - {total('amount')}")).where("abs(amount) > 1")
     account_findings = {
@@ -101,10 +103,12 @@ def overhead_allocation(
 ) -> DataFrame:
     """Spread each month's overhead pools over its fulfilled orders; write the pools, allocations and findings."""
     lake, warehouse = Lake(spark, data_dir), Warehouse(spark, out_dir)
-    costs = account_costs(lake.journal, lake.settings)
-    pools = warehouse.publish("overhead_pools", monthly_pools(costs, lake.orders))
-    shares = with_overheads(lake.orders, pools, today)
-    shares = shares.selectExpr("order_id", "inline(overheads)", "is_estimated", "order_month")
+    costs, orders = stage_all(
+        account_costs(lake.journal, lake.settings), lake.orders.selectExpr("order_id", "net", OVERHEAD_MONTH)
+    )
+    pools = warehouse.publish("overhead_pools", monthly_pools(costs, orders))
+    shares = with_overheads(orders, pools, today)
+    shares = shares.selectExpr("order_id", "inline(overheads)", "is_estimated", "overhead_month")
     allocations = warehouse.publish("overhead_allocations", shares)
     warehouse.publish("overhead_findings", overhead_findings(costs, pools, allocations, today))
-    return allocations.drop("order_month")
+    return allocations.drop("overhead_month")

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.arithmetic import ratio, ratio_of_sums, settled, total
 from tallyhouse.functions.dates import local_date, month_of
 from tallyhouse.functions.expressions import cols, first_label, holds, literal, over
+from tallyhouse.model.catalogue import PACK_FIELDS
 from tallyhouse.model.lake import Lake
+from tallyhouse.model.orders import SOLD_FIELDS
 from tallyhouse.operators.joins import lookup
 from tallyhouse.periods import DEFAULT_TODAY, add_months
 from tallyhouse.products.sales import monthly_sku_sales
@@ -35,8 +37,9 @@ def sku_economics(
     issued = issued.agg(*cols(stock_cost="sum(cost_amount)"))
 
     sold = monthly_sales.join(issued, ["sku", "sale_month"], "left")
-    sold = lookup(sold, catalogue.select("sku", "pack_root_sku", "pack_quantity"), "sku")
-    costed = lookup(with_aliases(sold, invoice_lines, settings, units="pack_units"), booked, ["ledger_code", "sale_month"])
+    sold = lookup(sold, catalogue.select(*PACK_FIELDS), "sku")
+    sold = with_aliases(sold, invoice_lines, settings, units="pack_units")
+    costed = lookup(sold, booked, ["ledger_code", "sale_month"])
     costed = costed.select(
         *cols(
             "*",
@@ -60,7 +63,7 @@ def sku_economics(
 
 def sku_economics_monthly(spark: SparkSession, data_dir: str, *, today: date = DEFAULT_TODAY) -> DataFrame:
     """Compute monthly cost, margin and cost drift per product."""
-    lake = Lake(spark, data_dir)
+    lake = Lake(spark, data_dir, line_items=SOLD_FIELDS, variants=PACK_FIELDS)
     sales = monthly_sku_sales(lake.sales_orders, today)
     economics = sku_economics(sales, lake.catalogue, lake.invoice_lines, lake.moves, lake.settings)
     return economics.drop("units", "net_revenue")

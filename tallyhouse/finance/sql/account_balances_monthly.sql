@@ -1,7 +1,8 @@
 WITH monthly AS (
     SELECT account, period_month, max(opening_balance) AS opening_balance, sum(debit)::BIGINT AS debit,
         sum(credit)::BIGINT AS credit,
-        last(debit_balance - credit_balance ORDER BY posting_date, voucher_no NULLS FIRST, ingested_at, source_file, row_no)
+        last(debit_balance - credit_balance ORDER BY posting_date, voucher_no NULLS FIRST, ingested_at, source_file,
+            row_no)
             AS closing_balance,
         count(*) AS line_count
     FROM current_journal GROUP BY ALL

@@ -9,7 +9,8 @@ WITH items AS (
     FROM items
 ), recent AS (
     SELECT direction, cash_line, sum(amount) AS flowed FROM cash_flows
-    WHERE NOT is_internal AND offset_account IS NOT NULL AND period_month BETWEEN DATE '2026-04-01' AND DATE '2026-06-01'
+    WHERE NOT is_internal AND offset_account IS NOT NULL AND period_month BETWEEN DATE '2026-04-01'
+        AND DATE '2026-06-01'
     GROUP BY ALL
 )
 SELECT line_name, direction, item_type,

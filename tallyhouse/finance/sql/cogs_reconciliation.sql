@@ -12,7 +12,8 @@ WITH moved AS (
 )
 SELECT order_code, sku, stock_cost, ledger_cost, stock_cost - ledger_cost AS variance,
     10 * abs(variance) > abs(nullif(ledger_cost, 0)) AS is_high,
-    CASE WHEN variance IS NOT NULL THEN 'both' WHEN stock_cost IS NOT NULL THEN 'stock' ELSE 'ledger' END AS cost_source,
+    CASE WHEN variance IS NOT NULL THEN 'both' WHEN stock_cost IS NOT NULL THEN 'stock'
+        ELSE 'ledger' END AS cost_source,
     if(is_gift, stock_cost, NULL) AS promo_cost
 FROM moved FULL JOIN booked USING (order_code, sku) LEFT JOIN gifts USING (order_code, sku)
 WHERE order_code IS NOT NULL AND sku IS NOT NULL AND coalesce(stock_cost, ledger_cost) IS NOT NULL

@@ -9,7 +9,8 @@ SELECT product_code, product_code LIKE 'SVC-%' AS is_service, max(posting_date)
         ELSE 'DISCONTINUED'
     END AS activity,
     sum(counts * (coalesce(revenue_gross, 0) - coalesce(discount_amount, 0)))::BIGINT AS net_revenue,
-    sum(if(cost_group = '632', cost, 0))::BIGINT AS goods_cost, sum(if(cost_group = '642', cost, 0))::BIGINT AS promo_cost,
+    sum(if(cost_group = '632', cost, 0))::BIGINT AS goods_cost,
+    sum(if(cost_group = '642', cost, 0))::BIGINT AS promo_cost,
     sum(if(cost_group IN ('632', '642'), 0, cost))::BIGINT AS other_cost,
     net_revenue - sum(cost)::BIGINT AS profit, profit / nullif(net_revenue, 0) AS margin
 FROM ledger GROUP BY product_code

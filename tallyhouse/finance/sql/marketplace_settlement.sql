@@ -1,5 +1,6 @@
 WITH extras AS (
-    SELECT order_code, sum(coalesce(infra_fee, 0) + coalesce(voucher_fee, 0)) FILTER (row_kind = 'service_fee') AS charged,
+    SELECT order_code, sum(coalesce(infra_fee, 0) + coalesce(voucher_fee, 0))
+        FILTER (row_kind = 'service_fee') AS charged,
         sum(adjustment_amount) FILTER (row_kind = 'adjustment') AS adjusted
     FROM current_payouts GROUP BY ALL
 )

@@ -5,9 +5,11 @@ WITH by_code AS (
     SELECT order_code, 'promo_goods', 'PROMO_GOODS', sum(promo_cost) FROM cogs_reconciliation GROUP BY ALL
     UNION ALL
     SELECT order_code, charge,
-        CASE WHEN charge LIKE '%fee' THEN 'PLATFORM_FEE' WHEN charge LIKE '%tax' THEN 'TAX' ELSE 'SHIPPING' END, abs(charged)
+        CASE WHEN charge LIKE '%fee' THEN 'PLATFORM_FEE' WHEN charge LIKE '%tax' THEN 'TAX' ELSE 'SHIPPING' END,
+        abs(charged)
     FROM current_payouts UNPIVOT (
-        charged FOR charge IN (fixed_fee, payment_fee, affiliate_fee, infra_fee, voucher_fee, vat_tax, income_tax, shipping_net)
+        charged FOR charge IN (fixed_fee, payment_fee, affiliate_fee, infra_fee, voucher_fee, vat_tax, income_tax,
+            shipping_net)
     )
     WHERE row_kind = if(charge IN ('infra_fee', 'voucher_fee'), 'service_fee', 'order')
 ), every_cost AS (

@@ -12,14 +12,17 @@ WITH costs AS (
     FROM current_orders
     WHERE order_month IS NOT NULL AND (status = 'completed' OR list_count([s.shipped_on FOR s IN shipments]) > 0)
 ), pools AS (
-    SELECT pool, base_metric, period_month, sum(cost)::DOUBLE AS cost, coalesce(any_value(summed), 0)::DOUBLE AS total_base
+    SELECT pool, base_metric, period_month, sum(cost)::DOUBLE AS cost,
+        coalesce(any_value(summed), 0)::DOUBLE AS total_base
     FROM classed
-    LEFT JOIN (SELECT period_month, base_metric, sum(base) AS summed FROM bases GROUP BY ALL) USING (period_month, base_metric)
+    LEFT JOIN (SELECT period_month, base_metric, sum(base) AS summed FROM bases
+    GROUP BY ALL) USING (period_month, base_metric)
     WHERE starts_with(treatment, 'keep_') AND period_month < DATE '2026-06-01'
     GROUP BY ALL
 ), estimates AS (
     SELECT pool, base_metric, sum(cost) AS cost, sum(total_base) AS total_base
-    FROM (SELECT * FROM pools QUALIFY row_number() OVER (PARTITION BY pool, base_metric ORDER BY period_month DESC) <= 3)
+    FROM (SELECT * FROM pools QUALIFY row_number()
+        OVER (PARTITION BY pool, base_metric ORDER BY period_month DESC) <= 3)
     GROUP BY ALL
 )
 SELECT order_id, pool, base_metric, cost * base::DOUBLE / nullif(total_base, 0) AS amount, false AS is_estimated

@@ -7,7 +7,8 @@ WITH booked AS (
     SELECT sku, date_trunc('month', issued_date)::DATE AS sale_month, sum(cost_amount) AS stock_cost
     FROM current_moves WHERE trans_type = 301 AND export_quantity > 0 GROUP BY ALL
 ), costed AS (
-    SELECT sku, sale_month, unit_cost, m.units * p.units AS base_units, coalesce(base_units * unit_cost, stock_cost) AS cogs,
+    SELECT sku, sale_month, unit_cost, m.units * p.units AS base_units,
+        coalesce(base_units * unit_cost, stock_cost) AS cogs,
         CASE WHEN unit_cost IS NOT NULL THEN 'ledger' WHEN stock_cost IS NOT NULL THEN 'stock' END AS cost_source,
         1 - cogs / nullif(net_revenue, 0) AS margin
     FROM sku_sales_monthly m JOIN dim_products p USING (sku)

@@ -40,7 +40,9 @@ def read_whole(text: str, result_type: str = "BIGINT") -> str:
 def read_digits(cell: str) -> str:
     """The number that a cell's digits spell, whatever separators and currency signs lie between them."""
     digits = f"regexp_replace({cell}, '[^0-9]', '')"
-    return f"CASE WHEN length({digits}) <= {_MOST_DIGITS} THEN try_cast({digits} AS BIGINT) END"
+    fits = f"octet_length({cell}) <= {_MOST_DIGITS} OR length({digits}) <= {_MOST_DIGITS}"
+    # A cast that fails is slow even as try_cast, and cells without digits, such as a dash, are common.
+    return f"CASE WHEN {cell} RLIKE '[0-9]' AND ({fits}) THEN try_cast({digits} AS BIGINT) END"
 
 
 def read_number(cell: str) -> str:

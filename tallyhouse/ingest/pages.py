@@ -10,12 +10,13 @@ from tallyhouse.functions.arithmetic import list_total, ratio, ratio_is
 from tallyhouse.functions.dates import local_date
 from tallyhouse.functions.expressions import cols, elements, holds, record
 from tallyhouse.functions.reading import read_instant, read_money, read_whole
-from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.operators.joins import having, lookup, stack, with_scalars
 from tallyhouse.operators.nested import parse_object, unnest
 from tallyhouse.operators.picking import first_per_key
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.tables import Warehouse
+from tallyhouse.streaming.progress import since
 
 from .envelopes import as_envelopes, envelope_log, messages_of
 
@@ -61,16 +62,19 @@ def batch_pull_landing(
     return landed.select("msg_id", "record_no", "entity", "entity_id", "event_at", "event_month", "payload_hash")
 
 
-def catalogue_captures(pages: DataFrame) -> DataFrame:
-    """One row per run and product, reduced to skus, prices and stock, with how much of the catalogue the run saw."""
+def catalogue_pages(messages: DataFrame) -> DataFrame:
+    """The readable pages that name their run."""
     fields = """
         run STRING, total STRING, records ARRAY<STRUCT<
             id: STRING, modified_on: STRING, variants: ARRAY<STRUCT<sku: STRING, price: STRING, on_hand: STRING>>>>"""
-    parsed = parse_object(pages, "body", fields).where("doc.run IS NOT NULL")
-    parsed = stage(parsed.selectExpr("msg_id", "received_at", "doc.run AS run_id", "doc.total", "doc.records"))
+    parsed = parse_object(messages, "body", fields).where("doc.run IS NOT NULL")
+    return parsed.selectExpr("msg_id", "received_at", "doc.run AS run_id", "doc.total", "doc.records")
+
 
+def catalogue_captures(pages: DataFrame) -> DataFrame:
+    """One row per run and product, reduced to skus, prices and stock, with how much of the catalogue the run saw."""
     variant = record(sku="v.sku", price=read_money("v.price"), on_hand=read_whole("v.on_hand"))
-    sightings = unnest(parsed, "records", "product", "record_no").where("product.id IS NOT NULL")
+    sightings = unnest(pages, "records", "product", "record_no").where("product.id IS NOT NULL")
     sightings = sightings.select(
         *cols(
             *("run_id", "msg_id", "record_no"),
@@ -80,7 +84,7 @@ def catalogue_captures(pages: DataFrame) -> DataFrame:
         )
     )
     products = first_per_key(sightings, ["run_id", "product_id"], ["modified_on DESC", "msg_id", "record_no"])
-    claims = parsed.select(*cols("run_id", "received_at", claimed=read_whole("total")))
+    claims = pages.select(*cols("run_id", "received_at", claimed=read_whole("total")))
     runs = (
         stack(claims, sightings.select("run_id", "product_id"))
         .groupBy("run_id")
@@ -102,11 +106,19 @@ def catalogue_captures(pages: DataFrame) -> DataFrame:
 def catalog_daily_capture(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each run's capture of the catalogue once, and warn about runs that saw too little of it.
 
-    Price and stock history rest on these captures, so a short one would look like products being delisted.
+    Price and stock history rest on these captures, so a short one would look like products being delisted. A run
+    that gets a further page is worked out again from all its pages.
     """
-    pages = messages_of(Feeds(spark, data_dir).read("inbound_messages"), "catalog_page")
-    table = Warehouse(spark, out_dir).table("catalog_captures", ("run_id", "product_id"), ("year", "month"))
-    captures = table.insert_new(catalogue_captures(pages))
+    table = Warehouse(spark, out_dir).table("catalog_captures", keys=["run_id"], partition_by=["year", "month"])
+    messages = Feeds(spark, data_dir).read("inbound_messages").where("feed = 'catalog_page'")
+    arrived, cursor = since(messages, "received_at", table.state.get("cursor"))
+    pages = stage(catalogue_pages(arrived))
+    if table.exists:
+        continued = having(table.read(), pages, "run_id")
+        earlier = with_scalars(messages, continued, began="min(captured_at)").where("received_at >= began")
+        pages = stack(pages, stage(having(catalogue_pages(earlier), continued, "run_id")))
+    table.upsert(catalogue_captures(pages), cursor=cursor)
+    captures = table.read()
     short = captures.where("is_short").selectExpr("count(DISTINCT run_id) AS runs", "max(run_id) AS last_run").first()
     if short.runs:
         logger.warning("%d catalogue captures are short; the last is %s", short.runs, short.last_run)

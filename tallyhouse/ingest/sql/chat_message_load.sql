@@ -1,5 +1,6 @@
 WITH entries AS (
-    SELECT msg_id, unnest(doc -> '$.entry[*]') AS page, generate_subscripts(json_extract(doc, '$.entry[*]'), 1) AS entry_no
+    SELECT msg_id, unnest(doc -> '$.entry[*]') AS page,
+        generate_subscripts(json_extract(doc, '$.entry[*]'), 1) AS entry_no
     FROM messages
     WHERE feed = 'chat_webhook'
 ), chat_events AS (
@@ -15,6 +16,7 @@ WITH entries AS (
     WHERE message_id <> '' AND millis > 0
     QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY msg_id, entry_no, event_no) = 1
 )
-SELECT message_id, page_id, thread_id, if(is_out, 'out', 'in') AS direction, timezone('UTC', epoch_ms(millis)) AS sent_at,
+SELECT message_id, page_id, thread_id, if(is_out, 'out', 'in') AS direction,
+    timezone('UTC', epoch_ms(millis)) AS sent_at,
     text_length, count(*) OVER (PARTITION BY page_id, thread_id) AS thread_messages
 FROM kept

@@ -109,7 +109,8 @@ def label_parity_check(
     rules, log = customer_rules(lake.settings), warehouse.table("label_parity_log")
     labels = _first_labels(lake, rules).where("topic = 'customer_type'")
     both = stage(labels.selectExpr("customer_id", "customer_type AS old_label", "label_std AS new_label"))
-    pairs = both.groupBy("old_label", "new_label").agg(*cols(customers="count(*)", first_customer_id="min(customer_id)"))
+    counts = cols(customers="count(*)", first_customer_id="min(customer_id)")
+    pairs = both.groupBy("old_label", "new_label").agg(*counts)
     pairs = with_scalars(pairs, both, everyone="count(*)").select(
         *cols("old_label", "new_label", "customers"),
         *cols(share=ratio("customers", "everyone"), is_different="old_label <> new_label"),

@@ -151,7 +151,8 @@ class RuleSet:
                 by_label[rule.label].append((test, literal(rule.rule_id)))
             for label, tests in by_label.items():
                 is_match = f"{is_decidable} AND {any_of(test for test, _ in tests)}"
-                matches.append(record(topic=literal(topic), label=literal(label), is_match=is_match, rule_id=case(tests)))
+                names = {"topic": literal(topic), "label": literal(label)}
+                matches.append(record(**names, is_match=is_match, rule_id=case(tests)))
         return features.selectExpr("*", f"inline({array_of(matches, _MATCH)})").where("is_match IS NOT FALSE")
 
     def _tests(self, topic: str, features: DataFrame) -> list[tuple[Rule, str]]:

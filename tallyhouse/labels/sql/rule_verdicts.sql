@@ -14,7 +14,8 @@ WITH rule_rows AS (
             WHEN 'loyalty_points' THEN loyalty_points::VARCHAR
         END AS txt,
         CASE feature WHEN 'tags' THEN tags WHEN 'sources' THEN coalesce(sources, []) END AS listed
-    FROM (SELECT *, unnest(['customer_type', if(loyalty_points IS NULL, NULL, 'care_level')]) AS topic FROM current_customers)
+    FROM (SELECT *, unnest(['customer_type', if(loyalty_points IS NULL, NULL, 'care_level')]) AS topic
+    FROM current_customers)
     LEFT JOIN used_sources USING (customer_id) JOIN enabled_rows USING (topic)
 ), tested AS (
     SELECT *,
@@ -34,7 +35,8 @@ WITH rule_rows AS (
         END AS passes
     FROM subjects
 )
-SELECT customer_id, topic, layer, rule_id, min(label) AS label, (layer <> 'tenant', min(priority), rule_id) AS precedence,
+SELECT customer_id, topic, layer, rule_id, min(label) AS label,
+    (layer <> 'tenant', min(priority), rule_id) AS precedence,
     count(feature) = 0 AS is_default,
     CASE WHEN NOT bool_and(passes) THEN false WHEN count(passes) = count(*) THEN true END AS verdict
 FROM tested

@@ -10,5 +10,6 @@ WITH problems AS (
     WHERE problem IS NOT NULL
     GROUP BY 1, 2, 3
 )
-SELECT *, row_number() OVER (PARTITION BY topic ORDER BY revenue DESC, customers DESC, problem, group_code)::INT AS survey_rank
+SELECT *, row_number() OVER (PARTITION BY topic ORDER BY revenue DESC, customers DESC, problem, group_code)::INT
+    AS survey_rank
 FROM problems

@@ -10,16 +10,18 @@ from pyspark.sql import DataFrame
 from tallyhouse.customers.metrics import purchase_history
 from tallyhouse.finance.orders import CHANNEL_PROFIT, GROSS_PROFIT, cogs_by_code, fees_by_code, with_figures
 from tallyhouse.functions.arithmetic import money_total, ratio
+from tallyhouse.functions.expressions import cols, literal
 from tallyhouse.model.lake import Lake
 from tallyhouse.model.orders import named_orders
 from tallyhouse.operators.joins import lookup
+from tallyhouse.periods import Period
 from tallyhouse.workbooks.targets import checked_targets, target_cycles
 
 
 class Model(NamedTuple):
-    """A table to measure, and the column that dates its rows."""
+    """A table to measure, which need only cover the given period, and the column that dates its rows."""
 
-    rows: Callable[[Lake], DataFrame]
+    rows: Callable[[Lake, Period], DataFrame]
     day: str
 
 
@@ -38,34 +40,39 @@ class Formula(NamedTuple):
     expression: str
 
 
-def _first_purchases(lake: Lake) -> DataFrame:
+def _sales_orders(lake: Lake, period: Period) -> DataFrame:
+    return lake.placed_in(period).sales_orders
+
+
+def _first_purchases(lake: Lake, _period: Period) -> DataFrame:
     buyers = purchase_history(lake.orders).join(lake.customers, "customer_id", "left_semi")
     return buyers.select("customer_id", "first_date")
 
 
-def _customer_orders(lake: Lake) -> DataFrame:
-    return lookup(lake.sales_orders, _first_purchases(lake), "customer_id", "inner")
+def _customer_orders(lake: Lake, period: Period) -> DataFrame:
+    return lookup(_sales_orders(lake, period), _first_purchases(lake, period), "customer_id", "inner")
 
 
-def _costed_orders(lake: Lake) -> DataFrame:
+def _costed_orders(lake: Lake, _period: Period) -> DataFrame:
     costed = with_figures(lake.channel_orders, cogs_by_code(lake), fees_by_code(lake))
     return costed.where("scope_sales AND is_active AND cogs IS NOT NULL")
 
 
-def _sales_returns(lake: Lake) -> DataFrame:
+def _sales_returns(lake: Lake, _period: Period) -> DataFrame:
     sold = named_orders(lake.channel_orders).where("scope_sales")
     sold = sold.select("order_code", "source_code", "channel_format", "branch_code")
     return lookup(lake.returns.where("status = 'returned'"), sold, "order_code", "inner")
 
 
-def _revenue_targets(lake: Lake) -> DataFrame:
+def _revenue_targets(lake: Lake, period: Period) -> DataFrame:
     cycles = target_cycles(checked_targets(lake.raw("sheet_rows")))
     overall = cycles.where("cycle_type = 'monthly' AND metric = 'gmv' AND staff = 'ALL' AND sku = 'ALL'")
-    return overall.selectExpr("branch AS branch_code", "target_value", "explode(sequence(cycle_start, cycle_end)) AS day")
+    running = overall.where(f"cycle_end >= {literal(period.first)} AND cycle_start <= {literal(period.last)}")
+    return running.select(*cols("target_value", branch_code="branch", day="explode(sequence(cycle_start, cycle_end))"))
 
 
 MODELS = {
-    "orders": Model(lambda lake: lake.sales_orders, "order_date"),
+    "orders": Model(_sales_orders, "order_date"),
     "customer_orders": Model(_customer_orders, "order_date"),
     "first_purchases": Model(_first_purchases, "first_date"),
     "costed_orders": Model(_costed_orders, "order_date"),

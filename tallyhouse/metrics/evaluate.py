@@ -41,7 +41,8 @@ def _measured(
     lake: Lake, model: str, aggregates: Mapping[str, str], windows: Mapping[str, Period], groups: Mapping[str, str]
 ) -> DataFrame:
     rows, day = MODELS[model]
-    in_any = rows(lake).where(any_of(within(day, days) for days in windows.values()))
+    span = Period(min(days.first for days in windows.values()), max(days.last for days in windows.values()))
+    in_any = rows(lake, span).where(any_of(within(day, days) for days in windows.values()))
     placed = in_any.selectExpr("*", f"{day} AS _day", _every_window(windows))
     in_window = placed.where("_day BETWEEN window_start AND window_end")
     return in_window.groupBy(*cols(measured_in="window_name", **groups)).agg(*cols(**aggregates))

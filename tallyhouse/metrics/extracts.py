@@ -11,7 +11,7 @@ from tallyhouse.functions.arithmetic import ratio
 from tallyhouse.functions.expressions import cols, mapped, over
 from tallyhouse.model.lake import Lake
 from tallyhouse.periods import DEFAULT_TODAY, Period
-from tallyhouse.sources.feeds import small_table
+from tallyhouse.sources.constants import names_table
 from tallyhouse.sources.tables import Warehouse
 
 from .evaluate import compare_windows, metric_table
@@ -92,7 +92,7 @@ def target_pacing(spark: SparkSession, data_dir: str, *, today: date = DEFAULT_T
     lake = Lake(spark, data_dir)
     metrics = ("gross_revenue", "gmv_target", "gmv_pace_index", "gmv_month_end_forecast", "gmv_required_daily_run_rate")
     pacing = metric_table(lake, metrics, _windows(["mtd"], today), by=["branch_code"])
-    branches = small_table(spark, ({"branch_code": code} for code in lake.settings.branch_names), "branch_code STRING")
+    branches = names_table(spark, "branch_code", lake.settings.branch_names)
     return branches.join(pacing, "branch_code", "left").select(
         *cols(
             "branch_code",

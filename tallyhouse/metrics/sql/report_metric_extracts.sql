@@ -1,7 +1,8 @@
 WITH sales AS (
     SELECT o.*, first_date FROM scoped_orders o LEFT JOIN customer_profiles USING (customer_id) WHERE scope_sales
 ), sales_returns AS (
-    SELECT return_date FROM current_returns r JOIN named_orders USING (order_code) WHERE r.status = 'returned' AND scope_sales
+    SELECT return_date FROM current_returns r JOIN named_orders USING (order_code)
+    WHERE r.status = 'returned' AND scope_sales
 )
 SELECT window_name, count(order_id) AS orders_count, count(*) FILTER (NOT is_active) AS cancelled_orders,
     coalesce(sum(net) FILTER (is_active), 0) AS net_sales, coalesce(sum(gross) FILTER (is_active), 0) AS gross_revenue,

@@ -10,6 +10,7 @@ from tallyhouse.operators.picking import first_per_key
 from .versions import NEWEST_VERSION
 
 IS_CAPTURE = "ingest_method = 'daily_capture'"
+PACK_FIELDS = ("sku", "pack_root_sku", "pack_quantity")
 
 
 def variant_entries(products: DataFrame) -> DataFrame:

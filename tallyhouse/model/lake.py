@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from copy import copy
 from datetime import datetime
 from functools import cached_property
 
@@ -10,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.dates import month_of
 from tallyhouse.functions.expressions import cols, holds, literal, one_of
 from tallyhouse.operators.picking import first_per_key
+from tallyhouse.periods import Period
 from tallyhouse.sources.feeds import Feeds
-from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.settings import Settings
 
 from .catalogue import current_catalogue
 from .customers import current_customers
 from .entities import current_returns
-from .orders import MEASURES, current_orders, with_channel_scope, with_customer_scope
+from .orders import current_orders, current_orders_in, with_channel_scope, with_customer_scope
 from .versions import LAST_IMPORTED, NEWEST_CRM_VERSION
 
 SERVICE_PREFIX = "SVC-"
@@ -33,38 +35,53 @@ PAYOUT_KEY = (
 
 
 class Lake:
-    """Lazy views of the feeds in a folder. With `loaded_before`, the lake is seen as it stood at that instant."""
+    """Lazy views of the feeds in a folder.
 
-    def __init__(self, spark: SparkSession, data_dir: str, loaded_before: datetime | None = None):
+    Spark reads only the columns that a job uses, but cannot tell which fields of a list it uses. A job that needs few
+    names them, as in `Lake(spark, folder, line_items=["sku", "amount"])`, and the rest is neither read nor shuffled.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, **list_fields: Collection[str]):
         self.spark = spark
         self.feeds = Feeds(spark, data_dir)
-        self._loaded_before = loaded_before
+        self._list_fields = list_fields
+        self._loaded_before: datetime | None = None
 
     def raw(self, feed: str) -> DataFrame:
         """Every delivered row of a feed."""
-        rows = self.feeds.read(feed)
+        rows = self.feeds.read(feed, **self._list_fields)
         if self._loaded_before and "loaded_at" in rows.columns:
             return rows.where(f"loaded_at < {literal(self._loaded_before)}")
         return rows
 
-    @cached_property
+    def with_current(self, **tables: DataFrame) -> Lake:
+        """The same lake with other current `orders` or `customers`, such as staged copies that are read many times."""
+        lake = copy(self)
+        for name, member in vars(Lake).items():
+            if isinstance(member, cached_property):
+                vars(lake).pop(name, None)
+        vars(lake).update(tables)
+        return lake
+
+    def as_loaded_before(self, instant: datetime) -> Lake:
+        """The lake as it stood at an earlier instant."""
+        lake = self.with_current()
+        lake._loaded_before = instant
+        return lake
+
+    def placed_in(self, period: Period) -> Lake:
+        """The same lake with only the orders dated in a period, found without working through the whole log."""
+        return self.with_current(orders=current_orders_in(self.raw("order_versions"), period))
+
+    @property
     def settings(self) -> Settings:
-        return Settings(self.raw("config_rows"))
+        return self.feeds.settings
 
     @cached_property
     def orders(self) -> DataFrame:
         """All orders, in any status."""
         return current_orders(self.raw("order_versions"))
 
-    def stage_orders(self, *columns: str) -> None:
-        """Work the current orders out once, for a job that reads them many times.
-
-        From here on the order views have only these columns, besides ids, times and the derived measures.
-        """
-        self.orders = stage(self.orders.select("order_id", "customer_id", "created_on", *MEASURES, *columns))
-        for view in ("channel_orders", "sales_orders", "scoped_orders"):
-            self.__dict__.pop(view, None)
-
     @cached_property
     def channel_orders(self) -> DataFrame:
         """All orders, with their channel format and sales scope."""

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.arithmetic import MONEY
-from tallyhouse.functions.dates import local_date, month_of
-from tallyhouse.functions.expressions import cols, holds, mapped, one_of
+from tallyhouse.functions.dates import local_date, month_of, within
+from tallyhouse.functions.expressions import cols, holds, literal, mapped, one_of
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.nested import unnest
 from tallyhouse.operators.picking import first_per_key
+from tallyhouse.periods import Period, end_of, start_of
 from tallyhouse.sources.settings import Settings
 
 from .versions import NEWEST_VERSION
@@ -20,6 +21,7 @@ BUSINESS_CUSTOMER_TYPES = ("WHOLESALE", "PARTNER")
 ORDER_SEQUENCE = ("created_on", "order_id")
 ORDER_POSITION = "struct(created_on, order_id)"
 NOT_CANCELLED = "status IS DISTINCT FROM 'cancelled'"
+SOLD_FIELDS = ("sku", "quantity", "amount")
 IS_PAID_LINE = "amount > 0 AND sku IS NOT NULL"
 
 MEASURES = {
@@ -42,6 +44,19 @@ def current_orders(order_versions: DataFrame) -> DataFrame:
     return with_measures(first_per_key(order_versions, ["order_id"], NEWEST_VERSION))
 
 
+def current_orders_in(order_versions: DataFrame, period: Period) -> DataFrame:
+    """The current orders that are dated in a period.
+
+    An edit can change an order's date, so the log cannot simply be filtered by date. Only an order with some version
+    in the period can qualify, though, and as ids rise with time, the range of their ids rules out most of the log.
+    """
+    starts, ends = literal(start_of(period.first)), literal(end_of(period.last))
+    candidates = order_versions.where(f"created_on >= {starts} AND created_on < {ends}")
+    lowest, highest = (candidates.selectExpr(f"{bound}(order_id)").scalar() for bound in ("min", "max"))
+    in_range = order_versions.where(order_versions.order_id.between(lowest, highest))
+    return current_orders(in_range).where(within("order_date", period))
+
+
 def is_sales_format(channel_format: str) -> str:
     """Whether a channel format sells to the home market, unlike internal use and exports."""
     return holds(f"NOT {one_of(channel_format, NON_SALES_FORMATS)}")

@@ -1,7 +1,8 @@
 -- One row per customer, from their newest version.
 SELECT *,
     coalesce(
-        list_filter(['WHOLESALE', 'PARTNER', 'STAFF', 'KOL', 'CROSSBORDER'], lambda t: contains(group_code, t))[1], 'RETAIL'
+        list_filter(['WHOLESALE', 'PARTNER', 'STAFF', 'KOL', 'CROSSBORDER'], lambda t: contains(group_code, t))[1],
+        'RETAIL'
     ) AS customer_type,
     phone IS NULL OR phone = '' OR contains(phone, '*') AS is_masked,
     regexp_replace(phone, '[^0-9+]', '', 'g') AS dialled,
@@ -15,5 +16,6 @@ SELECT *,
 FROM customer_versions
 QUALIFY row_number() OVER (
     PARTITION BY customer_id
-    ORDER BY modified_on DESC, ingest_method <> 'webhook', ingest_method <> 'history_log', loaded_at DESC, record_id DESC
+    ORDER BY modified_on DESC, ingest_method <> 'webhook', ingest_method <> 'history_log', loaded_at DESC,
+        record_id DESC
 ) = 1

@@ -10,5 +10,6 @@ SELECT *,
 FROM order_versions
 QUALIFY row_number() OVER (
     PARTITION BY order_id
-    ORDER BY modified_on DESC, ingest_method <> 'webhook', ingest_method <> 'history_log', loaded_at DESC, record_id DESC
+    ORDER BY modified_on DESC, ingest_method <> 'webhook', ingest_method <> 'history_log', loaded_at DESC,
+        record_id DESC
 ) = 1

@@ -28,7 +28,9 @@ def running_totals(
     """
     ranged = df.repartitionByRange(*sort_columns([*keys, *order]))
     fixed = stage(ranged.select(*cols("*", _range="spark_partition_id()", _whole="true")))
-    scanned = sliced_window(fixed, keys or ["_whole"], order, "_range", running=running, totals=totals)
+    scanned = sliced_window(
+        fixed, keys or ["_whole"], order, "_range", running=running, totals=totals, largest_whole_key=0
+    )
     return scanned.drop("_range", "_whole")
 
 

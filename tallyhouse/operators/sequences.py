@@ -6,11 +6,26 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.expressions import BEFORE_ROW, UP_TO_ROW, cols, over
+from tallyhouse.functions.expressions import ALL_ROWS, BEFORE_ROW, UP_TO_ROW, cols, one_of, over, record
 from tallyhouse.sources.scratch import stage
 
 Outputs = Mapping[str, str] | None
 
+# A key with up to this many rows is windowed whole.
+LARGEST_WHOLE_KEY = 10_000
+MOST_LISTED_KEYS = 10_000
+
+
+def _hot_key_test(df: DataFrame, keys: Sequence[str], largest_whole_key: int) -> str | None:
+    """A condition that holds for every key with too many rows, and perhaps for others; None if there is no such key."""
+    if largest_whole_key == 0:
+        return "true"
+    key_hash = f"xxhash64({', '.join(keys)})"
+    hot = df.groupBy(*cols(key_hash)).count().where(f"count > {largest_whole_key}").take(MOST_LISTED_KEYS + 1)
+    if len(hot) > MOST_LISTED_KEYS:
+        return "true"
+    return one_of(key_hash, (row[0] for row in hot)) if hot else None
+
 
 def sliced_window(
     df: DataFrame,
@@ -23,14 +38,15 @@ def sliced_window(
     previous: Outputs = None,
     following: Outputs = None,
     last_seen: Outputs = None,
+    largest_whole_key: int = LARGEST_WHOLE_KEY,
 ) -> DataFrame:
-    """Window functions over `keys` in `order`, evaluated slice by slice.
+    """Window functions over `keys` in `order`, with large keys evaluated slice by slice.
 
-    `slice_by` cuts a key's rows into consecutive stretches: it must never fall as `order` rises, like the day of a
-    timestamp. Each slice is windowed on its own and then corrected with one summary row per slice, so the result
-    equals that of a plain window while a hot key is spread over as many tasks as it has slices.
+    The keys are counted first. `slice_by` cuts the rows of a large one into consecutive stretches: it must never be
+    null, nor fall as `order` rises, like the day of a timestamp. Each slice is windowed on its own and then corrected
+    with one summary row per slice, so the result equals that of a plain window while the key is spread over many tasks.
 
-    The remaining arguments map new columns to expressions:
+    The keyword arguments map new columns to expressions:
 
     running    the sum up to and including the row, nulls counting as 0
     totals     the sum over the whole key
@@ -42,35 +58,42 @@ def sliced_window(
     """
     position = f"struct({', '.join(order)})"
     rows, slices = (["_keys", "_slice"], order), (["_keys"], ["_slice"])
-    summary, carried, result = {}, {}, {}
+    inside, summary, carried, corrected = {}, {}, {}, {}
 
     for name, value in (running or {}).items():
+        inside[name] = f"coalesce(sum({value}) {over(*rows, UP_TO_ROW)}, 0)"
         summary[name] = f"sum({value})"
         carried[name] = f"sum({name}) {over(*slices, BEFORE_ROW)}"
-        result[name] = f"coalesce(sum({value}) {over(*rows, UP_TO_ROW)}, 0) + coalesce(_carried.{name}, 0)"
+        corrected[name] = f"{inside[name]} + coalesce(_carried.{name}, 0)"
     for name, value in (totals or {}).items():
+        inside[name] = f"sum({value}) {over(*rows, ALL_ROWS)}"
         summary[name] = f"sum({value})"
-        carried[name] = f"sum({name}) {over(['_keys'])}"
-        result[name] = f"_carried.{name}"
+        carried[name] = f"sum({name}) {over(*slices, ALL_ROWS)}"
+        corrected[name] = f"coalesce(_carried.{name}, {inside[name]})"
     for outputs, shift, edge in ((previous, "lag", "max_by"), (following, "lead", "min_by")):
         for name, value in (outputs or {}).items():
+            inside[name] = f"{shift}({value}) {over(*rows)}"
             summary[name] = f"{edge}({value}, {position})"
             carried[name] = f"{shift}({name}) {over(*slices)}"
-            result[name] = f"coalesce({shift}({value}) {over(*rows)}, _carried.{name})"
+            corrected[name] = f"coalesce({inside[name]}, _carried.{name})"
     for name, value in (last_seen or {}).items():
+        inside[name] = f"last({value}, true) {over(*rows, BEFORE_ROW)}"
         summary[name] = f"max_by({value}, {position}) FILTER (WHERE ({value}) IS NOT NULL)"
         carried[name] = f"last({name}, true) {over(*slices, BEFORE_ROW)}"
-        result[name] = f"coalesce(last({value}, true) {over(*rows, BEFORE_ROW)}, _carried.{name})"
+        corrected[name] = f"coalesce({inside[name]}, _carried.{name})"
 
-    # Packing the keys in a struct makes null keys equal in the join, as they are in the windows.
-    sliced = df.select(*cols("*", _keys=f"struct({', '.join(keys)})", _slice=slice_by))
-    carry = ", ".join(f"{value} AS {name}" for name, value in carried.items())
+    # Packing the keys in a struct makes null keys equal in the join below, as they are in the windows.
+    packed_keys, is_hot = f"struct({', '.join(keys)})", _hot_key_test(df, keys, largest_whole_key)
+    if is_hot is None:
+        return df.select(*cols("*", _keys=packed_keys, _slice="0")).select(*cols(*df.columns, **inside))
+    sliced = df.select(*cols("*", _keys=packed_keys, _slice=f"IF({is_hot}, {slice_by}, NULL)"))
     corrections = (
-        sliced.groupBy("_keys", "_slice")
+        sliced.where(is_hot)
+        .groupBy("_keys", "_slice")
         .agg(*cols(**summary))
-        .select(*cols("_keys", "_slice", _carried=f"struct({carry})"))
+        .select(*cols("_keys", "_slice", _carried=record(**carried)))
     )
-    return sliced.join(corrections, ["_keys", "_slice"], "left").select(*cols(*df.columns, **result))
+    return sliced.join(corrections, ["_keys", "_slice"], "left").select(*cols(*df.columns, **corrected))
 
 
 def collapse_runs(df: DataFrame, keys: Sequence[str], at: str, values: Sequence[str], slice_by: str) -> DataFrame:

@@ -8,44 +8,57 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.crm.episodes import action_episode_tracking
-from tallyhouse.crm.exports import audience_delta_push
-from tallyhouse.crm.identities import party_identity_build
-from tallyhouse.crm.optins import optin_identity_resolution, voucher_attribution
-from tallyhouse.crm.search import customer_search_tokens
-from tallyhouse.crm.tags import customer_tag_sync
-from tallyhouse.customers.actions import customer_action_queue
-from tallyhouse.customers.segments import customer_segments
-from tallyhouse.customers.supply import supply_reorder_queue
+from tallyhouse.crm.episodes import track_episodes
+from tallyhouse.crm.exports import push_audience
+from tallyhouse.crm.identities import build_parties
+from tallyhouse.crm.optins import issue_and_redeem, link_optins
+from tallyhouse.crm.search import rebuild_search
+from tallyhouse.crm.tags import sync_tags
+from tallyhouse.customers.actions import publish_actions
+from tallyhouse.customers.segments import publish_segments
+from tallyhouse.customers.supply import publish_supply
+from tallyhouse.model.catalogue import PACK_FIELDS
+from tallyhouse.model.lake import Lake
+from tallyhouse.model.orders import MEASURES, SOLD_FIELDS
 from tallyhouse.periods import DEFAULT_TODAY
 from tallyhouse.session import together
-from tallyhouse.sources.feeds import small_table
+from tallyhouse.sources.constants import small_table
 from tallyhouse.sources.files import Folder
+from tallyhouse.sources.scratch import stage_all
 from tallyhouse.sources.tables import Commits, Warehouse
 
-Step = Callable[[SparkSession, str, str], DataFrame]
+Step = Callable[[Lake, Warehouse], DataFrame]
+
+ORDER_COLUMNS = ("order_id", "order_code", "customer_id", "created_on", "status", "total", "total_discount")
 
 
 def refresh_lanes(today: date) -> list[dict[str, Step]]:
     """The steps of the refresh. Those of one lane depend on each other in order; lanes share no table."""
     return [
+        {"copy_profiles": partial(publish_segments, today=today)},
+        {"copy_actions": partial(publish_actions, today=today), "track_episodes": partial(track_episodes, today=today)},
+        {"copy_supply_reminders": partial(publish_supply, today=today)},
         {
-            "copy_profiles": partial(customer_segments, today=today),
-            "copy_actions": partial(customer_action_queue, today=today),
-            "track_episodes": partial(action_episode_tracking, today=today),
-        },
-        {"copy_supply_reminders": partial(supply_reorder_queue, today=today)},
-        {
-            "sync_parties": party_identity_build,
-            "resolve_identities": optin_identity_resolution,
-            "issue_and_redeem_vouchers": voucher_attribution,
+            "sync_parties": build_parties,
+            "resolve_identities": link_optins,
+            "issue_and_redeem_vouchers": lambda lake, crm: issue_and_redeem(crm.read("optin_links"), lake, crm),
         },
-        {"push_audiences": partial(audience_delta_push, today=today)},
-        {"sync_tags": customer_tag_sync},
-        {"rebuild_search": customer_search_tokens},
+        {"push_audiences": partial(push_audience, today=today)},
+        {"sync_tags": sync_tags},
+        {"rebuild_search": rebuild_search},
     ]
 
 
+def _shared_inputs(spark: SparkSession, data_dir: str) -> Lake:
+    """Work out the current orders and customers once, so that all steps see the same ones."""
+    lake = Lake(spark, data_dir, line_items=SOLD_FIELDS, variants=PACK_FIELDS)
+    orders, customers = stage_all(
+        lake.orders.select(*ORDER_COLUMNS, *MEASURES, "coupon_code", "line_items"),
+        lake.customers.drop("addresses", "contacts", "notes", "tags"),
+    )
+    return lake.with_current(orders=orders, customers=customers)
+
+
 def crm_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, today: date = DEFAULT_TODAY
 ) -> DataFrame:
@@ -54,7 +67,7 @@ def crm_refresh(
     A step is recorded when it ends. If a run stops, the next one for the same day skips the recorded steps, which it
     shows as `resumed`, and does the rest. After a complete run, the next one starts from the beginning.
     """
-    warehouse = Warehouse(spark, out_dir)
+    lake, warehouse = _shared_inputs(spark, data_dir), Warehouse(spark, out_dir)
     progress = warehouse.progress_folder("crm_refresh")
     finished_runs = Commits(Folder(spark, progress))
     run = {"run_no": finished_runs.version + 1, "as_of": today.isoformat()}
@@ -65,7 +78,7 @@ def crm_refresh(
             done = Commits(Folder(spark, f"{progress}/{name}"))
             resumed = done.read().get("run") == run
             if not resumed:
-                done.add({"run": run, "row_count": step(spark, data_dir, warehouse.root).count()})
+                done.add({"run": run, "row_count": step(lake, warehouse).count()})
             outcomes.append({**run, "step": name, "row_count": done.read()["row_count"], "resumed": resumed})
         return outcomes
 

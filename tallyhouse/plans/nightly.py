@@ -9,16 +9,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.arithmetic import money_total
-from tallyhouse.functions.expressions import cols, first_label, literal, one_of, record
+from tallyhouse.functions.expressions import cols, literal, one_of, record
+from tallyhouse.model.catalogue import PACK_FIELDS
 from tallyhouse.model.lake import Lake
 from tallyhouse.model.orders import with_channel_scope, with_customer_scope, with_measures
 from tallyhouse.model.versions import NEWEST_VERSION
 from tallyhouse.operators.joins import stack
+from tallyhouse.periods import DEFAULT_TODAY
 from tallyhouse.quality.assertions import require_none
 from tallyhouse.quality.coverage import feed_status
-from tallyhouse.periods import DEFAULT_TODAY
 from tallyhouse.session import together
-from tallyhouse.sources.feeds import small_table
+from tallyhouse.sources.constants import names_table
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.tables import Commits, Warehouse
 from tallyhouse.star import dimensions, facts
@@ -70,11 +71,11 @@ class StarSnapshots:
         newest = self._commits.version
         return [self._commits.read(number) for number in range(newest, max(newest - KEPT_SNAPSHOTS, 0), -1)]
 
-    def read(self, mart: str, nights_ago: int = 0) -> DataFrame:
+    def read(self, mart: str, builds_ago: int = 0) -> DataFrame:
         kept = self.kept()
-        if not 0 <= nights_ago < len(kept):
-            raise LookupError(f"{len(kept)} snapshots are kept, so there is none from {nights_ago} builds ago")
-        return self.marts.table(mart).read(version=kept[nights_ago]["versions"][mart])
+        if not 0 <= builds_ago < len(kept):
+            raise LookupError(f"{len(kept)} snapshots are kept, so there is none from {builds_ago} builds ago")
+        return self.marts.table(mart).read(version=kept[builds_ago]["versions"][mart])
 
     def publish(self, as_of: date) -> None:
         versions = {mart: self.marts.table(mart).version for mart in GRAINS}
@@ -103,7 +104,9 @@ def star_schema(orders: DataFrame, lake: Lake) -> dict[str, DataFrame]:
             **{column: column for column in described},
             **ORDER_STATES,
         ),
-        "fact_order_lines": facts.line_fact(orders, amount="amount", product_key=dimensions.PRODUCT_KEY, date_key=order_day),
+        "fact_order_lines": facts.line_fact(
+            orders, amount="amount", product_key=dimensions.PRODUCT_KEY, date_key=order_day
+        ),
         "fact_payments": facts.payment_fact(orders, date_key=order_day),
         "fact_shipments": facts.shipment_fact(orders, date_key=order_day),
         "fact_returns": facts.return_fact(lake.returns, orders, date_key=dimensions.calendar_key("return_date")),
@@ -128,7 +131,7 @@ def broken_keys(marts: Mapping[str, DataFrame]) -> DataFrame:
         used = (record(mart=literal(owners[column]), key=f"string({column})", is_row="false") for column in pointers)
         mentions.append(rows.selectExpr(f"inline(array({', '.join([own, *used])}))"))
     counted = stack(*mentions).where("key IS NOT NULL").groupBy("mart", "key").agg(*cols(found="count_if(is_row)"))
-    return counted.where("found <> 1").select(*cols("mart", "key", problem=first_label({"missing": "found = 0"}, "repeated")))
+    return counted.where("found <> 1").selectExpr("mart", "key", "IF(found = 0, 'missing', 'repeated') AS problem")
 
 
 def mart_summary(marts: Mapping[str, DataFrame]) -> DataFrame:
@@ -137,7 +140,7 @@ def mart_summary(marts: Mapping[str, DataFrame]) -> DataFrame:
         marts[mart].select(*cols(mart=literal(mart), counted="true", amount=CONTROL_AMOUNTS.get(mart, "NULL")))
         for mart in SUMMARIZED
     ]
-    every_mart = small_table(rows[0].sparkSession, ({"mart": mart} for mart in SUMMARIZED), "mart STRING")
+    every_mart = names_table(rows[0].sparkSession, "mart", SUMMARIZED)
     amount = f"IF({one_of('mart', CONTROL_AMOUNTS)}, {money_total('amount')}, NULL)"
     return stack(every_mart, *rows).groupBy("mart").agg(*cols(row_count="count(counted)", amount=amount))
 
@@ -170,7 +173,7 @@ def nightly_warehouse_build(
     The order log is by far the largest feed, so only its new versions are merged, unless `full_refresh` is set. If a
     test fails or the run stops, readers of `StarSnapshots` go on seeing the previous snapshot.
     """
-    lake, snapshots = Lake(spark, data_dir), StarSnapshots(Warehouse(spark, out_dir))
+    lake, snapshots = Lake(spark, data_dir, variants=PACK_FIELDS), StarSnapshots(Warehouse(spark, out_dir))
     orders, _ = together(
         spark,
         lambda: _refresh_orders(lake, snapshots.marts, full_refresh),

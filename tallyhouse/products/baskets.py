@@ -34,4 +34,5 @@ def association_rules(orders: DataFrame) -> DataFrame:
 
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the products that retail customers buy together, as candidates for bundles and cross-selling."""
-    return association_rules(Lake(spark, data_dir).scoped_orders.where("is_active AND scope_retail"))
+    lake = Lake(spark, data_dir, line_items=["sku", "amount"])
+    return association_rules(lake.scoped_orders.where("is_active AND scope_retail"))

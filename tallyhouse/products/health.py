@@ -12,18 +12,20 @@ from tallyhouse.finance.products import sku_economics
 from tallyhouse.functions.arithmetic import money_total, ratio, settled, tile, total
 from tallyhouse.functions.expressions import case, cols, first_label, holds, mapped, one_of
 from tallyhouse.functions.text import stable_fraction
+from tallyhouse.model.catalogue import PACK_FIELDS
 from tallyhouse.model.lake import Lake
-from tallyhouse.model.orders import order_lines
+from tallyhouse.model.orders import SOLD_FIELDS, order_lines
 from tallyhouse.operators.joins import lookup, with_scalars
 from tallyhouse.operators.ranking import with_rank
 from tallyhouse.periods import DEFAULT_TODAY
 from tallyhouse.session import together
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.scratch import stage, stage_all
 from tallyhouse.sources.tables import Warehouse
 
 from .sales import monthly_sku_sales, product_trends
 from .stock import stock_health
 
+HEALTH_FIELDS = {"line_items": SOLD_FIELDS, "variants": (*PACK_FIELDS, "stock")}
 HEALTH_CLASSES = {
     "STAR": "velocity_score >= 4 AND margin_score >= 4",
     "WORKHORSE": "velocity_score >= 4 AND margin_score <= 2",
@@ -73,8 +75,8 @@ def quintile_scores(latest: DataFrame) -> DataFrame:
 def product_health(lake: Lake, today: date) -> DataFrame:
     """One row per sku that sold in the latest month or is in stock, with its class and the figures behind it."""
     sales = monthly_sku_sales(lake.sales_orders, today).select("sku", "sale_month", "units", "net_revenue", "velocity")
-    products = lake.catalogue.select("sku", "category", "pack_root_sku", "pack_quantity", "stock")
-    monthly, catalogue = together(lake.spark, lambda: stage(sales), lambda: stage(products))
+    products = lake.catalogue.select(*PACK_FIELDS, "category", "stock")
+    monthly, catalogue = stage_all(sales, products)
 
     economics = sku_economics(monthly, catalogue, lake.invoice_lines, lake.moves, lake.settings)
     economics = with_scalars(economics, monthly, latest_month="max(sale_month)").where("sale_month = latest_month")
@@ -108,7 +110,7 @@ def product_health(lake: Lake, today: date) -> DataFrame:
 
 def product_health_classes(spark: SparkSession, data_dir: str, *, today: date = DEFAULT_TODAY) -> DataFrame:
     """Place products on a velocity-by-margin grid, and flag the important ones that are about to run out."""
-    health = product_health(Lake(spark, data_dir), today)
+    health = product_health(Lake(spark, data_dir, **HEALTH_FIELDS), today)
     return health.select(
         "sku", "velocity_score", "margin_score", "health_class", "stock_value", "is_dead", "stockout_risk"
     )
@@ -118,7 +120,7 @@ def product_action_queue(spark: SparkSession, data_dir: str, *, today: date = DE
     """Choose one merchandising action per product, with its priority and the money at stake."""
     actions = PRODUCT_ACTIONS.items()
     value = case((f"action_type = '{name}'", f"double({action.value_at_stake})") for name, action in actions)
-    queue = product_health(Lake(spark, data_dir), today).select(
+    queue = product_health(Lake(spark, data_dir, **HEALTH_FIELDS), today).select(
         *cols(
             "sku",
             action_type=first_label({name: action.applies for name, action in actions}),
@@ -134,7 +136,8 @@ def clearance_targets(health: DataFrame, orders: DataFrame, profile: DataFrame)
     slow = health.where("stock_value > 0 AND (is_dead OR health_class IN ('DOG', 'QUESTION'))").select("sku")
     bought = order_lines(orders.where("status = 'completed'")).groupBy("sku", "customer_id")
     bought = lookup(bought.agg(*cols(quantity=total("quantity"))), slow, "sku", "left_semi")
-    eligible = profile.where(f"NOT {one_of('tier', UNTARGETED_TIERS)} AND NOT {one_of('customer_type', UNTARGETED_TYPES)}")
+    is_untargeted = f"{one_of('tier', UNTARGETED_TIERS)} OR {one_of('customer_type', UNTARGETED_TYPES)}"
+    eligible = profile.where(f"NOT ({is_untargeted})")
     eligible = eligible.select(
         *cols(
             *("customer_id", "lifetime_value", "recency_days"),
@@ -161,7 +164,7 @@ def deadstock_target_queue(
     A fifth of the rows, always the same ones, is held out so that the campaign's effect can be measured. Customers
     who usually pay full price get no voucher.
     """
-    lake, warehouse = Lake(spark, data_dir), Warehouse(spark, out_dir)
+    lake, warehouse = Lake(spark, data_dir, **HEALTH_FIELDS), Warehouse(spark, out_dir)
     profile = customer_profile(lake.customers, lake.orders, today)
     queue = warehouse.publish("clearance_targets", clearance_targets(product_health(lake, today), lake.orders, profile))
     to_message = queue.where("route = 'marketplace' AND NOT is_holdout").drop("route", "is_holdout")

@@ -8,11 +8,11 @@ from tallyhouse.functions.arithmetic import ratio
 from tallyhouse.functions.dates import utc_date
 from tallyhouse.functions.expressions import cols, holds, over
 from tallyhouse.model.catalogue import IS_CAPTURE, price_entries, variant_entries
-from tallyhouse.model.lake import Lake
 from tallyhouse.operators.joins import lookup, with_scalars
 from tallyhouse.operators.picking import first_per_key
 from tallyhouse.operators.sequences import collapse_runs
 from tallyhouse.quality.assertions import interval_problems, require_none
+from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.tables import Warehouse
 
@@ -22,6 +22,10 @@ PRICE_KEY = ("sku", "price_list")
 COST_LIST = "COST"
 
 
+def _priced_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Feeds(spark, data_dir).read("product_versions", variants=["sku", "prices"])
+
+
 def price_intervals(product_versions: DataFrame) -> DataFrame:
     """One row per sku, price list and stretch of time with the same prices.
 
@@ -49,18 +53,19 @@ def price_intervals(product_versions: DataFrame) -> DataFrame:
 
 
 def _require_sound_intervals(history: DataFrame) -> None:
-    require_none(interval_problems(history, PRICE_KEY, utc_date("valid_from")), "price intervals that follow each other")
+    problems = interval_problems(history, PRICE_KEY, utc_date("valid_from"))
+    require_none(problems, "price intervals that follow each other")
 
 
 def price_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the type-2 history of list prices. It is published only if no intervals overlap or are both current."""
-    history = price_intervals(Lake(spark, data_dir).raw("product_versions"))
+    history = price_intervals(_priced_products(spark, data_dir))
     return Warehouse(spark, out_dir).publish("price_history", history, _require_sound_intervals)
 
 
 def price_daily_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each day's prices against the purchase-cost list. A zero price means that none has been set."""
-    entries = price_entries(variant_entries(Lake(spark, data_dir).raw("product_versions")))
+    entries = price_entries(variant_entries(_priced_products(spark, data_dir)))
     cost = f"max(IF(price_list = '{COST_LIST}' AND price > 0, price, NULL)) {over(['sku', 'business_day'])}"
     costed = last_capture_per_day(entries, *PRICE_KEY).select(
         *cols(*PRICE_KEY, "business_day", "price", is_configured=holds("price > 0"), cost=cost)

@@ -8,7 +8,7 @@ from tallyhouse.functions.arithmetic import MONEY, divide_rounded, list_total, m
 from tallyhouse.functions.dates import month_of
 from tallyhouse.functions.expressions import cols, elements, first_label
 from tallyhouse.model.lake import Lake
-from tallyhouse.model.orders import NOT_CANCELLED, named_orders
+from tallyhouse.model.orders import NOT_CANCELLED, SOLD_FIELDS, named_orders
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.tables import Warehouse
@@ -34,7 +34,7 @@ def allocate_refunds(returned: DataFrame) -> DataFrame:
 
 def return_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread each refund over the paid products of its order, by their share of what was paid. Gifts get nothing."""
-    lake = Lake(spark, data_dir)
+    lake = Lake(spark, data_dir, line_items=SOLD_FIELDS)
     return allocate_refunds(returns_with_orders(lake.returns, lake.orders)).drop("reason")
 
 
@@ -49,12 +49,15 @@ def monthly_return_rates(returned: DataFrame, sales_orders: DataFrame) -> DataFr
 def return_cohort_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each month's sales orders through the months in which they come back."""
     lake = Lake(spark, data_dir)
-    return monthly_return_rates(returns_with_orders(lake.returns, lake.channel_orders, "scope_sales"), lake.sales_orders)
+    returned = returns_with_orders(lake.returns, lake.channel_orders, "scope_sales")
+    return monthly_return_rates(returned, lake.sales_orders)
 
 
-def sku_return_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_orders: int = 3) -> DataFrame:
+def sku_return_rates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_orders: int = 3
+) -> DataFrame:
     """Find the products that come back most often and why; write the return rates by order and return month."""
-    lake = Lake(spark, data_dir)
+    lake = Lake(spark, data_dir, line_items=SOLD_FIELDS)
     returned = stage(returns_with_orders(lake.returns, lake.channel_orders, "scope_sales"))
     Warehouse(spark, out_dir).publish("monthly_return_rates", monthly_return_rates(returned, lake.sales_orders))
 

@@ -10,7 +10,7 @@ from tallyhouse.functions.arithmetic import ratio, ratio_of_sums, settled, settl
 from tallyhouse.functions.dates import within
 from tallyhouse.functions.expressions import cols, elements, first_label, holds
 from tallyhouse.model.lake import Lake
-from tallyhouse.model.orders import IS_PAID_LINE, NOT_CANCELLED, order_lines
+from tallyhouse.model.orders import IS_PAID_LINE, NOT_CANCELLED, SOLD_FIELDS, order_lines
 from tallyhouse.operators.joins import lookup, stack, with_scalars
 from tallyhouse.operators.picking import top_per_key
 from tallyhouse.operators.ranking import running_totals
@@ -34,7 +34,8 @@ def monthly_sku_sales(sales_orders: DataFrame, today: date) -> DataFrame:
     The days of a month are kept as bits of one number, which adds up across sources without a second distinct count.
     """
     orders = sales_orders.where(f"{NOT_CANCELLED} AND {within('order_date', closed_months(today))}")
-    per_source = order_lines(orders).where(IS_PAID_LINE).groupBy(*cols("sku", "order_month AS sale_month", "source_code"))
+    paid_lines = order_lines(orders).where(IS_PAID_LINE)
+    per_source = paid_lines.groupBy(*cols("sku", "order_month AS sale_month", "source_code"))
     per_source = per_source.agg(
         *cols(
             units=total("quantity"),
@@ -59,7 +60,7 @@ def monthly_sku_sales(sales_orders: DataFrame, today: date) -> DataFrame:
 
 def sku_sales_monthly(spark: SparkSession, data_dir: str, *, today: date = DEFAULT_TODAY) -> DataFrame:
     """Build the monthly sales of each product. A slow mover idled at month end and is not among the top sellers."""
-    monthly = stage(monthly_sku_sales(Lake(spark, data_dir).sales_orders, today))
+    monthly = stage(monthly_sku_sales(Lake(spark, data_dir, line_items=SOLD_FIELDS).sales_orders, today))
     top = top_per_key(monthly, ["sale_month"], ["net_revenue DESC"], NEVER_SLOW_TOP)
     last_of_top = top.where(f"rank = {NEVER_SLOW_TOP}").selectExpr("sale_month", "net_revenue AS top_from")
     months = stack(monthly, last_of_top).groupBy("sale_month")
@@ -109,13 +110,14 @@ def product_trends(monthly: DataFrame) -> DataFrame:
 
 def product_abc_momentum(spark: SparkSession, data_dir: str, *, today: date = DEFAULT_TODAY) -> DataFrame:
     """Class products by their cumulative share of revenue, and tell whether their sales speed up or slow down."""
-    monthly = monthly_sku_sales(Lake(spark, data_dir).sales_orders, today)
+    monthly = monthly_sku_sales(Lake(spark, data_dir, line_items=SOLD_FIELDS).sales_orders, today)
     return product_trends(stage(monthly.select("sku", "sale_month", "net_revenue", "velocity")))
 
 
 def sku_promo_dependency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of each product's list value goes in discounts, and how often it is given away."""
-    orders = Lake(spark, data_dir).orders.select(*cols("*", in_basket=f"size({elements('line_items')}) > 1"))
+    lake = Lake(spark, data_dir, line_items=["sku", "discount", "amount"])
+    orders = lake.orders.select(*cols("*", in_basket=f"size({elements('line_items')}) > 1"))
     discounts = f"double({total('discount', 'amount IS NOT NULL')})"
     per_sku = order_lines(orders).where("sku IS NOT NULL").groupBy("sku")
     per_sku = per_sku.agg(
@@ -137,7 +139,7 @@ def product_movers(spark: SparkSession, data_dir: str, *, today: date = DEFAULT_
     """List the products whose revenue of the last 30 days rose, and those whose fell, most against the 30 before."""
     recent = last_days(today, 30)
     both = Period(recent.previous().first, recent.last)
-    orders = Lake(spark, data_dir).orders.where(f"{NOT_CANCELLED} AND {within('order_date', both)}")
+    orders = Lake(spark, data_dir, line_items=["sku", "amount"]).placed_in(both).orders.where(NOT_CANCELLED)
     is_recent = within("order_date", recent)
     per_sku = order_lines(orders).where("sku IS NOT NULL").groupBy("sku")
     per_sku = per_sku.agg(

@@ -14,6 +14,7 @@ WITH observations AS (
 SELECT sku, price_list, observed_at AS valid_from,
     coalesce(lead(observed_at) OVER pair, if(last_seen < last_capture, last_seen, NULL)) AS valid_to,
     price, price_incl_tax, lag(price) OVER pair AS previous_price,
-    if(previous_price > 0, price::DOUBLE / previous_price::DOUBLE - 1, NULL) AS price_change, valid_to IS NULL AS is_current
+    if(previous_price > 0, price::DOUBLE / previous_price::DOUBLE - 1, NULL) AS price_change,
+    valid_to IS NULL AS is_current
 FROM starts
 WINDOW pair AS (PARTITION BY sku, price_list ORDER BY observed_at)

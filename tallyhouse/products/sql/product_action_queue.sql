@@ -7,7 +7,8 @@ WITH latest AS (
         CASE
             WHEN stockout_risk THEN 1
             WHEN is_dead AND stock_value > 0 AND category <> 'Packaging' THEN 2
-            WHEN is_outlier OR cost_index > 1.2 + 1e-11 OR (momentum = 'DECELERATING' AND health_class = 'WORKHORSE') THEN 3
+            WHEN is_outlier OR cost_index > 1.2 + 1e-11
+                OR (momentum = 'DECELERATING' AND health_class = 'WORKHORSE') THEN 3
             WHEN health_class = 'QUESTION' THEN 4
         END AS priority
     FROM product_health_classes
@@ -15,7 +16,8 @@ WITH latest AS (
 )
 SELECT sku, ['RESTOCK_NOW', 'CLEAR_DEADSTOCK', 'REVIEW_MARGIN', 'PROMOTE'][priority] AS action_type, priority,
     coalesce(CASE priority
-        WHEN 1 THEN 7 * mean_velocity * net_revenue / nullif(units, 0) WHEN 4 THEN 2 * net_revenue ELSE stock_value::DOUBLE
+        WHEN 1 THEN 7 * mean_velocity * net_revenue / nullif(units, 0) WHEN 4 THEN 2 * net_revenue
+        ELSE stock_value::DOUBLE
     END, 0) AS value_at_stake
 FROM chosen
 WHERE priority IS NOT NULL

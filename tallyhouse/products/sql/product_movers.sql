@@ -3,7 +3,8 @@ WITH per_sku AS (
         sum(line_net) FILTER (order_date < DATE '2026-05-18') AS prior_revenue,
         round(recent_revenue / prior_revenue - 1, 6) AS growth
     FROM order_lines
-    WHERE sku IS NOT NULL AND status IS DISTINCT FROM 'cancelled' AND order_date BETWEEN DATE '2026-04-18' AND DATE '2026-06-16'
+    WHERE sku IS NOT NULL AND status IS DISTINCT FROM 'cancelled' AND order_date BETWEEN DATE '2026-04-18'
+        AND DATE '2026-06-16'
     GROUP BY sku
     HAVING max(order_date) >= DATE '2026-05-18' AND prior_revenue > 0 AND growth <> 0
 )

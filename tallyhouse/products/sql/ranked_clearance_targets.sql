@@ -5,7 +5,8 @@ WITH bought AS (
     WHERE status = 'completed' AND stock_value > 0 AND (is_dead OR health_class IN ('DOG', 'QUESTION'))
     GROUP BY ALL
 )
-SELECT sku, customer_id, quantity, if(is_masked, 'marketplace', 'direct') AS route, discount_share > 0.3 AS voucher_eligible,
+SELECT sku, customer_id, quantity, if(is_masked, 'marketplace', 'direct') AS route,
+    discount_share > 0.3 AS voucher_eligible,
     row_number() OVER (
         PARTITION BY sku
         ORDER BY list_position(['OVERDUE', 'DUE_SOON', 'ON_TRACK'], purchase_signal), lifetime_value DESC, recency_days,

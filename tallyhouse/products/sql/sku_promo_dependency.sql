@@ -1,5 +1,6 @@
 SELECT sku,
-    coalesce(sum(discount) FILTER (amount IS NOT NULL), 0)::DOUBLE / nullif(sum(line_net + coalesce(discount, 0)::DOUBLE), 0)
+    coalesce(sum(discount) FILTER (amount IS NOT NULL),
+        0)::DOUBLE / nullif(sum(line_net + coalesce(discount, 0)::DOUBLE), 0)
         AS discount_share,
     CASE
         WHEN discount_share > 0.4 + 1e-11 THEN 'PROMO_HEAVY' WHEN discount_share > 0.1 + 1e-11 THEN 'PROMO_LIGHT'

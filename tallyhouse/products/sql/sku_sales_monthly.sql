@@ -9,6 +9,7 @@ SELECT sku, sale_month, coalesce(sum(quantity), 0)::BIGINT AS units, sum(line_ne
     net_revenue / nullif(sum(net_revenue) OVER (PARTITION BY sale_month), 0) AS revenue_share,
     first(source_code ORDER BY source_amount DESC, source_code) AS top_source,
     (last_day(sale_month) - max(order_date))::INT AS idle_days,
-    idle_days > 14 AND rank() OVER (PARTITION BY sale_month ORDER BY round(net_revenue::DECIMAL(30, 6), 2) DESC) > 200 AS is_slow
+    idle_days > 14 AND rank() OVER (PARTITION BY sale_month ORDER BY round(net_revenue::DECIMAL(30, 6), 2) DESC) > 200
+        AS is_slow
 FROM sold
 GROUP BY sku, sale_month

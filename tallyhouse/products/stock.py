@@ -12,6 +12,7 @@ from tallyhouse.functions.expressions import cols, holds, literal, mapped, over
 from tallyhouse.functions.text import UNKNOWN
 from tallyhouse.model.catalogue import IS_CAPTURE, stock_entries, variant_entries
 from tallyhouse.model.lake import Lake
+from tallyhouse.model.orders import SOLD_FIELDS
 from tallyhouse.operators.picking import first_per_key
 from tallyhouse.periods import DEFAULT_TODAY
 from tallyhouse.sources.tables import Warehouse
@@ -36,7 +37,8 @@ def last_capture_per_day(entries: DataFrame, *keys: str) -> DataFrame:
 def balance_intervals(moves: DataFrame) -> DataFrame:
     """One row per sku, branch and day with a move, valid until the next such day."""
     closing = {
-        name: f"max_by({name}, IF({name} IS NULL, NULL, struct(issued_at, move_hash)))" for name in ("onhand", "unit_cost")
+        name: f"max_by({name}, IF({name} IS NULL, NULL, struct(issued_at, move_hash)))"
+        for name in ("onhand", "unit_cost")
     }
     located = moves.where("sku IS NOT NULL AND branch_code IS NOT NULL")
     daily = located.groupBy(*cols("sku", "branch_code", valid_from=local_date("issued_at"))).agg(*cols(**closing))
@@ -54,7 +56,7 @@ def stock_balance_intervals(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def stock_position_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build daily stock positions and their value from the catalogue captures."""
-    lake = Lake(spark, data_dir)
+    lake = Lake(spark, data_dir, variants=["sku", "stock"])
     entries = stock_entries(variant_entries(lake.raw("product_versions")))
     positions = last_capture_per_day(entries, "sku", "branch_code").select(
         *cols(
@@ -88,5 +90,5 @@ def stock_health(catalogue: DataFrame, monthly_sales: DataFrame) -> DataFrame:
 
 def inventory_health(spark: SparkSession, data_dir: str, *, today: date = DEFAULT_TODAY) -> DataFrame:
     """Flag out-of-stock, low, excess, slow and dead stock per product and branch."""
-    lake = Lake(spark, data_dir)
+    lake = Lake(spark, data_dir, line_items=SOLD_FIELDS, variants=["sku", "stock"])
     return stock_health(lake.catalogue, monthly_sku_sales(lake.sales_orders, today))

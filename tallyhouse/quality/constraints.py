@@ -11,7 +11,7 @@ from tallyhouse.functions.arithmetic import total
 from tallyhouse.functions.expressions import all_labels, all_of, cols, elements, first_label, holds, one_of
 from tallyhouse.model.lake import Lake
 from tallyhouse.operators.joins import lookup, stack
-from tallyhouse.sources.feeds import small_table
+from tallyhouse.sources.constants import names_table
 from tallyhouse.sources.tables import Warehouse
 
 VALID_ORDER_STATUSES = ("draft", "finalized", "completed", "archived", "cancelled")
@@ -64,7 +64,7 @@ def failures(df: DataFrame, keys: Sequence[str], checks: Mapping[str, Never | Un
 
 def failure_counts(failed: DataFrame, check_names: Iterable[str]) -> DataFrame:
     """The number of failures of every check, including those with none."""
-    every_check = small_table(failed.sparkSession, ({"check_name": name} for name in check_names), "check_name STRING")
+    every_check = names_table(failed.sparkSession, "check_name", check_names)
     counted = stack(every_check, failed.selectExpr("check_name", "1 AS failed")).groupBy("check_name")
     return counted.agg(*cols(failures=total("failed")))
 

@@ -12,7 +12,8 @@ from tallyhouse.functions.dates import local_date
 from tallyhouse.functions.expressions import cols, elements, first_label, literal, one_of
 from tallyhouse.model.lake import Lake
 from tallyhouse.operators.joins import stack
-from tallyhouse.sources.feeds import Feeds, small_table
+from tallyhouse.sources.constants import names_table
+from tallyhouse.sources.feeds import Feeds
 
 # The column that says when each feed's rows arrived; it is never null.
 ARRIVAL_COLUMNS = {
@@ -32,7 +33,7 @@ ARRIVAL_COLUMNS = {
 def feed_status(feeds: Feeds, names: Sequence[str], declared: Sequence[str]) -> DataFrame:
     """Rows and last arrival date of the named feeds, and whether that agrees with the feeds declared to be in use."""
     arrivals = (feeds.read(name).select(*cols(feed=literal(name), arrived=ARRIVAL_COLUMNS[name])) for name in names)
-    every_feed = small_table(feeds.spark, ({"feed": name} for name in names), "feed STRING")
+    every_feed = names_table(feeds.spark, "feed", names)
     is_declared = one_of("feed", declared)
     statuses = {
         "OK": f"{is_declared} AND row_count > 0",

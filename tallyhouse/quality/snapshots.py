@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.arithmetic import settled
 from tallyhouse.functions.expressions import cols, literal, record
 from tallyhouse.model.lake import Lake
-from tallyhouse.model.orders import order_lines
+from tallyhouse.model.orders import SOLD_FIELDS, order_lines
 from tallyhouse.operators.joins import stack
 from tallyhouse.periods import DEFAULT_TODAY, month_start, start_of
 from tallyhouse.sources.tables import Warehouse
@@ -58,9 +58,9 @@ def snapshot_diff(
 
     Both builds are written with their fingerprints, which tell cheaply which columns a change has touched.
     """
-    warehouse = Warehouse(spark, out_dir)
-    lakes = {"old": Lake(spark, data_dir, loaded_before=start_of(month_start(today))), "new": Lake(spark, data_dir)}
-    columns = ("order_id", "status", "sku", "quantity", "amount")
+    now, warehouse = Lake(spark, data_dir, line_items=SOLD_FIELDS), Warehouse(spark, out_dir)
+    lakes = {"old": now.as_loaded_before(start_of(month_start(today))), "new": now}
+    columns = ("order_id", "status", *SOLD_FIELDS)
     builds = warehouse.publish_all(
         **{f"order_lines_{name}_build": order_lines(lake.orders).select(*columns) for name, lake in lakes.items()}
     )

@@ -3,7 +3,8 @@ WITH old_orders AS (
     WHERE loaded_at < TIMESTAMPTZ '2026-06-01 00:00:00+07'
     QUALIFY row_number() OVER (
         PARTITION BY order_id
-        ORDER BY modified_on DESC, ingest_method <> 'webhook', ingest_method <> 'history_log', loaded_at DESC, record_id DESC
+        ORDER BY modified_on DESC, ingest_method <> 'webhook', ingest_method <> 'history_log', loaded_at DESC,
+            record_id DESC
     ) = 1
 ), builds AS (
     SELECT order_id, status, unnest(line_items) AS item, 'old' AS build FROM old_orders

@@ -22,12 +22,12 @@ from tallyhouse.finance.orders import (
 from tallyhouse.functions.arithmetic import list_total, money_total, ratio
 from tallyhouse.functions.expressions import cols, record
 from tallyhouse.model.lake import Lake
-from tallyhouse.model.orders import order_lines
+from tallyhouse.model.orders import MEASURES, SOLD_FIELDS, order_lines
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.sequences import sliced_window
 from tallyhouse.periods import DEFAULT_TODAY
 from tallyhouse.session import together
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.scratch import stage, stage_all
 from tallyhouse.sources.tables import Warehouse
 
 ORDERS_PER_PAGE = 1000
@@ -81,7 +81,8 @@ def order_records(lake: Lake) -> DataFrame:
 
 def order_360(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Assemble one nested record per order: customer, lines, payments, returns, payout and status history."""
-    return Warehouse(spark, out_dir).publish("order_records", order_records(Lake(spark, data_dir)))
+    lake = Lake(spark, data_dir, line_items=SOLD_FIELDS, variants=["sku"])
+    return Warehouse(spark, out_dir).publish("order_records", order_records(lake))
 
 
 def order_history_pages(costed_orders: DataFrame, page_size: int) -> DataFrame:
@@ -90,8 +91,8 @@ def order_history_pages(costed_orders: DataFrame, page_size: int) -> DataFrame:
     margins = {"gross_profit": GROSS_PROFIT, "channel_profit": CHANNEL_PROFIT, "margin": ratio("gross_profit", "net")}
     orders = costed_orders.where("customer_id IS NOT NULL")
     orders = stage(orders.select(*cols("customer_id", "created_on", "is_active", *shown, **margins)))
-    newest_first = ["created_on DESC", "order_id DESC"]
-    placed = sliced_window(orders, ["customer_id"], newest_first, "-unix_date(order_date)", running={"place": "1"})
+    newest_first, by_day = ["created_on DESC", "order_id DESC"], "struct(order_date IS NULL, -unix_date(order_date))"
+    placed = sliced_window(orders, ["customer_id"], newest_first, by_day, running={"place": "1"})
     return placed.groupBy(*cols("customer_id", page=f"(place - 1) DIV {int(page_size)} + 1")).agg(
         *cols(
             orders=_listed(_struct(*shown, *margins), "place"),
@@ -123,8 +124,13 @@ def customer_360(
     No row could hold all orders of the walk-in customer, so the whole history is written in pages to
     `customer_order_pages`. The record nests the first, which for nearly everyone is the only one, and counts them.
     """
-    lake, warehouse = Lake(spark, data_dir), Warehouse(spark, out_dir)
-    lake.stage_orders(*("order_code", "status", "source_code", "total", "total_discount", "line_items", "payments"))
+    lake = Lake(spark, data_dir, line_items=SOLD_FIELDS, payments=["pay_method"], variants=["sku"])
+    warehouse = Warehouse(spark, out_dir)
+    header = ("order_id", "order_code", "customer_id", "created_on", "status", "source_code", "total", "total_discount")
+    orders, customers = stage_all(
+        lake.orders.select(*header, *MEASURES, "line_items", "payments"), lake.customers.drop("contacts", "notes")
+    )
+    lake = lake.with_current(orders=orders, customers=customers)
     costed = with_figures(lake.orders, cogs_by_code(lake), fees_by_code(lake), returns_by_code(lake))
     habits = buying_preferences(lake.channel_orders, lake.catalogue, lake.settings)
     pages, ranks, habits, profile = together(
@@ -132,7 +138,7 @@ def customer_360(
         lambda: warehouse.publish("customer_order_pages", order_history_pages(costed, page_size)),
         lambda: stage(benchmarks(rankable_customers(lake)).drop("value_group")),
         lambda: stage(habits.join(sku_affinity(lake.orders), "customer_id", "left")),
-        lambda: stage(customer_profile(lake.customers.drop("contacts", "notes"), lake.orders, today)),
+        lambda: stage(customer_profile(lake.customers, lake.orders, today)),
     )
     months = status_timeline(profile.where("order_count > 0"), today).groupBy("customer_id")
     parts = (

@@ -24,7 +24,8 @@ OVERDUE_HOURS = (24, 48)
 def receivables_aging(spark: SparkSession, data_dir: str, *, today: date = DEFAULT_TODAY) -> DataFrame:
     """Age the unpaid orders of business customers. A partly paid order counts in full until it is settled."""
     is_owed = f"NOT {holds(one_of('payment_status', NOT_OWING_STATUSES))}"
-    owed = Lake(spark, data_dir).scoped_orders.where(f"scope_b2b AND is_active AND order_date IS NOT NULL AND {is_owed}")
+    orders = Lake(spark, data_dir).scoped_orders
+    owed = orders.where(f"scope_b2b AND is_active AND order_date IS NOT NULL AND {is_owed}")
     age = f"datediff({literal(today)}, order_date)"
     band = first_label({name: f"{age} <= {days}" for name, days in AGE_BANDS_UP_TO.items()}, "31+")
     return owed.groupBy(*cols(debtor=f"IF(is_known, string(customer_id), '{UNKNOWN}')", age_band=band)).agg(

@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.arithmetic import money_total, ratio, ratio_is, total
-from tallyhouse.functions.dates import within
 from tallyhouse.functions.expressions import cols, first_label, literal, record
 from tallyhouse.functions.text import normal_email
 from tallyhouse.model.lake import Lake
@@ -22,8 +21,7 @@ IS_DISCOUNTED = "total_discount > 0"
 
 
 def _recent_retail_orders(lake: Lake, today: date) -> DataFrame:
-    recent = within("order_date", last_days(today, REVIEWED_DAYS))
-    return lake.scoped_orders.where(f"is_active AND scope_retail AND {recent}")
+    return lake.placed_in(last_days(today, REVIEWED_DAYS)).scoped_orders.where("is_active AND scope_retail")
 
 
 def _depth_is(comparison: str, share: float, discount: str = "total_discount", gross: str = "gross") -> str:

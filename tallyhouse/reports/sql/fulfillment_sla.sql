@@ -1,10 +1,13 @@
 WITH shipped AS (
-    SELECT order_id, timezone('Etc/GMT-7', min(shipped_at)) AS left_at, bool_or(shipment_state = 'DELIVERED') AS delivered,
-        first(coalesce(carrier, 'unknown') ORDER BY shipped_at, shipment_pos) FILTER (shipped_at IS NOT NULL) AS first_carrier
+    SELECT order_id, timezone('Etc/GMT-7', min(shipped_at)) AS left_at,
+        bool_or(shipment_state = 'DELIVERED') AS delivered,
+        first(coalesce(carrier, 'unknown') ORDER BY shipped_at, shipment_pos)
+            FILTER (shipped_at IS NOT NULL) AS first_carrier
     FROM fact_shipments GROUP BY ALL
 ), timed AS (
     SELECT *, timezone('Etc/GMT-7', created_on) AS placed_at, date_diff('hour', placed_at, left_at) AS ship_hours,
-        if(status IN ('completed', 'archived'), NULL, date_diff('hour', placed_at, TIMESTAMP '2026-06-18')) AS open_hours
+        if(status IN ('completed', 'archived'), NULL, date_diff('hour', placed_at, TIMESTAMP '2026-06-18'))
+            AS open_hours
     FROM current_orders LEFT JOIN shipped USING (order_id)
     WHERE is_active AND order_date IS NOT NULL
 )

@@ -1,8 +1,10 @@
 WITH listed AS (
-    SELECT order_id, list({sku: sku, product_name: product_name, quantity: quantity, amount: amount} ORDER BY line_pos) AS items
+    SELECT order_id, list({sku: sku, product_name: product_name, quantity: quantity, amount: amount} ORDER BY line_pos)
+        AS items
     FROM order_lines LEFT JOIN catalogue USING (sku) GROUP BY ALL
 ), returned AS (
-    SELECT order_id, list({return_id: return_id, status: status, total_amount: total_amount} ORDER BY return_id) AS refunds
+    SELECT order_id, list({return_id: return_id, status: status, total_amount: total_amount} ORDER BY return_id)
+        AS refunds
     FROM fact_returns GROUP BY ALL
 ), settled AS (
     SELECT order_id, settlement FROM named_orders JOIN marketplace_settlement USING (order_code)

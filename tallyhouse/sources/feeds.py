@@ -2,26 +2,16 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Mapping
-from typing import Any
+from collections.abc import Collection
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
+from .constants import empty_table
 from .files import Folder
 from .schemas import FEEDS, REQUIRED_FEEDS
-
-
-def small_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], columns: str) -> DataFrame:
-    """A few settings or log rows as a DataFrame, without starting Python workers. Missing fields are null."""
-    text = json.dumps(list(rows), default=lambda value: value.isoformat())
-    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(text), f"ARRAY<STRUCT<{columns}>>")))
-
-
-def empty_table(spark: SparkSession, columns: str) -> DataFrame:
-    """A table with the given columns that the optimizer knows to be empty."""
-    return small_table(spark, [], columns).limit(0)
+from .settings import Settings
 
 
 class Feeds:
@@ -33,14 +23,22 @@ class Feeds:
         if not self._folder.exists():
             raise FileNotFoundError(f"there is no feed folder at {root}")
 
+    @cached_property
+    def settings(self) -> Settings:
+        return Settings(self.read("config_rows"))
+
     def has(self, name: str) -> bool:
         return self._folder.exists(f"{name}.parquet")
 
-    def read(self, name: str) -> DataFrame:
-        """Everything that a feed has delivered."""
+    def read(self, name: str, **list_fields: Collection[str]) -> DataFrame:
+        """Everything that a feed has delivered. A keyword names a list of structs and the only fields to read of it."""
+        schema = StructType.fromDDL(FEEDS[name])
+        for column in list_fields.keys() & set(schema.names):
+            wanted = [field for field in schema[column].dataType.elementType if field.name in list_fields[column]]
+            schema[column].dataType = ArrayType(StructType(wanted))
         if name not in REQUIRED_FEEDS and not self.has(name):
-            return empty_table(self.spark, FEEDS[name])
-        return self.spark.read.schema(FEEDS[name]).parquet(f"{self._folder.path}/{name}.parquet")
+            return empty_table(self.spark, schema.toDDL())
+        return self.spark.read.schema(schema).parquet(f"{self._folder.path}/{name}.parquet")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A feed as a file stream; `files_per_batch` bounds the size of a micro-batch."""
@@ -48,7 +46,7 @@ class Feeds:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         entry = f"{name}.parquet"
-        # A file stream takes a folder or a glob, so a single file, or a feed that has yet to appear, is named by a glob.
+        # A file stream takes a folder or a glob, so a single file or a feed that has yet to appear needs a glob.
         if not self.has(name) or self._folder.is_file(entry):
             entry = f"{{{entry}}}"
         # Spark would skip files that are a week older than the newest it has seen, but late data counts here.

@@ -5,9 +5,12 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import together
+
 from .files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -45,6 +48,11 @@ def stage(df: DataFrame) -> DataFrame:
     return _through_parquet(df, scratch_folder(df.sparkSession))
 
 
+def stage_all(*frames: DataFrame) -> list[DataFrame]:
+    """Stage independent DataFrames side by side."""
+    return together(frames[0].sparkSession, *(partial(stage, frame) for frame in frames))
+
+
 @contextmanager
 def staged(df: DataFrame) -> Iterator[DataFrame]:
     """Like `stage`, but the copy is gone after the block, so that a long-running stream piles nothing up."""

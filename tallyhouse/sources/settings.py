@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 
 from tallyhouse.periods import Period
 
-from .feeds import small_table
+from .constants import small_table
 from .schemas import SETTING_SECTIONS
 
 MAX_SETTING_ROWS = 50_000

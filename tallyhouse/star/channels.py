@@ -10,7 +10,7 @@ from tallyhouse.functions.text import NO_TEXT, UNKNOWN, surrogate_key
 from tallyhouse.model.lake import Lake
 from tallyhouse.model.orders import is_sales_format
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.feeds import small_table
+from tallyhouse.sources.constants import small_table
 from tallyhouse.sources.settings import Settings
 from tallyhouse.sources.tables import Warehouse
 

@@ -11,7 +11,7 @@ from tallyhouse.functions.expressions import cols, first_label, literal
 from tallyhouse.functions.text import UNKNOWN, UNKNOWN_KEY, member_key, normal_email, surrogate_key
 from tallyhouse.operators.joins import stack
 from tallyhouse.periods import Period
-from tallyhouse.sources.feeds import small_table
+from tallyhouse.sources.constants import small_table
 from tallyhouse.sources.settings import Settings
 
 CALENDAR = Period(date(2010, 1, 1), date(2030, 12, 30))

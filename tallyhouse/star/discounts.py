@@ -23,7 +23,8 @@ def with_discount_summary(orders: DataFrame, settings: Settings) -> DataFrame:
     kept = orders.select(*cols("*", _kept=f"coalesce(filter(discounts, {is_real}), array())"))
     largest = "get(_kept, int(array_position(_kept.amount, array_max(_kept.amount))) - 1)"
     by_reason = first_pattern("lower(_largest.reason)", settings.mapping("discount_type"))
-    by_rate = first_label({name: f"_largest.rate < {rate}" for name, rate in NEGOTIATED_BELOW.items()}, "negotiated_deep")
+    depths = {name: f"_largest.rate < {rate}" for name, rate in NEGOTIATED_BELOW.items()}
+    by_rate = first_label(depths, "negotiated_deep")
     return kept.select(*cols("*", _largest=largest)).select(
         *cols(
             "* EXCEPT (_kept, _largest)",

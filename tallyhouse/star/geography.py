@@ -41,7 +41,8 @@ def geography_dimension(orders: DataFrame, customers: DataFrame) -> DataFrame:
         .agg(*cols(uses="count(*)", last_seen_at="max(modified_on)"))
         .where("province IS NOT NULL")
     )
-    unknown = orders.sparkSession.range(0, 1, 1, 1).select(*cols(**dict.fromkeys(PLACE_FIELDS, f"'{UNKNOWN}'"), uses="0L"))
+    nowhere = cols(**dict.fromkeys(PLACE_FIELDS, f"'{UNKNOWN}'"), uses="0L")
+    unknown = orders.sparkSession.range(0, 1, 1, 1).select(*nowhere)
     return stack(places, unknown).select(*cols("*", geography_key=geography_key(f"struct({', '.join(PLACE_FIELDS)})")))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.expressions import cols, first_label, mapped, one_of
 from tallyhouse.functions.text import UNKNOWN, trimmed
+from tallyhouse.model.catalogue import PACK_FIELDS
 from tallyhouse.model.lake import Lake
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.settings import Settings
@@ -70,7 +71,7 @@ def known_products(catalogue: DataFrame, orders: DataFrame, settings: Settings)
 
 def dim_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the product dimension and the table of sku aliases."""
-    lake, warehouse = Lake(spark, data_dir), Warehouse(spark, out_dir)
+    lake, warehouse = Lake(spark, data_dir, line_items=["sku"], variants=PACK_FIELDS), Warehouse(spark, out_dir)
     products = known_products(lake.catalogue, lake.orders, lake.settings)
     products = with_aliases(products, lake.invoice_lines, lake.settings).drop("pack_root_sku", "pack_quantity")
     dimension = warehouse.publish("dim_products", products)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.arithmetic import total
 from tallyhouse.functions.expressions import cols
 from tallyhouse.model.lake import Lake
-from tallyhouse.model.orders import NOT_CANCELLED, order_lines
+from tallyhouse.model.orders import NOT_CANCELLED, SOLD_FIELDS, order_lines
 from tallyhouse.operators.temporal import asof_join
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.tables import Warehouse
@@ -36,7 +36,7 @@ def export_order_totals(priced_lines: DataFrame) -> DataFrame:
 
 def crossborder_repricing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Value cross-border orders at the export prices of their day; later prices never change earlier orders."""
-    lake, warehouse = Lake(spark, data_dir), Warehouse(spark, out_dir)
+    lake, warehouse = Lake(spark, data_dir, line_items=SOLD_FIELDS), Warehouse(spark, out_dir)
     prices = valid_rows(checked_export_prices(lake.raw("sheet_rows")))
     lines = warehouse.publish("export_order_lines", priced_export_lines(lake.channel_orders, prices))
     return warehouse.publish("export_orders", export_order_totals(lines))

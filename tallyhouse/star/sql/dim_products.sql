@@ -19,4 +19,5 @@ WITH skus AS (
     LEFT JOIN booked ON booked.sku = s.sku
     LEFT JOIN list_entries b ON b.list_name = 'brand' AND b.from_text = lower(c.brand)
 )
-SELECT *, if(alias_source = 'pack' AND base_sku LIKE 'RL-%', 'SK-' || base_sku[4:], base_sku) AS ledger_code FROM aliased
+SELECT *, if(alias_source = 'pack' AND base_sku LIKE 'RL-%', 'SK-' || base_sku[4:], base_sku) AS ledger_code
+FROM aliased

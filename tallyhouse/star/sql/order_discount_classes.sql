@@ -3,7 +3,8 @@ WITH classed AS (
         coalesce(
             (SELECT arg_min(to_text, config_no) FROM list_entries
                 WHERE list_name = 'discount_type' AND lower(d.reason) LIKE from_text),
-            CASE WHEN d.rate < 20 THEN 'negotiated_micro' WHEN d.rate < 40 THEN 'negotiated_standard' ELSE 'negotiated_deep' END
+            CASE WHEN d.rate < 20 THEN 'negotiated_micro' WHEN d.rate < 40 THEN 'negotiated_standard'
+                ELSE 'negotiated_deep' END
         ) AS discount_type
     FROM (SELECT order_id, unnest(discounts) AS d, generate_subscripts(discounts, 1) AS place FROM current_orders)
     WHERE d.amount > 0 AND (coalesce(d.reason, '') <> '' OR d.rate IS DISTINCT FROM 100)

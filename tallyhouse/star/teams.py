@@ -13,8 +13,7 @@ from tallyhouse.functions.text import UNKNOWN, normal_email, surrogate_key
 from tallyhouse.model.lake import Lake
 from tallyhouse.operators.temporal import effective_join
 from tallyhouse.periods import DEFAULT_TODAY
-from tallyhouse.session import together
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.scratch import stage_all
 from tallyhouse.sources.tables import Warehouse
 from tallyhouse.workbooks.grid import LAST_ROW_FIRST
 from tallyhouse.workbooks.lists import checked_memberships, valid_rows
@@ -50,7 +49,6 @@ def team_sales_attribution(
 ) -> DataFrame:
     """Credit sales to the team that the seller was in on the order date, so a move does not rewrite the past."""
     lake = Lake(spark, data_dir)
-    memberships = valid_rows(checked_memberships(lake.raw("sheet_rows")))
-    daily, memberships = together(spark, lambda: stage(seller_days(lake.orders)), lambda: stage(memberships))
+    daily, memberships = stage_all(seller_days(lake.orders), valid_rows(checked_memberships(lake.raw("sheet_rows"))))
     Warehouse(spark, out_dir).publish("dim_teams", team_dimension(memberships, today))
     return team_sales(daily, memberships)

@@ -44,9 +44,10 @@ def transitions(snapshots: DataFrame) -> DataFrame:
         "payment_received": _became("payment_status", "paid"),
         "updated": any_of(map(_changed, TRACKED_STATUSES)),
     }
+    days_since_prev = f"{seconds_between('earlier.event_at', 'event_at')} / 86400"
     return compared.select(
         *cols("order_id", "int(place) AS snapshot_seq", "event_at", "status"),
-        *cols(transition=first_label(kinds), days_since_prev=f"{seconds_between('earlier.event_at', 'event_at')} / 86400"),
+        *cols(transition=first_label(kinds), days_since_prev=days_since_prev),
     ).where("transition IS NOT NULL")
 
 

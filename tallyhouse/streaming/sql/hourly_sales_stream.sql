@@ -11,4 +11,5 @@ WITH sales AS (
 )
 SELECT this_day.*, coalesce(day_before.running_revenue, 0) AS prior_day_running
 FROM hourly this_day
-LEFT JOIN hourly day_before ON day_before.sale_date = this_day.sale_date - 1 AND day_before.sale_hour = this_day.sale_hour
+LEFT JOIN hourly day_before ON day_before.sale_date = this_day.sale_date - 1
+    AND day_before.sale_hour = this_day.sale_hour

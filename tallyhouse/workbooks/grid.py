@@ -11,12 +11,14 @@ from tallyhouse.functions.text import trimmed
 from tallyhouse.operators.joins import lookup, without
 from tallyhouse.sources.tables import Table
 
+Fields = Mapping[str, str | Sequence[str]]
+
 SHEET = ("source_file", "sheet")
 SHEET_ROW = (*SHEET, "row_no")
 LAST_ROW_FIRST = tuple(f"{column} DESC" for column in SHEET_ROW)
 
 # Calculations that run down a sheet work on stretches of this many rows, so a huge sheet is still shared out.
-ROW_STRETCH = "row_no DIV 50000"
+ROW_STRETCH = "row_no DIV 10000"
 
 
 def in_folder(sheet_rows: DataFrame, folder: str) -> DataFrame:
@@ -40,28 +42,30 @@ def missing_headers(required: Sequence[str], headers: str = "headers") -> str:
     return f"array_except({array_of(map(literal, required), 'STRING')}, coalesce({headers}, array()))"
 
 
-def below_headers(rows: DataFrame, headers: DataFrame, fields: Mapping[str, str | Sequence[str]]) -> DataFrame:
-    """The rows below each sheet's header, with one text column per field.
-
-    A field names its header, or several in order of preference. Columns may come in any order, the first of a name
-    counts, and a field without a column is null.
-    """
+def _read_fields(rows: DataFrame, headers: DataFrame, fields: Fields, is_data: str) -> DataFrame:
     positions = {}
     for field, names in fields.items():
         spellings = [names] if isinstance(names, str) else names
         found = (f"nullif(int(array_position(headers, {literal(name)})), 0)" for name in spellings)
         positions[field] = f"coalesce({', '.join(found)})"
-    located = lookup(rows, headers.select(*cols(*SHEET, "header_row", _at=record(**positions))), SHEET, "inner")
+    located = lookup(rows, headers.select(*cols(*SHEET, "header_row", _at=record(**positions))), SHEET)
     read = {field: cell(f"_at.{field}") for field in fields}
-    return located.where("row_no > header_row").select(*cols(*SHEET_ROW, first_cell=cell(1), **read))
+    return located.where(is_data).select(*cols(*SHEET_ROW, first_cell=cell(1), **read))
+
+
+def below_headers(rows: DataFrame, headers: DataFrame, fields: Fields) -> DataFrame:
+    """The rows below each of the given headers, with one text column per field.
+
+    A field names its header, or several in order of preference. Columns may come in any order, the first of a name
+    counts, and a field without a column is null.
+    """
+    return _read_fields(rows, headers, fields, "row_no > header_row")
 
 
-def simple_sheet(sheet_rows: DataFrame, folder: str, fields: Mapping[str, str]) -> DataFrame:
-    """The data rows of hand-kept sheets, whose header is row 1. Where that row is absent, every field is null."""
+def simple_sheet(sheet_rows: DataFrame, folder: str, fields: Fields) -> DataFrame:
+    """The same for hand-kept sheets, whose header is row 1. Where that row is absent, every field is null."""
     rows = in_folder(sheet_rows, folder)
-    found = header_rows(rows, "row_no = 1").drop("header_row")
-    headers = rows.select(*SHEET).distinct().join(found, list(SHEET), "left").selectExpr("*", "1 AS header_row")
-    return below_headers(rows, headers, fields).drop("first_cell")
+    return _read_fields(rows, header_rows(rows, "row_no = 1"), fields, "row_no > 1")
 
 
 def not_imported(rows: DataFrame, imported_files: Table) -> DataFrame:

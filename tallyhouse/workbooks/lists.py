@@ -8,9 +8,8 @@ from tallyhouse.functions.expressions import cols, first_label
 from tallyhouse.functions.reading import read_date, read_number
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.sequences import sliced_window
-from tallyhouse.session import together
 from tallyhouse.sources.feeds import Feeds
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.scratch import stage_all
 from tallyhouse.sources.tables import Warehouse
 
 from .grid import SHEET_ROW, simple_sheet
@@ -81,9 +80,7 @@ def reference_sheet_validation(spark: SparkSession, data_dir: str, out_dir: str
     Overlaps and gaps between a person's memberships are reported, since they move sales to the wrong team or none.
     """
     sheet_rows = Feeds(spark, data_dir).read("sheet_rows")
-    members, prices = together(
-        spark, lambda: stage(checked_memberships(sheet_rows)), lambda: stage(checked_export_prices(sheet_rows))
-    )
+    members, prices = stage_all(checked_memberships(sheet_rows), checked_export_prices(sheet_rows))
     memberships, *_ = Warehouse(spark, out_dir).publish_all(
         team_memberships=with_interval_issues(valid_rows(members)),
         export_prices=valid_rows(prices),

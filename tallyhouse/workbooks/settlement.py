@@ -10,13 +10,13 @@ from tallyhouse.functions.arithmetic import total
 from tallyhouse.functions.dates import month_of
 from tallyhouse.functions.expressions import array_of, cols, literal
 from tallyhouse.functions.reading import read_date, read_number
-from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.operators.joins import having, lookup, stack
 from tallyhouse.operators.picking import first_per_key
 from tallyhouse.quality.assertions import DataCheckError
 from tallyhouse.session import together
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.scratch import stage
-from tallyhouse.sources.tables import Warehouse
+from tallyhouse.sources.tables import Table, Warehouse
 
 from .grid import (
     LAST_ROW_FIRST,
@@ -106,7 +106,8 @@ def statement_rows(rows: DataFrame, files: DataFrame) -> DataFrame:
 
 def split_statement(statement: DataFrame, earlier_orders: DataFrame | None) -> dict[str, DataFrame]:
     """The four tables of a statement. Items, fees and adjustments are filed under their order's payout month."""
-    parts = {name: statement.where(rows).select(*SHEET_ROW, "order_code", *kept) for name, (rows, kept) in PARTS.items()}
+    key = (*SHEET_ROW, "order_code")
+    parts = {name: statement.where(rows).select(*key, *kept) for name, (rows, kept) in PARTS.items()}
     orders = parts.pop("orders").select(*cols("*", payout_month=month_of("payout_date")))
     known = orders if earlier_orders is None else stack(earlier_orders, orders)
     months = first_per_key(known, ["order_code"], LAST_ROW_FIRST).select("order_code", "payout_month")
@@ -134,6 +135,14 @@ def _require_long_span(orders: DataFrame) -> None:
         raise DataCheckError(f"these statements span {days} days, too few to replace whole months")
 
 
+def _store(table: Table, rows: DataFrame, replaced_months: DataFrame | None) -> DataFrame:
+    if replaced_months is None:
+        return table.insert_new(rows)
+    outdated = having(table.read(like=rows), replaced_months.dropna(), "payout_month")
+    table.upsert(rows, touched=stack(rows, outdated))
+    return table.read()
+
+
 def settlement_file_drop(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, replace_months: bool = False
 ) -> DataFrame:
@@ -145,17 +154,14 @@ def settlement_file_drop(
     """
     warehouse = Warehouse(spark, out_dir)
     registry = warehouse.table("settlement_files")
-    tables = {name: warehouse.table(f"settlement_{name}", SHEET_ROW, ["payout_month"]) for name in PARTS}
+    tables = {name: warehouse.table(f"settlement_{name}", SHEET_ROW, partition_by=["payout_month"]) for name in PARTS}
     rows = not_imported(in_folder(Feeds(spark, data_dir).read("sheet_rows"), "settlement"), registry)
     files = stage(review_files(rows))
     earlier_orders = tables["orders"].read() if tables["orders"].exists else None
     parts = split_statement(stage(statement_rows(rows, files)), earlier_orders)
     if replace_months:
         _require_long_span(parts["orders"])
-    writes = (
-        partial(table.replace_partitions if replace_months else table.insert_new, parts[name])
-        for name, table in tables.items()
-    )
-    stored = together(spark, *writes)
+    months = parts["orders"].select("payout_month") if replace_months else None
+    stored = together(spark, *(partial(_store, table, parts[name], months) for name, table in tables.items()))
     registry.append(files)
     return order_totals(*stored)

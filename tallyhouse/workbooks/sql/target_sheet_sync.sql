@@ -8,7 +8,8 @@ WITH sheet_targets AS (
     FROM headed_rows
     WHERE folder = 'targets' AND f['Metric'].txt IS NOT NULL AND f['Value'].num > 0
 ), candidates AS (
-    SELECT source_file, sheet, row_no, first_start, last_start, stride, unnest(range(last_start - first_start + 1)) AS n,
+    SELECT source_file, sheet, row_no, first_start, last_start, stride,
+        unnest(range(last_start - first_start + 1)) AS n,
         cycle_type, lower(f['Metric'].txt) AS metric, coalesce(f['Branch'].txt, 'ALL') AS branch,
         coalesce(f['Staff'].txt, 'ALL') AS staff, coalesce(f['Sku'].txt, 'ALL') AS sku, f['Value'].num AS target_value
     FROM sheet_targets

@@ -7,7 +7,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.expressions import array_of, cols, holds, literal, record
+from tallyhouse.functions.expressions import array_of, holds, literal, record
+from tallyhouse.operators.nested import computed_once
 
 from .grid import SHEET_ROW
 
@@ -29,7 +30,7 @@ def with_problems(rows: DataFrame, rules: Sequence[CellRule]) -> DataFrame:
         for rule in sorted(rules)
     )
     problems = f"array_compact({array_of(findings, 'STRUCT<field: STRING, problem: STRING>')})"
-    return rows.select(*cols("*", problems=problems))
+    return computed_once(rows, problems=problems)
 
 
 def quarantine(checked: DataFrame) -> DataFrame:
