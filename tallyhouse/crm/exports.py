@@ -16,10 +16,10 @@ from tallyhouse.model.lake import Lake
 from tallyhouse.model.versions import NEWEST_CRM_VERSION
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.picking import first_per_key
-from tallyhouse.periods import DEFAULT_TODAY, month_start, start_of, week_start
+from tallyhouse.periods import DEFAULT_TODAY, start_of, week_start
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.tables import Warehouse
-from tallyhouse.streaming.progress import increments
+from tallyhouse.streaming.progress import catch_up_cutoffs, increments
 from tallyhouse.streaming.touchpoints import touchpoint_events
 
 IS_HIDDEN_NOTE = holds("kind = 'note' AND status IN ('private', 'deleted')")
@@ -65,13 +65,13 @@ def crm_writeback_export(
 ) -> DataFrame:
     """Export CRM activities, tasks, notes and tags to the lake, leaving out private notes; return the current items.
 
-    Versions of the first three are appended to a log after its cursor, in increments that end at the `cutoffs`; by
-    default the closed months go before the open one. Tags are taken as a snapshot. Each kind gets a current table.
+    Versions of the first three are appended to a log after its cursor, in increments that end at the `cutoffs`, by
+    default the `catch_up_cutoffs`. Tags are taken as a snapshot. Each kind gets a current table.
     """
     lake, warehouse = Lake(spark, data_dir), Warehouse(spark, out_dir)
     log = warehouse.table("crm_version_log")
     versions = lake.raw("crm_records").where(one_of("kind", LOGGED_KINDS))
-    cutoffs = [start_of(month_start(today))] if cutoffs is None else cutoffs
+    cutoffs = catch_up_cutoffs(today) if cutoffs is None else cutoffs
     for changed, cursor in increments(versions, "updated_at", log.state.get("cursor"), cutoffs):
         log.append(without_private_bodies(changed, lake.crm("note")), cursor=cursor)
 

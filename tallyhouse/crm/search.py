@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import array_of, cols, elements, literal, mapped, record
-from tallyhouse.functions.text import trimmed
+from tallyhouse.functions.text import normal_phone, trimmed
 from tallyhouse.model.lake import Lake
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.picking import first_per_key
 from tallyhouse.sources.tables import Warehouse
 
 MATCH_KINDS = ("order_code", "order_id", "tracking_code")
+_ONLY_DIALLED = r"NOT search RLIKE r'\p{L}'"
 
 
 def _decomposed(text: Column) -> Column:
@@ -27,18 +28,23 @@ def _decomposed(text: Column) -> Column:
     return decompose(text)
 
 
+def _with_words(df: DataFrame, text: str) -> DataFrame:
+    """Add the distinct `words` of a text, without case and accents."""
+    words = r"array_remove(array_distinct(split(regexp_replace(words, r'\p{M}', ''), r'[^\p{L}\p{N}]+')), '')"
+    return df.withColumn("words", _decomposed(F.lower(text))).withColumn("words", F.expr(words))
+
+
 def search_tokens(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """One row per customer and thing they can be found by. Names match whatever their case and accents."""
-    words = r"array_distinct(split(regexp_replace(spelled_out, r'\p{M}', ''), r'[^\p{L}\p{N}]+'))"
+    """One row per customer and thing they can be found by."""
     lists = {
-        "name": words,
+        "name": "words",
         "phone": "array(normal_phone)",
         "email": "array(normal_email)",
         "code": "array(lower(trim(customer_code)))",
     }
     typed_lists = ", ".join(record(token_type=literal(name), tokens=tokens) for name, tokens in lists.items())
     own = (
-        customers.withColumn("spelled_out", _decomposed(F.lower("full_name")))
+        _with_words(customers, "full_name")
         .selectExpr("customer_id", f"inline(array({typed_lists}))")
         .selectExpr("customer_id", "token_type", "explode(tokens) AS token")
     )
@@ -46,6 +52,20 @@ def search_tokens(customers: DataFrame, orders: DataFrame) -> DataFrame:
     return stack(own, lookup(codes, customers.select("customer_id"), "customer_id", "left_semi")).where("token <> ''")
 
 
+def find_customers(searches: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Resolve many typed identifiers at once: for each distinct `search`, its `candidates` and least `customer_id`.
+
+    A search may be a phone in any spelling, an email, a customer code or an order code.
+    """
+    spellings = f"array_distinct(array(lower(trim(search)), {normal_phone('search')}))"
+    wanted = searches.select("search").distinct().selectExpr("search", f"explode({spellings}) AS token")
+    owners = tokens.where("token_type <> 'name'").groupBy("token", "token_type")
+    owners = owners.agg(*cols(candidates="count(*)", customer_id="min(customer_id)"))
+    is_exact = "token = lower(trim(search))"
+    found = lookup(wanted, owners, "token", "inner").where(f"{is_exact} OR (token_type = 'phone' AND {_ONLY_DIALLED})")
+    return first_per_key(found, ["search"], [f"{is_exact} DESC", "token_type"]).drop("token")
+
+
 def rebuild_search(lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Replace the stored tokens all at once and return them."""
     return warehouse.publish("customer_search_tokens", search_tokens(lake.customers, lake.orders))

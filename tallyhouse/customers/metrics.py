@@ -12,11 +12,11 @@ from tallyhouse.functions.expressions import cols, first_label, literal
 from tallyhouse.model.orders import with_measures
 from tallyhouse.model.versions import NEWEST_VERSION, VERSION_COLUMNS
 from tallyhouse.operators.joins import having, stack
-from tallyhouse.periods import DEFAULT_TODAY, month_start, start_of
+from tallyhouse.periods import DEFAULT_TODAY
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.scratch import staged
 from tallyhouse.sources.tables import Table, Warehouse
-from tallyhouse.streaming.progress import increments
+from tallyhouse.streaming.progress import catch_up_cutoffs, increments
 
 PURCHASE_DATE = "IF(is_purchase, order_date, NULL)"
 HISTORY_AGGREGATES = {
@@ -93,14 +93,14 @@ def customer_metrics_refresh(
 ) -> DataFrame:
     """Bring the customer metrics up to date, recomputing only the customers whose orders changed.
 
-    New versions are applied in increments that end at the `cutoffs`; by default the closed months are committed
-    before the open one. Recency is derived when the table is read, so it stays right for untouched customers.
+    New versions are applied in increments that end at the `cutoffs`, by default the `catch_up_cutoffs`. Recency is
+    derived when the table is read, so it stays right for untouched customers.
     """
     warehouse = Warehouse(spark, out_dir)
     orders = warehouse.table("customer_metric_orders", keys=["order_id"])
     history = warehouse.table("customer_metrics", keys=["customer_id"])
     versions = Feeds(spark, data_dir).read("order_versions")
-    cutoffs = [start_of(month_start(today))] if cutoffs is None else cutoffs
+    cutoffs = catch_up_cutoffs(today) if cutoffs is None else cutoffs
     for arrived, cursor in increments(versions, "loaded_at", history.state.get("cursor"), cutoffs):
         apply_order_changes(arrived, orders, history, cursor)
     return with_rhythm(history.read(), literal(today)).select(

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.arithmetic import settled_money
+from tallyhouse.functions.arithmetic import settled_money, total
+from tallyhouse.functions.dates import month_of
 from tallyhouse.functions.expressions import cols, first_label
 from tallyhouse.model.lake import Lake
 from tallyhouse.model.orders import named_orders
@@ -17,6 +18,7 @@ GOODS_ACCOUNT = "632"
 RUNNING_COST_ACCOUNT = "642"
 HIGH_VARIANCE = 0.1
 
+_STOCK_COST = "sum(issued) - coalesce(sum(returned), 0)"
 # The stock system knows the cost of the very units that left, so it is preferred where both have a figure.
 CHOSEN_COST = "coalesce(stock_cost, ledger_cost)"
 # The skus that an order holds only as gifts.
@@ -24,9 +26,8 @@ GIFT_SKUS = """array_except(
     filter(line_items, l -> l.amount <=> 0).sku, filter(line_items, l -> NOT l.amount <=> 0).sku) AS gift_skus"""
 
 
-def cost_of_goods(moves: DataFrame, invoice_lines: DataFrame) -> DataFrame:
-    """One row per order code and sku with a `stock_cost`, net of returns, a `ledger_cost` or both."""
-    moved = moves.where(f"({SALE_MOVE}) OR ({RETURN_MOVE})").select(
+def _moved_goods(moves: DataFrame) -> DataFrame:
+    return moves.where(f"({SALE_MOVE}) OR ({RETURN_MOVE})").select(
         *cols(
             "document_code AS order_code",
             "sku",
@@ -34,21 +35,28 @@ def cost_of_goods(moves: DataFrame, invoice_lines: DataFrame) -> DataFrame:
             returned=f"IF({RETURN_MOVE}, cost_amount, NULL)",
         )
     )
+
+
+def cost_of_goods(moves: DataFrame, invoice_lines: DataFrame) -> DataFrame:
+    """One row per order code and sku with a `stock_cost`, net of returns, a `ledger_cost` or both."""
     booked = invoice_lines.where(f"NOT is_service AND startswith(cogs_account, '{GOODS_ACCOUNT}')")
     return (
-        stack(moved, booked.selectExpr("voucher_no AS order_code", "product_code AS sku", "cogs_amount"))
+        stack(_moved_goods(moves), booked.selectExpr("voucher_no AS order_code", "product_code AS sku", "cogs_amount"))
         .where("order_code IS NOT NULL AND sku IS NOT NULL")
         .groupBy("order_code", "sku")
-        .agg(*cols(stock_cost="sum(issued) - coalesce(sum(returned), 0)", ledger_cost="sum(cogs_amount)"))
+        .agg(*cols(stock_cost=_STOCK_COST, ledger_cost="sum(cogs_amount)"))
         .where(f"{CHOSEN_COST} IS NOT NULL")
     )
 
 
+def _gifts(orders: DataFrame, *columns: str) -> DataFrame:
+    return named_orders(orders).selectExpr("order_code", "explode(gift_skus) AS sku", *columns)
+
+
 def reconciled_costs(costs: DataFrame, orders: DataFrame) -> DataFrame:
     """Compare the two costs, and add `promo_cost`: the stock cost of a sku that is among its order's `GIFT_SKUS`."""
-    given = named_orders(orders).selectExpr("order_code", "explode(gift_skus) AS sku", "true AS is_gift")
     excess = settled_money(f"abs(variance) - {HIGH_VARIANCE} * abs(ledger_cost)")
-    return costs.join(given, ["order_code", "sku"], "left").select(
+    return costs.join(_gifts(orders, "true AS is_gift"), ["order_code", "sku"], "left").select(
         *cols(
             *costs.columns,
             variance="stock_cost - ledger_cost",
@@ -75,3 +83,21 @@ def cogs_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None
         .join(booked, ["order_code", "sku"], "left_anti"),
     )
     return reconciled
+
+
+def promo_goods_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the stock cost of each month's gifts against the promotional goods that the ledger booked in it."""
+    lake = Lake(spark, data_dir, line_items=["sku", "amount"])
+    gifts = _gifts(lake.orders.selectExpr("*", GIFT_SKUS), "order_month AS period_month")
+    costs = _moved_goods(lake.moves).groupBy("order_code", "sku").agg(*cols(stock_cost=_STOCK_COST))
+    given = costs.join(gifts, ["order_code", "sku"])
+    booked = lake.invoice_lines.where(f"startswith(cogs_account, '{RUNNING_COST_ACCOUNT}')")
+    both = stack(given, booked.select(*cols("cogs_amount", period_month=month_of("posting_date"))))
+    return both.groupBy("period_month").agg(
+        *cols(
+            gifts="count(stock_cost)",
+            gift_cost=total("stock_cost"),
+            booked_cost=total("cogs_amount"),
+            unbooked_cost="gift_cost - booked_cost",
+        )
+    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -88,3 +89,12 @@ def compare_windows(
         columns |= {name: now, f"prev_{name}": before, f"{name}_change": ratio(f"{now} - {before}", before)}
     table = metric_table(lake, metrics, {"current": current, "previous": previous}, by)
     return table.groupBy(*by).agg(*cols(**columns))
+
+
+def windowed_sql(lake: Lake, query: str, window: Period, today: date) -> DataFrame:
+    """Answer a question that no metric covers, on the same orders and window bounds as the metrics use.
+
+    The Spark SQL can select from `{orders}` and `{customers}`, and use `:window_start`, `:window_end` and `:today`.
+    """
+    bounds = {"window_start": window.first, "window_end": window.last, "today": today}
+    return lake.spark.sql(query, args=bounds, orders=lake.scoped_orders, customers=lake.customers)

@@ -79,7 +79,7 @@ def channel_period_comparison(spark: SparkSession, data_dir: str, *, today: date
     compared = compare_windows(lake, ["net_sales", "active_orders_count", "aov"], *weeks, by=["source_code"])
     # Only configured sources have sales orders, so this ranks no more rows than the settings hold.
     ranking = over([], ["net_sales DESC", "source_code"])
-    return compared.select(
+    return compared.where("active_orders_count + prev_active_orders_count > 0").select(
         *cols("source_code", channel_format=mapped("source_code", lake.settings.channel_formats)),
         *cols("net_sales", "active_orders_count AS order_count", "aov"),
         *cols("prev_net_sales", "prev_active_orders_count AS prev_order_count", "prev_aov"),

@@ -15,13 +15,24 @@ from tallyhouse.operators.picking import first_per_key
 from tallyhouse.periods import Period
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.settings import Settings
+from tallyhouse.sources.tables import Table
 
 from .catalogue import current_catalogue
 from .customers import current_customers
 from .entities import current_returns
-from .orders import current_orders, current_orders_in, with_channel_scope, with_customer_scope
+from .orders import (
+    current_orders,
+    current_orders_in,
+    is_placed_in,
+    with_channel_scope,
+    with_customer_scope,
+    with_measures,
+)
 from .versions import LAST_IMPORTED, NEWEST_CRM_VERSION
 
+# Set this to the `current_orders` table that `order_state_upsert` keeps, and no job has to sort the version log.
+CURRENT_ORDERS_SETTING = "spark.tallyhouse.currentOrders"
+
 SERVICE_PREFIX = "SVC-"
 
 INVOICE_LINE_KEY = ("voucher_no", "line_no")
@@ -71,8 +82,14 @@ class Lake:
 
     def placed_in(self, period: Period) -> Lake:
         """The same lake with only the orders dated in a period, found without working through the whole log."""
+        if self._maintained_orders:
+            return self.with_current(orders=self.orders.where(is_placed_in(period)))
         return self.with_current(orders=current_orders_in(self.raw("order_versions"), period))
 
+    @property
+    def _maintained_orders(self) -> str | None:
+        return None if self._loaded_before else self.spark.conf.get(CURRENT_ORDERS_SETTING, None)
+
     @property
     def settings(self) -> Settings:
         return self.feeds.settings
@@ -80,6 +97,9 @@ class Lake:
     @cached_property
     def orders(self) -> DataFrame:
         """All orders, in any status."""
+        if self._maintained_orders:
+            stored = Table(self.spark, self._maintained_orders).read()
+            return with_measures(stored.select(*self.raw("order_versions").columns))
         return current_orders(self.raw("order_versions"))
 
     @cached_property

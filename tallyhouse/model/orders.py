@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.arithmetic import MONEY
-from tallyhouse.functions.dates import local_date, month_of, within
+from tallyhouse.functions.dates import local_date, month_of
 from tallyhouse.functions.expressions import cols, holds, literal, mapped, one_of
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.nested import unnest
@@ -44,17 +44,21 @@ def current_orders(order_versions: DataFrame) -> DataFrame:
     return with_measures(first_per_key(order_versions, ["order_id"], NEWEST_VERSION))
 
 
+def is_placed_in(period: Period) -> str:
+    """Whether an order is dated in a period. The bounds are shifted, not the column, so Parquet statistics apply."""
+    return f"created_on >= {literal(start_of(period.first))} AND created_on < {literal(end_of(period.last))}"
+
+
 def current_orders_in(order_versions: DataFrame, period: Period) -> DataFrame:
     """The current orders that are dated in a period.
 
     An edit can change an order's date, so the log cannot simply be filtered by date. Only an order with some version
     in the period can qualify, though, and as ids rise with time, the range of their ids rules out most of the log.
     """
-    starts, ends = literal(start_of(period.first)), literal(end_of(period.last))
-    candidates = order_versions.where(f"created_on >= {starts} AND created_on < {ends}")
+    candidates = order_versions.where(is_placed_in(period))
     lowest, highest = (candidates.selectExpr(f"{bound}(order_id)").scalar() for bound in ("min", "max"))
     in_range = order_versions.where(order_versions.order_id.between(lowest, highest))
-    return current_orders(in_range).where(within("order_date", period))
+    return current_orders(in_range).where(is_placed_in(period))
 
 
 def is_sales_format(channel_format: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.arithmetic import ratio, ratio_of_sums, settled, settled_money, total
 from tallyhouse.functions.dates import within
-from tallyhouse.functions.expressions import cols, elements, first_label, holds
+from tallyhouse.functions.expressions import cols, elements, first_label, holds, literal
 from tallyhouse.model.lake import Lake
 from tallyhouse.model.orders import IS_PAID_LINE, NOT_CANCELLED, SOLD_FIELDS, order_lines
 from tallyhouse.operators.joins import lookup, stack, with_scalars
@@ -21,6 +21,8 @@ SLOW_AFTER_IDLE_DAYS = 14
 NEVER_SLOW_TOP = 200
 ABC_SHARE_UP_TO = {"A": 0.80, "B": 0.95}
 ACCELERATING_ABOVE, DECELERATING_BELOW = 1.15, 0.85
+NEW_FOR_DAYS = 90
+DORMANT_AFTER_IDLE_DAYS = 90
 DEPENDENCY_ABOVE = {"PROMO_HEAVY": 0.4, "PROMO_LIGHT": 0.1}
 
 
@@ -76,36 +78,32 @@ def sku_sales_monthly(spark: SparkSession, data_dir: str, *, today: date = DEFAU
     )
 
 
-def product_trends(monthly: DataFrame) -> DataFrame:
-    """One row per sku of the monthly sales, with its ABC class and the momentum of the latest three months."""
+def sku_momentum(monthly: DataFrame) -> DataFrame:
+    """One row per sku of the monthly sales, with its revenue and its latest velocity against that of three months."""
     is_recent = "sale_month >= add_months(latest_month, -2)"
+    latest = "max(velocity) FILTER (WHERE sale_month = latest_month)"
+    momentum = {
+        None: f"count_if({is_recent}) < 3",
+        "ACCELERATING": f"{settled(f'{latest} - {ACCELERATING_ABOVE} * mean_velocity')} > 0",
+        "DECELERATING": f"{settled(f'{latest} - {DECELERATING_BELOW} * mean_velocity')} < 0",
+    }
     per_sku = with_scalars(monthly, monthly, latest_month="max(sale_month)").groupBy("sku")
-    per_sku = per_sku.agg(
+    return per_sku.agg(
         *cols(
             revenue="sum(net_revenue)",
-            revenue_in_cents=_in_cents("sum(net_revenue)"),
-            recent_months=f"count_if({is_recent})",
             mean_velocity=f"avg(velocity) FILTER (WHERE {is_recent})",
-            latest_velocity="max(velocity) FILTER (WHERE sale_month = latest_month)",
+            momentum=first_label(momentum, "STABLE"),
         )
     )
+
+
+def product_trends(monthly: DataFrame) -> DataFrame:
+    """`sku_momentum` with each sku's ABC class, by the share of revenue that it and all better sellers hold."""
+    per_sku = sku_momentum(monthly).select(*cols("*", revenue_in_cents=_in_cents("revenue")))
     ranked = running_totals(per_sku, ["revenue_in_cents DESC", "sku"], {"so_far": "revenue"}, {"overall": "revenue"})
-    momentum = {
-        None: "recent_months < 3",
-        "ACCELERATING": f"{settled(f'latest_velocity - {ACCELERATING_ABOVE} * mean_velocity')} > 0",
-        "DECELERATING": f"{settled(f'latest_velocity - {DECELERATING_BELOW} * mean_velocity')} < 0",
-    }
     classes = {name: f"{settled('cumulative_share', 12)} <= {share}" for name, share in ABC_SHARE_UP_TO.items()}
-    return ranked.select(
-        *cols(
-            "sku",
-            "revenue",
-            cumulative_share=ratio_of_sums("so_far", "overall"),
-            abc_class=first_label(classes, "C"),
-            mean_velocity="mean_velocity",
-            momentum=first_label(momentum, "STABLE"),
-        )
-    )
+    shares = cols(cumulative_share=ratio_of_sums("so_far", "overall"), abc_class=first_label(classes, "C"))
+    return ranked.select("sku", "revenue", *shares, "mean_velocity", "momentum")
 
 
 def product_abc_momentum(spark: SparkSession, data_dir: str, *, today: date = DEFAULT_TODAY) -> DataFrame:
@@ -114,6 +112,23 @@ def product_abc_momentum(spark: SparkSession, data_dir: str, *, today: date = DE
     return product_trends(stage(monthly.select("sku", "sale_month", "net_revenue", "velocity")))
 
 
+def product_lifecycle(spark: SparkSession, data_dir: str, *, today: date = DEFAULT_TODAY) -> DataFrame:
+    """Tell of every product that has ever sold whether it is new, growing, mature, declining or dormant today."""
+    orders = Lake(spark, data_dir, line_items=SOLD_FIELDS).sales_orders
+    sold = order_lines(orders.where(f"{NOT_CANCELLED} AND order_date IS NOT NULL")).where(IS_PAID_LINE)
+    spans = sold.groupBy("sku").agg(*cols(first_sold="min(order_date)", last_sold="max(order_date)"))
+    momentum = sku_momentum(stage(monthly_sku_sales(orders, today))).select("sku", "momentum")
+    stages = {
+        "NEW": f"datediff({literal(today)}, first_sold) < {NEW_FOR_DAYS}",
+        "DORMANT": f"idle_days > {DORMANT_AFTER_IDLE_DAYS}",
+        "DECLINING": "momentum = 'DECELERATING'",
+        "GROWING": "momentum = 'ACCELERATING'",
+    }
+    return spans.join(momentum, "sku", "left").select(
+        *cols("*", idle_days=f"datediff({literal(today)}, last_sold)", lifecycle_stage=first_label(stages, "MATURE"))
+    )
+
+
 def sku_promo_dependency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of each product's list value goes in discounts, and how often it is given away."""
     lake = Lake(spark, data_dir, line_items=["sku", "discount", "amount"])

@@ -22,7 +22,7 @@ from tallyhouse.finance.orders import (
 from tallyhouse.functions.arithmetic import list_total, money_total, ratio
 from tallyhouse.functions.expressions import cols, record
 from tallyhouse.model.lake import Lake
-from tallyhouse.model.orders import MEASURES, SOLD_FIELDS, order_lines
+from tallyhouse.model.orders import MEASURES, SOLD_FIELDS, named_orders, order_lines
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.sequences import sliced_window
 from tallyhouse.periods import DEFAULT_TODAY
@@ -48,15 +48,13 @@ def order_records(lake: Lake) -> DataFrame:
     lines = lookup(lines, lake.catalogue.select("sku", "product_name"), "sku").groupBy("order_id")
     lines = lines.agg(*cols(lines=_listed(_struct("sku", "product_name", "quantity", "amount"), "line_pos")))
 
-    by_code = stack(
-        lake.orders.select("order_code", "order_id"),
+    owners = named_orders(lake.orders).select("order_code", "order_id")
+    named = stack(
         lake.returns.select(*cols("order_code", refund=_struct("return_id", "status", "total_amount"))),
         lake.payouts.where(IS_ORDER_ROW).select("order_code", "paid_amount"),
     )
-    by_code = by_code.where("order_code IS NOT NULL").groupBy("order_code")
-    by_code = by_code.agg(
-        *cols(order_id="min(order_id)", refunds="sort_array(collect_list(refund))", settlement="max(paid_amount)")
-    )
+    by_code = lookup(named, owners, "order_code", "inner").groupBy("order_id")
+    by_code = by_code.agg(*cols(refunds="sort_array(collect_list(refund))", settlement="max(paid_amount)"))
 
     versions = lake.raw("order_versions").where("status IS NOT NULL AND modified_on IS NOT NULL")
     statuses = versions.groupBy("order_id", "status").agg(*cols(since="min(modified_on)"))

@@ -7,18 +7,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.arithmetic import money_total, ratio
-from tallyhouse.functions.dates import hours_between, local_date
+from tallyhouse.functions.dates import hours_between, local_date, month_of, seconds_between
 from tallyhouse.functions.expressions import cols, first_label, holds, literal, one_of
 from tallyhouse.functions.text import UNKNOWN
 from tallyhouse.model.lake import Lake
 from tallyhouse.periods import DEFAULT_TODAY, end_of
 from tallyhouse.star.facts import FIRST_SHIPPED_AT
+from tallyhouse.star.transitions import IS_SNAPSHOT, transitions
 
 NOT_OWING_STATUSES = ("paid", "refunded", "pending")
 AGE_BANDS_UP_TO = {"0-7": 7, "8-14": 14, "15-30": 30}
 CLOSED_STATUSES = ("completed", "archived")
 SHIPPING_TARGET_HOURS = (4, 12, 24)
 OVERDUE_HOURS = (24, 48)
+CANCELLED_WITHIN_HOURS = (1, 24, 72)
 
 
 def receivables_aging(spark: SparkSession, data_dir: str, *, today: date = DEFAULT_TODAY) -> DataFrame:
@@ -61,3 +63,17 @@ def fulfillment_sla(spark: SparkSession, data_dir: str, *, today: date = DEFAULT
             **{f"open_{hours}h": f"count_if(open_hours > {hours})" for hours in OVERDUE_HOURS},
         )
     )
+
+
+def cancellation_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per month how long after its first snapshot an order was cancelled; late ones waste packing and postage."""
+    events = transitions(Lake(spark, data_dir).raw("order_versions").where(IS_SNAPSHOT))
+    cancelled = events.groupBy("order_id").agg(
+        *cols(
+            cancelled_at="min(event_at) FILTER (WHERE transition = 'cancelled')",
+            hours=f"{seconds_between('min(event_at)', 'cancelled_at')} / 3600",
+        )
+    )
+    by_month = cancelled.dropna().groupBy(*cols(cancel_month=month_of(local_date("cancelled_at"))))
+    early = {f"within_{hours}h": f"count_if(hours <= {hours})" for hours in CANCELLED_WITHIN_HOURS}
+    return by_month.agg(*cols(cancelled_orders="count(*)", **early, mean_hours="avg(hours)"))

@@ -7,11 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.arithmetic import money_total, ratio, ratio_is, total
+from tallyhouse.functions.dates import within
 from tallyhouse.functions.expressions import cols, first_label, literal, record
 from tallyhouse.functions.text import normal_email
 from tallyhouse.model.lake import Lake
+from tallyhouse.model.orders import order_lines
 from tallyhouse.operators.joins import lookup
-from tallyhouse.periods import DEFAULT_TODAY, last_days
+from tallyhouse.periods import DEFAULT_TODAY, Period, last_days
 from tallyhouse.sources.scratch import stage
 
 REVIEWED_DAYS = 30
@@ -104,3 +106,20 @@ def discount_abuse_flags(spark: SparkSession, data_dir: str, *, today: date = DE
         .select(*cols(flag=first_label(flags)), "subject", "order_count", "discount")
         .where("flag IS NOT NULL")
     )
+
+
+def promotion_category_lift(spark: SparkSession, data_dir: str, *, today: date = DEFAULT_TODAY) -> DataFrame:
+    """Compare each category's units with the 30 days before, to see if promoted ones grow at the others' expense."""
+    lake, recent = Lake(spark, data_dir, variants=["sku"]), last_days(today, REVIEWED_DAYS)
+    orders = lake.placed_in(Period(recent.previous().first, recent.last)).scoped_orders
+    lines = order_lines(orders.where("is_active AND scope_retail"))
+    is_recent = within("order_date", recent)
+    categorized = lookup(lines, lake.catalogue.select("sku", "category").dropna(), "sku", "inner")
+    return categorized.groupBy("category").agg(
+        *cols(
+            prior_units=total("quantity", f"NOT {is_recent}"),
+            recent_units=total("quantity", is_recent),
+            promoted_share=ratio(total("quantity", f"{is_recent} AND discount > 0"), "recent_units"),
+            unit_change=ratio("recent_units - prior_units", "prior_units"),
+        )
+    )

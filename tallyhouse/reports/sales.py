@@ -1,4 +1,4 @@
-"""The state of retail sales at a glance."""
+"""Sales at a glance: their health, their course through the day and their rhythm through the week."""
 
 from __future__ import annotations
 
@@ -8,10 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.customers.metrics import PURCHASE_DATE
-from tallyhouse.functions.arithmetic import money_total, ratio, ratio_is, total
-from tallyhouse.functions.dates import within
-from tallyhouse.functions.expressions import cols, first_label, literal
+from tallyhouse.functions.arithmetic import MONEY_TOTAL, money_total, ratio, ratio_is, total
+from tallyhouse.functions.dates import local_hour, within
+from tallyhouse.functions.expressions import UP_TO_ROW, cols, first_label, literal, over
 from tallyhouse.model.lake import Lake
+from tallyhouse.operators.joins import stack
 from tallyhouse.periods import DEFAULT_TODAY, last_days
 
 # The points for reaching at least each growth rate, and each share of returning customers.
@@ -70,3 +71,31 @@ def sales_health_score(spark: SparkSession, data_dir: str, *, today: date = DEFA
             health_score="revenue_score + orders_score + loyalty_score + aov_score",
         )
     )
+
+
+def intraday_sales(hourly: DataFrame) -> DataFrame:
+    """All 24 hours of each day with sales, with the day's running revenue and that of the day before."""
+    hours = hourly.select("sale_date").distinct().selectExpr("sale_date", "explode(sequence(0, 23)) AS sale_hour")
+    filled = (
+        stack(hourly, hours)
+        .groupBy("sale_date", "sale_hour")
+        .agg(*cols(order_count=total("order_count"), net_revenue=money_total("net_revenue")))
+    )
+    running = f"CAST(sum(net_revenue) {over(['sale_date'], ['sale_hour'], UP_TO_ROW)} AS {MONEY_TOTAL})"
+    day_before = over(["sale_hour"], ["unix_date(sale_date)"], "RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING")
+    return filled.select(*cols("*", running_revenue=running)).select(
+        *cols("*", prior_day_running=f"coalesce(max(running_revenue) {day_before}, 0)")
+    )
+
+
+def orders_by_weekday_and_hour(hourly: DataFrame) -> DataFrame:
+    """When in the week customers order; Monday is day 1."""
+    by_slot = hourly.groupBy(*cols("weekday(sale_date) + 1 AS weekday", "sale_hour"))
+    return by_slot.agg(*cols(order_count=total("order_count"), net_revenue=money_total("net_revenue")))
+
+
+def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count active sales orders by weekday and local hour, to plan shifts and time posts by."""
+    sales = Lake(spark, data_dir).sales_orders.where("is_active AND order_date IS NOT NULL")
+    slots = cols(sale_date="order_date", sale_hour=local_hour("created_on"), order_count="1", net_revenue="net")
+    return orders_by_weekday_and_hour(sales.select(*slots))

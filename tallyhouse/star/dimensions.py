@@ -7,12 +7,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import date_key, month_of, week_of, within
-from tallyhouse.functions.expressions import cols, first_label, literal
+from tallyhouse.functions.expressions import cols, elements, first_label, literal
 from tallyhouse.functions.text import UNKNOWN, UNKNOWN_KEY, member_key, normal_email, surrogate_key
+from tallyhouse.model.lake import Lake
 from tallyhouse.operators.joins import stack
 from tallyhouse.periods import Period
 from tallyhouse.sources.constants import small_table
 from tallyhouse.sources.settings import Settings
+from tallyhouse.sources.tables import Warehouse
+
+from .statuses import ORDER_STATES
 
 CALENDAR = Period(date(2010, 1, 1), date(2030, 12, 30))
 UNKNOWN_DATE = date(1900, 1, 1)
@@ -95,3 +99,25 @@ def promotion_dimension(orders: DataFrame) -> DataFrame:
     used = orders.where("coupon_code IS NOT NULL").groupBy("coupon_code")
     spans = used.agg(*cols(first_used="min(order_date)", last_used="max(order_date)"))
     return with_unknown_member(spans.select(*cols(promotion_key=PROMOTION_KEY), "*"), "promotion_key", "coupon_code")
+
+
+def dim_lookups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the small dimensions that dashboards filter by as one table, with how often each member is used."""
+    lake = Lake(spark, data_dir, payments=["pay_method"], shipments=["carrier"], variants=["sku", "prices"])
+
+    def members(rows: DataFrame, **lists: str) -> DataFrame:
+        named = (
+            f"transform({elements(of)}, m -> struct('{name}' AS dimension, m AS member))" for name, of in lists.items()
+        )
+        return rows.selectExpr(f"inline(concat({', '.join(named)}))")
+
+    on_orders = members(
+        lake.orders,
+        **{name: f"array({state})" for name, state in ORDER_STATES.items()},
+        pay_method="payments.pay_method",
+        carrier="shipments.carrier",
+    )
+    in_catalogue = members(lake.catalogue, category="array(category)", price_list="prices.price_list")
+    counted = stack(on_orders, in_catalogue).groupBy("dimension", "member")
+    lookups = counted.agg(*cols(uses="count(*)", member_key=surrogate_key("dimension", "member")))
+    return Warehouse(spark, out_dir).publish("dim_lookups", lookups)

@@ -11,6 +11,8 @@ from tallyhouse.functions.dates import month_of
 from tallyhouse.functions.expressions import cols, literal
 from tallyhouse.functions.text import UNKNOWN, normal_email, surrogate_key
 from tallyhouse.model.lake import Lake
+from tallyhouse.operators.joins import stack
+from tallyhouse.operators.picking import first_per_key
 from tallyhouse.operators.temporal import effective_join
 from tallyhouse.periods import DEFAULT_TODAY
 from tallyhouse.sources.scratch import stage_all
@@ -21,10 +23,14 @@ from tallyhouse.workbooks.lists import checked_memberships, valid_rows
 from .dimensions import with_unknown_member
 
 
+def _is_member(day: date) -> str:
+    return f"{literal(day)} BETWEEN valid_from AND coalesce(valid_to, {literal(day)})"
+
+
 def team_dimension(memberships: DataFrame, today: date) -> DataFrame:
     """One row per team with the number of people in it today."""
-    is_member = f"{literal(today)} BETWEEN valid_from AND coalesce(valid_to, {literal(today)})"
-    teams = memberships.groupBy("team").agg(*cols(head_count=f"count(DISTINCT IF({is_member}, staff_email, NULL))"))
+    head_count = f"count(DISTINCT IF({_is_member(today)}, staff_email, NULL))"
+    teams = memberships.groupBy("team").agg(*cols(head_count=head_count))
     return with_unknown_member(teams.select(*cols(team_key=surrogate_key("team")), "*"), "team_key", "team")
 
 
@@ -52,3 +58,20 @@ def team_sales_attribution(
     daily, memberships = stage_all(seller_days(lake.orders), valid_rows(checked_memberships(lake.raw("sheet_rows"))))
     Warehouse(spark, out_dir).publish("dim_teams", team_dimension(memberships, today))
     return team_sales(daily, memberships)
+
+
+def dim_staff(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, today: date = DEFAULT_TODAY
+) -> DataFrame:
+    """Build the staff dimension: everyone who sells or works in the CRM, matched by email, with today's team."""
+    lake = Lake(spark, data_dir)
+    seen = stack(
+        lake.orders.select(*cols(staff_email=normal_email("seller_email"), sold_on="order_date", sells="true")),
+        lake.raw("crm_records").select(*cols(staff_email=normal_email("staff_email"), sells="false")),
+    )
+    staff = seen.where("staff_email IS NOT NULL").groupBy("staff_email")
+    staff = staff.agg(*cols(is_seller="bool_or(sells)", uses_crm="bool_or(NOT sells)", last_sold_on="max(sold_on)"))
+    current = valid_rows(checked_memberships(lake.raw("sheet_rows"))).where(_is_member(today))
+    teams = first_per_key(current, ["staff_email"], ["valid_from DESC", *LAST_ROW_FIRST]).select("staff_email", "team")
+    members = staff.join(teams, "staff_email", "left").select(*cols(staff_key=surrogate_key("staff_email")), "*")
+    return Warehouse(spark, out_dir).publish("dim_staff", with_unknown_member(members, "staff_key", "staff_email"))

@@ -13,6 +13,7 @@ from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.tables import Warehouse
 from tallyhouse.streaming.progress import since
 
+IS_SNAPSHOT = "ingest_method = 'history_log'"
 TRACKED_STATUSES = ("status", "fulfillment_status", "payment_status")
 SNAPSHOT_ORDER = ("event_at", "record_id")
 
@@ -57,7 +58,7 @@ def order_transitions(spark: SparkSession, data_dir: str, out_dir: str | None =
     A late snapshot changes the meaning of its neighbours, so every order with a new snapshot is worked out again.
     """
     table = Warehouse(spark, out_dir).table("fact_order_transitions", keys=["order_id"])
-    snapshots = Feeds(spark, data_dir).read("order_versions").where("ingest_method = 'history_log'")
+    snapshots = Feeds(spark, data_dir).read("order_versions").where(IS_SNAPSHOT)
     arrived, cursor = since(snapshots, "loaded_at", table.state.get("cursor"))
     affected = having(snapshots, arrived, "order_id") if table.exists else snapshots
     table.upsert(transitions(affected), arrived, cursor=cursor)

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.arithmetic import MONEY_TOTAL, money_total, total
+from tallyhouse.functions.arithmetic import money_total, total
 from tallyhouse.functions.dates import local_hour
-from tallyhouse.functions.expressions import UP_TO_ROW, cols, over
+from tallyhouse.functions.expressions import cols
 from tallyhouse.model.lake import Lake
 from tallyhouse.model.orders import with_channel_scope, with_measures
 from tallyhouse.model.versions import NEWEST_VERSION, VERSION_COLUMNS
 from tallyhouse.operators.joins import having, stack
 from tallyhouse.operators.picking import first_per_key
+from tallyhouse.reports.sales import intraday_sales, orders_by_weekday_and_hour
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.tables import Table, Warehouse
 from tallyhouse.star.statuses import ORDER_STATES
@@ -76,27 +77,6 @@ def apply_to_hourly_totals(versions: DataFrame, orders: Table, totals: Table) ->
     totals.replace(summed.where("order_count > 0"), orders_version=orders.version)
 
 
-def intraday_sales(hourly: DataFrame) -> DataFrame:
-    """All 24 hours of each day with sales, with the day's running revenue and that of the day before."""
-    hours = hourly.select("sale_date").distinct().selectExpr("sale_date", "explode(sequence(0, 23)) AS sale_hour")
-    filled = (
-        stack(hourly, hours)
-        .groupBy("sale_date", "sale_hour")
-        .agg(*cols(order_count=total("order_count"), net_revenue=money_total("net_revenue")))
-    )
-    running = f"CAST(sum(net_revenue) {over(['sale_date'], ['sale_hour'], UP_TO_ROW)} AS {MONEY_TOTAL})"
-    day_before = over(["sale_hour"], ["unix_date(sale_date)"], "RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING")
-    return filled.select(*cols("*", running_revenue=running)).select(
-        *cols("*", prior_day_running=f"coalesce(max(running_revenue) {day_before}, 0)")
-    )
-
-
-def orders_by_weekday_and_hour(hourly: DataFrame) -> DataFrame:
-    """When in the week customers order; Monday is day 1."""
-    by_slot = hourly.groupBy(*cols("weekday(sale_date) + 1 AS weekday", "sale_hour"))
-    return by_slot.agg(*cols(order_count=total("order_count"), net_revenue=money_total("net_revenue")))
-
-
 def hourly_sales_stream(
     spark: SparkSession,
     data_dir: str,

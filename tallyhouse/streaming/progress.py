@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.periods import month_start, start_of
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.files import Folder
 
@@ -33,6 +34,11 @@ def consume(
         handle(feeds.read(feed).limit(0), 0)
 
 
+def catch_up_cutoffs(today: date) -> list[datetime]:
+    """Where a job that is far behind commits on its way: after the closed months, and after yesterday."""
+    return [start_of(month_start(today)), start_of(today)]
+
+
 def increments(
     rows: DataFrame, column: str, cursor: int | None, cutoffs: Sequence[datetime] = ()
 ) -> Iterator[tuple[DataFrame, int | None]]:

@@ -12,7 +12,7 @@ from tallyhouse.finance.cash import rules_after_remainder
 from tallyhouse.functions.expressions import cols, literal, one_of
 from tallyhouse.functions.reading import read_date, read_number
 from tallyhouse.model.lake import Lake
-from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.operators.joins import lookup, stack, without
 from tallyhouse.operators.nested import unnest
 from tallyhouse.periods import DEFAULT_TODAY, month_start
 from tallyhouse.sources.tables import Warehouse
@@ -99,7 +99,7 @@ def budget_sheet_sync(
         logger.warning("the cash policy's rule for %s comes after the remainder and will get nothing", rule.fund)
     rows = in_folder(lake.raw("sheet_rows"), "budget")
     errors = warehouse.publish("budget_errors", budget_errors(rows, lake.settings.mapping("account_name")))
-    valid_files = rows.select("source_file").distinct().join(errors, "source_file", "left_anti")
+    valid_files = without(rows.select("source_file").distinct(), errors, "source_file")
     last_valid = valid_files.selectExpr("max(source_file)").first()[0]
 
     table = warehouse.table("budget")

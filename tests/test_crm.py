@@ -6,6 +6,7 @@ import json
 import random
 from datetime import date, timedelta
 from pathlib import Path
+from unicodedata import normalize
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,9 +17,10 @@ from tallyhouse.crm.exports import audience_delta_push, crm_writeback_export
 from tallyhouse.crm.identities import party_identity_build
 from tallyhouse.crm.merges import applied_requests, party_merge_apply
 from tallyhouse.crm.optins import optin_identity_resolution, voucher_attribution
+from tallyhouse.crm.search import customer_search_tokens, find_customers
 from tallyhouse.crm.tags import customer_tag_sync
 from tallyhouse.crm.targeting import meets
-from tallyhouse.sources.constants import small_table
+from tallyhouse.sources.constants import names_table, small_table
 
 from .shop import at, entity, listed, order, stopped_before_commit, tuples
 
@@ -198,3 +200,18 @@ def test_a_push_counts_as_sent_only_once_it_is_in_the_outbox(shop):
     assert shop.run(audience_delta_push).count() == 0
     shop.deliver("order_versions", order(1, total=5_000_000))
     assert tuples(shop.run(audience_delta_push), "change_kind", "value_group") == [("changed", "SILVER")]
+
+
+def test_customers_are_found_by_any_of_their_identifiers(shop):
+    first = customer(1, full_name="Trần Đạt", phone="0901234567", email="An@mail.example")
+    shop.deliver("customer_versions", first, customer(2, full_name=normalize("NFD", "TRẦN"), phone="0901234567"))
+    shop.deliver("order_versions", order(7, customer_id=2))
+    tokens = shop.run(customer_search_tokens)
+    assert tuples(tokens.where("token_type = 'name'"), "customer_id", "token") == [(1, "tran"), (1, "đat"), (2, "tran")]
+    searches = names_table(shop.spark, "search", ["+84 901 234 567", " AN@mail.example", "cu2", "SO7", "X0901234567"])
+    assert tuples(find_customers(searches, tokens)) == [
+        (" AN@mail.example", "email", 1, 1),
+        ("+84 901 234 567", "phone", 2, 1),
+        ("SO7", "order", 1, 2),
+        ("cu2", "code", 1, 2),
+    ]

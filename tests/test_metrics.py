@@ -5,7 +5,10 @@ from datetime import date
 import pytest
 
 from tallyhouse.metrics.definitions import METRICS
-from tallyhouse.metrics.extracts import report_metric_extracts
+from tallyhouse.metrics.evaluate import windowed_sql
+from tallyhouse.metrics.extracts import channel_period_comparison, report_metric_extracts
+from tallyhouse.metrics.windows import reporting_window
+from tallyhouse.model.lake import Lake
 
 from .shop import at, entity, order, sheet, tuples
 
@@ -56,3 +59,18 @@ def test_an_empty_window_has_zero_sums_but_no_ratios_or_target(shop):
 def test_unknown_metrics_and_windows_are_refused(shop, options):
     with pytest.raises(ValueError, match="unknown"):
         shop.run(report_metric_extracts, **options)
+
+
+def test_a_channel_with_only_cancelled_orders_is_not_compared(shop):
+    shop.deliver("config_rows", {"order_source": {"source_code": "chat", "channel_format": "Social"}})
+    shop.deliver(
+        "order_versions", order(1, "2026-06-09"), order(2, "2026-06-16", source_code="chat", status="cancelled")
+    )
+    assert tuples(shop.run(channel_period_comparison), "source_code", "net_sales", "sales_change") == [("web", 0, -1)]
+
+
+def test_own_sql_gets_the_window_and_the_current_orders(shop):
+    shop.deliver("order_versions", order(1, "2026-06-16", 5), order(1, "2026-06-16", 7), order(2, "2026-06-14"))
+    query = "SELECT sum(net) FROM {orders} WHERE scope_sales AND order_date BETWEEN :window_start AND :window_end"
+    today = date(2026, 6, 17)
+    assert tuples(windowed_sql(Lake(shop.spark, shop.data_dir), query, reporting_window("wtd", today), today)) == [(7,)]

@@ -8,7 +8,10 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.customers.preferences import customer_sku_affinity
 from tallyhouse.ingest.envelopes import read_envelopes
+from tallyhouse.model.lake import CURRENT_ORDERS_SETTING
+from tallyhouse.products.sales import product_movers
 from tallyhouse.streaming.orders import hourly_sales_stream, order_state_upsert
 from tallyhouse.streaming.stock import stock_movement_load
 from tallyhouse.streaming.touchpoints import touchpoint_latest_stream
@@ -102,3 +105,13 @@ def test_a_late_older_pull_does_not_revive_a_voided_move(shop):
     older = {"move_hash": "m", "loaded_at": at("2026-06-01"), "export_quantity": 3.0}
     shop.deliver("stock_moves", older, {"move_hash": "n", "import_quantity": 2.0})
     assert tuples(shop.run(stock_movement_load), "move_hash", "quantity_delta") == [("n", 2.0)]
+
+
+def test_jobs_give_the_same_results_from_the_maintained_orders(shop, configure):
+    MessyFeeds(seed=7).fill(shop)
+    shop.run(order_state_upsert, files_per_batch=2)
+    configure({CURRENT_ORDERS_SETTING: f"{shop.warehouse.root}/current_orders"})
+    for job in (customer_sku_affinity, product_movers):
+        result = shop.run(job)
+        assert all("/current_orders/" in name for name in result.inputFiles())
+        assert_same_rows(result, run_plain_sql(job.__name__, shop.data_dir))

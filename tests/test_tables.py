@@ -9,6 +9,7 @@ from tallyhouse.quality.assertions import DataCheckError, one_row_per
 from tallyhouse.sources import tables
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.scratch import shared_folder, stage, staged
+from tallyhouse.sources.seeds import config_rows_from_seeds
 from tallyhouse.sources.settings import Settings
 
 from .shop import line, listed, order, tuples
@@ -112,3 +113,16 @@ def test_only_the_named_list_fields_are_read(spark, shop):
     shop.deliver("order_versions", order(1, line_items=[line("A", price=5), None]))
     lake = Lake(spark, shop.data_dir, line_items=["sku"])
     assert tuples(lake.orders, "line_items") == [([{"sku": "A"}, None],)]
+
+
+def test_a_shops_own_seed_files_replace_the_default_ones(spark, tmp_path):
+    files = {
+        "own/branch.csv": "config_no,branch_code,branch_name\n2,B1,Later\n1,B1,Quay",
+        "default/branch.csv": "config_no,branch_code,branch_name\n1,B9,Default",
+        "default/sku_alias.csv": "config_no,sku,base_sku,units\n1,BOX,TEA,6",
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    settings = Settings(config_rows_from_seeds(spark, [tmp_path / "own", tmp_path / "default"]))
+    assert (settings.branch_names, settings.sku_aliases["BOX"].units, settings.campaigns) == ({"B1": "Quay"}, 6, {})
