@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.expressions import cols, first_label, holds
+from tallyhouse.functions.expressions import cols, first_label, holds, one_of
 from tallyhouse.model.lake import Lake
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.operators.joins import lookup, stack, without
@@ -74,6 +74,19 @@ def final_survivors(applied: DataFrame) -> DataFrame:
     return lookup(grouped, survivors, "component").drop("component")
 
 
+def move_identities(identities: DataFrame, merge_log: DataFrame) -> DataFrame:
+    """Give each identity to the final survivor of its `original_owner_id`; `moved_by` is the request that began it."""
+    merged = lookup(identities.select(*IDENTITY, "original_owner_id"), merge_log, {"original_owner_id": "customer_id"})
+    owner_id = "coalesce(final_customer_id, original_owner_id)"
+    return merged.select(*cols(*IDENTITY, owner_id=owner_id), *cols("original_owner_id", moved_by="item_id"))
+
+
+def without_merges(merged_identities: DataFrame, merge_log: DataFrame, item_ids: Collection[int]) -> DataFrame:
+    """Undo merges: the identities as they are with all of the log applied but the given requests."""
+    remaining = merge_log.where(f"NOT {one_of('item_id', item_ids)}").select(*REQUEST_COLUMNS)
+    return move_identities(merged_identities, final_survivors(remaining))
+
+
 def screened_requests(requests: DataFrame, customers: DataFrame) -> DataFrame:
     """The requests with a `refusal` for those that are invalid in themselves."""
     for party in ("customer_id", "into_customer_id"):
@@ -90,17 +103,14 @@ def party_merge_apply(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Apply the merge requests in order and return each one's outcome and final survivor.
 
     `merged_identities` gives every phone, email and code to the survivor but keeps its original owner, and
-    `merge_log` has the applied requests; together they are enough to undo any merge.
+    `merge_log` has the applied requests; `without_merges` undoes any of them from these two.
     """
     lake, warehouse = Lake(spark, data_dir), Warehouse(spark, out_dir)
     identities = settle_identities(identity_table(warehouse), customer_claims(lake.customers))
     requests, identities = stage_all(screened_requests(lake.crm("merge"), lake.customers), identities)
     log = warehouse.publish("merge_log", final_survivors(applied_requests(requests.where("refusal IS NULL"))))
-    moved = lookup(identities, log, {"owner_id": "customer_id"}).select(
-        *cols(*IDENTITY, owner_id="coalesce(final_customer_id, owner_id)"),
-        *cols(original_owner_id="owner_id", moved_by="item_id"),
-    )
-    warehouse.publish("merged_identities", moved)
+    originally = identities.select(*cols(*IDENTITY, original_owner_id="owner_id"))
+    warehouse.publish("merged_identities", move_identities(originally, log))
     outcome = "coalesce(refusal, IF(final_customer_id IS NULL, 'already_merged', 'applied'))"
     return requests.join(log.select("item_id", "final_customer_id"), "item_id", "left").select(
         *cols("item_id", "customer_id", "into_customer_id", outcome=outcome), "final_customer_id"

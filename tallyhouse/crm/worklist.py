@@ -32,7 +32,7 @@ def worklist_items(actions: DataFrame, tasks_and_snoozes: DataFrame, today: date
     hidden = tasks_and_snoozes.where(f"({is_claimed}) OR ({is_put_off})").select("customer_id").distinct()
     shown = actions.join(hidden, "customer_id", "left_anti").select(
         *cols(
-            *("'action' AS item_kind", "customer_id AS ref_id", "recently_reached", "pending_since"),
+            "'action' AS item_kind", "customer_id AS ref_id", "recently_reached", "pending_since",
             urgency="10 - priority",
             value=f"coalesce({divide_rounded('orders_at_stake * lifetime_value', 'order_count')}, 0)",
         )

@@ -48,7 +48,7 @@ def entry_attributes(sales_orders: DataFrame, retail_customer_ids: DataFrame, ca
     return lookup(described, catalogue.select("sku", "category"), "sku").select(
         *cols("customer_id", "entry_month", "entry_source"),
         *cols(entry_sku=f"coalesce(sku, '{UNKNOWN}')", entry_category=f"coalesce(category, '{UNKNOWN}')"),
-        *("basket", "value_band"),
+        "basket", "value_band",
     )
 
 
@@ -84,7 +84,7 @@ def retention_by_cohort(entries: DataFrame, sales_orders: DataFrame) -> DataFram
         .where(f"at_entry.buyers >= {SMALLEST_COHORT}")
         .select(
             *cols(
-                *("axis", "cohort", "period_kind", "period_label"),
+                "axis", "cohort", "period_kind", "period_label",
                 cohort_size="at_entry.buyers",
                 buyers="buyers",
                 retention=ratio("buyers", "at_entry.buyers"),

@@ -27,7 +27,7 @@ def standard_contacts(customers: DataFrame, settings: Settings) -> DataFrame:
     region = mapped(f"{FIRST_ADDRESS}.province", settings.mapping("region"))
     return customers.select(
         *cols(
-            *("customer_id", *CHILD_LISTS, "is_masked"),
+            "customer_id", *CHILD_LISTS, "is_masked",
             phone_local="normal_phone",
             phone_e164=international_phone("normal_phone"),
             email="normal_email",

@@ -104,6 +104,6 @@ def customer_metrics_refresh(
     for arrived, cursor in increments(versions, "loaded_at", history.state.get("cursor"), cutoffs):
         apply_order_changes(arrived, orders, history, cursor)
     return with_rhythm(history.read(), literal(today)).select(
-        *("customer_id", "first_date", "last_date", "recency_days", "order_count", "lifetime_value"),
-        *("discount_share", "cancel_rate", "gap_days", "next_date", "purchase_signal"),
+        "customer_id", "first_date", "last_date", "recency_days", "order_count", "lifetime_value",
+        "discount_share", "cancel_rate", "gap_days", "next_date", "purchase_signal",
     )

@@ -104,7 +104,7 @@ def customer_days(channel_orders: DataFrame, customers: DataFrame) -> DataFrame:
     sale_date, in_order = "IF(first_sale IS NULL, NULL, order_date)", over(["customer_id"], ["order_date"])
     return daily.join(customers.select("customer_id", "customer_type"), "customer_id").select(
         *cols(
-            *("customer_id", "order_date", "first_sale.is_active", "first_sale.net"),
+            "customer_id", "order_date", "first_sale.is_active", "first_sale.net",
             is_retail="on_consumer_channel AND customer_type = 'RETAIL'",
             gap_days=f"datediff({sale_date}, lag({sale_date}) IGNORE NULLS {in_order})",
             order_count=f"sum(purchases) {over(['customer_id'])}",

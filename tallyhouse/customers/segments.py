@@ -70,8 +70,8 @@ def customer_profile(customers: DataFrame, orders: DataFrame, today: date) -> Da
 def publish_segments(lake: Lake, warehouse: Warehouse, today: date) -> DataFrame:
     """Write the profile and tier tables, and return the latter."""
     profile = customer_profile(lake.customers, lake.orders, today).select(
-        *("customer_id", "customer_code", "full_name", "customer_type", "is_masked", "first_date", "last_date"),
-        *("recency_days", "order_count", "lifetime_value", "discount_share", "cancel_rate", "purchase_signal"),
+        "customer_id", "customer_code", "full_name", "customer_type", "is_masked", "first_date", "last_date",
+        "recency_days", "order_count", "lifetime_value", "discount_share", "cancel_rate", "purchase_signal",
         *SEGMENTS,
         *cols(discount_habit=DISCOUNT_HABIT, is_cancel_risk=IS_CANCEL_RISK),
     )

@@ -25,7 +25,7 @@ def cash_flows(journal: DataFrame, settings: Settings) -> DataFrame:
     """One row per ledger line that moved cash. A move between two cash accounts is internal."""
     return journal.where(f"{is_cash('account')} AND debit + credit > 0").select(
         *cols(
-            *("account", "posting_date", "period_month", "voucher_no", "offset_account"),
+            "account", "posting_date", "period_month", "voucher_no", "offset_account",
             direction="IF(debit > 0, 'inflow', 'outflow')",
             amount="IF(debit > 0, debit, credit)",
             is_internal=is_cash("offset_account"),
@@ -71,7 +71,7 @@ def cash_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(actual, forecast).selectExpr(
         "period_month",
         "IF(anchor IS NULL, 'actual', 'forecast') AS row_type",
-        *("planned_inflow", "planned_outflow", "balance"),
+        "planned_inflow", "planned_outflow", "balance",
     )
 
 

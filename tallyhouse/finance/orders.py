@@ -68,7 +68,7 @@ def order_economics(
     shares = elements("overheads.amount")
     economics = _fully_costed(orders, figures, lake, today).select(
         *cols(
-            *("order_id", "net AS net_revenue", "cogs"),
+            "order_id", "net AS net_revenue", "cogs",
             coverage=first_label({"missing": "cogs IS NULL", "zero_cost": "abs(cogs) < 1e-6"}, "covered"),
             gross_profit=GROSS_PROFIT,
             fees="fees",

@@ -53,7 +53,7 @@ def sku_economics(
     margin = f"1 - {ratio_of_sums('cogs', 'net_revenue')}"
     return costed.select(
         *cols(
-            *("sku", "sale_month", "units", "net_revenue", "cogs", "cost_source"),
+            "sku", "sale_month", "units", "net_revenue", "cogs", "cost_source",
             margin=margin,
             cost_index=ratio("unit_cost", usual_unit_cost),
             is_outlier=holds(f"{settled(margin)} < {OUTLIER_BELOW_MARGIN}"),

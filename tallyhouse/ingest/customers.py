@@ -25,7 +25,7 @@ def typed_customers(envelopes: DataFrame) -> DataFrame:
     return parse_object(envelopes.where("entity = 'customer'"), "payload", fields).select(
         *cols("entity_id AS customer_id", "doc.code AS customer_code", "doc.name AS full_name", "doc.phone"),
         *cols(modified_on=read_instant("doc.modified_on")),
-        *("ingest_method", "msg_id", "record_no"),
+        "ingest_method", "msg_id", "record_no",
     )
 
 

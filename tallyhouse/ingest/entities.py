@@ -35,7 +35,7 @@ def typed_documents(entity_log: DataFrame) -> DataFrame:
     return entity_versions(entity_log, DOCUMENT_TYPES, ["status", *typed]).select(
         *cols(
             *VERSION_COLUMNS,
-            *("entity_type", "entity_id", "status"),
+            "entity_type", "entity_id", "status",
             total_amount=typed["total_amount"],
             total_quantity=typed["total_quantity"],
             document_date=DOCUMENT_DATE,

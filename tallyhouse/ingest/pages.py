@@ -77,7 +77,7 @@ def catalogue_captures(pages: DataFrame) -> DataFrame:
     sightings = unnest(pages, "records", "product", "record_no").where("product.id IS NOT NULL")
     sightings = sightings.select(
         *cols(
-            *("run_id", "msg_id", "record_no"),
+            "run_id", "msg_id", "record_no",
             product_id="product.id",
             modified_on=read_instant("product.modified_on"),
             variants=f"transform({elements('product.variants')}, v -> {variant})",
@@ -125,5 +125,5 @@ def catalog_daily_capture(spark: SparkSession, data_dir: str, out_dir: str | Non
     return captures.select(
         *cols("run_id", "product_id", skus="sort_array(array_compact(variants.sku))"),
         *cols(on_hand=list_total("variants.on_hand", "BIGINT")),
-        *("captured_at", "coverage", "is_short"),
+        "captured_at", "coverage", "is_short",
     )

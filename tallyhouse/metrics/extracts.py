@@ -19,12 +19,12 @@ from .windows import reporting_window
 
 WEEKLY_REPORT_WINDOWS = ("wtd", "prev_wtd_same_span", "prev_week_full", "mtd", "prev_month_full")
 WEEKLY_REPORT_METRICS = (
-    *("orders_count", "cancelled_orders", "net_sales", "gross_revenue", "discount_rate", "aov"),
-    *("returning_customers", "returning_share", "new_customers", "return_count"),
+    "orders_count", "cancelled_orders", "net_sales", "gross_revenue", "discount_rate", "aov",
+    "returning_customers", "returning_share", "new_customers", "return_count",
 )
 PROFIT_METRICS = (
-    *("orders_with_cogs", "cogs_coverage_pct", "net_sales_with_cogs"),
-    *("gross_profit", "gross_margin_pct", "channel_net_profit"),
+    "orders_with_cogs", "cogs_coverage_pct", "net_sales_with_cogs",
+    "gross_profit", "gross_margin_pct", "channel_net_profit",
 )
 
 

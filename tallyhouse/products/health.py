@@ -140,7 +140,7 @@ def clearance_targets(health: DataFrame, orders: DataFrame, profile: DataFrame)
     eligible = profile.where(f"NOT ({is_untargeted})")
     eligible = eligible.select(
         *cols(
-            *("customer_id", "lifetime_value", "recency_days"),
+            "customer_id", "lifetime_value", "recency_days",
             urgency=mapped("purchase_signal", SIGNAL_URGENCY, "INT"),
             route="IF(is_masked, 'marketplace', 'direct')",
             voucher_eligible=f"discount_share > {VOUCHER_ABOVE_DISCOUNT_SHARE}",
@@ -149,7 +149,7 @@ def clearance_targets(health: DataFrame, orders: DataFrame, profile: DataFrame)
     order = ["urgency", "lifetime_value DESC", "recency_days", "customer_id"]
     return with_rank(lookup(bought, eligible, "customer_id", "inner"), order, ["sku"]).select(
         *cols(
-            *("sku", "customer_id", "quantity", "route", "voucher_eligible"),
+            "sku", "customer_id", "quantity", "route", "voucher_eligible",
             target_rank="int(rank)",
             is_holdout=f"{stable_fraction('sku', 'customer_id')} < {HOLDOUT_SHARE}",
         )

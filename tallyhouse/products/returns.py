@@ -78,7 +78,7 @@ def sku_return_rates(
     )
     return sold.join(per_sku, "sku").select(
         *cols(
-            *("sku", "sold_orders", "return_count", "refund"),
+            "sku", "sold_orders", "return_count", "refund",
             return_rate=ratio("return_count", "sold_orders"),
             top_reason="top_reason",
             advice=first_label({name: f"return_rate > {rate}" for name, rate in ADVICE_ABOVE.items()}, "monitor"),

@@ -69,7 +69,7 @@ def sku_sales_monthly(spark: SparkSession, data_dir: str, *, today: date = DEFAU
     months = months.agg(*cols(month_revenue="sum(net_revenue)", top_from=_in_cents("max(top_from)")))
     return lookup(monthly, months, "sale_month").select(
         *cols(
-            *("sku", "sale_month", "units", "net_revenue", "order_count", "velocity"),
+            "sku", "sale_month", "units", "net_revenue", "order_count", "velocity",
             revenue_share=ratio_of_sums("net_revenue", "month_revenue"),
             top_source="top_source",
             idle_days="idle_days",

@@ -60,7 +60,7 @@ def stock_position_daily(spark: SparkSession, data_dir: str, out_dir: str | None
     entries = stock_entries(variant_entries(lake.raw("product_versions")))
     positions = last_capture_per_day(entries, "sku", "branch_code").select(
         *cols(
-            *("sku", "branch_code", "business_day"),
+            "sku", "branch_code", "business_day",
             branch_name=f"coalesce({mapped('branch_code', lake.settings.branch_names)}, '{UNKNOWN}')",
             on_hand="on_hand",
             stock_value=value_at_cost("on_hand"),
@@ -75,7 +75,7 @@ def stock_health(catalogue: DataFrame, monthly_sales: DataFrame) -> DataFrame:
     pace = monthly_sales.groupBy("sku").agg(*cols(velocity="max_by(velocity, sale_month)"))
     return stock_entries(catalogue.join(pace, "sku", "left")).select(
         *cols(
-            *("sku", "branch_code", "on_hand", "velocity"),
+            "sku", "branch_code", "on_hand", "velocity",
             stock_value=value_at_cost("on_hand"),
             days_of_supply="CASE WHEN on_hand <= 0 THEN 0 WHEN velocity > 0 THEN on_hand / velocity END",
             is_out=holds("on_hand <= 0"),

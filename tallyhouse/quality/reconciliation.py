@@ -53,16 +53,16 @@ def with_verdict(daily: DataFrame, check: DriftCheck) -> DataFrame:
 
 
 def _log_and_signal(daily: DataFrame, check: DriftCheck, warehouse: Warehouse, today: date, strict: bool) -> DataFrame:
-    judged = stage(with_verdict(daily, check))
-    entries = judged.select(*cols("order_date", "drift", "verdict", check=literal(check.name), run_date=literal(today)))
-    failing = judged.where("verdict = 'fail'").selectExpr("count(*)", "max(order_date)")
+    rated = stage(with_verdict(daily, check))
+    entries = rated.select(*cols("order_date", "drift", "verdict", check=literal(check.name), run_date=literal(today)))
+    failing = rated.where("verdict = 'fail'").selectExpr("count(*)", "max(order_date)")
     _, (days, latest) = together(warehouse.spark, lambda: warehouse.table("health_log").append(entries), failing.first)
     if days:
         message = f"{check.name} fails on {days} days, most recently on {latest}"
         if strict:
             raise DataCheckError(message)
         logger.warning(message)
-    return judged
+    return rated
 
 
 def source_count_reconciliation(

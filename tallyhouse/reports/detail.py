@@ -67,7 +67,7 @@ def order_records(lake: Lake) -> DataFrame:
         records = records.join(child, "order_id", "left")
     return records.select(
         *cols(
-            *("order_id", "full_name AS customer_name"),
+            "order_id", "full_name AS customer_name",
             line_items="coalesce(lines, array())",
             paid="paid",
             order_returns="coalesce(refunds, array())",

@@ -34,7 +34,7 @@ def channel_profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     monthly = monthly.agg(*cols(**{step: f"double({total(amount)})" for step, amount in BRIDGE_STEPS.items()}))
     steps = ", ".join(f"{number}, '{step}', {step}" for number, step in enumerate(BRIDGE_STEPS, 1))
     return monthly.selectExpr(
-        *("source_code", "order_month"),
+        "source_code", "order_month",
         f"stack({len(BRIDGE_STEPS)}, {steps}) AS (step_no, step, amount)",
         f"{settled_money('profit')} < 0 AS is_loss",
     )

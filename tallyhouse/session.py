@@ -18,12 +18,27 @@ RECOMMENDED_SETTINGS = {
     # A session that runs many jobs otherwise compiles the shared stages again and again.
     "spark.sql.codegen.cache.maxEntries": "4000",
 }
+# On one machine the data is small, and what counts is the fixed cost of a task and keeping all cores busy.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The jobs give the same results in any other session."""
-    builder = SparkSession.builder.appName("tallyhouse").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("tallyhouse").config(map=RECOMMENDED_SETTINGS)
+    if master:
+        builder = builder.master(master).config(map=SINGLE_MACHINE_SETTINGS if is_local(master) else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    """Whether a master URL runs everything in this one process."""
+    return master == "local" or master.startswith("local[")
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

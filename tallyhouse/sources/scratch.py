@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.session import together
+from tallyhouse.session import is_local, together
 
 from .files import OwnFolder
 
@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(context.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
     return context.getCheckpointDir()

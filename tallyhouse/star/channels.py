@@ -30,7 +30,7 @@ def channel_dimension(settings: Settings) -> DataFrame:
     categories = {name: one_of("channel_format", formats) for name, formats in CATEGORY_FORMATS.items()}
     return small_table(settings.spark, rows, f"{columns}, branch_code STRING, branch_name STRING").select(
         *cols(
-            *("source_code", "branch_code", "channel_format"),
+            "source_code", "branch_code", "channel_format",
             channel_key=surrogate_key("source_code", "branch_code"),
             channel_name=f"IF(per_branch, {at_branch}, source_name)",
             channel_category=first_label(categories, "Internal"),
@@ -62,5 +62,5 @@ def order_channel_assignment(spark: SparkSession, data_dir: str, out_dir: str |
     channels = Warehouse(spark, out_dir).publish("dim_channels", channel_dimension(lake.settings))
     return assign_channels(lake.orders, channels, lake.settings).select(
         *cols("order_id", source_code=f"coalesce(source_code, '{UNKNOWN}')"),
-        *("channel_name", "channel_category", "is_sales_channel", "is_marketplace"),
+        "channel_name", "channel_category", "is_sales_channel", "is_marketplace",
     )

@@ -48,7 +48,7 @@ def line_fact(orders: DataFrame, **more: str) -> DataFrame:
     """One row per order line."""
     return order_lines(orders.select(*cols("*", geography_key=geography_key("ship_to")))).select(
         *cols(
-            *("order_id", "line_pos", "geography_key", "sku", "quantity", "order_date"),
+            "order_id", "line_pos", "geography_key", "sku", "quantity", "order_date",
             net_revenue="line_net",
             is_gift="amount = 0",
             discount_rate=f"try_cast({line_discount_rate()} AS DECIMAL(18,4))",
@@ -69,7 +69,7 @@ def shipment_fact(orders: DataFrame, **more: str) -> DataFrame:
     """One row per shipment."""
     return unnest(orders, "shipments", "shipment", "shipment_pos").select(
         *cols(
-            *("order_id", "shipment_pos", "shipment.tracking_code", "shipment.carrier"),
+            "order_id", "shipment_pos", "shipment.tracking_code", "shipment.carrier",
             shipment_state=shipment_state("shipment.status"),
             shipped_at="shipment.shipped_on",
             days_to_ship=f"datediff({local_date('shipment.shipped_on')}, order_date)",
@@ -83,8 +83,8 @@ def return_fact(returns: DataFrame, orders: DataFrame, **more: str) -> DataFrame
     named = named_orders(orders).select("order_code", "order_id", "source_code", "order_date")
     return lookup(returns, named, "order_code").select(
         *cols(
-            *("return_id", "order_code", "order_id", "source_code", "order_date", "return_date"),
-            *("status", "reason", "total_amount"),
+            "return_id", "order_code", "order_id", "source_code", "order_date", "return_date",
+            "status", "reason", "total_amount",
             days_to_return="datediff(return_date, order_date)",
             **more,
         )

@@ -65,7 +65,7 @@ def known_products(catalogue: DataFrame, orders: DataFrame, settings: Settings)
     return catalogue.join(ordered, "sku", "full").select(
         *cols("sku", "product_id IS NOT NULL AS in_catalogue", "product_name", "category"),
         *cols(brand=f"coalesce({listed_brand}, IF({trimmed('brand')} IS NULL, '{UNKNOWN}', brand))"),
-        *("pack_root_sku", "pack_quantity"),
+        "pack_root_sku", "pack_quantity",
     )
 
 

@@ -16,7 +16,7 @@ def signed_movements(stock_moves: DataFrame) -> DataFrame:
     """Pulled transactions with their local date, direction and net change in quantity."""
     return stock_moves.select(
         *cols(
-            *("move_hash", "loaded_at", "trans_type", "sku", "branch_code", "document_code", "cost_amount"),
+            "move_hash", "loaded_at", "trans_type", "sku", "branch_code", "document_code", "cost_amount",
             direction=first_label({"IN": "import_quantity > 0", "OUT": "export_quantity > 0"}, "ZERO"),
             quantity_delta="coalesce(import_quantity, 0) - coalesce(export_quantity, 0)",
             issued_date=local_date("issued_at"),

@@ -26,7 +26,7 @@ def touchpoint_events(entity_log: DataFrame, kind: str) -> DataFrame:
     fields = ("occurred_at", "campaign", "buyer_code", "is_gift", "phone", "chat_uid")
     return entity_versions(entity_log, [kind], fields).select(
         *cols(
-            *("entity_type", "record_id", "campaign", "buyer_code", "chat_uid"),
+            "entity_type", "record_id", "campaign", "buyer_code", "chat_uid",
             token="entity_id",
             phone="IF(entity_type = 'optin', coalesce(phone, ''), '')",
             occurred_at=f"coalesce({read_instant('occurred_at')}, event_at)",

@@ -104,8 +104,8 @@ def typed_orders(routed: DataFrame) -> DataFrame:
     line = record(sku="item.sku", quantity=read_whole("item.quantity", "INT"), amount=read_money("item.amount"))
     return parse_object(routed.where("outcome = 'landed' AND entity = 'order'"), "payload", fields).select(
         *cols(
-            *("entity_id AS order_id", "msg_id", "event_at AS received_at", "doc.code AS order_code"),
-            *("doc.status", "doc.payment_status", "doc.customer_code"),
+            "entity_id AS order_id", "msg_id", "event_at AS received_at", "doc.code AS order_code",
+            "doc.status", "doc.payment_status", "doc.customer_code",
             total=read_money("doc.total"),
             net_revenue=f"try_cast(total - coalesce({read_money('doc.total_tax')}, 0) AS {MONEY})",
             created_on=read_instant("doc.created_on"),

@@ -32,7 +32,7 @@ def section_rows(rows: DataFrame) -> DataFrame:
     heading = f"IF(startswith({cell(1)}, '{SECTION_MARK}'), trim(substr({cell(1)}, {len(SECTION_MARK) + 1})), NULL)"
     typed = rows.where(f"row_no >= {FIRST_BODY_ROW}").select(
         *cols(
-            *("source_file", "sheet AS book", "row_no"),
+            "source_file", "sheet AS book", "row_no",
             heading=heading,
             posting_date=read_date(cell(1)),
             voucher_no=cell(2),
@@ -107,6 +107,6 @@ def account_ledger_file_drop(spark: SparkSession, data_dir: str, out_dir: str |
     journal.upsert(of_last_files(lines, journal.read(like=lines)))
     registry.append(sections)
     return journal.read().select(
-        *("source_file", "book", "row_no", "account", "posting_date", "voucher_no", "offset_account"),
-        *("debit", "credit", "opening_balance", "reconciled"),
+        "source_file", "book", "row_no", "account", "posting_date", "voucher_no", "offset_account",
+        "debit", "credit", "opening_balance", "reconciled",
     )

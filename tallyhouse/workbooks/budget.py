@@ -33,7 +33,7 @@ def budget_items(rows: DataFrame) -> DataFrame:
     """The rows that are items, not headings. A recurring item may start with the code of its account."""
     listed = rows.where(f"row_no >= {FIRST_ITEM_ROW}").select(
         *cols(
-            *(*SHEET_ROW, "cells"),
+            *SHEET_ROW, "cells",
             line=cell(1),
             direction=cell(3),
             item_type=cell(4),

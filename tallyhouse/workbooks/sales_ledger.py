@@ -46,7 +46,7 @@ def ledger_rows(rows: DataFrame) -> DataFrame:
     is_short_number = rf"invoice_no RLIKE r'^\d{{1,{INVOICE_DIGITS}}}\z'"
     return below_headers(rows, accepted, FIELDS).select(
         *cols(
-            *(*SHEET_ROW, "voucher_no", "product_code", "cogs_account"),
+            *SHEET_ROW, "voucher_no", "product_code", "cogs_account",
             posting_date=read_date("posting_date"),
             invoice_no=f"IF({is_short_number}, lpad(invoice_no, {INVOICE_DIGITS}, '0'), invoice_no)",
             is_promo="promo IS NOT NULL",
@@ -98,6 +98,6 @@ def sales_ledger_file_drop(spark: SparkSession, data_dir: str, out_dir: str | No
         lambda: registry.append(review_sheets(rows, typed_rows)),
     )
     return ledger.select(
-        *("voucher_no", "line_no", "posting_date", "product_code", "is_promo"),
-        *("quantity", "revenue_gross", "cogs_amount", "invoice_no", "source_file"),
+        "voucher_no", "line_no", "posting_date", "product_code", "is_promo",
+        "quantity", "revenue_gross", "cogs_amount", "invoice_no", "source_file",
     )

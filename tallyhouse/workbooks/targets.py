@@ -70,7 +70,7 @@ def target_cycles(checked: DataFrame) -> DataFrame:
     numbered = checked.where(IS_VALID).select(*steps).selectExpr("*", f"explode(sequence(0, {repeats})) AS cycle_no")
     return numbered.where(f"{start_of_cycle('cycle_no')} <= last_start").select(
         *cols(*SHEET_ROW, cycle_start=start_of_cycle("cycle_no"), cycle_end=f"{start_of_cycle('(cycle_no + 1)')} - 1"),
-        *("cycle_type", "metric", *SCOPES, "target_value"),
+        "cycle_type", "metric", *SCOPES, "target_value",
     )
 
 

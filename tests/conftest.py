@@ -16,8 +16,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.crossJoin.enabled": "false",
-        "spark.driver.memory": "6g",
-        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "3g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Neither UTC nor the shop's zone, so that a job that leans on the session's zone fails.
         "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -15,7 +15,7 @@ from tallyhouse.crm.campaigns import campaign_matching, segment_campaign_convers
 from tallyhouse.crm.episodes import action_episode_tracking
 from tallyhouse.crm.exports import audience_delta_push, crm_writeback_export
 from tallyhouse.crm.identities import party_identity_build
-from tallyhouse.crm.merges import applied_requests, party_merge_apply
+from tallyhouse.crm.merges import applied_requests, party_merge_apply, without_merges
 from tallyhouse.crm.optins import optin_identity_resolution, voucher_attribution
 from tallyhouse.crm.search import customer_search_tokens, find_customers
 from tallyhouse.crm.tags import customer_tag_sync
@@ -62,7 +62,7 @@ def test_merges_equal_taking_the_requests_one_by_one(spark, requests_per_task):
     assert tuples(applied_requests(requests, requests_per_task), "item_id") == expected
 
 
-def test_identities_move_to_the_final_survivor_and_remember_where_from(shop):
+def test_identities_move_to_the_final_survivor_and_can_move_back(shop):
     shop.deliver("customer_versions", *map(customer, (1, 2, 3)))
     shop.deliver(
         "crm_records", *({"kind": "merge", "item_id": n, "customer_id": n, "into_customer_id": n + 1} for n in (1, 2))
@@ -74,6 +74,8 @@ def test_identities_move_to_the_final_survivor_and_remember_where_from(shop):
         ("code", "CU3", 3, 3, None),
     ]
     assert shop.stored("merge_log", "item_id", "into_customer_id") == [(1, 2), (2, 3)]
+    undone = without_merges(shop.warehouse.read("merged_identities"), shop.warehouse.read("merge_log"), [2])
+    assert tuples(undone, "identity_value", "owner_id") == [("CU1", 2), ("CU2", 2), ("CU3", 3)]
 
 
 def test_replayed_optins_change_nothing_and_contact_quality_only_rises(shop):

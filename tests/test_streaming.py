@@ -12,6 +12,7 @@ from tallyhouse.customers.preferences import customer_sku_affinity
 from tallyhouse.ingest.envelopes import read_envelopes
 from tallyhouse.model.lake import CURRENT_ORDERS_SETTING
 from tallyhouse.products.sales import product_movers
+from tallyhouse.sources.schemas import FEEDS
 from tallyhouse.streaming.orders import hourly_sales_stream, order_state_upsert
 from tallyhouse.streaming.stock import stock_movement_load
 from tallyhouse.streaming.touchpoints import touchpoint_latest_stream
@@ -86,6 +87,15 @@ def test_full_refresh_repairs_the_current_orders(shop):
     assert tuples(shop.run(order_state_upsert, full_refresh=True), "state") == [("CANCELLED",), ("COMPLETED",)]
 
 
+def test_a_column_declared_later_is_null_on_old_orders(shop, monkeypatch):
+    shop.deliver("order_versions", order(1))
+    shop.run(order_state_upsert)
+    monkeypatch.setitem(FEEDS, "order_versions", FEEDS["order_versions"] + ", gift_wrap BOOLEAN")
+    shop.deliver("order_versions", order(2, gift_wrap=True))
+    shop.run(order_state_upsert)
+    assert shop.stored("current_orders", "order_id", "gift_wrap") == [(1, None), (2, True)]
+
+
 @pytest.mark.parametrize("unwritten", ["hourly_sales", "orders_by_weekday_and_hour"])
 def test_an_edit_takes_back_its_sales_exactly_once(shop, unwritten):
     shop.deliver("order_versions", order(1, "2026-06-01 09:30", 100), order(2, "2026-06-01 09:45", 30))
