@@ -72,7 +72,7 @@ def crm_writeback_export(
     log = warehouse.table("crm_version_log")
     versions = lake.raw("crm_records").where(one_of("kind", LOGGED_KINDS))
     cutoffs = catch_up_cutoffs(today) if cutoffs is None else cutoffs
-    for changed, cursor in increments(versions, "updated_at", log.state.get("cursor"), cutoffs):
+    for changed, cursor in increments(versions, "updated_at", log.state.get("cursor"), cutoffs, overlap=False):
         log.append(without_private_bodies(changed, lake.crm("note")), cursor=cursor)
 
     current = stack(first_per_key(log.read(), ["kind", "item_id"], NEWEST_CRM_VERSION), lake.crm("tag"))

@@ -76,7 +76,7 @@ def apply_order_changes(versions: DataFrame, orders: Table, history: Table, curs
         orders.merge_first(changes, NEWEST_VERSION)
         history.replace(purchase_history(orders.read()), cursor=cursor, orders_version=orders.version)
         return
-    owners = stack(having(orders.read(), changes, "order_id"), changes).select("customer_id").dropna().distinct()
+    owners = stack(orders.read_keys_of(changes), changes).select("customer_id").dropna().distinct()
     with staged(owners) as touched:
         orders.merge_first(changes, NEWEST_VERSION)
         recomputed = purchase_history(having(orders.read(), touched, "customer_id"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from copy import copy
 from datetime import datetime
 from functools import cached_property
 
@@ -55,6 +54,7 @@ class Lake:
     def __init__(self, spark: SparkSession, data_dir: str, **list_fields: Collection[str]):
         self.spark = spark
         self.feeds = Feeds(spark, data_dir)
+        self._data_dir = data_dir
         self._list_fields = list_fields
         self._loaded_before: datetime | None = None
 
@@ -65,19 +65,18 @@ class Lake:
             return rows.where(f"loaded_at < {literal(self._loaded_before)}")
         return rows
 
-    def with_current(self, **tables: DataFrame) -> Lake:
-        """The same lake with other current `orders` or `customers`, such as staged copies that are read many times."""
-        lake = copy(self)
-        for name, member in vars(Lake).items():
-            if isinstance(member, cached_property):
-                vars(lake).pop(name, None)
-        vars(lake).update(tables)
+    def as_loaded_before(self, instant: datetime | None) -> Lake:
+        """The lake as it stood at an earlier instant."""
+        lake = Lake(self.spark, self._data_dir, **self._list_fields)
+        lake.feeds, lake._loaded_before = self.feeds, instant
         return lake
 
-    def as_loaded_before(self, instant: datetime) -> Lake:
-        """The lake as it stood at an earlier instant."""
-        lake = self.with_current()
-        lake._loaded_before = instant
+    def with_current(self, orders: DataFrame, customers: DataFrame | None = None) -> Lake:
+        """The same lake with other current orders and customers, such as staged copies that are read many times."""
+        lake = self.as_loaded_before(self._loaded_before)
+        lake.orders = orders
+        if customers is not None:
+            lake.customers = customers
         return lake
 
     def placed_in(self, period: Period) -> Lake:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.arithmetic import MONEY
 from tallyhouse.functions.dates import local_date, month_of
 from tallyhouse.functions.expressions import cols, holds, literal, mapped, one_of
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, within_range_of
 from tallyhouse.operators.nested import unnest
 from tallyhouse.operators.picking import first_per_key
 from tallyhouse.periods import Period, end_of, start_of
@@ -55,9 +55,7 @@ def current_orders_in(order_versions: DataFrame, period: Period) -> DataFrame:
     An edit can change an order's date, so the log cannot simply be filtered by date. Only an order with some version
     in the period can qualify, though, and as ids rise with time, the range of their ids rules out most of the log.
     """
-    candidates = order_versions.where(is_placed_in(period))
-    lowest, highest = (candidates.selectExpr(f"{bound}(order_id)").scalar() for bound in ("min", "max"))
-    in_range = order_versions.where(order_versions.order_id.between(lowest, highest))
+    in_range = within_range_of(order_versions, order_versions.where(is_placed_in(period)), "order_id")
     return current_orders(in_range).where(is_placed_in(period))
 
 

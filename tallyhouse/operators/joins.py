@@ -56,6 +56,12 @@ def without(df: DataFrame, table: DataFrame, on: JoinKeys) -> DataFrame:
     return lookup(df, table.select(*_key_pairs(on).values()).distinct(), on, "left_anti", nulls_match=True)
 
 
+def within_range_of(df: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is null or between the table's least and greatest. Unlike a join, this reaches the scan."""
+    least, greatest = (table.selectExpr(f"{bound}({key})").scalar() for bound in ("min", "max"))
+    return df.where(F.col(key).between(least, greatest) | F.isnull(key))
+
+
 def with_scalars(df: DataFrame, source: DataFrame, **aggregates: str) -> DataFrame:
     """Add aggregates over the whole of `source` to every row, as scalar subqueries."""
     return df.withColumns({name: source.selectExpr(aggregate).scalar() for name, aggregate in aggregates.items()})

@@ -12,7 +12,7 @@ from tallyhouse.functions.arithmetic import money_total
 from tallyhouse.functions.expressions import cols, literal, one_of, record
 from tallyhouse.model.catalogue import PACK_FIELDS
 from tallyhouse.model.lake import Lake
-from tallyhouse.model.orders import with_channel_scope, with_customer_scope, with_measures
+from tallyhouse.model.orders import with_measures
 from tallyhouse.model.versions import NEWEST_VERSION
 from tallyhouse.operators.joins import stack
 from tallyhouse.periods import DEFAULT_TODAY
@@ -88,15 +88,14 @@ class StarSnapshots:
         return [folder for table, versions in tables for folder in table.unused_folders(versions)]
 
 
-def star_schema(orders: DataFrame, lake: Lake) -> dict[str, DataFrame]:
-    """Every mart, from the given current orders and the lake's other feeds."""
-    settings, order_day = lake.settings, dimensions.calendar_key("order_date")
-    scoped = with_discount_summary(with_customer_scope(with_channel_scope(orders, settings), lake.customers), settings)
+def star_schema(lake: Lake) -> dict[str, DataFrame]:
+    """Every mart by name."""
+    orders, settings, order_day = lake.orders, lake.settings, dimensions.calendar_key("order_date")
     products = known_products(lake.catalogue, orders, settings).select(*cols(product_key=dimensions.PRODUCT_KEY), "*")
     described = ("order_code", "source_code", "total", "total_tax", "total_discount", "max_rate", "primary_type")
     return {
         "fact_orders": facts.order_fact(
-            scoped,
+            with_discount_summary(lake.scoped_orders, settings),
             settings,
             date_key=order_day,
             staff_key=dimensions.STAFF_KEY,
@@ -179,7 +178,7 @@ def nightly_warehouse_build(
         lambda: _refresh_orders(lake, snapshots.marts, full_refresh),
         lambda: _report_feeds(lake, snapshots.marts),
     )
-    planned = star_schema(orders, lake)
+    planned = star_schema(lake.with_current(orders))
     marts = dict(zip(planned, snapshots.marts.publish_all(**planned)))
     require_none(broken_keys(marts), "unique keys that every fact can resolve")
     snapshots.publish(today)

@@ -10,23 +10,28 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Sequence
-from functools import partial
+from functools import partial, reduce
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import having, stack, without
+from tallyhouse.operators.joins import having, stack, within_range_of, without
 from tallyhouse.operators.picking import first_per_key
 from tallyhouse.session import together
 
 from .files import Folder
 from .scratch import scratch_folder, staged
 
-# Upserted rows are kept beside the table until they reach this share of it and this size; only then is it rewritten.
+# Each upsert adds a folder of changes that readers lay over the table. Beyond this many, the newer ones are merged,
+# or the whole table is rewritten if they have reached this share of its size.
+MOST_CHANGE_FOLDERS = 4
 REWRITE_AT_SHARE = 0.25
-REWRITE_FROM_BYTES = 8 * 1024 * 1024
+
+
+def _overlay(older: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return stack(without(older, newer, keys), newer)
 
 
 class Commits:
@@ -81,8 +86,12 @@ class Table:
         rows = self._scan(schema, commit["folders"])
         if not commit["changes"]:
             return rows
-        changes = self._changes(commit)
-        return stack(without(rows, changes, commit["keys"]), changes.where("_removed IS NULL").drop("_removed"))
+        changes = self._combined(commit, commit["changes"])
+        return _overlay(rows, changes, commit["keys"]).where("_removed IS NULL").drop("_removed")
+
+    def read_keys_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that have the key of one of these rows. Files outside their range of keys are skipped."""
+        return having(within_range_of(self.read(), rows, self.keys[0]), rows, self.keys)
 
     def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None, **state: Any) -> DataFrame:
         """Make these rows the whole table and return them as written. If `check` raises, nothing changes."""
@@ -99,7 +108,11 @@ class Table:
 
     def insert_new(self, rows: DataFrame, **state: Any) -> DataFrame:
         """Add the rows whose key is not stored yet, so that the first write wins, and return the whole table."""
-        self.append(without(rows, self.read(), self.keys) if self.exists else rows, **state)
+        if not self.exists:
+            return self.replace(rows, **state)
+        with staged(rows) as candidates:
+            stored = within_range_of(self.read(), candidates, self.keys[0])
+            self.append(without(candidates, stored, self.keys), **state)
         return self.read()
 
     def replace_partitions(self, rows: DataFrame, **state: Any) -> DataFrame:
@@ -116,10 +129,10 @@ class Table:
         if not self.exists:
             self.replace(rows, **state)
         elif touched is None:
-            self._supersede(rows, rows, state)
+            self._add_changes(rows, state)
         else:
             removals = touched.selectExpr(*self.keys, "true AS _removed").distinct()
-            self._supersede(touched, stack(rows, removals), state)
+            self._add_changes(stack(rows, removals), state)
 
     def merge_first(self, rows: DataFrame, order: Sequence[str], **state: Any) -> None:
         """Keep, per key, the row that comes first in `order` among the stored and the new ones.
@@ -131,8 +144,8 @@ class Table:
             self.replace(newcomers, **state)
             return
         with staged(newcomers) as newcomers:
-            contenders = stack(having(self.read(), newcomers, self.keys), newcomers)
-            self._supersede(newcomers, first_per_key(contenders, self.keys, order), state)
+            contenders = stack(self.read_keys_of(newcomers), newcomers)
+            self._add_changes(first_per_key(contenders, self.keys, order), state)
 
     def compact(self) -> None:
         """Rewrite the table as one folder, which speeds up readers after many small writes."""
@@ -146,18 +159,26 @@ class Table:
     def unused_folders(self, kept_versions: Iterable[int]) -> list[str]:
         """The folders that none of these versions needs, for the storage's own clean-up while no job is writing."""
         commits = [self._commits.read(version) for version in kept_versions]
-        used = {name.partition("/")[0] for c in commits if c for name in (*c["folders"], c["changes"] or "")}
+        used = {name.partition("/")[0] for c in commits if c for name in c["folders"] + c["changes"]}
         return [f"{self._folder.path}/{name}" for name in self._folder.matching("write_id=*") if name not in used]
 
-    def _supersede(self, touched: DataFrame, changes: DataFrame, state: dict[str, Any]) -> None:
+    def _add_changes(self, changes: DataFrame, state: dict[str, Any]) -> None:
         """Write the changes beside the table, so that the cost follows the size of the change, not of the table."""
         commit, schema = self._commits.read(), self._widened(changes.drop("_removed"))
-        if commit["changes"]:
-            changes = stack(without(self._changes(commit), touched, self.keys), changes)
-        folder = self._write(changes)
-        self._commit(schema, commit["folders"], state, changes=folder)
-        if self._outgrew(folder, commit["folders"]):
+        self._commit(schema, commit["folders"], state, [*commit["changes"], self._write(changes)])
+        if len(commit["changes"]) >= MOST_CHANGE_FOLDERS:
+            self._merge_changes()
+
+    def _merge_changes(self) -> None:
+        """An old folder that is larger than all newer ones together is left alone, so no row is rewritten often."""
+        commit = self._commits.read()
+        changes, sizes = commit["changes"], [self._folder.size(folder) for folder in commit["changes"]]
+        if sum(sizes) > REWRITE_AT_SHARE * sum(map(self._folder.size, commit["folders"])):
             self.compact()
+            return
+        kept = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(sizes) - 2)
+        merged = self._write(self._combined(commit, changes[kept:]))
+        self._commits.add({**commit, "changes": [*changes[:kept], merged]})
 
     def _write(self, rows: DataFrame) -> str:
         folder = f"write_id=w{uuid4().hex}"
@@ -171,10 +192,11 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", self._folder.path)
         return reader.parquet(*(f"{self._folder.path}/{folder}" for folder in folders)).select(*schema.names)
 
-    def _changes(self, commit: dict[str, Any]) -> DataFrame:
-        return self._scan(StructType.fromJson(commit["schema"]).add("_removed", "boolean"), [commit["changes"]])
+    def _combined(self, commit: dict[str, Any], changes: list[str]) -> DataFrame:
+        schema = StructType.fromJson(commit["schema"]).add("_removed", "boolean")
+        return reduce(partial(_overlay, keys=commit["keys"]), (self._scan(schema, [folder]) for folder in changes))
 
-    def _commit(self, schema: StructType, folders: list[str], state: dict, changes: str | None = None) -> None:
+    def _commit(self, schema: StructType, folders: list[str], state: dict, changes: Sequence[str] = ()) -> None:
         layout = {"schema": schema.jsonValue(), "keys": self.keys, "folders": folders, "changes": changes}
         self._commits.add({**layout, "state": {**self.state, **state}})
 
@@ -186,10 +208,6 @@ class Table:
     def _partitions(self, folder: str) -> list[str]:
         return [folder] if "/" in folder else self._folder.matching(folder + "/*=*" * len(self.partition_by))
 
-    def _outgrew(self, changes: str, folders: list[str]) -> bool:
-        size = self._folder.size(changes)
-        return size >= REWRITE_FROM_BYTES and size > REWRITE_AT_SHARE * sum(map(self._folder.size, folders))
-
     def _widened(self, rows: DataFrame) -> StructType:
         commit = self._commits.read()
         stored = StructType.fromJson(commit["schema"]) if commit else StructType()

@@ -10,7 +10,7 @@ from tallyhouse.functions.expressions import cols
 from tallyhouse.model.lake import Lake
 from tallyhouse.model.orders import with_channel_scope, with_measures
 from tallyhouse.model.versions import NEWEST_VERSION, VERSION_COLUMNS
-from tallyhouse.operators.joins import having, stack
+from tallyhouse.operators.joins import stack
 from tallyhouse.operators.picking import first_per_key
 from tallyhouse.reports.sales import intraday_sales, orders_by_weekday_and_hour
 from tallyhouse.sources.feeds import Feeds
@@ -64,12 +64,12 @@ def apply_to_hourly_totals(versions: DataFrame, orders: Table, totals: Table) ->
         *cols(sale_date="order_date", sale_hour=local_hour("created_on")),
     )
     orders.restore(totals.state.get("orders_version", 0))
-    before = having(orders.read(), facts, "order_id") if totals.exists else None
+    before = orders.read_keys_of(facts) if totals.exists else None
     orders.merge_first(facts, NEWEST_VERSION)
     if before is None:
         effects = _hourly_effect(orders.read(), 1)
     else:
-        after = having(orders.read(), facts, "order_id")
+        after = orders.read_keys_of(facts)
         effects = stack(totals.read(), _hourly_effect(before, -1), _hourly_effect(after, 1))
     summed = effects.groupBy("sale_date", "sale_hour", "source_code").agg(
         *cols(order_count=total("order_count"), net_revenue=money_total("net_revenue"))

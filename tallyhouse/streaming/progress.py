@@ -40,14 +40,15 @@ def catch_up_cutoffs(today: date) -> list[datetime]:
 
 
 def increments(
-    rows: DataFrame, column: str, cursor: int | None, cutoffs: Sequence[datetime] = ()
+    rows: DataFrame, column: str, cursor: int | None, cutoffs: Sequence[datetime] = (), *, overlap: bool = True
 ) -> Iterator[tuple[DataFrame, int | None]]:
-    """The rows after a cursor, in steps that end at the cutoffs, each with the cursor to store once it is written.
+    """The rows from a cursor on, in steps that end at the cutoffs, each with the cursor to store once it is written.
 
-    A cursor is the last instant taken, in microseconds. The last step ends at the newest row seen now, so rows that
-    arrive meanwhile wait for the next run. There is always a last step, even if it is empty.
+    A cursor is the last instant taken, in microseconds. That instant is read again, in case not all its rows had
+    landed; a job that cannot take a row twice turns `overlap` off. The last step ends at the newest row seen now, so
+    rows that arrive meanwhile wait for the next run. There is always a last step, even if it is empty.
     """
-    waiting = rows if cursor is None else rows.where(f"{column} > timestamp_micros({cursor})")
+    waiting = rows if cursor is None else rows.where(f"{column} {'>=' if overlap else '>'} timestamp_micros({cursor})")
     newest = waiting.selectExpr(f"unix_micros(max({column}))").first()[0]
     if newest is None:
         yield waiting.limit(0), cursor
@@ -58,6 +59,6 @@ def increments(
         waiting = rows.where(f"{column} > timestamp_micros({stop})")
 
 
-def since(rows: DataFrame, column: str, cursor: int | None) -> tuple[DataFrame, int | None]:
-    """All rows after a cursor as a single step."""
-    return next(increments(rows, column, cursor))
+def since(rows: DataFrame, column: str, cursor: int | None, *, overlap: bool = True) -> tuple[DataFrame, int | None]:
+    """All rows from a cursor on, as a single step."""
+    return next(increments(rows, column, cursor, overlap=overlap))

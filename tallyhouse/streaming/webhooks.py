@@ -8,12 +8,12 @@ from tallyhouse.functions.arithmetic import MONEY
 from tallyhouse.functions.expressions import cols, elements, first_label, mapped, record
 from tallyhouse.functions.reading import read_instant, read_money, read_whole
 from tallyhouse.ingest.envelopes import as_envelopes, envelope_log, messages_of
-from tallyhouse.operators.joins import having, stack, without
+from tallyhouse.operators.joins import stack
 from tallyhouse.operators.nested import computed_once, parse_object
 from tallyhouse.session import together
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.scratch import staged
-from tallyhouse.sources.tables import Table, Warehouse
+from tallyhouse.sources.tables import Warehouse
 
 from .progress import consume
 
@@ -52,19 +52,11 @@ def _rejects(routed: DataFrame) -> DataFrame:
     return routed.where("outcome <> 'landed'").selectExpr("msg_id", "entity", "outcome", "event_at", "payload AS body")
 
 
-def _append_unseen(table: Table, messages: DataFrame) -> None:
-    """Append the messages that are not stored yet. Only the stored files that cover their ids are read."""
-    if table.exists:
-        low, high = messages.selectExpr("coalesce(min(msg_id), 0)", "coalesce(max(msg_id), 0)").first()
-        messages = without(messages, table.read().where(f"msg_id BETWEEN {low} AND {high}"), "msg_id")
-    table.append(messages)
-
-
 def _land(routed: DataFrame, warehouse: Warehouse) -> None:
     together(
         warehouse.spark,
-        lambda: _append_unseen(envelope_log(warehouse, "webhook"), _envelopes(routed)),
-        lambda: _append_unseen(warehouse.table("webhook_quarantine"), _rejects(routed)),
+        lambda: envelope_log(warehouse, "webhook").insert_new(_envelopes(routed)),
+        lambda: warehouse.table("webhook_quarantine", keys=["msg_id"]).insert_new(_rejects(routed)),
     )
 
 
@@ -129,7 +121,7 @@ def _refresh_orders(routed: DataFrame, warehouse: Warehouse, batch_id: int) -> N
     versions = typed_orders(routed)
     touched = routed.where("outcome = 'landed' AND entity = 'order'").selectExpr("entity_id AS order_id", "event_at")
     orders.merge_first(versions, NEWEST_MESSAGE)
-    changed = having(orders.read(), touched, "order_id") if lines.exists else orders.read()
+    changed = orders.read_keys_of(touched) if lines.exists else orders.read()
     lines.upsert(changed.selectExpr("order_id", "inline(line_items)"), touched)
     run = touched.agg(
         *cols(

@@ -103,7 +103,8 @@ class Shop:
         folder = self.data_dir / f"{feed}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
         table = pa.Table.from_pylist([self._required_columns() | row for row in rows], schema)
-        pq.write_table(table, folder / f"{next(self._numbers):06d}.parquet")
+        pq.write_table(table, folder / "_arriving")
+        (folder / "_arriving").rename(folder / f"{next(self._numbers):06d}.parquet")
 
     def run(self, job: Callable[..., DataFrame], **options) -> DataFrame:
         if "out_dir" in inspect.signature(job).parameters:

@@ -8,7 +8,7 @@ from tallyhouse.ingest.entities import ad_insights_load, entity_state_extract
 from tallyhouse.ingest.envelopes import read_envelopes
 from tallyhouse.ingest.pages import batch_pull_landing, catalog_daily_capture
 
-from .shop import entity, message, stopped_before_commit, tuples
+from .shop import at, entity, message, stopped_before_commit, tuples
 
 JUNE_1, JUNE_2, JUNE_3 = (f"2026-06-0{day}T00:00:00Z" for day in (1, 2, 3))
 
@@ -101,3 +101,10 @@ def test_documents_merge_per_type_and_lost_values_are_counted(shop):
         ("purchase_order", None),
     ]
     assert shop.stored("document_lost_values", "field", "lost_values") == [("issued_on", 1), ("total_amount", 1)]
+
+
+def test_a_load_that_lands_in_two_parts_is_taken_whole(shop):
+    for entity_id in "ab":
+        shop.deliver("entity_log", entity("ad_insight", entity_id) | {"loaded_at": at("2026-06-01")})
+        loaded = shop.run(ad_insights_load)
+    assert tuples(loaded, "insight_id") == [("a",), ("b",)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -125,3 +127,23 @@ def test_jobs_give_the_same_results_from_the_maintained_orders(shop, configure):
         result = shop.run(job)
         assert all("/current_orders/" in name for name in result.inputFiles())
         assert_same_rows(result, run_plain_sql(job.__name__, shop.data_dir))
+
+
+def test_a_stream_with_an_interval_keeps_taking_new_files(shop):
+    def wait_for_version(version: int) -> None:
+        deadline = time.monotonic() + 120
+        while shop.warehouse.table("current_orders").version < version:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(shop.run, order_state_upsert, every="500 milliseconds")
+        try:
+            wait_for_version(1)
+            shop.deliver("order_versions", order(1))
+            wait_for_version(2)
+            shop.spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in shop.spark.streams.active:
+                query.stop()
+    assert tuples(running.result(), "order_id") == [(1,)]

@@ -57,21 +57,23 @@ def test_first_write_wins(warehouse, rows):
     assert tuples(table.insert_new(rows("(1, 'x'), (NULL, 'y'), (2, 'z')"))) == [(1, "a"), (2, "z"), (None, "b")]
 
 
-@pytest.mark.parametrize("rewrite_from_bytes", [0, tables.REWRITE_FROM_BYTES])
-def test_upserts_replace_whole_keys_and_remove_vanished_ones(warehouse, rows, monkeypatch, rewrite_from_bytes):
-    monkeypatch.setattr(tables, "REWRITE_FROM_BYTES", rewrite_from_bytes)
+@pytest.mark.parametrize(("most_folders", "rewrite_at"), [(4, 0.25), (1, 100), (1, 0)])
+def test_upserts_replace_whole_keys_and_remove_vanished_ones(warehouse, rows, monkeypatch, most_folders, rewrite_at):
+    monkeypatch.setattr(tables, "MOST_CHANGE_FOLDERS", most_folders)
+    monkeypatch.setattr(tables, "REWRITE_AT_SHARE", rewrite_at)
     table = warehouse.table("t", keys=["k"], partition_by=["v"])
     table.upsert(rows("(1, 'a'), (1, 'b'), (2, 'c'), (3, 'd'), (4, 'e')"))
     table.upsert(rows("(1, 'x')"), touched=rows("(1), (2), (3)", "k"))
-    table.upsert(rows("(3, 'y', true)", "k, v, added"))
+    table.upsert(rows("(3, 'y', true)", "k, v, added"), cursor=3)
     assert tuples(warehouse.read("t")) == [(1, "x", None), (3, "y", True), (4, "e", None)]
+    assert table.state == {"cursor": 3}
 
 
 def test_merging_ignores_order_and_repeats_of_batches(warehouse, rows):
     table = warehouse.table("t", keys=["k"])
-    for batch in ("(1, 5), (2, NULL)", "(1, 3), (2, 1), (2, 0), (3, 1)", "(1, 5), (2, NULL)"):
+    for batch in ("(1, 5), (2, NULL), (NULL, 4)", "(1, 3), (2, 1), (2, 0), (3, 1), (NULL, 2)", "(1, 5), (2, NULL)"):
         table.merge_first(rows(batch), ["v DESC"])
-    assert tuples(table.read()) == [(1, 5), (2, 1), (3, 1)]
+    assert tuples(table.read()) == [(1, 5), (2, 1), (3, 1), (None, 4)]
 
 
 def test_old_versions_can_be_read_restored_and_listed_for_clean_up(warehouse, rows):
