@@ -34,10 +34,9 @@ KIND_COLUMNS = {
 PUSHED_FIELDS = ("customer_type", "value_group", "recency_days", "is_contactable")
 
 
-def without_private_bodies(versions: DataFrame, notes: DataFrame) -> DataFrame:
+def without_private_bodies(versions: DataFrame, hidden_notes: DataFrame) -> DataFrame:
     """Blank the body of every version of a note that is hidden in that version or by now."""
-    hidden = notes.where(IS_HIDDEN_NOTE).selectExpr("kind", "item_id", "true AS hidden_now")
-    marked = lookup(versions, hidden, ["kind", "item_id"])
+    marked = lookup(versions, hidden_notes.selectExpr("kind", "item_id", "true AS hidden_now"), ["kind", "item_id"])
     return marked.select(*cols("* EXCEPT (body, hidden_now)", body=f"IF(hidden_now OR {IS_HIDDEN_NOTE}, NULL, body)"))
 
 
@@ -71,9 +70,10 @@ def crm_writeback_export(
     lake, warehouse = Lake(spark, data_dir), Warehouse(spark, out_dir)
     log = warehouse.table("crm_version_log")
     versions = lake.raw("crm_records").where(one_of("kind", LOGGED_KINDS))
+    hidden_notes = stage(lake.crm("note").where(IS_HIDDEN_NOTE).select("kind", "item_id"))
     cutoffs = catch_up_cutoffs(today) if cutoffs is None else cutoffs
     for changed, cursor in increments(versions, "updated_at", log.state.get("cursor"), cutoffs, overlap=False):
-        log.append(without_private_bodies(changed, lake.crm("note")), cursor=cursor)
+        log.append(without_private_bodies(changed, hidden_notes), cursor=cursor)
 
     current = stack(first_per_key(log.read(), ["kind", "item_id"], NEWEST_CRM_VERSION), lake.crm("tag"))
     items = stage(conform_items(current, lake.raw("customer_versions")))

@@ -16,7 +16,7 @@ from tallyhouse.sources.tables import Warehouse
 
 from .identities import IDENTITY, customer_claims, identity_table, settle_identities
 
-REQUESTS_PER_TASK = 100_000
+REQUESTS_PER_TASK = 50_000
 REQUEST_COLUMNS = ("created_at", "item_id", "customer_id", "into_customer_id")
 _POSITION = "struct(created_at, item_id)"
 
@@ -54,13 +54,15 @@ def applied_requests(valid: DataFrame, requests_per_task: int = REQUESTS_PER_TAS
     pass gains little, the next also replays the earliest of them, and so does the last once few are left.
     """
     waiting, applied, before = valid.select(*REQUEST_COLUMNS), [], float("inf")
-    while (count := waiting.count()) > requests_per_task:
+    while (count := waiting.count()) > requests_per_task or not applied:
         certain = _not_preceded(waiting, waiting)
         if count > before / 2:
             certain = stack(certain, _replay_earliest(waiting, requests_per_task)).distinct()
         applied.append(stage(certain))
         waiting, before = stage(_not_preceded(without(waiting, applied[-1], "item_id"), applied[-1])), count
-    return stack(*applied, stage(_replay_earliest(waiting, requests_per_task)))
+    if count:
+        applied.append(stage(_replay_earliest(waiting, requests_per_task)))
+    return stack(*applied)
 
 
 def final_survivors(applied: DataFrame) -> DataFrame:

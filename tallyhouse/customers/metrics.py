@@ -12,6 +12,7 @@ from tallyhouse.functions.expressions import cols, first_label, literal
 from tallyhouse.model.orders import with_measures
 from tallyhouse.model.versions import NEWEST_VERSION, VERSION_COLUMNS
 from tallyhouse.operators.joins import having, stack
+from tallyhouse.operators.picking import first_per_key
 from tallyhouse.periods import DEFAULT_TODAY
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.scratch import staged
@@ -76,11 +77,10 @@ def apply_order_changes(versions: DataFrame, orders: Table, history: Table, curs
         orders.merge_first(changes, NEWEST_VERSION)
         history.replace(purchase_history(orders.read()), cursor=cursor, orders_version=orders.version)
         return
-    owners = stack(orders.read_keys_of(changes), changes).select("customer_id").dropna().distinct()
-    with staged(owners) as touched:
-        orders.merge_first(changes, NEWEST_VERSION)
-        recomputed = purchase_history(having(orders.read(), touched, "customer_id"))
-        history.upsert(recomputed, touched, cursor=cursor, orders_version=orders.version)
+    with staged(stack(orders.read_keys_of(changes), changes)) as contenders:
+        orders.upsert(first_per_key(contenders, ["order_id"], NEWEST_VERSION))
+        recomputed = purchase_history(having(orders.read(), contenders, "customer_id"))
+        history.upsert(recomputed, touched=contenders, cursor=cursor, orders_version=orders.version)
 
 
 def customer_metrics_refresh(

@@ -12,7 +12,7 @@ from tallyhouse.sources.scratch import stage
 
 from .joins import lookup
 
-EDGES_PER_TASK = 100_000
+EDGES_PER_TASK = 50_000
 
 
 def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
@@ -53,7 +53,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     costs only a partial aggregate. Passes go on until what is left is small; their groupings are then undone.
     """
     edges, passes = stage(edges.select("a", "b")), []
-    while edges.count() > edges_per_task:
+    while not passes or edges.count() > edges_per_task:
         groups, edges = _contract(edges, seed=len(passes))
         passes.append(groups)
     labels = _label_remainder(edges)

@@ -57,7 +57,8 @@ def sliced_window(
     The last three need an ascending `order` without nulls or ties.
     """
     position = f"struct({', '.join(order)})"
-    rows, slices = (["_keys", "_slice"], order), (["_keys"], ["_slice"])
+    is_hot = _hot_key_test(df, keys, largest_whole_key)
+    rows, slices = ([*keys, "_keys", "_slice"] if is_hot else keys, order), (["_keys"], ["_slice"])
     inside, summary, carried, corrected = {}, {}, {}, {}
 
     for name, value in (running or {}).items():
@@ -82,11 +83,10 @@ def sliced_window(
         carried[name] = f"last({name}, true) {over(*slices, BEFORE_ROW)}"
         corrected[name] = f"coalesce({inside[name]}, _carried.{name})"
 
-    # Packing the keys in a struct makes null keys equal in the join below, as they are in the windows.
-    packed_keys, is_hot = f"struct({', '.join(keys)})", _hot_key_test(df, keys, largest_whole_key)
-    if is_hot is None:
-        return df.select(*cols("*", _keys=packed_keys, _slice="0")).select(*cols(*df.columns, **inside))
-    sliced = df.select(*cols("*", _keys=packed_keys, _slice=f"IF({is_hot}, {slice_by}, NULL)"))
+    if not is_hot:
+        return df.select(*cols("*", **inside))
+    # Packing the keys in a struct makes null keys equal in the join, as they are in the windows.
+    sliced = df.select(*cols("*", _keys=f"struct({', '.join(keys)})", _slice=f"IF({is_hot}, {slice_by}, NULL)"))
     corrections = (
         sliced.where(is_hot)
         .groupBy("_keys", "_slice")

@@ -22,7 +22,7 @@ from tallyhouse.session import together
 from tallyhouse.sources.scratch import stage, stage_all
 from tallyhouse.sources.tables import Warehouse
 
-from .sales import monthly_sku_sales, product_trends
+from .sales import monthly_sku_sales, product_trends, sku_momentum
 from .stock import stock_health
 
 HEALTH_FIELDS = {"line_items": SOLD_FIELDS, "variants": (*PACK_FIELDS, "stock")}
@@ -61,15 +61,14 @@ PRODUCT_ACTIONS = {
 }
 
 
-def quintile_scores(latest: DataFrame) -> DataFrame:
-    """`velocity_score` and `margin_score`, from 1 to 5, for the skus whose margin is known."""
+def with_quintile_scores(latest: DataFrame) -> DataFrame:
+    """Add `velocity_score` and `margin_score`, from 1 to 5, for the skus whose margin is known."""
     velocity, margin = (f"round({settled(figure)}, 4)" for figure in ("mean_velocity", "margin"))
     scales = f"stack(2, 'velocity', {velocity}, 'margin', {margin}) AS (scale, figure)"
     ranked = with_rank(latest.where("margin IS NOT NULL").selectExpr("sku", scales), ["figure", "sku"], ["scale"])
     score = f"max({tile('rank', 'size', 5)})"
-    return ranked.groupBy("sku").agg(
-        *cols(**{f"{scale}_score": f"{score} FILTER (WHERE scale = '{scale}')" for scale in ("velocity", "margin")})
-    )
+    scores = {f"{scale}_score": f"{score} FILTER (WHERE scale = '{scale}')" for scale in ("velocity", "margin")}
+    return latest.join(ranked.groupBy("sku").agg(*cols(**scores)), "sku", "left")
 
 
 def product_health(lake: Lake, today: date) -> DataFrame:
@@ -80,7 +79,11 @@ def product_health(lake: Lake, today: date) -> DataFrame:
 
     economics = sku_economics(monthly, catalogue, lake.invoice_lines, lake.moves, lake.settings)
     economics = with_scalars(economics, monthly, latest_month="max(sale_month)").where("sale_month = latest_month")
-    latest, trends = together(lake.spark, lambda: stage(economics), lambda: stage(product_trends(monthly)))
+    scored, trends = together(
+        lake.spark,
+        lambda: with_quintile_scores(stage(economics.join(sku_momentum(monthly), "sku"))),
+        lambda: product_trends(monthly),
+    )
     stock = stock_health(catalogue, monthly).groupBy("sku")
     stock = stock.agg(
         *cols(
@@ -91,10 +94,10 @@ def product_health(lake: Lake, today: date) -> DataFrame:
         )
     )
     return (
-        latest.join(stock, "sku", "full")
+        scored.drop("revenue", "mean_velocity", "momentum")
+        .join(stock, "sku", "full")
         .where("sale_month IS NOT NULL OR on_hand > 0")
         .join(trends, "sku", "left")
-        .join(quintile_scores(latest.join(trends, "sku")), "sku", "left")
         .join(catalogue.select("sku", "category"), "sku", "left")
         .select(
             *cols(

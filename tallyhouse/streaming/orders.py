@@ -14,6 +14,7 @@ from tallyhouse.operators.joins import stack
 from tallyhouse.operators.picking import first_per_key
 from tallyhouse.reports.sales import intraday_sales, orders_by_weekday_and_hour
 from tallyhouse.sources.feeds import Feeds
+from tallyhouse.sources.scratch import staged
 from tallyhouse.sources.tables import Table, Warehouse
 from tallyhouse.star.statuses import ORDER_STATES
 
@@ -53,6 +54,11 @@ def _hourly_effect(orders: DataFrame, sign: int) -> DataFrame:
     )
 
 
+def _summed(effects: DataFrame) -> DataFrame:
+    sums = cols(order_count=total("order_count"), net_revenue=money_total("net_revenue"))
+    return effects.groupBy("sale_date", "sale_hour", "source_code").agg(*sums).where("order_count > 0")
+
+
 def apply_to_hourly_totals(versions: DataFrame, orders: Table, totals: Table) -> None:
     """Take back what the touched orders had added to the totals, and add what they amount to now.
 
@@ -64,17 +70,15 @@ def apply_to_hourly_totals(versions: DataFrame, orders: Table, totals: Table) ->
         *cols(sale_date="order_date", sale_hour=local_hour("created_on")),
     )
     orders.restore(totals.state.get("orders_version", 0))
-    before = orders.read_keys_of(facts) if totals.exists else None
-    orders.merge_first(facts, NEWEST_VERSION)
-    if before is None:
-        effects = _hourly_effect(orders.read(), 1)
-    else:
-        after = orders.read_keys_of(facts)
-        effects = stack(totals.read(), _hourly_effect(before, -1), _hourly_effect(after, 1))
-    summed = effects.groupBy("sale_date", "sale_hour", "source_code").agg(
-        *cols(order_count=total("order_count"), net_revenue=money_total("net_revenue"))
-    )
-    totals.replace(summed.where("order_count > 0"), orders_version=orders.version)
+    if not totals.exists:
+        orders.merge_first(facts, NEWEST_VERSION)
+        totals.replace(_summed(_hourly_effect(orders.read(), 1)), orders_version=orders.version)
+        return
+    with staged(stack(orders.read_keys_of(facts).selectExpr("*", "true AS was_counted"), facts)) as contenders:
+        winners = first_per_key(contenders.drop("was_counted"), ["order_id"], NEWEST_VERSION)
+        orders.upsert(winners)
+        effects = _hourly_effect(contenders.where("was_counted"), -1), _hourly_effect(winners, 1)
+        totals.replace(_summed(stack(totals.read(), *effects)), orders_version=orders.version)
 
 
 def hourly_sales_stream(
