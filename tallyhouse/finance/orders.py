@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from tallyhouse.model.lake import Lake
 from tallyhouse.operators.joins import stack
 from tallyhouse.periods import DEFAULT_TODAY
 from tallyhouse.quality.assertions import one_row_per
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.scratch import stage_all
 from tallyhouse.sources.tables import Warehouse
 from tallyhouse.star.discounts import with_discount_summary
 
@@ -53,9 +52,8 @@ def with_figures(orders: DataFrame, *figures: DataFrame) -> DataFrame:
     return orders.join(owned.dropna("all", subset=list(sums)), "order_id", "left")
 
 
-def _fully_costed(orders: DataFrame, figures: Sequence[DataFrame], lake: Lake, today: date) -> DataFrame:
-    pools = monthly_pools(account_costs(lake.journal, lake.settings), orders)
-    return with_overheads(with_figures(orders, *figures), pools, today)
+def _fully_costed(orders: DataFrame, figures: DataFrame, running_costs: DataFrame, today: date) -> DataFrame:
+    return with_overheads(with_figures(orders, figures), monthly_pools(running_costs, orders), today)
 
 
 def order_economics(
@@ -63,10 +61,13 @@ def order_economics(
 ) -> DataFrame:
     """Compute gross, channel and fully loaded profit per order. Returns are shown but not deducted."""
     lake = Lake(spark, data_dir)
-    orders = stage(lake.orders.selectExpr("order_id", "order_code", "net", OVERHEAD_MONTH))
-    figures = cogs_by_code(lake), fees_by_code(lake), returns_by_code(lake)
+    inputs = stage_all(
+        lake.orders.selectExpr("order_id", "order_code", "net", OVERHEAD_MONTH),
+        stack(cogs_by_code(lake), fees_by_code(lake), returns_by_code(lake)),
+        account_costs(lake.journal, lake.settings),
+    )
     shares = elements("overheads.amount")
-    economics = _fully_costed(orders, figures, lake, today).select(
+    economics = _fully_costed(*inputs, today).select(
         *cols(
             "order_id", "net AS net_revenue", "cogs",
             coverage=first_label({"missing": "cogs IS NULL", "zero_cost": "abs(cogs) < 1e-6"}, "covered"),
@@ -110,13 +111,15 @@ def order_cost_ledger(
 ) -> DataFrame:
     """List every cost of every order in one long table, by type and category."""
     lake = Lake(spark, data_dir, line_items=["sku", "amount"])
-    orders = with_discount_summary(lake.orders, lake.settings)
-    orders = stage(orders.selectExpr("order_id", "order_code", "net", "discount_amount", GIFT_SKUS, OVERHEAD_MONTH))
-    goods = reconciled_costs(cost_of_goods(lake.moves, lake.invoice_lines), orders)
-    figures = (
-        goods.select(*cols("order_code", "promo_cost", cogs=f"greatest({CHOSEN_COST}, 0)")),
+    discounted = with_discount_summary(lake.orders, lake.settings)
+    orders, goods, charges, running_costs = stage_all(
+        discounted.selectExpr("order_id", "order_code", "net", "discount_amount", GIFT_SKUS, OVERHEAD_MONTH),
+        cost_of_goods(lake.moves, lake.invoice_lines),
         lake.payouts.groupBy("order_code").agg(*cols(**CHARGES)),
+        account_costs(lake.journal, lake.settings),
     )
+    goods = reconciled_costs(goods, orders)
+    figures = stack(goods.select(*cols("order_code", "promo_cost", cogs=f"greatest({CHOSEN_COST}, 0)")), charges)
     direct = [
         _cost("'cogs'", "COGS", "cogs"),
         _cost("'promo_goods'", "PROMO_GOODS", "promo_cost"),
@@ -126,6 +129,6 @@ def order_cost_ledger(
     pool_amount = list_total("filter(overheads, share -> share.pool <=> pool).amount", "DOUBLE")
     pooled = _cost("concat('overhead_', pool)", "OVERHEAD", pool_amount, "is_estimated")
     pools = f"transform(array_distinct(coalesce(overheads.pool, array())), pool -> {pooled})"
-    costed = _fully_costed(orders, figures, lake, today).select(*cols("*", pooled=pools))
+    costed = _fully_costed(orders, figures, running_costs, today).select(*cols("*", pooled=pools))
     ledger = costed.selectExpr("order_id", f"inline(concat(array({', '.join(direct)}), pooled))")
     return Warehouse(spark, out_dir).publish("fact_order_costs", ledger.where("amount <> 0"))

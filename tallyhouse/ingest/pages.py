@@ -48,17 +48,20 @@ def batch_pull_landing(
 ) -> DataFrame:
     """Land the pulled pages of orders and customers in the raw lake, and return everything landed so far.
 
-    A later run lands only records newer than their entity's cursor; `full_refresh` ignores the cursors. Either way
-    a record of a page is landed once, so a run that stopped before it moved the cursors can simply be repeated.
+    A later run reads only new pages, and lands only the records that are newer than their entity's cursor;
+    `full_refresh` ignores the cursors. Either way a record of a page is landed once, so a run that stopped before it
+    moved the cursors can simply be repeated.
     """
     warehouse = Warehouse(spark, out_dir)
     log, cursors = envelope_log(warehouse, "batch_sync"), warehouse.table("batch_sync_cursors")
-    records = page_records(messages_of(Feeds(spark, data_dir).read("inbound_messages"), "pos_page"))
+    pages = Feeds(spark, data_dir).read("inbound_messages").where("feed = 'pos_page'")
+    arrived, read_through = since(pages, "received_at", None if full_refresh else cursors.state.get("cursor"))
+    records = page_records(messages_of(arrived, "pos_page"))
     if cursors.exists and not full_refresh:
         records = lookup(records, cursors.read(), "entity", nulls_match=True)
         records = records.where("newest_event_at IS NULL OR event_at > newest_event_at")
     landed = log.insert_new(as_envelopes(records, "batch_sync"))
-    cursors.replace(landed.groupBy("entity").agg(*cols(newest_event_at="max(event_at)")))
+    cursors.replace(landed.groupBy("entity").agg(*cols(newest_event_at="max(event_at)")), cursor=read_through)
     return landed.select("msg_id", "record_no", "entity", "entity_id", "event_at", "event_month", "payload_hash")
 
 

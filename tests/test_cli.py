@@ -1,8 +1,10 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 from tallyhouse.cli import build_parser, main
+from tallyhouse.jobs import all_jobs
 
 from .shop import order
 
@@ -17,8 +19,9 @@ def test_options_follow_each_jobs_signature():
     assert (options.full_refresh, options.files_per_batch, options.every) == (True, 2, None)
 
 
-def test_help_lists_the_jobs():
-    assert "nightly_warehouse_build" in build_parser().format_help()
+def test_the_help_and_the_documentation_list_every_job():
+    listings = build_parser().format_help(), (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [job for job in all_jobs() for listing in listings if job not in listing] == []
 
 
 def test_jobs_and_reports_both_end_up_in_the_warehouse(shop, capsys, configure):
