@@ -47,7 +47,7 @@ def with_figures(orders: DataFrame, *figures: DataFrame) -> DataFrame:
     `orders` must be all orders, since the owner of a reused code may be one that the caller filters out afterwards.
     """
     stacked = stack(orders.select("order_code", "order_id"), *figures).where("order_code IS NOT NULL")
-    sums = {name: f"sum({name})" for name in stacked.columns[2:]}
+    sums = {name: f"sum({name})" for name in stacked.columns if name not in ("order_code", "order_id")}
     owned = stacked.groupBy("order_code").agg(*cols(order_id="min(order_id)", **sums)).drop("order_code")
     return orders.join(owned.dropna("all", subset=list(sums)), "order_id", "left")
 
@@ -61,13 +61,13 @@ def order_economics(
 ) -> DataFrame:
     """Compute gross, channel and fully loaded profit per order. Returns are shown but not deducted."""
     lake = Lake(spark, data_dir)
-    inputs = stage_all(
+    orders, figures, running_costs = stage_all(
         lake.orders.selectExpr("order_id", "order_code", "net", OVERHEAD_MONTH),
         stack(cogs_by_code(lake), fees_by_code(lake), returns_by_code(lake)),
         account_costs(lake.journal, lake.settings),
     )
     shares = elements("overheads.amount")
-    economics = _fully_costed(*inputs, today).select(
+    economics = _fully_costed(orders, figures, running_costs, today).select(
         *cols(
             "order_id", "net AS net_revenue", "cogs",
             coverage=first_label({"missing": "cogs IS NULL", "zero_cost": "abs(cogs) < 1e-6"}, "covered"),

@@ -3,9 +3,14 @@ WITH RECURSIVE steps AS (
         rule_type,
         greatest(balance, 0)::DOUBLE AS cash,
         CASE rule_type WHEN 'pct_remaining' THEN coalesce(amount, 0) / 100 WHEN 'remainder' THEN 1 END AS fraction,
-        if(rule_type = 'from_plan', (SELECT coalesce(sum(planned), 0) FROM budget_rows
-            WHERE plan_month = period_month AND direction = 'outflow' AND line_name = fund),
-                coalesce(amount, 0))::DOUBLE AS cap
+        CASE
+            WHEN rule_type IN ('fill_to_target', 'fixed') THEN coalesce(amount, 0)
+            WHEN rule_type = 'from_plan' THEN (
+                SELECT coalesce(sum(planned), 0) FROM budget_rows
+                WHERE plan_month = period_month AND direction = 'outflow' AND line_name = fund
+            )
+            ELSE 0
+        END::DOUBLE AS cap
     FROM closing_cash
     JOIN (SELECT config_no, cash_policy.* FROM config_rows WHERE cash_policy IS NOT NULL)
         ON period_month BETWEEN coalesce(valid_from, period_month) AND coalesce(valid_to, period_month)

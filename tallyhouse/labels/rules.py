@@ -81,7 +81,8 @@ class Rule(NamedTuple):
 
     @property
     def precedence(self) -> tuple:
-        return self.layer != TENANT_LAYER, self.priority is None, self.priority, self.rule_id is None, self.rule_id
+        """The tenant's rules come first, then lower priorities and rule ids, with nulls last."""
+        return self.layer != TENANT_LAYER, *((key is None, key) for key in (self.priority, self.rule_id, self.layer))
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,5 @@
 WITH declared AS (
-    SELECT topic, label AS label_std FROM rule_verdicts WHERE layer <> 'tenant'
+    SELECT topic, label AS label_std FROM rule_verdicts WHERE layer IS DISTINCT FROM 'tenant'
     UNION
     SELECT 'channel_format',
         unnest(['Marketplace', 'Social', 'Web', 'Retail', 'B2B', 'Direct', 'System', 'CrossBorder', 'Other'])

@@ -36,7 +36,7 @@ WITH rule_rows AS (
     FROM subjects
 )
 SELECT customer_id, topic, layer, rule_id, min(label) AS label,
-    (layer <> 'tenant', min(priority), rule_id) AS precedence,
+    (layer IS DISTINCT FROM 'tenant', min(priority), rule_id, layer) AS precedence,
     count(feature) = 0 AS is_default,
     CASE WHEN NOT bool_and(passes) THEN false WHEN count(passes) = count(*) THEN true END AS verdict
 FROM tested

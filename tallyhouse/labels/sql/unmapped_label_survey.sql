@@ -6,7 +6,10 @@ WITH problems AS (
         END AS problem,
         coalesce(group_code, '(null)') AS group_code, count(*) AS customers, sum(lifetime_value) AS revenue
     FROM rule_labels_first l JOIN customer_profiles USING (customer_id)
-    LEFT JOIN rule_verdicts USING (customer_id, topic, layer, rule_id)
+    LEFT JOIN (
+        SELECT customer_id, topic, first(is_default ORDER BY precedence) AS is_default
+        FROM rule_verdicts WHERE verdict GROUP BY ALL
+    ) USING (customer_id, topic)
     WHERE problem IS NOT NULL
     GROUP BY 1, 2, 3
 )

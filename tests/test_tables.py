@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -128,3 +129,22 @@ def test_a_shops_own_seed_files_replace_the_default_ones(spark, tmp_path):
         (tmp_path / name).write_text(text)
     settings = Settings(config_rows_from_seeds(spark, [tmp_path / "own", tmp_path / "default"]))
     assert (settings.branch_names, settings.sku_aliases["BOX"].units, settings.campaigns) == ({"B1": "Quay"}, 6, {})
+
+
+def test_small_upserts_leave_the_table_and_large_earlier_changes_unwritten(spark, warehouse, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MOST_CHANGE_FOLDERS", 2)
+    table = warehouse.table("t", keys=["k"])
+    for size in (20_000, 1000):
+        table.upsert(spark.range(0, size, 1, 1).selectExpr("int(id) AS k", f"md5(string(id + {size})) AS v"))
+    large_files = set(table.read().inputFiles())
+    for number in range(3):
+        table.upsert(rows(f"({number}, 'small')"))
+    assert large_files < set(table.read().inputFiles())
+    assert tuples(table.read(), "count(*)", "count_if(v = 'small')") == [(20_000, 3)]
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
