@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.expressions import cols
@@ -12,8 +9,6 @@ from tallyhouse.sources.scratch import stage
 
 from .joins import lookup
 
-EDGES_PER_TASK = 50_000
-
 
 def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """Group each node with its neighbour of the lowest hash. Returns the groups and the edges between them."""
@@ -25,38 +20,17 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     return groups, stage(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Label the edges that contraction has left, which have been counted and fit one task."""
-
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[int, int] = {}
-
-        def root(node: int) -> int:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parent[root(a)] = root(b)
-        columns = {"node": list(parent), "component": [root(node) for node in parent]}
-        yield pa.record_batch({name: pa.array(values, pa.int64()) for name, values in columns.items()})
-
-    return edges.coalesce(1).mapInArrow(union_find, "node BIGINT, component BIGINT")
-
-
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """From edges between the bigint nodes `a` and `b`, each `node` with an arbitrary label of its `component`.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """From edges between the bigint nodes `a` and `b`, each `node` with its `component`, named after one member.
 
     Every pass shrinks the graph by a constant factor on average, however long its chains, and a hub of any degree
-    costs only a partial aggregate. Passes go on until what is left is small; their groupings are then undone.
+    costs only a partial aggregate. Passes go on until no edge is left; their groupings are then undone.
     """
     edges, passes = stage(edges.select("a", "b")), []
-    while not passes or edges.count() > edges_per_task:
+    while not passes or not edges.isEmpty():
         groups, edges = _contract(edges, seed=len(passes))
         passes.append(groups)
-    labels = _label_remainder(edges)
+    labels = passes.pop().withColumnRenamed("grouped_as", "component")
     for groups in reversed(passes):
         expanded = lookup(groups, labels, {"grouped_as": "node"})
         labels = expanded.selectExpr("node", "coalesce(component, grouped_as) AS component")

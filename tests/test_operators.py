@@ -143,8 +143,7 @@ def test_joins_by_date_keep_every_fact_once(table):
     assert covering == [None, "open", "second", "second", "second", "open", None, None]
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 20, 10_000])
-def test_components_of_a_long_chain_a_hub_and_a_ring(table, edges_per_task):
+def test_components_of_a_long_chain_a_hub_and_a_ring(table):
     chain = random.Random(4).sample(range(100), 100)
     groups = [set(chain), set(range(200, 260)), {300, 301, 302}]
     edges = [
@@ -155,7 +154,7 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(table, edges_per_task):
         (302, 300),
         (300, 301),
     ]
-    labels = dict(tuples(connected_components(table("a BIGINT, b BIGINT", edges), edges_per_task)))
+    labels = dict(tuples(connected_components(table("a BIGINT, b BIGINT", edges))))
     found = [{node for node in labels if labels[node] == label} for label in set(labels.values())]
     assert sorted(found, key=min) == groups
 
