@@ -10,7 +10,7 @@ from datetime import date, datetime
 from types import UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
-from tallyhouse.jobs import all_jobs
+from tallyhouse.jobs import WAREHOUSE_PACKAGES, all_jobs
 from tallyhouse.session import build_session
 from tallyhouse.sources.tables import Warehouse
 
@@ -25,11 +25,11 @@ def _option_settings(annotation: Any) -> dict[str, Any]:
     return {"action": "store_true"} if annotation is bool else {"type": _READERS.get(annotation, annotation)}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[str] = WAREHOUSE_PACKAGES) -> argparse.ArgumentParser:
     """One sub-command per job, whose options are the job's keyword arguments."""
-    parser = argparse.ArgumentParser(prog="tallyhouse", description="Run one job of the retail warehouse.")
+    parser = argparse.ArgumentParser(prog="tallyhouse", description="Run one job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(packages).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--data-dir", required=True, help="the folder of the raw feeds")
@@ -42,12 +42,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, packages: Sequence[str] = WAREHOUSE_PACKAGES) -> None:
     """Run a job. A report that writes no tables of its own is published under its name if there is a warehouse."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(packages).parse_args(arguments))
     name, data_dir, out_dir, shown = (options.pop(key) for key in ("job", "data_dir", "out_dir", "show"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    spark, job = build_session(), all_jobs()[name]
+    spark, job = build_session(), all_jobs(packages)[name]
     if "out_dir" in inspect.signature(job).parameters:
         result = job(spark, data_dir, out_dir, **options)
     else:

@@ -1,25 +1,25 @@
-"""Finding the jobs: the public functions of the package whose first arguments are `spark` and `data_dir`."""
+"""Finding the warehouse's jobs: the public functions whose first arguments are `spark` and `data_dir`."""
 
 from __future__ import annotations
 
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
-import tallyhouse
+_WITH_JOBS = "crm customers finance ingest labels metrics plans products quality reports star streaming workbooks"
+WAREHOUSE_PACKAGES = tuple(f"tallyhouse.{name}" for name in _WITH_JOBS.split())
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name, grouped by the module that defines it."""
+def all_jobs(packages: Iterable[str] = WAREHOUSE_PACKAGES) -> dict[str, Callable[..., DataFrame]]:
+    """Every job of the packages by name, grouped by the module that defines it."""
     found = {}
-    for module_info in pkgutil.walk_packages(tallyhouse.__path__, "tallyhouse."):
-        if module_info.name.endswith("__main__"):
-            continue
-        for name, function in vars(importlib.import_module(module_info.name)).items():
-            is_public = inspect.isfunction(function) and function.__module__ == module_info.name and name[0] != "_"
-            if is_public and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                found[name] = function
+    for package in packages:
+        for module_info in pkgutil.iter_modules(importlib.import_module(package).__path__, f"{package}."):
+            for name, function in vars(importlib.import_module(module_info.name)).items():
+                is_public = inspect.isfunction(function) and function.__module__ == module_info.name and name[0] != "_"
+                if is_public and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+                    found[name] = function
     return found

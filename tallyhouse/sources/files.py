@@ -18,6 +18,11 @@ class Folder:
     def _at(self, name: str):
         return self._new_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which means the same on every machine."""
+        return self._files.makeQualified(self._new_path(self.path)).toUri().toASCIIString()
+
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
@@ -43,11 +48,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. An existing file is an error and stays as it is."""
         draft, target = self._at(f"{name}.{uuid4().hex}.draft"), self._at(name)
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):

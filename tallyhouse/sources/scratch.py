@@ -35,8 +35,8 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder.path
 
 
-def _through_parquet(df: DataFrame, folder: str) -> DataFrame:
-    df.write.parquet(f"{folder}/rows")
+def _through_parquet(df: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
+    df.write.parquet(f"{folder}/rows", compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
 
 
@@ -54,10 +54,10 @@ def stage_all(*frames: DataFrame) -> list[DataFrame]:
 
 
 @contextmanager
-def staged(df: DataFrame) -> Iterator[DataFrame]:
+def staged(df: DataFrame, compression: str | None = None) -> Iterator[DataFrame]:
     """Like `stage`, but the copy is gone after the block, so that a long-running stream piles nothing up."""
     folder = OwnFolder(df.sparkSession, shared_folder(df.sparkSession))
     try:
-        yield _through_parquet(df, folder.path)
+        yield _through_parquet(df, folder.path, compression)
     finally:
         folder.remove()
