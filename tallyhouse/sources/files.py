@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto an existing file, but a local disk does not, so threads take turns.
+_RENAMING = Lock()
+
 
 class Folder:
     """A folder on a Hadoop file system. Names are relative to it."""
@@ -29,10 +33,6 @@ class Folder:
     def is_file(self, name: str) -> bool:
         return self._files.getFileStatus(self._at(name)).isFile()
 
-    def size(self, name: str) -> int:
-        """The bytes stored under a name."""
-        return self._files.getContentSummary(self._at(name)).getLength()
-
     def matching(self, pattern: str, last: int | None = None) -> list[str]:
         """The sorted names that match a glob, or only the last few of them."""
         found = self._files.globStatus(self._at(pattern)) or []
@@ -58,8 +58,9 @@ class Folder:
             stream.write(content)
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name} was written by another run")
+        with _RENAMING:
+            if self._files.exists(target) or not self._files.rename(draft, target):
+                raise FileExistsError(f"{self.path}/{name} was written by another run")
 
 
 class OwnFolder(Folder):

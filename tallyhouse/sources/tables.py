@@ -2,36 +2,33 @@
 
 A write puts its files in a new folder and then adds a small numbered commit file that lists the folders of that
 version. Readers follow the newest commit, so they never see half a write, and a stopped run leaves the table as it
-was. A job's cursor is stored in the same commit and therefore cannot get ahead of the data. Nothing is overwritten
-or removed. A table has one writer at a time.
+was. Rows change only by replacing the partitions that hold them. Nothing is overwritten or removed.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Sequence
-from functools import partial, reduce
-from typing import Any
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Sequence
+from contextlib import suppress
+from functools import partial
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import having, stack, within_range_of, without
+from tallyhouse.operators.joins import having, stack, without
 from tallyhouse.operators.picking import first_per_key
 from tallyhouse.session import together
 
 from .files import Folder
 from .scratch import scratch_folder, staged
 
-# Each upsert adds a folder of changes that readers lay over the table. Beyond this many, the newer ones are merged,
-# or the whole table is rewritten if they have reached this share of its size.
-MOST_CHANGE_FOLDERS = 4
-REWRITE_AT_SHARE = 0.25
+# Into how many partitions a table with keys is cut when it is written whole; by default, one per core.
+KEY_GROUPS_SETTING = "spark.tallyhouse.keyGroups"
 
-
-def _overlay(older: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return stack(without(older, newer, keys), newer)
+Check = Callable[[DataFrame], None] | None
 
 
 class Commits:
@@ -40,21 +37,53 @@ class Commits:
     def __init__(self, folder: Folder):
         self._folder = folder
 
+    def _is_free(self, version: int) -> bool:
+        return not self._folder.exists(f"_commits/{version:012d}.json")
+
     @property
     def version(self) -> int:
-        newest = self._folder.matching("_commits/*.json", last=1)
-        return int(newest[0].removeprefix("_commits/").removesuffix(".json")) if newest else 0
+        """The newest number. There are no gaps, so it is found by bisection and the folder is never listed."""
+        beyond = 1
+        while not self._is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=self._is_free) - 1
 
     def read(self, version: int | None = None) -> dict[str, Any]:
         version = self.version if version is None else version
         return json.loads(self._folder.read_text(f"_commits/{version:012d}.json")) if version else {}
 
-    def add(self, record: dict[str, Any]) -> None:
-        self._folder.create_text(f"_commits/{self.version + 1:012d}.json", json.dumps(record))
+    def add(self, record: dict[str, Any], after: int | None = None) -> None:
+        """Add the next record. If another has come after the version `after`, this raises `FileExistsError`."""
+        version = (self.version if after is None else after) + 1
+        self._folder.create_text(f"_commits/{version:012d}.json", json.dumps(record))
+
+
+class _Version(NamedTuple):
+    number: int
+    keys: list[str]
+    key_groups: int
+    partition_by: list[str]
+    schema: dict[str, Any]
+    folders: list[str]
+    state: dict[str, Any]
+
+    @property
+    def partition_columns(self) -> list[str]:
+        return [*self.partition_by, "key_group"] if self.keys else self.partition_by
+
+    @property
+    def key_group(self) -> str:
+        """Keys that differ only in their last four digits share a group, so a batch of new ids touches few."""
+        stems = ", ".join(f"regexp_replace(string({key}), '[0-9]{{1,4}}$', '')" for key in self.keys)
+        return f"pmod(xxhash64({stems}), {self.key_groups}) AS key_group"
 
 
 class Table:
-    """One output table. Keyword arguments of a write are stored with it and come back as `state`."""
+    """One output table. Keyword arguments of a write are stored with it and come back as `state`.
+
+    A table with `keys` is also partitioned by a value derived from them, so that a small batch reads and writes only
+    its own partitions. A write that another run has overtaken fails, except for `append`, which joins in after it.
+    """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), partition_by: Sequence[str] = ()):
         self.spark = spark
@@ -69,7 +98,7 @@ class Table:
 
     @property
     def exists(self) -> bool:
-        return bool(self._commits.read())
+        return self.version > 0
 
     @property
     def state(self) -> dict[str, Any]:
@@ -77,141 +106,126 @@ class Table:
 
     def read(self, like: DataFrame | None = None, version: int | None = None) -> DataFrame:
         """The rows of the newest or a given version. A table not yet written is empty, with the columns of `like`."""
-        commit = self._commits.read(version)
-        if not commit:
-            if like is None:
-                raise FileNotFoundError(f"nothing has been written to {self._folder.path}")
-            return like.limit(0)
-        schema = StructType.fromJson(commit["schema"])
-        rows = self._scan(schema, commit["folders"])
-        if not commit["changes"]:
-            return rows
-        changes = self._combined(commit, commit["changes"])
-        return _overlay(rows, changes, commit["keys"]).where("_removed IS NULL").drop("_removed")
-
-    def read_keys_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that have the key of one of these rows. Files outside their range of keys are skipped."""
-        return having(within_range_of(self.read(), rows, self.keys[0]), rows, self.keys)
-
-    def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None, **state: Any) -> DataFrame:
+        stored = self._stored(version)
+        if stored.number:
+            return self._scan(stored, stored.folders)
+        if like is None:
+            raise FileNotFoundError(f"nothing has been written to {self._folder.path}")
+        return like.limit(0)
+
+    def read_keys_of(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """The stored rows that have the key of one of these rows; none, with their columns, if nothing is stored."""
+        stored = self._stored(version)
+        if not stored.number:
+            return rows.limit(0)
+        return having(self._scan(stored, self._split(stored, rows)[0]), rows, self.keys)
+
+    def replace(self, rows: DataFrame, check: Check = None, **state: Any) -> DataFrame:
         """Make these rows the whole table and return them as written. If `check` raises, nothing changes."""
-        folder = self._write(rows)
-        written = self._scan(rows.schema, [folder])
-        if check:
-            check(written)
-        self._commit(rows.schema, [folder], state)
-        return written
-
-    def append(self, rows: DataFrame, **state: Any) -> None:
-        """Add rows. A column that is new is null on the older rows."""
-        self._commit(self._widened(rows), [*self._plain_folders(), self._write(rows)], state)
+        stored = self._stored()
+        layout = {"keys": self.keys or stored.keys, "partition_by": self.partition_by or stored.partition_by}
+        emptied = self._stored(0)._replace(number=stored.number, state=stored.state, **layout)
+        return self._commit(emptied, rows, [self._write(emptied, rows)], [], state, check)
+
+    def append(self, rows: DataFrame, **state: Any) -> DataFrame:
+        """Add rows and return the whole table. A column that is new is null on the older rows."""
+        written = [self._write(self._stored(), rows)]
+        while True:
+            stored = self._stored()
+            with suppress(FileExistsError):
+                return self._commit(stored, rows, written, stored.folders, state)
+
+    def replace_partitions(
+        self, rows: DataFrame, emptied: Collection[str] = (), check: Check = None, **state: Any
+    ) -> DataFrame:
+        """Replace the partitions that these rows fall in, and any `emptied` ones like `month=5`; return the table."""
+        stored = self._stored()
+        written = self._partitions(stored, [self._write(stored, rows)])
+        touched = {*emptied, *(folder.partition("/")[2] for folder in written)}
+        kept = [leaf for leaf in self._partitions(stored, stored.folders) if leaf.partition("/")[2] not in touched]
+        return self._commit(stored, rows, written, kept, state, check)
 
     def insert_new(self, rows: DataFrame, **state: Any) -> DataFrame:
         """Add the rows whose key is not stored yet, so that the first write wins, and return the whole table."""
-        if not self.exists:
+        stored = self._stored()
+        if not stored.number:
             return self.replace(rows, **state)
         with staged(rows) as candidates:
-            stored = within_range_of(self.read(), candidates, self.keys[0])
-            self.append(without(candidates, stored, self.keys), **state)
-        return self.read()
-
-    def replace_partitions(self, rows: DataFrame, **state: Any) -> DataFrame:
-        """Replace the partitions that these rows fall in, keep the others, and return the whole table."""
-        written = self._partitions(self._write(rows))
-        touched = {folder.partition("/")[2] for folder in written}
-        stored = [leaf for folder in self._plain_folders() for leaf in self._partitions(folder)]
-        kept = [folder for folder in stored if folder.partition("/")[2] not in touched]
-        self._commit(self._widened(rows), kept + written, state)
-        return self.read()
-
-    def upsert(self, rows: DataFrame, touched: DataFrame | None = None, **state: Any) -> None:
+            new = without(candidates, self._scan(stored, self._split(stored, candidates)[0]), self.keys)
+            written = self._partitions(stored, [self._write(stored, new)])
+            return self._commit(stored, new, written, stored.folders, state)
+
+    def upsert(self, rows: DataFrame, touched: DataFrame | None = None, **state: Any) -> DataFrame:
         """Replace all stored rows of the keys in `rows`, or of the wider set `touched`, some of which may vanish."""
         if not self.exists:
-            self.replace(rows, **state)
-        elif touched is None:
-            self._add_changes(rows, state)
-        else:
-            removals = touched.selectExpr(*self.keys, "true AS _removed").distinct()
-            self._add_changes(stack(rows, removals), state)
+            return self.replace(rows, **state)
+        with staged((rows if touched is None else touched).select(*self.keys).distinct()) as keys:
+            return self._rewrite(keys, lambda old: stack(without(old, keys, self.keys), rows), state)
 
-    def merge_first(self, rows: DataFrame, order: Sequence[str], **state: Any) -> None:
-        """Keep, per key, the row that comes first in `order` among the stored and the new ones.
+    def merge_first(self, rows: DataFrame, order: Sequence[str], per: Sequence[str] = (), **state: Any) -> DataFrame:
+        """Keep, per key and any `per` columns, the row that comes first in `order` among the stored and the new ones.
 
         The outcome is the same however rows are split into calls and however often a call is repeated.
         """
-        newcomers = first_per_key(rows, self.keys, order)
+        firsts = partial(first_per_key, keys=[*self.keys, *per], order=order)
         if not self.exists:
-            self.replace(newcomers, **state)
-            return
-        with staged(newcomers) as newcomers:
-            contenders = stack(self.read_keys_of(newcomers), newcomers)
-            self._add_changes(first_per_key(contenders, self.keys, order), state)
-
-    def compact(self) -> None:
-        """Rewrite the table as one folder, which speeds up readers after many small writes."""
-        self.replace(self.read())
-
-    def restore(self, version: int) -> None:
-        """Make an earlier version the newest again."""
-        if version != self.version:
-            self._commits.add(self._commits.read(version))
-
-    def unused_folders(self, kept_versions: Iterable[int]) -> list[str]:
-        """The folders that none of these versions needs, for the storage's own clean-up while no job is writing."""
-        commits = [self._commits.read(version) for version in kept_versions]
-        used = {name.partition("/")[0] for c in commits if c for name in c["folders"] + c["changes"]}
-        return [f"{self._folder.path}/{name}" for name in self._folder.matching("write_id=*") if name not in used]
-
-    def _add_changes(self, changes: DataFrame, state: dict[str, Any]) -> None:
-        """Write the changes beside the table, so that the cost follows the size of the change, not of the table."""
-        commit, schema = self._commits.read(), self._widened(changes.drop("_removed"))
-        self._commit(schema, commit["folders"], state, [*commit["changes"], self._write(changes)])
-        if len(commit["changes"]) >= MOST_CHANGE_FOLDERS:
-            self._merge_changes()
-
-    def _merge_changes(self) -> None:
-        """An old folder that is larger than all newer ones together is left alone, so no row is rewritten often."""
-        commit = self._commits.read()
-        changes, sizes = commit["changes"], [self._folder.size(folder) for folder in commit["changes"]]
-        if sum(sizes) > REWRITE_AT_SHARE * sum(map(self._folder.size, commit["folders"])):
-            self.compact()
-            return
-        kept = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(sizes) - 2)
-        merged = self._write(self._combined(commit, changes[kept:]))
-        self._commits.add({**commit, "changes": [*changes[:kept], merged]})
-
-    def _write(self, rows: DataFrame) -> str:
-        folder = f"write_id=w{uuid4().hex}"
-        if self.partition_by:
+            return self.replace(firsts(rows), **state)
+        with staged(firsts(rows)) as newcomers:
+            return self._rewrite(newcomers, lambda old: firsts(stack(old, newcomers)), state)
+
+    def _stored(self, version: int | None = None) -> _Version:
+        if record := self._commits.read(version):
+            return _Version(**record)
+        groups = int(self.spark.conf.get(KEY_GROUPS_SETTING, None) or self.spark.sparkContext.defaultParallelism)
+        return _Version(0, self.keys, groups, self.partition_by, StructType().jsonValue(), [], {})
+
+    def _partitions(self, stored: _Version, folders: list[str]) -> list[str]:
+        levels = "/*=*" * len(stored.partition_columns)
+        return [leaf for name in folders for leaf in ([name] if "/" in name else self._folder.matching(name + levels))]
+
+    def _split(self, stored: _Version, rows: DataFrame) -> tuple[list[str], list[str]]:
+        """The stored partitions that can hold the keys of these rows, and the others."""
+        if not self.keys or stored.keys != self.keys:
+            raise ValueError(f"{self._folder.path} is stored by the keys {stored.keys}, not {self.keys}")
+        groups = {f"key_group={group}" for (group,) in rows.selectExpr(stored.key_group).distinct().collect()}
+        touched, others = [], []
+        for folder in self._partitions(stored, stored.folders):
+            (touched if folder.rpartition("/")[2] in groups else others).append(folder)
+        return touched, others
+
+    def _rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], state: dict[str, Any]) -> DataFrame:
+        stored = self._stored()
+        touched, kept = self._split(stored, keys)
+        rows = change(self._scan(stored, touched))
+        return self._commit(stored, rows, [self._write(stored, rows)], kept, state)
+
+    def _write(self, stored: _Version, rows: DataFrame) -> str:
+        folder, columns = f"write_id=w{uuid4().hex}", stored.partition_columns
+        if stored.keys:
+            rows = rows.selectExpr("*", stored.key_group)
+        if columns:
             # Rebalancing gives each partition few files, yet splits one that is too large for a task.
-            rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self._folder.path}/{folder}")
+            rows = rows.hint("rebalance", *columns).sortWithinPartitions(*columns, *stored.keys)
+        rows.write.partitionBy(*columns).parquet(f"{self._folder.path}/{folder}")
         return folder
 
-    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
+    def _scan(self, stored: _Version, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(stored.schema)
         reader = self.spark.read.schema(schema).option("basePath", self._folder.path)
-        return reader.parquet(*(f"{self._folder.path}/{folder}" for folder in folders)).select(*schema.names)
-
-    def _combined(self, commit: dict[str, Any], changes: list[str]) -> DataFrame:
-        schema = StructType.fromJson(commit["schema"]).add("_removed", "boolean")
-        return reduce(partial(_overlay, keys=commit["keys"]), (self._scan(schema, [folder]) for folder in changes))
-
-    def _commit(self, schema: StructType, folders: list[str], state: dict, changes: Sequence[str] = ()) -> None:
-        layout = {"schema": schema.jsonValue(), "keys": self.keys, "folders": folders, "changes": changes}
-        self._commits.add({**layout, "state": {**self.state, **state}})
-
-    def _plain_folders(self) -> list[str]:
-        if self._commits.read().get("changes"):
-            self.compact()
-        return self._commits.read().get("folders", [])
-
-    def _partitions(self, folder: str) -> list[str]:
-        return [folder] if "/" in folder else self._folder.matching(folder + "/*=*" * len(self.partition_by))
-
-    def _widened(self, rows: DataFrame) -> StructType:
-        commit = self._commits.read()
-        stored = StructType.fromJson(commit["schema"]) if commit else StructType()
-        return StructType([*stored, *(field for field in rows.schema if field.name not in stored.names)])
+        rows = reader.parquet(*(f"{self._folder.path}/{folder}" for folder in folders))
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+
+    def _commit(
+        self, before: _Version, rows: DataFrame, written: list[str], kept: list[str], state: dict, check: Check = None
+    ) -> DataFrame:
+        known = StructType.fromJson(before.schema)
+        schema = StructType([*known, *(field for field in rows.schema if field.name not in known.names)]).jsonValue()
+        state = before.state | state
+        after = before._replace(number=before.number + 1, schema=schema, folders=kept + written, state=state)
+        if check:
+            check(self._scan(after, written))
+        self._commits.add(after._asdict(), after=before.number)
+        return self._scan(after, after.folders)
 
 
 class Warehouse:
@@ -227,7 +241,7 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
-    def publish(self, name: str, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame, check: Check = None) -> DataFrame:
         """Replace a table and return its rows as written."""
         return self.table(name).replace(rows, check)
 

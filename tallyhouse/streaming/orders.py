@@ -14,7 +14,6 @@ from tallyhouse.operators.joins import stack
 from tallyhouse.operators.picking import first_per_key
 from tallyhouse.reports.sales import intraday_sales, orders_by_weekday_and_hour
 from tallyhouse.sources.feeds import Feeds
-from tallyhouse.sources.scratch import staged
 from tallyhouse.sources.tables import Table, Warehouse
 from tallyhouse.star.statuses import ORDER_STATES
 
@@ -62,23 +61,19 @@ def _summed(effects: DataFrame) -> DataFrame:
 def apply_to_hourly_totals(versions: DataFrame, orders: Table, totals: Table) -> None:
     """Take back what the touched orders had added to the totals, and add what they amount to now.
 
-    The totals remember which version of the order table they reflect. If a batch stopped between the two writes,
-    the order table is first set back to that version, so nothing is ever counted twice or lost.
+    The totals remember which version of the order table they reflect, and what is taken back is read from that one.
+    So a batch that comes again after a stop is neither counted twice nor lost.
     """
     facts = with_measures(versions).select(
         *cols(*VERSION_COLUMNS, "order_id", "source_code", "net", "is_active"),
         *cols(sale_date="order_date", sale_hour=local_hour("created_on")),
     )
-    orders.restore(totals.state.get("orders_version", 0))
-    if not totals.exists:
-        orders.merge_first(facts, NEWEST_VERSION)
-        totals.replace(_summed(_hourly_effect(orders.read(), 1)), orders_version=orders.version)
-        return
-    with staged(stack(orders.read_keys_of(facts).selectExpr("*", "true AS was_counted"), facts)) as contenders:
-        winners = first_per_key(contenders.drop("was_counted"), ["order_id"], NEWEST_VERSION)
-        orders.upsert(winners)
-        effects = _hourly_effect(contenders.where("was_counted"), -1), _hourly_effect(winners, 1)
-        totals.replace(_summed(stack(totals.read(), *effects)), orders_version=orders.version)
+    merged = orders.merge_first(facts, NEWEST_VERSION)
+    effects = [_hourly_effect(merged, 1)]
+    if totals.exists:
+        counted = orders.read_keys_of(facts, version=totals.state["orders_version"])
+        effects = [totals.read(), _hourly_effect(counted, -1), _hourly_effect(orders.read_keys_of(facts), 1)]
+    totals.replace(_summed(stack(*effects)), orders_version=orders.version)
 
 
 def hourly_sales_stream(

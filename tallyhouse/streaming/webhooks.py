@@ -131,7 +131,9 @@ def _refresh_orders(routed: DataFrame, warehouse: Warehouse, batch_id: int) -> N
             received_through="max(event_at)",
         )
     )
-    warehouse.table("live_order_runs").append(run, orders_version=orders.version, lines_version=lines.version)
+    runs = warehouse.table("live_order_runs")
+    earlier = runs.read(like=run).where(f"batch_id <> {batch_id}")
+    runs.replace(stack(earlier, run).coalesce(1), orders_version=orders.version, lines_version=lines.version)
 
 
 def realtime_order_refresh(
