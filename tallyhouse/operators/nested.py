@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.expressions import literal, record
 
-_END_MARK = "end of the delivered text"
+# Drawn anew in every process, so that no sender can forge it.
+_END_MARK = uuid4().hex
 
 
 def computed_once(df: DataFrame, **expressions: str) -> DataFrame:
@@ -17,10 +20,11 @@ def computed_once(df: DataFrame, **expressions: str) -> DataFrame:
 def parse_object(df: DataFrame, text: str, fields: str, name: str = "doc") -> DataFrame:
     """Add the struct of the given fields of a JSON text; it is null unless the text is one whole JSON object.
 
-    A field of another shape than declared is null and leaves its neighbours intact. An object that repeats a key is
-    ambiguous and counts as unreadable. The parser ignores whatever follows the first value, so the text is parsed
-    as the first element of an array, and an end mark has to be the second.
+    A field of another shape than declared is null and leaves its neighbours intact. Of a repeated key the last value
+    counts, which takes a setting of the session. The parser ignores whatever follows the first value, so the text is
+    parsed as the first element of an array, and an end mark has to be the second.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = computed_once(df, _json=f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))""")
     is_whole = f"try_variant_get(_json, '$[1]', 'STRING') = '{_END_MARK}'"
     typed = f"try_variant_get(_json, '$[0]', {literal(f'STRUCT<{fields}>')})"
