@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 Value = str | bool | int | float | Decimal | date | datetime | None
 
+ENTRIES_PER_MAP = 24
 UP_TO_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 BEFORE_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -96,9 +98,17 @@ def all_labels(labels: Mapping[str, str]) -> str:
 
 
 def mapped(expression: str, mapping: Mapping[Value, Value], value_type: str = "STRING") -> str:
-    """Look a value up in a short settings list without a join; null when it is not listed."""
-    entries = ", ".join(f"{literal(key)}, {literal(value)}" for key, value in mapping.items())
-    found = f"try_element_at(map({entries}), {expression})" if entries else "NULL"
+    """Look a text or whole number up in a settings list without a join; null when it is not listed.
+
+    Spark searches a map entry by entry, so a long list is dealt by checksum into an array of short maps.
+    """
+    buckets: list[list[str]] = [[] for _ in range(len(mapping) // ENTRIES_PER_MAP + 1)]
+    for key, value in mapping.items():
+        buckets[zlib.crc32(str(key).encode()) % len(buckets)].append(f"{literal(key)}, {literal(value)}")
+    maps = ", ".join(f"map({', '.join(entries)})" if entries else "NULL" for entries in buckets)
+    if len(buckets) > 1:
+        maps = f"array({maps})[int(crc32(string({expression})) % {len(buckets)})]"
+    found = f"try_element_at({maps}, {expression})" if mapping else "NULL"
     return f"CAST({found} AS {value_type})"
 
 

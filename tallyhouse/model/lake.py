@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from copy import copy
 from datetime import datetime
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import month_of
 from tallyhouse.functions.expressions import cols, holds, literal, one_of
+from tallyhouse.operators.joins import having
 from tallyhouse.operators.picking import first_per_key
 from tallyhouse.periods import Period
 from tallyhouse.sources.feeds import Feeds
+from tallyhouse.sources.scratch import stage_all
 from tallyhouse.sources.settings import Settings
 from tallyhouse.sources.tables import Table
 
@@ -20,6 +24,7 @@ from .catalogue import current_catalogue
 from .customers import current_customers
 from .entities import current_returns
 from .orders import (
+    HEADER_COLUMNS,
     current_orders,
     current_orders_in,
     is_placed_in,
@@ -54,37 +59,71 @@ class Lake:
     def __init__(self, spark: SparkSession, data_dir: str, **list_fields: Collection[str]):
         self.spark = spark
         self.feeds = Feeds(spark, data_dir)
-        self._data_dir = data_dir
         self._list_fields = list_fields
         self._loaded_before: datetime | None = None
+        self._raw: dict[str, DataFrame] = {}
+        self._given: dict[str, DataFrame] = {}
 
     def raw(self, feed: str) -> DataFrame:
-        """Every delivered row of a feed."""
-        rows = self.feeds.read(feed, **self._list_fields)
+        """Every row that a feed had delivered when it was first asked for, so that all steps of a job see the same."""
+        if feed not in self._raw:
+            self._raw.setdefault(feed, self.feeds.read(feed, **self._list_fields))
+        rows = self._raw[feed]
         if self._loaded_before and "loaded_at" in rows.columns:
             return rows.where(f"loaded_at < {literal(self._loaded_before)}")
         return rows
 
-    def as_loaded_before(self, instant: datetime | None) -> Lake:
-        """The lake as it stood at an earlier instant."""
-        lake = Lake(self.spark, self._data_dir, **self._list_fields)
-        lake.feeds, lake._loaded_before = self.feeds, instant
+    def _changed(self, **attributes: Any) -> Lake:
+        """A copy with other attributes, which derives its views anew."""
+        lake = copy(self)
+        own = {name: value for name, value in vars(self).items() if not hasattr(Lake, name)}
+        lake.__dict__ = own | self._given | attributes
         return lake
 
-    def with_current(self, orders: DataFrame, customers: DataFrame | None = None) -> Lake:
-        """The same lake with other current orders and customers, such as staged copies that are read many times."""
-        lake = self.as_loaded_before(self._loaded_before)
-        lake.orders = orders
-        if customers is not None:
-            lake.customers = customers
-        return lake
+    def as_loaded_before(self, instant: datetime) -> Lake:
+        """The lake as it stood at an earlier instant."""
+        return self._changed(_loaded_before=instant)
+
+    def with_feeds(self, **feeds: DataFrame) -> Lake:
+        """The same lake with other rows for some feeds."""
+        return self._changed(_raw=self._raw | feeds)
+
+    def with_current(self, **views: DataFrame) -> Lake:
+        """The same lake with other rows for some of its views, such as `orders` or `customers`."""
+        return self._changed(_given=self._given | views, **views)
+
+    def with_staged(self, **views: DataFrame) -> Lake:
+        """Like `with_current`, with the rows worked out once for a job that reads them many times."""
+        return self.with_current(**dict(zip(views, stage_all(*views.values()))))
+
+    def with_orders_at_hand(self, *columns: str) -> Lake:
+        """The same lake, sorting the order log at most once. Orders may lose all but their header and these columns."""
+        if self._has_current_orders:
+            return self
+        wanted = (name for name in self.orders.columns if name in (*HEADER_COLUMNS, *columns))
+        return self.with_staged(orders=self.orders.selectExpr(*wanted))
 
     def placed_in(self, period: Period) -> Lake:
         """The same lake with only the orders dated in a period, found without working through the whole log."""
-        if self._maintained_orders:
+        if self._has_current_orders:
             return self.with_current(orders=self.orders.where(is_placed_in(period)))
         return self.with_current(orders=current_orders_in(self.raw("order_versions"), period))
 
+    def about_codes_of(self, orders: DataFrame) -> Lake:
+        """The same lake with only the orders, moves, invoice lines and payouts that have one of these orders' codes."""
+        coded = orders.where("order_code IS NOT NULL")
+        return self.with_feeds(
+            invoice_lines=having(self.raw("invoice_lines"), coded, {"voucher_no": "order_code"}),
+            payout_rows=having(self.raw("payout_rows"), coded, "order_code"),
+        ).with_current(
+            orders=having(self.orders, coded, "order_code"),
+            moves=having(self.moves, coded, {"document_code": "order_code"}),
+        )
+
+    @property
+    def _has_current_orders(self) -> bool:
+        return "orders" in self._given or bool(self._maintained_orders)
+
     @property
     def _maintained_orders(self) -> str | None:
         return None if self._loaded_before else self.spark.conf.get(CURRENT_ORDERS_SETTING, None)

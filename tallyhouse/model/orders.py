@@ -32,6 +32,10 @@ MEASURES = {
     "is_active": "coalesce(status NOT IN ('cancelled', 'draft'), true)",
     "is_purchase": "is_active AND created_on IS NOT NULL AND customer_id IS NOT NULL",
 }
+HEADER_COLUMNS = (
+    "order_id", "order_code", "customer_id", "created_on", "status", "source_code", "branch_code",
+    "total", "total_discount", *MEASURES,
+)
 
 
 def with_measures(orders: DataFrame) -> DataFrame:

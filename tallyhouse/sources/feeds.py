@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, StructType
 from .constants import empty_table
 from .files import Folder
 from .schemas import FEEDS, REQUIRED_FEEDS
+from .seeds import config_rows_from_seeds
 from .settings import Settings
 
 
@@ -25,6 +26,10 @@ class Feeds:
 
     @cached_property
     def settings(self) -> Settings:
+        """The `config_rows` feed, or without one the CSV files in the folders `seeds` and `seeds/default`."""
+        if self._folder.exists("seeds") and not self.has("config_rows"):
+            seeds = f"{self._folder.path}/seeds"
+            return Settings(config_rows_from_seeds(self.spark, [seeds, f"{seeds}/default"]))
         return Settings(self.read("config_rows"))
 
     def has(self, name: str) -> bool:

@@ -81,6 +81,9 @@ FEEDS = {
         created_at TIMESTAMP, updated_at TIMESTAMP, status STRING, origin STRING, channel STRING, outcome STRING,
         duration_s INT, task_id BIGINT, order_ref STRING, priority INT, due_at TIMESTAMP, completed_at TIMESTAMP,
         action_types ARRAY<STRING>, tag STRING, into_customer_id BIGINT, body STRING""",
+    "scoped_targets": """
+        target_id BIGINT, cycle_start DATE, cycle_end DATE, metric STRING, branch STRING, staff STRING, sku STRING,
+        team STRING, channel STRING, target_value BIGINT""",
     "config_rows": "config_no BIGINT, "
     + ", ".join(f"{section} STRUCT<{fields}>" for section, fields in SETTING_SECTIONS.items()),
 }

@@ -6,7 +6,11 @@ of their number, and become constants in the plan, so that applying them to a fa
 
 from __future__ import annotations
 
+import hashlib
+from functools import cached_property
+
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from tallyhouse.periods import Period
 
@@ -47,6 +51,16 @@ class Settings:
         rows = ({"config_no": row.config_no, **row[section].asDict()} for row in self._rows if row[section] is not None)
         return small_table(self.spark, rows, f"config_no BIGINT, {SETTING_SECTIONS[section]}")
 
+    def lookup_table(self, section: str, key: str) -> DataFrame:
+        """A section with one row per key, marked for broadcasting, which the check of their number allows."""
+        rows = (row.asDict() for row in _first_by(self.rows(section), key).values())
+        return F.broadcast(small_table(self.spark, rows, SETTING_SECTIONS[section]))
+
+    @cached_property
+    def digest(self) -> str:
+        """Changes whenever any setting does."""
+        return hashlib.sha256(repr(self._rows).encode()).hexdigest()[:16]
+
     def mapping(self, list_name: str) -> dict[str, str | None]:
         """One of the named lists, such as `brand` or `cash_line`."""
         entries = _first_by([row for row in self.rows("mapping") if row.list_name == list_name], "from_text")

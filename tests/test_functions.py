@@ -127,3 +127,10 @@ def test_periods():
 )
 def test_reporting_windows_across_a_new_year(name, first, last):
     assert tuple(map(str, reporting_window(name, date(2026, 1, 2)))) == (first, last)
+
+
+@pytest.mark.parametrize("key", ["concat('é', id)", "id"])
+def test_long_lists_are_looked_up_like_short_ones(spark, key):
+    mapping = {n if key == "id" else f"é{n}": n % 7 or None for n in range(2000)}
+    found = spark.range(2001).selectExpr("id", mapped(key, mapping, "INT")).collect()
+    assert dict(found) == {n: n % 7 or None for n in range(2000)} | {2000: None}

@@ -7,11 +7,11 @@ import pytest
 
 from tallyhouse.model.lake import Lake
 from tallyhouse.quality.assertions import DataCheckError, one_row_per
-from tallyhouse.sources import tables
 from tallyhouse.sources.feeds import Feeds
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.scratch import shared_folder, stage, staged
-from tallyhouse.sources.seeds import config_rows_from_seeds
 from tallyhouse.sources.settings import Settings
+from tallyhouse.sources.tables import KEY_GROUPS_SETTING, Commits
 
 from .shop import line, listed, order, tuples
 
@@ -58,15 +58,14 @@ def test_first_write_wins(warehouse, rows):
     assert tuples(table.insert_new(rows("(1, 'x'), (NULL, 'y'), (2, 'z')"))) == [(1, "a"), (2, "z"), (None, "b")]
 
 
-@pytest.mark.parametrize(("most_folders", "rewrite_at"), [(4, 0.25), (1, 100), (1, 0)])
-def test_upserts_replace_whole_keys_and_remove_vanished_ones(warehouse, rows, monkeypatch, most_folders, rewrite_at):
-    monkeypatch.setattr(tables, "MOST_CHANGE_FOLDERS", most_folders)
-    monkeypatch.setattr(tables, "REWRITE_AT_SHARE", rewrite_at)
+@pytest.mark.parametrize("key_groups", ["1", "50"])
+def test_upserts_replace_whole_keys_and_remove_vanished_ones(warehouse, rows, configure, key_groups):
+    configure({KEY_GROUPS_SETTING: key_groups})
     table = warehouse.table("t", keys=["k"], partition_by=["v"])
-    table.upsert(rows("(1, 'a'), (1, 'b'), (2, 'c'), (3, 'd'), (4, 'e')"))
-    table.upsert(rows("(1, 'x')"), touched=rows("(1), (2), (3)", "k"))
-    table.upsert(rows("(3, 'y', true)", "k, v, added"), cursor=3)
-    assert tuples(warehouse.read("t")) == [(1, "x", None), (3, "y", True), (4, "e", None)]
+    table.upsert(rows("('p', 'a'), ('p', 'b'), ('q', 'c'), ('r', 'd'), ('s', 'e')"))
+    table.upsert(rows("('p', 'x')"), touched=rows("('p'), ('q'), ('r')", "k"))
+    table.upsert(rows("('r', 'y', true)", "k, v, added"), cursor=3)
+    assert tuples(warehouse.read("t")) == [("p", "x", None), ("r", "y", True), ("s", "e", None)]
     assert table.state == {"cursor": 3}
 
 
@@ -77,14 +76,35 @@ def test_merging_ignores_order_and_repeats_of_batches(warehouse, rows):
     assert tuples(table.read()) == [(1, 5), (2, 1), (3, 1), (None, 4)]
 
 
-def test_old_versions_can_be_read_restored_and_listed_for_clean_up(warehouse, rows):
+def test_old_versions_can_be_read(warehouse, rows):
     table = warehouse.table("t")
-    for number in (1, 2, 3):
-        table.replace(rows(f"({number}, 'a')"), cursor=number)
-    table.restore(1)
-    assert (tuples(table.read()), table.state) == ([(1, "a")], {"cursor": 1})
-    (unused,) = table.unused_folders(kept_versions=[3, 4])
-    assert tuples(warehouse.spark.read.parquet(unused)) == tuples(table.read(version=2)) == [(2, "a")]
+    for number in (1, 2):
+        table.replace(rows(f"({number}, 'a')"))
+    assert (tuples(table.read(version=1)), tuples(table.read())) == ([(1, "a")], [(2, "a")])
+
+
+def test_the_newest_commit_is_found_without_a_listing(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Folder, "matching")
+    commits = Commits(Folder(spark, tmp_path))
+    for number in range(20):
+        assert commits.version == number
+        commits.add({})
+
+
+def test_overlapping_appends_both_survive_and_other_overtaken_writes_fail(warehouse, rows, monkeypatch):
+    table, rival = (warehouse.table("t", keys=["k"]) for _ in range(2))
+    write = table._write
+
+    def write_and_be_overtaken(*arguments):
+        rival.append(rows(f"({100 + rival.version}, 'rival')"))
+        return write(*arguments)
+
+    monkeypatch.setattr(table, "_write", write_and_be_overtaken)
+    table.append(rows("(1, 'mine')"))
+    for change in (table.upsert, table.insert_new, table.replace):
+        with pytest.raises(FileExistsError, match="another run"):
+            change(rows("(2, 'lost')"))
+    assert tuples(table.read(), "k") == [(1,), (100,), (102,), (103,), (104,)]
 
 
 def test_staged_copies_live_in_the_shared_folder(spark, rows):
@@ -120,27 +140,27 @@ def test_only_the_named_list_fields_are_read(spark, shop):
 
 def test_a_shops_own_seed_files_replace_the_default_ones(spark, tmp_path):
     files = {
-        "own/branch.csv": "config_no,branch_code,branch_name\n2,B1,Later\n1,B1,Quay",
-        "default/branch.csv": "config_no,branch_code,branch_name\n1,B9,Default",
-        "default/sku_alias.csv": "config_no,sku,base_sku,units\n1,BOX,TEA,6",
+        "seeds/branch.csv": "config_no,branch_code,branch_name\n2,B1,Later\n1,B1,Quay",
+        "seeds/default/branch.csv": "config_no,branch_code,branch_name\n1,B9,Default",
+        "seeds/default/sku_alias.csv": "config_no,sku,base_sku,units\n1,BOX,TEA,6",
     }
     for name, text in files.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text(text)
-    settings = Settings(config_rows_from_seeds(spark, [tmp_path / "own", tmp_path / "default"]))
+    settings = Feeds(spark, tmp_path).settings
     assert (settings.branch_names, settings.sku_aliases["BOX"].units, settings.campaigns) == ({"B1": "Quay"}, 6, {})
 
 
-def test_small_upserts_leave_the_table_and_large_earlier_changes_unwritten(spark, warehouse, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MOST_CHANGE_FOLDERS", 2)
+@pytest.mark.parametrize(("key", "batch"), [("md5(string(id))", "id = 7"), ("100 * id", "id BETWEEN 4000 AND 4099")])
+def test_a_small_batch_reads_and_writes_only_its_partition(spark, warehouse, configure, key, batch):
+    configure({KEY_GROUPS_SETTING: "16"})
     table = warehouse.table("t", keys=["k"])
-    for size in (20_000, 1000):
-        table.upsert(spark.range(0, size, 1, 1).selectExpr("int(id) AS k", f"md5(string(id + {size})) AS v"))
-    large_files = set(table.read().inputFiles())
-    for number in range(3):
-        table.upsert(rows(f"({number}, 'small')"))
-    assert large_files < set(table.read().inputFiles())
-    assert tuples(table.read(), "count(*)", "count_if(v = 'small')") == [(20_000, 3)]
+    before = set(table.replace(spark.range(5000).selectExpr(f"{key} AS k", "0 AS v")).inputFiles())
+    changes = spark.range(5000).where(batch).selectExpr(f"{key} AS k", "1 AS v")
+    (read,) = table.read_keys_of(changes).inputFiles()
+    after = set(table.merge_first(changes, ["v DESC"]).inputFiles())
+    assert len(before) > 10 and before - after == {read} and len(after - before) == 1
+    assert tuples(table.read(), "count(*)", "sum(v)") == [(5000, changes.count())]
 
 
 def test_a_cluster_must_name_its_shared_folder():
