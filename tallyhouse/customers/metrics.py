@@ -11,13 +11,14 @@ from tallyhouse.functions.arithmetic import divide_rounded, money_total, ratio
 from tallyhouse.functions.expressions import cols, first_label, literal
 from tallyhouse.model.orders import with_measures
 from tallyhouse.model.versions import NEWEST_VERSION, VERSION_COLUMNS
-from tallyhouse.operators.joins import having, stack
+from tallyhouse.operators.joins import stack, without
 from tallyhouse.operators.picking import first_per_key
 from tallyhouse.periods import DEFAULT_TODAY
+from tallyhouse.session import together
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.scratch import staged
-from tallyhouse.sources.tables import Table, Warehouse
-from tallyhouse.streaming.progress import catch_up_cutoffs, increments
+from tallyhouse.sources.tables import Warehouse
+from tallyhouse.streaming.progress import catch_up_cutoffs, consume, increments
 
 PURCHASE_DATE = "IF(is_purchase, order_date, NULL)"
 HISTORY_AGGREGATES = {
@@ -64,23 +65,34 @@ def with_rhythm(history: DataFrame, today: str) -> DataFrame:
     )
 
 
-def apply_order_changes(versions: DataFrame, orders: Table, history: Table, cursor: int | None) -> None:
+def customer_metrics(history: DataFrame, today: date) -> DataFrame:
+    """The figures that users see of a purchase history."""
+    return with_rhythm(history, literal(today)).select(
+        "customer_id", "first_date", "last_date", "recency_days", "order_count", "lifetime_value",
+        "discount_share", "cancel_rate", "gap_days", "next_date", "purchase_signal",
+    )
+
+
+def apply_order_changes(versions: DataFrame, warehouse: Warehouse) -> None:
     """Merge new order versions, and work out again every customer who owns or owned one of those orders.
 
-    The history remembers which version of the order table it reflects. After an interrupted increment the order
-    table is set back to that version, so the increment starts afresh.
+    The orders are stored twice, by id and by customer, so that neither question needs a scan. The table by id is
+    written last. Until then it still names the earlier owners, so an interrupted increment can simply be repeated.
     """
+    by_id = warehouse.table("customer_metric_orders", keys=["order_id"])
+    by_customer, history = (warehouse.table(name, ["customer_id"]) for name in ("customer_orders", "customer_metrics"))
     kept = ("order_id", "customer_id", "order_date", "status", "is_purchase", "total", "total_discount")
     changes = with_measures(versions).select(*VERSION_COLUMNS, *kept)
-    orders.restore(history.state.get("orders_version", 0))
-    if not history.exists:
-        orders.merge_first(changes, NEWEST_VERSION)
-        history.replace(purchase_history(orders.read()), cursor=cursor, orders_version=orders.version)
-        return
-    with staged(stack(orders.read_keys_of(changes), changes)) as contenders:
-        orders.upsert(first_per_key(contenders, ["order_id"], NEWEST_VERSION))
-        recomputed = purchase_history(having(orders.read(), contenders, "customer_id"))
-        history.upsert(recomputed, touched=contenders, cursor=cursor, orders_version=orders.version)
+    before = by_id.read_keys_of(changes)
+    with staged(first_per_key(stack(before, changes), ["order_id"], NEWEST_VERSION)) as current:
+        touched = stack(before, current).where("customer_id IS NOT NULL")
+        owned = stack(without(by_customer.read_keys_of(touched), current, "order_id"), current)
+        together(
+            versions.sparkSession,
+            lambda: by_customer.upsert(owned.where("customer_id IS NOT NULL"), touched),
+            lambda: history.upsert(purchase_history(owned), touched),
+        )
+        by_id.upsert(current)
 
 
 def customer_metrics_refresh(
@@ -97,13 +109,10 @@ def customer_metrics_refresh(
     derived when the table is read, so it stays right for untouched customers.
     """
     warehouse = Warehouse(spark, out_dir)
-    orders = warehouse.table("customer_metric_orders", keys=["order_id"])
-    history = warehouse.table("customer_metrics", keys=["customer_id"])
-    versions = Feeds(spark, data_dir).read("order_versions")
-    cutoffs = catch_up_cutoffs(today) if cutoffs is None else cutoffs
-    for arrived, cursor in increments(versions, "loaded_at", history.state.get("cursor"), cutoffs):
-        apply_order_changes(arrived, orders, history, cursor)
-    return with_rhythm(history.read(), literal(today)).select(
-        "customer_id", "first_date", "last_date", "recency_days", "order_count", "lifetime_value",
-        "discount_share", "cancel_rate", "gap_days", "next_date", "purchase_signal",
-    )
+
+    def apply_batch(versions: DataFrame, _batch_id: int) -> None:
+        for arrived in increments(versions, "loaded_at", catch_up_cutoffs(today) if cutoffs is None else cutoffs):
+            apply_order_changes(arrived, warehouse)
+
+    consume(Feeds(spark, data_dir), "order_versions", apply_batch, warehouse.progress_folder("customer_metrics"))
+    return customer_metrics(warehouse.read("customer_metrics"), today)

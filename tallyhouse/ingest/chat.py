@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.expressions import cols, holds
+from tallyhouse.functions.dates import seconds_between
+from tallyhouse.functions.expressions import cols, first_label, holds
 from tallyhouse.functions.reading import read_whole
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.nested import parse_object, unnest
+from tallyhouse.operators.picking import first_per_key
 from tallyhouse.sources.feeds import Feeds
+from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.tables import Warehouse
-from tallyhouse.streaming.progress import since
+from tallyhouse.streaming.progress import consume
+
+logger = logging.getLogger(__name__)
 
 _BODY = """
     entry ARRAY<STRUCT<id: STRING, messaging: ARRAY<STRUCT<
@@ -19,11 +26,15 @@ _BODY = """
 _LAST_MILLISECOND_OF_9999 = 253_402_300_799_999
 
 THREAD_KEY = ("page_id", "thread_id")
+RESPONSE_GOAL_SECONDS = 300
 FIRST_DELIVERY = ("msg_id", "entry_no", "event_no")
 
 
 def flatten_messages(webhooks: DataFrame) -> DataFrame:
-    """One row per delivered chat message; read receipts are skipped. The thread is the customer, whoever writes."""
+    """One row per delivered chat message; read receipts are skipped. The thread is the customer, whoever writes.
+
+    A timestamp after the year 9999, which is probably in the wrong unit, gives a null `sent_at`.
+    """
     pages = unnest(parse_object(webhooks, "body", _BODY), "doc.entry", "page", "entry_no")
     events = unnest(pages, "page.messaging", "event", "event_no").select(
         *cols(
@@ -32,14 +43,14 @@ def flatten_messages(webhooks: DataFrame) -> DataFrame:
             is_outbound=holds("event.message.is_echo = 'true' OR event.sender.id = page.id"),
         )
     )
-    return events.where(f"event.message.mid <> '' AND millis BETWEEN 1 AND {_LAST_MILLISECOND_OF_9999}").select(
+    return events.where("event.message.mid <> '' AND millis > 0").select(
         *cols(
             *FIRST_DELIVERY,
             message_id="event.message.mid",
             page_id="page.id",
             thread_id="IF(is_outbound, event.recipient.id, event.sender.id)",
             direction="IF(is_outbound, 'out', 'in')",
-            sent_at="timestamp_millis(millis)",
+            sent_at=f"timestamp_millis(IF(millis <= {_LAST_MILLISECOND_OF_9999}, millis, NULL))",
             text_length="coalesce(length(event.message.text), 0)",
             text="event.message.text",
         )
@@ -52,6 +63,7 @@ def summarize_threads(messages: DataFrame) -> DataFrame:
         *cols(
             thread_messages="count(*)",
             inbound_messages="count_if(direction = 'in')",
+            undated_messages="count_if(sent_at IS NULL)",
             first_sent_at="min(sent_at)",
             last_sent_at="max(sent_at)",
         )
@@ -62,9 +74,33 @@ def chat_message_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Load new chat webhooks into the message and thread tables; a message that comes again adds nothing."""
     warehouse = Warehouse(spark, out_dir)
     table = warehouse.table("chat_messages", keys=["message_id"])
-    webhooks = Feeds(spark, data_dir).read("inbound_messages").where("feed = 'chat_webhook'")
-    arrived, cursor = since(webhooks, "received_at", table.state.get("cursor"))
-    table.merge_first(flatten_messages(arrived), FIRST_DELIVERY, cursor=cursor)
+
+    def merge_batch(batch: DataFrame, _batch_id: int) -> None:
+        table.merge_first(flatten_messages(batch.where("feed = 'chat_webhook'")), FIRST_DELIVERY)
+
+    consume(Feeds(spark, data_dir), "inbound_messages", merge_batch, warehouse.progress_folder("chat_messages"))
     messages = table.read().drop(*FIRST_DELIVERY, "text")
     threads = warehouse.publish("chat_threads", summarize_threads(messages))
+    if undated := threads.selectExpr("sum(undated_messages)").first()[0]:
+        logger.warning("%d chat messages are stored without a time, as theirs lies after the year 9999", undated)
     return lookup(messages, threads.select(*THREAD_KEY, "thread_messages"), THREAD_KEY, nulls_match=True)
+
+
+def first_responses(messages: DataFrame, goal_seconds: int) -> DataFrame:
+    """One row per thread in which the customer wrote. What the shop sent before that is no reply."""
+    timed = messages.dropna(subset=[*THREAD_KEY, "sent_at"])
+    opened = timed.where("direction = 'in'").groupBy(*THREAD_KEY).agg(*cols(first_in_at="min(sent_at)"))
+    first_reply_at = "min(sent_at) FILTER (WHERE direction = 'out' AND sent_at >= first_in_at)"
+    answered = lookup(timed, opened, THREAD_KEY, "inner").groupBy(*THREAD_KEY, "first_in_at")
+    outcomes = {"unanswered": "response_seconds IS NULL", "in_goal": f"response_seconds < {goal_seconds}"}
+    return answered.agg(*cols(first_reply_at=first_reply_at)).select(
+        *cols("*", response_seconds=seconds_between("first_in_at", "first_reply_at")),
+        *cols(outcome=first_label(outcomes, "late")),
+    )
+
+
+def chat_first_response(spark: SparkSession, data_dir: str, *, goal_seconds: int = RESPONSE_GOAL_SECONDS) -> DataFrame:
+    """Measure how long each chat customer waited for a first reply, nights included, against the support goal."""
+    delivered = flatten_messages(Feeds(spark, data_dir).read("inbound_messages").where("feed = 'chat_webhook'"))
+    messages = first_per_key(delivered, ["message_id"], FIRST_DELIVERY).select(*THREAD_KEY, "direction", "sent_at")
+    return first_responses(stage(messages), goal_seconds)

@@ -10,7 +10,7 @@ from tallyhouse.operators.joins import stack
 from tallyhouse.operators.nested import parse_object
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.tables import Warehouse
-from tallyhouse.streaming.progress import since
+from tallyhouse.streaming.progress import consume
 from tallyhouse.streaming.webhooks import route_messages
 
 from .envelopes import as_envelopes, messages_of
@@ -31,12 +31,16 @@ def typed_customers(envelopes: DataFrame) -> DataFrame:
 
 def customer_state_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep one current row per customer from webhooks and pulled pages; the pull repairs what webhooks missed."""
-    table = Warehouse(spark, out_dir).table("live_customers", keys=["customer_id"])
-    messages = Feeds(spark, data_dir).read("inbound_messages").where("lower(entity_type) IN ('customer', 'customers')")
-    arrived, cursor = since(messages, "received_at", table.state.get("cursor"))
-    envelopes = stack(
-        as_envelopes(route_messages(arrived).where("outcome = 'landed'"), "webhook"),
-        as_envelopes(page_records(messages_of(arrived, "pos_page")), "batch_sync"),
-    )
-    table.merge_first(typed_customers(envelopes), NEWEST_ENVELOPE, cursor=cursor)
+    warehouse = Warehouse(spark, out_dir)
+    table = warehouse.table("live_customers", keys=["customer_id"])
+
+    def merge_batch(batch: DataFrame, _batch_id: int) -> None:
+        messages = batch.where("lower(entity_type) IN ('customer', 'customers')")
+        envelopes = stack(
+            as_envelopes(route_messages(messages).where("outcome = 'landed'"), "webhook"),
+            as_envelopes(page_records(messages_of(messages, "pos_page")), "batch_sync"),
+        )
+        table.merge_first(typed_customers(envelopes), NEWEST_ENVELOPE)
+
+    consume(Feeds(spark, data_dir), "inbound_messages", merge_batch, warehouse.progress_folder("live_customers"))
     return table.read()

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.arithmetic import MONEY, ratio
-from tallyhouse.functions.expressions import all_labels, cols, literal, one_of
+from tallyhouse.functions.expressions import all_labels, cols
 from tallyhouse.functions.reading import read_date, read_instant, read_money, read_whole
 from tallyhouse.model.entities import DOCUMENT_DATE, current_entities, entity_versions
 from tallyhouse.model.versions import NEWEST_VERSION, VERSION_COLUMNS
@@ -16,7 +16,7 @@ from tallyhouse.quality.columns import require_columns
 from tallyhouse.session import together
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.tables import Warehouse
-from tallyhouse.streaming.progress import since
+from tallyhouse.streaming.progress import consume
 
 DOCUMENT_TYPES = ("order_return", "purchase_order", "stock_adjustment")
 DOCUMENT_COLUMNS = f"""
@@ -44,24 +44,23 @@ def typed_documents(entity_log: DataFrame) -> DataFrame:
     )
 
 
-def _merge_documents(entity_log: DataFrame, warehouse: Warehouse, entity_type: str) -> DataFrame:
-    table = warehouse.table(f"{entity_type}s", keys=["entity_id"])
-    envelopes = entity_log.where(f"entity_type = {literal(entity_type)}")
-    arrived, cursor = since(envelopes, "loaded_at", table.state.get("cursor"))
-    table.merge_first(typed_documents(arrived), NEWEST_VERSION, cursor=cursor)
-    documents = table.read().drop(*VERSION_COLUMNS)
-    require_columns(documents, DOCUMENT_COLUMNS, entity_type)
-    return documents
-
-
 def entity_state_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge new returns, purchase orders and stock adjustments into one typed current table each.
 
     A bad value becomes null instead of stopping the load, so the values lost that way are counted per column.
     """
-    warehouse, entity_log = Warehouse(spark, out_dir), Feeds(spark, data_dir).read("entity_log")
-    merges = (partial(_merge_documents, entity_log, warehouse, entity_type) for entity_type in DOCUMENT_TYPES)
-    documents = stack(*together(spark, *merges))
+    warehouse = Warehouse(spark, out_dir)
+    tables = {kind: warehouse.table(f"{kind}s", keys=["entity_id"]) for kind in DOCUMENT_TYPES}
+
+    def merge(kind: str, batch: DataFrame) -> None:
+        merged = tables[kind].merge_first(typed_documents(batch.where(f"entity_type = '{kind}'")), NEWEST_VERSION)
+        require_columns(merged.drop(*VERSION_COLUMNS), DOCUMENT_COLUMNS, kind)
+
+    def merge_batch(batch: DataFrame, _batch_id: int) -> None:
+        together(spark, *(partial(merge, kind, batch) for kind in tables))
+
+    consume(Feeds(spark, data_dir), "entity_log", merge_batch, warehouse.progress_folder("documents"))
+    documents = stack(*(table.read() for table in tables.values())).drop(*VERSION_COLUMNS)
     losses = documents.selectExpr("entity_type", "explode(lost_fields) AS field").groupBy("entity_type", "field")
     warehouse.publish("document_lost_values", losses.agg(*cols(lost_values="count(*)")))
     return documents
@@ -87,11 +86,9 @@ def advertising_ratios() -> dict[str, str]:
     }
 
 
-def _merge_insights(entity_log: DataFrame, warehouse: Warehouse) -> DataFrame:
-    table = warehouse.table("ad_insights", keys=["insight_id"])
-    envelopes = entity_log.where(one_of("entity_type", ["ad_insight"]))
-    arrived, cursor = since(envelopes, "loaded_at", table.state.get("cursor"))
-    figures = entity_versions(arrived, ["ad_insight"], ["ad", "day", "spend", "impressions", "clicks"]).select(
+def typed_insights(entity_log: DataFrame) -> DataFrame:
+    """Every statement of an ad's figures for a day."""
+    return entity_versions(entity_log, ["ad_insight"], ["ad", "day", "spend", "impressions", "clicks"]).select(
         *cols(
             *VERSION_COLUMNS,
             "entity_id AS insight_id",
@@ -102,8 +99,6 @@ def _merge_insights(entity_log: DataFrame, warehouse: Warehouse) -> DataFrame:
             click_count=read_whole("clicks"),
         )
     )
-    table.merge_first(figures, NEWEST_VERSION, cursor=cursor)
-    return table.read()
 
 
 def ad_insights_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -111,11 +106,16 @@ def ad_insights_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     The ad platform restates a day for some time after it, so a later statement replaces the stored one.
     """
-    warehouse, entity_log = Warehouse(spark, out_dir), Feeds(spark, data_dir).read("entity_log")
-    insights, ads = together(
+    feeds, warehouse = Feeds(spark, data_dir), Warehouse(spark, out_dir)
+    insights = warehouse.table("ad_insights", keys=["insight_id"])
+
+    def merge_batch(batch: DataFrame, _batch_id: int) -> None:
+        insights.merge_first(typed_insights(batch), NEWEST_VERSION)
+
+    _, ads = together(
         spark,
-        lambda: _merge_insights(entity_log, warehouse),
-        lambda: warehouse.publish("dim_ads", ad_hierarchy(entity_log)),
+        lambda: consume(feeds, "entity_log", merge_batch, warehouse.progress_folder("ad_insights")),
+        lambda: warehouse.publish("dim_ads", ad_hierarchy(feeds.read("entity_log"))),
     )
     described = ("insight_id", "ad", "insight_date", "ad_set", "ad_campaign", "spend", "impressions", "click_count")
-    return lookup(insights, ads, "ad").select(*cols(*described, **advertising_ratios()))
+    return lookup(insights.read(), ads, "ad").select(*cols(*described, **advertising_ratios()))

@@ -10,13 +10,12 @@ from tallyhouse.functions.arithmetic import list_total, ratio, ratio_is
 from tallyhouse.functions.dates import local_date
 from tallyhouse.functions.expressions import cols, elements, holds, record
 from tallyhouse.functions.reading import read_instant, read_money, read_whole
-from tallyhouse.operators.joins import having, lookup, stack, with_scalars
+from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.nested import parse_object, unnest
 from tallyhouse.operators.picking import first_per_key
 from tallyhouse.sources.feeds import Feeds
-from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.tables import Warehouse
-from tallyhouse.streaming.progress import since
+from tallyhouse.streaming.progress import consume
 
 from .envelopes import as_envelopes, envelope_log, messages_of
 
@@ -52,17 +51,22 @@ def batch_pull_landing(
     `full_refresh` ignores the cursors. Either way a record of a page is landed once, so a run that stopped before it
     moved the cursors can simply be repeated.
     """
-    warehouse = Warehouse(spark, out_dir)
+    feeds, warehouse = Feeds(spark, data_dir), Warehouse(spark, out_dir)
     log, cursors = envelope_log(warehouse, "batch_sync"), warehouse.table("batch_sync_cursors")
-    pages = Feeds(spark, data_dir).read("inbound_messages").where("feed = 'pos_page'")
-    arrived, read_through = since(pages, "received_at", None if full_refresh else cursors.state.get("cursor"))
-    records = page_records(messages_of(arrived, "pos_page"))
-    if cursors.exists and not full_refresh:
-        records = lookup(records, cursors.read(), "entity", nulls_match=True)
-        records = records.where("newest_event_at IS NULL OR event_at > newest_event_at")
-    landed = log.insert_new(as_envelopes(records, "batch_sync"))
-    cursors.replace(landed.groupBy("entity").agg(*cols(newest_event_at="max(event_at)")), cursor=read_through)
-    return landed.select("msg_id", "record_no", "entity", "entity_id", "event_at", "event_month", "payload_hash")
+
+    def land_batch(batch: DataFrame, _batch_id: int) -> None:
+        records = page_records(messages_of(batch, "pos_page"))
+        if cursors.exists and not full_refresh:
+            records = lookup(records, cursors.read(), "entity", nulls_match=True)
+            records = records.where("newest_event_at IS NULL OR event_at > newest_event_at")
+        landed = log.insert_new(as_envelopes(records, "batch_sync"))
+        cursors.replace(landed.groupBy("entity").agg(*cols(newest_event_at="max(event_at)")))
+
+    if full_refresh:
+        land_batch(feeds.read("inbound_messages"), 0)
+    else:
+        consume(feeds, "inbound_messages", land_batch, warehouse.progress_folder("batch_sync"))
+    return log.read().select("msg_id", "record_no", "entity", "entity_id", "event_at", "event_month", "payload_hash")
 
 
 def catalogue_pages(messages: DataFrame) -> DataFrame:
@@ -112,15 +116,16 @@ def catalog_daily_capture(spark: SparkSession, data_dir: str, out_dir: str | Non
     Price and stock history rest on these captures, so a short one would look like products being delisted. A run
     that gets a further page is worked out again from all its pages.
     """
-    table = Warehouse(spark, out_dir).table("catalog_captures", keys=["run_id"], partition_by=["year", "month"])
-    messages = Feeds(spark, data_dir).read("inbound_messages").where("feed = 'catalog_page'")
-    arrived, cursor = since(messages, "received_at", table.state.get("cursor"))
-    pages = stage(catalogue_pages(arrived))
-    if table.exists:
-        continued = having(table.read(), pages, "run_id")
-        earlier = with_scalars(messages, continued, began="min(captured_at)").where("received_at >= began")
-        pages = stack(pages, stage(having(catalogue_pages(earlier), continued, "run_id")))
-    table.upsert(catalogue_captures(pages), cursor=cursor)
+    warehouse = Warehouse(spark, out_dir)
+    pages = warehouse.table("catalog_pages", keys=["run_id"])
+    table = warehouse.table("catalog_captures", keys=["run_id"], partition_by=["year", "month"])
+
+    def capture_batch(batch: DataFrame, _batch_id: int) -> None:
+        arrived = catalogue_pages(batch.where("feed = 'catalog_page'"))
+        stored = pages.merge_first(arrived, ["received_at"], per=["msg_id"])
+        table.upsert(catalogue_captures(pages.read_keys_of(arrived) if table.exists else stored), arrived)
+
+    consume(Feeds(spark, data_dir), "inbound_messages", capture_batch, warehouse.progress_folder("catalog_captures"))
     captures = table.read()
     short = captures.where("is_short").selectExpr("count(DISTINCT run_id) AS runs", "max(run_id) AS last_run").first()
     if short.runs:

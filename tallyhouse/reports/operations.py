@@ -11,9 +11,10 @@ from tallyhouse.functions.dates import hours_between, local_date, month_of, seco
 from tallyhouse.functions.expressions import cols, first_label, holds, literal, one_of
 from tallyhouse.functions.text import UNKNOWN
 from tallyhouse.model.lake import Lake
+from tallyhouse.operators.picking import first_per_key
 from tallyhouse.periods import DEFAULT_TODAY, end_of
 from tallyhouse.star.facts import FIRST_SHIPPED_AT
-from tallyhouse.star.transitions import IS_SNAPSHOT, transitions
+from tallyhouse.star.transitions import IS_SNAPSHOT, SNAPSHOT_ORDER, transitions
 
 NOT_OWING_STATUSES = ("paid", "refunded", "pending")
 AGE_BANDS_UP_TO = {"0-7": 7, "8-14": 14, "15-30": 30}
@@ -67,7 +68,8 @@ def fulfillment_sla(spark: SparkSession, data_dir: str, *, today: date = DEFAULT
 
 def cancellation_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per month how long after its first snapshot an order was cancelled; late ones waste packing and postage."""
-    events = transitions(Lake(spark, data_dir).raw("order_versions").where(IS_SNAPSHOT))
+    snapshots = Lake(spark, data_dir).raw("order_versions").where(IS_SNAPSHOT)
+    events = transitions(first_per_key(snapshots, ["order_id", "event_id"], SNAPSHOT_ORDER))
     cancelled = events.groupBy("order_id").agg(
         *cols(
             cancelled_at="min(event_at) FILTER (WHERE transition = 'cancelled')",

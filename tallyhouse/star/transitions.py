@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import seconds_between, utc_date
 from tallyhouse.functions.expressions import any_of, cols, first_label
-from tallyhouse.operators.joins import having
-from tallyhouse.operators.picking import first_per_key
 from tallyhouse.operators.sequences import sliced_window
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.tables import Warehouse
-from tallyhouse.streaming.progress import since
+from tallyhouse.streaming.progress import consume
 
 IS_SNAPSHOT = "ingest_method = 'history_log'"
 TRACKED_STATUSES = ("status", "fulfillment_status", "payment_status")
@@ -26,9 +24,8 @@ def _became(column: str, value: str) -> str:
     return f"{column} = '{value}' AND {_changed(column)}"
 
 
-def transitions(snapshots: DataFrame) -> DataFrame:
-    """One row per snapshot that changed something. An audit event that was fetched twice counts once."""
-    events = first_per_key(snapshots, ["order_id", "event_id"], SNAPSHOT_ORDER)
+def transitions(events: DataFrame) -> DataFrame:
+    """Of the first snapshots of all audit events of some orders, those that changed something."""
     compared = sliced_window(
         events.select("order_id", *SNAPSHOT_ORDER, *TRACKED_STATUSES),
         ["order_id"],
@@ -57,9 +54,13 @@ def order_transitions(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     A late snapshot changes the meaning of its neighbours, so every order with a new snapshot is worked out again.
     """
-    table = Warehouse(spark, out_dir).table("fact_order_transitions", keys=["order_id"])
-    snapshots = Feeds(spark, data_dir).read("order_versions").where(IS_SNAPSHOT)
-    arrived, cursor = since(snapshots, "loaded_at", table.state.get("cursor"))
-    affected = having(snapshots, arrived, "order_id") if table.exists else snapshots
-    table.upsert(transitions(affected), arrived, cursor=cursor)
+    warehouse = Warehouse(spark, out_dir)
+    events, table = (warehouse.table(name, ["order_id"]) for name in ("order_audit_events", "fact_order_transitions"))
+
+    def refresh_batch(versions: DataFrame, _batch_id: int) -> None:
+        arrived = versions.where(IS_SNAPSHOT).select("order_id", "event_id", *SNAPSHOT_ORDER, *TRACKED_STATUSES)
+        stored = events.merge_first(arrived, SNAPSHOT_ORDER, per=["event_id"])
+        table.upsert(transitions(events.read_keys_of(arrived) if table.exists else stored), arrived)
+
+    consume(Feeds(spark, data_dir), "order_versions", refresh_batch, warehouse.progress_folder("order_transitions"))
     return table.read()

@@ -1,35 +1,49 @@
-"""Two ways to take only what is new: a checkpointed stream, or a cursor on a time column."""
+"""Taking only what is new. A job's cursor is the list of files that it has consumed, never a time in their rows."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from datetime import UTC, date, datetime, timedelta
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
+from itertools import pairwise
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions.expressions import all_of, literal
 from tallyhouse.periods import month_start, start_of
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.files import Folder
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-
 
 def consume(
     feeds: Feeds,
     feed: str,
-    handle: Callable[[DataFrame, int], None],
+    handle: Callable[[DataFrame, int], object],
     progress: str,
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> None:
     """Hand each micro-batch of a feed to `handle`, recording it in `progress` only once `handle` has returned.
 
-    Without `every`, the stream stops when it has caught up. With an interval such as "3 minutes" it keeps running.
-    A feed that has never had a file is handled as one empty batch, so that the job's tables exist.
+    A batch that fails comes again, with the same rows. Without `every`, the stream stops when it has caught up. With
+    an interval such as "3 minutes" it keeps running. A feed that has never had a file is handled as one empty batch,
+    so that the job's tables exist.
     """
+    failures = []
+
+    def attempt(batch: DataFrame, batch_id: int) -> None:
+        try:
+            handle(batch, batch_id)
+        except Exception as failure:
+            failures.append(failure)
+            raise
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = feeds.stream(feed, files_per_batch).writeStream.foreachBatch(handle).trigger(**trigger)
-    writer.option("checkpointLocation", progress).start().awaitTermination()
+    writer = feeds.stream(feed, files_per_batch).writeStream.foreachBatch(attempt).trigger(**trigger)
+    try:
+        writer.option("checkpointLocation", progress).start().awaitTermination()
+    except StreamingQueryException as wrapped:
+        raise failures[0] if failures else wrapped from None
     if not Folder(feeds.spark, progress).matching("commits/[0-9]*", last=1):
         handle(feeds.read(feed).limit(0), 0)
 
@@ -39,26 +53,9 @@ def catch_up_cutoffs(today: date) -> list[datetime]:
     return [start_of(month_start(today)), start_of(today)]
 
 
-def increments(
-    rows: DataFrame, column: str, cursor: int | None, cutoffs: Sequence[datetime] = (), *, overlap: bool = True
-) -> Iterator[tuple[DataFrame, int | None]]:
-    """The rows from a cursor on, in steps that end at the cutoffs, each with the cursor to store once it is written.
-
-    A cursor is the last instant taken, in microseconds. That instant is read again, in case not all its rows had
-    landed; a job that cannot take a row twice turns `overlap` off. The last step ends at the newest row seen now, so
-    rows that arrive meanwhile wait for the next run. There is always a last step, even if it is empty.
-    """
-    waiting = rows if cursor is None else rows.where(f"{column} {'>=' if overlap else '>'} timestamp_micros({cursor})")
-    newest = waiting.selectExpr(f"unix_micros(max({column}))").first()[0]
-    if newest is None:
-        yield waiting.limit(0), cursor
-        return
-    stops = {(cutoff - _EPOCH) // timedelta(microseconds=1) for cutoff in cutoffs}
-    for stop in (*sorted(stop for stop in stops if stop < newest and (cursor is None or stop > cursor)), newest):
-        yield waiting.where(f"{column} <= timestamp_micros({stop})"), stop
-        waiting = rows.where(f"{column} > timestamp_micros({stop})")
-
-
-def since(rows: DataFrame, column: str, cursor: int | None, *, overlap: bool = True) -> tuple[DataFrame, int | None]:
-    """All rows from a cursor on, as a single step."""
-    return next(increments(rows, column, cursor, overlap=overlap))
+def increments(batch: DataFrame, column: str, cutoffs: Sequence[datetime]) -> list[DataFrame]:
+    """All rows of a batch, oldest first, in steps that end at the cutoffs. Only an empty batch gives an empty step."""
+    bounds = pairwise([None, *map(literal, sorted(cutoffs)), None])
+    steps = [all_of(f"{column} {way} {bound}" for way, bound in zip((">", "<="), pair) if bound) for pair in bounds]
+    sizes = batch.selectExpr(*(f"count_if({step})" for step in steps)).first()
+    return [batch.where(step) for step, size in zip(steps, sizes) if size] or [batch]

@@ -44,6 +44,19 @@ def line(sku: str | None, amount: int | Decimal | None = 100, quantity: int | No
     return {"sku": sku, "amount": amount, "quantity": quantity, **fields}
 
 
+def customer(customer_id: int, **fields) -> dict:
+    return {"customer_id": customer_id, "customer_code": f"CU{customer_id}", **fields}
+
+
+def campaign(name: str, targeting: dict, **fields) -> dict:
+    return {"campaign": {"campaign": name, "is_active": True, "targeting": json.dumps(targeting), **fields}}
+
+
+def sale_move(order_code: str, sku: str, cost: float | None, **fields) -> dict:
+    sale = {"trans_type": 301, "export_quantity": 1.0}
+    return {"document_code": order_code, "sku": sku, "cost_amount": cost, **sale, **fields}
+
+
 def message(msg_id: int, feed: str, body: dict | str | None, entity_type: str | None = "order", **fields) -> dict:
     text = json.dumps(body) if isinstance(body, dict) else body
     received_at = at("2026-06-10") + timedelta(minutes=msg_id)
@@ -73,7 +86,7 @@ def listed(list_name: str, entries: dict[str, str]) -> list[dict]:
 
 
 @contextmanager
-def stopped_before_commit(table: str, surfaces_as: type[Exception] = InterruptedError) -> Iterator[None]:
+def stopped_before_commit(table: str) -> Iterator[None]:
     """Expect the job in the block to die after writing a table's files but before committing them."""
     create_text = Folder.create_text
 
@@ -82,7 +95,7 @@ def stopped_before_commit(table: str, surfaces_as: type[Exception] = Interrupted
             raise InterruptedError(f"stopped before {table}")
         create_text(folder, name, text)
 
-    with patch.object(Folder, "create_text", stop_at_table), pytest.raises(surfaces_as, match="stopped before"):
+    with patch.object(Folder, "create_text", stop_at_table), pytest.raises(InterruptedError, match="stopped before"):
         yield
 
 

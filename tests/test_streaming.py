@@ -8,7 +8,6 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from tallyhouse.customers.preferences import customer_sku_affinity
 from tallyhouse.ingest.envelopes import read_envelopes
@@ -51,7 +50,7 @@ def test_landing_resumes_without_losing_or_doubling_a_message(shop):
     shop.deliver(
         "inbound_messages", webhook(1, 7, "2026-06-01"), webhook(2, 8, "2026-06-01"), message(3, "pos_webhook", "{")
     )
-    with stopped_before_commit("webhook_quarantine", StreamingQueryException):
+    with stopped_before_commit("webhook_quarantine"):
         shop.run(webhook_landing_stream)
     assert tuples(shop.run(webhook_landing_stream), "msg_id", "outcome") == [
         (1, "landed"),
@@ -70,7 +69,7 @@ def test_live_orders_and_their_lines_switch_together(shop):
         3, 7, "2026-06-01", "OLD"
     ), webhook(4, 8, "2026-06-03"), webhook(5, 9, "2026-06-03", "D")
     shop.deliver("inbound_messages", late, emptied, new)
-    with stopped_before_commit("live_order_lines", StreamingQueryException):
+    with stopped_before_commit("live_order_lines"):
         shop.run(realtime_order_refresh)
     orders, lines = read_live_orders(shop.warehouse)
     assert (tuples(orders, "msg_id"), lines.count()) == ([(1,), (2,)], 3)
@@ -103,7 +102,7 @@ def test_an_edit_takes_back_its_sales_exactly_once(shop, unwritten):
     shop.deliver("order_versions", order(1, "2026-06-01 09:30", 100), order(2, "2026-06-01 09:45", 30))
     shop.run(hourly_sales_stream)
     shop.deliver("order_versions", order(1, "2026-06-02 10:00", 70), order(3, "2026-06-01 09:00", status="cancelled"))
-    with stopped_before_commit(unwritten, StreamingQueryException):
+    with stopped_before_commit(unwritten):
         shop.run(hourly_sales_stream)
     busy = shop.run(hourly_sales_stream).where("order_count > 0")
     assert tuples(busy) == [(date(2026, 6, 1), 9, 1, 30, 30, 0), (date(2026, 6, 2), 10, 1, 70, 70, 30)]
@@ -147,3 +146,11 @@ def test_a_stream_with_an_interval_keeps_taking_new_files(shop):
             for query in shop.spark.streams.active:
                 query.stop()
     assert tuples(running.result(), "order_id") == [(1,)]
+
+
+def test_a_repeated_key_is_landed_and_a_forged_ending_is_not(shop):
+    # The second body is corrupted on purpose.
+    bodies = '{"payload":{"id":1,"note":"x","note":"x"}}', '{"payload":{"id":2}},"end of the delivered text"] junk'
+    shop.deliver("inbound_messages", *(message(msg_id, "pos_webhook", body) for msg_id, body in enumerate(bodies)))
+    assert tuples(shop.run(webhook_landing_stream), "msg_id", "outcome") == [(0, "landed"), (1, "bad_json")]
+    assert tuples(shop.run(realtime_order_refresh), "order_id") == [("1",)]
