@@ -98,6 +98,6 @@ def retention_by_cohort(entries: DataFrame, sales_orders: DataFrame) -> DataFram
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure retention and revenue of customer cohorts along eight entry axes, by relative and by calendar month."""
-    lake = Lake(spark, data_dir, **ENTRY_FIELDS)
+    lake = Lake(spark, data_dir, **ENTRY_FIELDS).with_orders_at_hand("line_items")
     entries = entry_attributes(lake.sales_orders, lake.retail_customer_ids, lake.catalogue)
     return retention_by_cohort(entries, lake.sales_orders)

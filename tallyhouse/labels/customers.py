@@ -34,14 +34,11 @@ def customer_rules(settings: Settings) -> RuleSet:
 
 
 def customer_features(customers: DataFrame, orders: DataFrame, rules: RuleSet) -> DataFrame:
-    """One row per customer with what rules can test. `sources` is cut down to the codes that some rule looks for."""
-    is_tested = f"{NOT_CANCELLED} AND {one_of('source_code', rules.operands_of('sources'))}"
-    from_orders = orders.groupBy("customer_id").agg(
-        *cols(seen=f"collect_set(IF({is_tested}, source_code, NULL))", spent=money_total("total", "is_purchase"))
-    )
+    """One row per customer with what rules can test. Only the orders of sources that some rule names are grouped."""
+    tested = orders.where(f"{NOT_CANCELLED} AND {one_of('source_code', rules.operands_of('sources'))}")
+    from_orders = tested.groupBy("customer_id").agg(*cols(seen="collect_set(source_code)"))
     return customers.join(from_orders, "customer_id", "left").select(
-        *cols("customer_id", "customer_type", *PROFILE_FEATURES),
-        *cols(sources="coalesce(seen, array())", lifetime_value="coalesce(spent, 0)"),
+        *cols("customer_id", "customer_type", *PROFILE_FEATURES, sources="coalesce(seen, array())")
     )
 
 
@@ -70,15 +67,17 @@ def rule_labels_collect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmapped_label_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which group codes the rules handle badly, ranked by revenue, so that the next rule goes where it matters."""
-    lake = Lake(spark, data_dir)
+    lake = Lake(spark, data_dir).with_orders_at_hand()
     problems = {
         "unknown": f"label = '{UNKNOWN_LABEL}'",
         "unmapped": f"label = '{UNMAPPED_LABEL}'",
         "no_standard": f"label_std = '{UNMAPPED_LABEL}'",
         "defaulted": "is_default",
     }
+    spent = lake.orders.where("is_purchase").groupBy("customer_id").agg(*cols(lifetime_value="sum(total)"))
     groups = (
         _first_labels(lake, customer_rules(lake.settings))
+        .join(spent, "customer_id", "left")
         .groupBy(*cols("topic", problem=first_label(problems), group_code="coalesce(group_code, '(null)')"))
         .agg(*cols(customers="count(*)", revenue=money_total("lifetime_value")))
         .where("problem IS NOT NULL")

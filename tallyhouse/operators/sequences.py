@@ -16,15 +16,15 @@ LARGEST_WHOLE_KEY = 10_000
 MOST_LISTED_KEYS = 10_000
 
 
-def _hot_key_test(df: DataFrame, keys: Sequence[str], largest_whole_key: int) -> str | None:
-    """A condition that holds for every key with too many rows, and perhaps for others; None if there is no such key."""
+def hot_key_test(df: DataFrame, keys: Sequence[str], largest_whole_key: int = LARGEST_WHOLE_KEY) -> str:
+    """A condition that holds for every key with too many rows, and perhaps for others; empty if no key has."""
     if largest_whole_key == 0:
         return "true"
     key_hash = f"xxhash64({', '.join(keys)})"
     hot = df.groupBy(*cols(key_hash)).count().where(f"count > {largest_whole_key}").take(MOST_LISTED_KEYS + 1)
     if len(hot) > MOST_LISTED_KEYS:
         return "true"
-    return one_of(key_hash, (row[0] for row in hot)) if hot else None
+    return one_of(key_hash, (row[0] for row in hot)) if hot else ""
 
 
 def sliced_window(
@@ -39,6 +39,7 @@ def sliced_window(
     following: Outputs = None,
     last_seen: Outputs = None,
     largest_whole_key: int = LARGEST_WHOLE_KEY,
+    is_hot: str | None = None,
 ) -> DataFrame:
     """Window functions over `keys` in `order`, with large keys evaluated slice by slice.
 
@@ -54,10 +55,11 @@ def sliced_window(
     following  the value on the row after, likewise
     last_seen  the last value that is not null on any earlier row
 
-    The last three need an ascending `order` without nulls or ties.
+    The last three need an ascending `order` without nulls or ties. Passing an earlier `hot_key_test` of the same
+    rows, or of more, as `is_hot` saves the count.
     """
     position = f"struct({', '.join(order)})"
-    is_hot = _hot_key_test(df, keys, largest_whole_key)
+    is_hot = hot_key_test(df, keys, largest_whole_key) if is_hot is None else is_hot
     rows, slices = ([*keys, "_keys", "_slice"] if is_hot else keys, order), (["_keys"], ["_slice"])
     inside, summary, carried, corrected = {}, {}, {}, {}
 
@@ -96,16 +98,18 @@ def sliced_window(
     return sliced.join(corrections, ["_keys", "_slice"], "left").select(*cols(*df.columns, **corrected))
 
 
-def collapse_runs(df: DataFrame, keys: Sequence[str], at: str, values: Sequence[str], slice_by: str) -> DataFrame:
+def collapse_runs(
+    df: DataFrame, keys: Sequence[str], at: str, values: Sequence[str], slice_by: str, is_hot: str | None = None
+) -> DataFrame:
     """Merge a key's successive observations with equal values (nulls are equal), so A, A, B, A gives three runs.
 
     Returns the first row of each run, with `previous` (the struct of the values before it) and `next_start`.
     `at` must be unique within a key.
     """
     state = f"struct({', '.join(values)})"
-    compared = sliced_window(df, keys, [at], slice_by, previous={"previous": state})
+    compared = sliced_window(df, keys, [at], slice_by, previous={"previous": state}, is_hot=is_hot)
     starts = stage(compared.where(f"NOT previous <=> {state}"))
-    return sliced_window(starts, keys, [at], slice_by, following={"next_start": at})
+    return sliced_window(starts, keys, [at], slice_by, following={"next_start": at}, is_hot=is_hot)
 
 
 def stack_durations(daily: DataFrame, keys: Sequence[str], start: str, days: str, end: str) -> DataFrame:

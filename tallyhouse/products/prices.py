@@ -10,7 +10,7 @@ from tallyhouse.functions.expressions import cols, holds, over
 from tallyhouse.model.catalogue import IS_CAPTURE, price_entries, variant_entries
 from tallyhouse.operators.joins import lookup, with_scalars
 from tallyhouse.operators.picking import first_per_key
-from tallyhouse.operators.sequences import collapse_runs
+from tallyhouse.operators.sequences import collapse_runs, hot_key_test
 from tallyhouse.quality.assertions import interval_problems, require_none
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.scratch import stage
@@ -19,6 +19,7 @@ from tallyhouse.sources.tables import Warehouse
 from .stock import last_capture_per_day
 
 PRICE_KEY = ("sku", "price_list")
+PRICES = ("price", "price_incl_tax")
 COST_LIST = "COST"
 
 
@@ -26,18 +27,22 @@ def _priced_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return Feeds(spark, data_dir).read("product_versions", variants=["sku", "prices"])
 
 
-def price_intervals(product_versions: DataFrame) -> DataFrame:
+def price_observations(product_versions: DataFrame) -> DataFrame:
+    """The prices of each sku and list at each instant they were seen, staged. A capture beats a simultaneous edit."""
+    entries = price_entries(variant_entries(product_versions)).select(*cols("*", is_capture=IS_CAPTURE))
+    observations = first_per_key(entries, [*PRICE_KEY, "observed_at"], ["is_capture DESC", "record_id DESC"])
+    return stage(observations.select(*PRICE_KEY, "observed_at", "is_capture", *PRICES))
+
+
+def price_intervals(observations: DataFrame, is_hot: str | None = None) -> DataFrame:
     """One row per sku, price list and stretch of time with the same prices.
 
     A pair that the latest capture no longer shows has been delisted, so its last interval ends when it was last seen.
     """
-    entries = price_entries(variant_entries(product_versions)).select(*cols("*", is_capture=IS_CAPTURE))
-    observations = first_per_key(entries, [*PRICE_KEY, "observed_at"], ["is_capture DESC", "record_id DESC"])
-    observations = stage(observations.select(*PRICE_KEY, "observed_at", "is_capture", "price", "price_incl_tax"))
     last_seen = observations.groupBy(*PRICE_KEY).agg(*cols(delisted_at="max(observed_at)"))
     delisted = with_scalars(last_seen, observations.where("is_capture"), last_capture="max(observed_at)")
 
-    runs = collapse_runs(observations, PRICE_KEY, "observed_at", ["price", "price_incl_tax"], utc_date("observed_at"))
+    runs = collapse_runs(observations, PRICE_KEY, "observed_at", PRICES, utc_date("observed_at"), is_hot)
     return lookup(runs, delisted.where("delisted_at < last_capture"), PRICE_KEY).select(
         *cols(
             *PRICE_KEY,
@@ -52,15 +57,16 @@ def price_intervals(product_versions: DataFrame) -> DataFrame:
     )
 
 
-def _require_sound_intervals(history: DataFrame) -> None:
-    problems = interval_problems(history, PRICE_KEY, utc_date("valid_from"))
-    require_none(problems, "price intervals that follow each other")
-
-
 def price_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the type-2 history of list prices. It is published only if no intervals overlap or are both current."""
-    history = price_intervals(_priced_products(spark, data_dir))
-    return Warehouse(spark, out_dir).publish("price_history", history, _require_sound_intervals)
+    observations = price_observations(_priced_products(spark, data_dir))
+    is_hot = hot_key_test(observations, PRICE_KEY)
+
+    def follow_each_other(history: DataFrame) -> None:
+        problems = interval_problems(history, PRICE_KEY, utc_date("valid_from"), is_hot)
+        require_none(problems, "price intervals that follow each other")
+
+    return Warehouse(spark, out_dir).publish("price_history", price_intervals(observations, is_hot), follow_each_other)
 
 
 def price_daily_margins(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,10 +28,10 @@ def one_row_per(*keys: str) -> Callable[[DataFrame], None]:
     return lambda table: require_none(table.groupBy(*keys).count().where("count > 1"), f"one row per {keys}")
 
 
-def interval_problems(intervals: DataFrame, keys: Sequence[str], slice_by: str) -> DataFrame:
+def interval_problems(intervals: DataFrame, keys: Sequence[str], slice_by: str, is_hot: str | None = None) -> DataFrame:
     """Compare each half-open interval of a key with the next: 'overlap', 'gap', or 'not_last' if it is still open."""
     order = ["valid_from", "coalesce(valid_to, valid_from)"]
-    paired = sliced_window(intervals, keys, order, slice_by, following={"next_from": "valid_from"})
+    paired = sliced_window(intervals, keys, order, slice_by, following={"next_from": "valid_from"}, is_hot=is_hot)
     problems = {
         "overlap": "valid_to > next_from",
         "gap": "valid_to < next_from",

@@ -54,7 +54,7 @@ def feed_capability_report(
 
 def cost_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per month how many completed orders have cost, fee, shipment and return data, and what is uncosted."""
-    lake = Lake(spark, data_dir)
+    lake = Lake(spark, data_dir, shipments=["carrier"]).with_orders_at_hand("shipments")
     orders = with_figures(lake.orders, cogs_by_code(lake), fees_by_code(lake), returns_by_code(lake))
     completed = orders.where("status = 'completed' AND order_month IS NOT NULL")
     return completed.groupBy("order_month").agg(
