@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -16,6 +17,8 @@ from tallyhouse.periods import DEFAULT_TODAY
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.tables import Warehouse
 
+logger = logging.getLogger(__name__)
+
 HORIZON_DAYS = 90
 # Training looks at customers on these numbers of days before the cut-off, so every label is complete by then.
 TRAINING_LAGS = (HORIZON_DAYS, HORIZON_DAYS + 30, HORIZON_DAYS + 60)
@@ -91,18 +94,20 @@ def repurchase_propensity(
     """Score each buyer's chance of buying again, as of 90 days ago so that the outcome is known and can judge it.
 
     Nothing after that cut-off enters training or scoring. The scores come from the saved copy of the model, and
-    `repurchase_quality` compares them with plain recency.
+    `repurchase_quality` compares them with plain recency and says whether there was anything to learn from.
     """
     lake, warehouse = Lake(spark, data_dir), Warehouse(spark, out_dir)
     cutoff = today - timedelta(HORIZON_DAYS)
     cutoffs = [cutoff - timedelta(lag) for lag in (0, *TRAINING_LAGS)]
     snapshots = stage(customer_snapshots(lake.orders, lake.customers, cutoffs))
     earlier, current = (snapshots.where(f"cutoff {comparison} {literal(cutoff)}") for comparison in "<=")
-    if earlier.isEmpty():
+    is_trained = not earlier.isEmpty()
+    if not is_trained:
+        logger.warning("nobody had bought by %s, so the scores are a fixed rule and not learned", cutoffs[1])
         scored = current.select(*cols("*", score=UNTRAINED_SCORE))
     else:
         saved_at = warehouse.export("repurchase_model", train_model(earlier).save)
         scored = score_customers(LogisticRegressionModel.load(saved_at), current)
     scores = warehouse.publish("repurchase_scores", scored.select("customer_id", "idle_days", "bought_again", "score"))
-    warehouse.publish("repurchase_quality", ranking_quality(scores))
+    warehouse.publish("repurchase_quality", ranking_quality(scores).select(*cols("*", is_trained=literal(is_trained))))
     return scores
