@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 from datetime import date
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.expressions import cols, first_label, literal, mapped, one_of
+from tallyhouse.functions.arithmetic import divide_rounded, list_total, ratio
+from tallyhouse.functions.expressions import cols, first_label, literal
 from tallyhouse.model.catalogue import PACK_FIELDS
 from tallyhouse.model.lake import Lake
-from tallyhouse.model.orders import SOLD_FIELDS, order_lines
+from tallyhouse.model.orders import HEADER_COLUMNS, SOLD_FIELDS, order_lines
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.picking import first_per_key
 from tallyhouse.operators.sequences import stack_durations
 from tallyhouse.periods import DEFAULT_TODAY
-from tallyhouse.sources.settings import Settings
+from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.tables import Warehouse
-from tallyhouse.star.products import base_unit_columns
+from tallyhouse.star.products import with_base_units
 
+SUPPLY_KEY = ("customer_id", "base_sku")
 REMINDERS = {
     "GIFT_TO_PURCHASE": "supply_kind = 'gift_only' AND age BETWEEN 14 AND 45",
     None: "supply_kind = 'gift_only'",
@@ -29,52 +31,58 @@ REMINDERS = {
 }
 
 
-def supply_tracking(orders: DataFrame, catalogue: DataFrame, settings: Settings) -> DataFrame:
-    """One row per customer and base sku with a regimen. What is bought early is used after what is left."""
-    packs = catalogue.where("pack_root_sku IS NOT NULL").select(*PACK_FIELDS)
-    lines = order_lines(orders.where("is_purchase")).where("quantity > 0")
-    lines = lookup(lines, packs, "sku").select(*cols("*", **base_unit_columns(settings)))
+def consumable_lines(lake: Lake) -> DataFrame:
+    """The lines of purchases, gifts included, whose base sku has a regimen, each with that regimen."""
+    packs = lake.catalogue.where("pack_root_sku IS NOT NULL").select(*PACK_FIELDS)
+    purchases = lake.orders.where("is_purchase").select(*cols("*", all_lines=list_total("line_items.amount")))
+    lines = with_base_units(lookup(order_lines(purchases).where("quantity > 0"), packs, "sku"), lake.settings)
+    return lookup(lines, lake.settings.lookup_table("regimen", "sku"), {"base_sku": "sku"}, "inner")
+
+
+def supply_queue(lines: DataFrame, retail_customer_ids: DataFrame, today: date) -> DataFrame:
+    """Per retail customer and base sku, the reminder that is due. What is bought early is used after what is left."""
     # The buffer allows for people taking less than the label says. It is a decimal here, so that halves round exactly.
-    days_per_unit = {
-        sku: regimen.days_per_unit * Decimal(str(regimen.buffer))
-        for sku, regimen in settings.regimens.items()
-        if None not in (regimen.days_per_unit, regimen.buffer)
-    }
-    supply_days = f"bigint(round(sum(bigint(quantity) * units) * {mapped('base_sku', days_per_unit, 'DECIMAL(17,9)')}))"
-    daily = (
-        lines.where(one_of("base_sku", settings.regimens))
-        .groupBy("customer_id", "base_sku", "order_date")
-        .agg(*cols(supply_days=supply_days, only_gifts="bool_and(amount <=> 0)"))
+    lasts = "CAST(max(days_per_unit) * CAST(max(buffer) AS DECIMAL(17,9)) AS DECIMAL(17,9))"
+    daily = lines.groupBy(*SUPPLY_KEY, "order_date", "journey", "lead_days").agg(
+        *cols(supply_days=f"bigint(round(sum(bigint(quantity) * units) * {lasts}))"),
+        *cols(only_gifts="bool_and(amount <=> 0)"),
     )
-    stacked = stack_durations(daily, ["customer_id", "base_sku"], "order_date", "supply_days", "lasts_until")
-    return stacked.groupBy("customer_id", "base_sku").agg(
+    stacked = stack_durations(daily, SUPPLY_KEY, "order_date", "supply_days", "lasts_until")
+    supply = stacked.groupBy(*SUPPLY_KEY, "journey", "lead_days").agg(
         *cols(
             supply_kind="IF(bool_and(only_gifts), 'gift_only', 'purchased')",
             last_date="max(order_date)",
             depletion_date="max_by(lasts_until, order_date)",
+            age=f"datediff({literal(today)}, last_date)",
+            days_left=f"datediff(depletion_date, {literal(today)})",
         )
     )
+    return supply.join(retail_customer_ids, "customer_id").select(
+        *cols(*SUPPLY_KEY, "supply_kind", "last_date", "depletion_date", action_type=first_label(REMINDERS))
+    )
+
 
+def last_terms(lines: DataFrame) -> DataFrame:
+    """The net price per base unit and the discount of each customer's last line of a base sku.
 
-def with_reminder(supply: DataFrame, settings: Settings, today: date) -> DataFrame:
-    """Add the `action_type` that is due today, if any."""
-    regimens = settings.regimens.items()
-    timed = supply.select(
+    The line bears its share of the order's discount, by its amount.
+    """
+    last = first_per_key(lines, SUPPLY_KEY, ["created_on DESC", "order_id DESC", "amount DESC", "line_pos"])
+    cents = divide_rounded("100 * coalesce(total_discount, 0) * amount", "all_lines")
+    without_tax = f"coalesce({ratio('net', 'total')}, 1)"
+    given, listed = "coalesce(discount, 0) + share", "price * quantity"
+    return last.select(*cols("*", share=f"IF(amount > 0 AND all_lines > 0, {cents} * 0.01, 0)")).select(
         *cols(
-            "*",
-            age=f"datediff({literal(today)}, last_date)",
-            days_left=f"datediff(depletion_date, {literal(today)})",
-            journey=mapped("base_sku", {sku: regimen.journey for sku, regimen in regimens}, "BOOLEAN"),
-            lead_days=mapped("base_sku", {sku: regimen.lead_days for sku, regimen in regimens}, "INT"),
+            *SUPPLY_KEY, "order_id", "order_code",
+            unit_price=ratio(f"double(amount - share) * {without_tax}", "bigint(quantity) * units"),
+            discount_rate=f"IF({given} > 0 AND {listed} > 0, {ratio(given, listed)}, NULL)",
         )
     )
-    return timed.select(*cols(*supply.columns, action_type=first_label(REMINDERS)))
 
 
 def publish_supply(lake: Lake, warehouse: Warehouse, today: date) -> DataFrame:
     """Write the retail customers' supply table and the reminders in it that are due, and return the former."""
-    supply = supply_tracking(lake.orders, lake.catalogue, lake.settings).join(lake.retail_customer_ids, "customer_id")
-    supply = warehouse.publish("customer_supply", with_reminder(supply, lake.settings, today))
+    supply = warehouse.publish("customer_supply", supply_queue(consumable_lines(lake), lake.retail_customer_ids, today))
     warehouse.publish("supply_reminders", supply.where("action_type IS NOT NULL"))
     return supply
 
@@ -85,3 +93,15 @@ def supply_reorder_queue(
     """Work out when each retail customer runs out of each consumable; write that table and the queue of reminders."""
     lake = Lake(spark, data_dir, line_items=SOLD_FIELDS, variants=PACK_FIELDS)
     return publish_supply(lake, Warehouse(spark, out_dir), today)
+
+
+def reorder_last_terms(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, today: date = DEFAULT_TODAY
+) -> DataFrame:
+    """Give each supply reminder the terms of the last purchase, so that the seller can offer the same again."""
+    lake, warehouse = Lake(spark, data_dir, variants=PACK_FIELDS), Warehouse(spark, out_dir)
+    lines = stage(consumable_lines(lake.with_current(orders=lake.orders.select(*HEADER_COLUMNS, "line_items"))))
+    queue = supply_queue(lines, lake.retail_customer_ids, today).select(*SUPPLY_KEY, "action_type")
+    terms = warehouse.publish("supply_last_terms", queue.join(last_terms(lines), list(SUPPLY_KEY)))
+    warehouse.publish("supply_reminder_offers", terms.where("action_type IS NOT NULL"))
+    return terms

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.expressions import case, cols, first_label, holds, literal, one_of
+from tallyhouse.functions.expressions import array_of, case, cols, first_label, holds, literal, mapped, one_of
 from tallyhouse.functions.text import NO_TEXT, UNKNOWN, surrogate_key
 from tallyhouse.model.lake import Lake
 from tallyhouse.model.orders import is_sales_format
-from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.constants import small_table
+from tallyhouse.operators.nested import computed_once
+from tallyhouse.sources.constants import names_table
 from tallyhouse.sources.settings import Settings
 from tallyhouse.sources.tables import Warehouse
 
@@ -19,48 +18,56 @@ MARKETPLACE_FORMATS = ("Marketplace", "CrossBorder")
 UNKNOWN_LOCATION = "Unknown Location"
 
 
+def _is_generic(settings: Settings) -> str:
+    return one_of("channel_source", (code for code, source in settings.sources.items() if source.per_branch))
+
+
+def _channel_columns(settings: Settings) -> dict[str, str]:
+    """The description of the channel that a `channel_source` and a `channel_branch` make."""
+    name = mapped("channel_source", {code: source.source_name for code, source in settings.sources.items()})
+    location = f"coalesce({mapped('channel_branch', settings.branch_names)}, '{UNKNOWN_LOCATION}')"
+    special = [("channel_source IS NULL", literal(UNKNOWN)), (_is_generic(settings), f"{name} || ' - ' || {location}")]
+    its_format = mapped("channel_source", settings.channel_formats)
+    categories = {category: one_of(its_format, formats) for category, formats in CATEGORY_FORMATS.items()}
+    return {
+        "channel_key": surrogate_key("channel_source", "channel_branch"),
+        "channel_name": case(special, name),
+        "channel_category": first_label(categories, "Internal"),
+        "is_sales_channel": is_sales_format(its_format),
+        "is_marketplace": holds(one_of(its_format, MARKETPLACE_FORMATS)),
+    }
+
+
 def channel_dimension(settings: Settings) -> DataFrame:
     """One row per channel, including each generic source at an unknown branch, and one for an unknown source."""
-    rows = [{"source_name": UNKNOWN}]
-    for source in settings.sources.values():
-        branches = {**settings.branch_names, None: None} if source.per_branch else {None: None}
-        rows += [{**source.asDict(), "branch_code": code, "branch_name": name} for code, name in branches.items()]
-    columns = "source_code STRING, source_name STRING, channel_format STRING, per_branch BOOLEAN"
-    at_branch = f"concat(source_name, ' - ', coalesce(branch_name, '{UNKNOWN_LOCATION}'))"
-    categories = {name: one_of("channel_format", formats) for name, formats in CATEGORY_FORMATS.items()}
-    return small_table(settings.spark, rows, f"{columns}, branch_code STRING, branch_name STRING").select(
-        *cols(
-            "source_code", "branch_code", "channel_format",
-            channel_key=surrogate_key("source_code", "branch_code"),
-            channel_name=f"IF(per_branch, {at_branch}, source_name)",
-            channel_category=first_label(categories, "Internal"),
-            is_sales_channel=is_sales_format("channel_format"),
-            is_marketplace=holds(one_of("channel_format", MARKETPLACE_FORMATS)),
-        )
+    branches = array_of(map(literal, [*settings.branch_names, None]), "STRING")
+    sources = names_table(settings.spark, "channel_source", [*settings.sources, None])
+    own_branches = f"IF({_is_generic(settings)}, {branches}, NULL)"
+    channels = sources.selectExpr("*", f"explode_outer({own_branches}) AS channel_branch")
+    return channels.select(
+        *cols(source_code="channel_source", branch_code="channel_branch"),
+        *cols(channel_format=mapped("channel_source", settings.channel_formats), **_channel_columns(settings)),
     )
 
 
-def assign_channels(orders: DataFrame, channels: DataFrame, settings: Settings) -> DataFrame:
-    """One row per order with its channel. Shops that share a marketplace account are told apart by order tags."""
+def with_channel(orders: DataFrame, settings: Settings) -> DataFrame:
+    """Add each order's channel, without a join. Shops that share a marketplace account are told apart by order tags."""
     tagged = (
         (f"exists(tags, tag -> contains(tag, {literal(source.mapping_tag)}))", literal(code))
         for code, source in settings.sources.items()
         if source.mapping_tag is not None
     )
-    source_code = case([*tagged, (one_of("source_code", settings.sources), "source_code")], NO_TEXT)
-    is_generic = one_of("source_code", (code for code, source in settings.sources.items() if source.per_branch))
-    branch_code = f"IF({is_generic} AND {one_of('branch_code', settings.branch_names)}, branch_code, NULL)"
-    placed = orders.select(*cols("order_id", "branch_code", source_code=source_code))
-    placed = placed.select(*cols("order_id", "source_code", branch_code=branch_code))
-    # The dimension is made of settings rows alone, whose number is checked.
-    return lookup(placed, F.broadcast(channels), ["source_code", "branch_code"], nulls_match=True)
+    source = case([*tagged, (one_of("source_code", settings.sources), "source_code")], NO_TEXT)
+    branch = f"IF({_is_generic(settings)} AND {one_of('branch_code', settings.branch_names)}, branch_code, NULL)"
+    placed = computed_once(orders, channel_source=source)
+    return placed.select(*cols("*", channel_branch=branch, **_channel_columns(settings)))
 
 
 def order_channel_assignment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give each order exactly one sales channel, and write the channel dimension."""
     lake = Lake(spark, data_dir)
-    channels = Warehouse(spark, out_dir).publish("dim_channels", channel_dimension(lake.settings))
-    return assign_channels(lake.orders, channels, lake.settings).select(
-        *cols("order_id", source_code=f"coalesce(source_code, '{UNKNOWN}')"),
+    Warehouse(spark, out_dir).publish("dim_channels", channel_dimension(lake.settings))
+    return with_channel(lake.orders, lake.settings).select(
+        *cols("order_id", source_code=f"coalesce(channel_source, '{UNKNOWN}')"),
         "channel_name", "channel_category", "is_sales_channel", "is_marketplace",
     )

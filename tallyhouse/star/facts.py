@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import date_key, hours_between, local_date, time_key
 from tallyhouse.functions.expressions import cols, one_of
-from tallyhouse.functions.text import member_key
+from tallyhouse.functions.text import UNKNOWN_KEY, member_key
 from tallyhouse.model.lake import Lake
 from tallyhouse.model.orders import named_orders, order_lines
 from tallyhouse.operators.joins import lookup
@@ -15,6 +15,7 @@ from tallyhouse.quality.assertions import one_row_per
 from tallyhouse.sources.settings import Settings
 from tallyhouse.sources.tables import Warehouse
 
+from .channels import with_channel
 from .geography import geography_key
 from .statuses import payment_state, shipment_state
 
@@ -79,13 +80,14 @@ def shipment_fact(orders: DataFrame, **more: str) -> DataFrame:
 
 
 def return_fact(returns: DataFrame, orders: DataFrame, **more: str) -> DataFrame:
-    """One row per return, with the order that it names, if any."""
-    named = named_orders(orders).select("order_code", "order_id", "source_code", "order_date")
+    """One row per return, with the order that it names, if any, and that order's `channel_key`."""
+    named = named_orders(orders).select("order_code", "order_id", "source_code", "order_date", "channel_key")
     return lookup(returns, named, "order_code").select(
         *cols(
             "return_id", "order_code", "order_id", "source_code", "order_date", "return_date",
             "status", "reason", "total_amount",
             days_to_return="datediff(return_date, order_date)",
+            channel_key=f"coalesce(channel_key, {UNKNOWN_KEY})",
             **more,
         )
     )
@@ -117,4 +119,5 @@ def fact_shipments(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def fact_returns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the return fact. A return belongs to its own date and to its order's channel."""
     lake = Lake(spark, data_dir)
-    return Warehouse(spark, out_dir).publish("fact_returns", return_fact(lake.returns, lake.orders))
+    fact = return_fact(lake.returns, with_channel(lake.orders, lake.settings))
+    return Warehouse(spark, out_dir).publish("fact_returns", fact).drop("channel_key")

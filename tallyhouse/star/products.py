@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.expressions import cols, first_label, mapped, one_of
+from tallyhouse.functions.expressions import cols, first_label, mapped
 from tallyhouse.functions.text import UNKNOWN, trimmed
 from tallyhouse.model.catalogue import PACK_FIELDS
 from tallyhouse.model.lake import Lake
@@ -21,16 +21,20 @@ def _as_booked(sku: str) -> str:
     return f"regexp_replace({sku}, '^{RELISTED_PREFIX}', '{LEDGER_PREFIX}')"
 
 
-def base_unit_columns(settings: Settings) -> dict[str, str]:
-    """`base_sku` and `units` of a row with a sku and its catalogue pack fields. A manual alias beats the catalogue."""
-    aliases = settings.sku_aliases
-    manual_sku = mapped("sku", {sku: alias.base_sku for sku, alias in aliases.items()})
-    manual_units = mapped("sku", {sku: alias.units for sku, alias in aliases.items()}, "INT")
-    is_manual = one_of("sku", aliases)
-    return {
-        "base_sku": f"IF({is_manual}, {manual_sku}, coalesce(pack_root_sku, sku))",
-        "units": f"coalesce(IF({is_manual}, {manual_units}, IF(pack_root_sku IS NULL, 1, pack_quantity)), 1)",
-    }
+def with_base_units(rows: DataFrame, settings: Settings, units: str = "units") -> DataFrame:
+    """Add `base_sku`, the base `units` per item and `is_manual` to rows with a sku and its catalogue pack fields.
+
+    A manual alias beats the catalogue.
+    """
+    aliases = settings.lookup_table("sku_alias", "sku").selectExpr("sku", "struct(base_sku, units) AS manual")
+    return lookup(rows, aliases, "sku").select(
+        *cols(
+            "* EXCEPT (manual)",
+            is_manual="manual IS NOT NULL",
+            base_sku="IF(is_manual, manual.base_sku, coalesce(pack_root_sku, sku))",
+            **{units: "coalesce(IF(is_manual, manual.units, IF(pack_root_sku IS NULL, 1, pack_quantity)), 1)"},
+        )
+    )
 
 
 def with_aliases(products: DataFrame, invoice_lines: DataFrame, settings: Settings, units: str = "units") -> DataFrame:
@@ -41,20 +45,11 @@ def with_aliases(products: DataFrame, invoice_lines: DataFrame, settings: Settin
     booked = invoice_lines.where(f"NOT is_promo AND startswith(product_code, '{LEDGER_PREFIX}')")
     booked = booked.selectExpr("product_code", "product_code AS booked_as").distinct()
     candidate = f"IF(startswith(sku, '{RELISTED_PREFIX}'), {_as_booked('sku')}, NULL)"
-    sources = {
-        "manual": one_of("sku", settings.sku_aliases),
-        "pack": "pack_root_sku IS NOT NULL",
-        "relisted": "booked_as IS NOT NULL",
-    }
-    base = base_unit_columns(settings)
-    return lookup(products, booked, {candidate: "product_code"}).select(
-        *cols(
-            "* EXCEPT (booked_as)",
-            alias_source=first_label(sources, "none"),
-            base_sku=f"IF(alias_source = 'relisted', booked_as, {base['base_sku']})",
-            **{units: base["units"]},
-            ledger_code=f"IF(alias_source = 'pack', {_as_booked('base_sku')}, base_sku)",
-        )
+    sources = {"manual": "is_manual", "pack": "pack_root_sku IS NOT NULL", "relisted": "booked_as IS NOT NULL"}
+    return lookup(with_base_units(products, settings, units), booked, {candidate: "product_code"}).select(
+        *cols(*products.columns, alias_source=first_label(sources, "none")),
+        *cols(base_sku="IF(alias_source = 'relisted', booked_as, base_sku)"),
+        *cols(units, ledger_code=f"IF(alias_source IN ('pack', 'relisted'), {_as_booked('base_sku')}, base_sku)"),
     )
 
 

@@ -1,12 +1,5 @@
-WITH credited AS (
-    SELECT coalesce(m.team, 'Unknown') AS team, order_month, net, seller
-    FROM current_orders o
-    LEFT JOIN membership_rows m ON m.problems = [] AND m.subject = seller
-        AND order_date BETWEEN valid_from AND coalesce(valid_to, DATE '9999-12-31')
-    WHERE is_active AND order_date IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY valid_from DESC, source_file DESC, sheet DESC,
-        row_no DESC) = 1
-)
 SELECT team, order_month, count(*) AS order_count, coalesce(sum(net), 0) AS net_revenue,
     count(DISTINCT seller) AS sellers
-FROM credited GROUP BY ALL
+FROM current_orders JOIN order_teams USING (order_id)
+WHERE is_active AND order_date IS NOT NULL
+GROUP BY ALL

@@ -11,11 +11,11 @@ from tallyhouse.functions.dates import month_of
 from tallyhouse.functions.expressions import cols, literal
 from tallyhouse.functions.text import UNKNOWN, normal_email, surrogate_key
 from tallyhouse.model.lake import Lake
-from tallyhouse.operators.joins import stack
+from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.picking import first_per_key
 from tallyhouse.operators.temporal import effective_join
 from tallyhouse.periods import DEFAULT_TODAY
-from tallyhouse.sources.scratch import stage_all
+from tallyhouse.sources.scratch import stage, stage_all
 from tallyhouse.sources.tables import Warehouse
 from tallyhouse.workbooks.grid import LAST_ROW_FIRST
 from tallyhouse.workbooks.lists import checked_memberships, valid_rows
@@ -34,6 +34,22 @@ def team_dimension(memberships: DataFrame, today: date) -> DataFrame:
     return with_unknown_member(teams.select(*cols(team_key=surrogate_key("team")), "*"), "team_key", "team")
 
 
+def valid_memberships(lake: Lake) -> DataFrame:
+    """The rows of the team sheets that passed their checks."""
+    return valid_rows(checked_memberships(lake.raw("sheet_rows")))
+
+
+def with_team(orders: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Add each order's `seller`, and the `team` and `team_key` of that seller on the order's date."""
+    sold = orders.select(*cols("*", seller=normal_email("seller_email")))
+    days = sold.selectExpr("seller AS staff_email", "order_date").distinct()
+    teams = effective_join(days, memberships, "staff_email", "order_date", LAST_ROW_FIRST)
+    teams = stage(teams.selectExpr("staff_email", "order_date", "team AS member_of").dropna())
+    credited = lookup(sold, teams, {"seller": "staff_email", "order_date": "order_date"})
+    team = cols(team=f"coalesce(member_of, '{UNKNOWN}')", team_key=surrogate_key("member_of"))
+    return credited.select(*cols("* EXCEPT (member_of)"), *team)
+
+
 def seller_days(orders: DataFrame) -> DataFrame:
     """Active orders summed per seller and day, which is all that attribution needs."""
     sold = orders.where("is_active AND order_date IS NOT NULL")
@@ -55,7 +71,7 @@ def team_sales_attribution(
 ) -> DataFrame:
     """Credit sales to the team that the seller was in on the order date, so a move does not rewrite the past."""
     lake = Lake(spark, data_dir)
-    daily, memberships = stage_all(seller_days(lake.orders), valid_rows(checked_memberships(lake.raw("sheet_rows"))))
+    daily, memberships = stage_all(seller_days(lake.orders), valid_memberships(lake))
     Warehouse(spark, out_dir).publish("dim_teams", team_dimension(memberships, today))
     return team_sales(daily, memberships)
 
@@ -71,7 +87,7 @@ def dim_staff(
     )
     staff = seen.where("staff_email IS NOT NULL").groupBy("staff_email")
     staff = staff.agg(*cols(is_seller="bool_or(sells)", uses_crm="bool_or(NOT sells)", last_sold_on="max(sold_on)"))
-    current = valid_rows(checked_memberships(lake.raw("sheet_rows"))).where(_is_member(today))
+    current = valid_memberships(lake).where(_is_member(today))
     teams = first_per_key(current, ["staff_email"], ["valid_from DESC", *LAST_ROW_FIRST]).select("staff_email", "team")
     members = staff.join(teams, "staff_email", "left").select(*cols(staff_key=surrogate_key("staff_email")), "*")
     return Warehouse(spark, out_dir).publish("dim_staff", with_unknown_member(members, "staff_key", "staff_email"))
