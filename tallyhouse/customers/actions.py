@@ -74,12 +74,16 @@ def choose_actions(buyers: DataFrame, switched_off: Sequence[str] = ()) -> DataF
     )
 
 
-def publish_actions(lake: Lake, warehouse: Warehouse, today: date, switched_off: Sequence[str] = ()) -> DataFrame:
-    """Write and return today's queue."""
+def action_queue(lake: Lake, today: date, switched_off: Sequence[str] = ()) -> DataFrame:
+    """Today's queue."""
     buyers = purchase_history(lake.orders).join(retail_crm_flags(lake, today), "customer_id")
     queue = choose_actions(with_rhythm(buyers, literal(today)), switched_off)
-    columns = ("customer_id", "action_type", "priority", "value_at_stake", "recently_reached")
-    return warehouse.publish("customer_actions", queue.select(*columns))
+    return queue.select("customer_id", "action_type", "priority", "value_at_stake", "recently_reached")
+
+
+def publish_actions(lake: Lake, warehouse: Warehouse, today: date, switched_off: Sequence[str] = ()) -> DataFrame:
+    """Write and return today's queue."""
+    return warehouse.publish("customer_actions", action_queue(lake, today, switched_off))
 
 
 def customer_action_queue(

@@ -35,13 +35,12 @@ def _month_ends(first: str, last: str, months: Period) -> str:
     return f"transform(IF({start} <= {stop}, sequence({start}, {stop}, INTERVAL 1 MONTH), NULL), m -> last_day(m))"
 
 
-def retention_waterfall(spark: SparkSession, data_dir: str, *, today: date = DEFAULT_TODAY) -> DataFrame:
-    """Count active, at-risk and churned retail customers as they stood at the end of each closed month.
+def month_end_statuses(lake: Lake, today: date) -> DataFrame:
+    """The number of retail customers per closed month, status at its end, and value group.
 
     A month's last purchase decides a customer's status until their next month with a purchase. Customers who share
     those dates are counted together before the months are spelled out.
     """
-    lake = Lake(spark, data_dir)
     monthly = lake.orders.where("is_purchase").groupBy("customer_id", "order_month")
     monthly = monthly.agg(*cols(last_date="max(order_date)", orders="count(*)", spent=money_total("total")))
     spans = monthly.join(lake.retail_customer_ids, "customer_id").select(
@@ -63,6 +62,11 @@ def retention_waterfall(spark: SparkSession, data_dir: str, *, today: date = DEF
     return counted.select(*cols("*", base_count=f"sum(customer_count) {over(['month_end'])}"))
 
 
+def retention_waterfall(spark: SparkSession, data_dir: str, *, today: date = DEFAULT_TODAY) -> DataFrame:
+    """Count active, at-risk and churned retail customers as they stood at the end of each closed month."""
+    return month_end_statuses(Lake(spark, data_dir), today)
+
+
 def status_timeline(buyers: DataFrame, today: date) -> DataFrame:
     """One row per buyer and closed month since their first purchase, judged by their last purchase as of today."""
     month_ends = _month_ends("first_date", literal(today), closed_months(today))

@@ -34,11 +34,9 @@ def cash_flows(journal: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def cash_flow_statement(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Sum cash in and out by month and cash-flow line; write the movements and the statement, a column per month."""
-    lake, warehouse = Lake(spark, data_dir), Warehouse(spark, out_dir)
-    flows = warehouse.publish("fact_cash_movements", cash_flows(lake.journal, lake.settings))
-    statement = flows.groupBy("period_month", "cash_line", "is_internal").agg(
+def monthly_flows(flows: DataFrame) -> DataFrame:
+    """Cash in and out per month and line, with internal transfers apart."""
+    return flows.groupBy("period_month", "cash_line", "is_internal").agg(
         *cols(
             inflow=total("amount", "direction = 'inflow'"),
             outflow=total("amount", "direction = 'outflow'"),
@@ -46,6 +44,12 @@ def cash_flow_statement(spark: SparkSession, data_dir: str, out_dir: str | None
             line_count="count(*)",
         )
     )
+
+
+def cash_flow_statement(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sum cash in and out by month and cash-flow line; write the movements and the statement, a column per month."""
+    lake, warehouse = Lake(spark, data_dir), Warehouse(spark, out_dir)
+    statement = monthly_flows(warehouse.publish("fact_cash_movements", cash_flows(lake.journal, lake.settings)))
     by_line = statement.select(*cols("*", month=month_label("period_month"))).groupBy("cash_line", "is_internal")
     warehouse.publish("cash_flow_statement", by_line.pivot("month").sum("net_flow"))
     return statement
@@ -57,9 +61,8 @@ def closing_cash(journal: DataFrame) -> DataFrame:
     return balances.groupBy("period_month").agg(*cols(balance=total("closing_balance")))
 
 
-def cash_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the actual cash balance per month, and carry the last one forward through the budget."""
-    lake = Lake(spark, data_dir)
+def projected_balances(lake: Lake) -> DataFrame:
+    """One row per month with cash lines, and per later month with a budget."""
     actual = stage(closing_cash(lake.journal))
     planned = lake.settings.table("budget").groupBy(*cols(period_month="plan_month"))
     planned = planned.agg(
@@ -75,6 +78,11 @@ def cash_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cash_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the actual cash balance per month, and carry the last one forward through the budget."""
+    return projected_balances(Lake(spark, data_dir))
+
+
 def cash_policy(settings: Settings) -> list[Row]:
     """The rules for sharing out cash, in the order in which they are served."""
     return sorted(settings.rows("cash_policy"), key=lambda rule: (rule.priority is None, rule.priority or 0))

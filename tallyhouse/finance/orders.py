@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,33 +42,37 @@ def returns_by_code(lake: Lake) -> DataFrame:
     return lake.returns.select(*cols("order_code", returned="total_amount", return_count="1"))
 
 
-def with_figures(orders: DataFrame, *figures: DataFrame) -> DataFrame:
+def with_figures(orders: DataFrame, *figures: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """Sum figures per `order_code` and add them to the order that owns the code; they are null on all others.
 
-    `orders` must be all orders, since the owner of a reused code may be one that the caller filters out afterwards.
+    The owner of a reused code may be any order, so either `orders` or `among` has to hold all that have the code.
     """
-    stacked = stack(orders.select("order_code", "order_id"), *figures).where("order_code IS NOT NULL")
+    claims = (orders if among is None else among).select("order_code", "order_id")
+    stacked = stack(claims, *figures).where("order_code IS NOT NULL")
     sums = {name: f"sum({name})" for name in stacked.columns if name not in ("order_code", "order_id")}
     owned = stacked.groupBy("order_code").agg(*cols(order_id="min(order_id)", **sums)).drop("order_code")
     return orders.join(owned.dropna("all", subset=list(sums)), "order_id", "left")
 
 
+def costed_alone(chosen: DataFrame, lake: Lake, *figures: Callable[[Lake], DataFrame]) -> DataFrame:
+    """`with_figures` for some of the lake's orders, adding up only the rows that have one of their codes."""
+    narrowed = lake.about_codes_of(chosen)
+    return with_figures(chosen, *(of(narrowed) for of in figures), among=narrowed.orders)
+
+
 def _fully_costed(orders: DataFrame, figures: DataFrame, running_costs: DataFrame, today: date) -> DataFrame:
     return with_overheads(with_figures(orders, figures), monthly_pools(running_costs, orders), today)
 
 
-def order_economics(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, today: date = DEFAULT_TODAY
-) -> DataFrame:
-    """Compute gross, channel and fully loaded profit per order. Returns are shown but not deducted."""
-    lake = Lake(spark, data_dir)
+def order_profits(lake: Lake, today: date) -> DataFrame:
+    """One row per order with its gross, channel and fully loaded profit."""
     orders, figures, running_costs = stage_all(
         lake.orders.selectExpr("order_id", "order_code", "net", OVERHEAD_MONTH),
         stack(cogs_by_code(lake), fees_by_code(lake), returns_by_code(lake)),
         account_costs(lake.journal, lake.settings),
     )
     shares = elements("overheads.amount")
-    economics = _fully_costed(orders, figures, running_costs, today).select(
+    return _fully_costed(orders, figures, running_costs, today).select(
         *cols(
             "order_id", "net AS net_revenue", "cogs",
             coverage=first_label({"missing": "cogs IS NULL", "zero_cost": "abs(cogs) < 1e-6"}, "covered"),
@@ -79,12 +84,18 @@ def order_economics(
             return_amount="coalesce(returned, 0)",
         )
     )
+
+
+def order_economics(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, today: date = DEFAULT_TODAY
+) -> DataFrame:
+    """Compute gross, channel and fully loaded profit per order. Returns are shown but not deducted."""
+    economics = order_profits(Lake(spark, data_dir), today)
     return Warehouse(spark, out_dir).publish("fact_order_economics", economics, one_row_per("order_id"))
 
 
-def customer_economics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum each customer's lifetime profit over the active orders whose cost is known, and say how many those are."""
-    lake = Lake(spark, data_dir)
+def lifetime_profits(lake: Lake) -> DataFrame:
+    """One row per customer with an active order."""
     costed = with_figures(lake.orders, cogs_by_code(lake), fees_by_code(lake), returns_by_code(lake))
     per_customer = costed.where("is_active AND customer_id IS NOT NULL").groupBy("customer_id")
     return per_customer.agg(
@@ -100,17 +111,19 @@ def customer_economics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def customer_economics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum each customer's lifetime profit over the active orders whose cost is known, and say how many those are."""
+    return lifetime_profits(Lake(spark, data_dir).with_orders_at_hand())
+
+
 def _cost(cost_type: str, category: str, amount: str, is_estimated: str = "false") -> str:
     return record(
         cost_type=cost_type, category=literal(category), amount=f"double({amount})", is_estimated=is_estimated
     )
 
 
-def order_cost_ledger(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, today: date = DEFAULT_TODAY
-) -> DataFrame:
-    """List every cost of every order in one long table, by type and category."""
-    lake = Lake(spark, data_dir, line_items=["sku", "amount"])
+def order_costs(lake: Lake, today: date) -> DataFrame:
+    """One row per order and type of cost that it has."""
     discounted = with_discount_summary(lake.orders, lake.settings)
     orders, goods, charges, running_costs = stage_all(
         discounted.selectExpr("order_id", "order_code", "net", "discount_amount", GIFT_SKUS, OVERHEAD_MONTH),
@@ -131,4 +144,12 @@ def order_cost_ledger(
     pools = f"transform(array_distinct(coalesce(overheads.pool, array())), pool -> {pooled})"
     costed = _fully_costed(orders, figures, running_costs, today).select(*cols("*", pooled=pools))
     ledger = costed.selectExpr("order_id", f"inline(concat(array({', '.join(direct)}), pooled))")
-    return Warehouse(spark, out_dir).publish("fact_order_costs", ledger.where("amount <> 0"))
+    return ledger.where("amount <> 0")
+
+
+def order_cost_ledger(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, today: date = DEFAULT_TODAY
+) -> DataFrame:
+    """List every cost of every order in one long table, by type and category."""
+    ledger = order_costs(Lake(spark, data_dir, line_items=["sku", "amount"]), today)
+    return Warehouse(spark, out_dir).publish("fact_order_costs", ledger)

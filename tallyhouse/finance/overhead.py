@@ -83,11 +83,24 @@ def with_overheads(orders: DataFrame, pools: DataFrame, today: date) -> DataFram
     )
 
 
+def overhead_shares(orders: DataFrame, pools: DataFrame, today: date) -> DataFrame:
+    """One row per order and pool that it bears a share of."""
+    shares = with_overheads(orders, pools, today)
+    return shares.selectExpr("order_id", "inline(overheads)", "is_estimated", "overhead_month")
+
+
+def pool_remainders(pools: DataFrame, allocations: DataFrame, today: date) -> DataFrame:
+    """The pools of closed months that their allocations miss by an `amount`, and whether any order `could_bear` it."""
+    both = stack(pools, allocations.withColumnRenamed("overhead_month", "period_month"))
+    closed = both.where(f"period_month < {literal(month_start(today))}").groupBy(*POOL, "period_month")
+    missed = f"{total('cost')} - {total('amount')}"
+    remainders = closed.agg(*cols(amount=missed, could_bear="NOT max(total_base) <=> 0"))
+    return remainders.where("abs(amount) > 1")
+
+
 def overhead_findings(costs: DataFrame, pools: DataFrame, allocations: DataFrame, today: date) -> DataFrame:
     """What an accountant should look at: pools not allocated in full, unclassed cost accounts and pooled gifts."""
-    remainders = stack(pools, allocations.withColumnRenamed("overhead_month", "period_month"))
-    remainders = remainders.where(f"period_month < {literal(month_start(today))}").groupBy(*POOL, "period_month")
-    remainders = remainders.agg(*cols(amount=f"{total('cost')} - {total('amount')}")).where("abs(amount) > 1")
+    remainders = pool_remainders(pools, allocations, today)
     account_findings = {
         "account_without_class": f"startswith(account, '{RUNNING_COST_ACCOUNT}') AND treatment IS NULL",
         "promo_goods_in_pool": f"startswith(account, '{PROMO_GOODS_ACCOUNT}') AND {IS_POOLED}",
@@ -107,8 +120,6 @@ def overhead_allocation(
         account_costs(lake.journal, lake.settings), lake.orders.selectExpr("order_id", "net", OVERHEAD_MONTH)
     )
     pools = warehouse.publish("overhead_pools", monthly_pools(costs, orders))
-    shares = with_overheads(orders, pools, today)
-    shares = shares.selectExpr("order_id", "inline(overheads)", "is_estimated", "overhead_month")
-    allocations = warehouse.publish("overhead_allocations", shares)
+    allocations = warehouse.publish("overhead_allocations", overhead_shares(orders, pools, today))
     warehouse.publish("overhead_findings", overhead_findings(costs, pools, allocations, today))
     return allocations.drop("overhead_month")

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.arithmetic import ratio, ratio_of_sums, settled, total
+from tallyhouse.functions.arithmetic import money_total, ratio, ratio_of_sums, settled, settled_money, total
 from tallyhouse.functions.dates import local_date, month_of
 from tallyhouse.functions.expressions import cols, first_label, holds, literal, over
 from tallyhouse.model.catalogue import PACK_FIELDS
@@ -14,6 +14,7 @@ from tallyhouse.model.lake import Lake
 from tallyhouse.model.orders import SOLD_FIELDS
 from tallyhouse.operators.joins import lookup
 from tallyhouse.periods import DEFAULT_TODAY, add_months
+from tallyhouse.products.returns import allocate_refunds, returns_with_orders
 from tallyhouse.products.sales import monthly_sku_sales
 from tallyhouse.sources.settings import Settings
 from tallyhouse.star.products import with_aliases
@@ -21,6 +22,7 @@ from tallyhouse.star.products import with_aliases
 from .cogs import GOODS_ACCOUNT, RUNNING_COST_ACCOUNT, SALE_MOVE
 
 OUTLIER_BELOW_MARGIN = 0.1
+ECONOMICS_COLUMNS = ("sku", "sale_month", "cogs", "cost_source", "margin", "cost_index", "is_outlier")
 
 
 def sku_economics(
@@ -28,11 +30,13 @@ def sku_economics(
 ) -> DataFrame:
     """Each sku's monthly sales with their cost, margin and `cost_index`, the unit cost against its recent average.
 
-    Per product the ledger's cost is preferred, since it has been through the month-end closing.
+    Per product the ledger's cost is preferred, since it has been through the month-end closing. `revenue_base` is the
+    revenue from the same books as the cost.
     """
     booked = invoice_lines.where("NOT is_promo AND NOT is_service")
     booked = booked.groupBy(*cols(ledger_code="product_code", sale_month=month_of("posting_date")))
-    booked = booked.agg(*cols(unit_cost=ratio(total("cogs_amount"), "greatest(sum(quantity), 0)")))
+    quantity, revenue = "greatest(sum(quantity), 0)", f"{total('revenue_gross')} - {total('discount_amount')}"
+    booked = booked.agg(*cols(unit_cost=ratio(total("cogs_amount"), quantity), unit_revenue=ratio(revenue, quantity)))
     issued = moves.where(SALE_MOVE).groupBy(*cols("sku", sale_month=month_of(local_date("issued_at"))))
     issued = issued.agg(*cols(stock_cost="sum(cost_amount)"))
 
@@ -53,7 +57,8 @@ def sku_economics(
     margin = f"1 - {ratio_of_sums('cogs', 'net_revenue')}"
     return costed.select(
         *cols(
-            "sku", "sale_month", "units", "net_revenue", "cogs", "cost_source",
+            *monthly_sales.columns, "cogs", "cost_source",
+            revenue_base="IF(cogs IS NULL, NULL, coalesce(base_units * unit_revenue, net_revenue))",
             margin=margin,
             cost_index=ratio("unit_cost", usual_unit_cost),
             is_outlier=holds(f"{settled(margin)} < {OUTLIER_BELOW_MARGIN}"),
@@ -66,7 +71,35 @@ def sku_economics_monthly(spark: SparkSession, data_dir: str, *, today: date = D
     lake = Lake(spark, data_dir, line_items=SOLD_FIELDS, variants=PACK_FIELDS)
     sales = monthly_sku_sales(lake.sales_orders, today)
     economics = sku_economics(sales, lake.catalogue, lake.invoice_lines, lake.moves, lake.settings)
-    return economics.drop("units", "net_revenue")
+    return economics.select(*ECONOMICS_COLUMNS)
+
+
+def sku_return_adjusted_margins(spark: SparkSession, data_dir: str, *, today: date = DEFAULT_TODAY) -> DataFrame:
+    """Charge each month's refunds to products, whenever they were sold: return rate, and profit and margin after it.
+
+    The whole refund is lost, since returned goods are not assumed to be sold again.
+    """
+    lake = Lake(spark, data_dir, line_items=SOLD_FIELDS, variants=PACK_FIELDS).with_orders_at_hand("line_items")
+    sales = monthly_sku_sales(lake.sales_orders, today)
+    economics = sku_economics(sales, lake.catalogue, lake.invoice_lines, lake.moves, lake.settings)
+    refunds = allocate_refunds(returns_with_orders(lake.returns, lake.orders))
+    returned = refunds.groupBy(*cols("sku", sale_month=month_of("return_date"))).agg(
+        *cols(returns="count(*)", returned="sum(sold_quantity)", refunded=money_total("refund"))
+    )
+    return economics.join(returned, ["sku", "sale_month"], "left").select(
+        *cols(
+            "sku", "sale_month",
+            return_count="coalesce(returns, 0)",
+            return_quantity="coalesce(returned, 0)",
+            refund="coalesce(refunded, 0)",
+            return_rate=ratio("return_count", "order_count"),
+        ),
+        *cols(
+            "cogs", "cost_source", "revenue_base",
+            adjusted_profit="revenue_base - cogs - double(refund)",
+            adjusted_margin=f"IF({settled_money('revenue_base')} > 0, adjusted_profit / revenue_base, NULL)",
+        ),
+    )
 
 
 def ledger_product_margins(spark: SparkSession, data_dir: str, *, today: date = DEFAULT_TODAY) -> DataFrame:

@@ -34,6 +34,7 @@ HEALTH_CLASSES = {
     "BALANCED": "velocity_score IS NOT NULL",
 }
 SHORT_SUPPLY_DAYS = 14
+HEALTH_COLUMNS = ("sku", "velocity_score", "margin_score", "health_class", "stock_value", "is_dead", "stockout_risk")
 
 UNTARGETED_TIERS = ("NONBUYER", "GRAVEYARD")
 UNTARGETED_TYPES = ("WHOLESALE", "CROSSBORDER")
@@ -113,17 +114,14 @@ def product_health(lake: Lake, today: date) -> DataFrame:
 
 def product_health_classes(spark: SparkSession, data_dir: str, *, today: date = DEFAULT_TODAY) -> DataFrame:
     """Place products on a velocity-by-margin grid, and flag the important ones that are about to run out."""
-    health = product_health(Lake(spark, data_dir, **HEALTH_FIELDS), today)
-    return health.select(
-        "sku", "velocity_score", "margin_score", "health_class", "stock_value", "is_dead", "stockout_risk"
-    )
+    return product_health(Lake(spark, data_dir, **HEALTH_FIELDS), today).select(*HEALTH_COLUMNS)
 
 
-def product_action_queue(spark: SparkSession, data_dir: str, *, today: date = DEFAULT_TODAY) -> DataFrame:
-    """Choose one merchandising action per product, with its priority and the money at stake."""
+def product_actions(health: DataFrame) -> DataFrame:
+    """The products of `product_health` to which an action applies."""
     actions = PRODUCT_ACTIONS.items()
     value = case((f"action_type = '{name}'", f"double({action.value_at_stake})") for name, action in actions)
-    queue = product_health(Lake(spark, data_dir, **HEALTH_FIELDS), today).select(
+    queue = health.select(
         *cols(
             "sku",
             action_type=first_label({name: action.applies for name, action in actions}),
@@ -134,6 +132,11 @@ def product_action_queue(spark: SparkSession, data_dir: str, *, today: date = DE
     return queue.where("action_type IS NOT NULL")
 
 
+def product_action_queue(spark: SparkSession, data_dir: str, *, today: date = DEFAULT_TODAY) -> DataFrame:
+    """Choose one merchandising action per product, with its priority and the money at stake."""
+    return product_actions(product_health(Lake(spark, data_dir, **HEALTH_FIELDS), today))
+
+
 def clearance_targets(health: DataFrame, orders: DataFrame, profile: DataFrame) -> DataFrame:
     """One row per slow sku and eligible customer who has had it before, ranked within the sku."""
     slow = health.where("stock_value > 0 AND (is_dead OR health_class IN ('DOG', 'QUESTION'))").select("sku")
@@ -167,7 +170,8 @@ def deadstock_target_queue(
     A fifth of the rows, always the same ones, is held out so that the campaign's effect can be measured. Customers
     who usually pay full price get no voucher.
     """
-    lake, warehouse = Lake(spark, data_dir, **HEALTH_FIELDS), Warehouse(spark, out_dir)
+    lake = Lake(spark, data_dir, **HEALTH_FIELDS).with_orders_at_hand("line_items")
+    warehouse = Warehouse(spark, out_dir)
     profile = customer_profile(lake.customers, lake.orders, today)
     queue = warehouse.publish("clearance_targets", clearance_targets(product_health(lake, today), lake.orders, profile))
     to_message = queue.where("route = 'marketplace' AND NOT is_holdout").drop("route", "is_holdout")

@@ -60,9 +60,8 @@ def monthly_sku_sales(sales_orders: DataFrame, today: date) -> DataFrame:
     )
 
 
-def sku_sales_monthly(spark: SparkSession, data_dir: str, *, today: date = DEFAULT_TODAY) -> DataFrame:
-    """Build the monthly sales of each product. A slow mover idled at month end and is not among the top sellers."""
-    monthly = stage(monthly_sku_sales(Lake(spark, data_dir, line_items=SOLD_FIELDS).sales_orders, today))
+def against_their_month(monthly: DataFrame) -> DataFrame:
+    """The monthly sales with each sku's share of the month's revenue, and whether it is a slow mover."""
     top = top_per_key(monthly, ["sale_month"], ["net_revenue DESC"], NEVER_SLOW_TOP)
     last_of_top = top.where(f"rank = {NEVER_SLOW_TOP}").selectExpr("sale_month", "net_revenue AS top_from")
     months = stack(monthly, last_of_top).groupBy("sale_month")
@@ -78,6 +77,12 @@ def sku_sales_monthly(spark: SparkSession, data_dir: str, *, today: date = DEFAU
     )
 
 
+def sku_sales_monthly(spark: SparkSession, data_dir: str, *, today: date = DEFAULT_TODAY) -> DataFrame:
+    """Build the monthly sales of each product. A slow mover idled at month end and is not among the top sellers."""
+    orders = Lake(spark, data_dir, line_items=SOLD_FIELDS).sales_orders
+    return against_their_month(stage(monthly_sku_sales(orders, today)))
+
+
 def sku_momentum(monthly: DataFrame) -> DataFrame:
     """One row per sku of the monthly sales, with its revenue and its latest velocity against that of three months."""
     is_recent = "sale_month >= add_months(latest_month, -2)"

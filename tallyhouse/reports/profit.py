@@ -6,13 +6,20 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.finance.orders import CHANNEL_PROFIT, GROSS_PROFIT, cogs_by_code, fees_by_code, with_figures
+from tallyhouse.finance.orders import (
+    CHANNEL_PROFIT,
+    GROSS_PROFIT,
+    cogs_by_code,
+    costed_alone,
+    fees_by_code,
+    with_figures,
+)
 from tallyhouse.functions.arithmetic import money_total, ratio, settled_money, total
 from tallyhouse.functions.dates import within
 from tallyhouse.functions.expressions import cols, first_label
 from tallyhouse.ingest.entities import advertising_ratios
 from tallyhouse.model.lake import Lake
-from tallyhouse.periods import DEFAULT_TODAY, last_days
+from tallyhouse.periods import DEFAULT_TODAY, Period, last_days
 from tallyhouse.workbooks.marketing_spend import spend_rows
 
 IS_DATED_SALE = "scope_sales AND is_active AND order_date IS NOT NULL"
@@ -28,7 +35,7 @@ BRIDGE_STEPS = {
 
 def channel_profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk from gross revenue to channel profit in signed steps, per channel and month, over the costed orders."""
-    lake = Lake(spark, data_dir)
+    lake = Lake(spark, data_dir).with_orders_at_hand()
     costed = with_figures(lake.channel_orders, cogs_by_code(lake), fees_by_code(lake))
     monthly = costed.where(f"{IS_DATED_SALE} AND {CHANNEL_PROFIT} IS NOT NULL").groupBy("source_code", "order_month")
     monthly = monthly.agg(*cols(**{step: f"double({total(amount)})" for step, amount in BRIDGE_STEPS.items()}))
@@ -42,7 +49,7 @@ def channel_profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def marketplace_take_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per channel and month how much of the settled orders' gross revenue went in fees and how much came in."""
-    lake = Lake(spark, data_dir)
+    lake = Lake(spark, data_dir).with_orders_at_hand()
     settled = with_figures(lake.channel_orders, fees_by_code(lake)).where(f"{IS_DATED_SALE} AND fees IS NOT NULL")
     return settled.groupBy("source_code", "order_month").agg(
         *cols(
@@ -58,7 +65,7 @@ def marketplace_take_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def marketing_roi(spark: SparkSession, data_dir: str, *, today: date = DEFAULT_TODAY, days: int = 30) -> DataFrame:
     """Set each channel's marketing spend against its revenue and gross profit, for the last days and as many before."""
-    lake, recent = Lake(spark, data_dir), last_days(today, days)
+    lake, recent = Lake(spark, data_dir).with_orders_at_hand(), last_days(today, days)
 
     def per_period(rows: DataFrame, day: str, **aggregates: str) -> DataFrame:
         period = first_label({"recent": within(day, recent), "prior": within(day, recent.previous())})
@@ -72,7 +79,8 @@ def marketing_roi(spark: SparkSession, data_dir: str, *, today: date = DEFAULT_T
         click_count="sum(click_count)",
         impressions="sum(impressions)",
     )
-    orders = with_figures(lake.channel_orders, cogs_by_code(lake)).where(IS_DATED_SALE)
+    sold = lake.placed_in(Period(recent.previous().first, recent.last)).sales_orders.where("is_active")
+    orders = costed_alone(sold, lake, cogs_by_code)
     earned = per_period(orders, "order_date", net=money_total("net"), gross_profit=f"sum({GROSS_PROFIT})")
     return spent.join(earned, ["source_code", "period_name"], "left").select(
         *cols("source_code", "period_name", "spend", "coalesce(net, 0) AS revenue", "gross_profit"),
