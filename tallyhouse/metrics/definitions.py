@@ -7,13 +7,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.customers.metrics import purchase_history
-from tallyhouse.finance.orders import CHANNEL_PROFIT, GROSS_PROFIT, cogs_by_code, fees_by_code, with_figures
+from tallyhouse.finance.orders import CHANNEL_PROFIT, GROSS_PROFIT, cogs_by_code, costed_alone, fees_by_code
 from tallyhouse.functions.arithmetic import money_total, ratio
 from tallyhouse.functions.expressions import cols, literal
 from tallyhouse.model.lake import Lake
-from tallyhouse.model.orders import named_orders
+from tallyhouse.model.orders import ORDER_SEQUENCE, named_orders
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.picking import first_per_key
 from tallyhouse.periods import Period
 from tallyhouse.workbooks.targets import checked_targets, target_cycles
 
@@ -23,6 +23,7 @@ class Model(NamedTuple):
 
     rows: Callable[[Lake, Period], DataFrame]
     day: str
+    needs_all_orders: bool = True
 
 
 class Measure(NamedTuple):
@@ -45,17 +46,18 @@ def _sales_orders(lake: Lake, period: Period) -> DataFrame:
 
 
 def _first_purchases(lake: Lake, _period: Period) -> DataFrame:
-    buyers = purchase_history(lake.orders).join(lake.customers, "customer_id", "left_semi")
-    return buyers.select("customer_id", "first_date")
+    firsts = first_per_key(lake.channel_orders.where("is_purchase"), ["customer_id"], ORDER_SEQUENCE)
+    return firsts.join(lake.customers, "customer_id", "left_semi")
 
 
 def _customer_orders(lake: Lake, period: Period) -> DataFrame:
-    return lookup(_sales_orders(lake, period), _first_purchases(lake, period), "customer_id", "inner")
+    first_dates = _first_purchases(lake, period).selectExpr("customer_id", "order_date AS first_date")
+    return lookup(_sales_orders(lake, period), first_dates, "customer_id", "inner")
 
 
-def _costed_orders(lake: Lake, _period: Period) -> DataFrame:
-    costed = with_figures(lake.channel_orders, cogs_by_code(lake), fees_by_code(lake))
-    return costed.where("scope_sales AND is_active AND cogs IS NOT NULL")
+def _costed_orders(lake: Lake, period: Period) -> DataFrame:
+    active = _sales_orders(lake, period).where("is_active")
+    return costed_alone(active, lake, cogs_by_code, fees_by_code).where("cogs IS NOT NULL")
 
 
 def _sales_returns(lake: Lake, _period: Period) -> DataFrame:
@@ -72,12 +74,12 @@ def _revenue_targets(lake: Lake, period: Period) -> DataFrame:
 
 
 MODELS = {
-    "orders": Model(_sales_orders, "order_date"),
+    "orders": Model(_sales_orders, "order_date", needs_all_orders=False),
     "customer_orders": Model(_customer_orders, "order_date"),
-    "first_purchases": Model(_first_purchases, "first_date"),
+    "first_purchases": Model(_first_purchases, "order_date"),
     "costed_orders": Model(_costed_orders, "order_date"),
     "returns": Model(_sales_returns, "return_date"),
-    "targets": Model(_revenue_targets, "day"),
+    "targets": Model(_revenue_targets, "day", needs_all_orders=False),
 }
 
 _RETURNING = "is_active AND first_date < window_start"

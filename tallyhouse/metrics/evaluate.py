@@ -41,9 +41,11 @@ def _every_window(windows: Mapping[str, Period]) -> str:
 def _measured(
     lake: Lake, model: str, aggregates: Mapping[str, str], windows: Mapping[str, Period], groups: Mapping[str, str]
 ) -> DataFrame:
-    rows, day = MODELS[model]
     span = Period(min(days.first for days in windows.values()), max(days.last for days in windows.values()))
-    in_any = rows(lake, span).where(any_of(within(day, days) for days in windows.values()))
+    rows, day = MODELS[model].rows(lake, span), MODELS[model].day
+    if missing := [name for name in groups if name not in (*rows.columns, "period")]:
+        raise ValueError(f"{list(aggregates)} cannot be broken down by {missing}, which {model} do not have")
+    in_any = rows.where(any_of(within(day, days) for days in windows.values()))
     placed = in_any.selectExpr("*", f"{day} AS _day", _every_window(windows))
     in_window = placed.where("_day BETWEEN window_start AND window_end")
     return in_window.groupBy(*cols(measured_in="window_name", **groups)).agg(*cols(**aggregates))
@@ -69,6 +71,8 @@ def metric_table(
     per_model = defaultdict(dict)
     for name, measure in measures.items():
         per_model[measure.model][name] = measure.aggregate
+    if any(MODELS[model].needs_all_orders for model in per_model):
+        lake = lake.with_orders_at_hand(*by)
     parts = [_measured(lake, model, aggregates, windows, groups) for model, aggregates in per_model.items()]
     if not groups:
         parts.append(lake.spark.sql("SELECT string(NULL) AS measured_in"))

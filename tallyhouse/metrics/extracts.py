@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.arithmetic import ratio
 from tallyhouse.functions.expressions import cols, mapped, over
 from tallyhouse.model.lake import Lake
+from tallyhouse.operators.ranking import with_rank
 from tallyhouse.periods import DEFAULT_TODAY, Period
 from tallyhouse.sources.constants import names_table
 from tallyhouse.sources.tables import Warehouse
 
-from .evaluate import compare_windows, metric_table
+from .evaluate import compare_windows, metric_table, windowed_sql
 from .windows import reporting_window
 
 WEEKLY_REPORT_WINDOWS = ("wtd", "prev_wtd_same_span", "prev_week_full", "mtd", "prev_month_full")
@@ -26,6 +27,12 @@ PROFIT_METRICS = (
     "orders_with_cogs", "cogs_coverage_pct", "net_sales_with_cogs",
     "gross_profit", "gross_margin_pct", "channel_net_profit",
 )
+SALES_BY_CUSTOMER_TYPE = """
+    SELECT coalesce(c.customer_type, 'RETAIL') AS customer_type, count(*) AS order_count,
+        count(DISTINCT o.customer_id) AS buyers, coalesce(sum(o.net), 0) AS net_sales
+    FROM {orders} AS o LEFT JOIN {customers} AS c ON o.customer_id <=> c.customer_id
+    WHERE o.scope_sales AND o.is_active AND o.order_date BETWEEN :window_start AND :window_end
+    GROUP BY 1"""
 
 
 def _windows(names: Sequence[str], today: date) -> dict[str, Period]:
@@ -72,6 +79,42 @@ def metric_trend(
     return trend.select("period", *by, *metrics)
 
 
+def metric_breakdown(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    today: date = DEFAULT_TODAY,
+    metrics: Sequence[str] = ("net_sales", "active_orders_count", "new_customers"),
+    window: str = "last_365_days",
+    by: Sequence[str] = ("source_code", "branch_code"),
+    sort_by: str | None = None,
+    ascending: bool = False,
+    top: int | None = None,
+) -> DataFrame:
+    """Rank groups by a metric or dimension, by default the first metric from the highest down, and keep the `top` ones.
+
+    Nulls come last and the groups' own values break ties.
+    """
+    sort_by = sort_by or metrics[0]
+    if sort_by not in (*metrics, *by):
+        raise ValueError(f"cannot sort by {sort_by!r}, which is not among {[*metrics, *by]}")
+    table = metric_table(Lake(spark, data_dir), metrics, _windows([window], today), by)
+    ranked = with_rank(table, [sort_by if ascending else f"{sort_by} DESC", *by])
+    return ranked.where("true" if top is None else f"rank <= {int(top)}").select("rank", *by, *metrics).orderBy("rank")
+
+
+def windowed_sql_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    today: date = DEFAULT_TODAY,
+    query: str = SALES_BY_CUSTOMER_TYPE,
+    window: str = "last_365_days",
+) -> DataFrame:
+    """Run Spark SQL of your own over a reporting window; by default, a year's sales by type of customer."""
+    return windowed_sql(Lake(spark, data_dir), query, reporting_window(window, today), today)
+
+
 def channel_period_comparison(spark: SparkSession, data_dir: str, *, today: date = DEFAULT_TODAY) -> DataFrame:
     """Break net sales, orders and order value down by channel, this week against the same days of last week."""
     lake = Lake(spark, data_dir)
