@@ -1,4 +1,4 @@
-"""How every target did, whatever its cycle and whichever branch, seller or product it was set for."""
+"""How every target did, whatever its cycle and whichever branch, seller, product, team or channel it was set for."""
 
 from __future__ import annotations
 
@@ -6,48 +6,101 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.arithmetic import ratio, total
-from tallyhouse.functions.expressions import case, cols, literal, one_of
-from tallyhouse.functions.text import normal_email
+from tallyhouse.finance.cogs import CHOSEN_COST, cost_of_goods
+from tallyhouse.finance.orders import GROSS_PROFIT, with_figures
+from tallyhouse.functions.arithmetic import ratio
+from tallyhouse.functions.expressions import all_of, case, cols, literal
+from tallyhouse.functions.text import trimmed
 from tallyhouse.model.lake import Lake
-from tallyhouse.model.orders import order_lines
-from tallyhouse.operators.joins import having, lookup, stack
+from tallyhouse.model.orders import named_orders, order_lines
+from tallyhouse.operators.joins import lookup, stack, with_scalars
 from tallyhouse.periods import DEFAULT_TODAY
-from tallyhouse.sources.scratch import stage
-from tallyhouse.workbooks.targets import SCOPES, checked_targets, target_cycles
-
-# What each metric is for a whole order, and for the lines of one sku in it.
-ORDER_FIGURES = {"gmv": "double(gross)", "net_revenue": "double(net)", "orders": "1"}
-SKU_FIGURES = {"gmv": "double(sum(amount + coalesce(discount, 0)))", "net_revenue": "sum(line_net)", "orders": "1"}
-
-
-def sales_by_scope(orders: DataFrame) -> DataFrame:
-    """Each order once for every combination of its branch, its seller and one of its skus, or ALL in place of any."""
-    header = ("order_id", "order_date", "branch_code", "seller_email")
-    per_sku = order_lines(orders).where("sku <> 'ALL'").groupBy(*header, "sku").agg(*cols(**SKU_FIGURES))
-    return (
-        stack(orders.select(*cols(*header, sku="'ALL'", **ORDER_FIGURES)), per_sku)
-        .selectExpr("*", "explode(array_distinct(array(branch_code, 'ALL'))) AS branch")
-        .selectExpr("*", f"explode(array({normal_email('seller_email')}, 'all')) AS staff")
-    )
+from tallyhouse.sources.scratch import stage, stage_all
+from tallyhouse.star.channels import with_channel
+from tallyhouse.star.teams import valid_memberships, with_team
+from tallyhouse.workbooks.grid import SHEET_ROW
+from tallyhouse.workbooks.targets import REPORTED_METRICS, SCOPES, checked_targets, target_cycles
+
+# Each scope in the form in which it is compared, for a target and for an order. A target's open scope is null.
+TARGET_SCOPES = {
+    "in_branch": "nullif(branch, 'ALL')",
+    "by_staff": "nullif(lower(staff), 'all')",
+    "of_sku": "nullif(sku, 'ALL')",
+    "in_team": "nullif(upper(team), 'ALL')",
+    "on_channel": "nullif(upper(channel), 'ALL')",
+}
+ORDER_SCOPES = {
+    "in_branch": "branch_code",
+    "by_staff": "seller",
+    "in_team": "team",
+    "on_channel": "upper(channel_name)",
+}
+# What is added up over the sales in a scope: the four metrics, and the orders whose profit is unknown.
+FIGURES = {
+    "gmv": "sum(double(gross))",
+    "net_revenue": "sum(double(net))",
+    "orders": "count(*)",
+    "profit": f"sum({GROSS_PROFIT})",
+    "uncosted": f"count_if({GROSS_PROFIT} IS NULL)",
+}
+
+
+def all_targets(lake: Lake) -> DataFrame:
+    """The cycles of the target sheets, named by their row, and the landed ones, named by their `target_id`."""
+    described = ("cycle_start", "cycle_end", "cycle_type", "metric", *SCOPES, "team", "channel", "target_value")
+    scopes = {scope: f"coalesce({trimmed(scope)}, 'ALL')" for scope in (*SCOPES, "team", "channel")}
+    both = stack(target_cycles(checked_targets(lake.raw("sheet_rows"))), lake.raw("scoped_targets"))
+    cleaned = {**{name: name for name in described}, **scopes, "metric": "lower(trim(metric))"}
+    return both.select(*cols(*SHEET_ROW, "target_id", **cleaned))
+
+
+def daily_sales(lake: Lake) -> DataFrame:
+    """The `FIGURES` of the active sales orders per day and scopes: for whole orders, and for each sku's lines."""
+    costs = stage(cost_of_goods(lake.moves, lake.invoice_lines).select(*cols("order_code", "sku", cogs=CHOSEN_COST)))
+    sold = with_channel(with_team(lake.sales_orders.where("is_active"), valid_memberships(lake)), lake.settings)
+    sold = sold.select(*cols("order_id", "order_date", "gross", "net", "total", "line_items", **ORDER_SCOPES))
+    whole = with_figures(sold.drop("line_items"), costs.drop("sku"), among=lake.orders)
+
+    lines = order_lines(sold).where("sku IS NOT NULL").groupBy("order_id", "sku", "order_date", *ORDER_SCOPES)
+    lines = lines.agg(*cols(gross="sum(amount + coalesce(discount, 0))", net="sum(line_net)"))
+    owned = lookup(costs, named_orders(lake.orders).select("order_code", "order_id"), "order_code", "inner")
+    both = stack(whole, lines.join(owned, ["order_id", "sku"], "left"))
+    return both.groupBy(*cols("order_date", *ORDER_SCOPES, of_sku="sku")).agg(*cols(**FIGURES))
+
+
+def achieved_in(spans: DataFrame, daily: DataFrame, today: date) -> DataFrame:
+    """The `FIGURES` of each span of days and scopes that had any sales.
+
+    A day's sales are repeated once per pattern of open scopes that some target has, of which there are at most 32.
+    """
+    patterns = spans.selectExpr(*(f"{scope} IS NULL AS {scope}" for scope in TARGET_SCOPES)).distinct()
+    widened = with_scalars(daily, patterns, used="collect_list(struct(*))").selectExpr("*", "explode(used) AS open")
+    fits = all_of(["open.of_sku = (of_sku IS NULL)", *(f"open.{name} OR {name} IS NOT NULL" for name in ORDER_SCOPES)])
+    scopes = cols("order_date", **{name: f"IF(open.{name}, NULL, {name})" for name in TARGET_SCOPES})
+    sums = cols(**{name: f"sum({name})" for name in FIGURES})
+    days = spans.selectExpr("*", f"explode(sequence(cycle_start, least(cycle_end, {literal(today)}))) AS order_date")
+    on = ["order_date", *TARGET_SCOPES]
+    matched = lookup(days, widened.where(fits).groupBy(*scopes).agg(*sums), on, "inner", nulls_match=True)
+    return matched.groupBy(*spans.columns).agg(*sums)
 
 
 def target_attainment(spark: SparkSession, data_dir: str, *, today: date = DEFAULT_TODAY) -> DataFrame:
-    """Set every revenue and order target whose cycle has begun against the active sales orders in its scope.
+    """Set every target whose cycle has begun against the active sales orders in its scope.
 
-    Targets that share a scope and a cycle are worked out once, by joining the cycle's days to the scope's daily sales.
+    Profit is the gross profit of the orders whose cost is known, and null if there were orders but none of those;
+    `uncosted_orders` counts the others. A target for an unknown metric stays, with a null `actual`.
     """
     lake = Lake(spark, data_dir, line_items=["sku", "discount", "amount"])
-    cycles = target_cycles(checked_targets(lake.raw("sheet_rows")))
-    targets = stage(cycles.where(f"{one_of('metric', ORDER_FIGURES)} AND cycle_start <= {literal(today)}"))
-    span = {"branch": "branch", "lower(staff)": "staff", "sku": "sku", "cycle_start": "first", "cycle_end": "last"}
-    spans = targets.select(*cols(**{name: expression for expression, name in span.items()})).distinct()
-
-    sums = cols(**{metric: total(metric) for metric in ORDER_FIGURES})
-    daily = having(sales_by_scope(lake.sales_orders.where("is_active")), spans, SCOPES)
-    days = spans.selectExpr("*", f"explode(sequence(first, least(last, {literal(today)}))) AS order_date")
-    achieved = days.join(daily.groupBy(*SCOPES, "order_date").agg(*sums), [*SCOPES, "order_date"])
-    actual = case((f"metric = {literal(metric)}", metric) for metric in ORDER_FIGURES)
-    return lookup(targets, achieved.groupBy(*spans.columns).agg(*sums), span).select(
-        *cols(*targets.columns, actual=f"coalesce({actual}, 0)", attainment=ratio("actual", "target_value"))
+    lake = lake.with_orders_at_hand("seller_email", "tags", "line_items")
+    targets, daily = stage_all(all_targets(lake).where(f"cycle_start <= {literal(today)}"), daily_sales(lake))
+    scoped = targets.select(*cols("*", **TARGET_SCOPES))
+    spans = scoped.where("cycle_start <= cycle_end").select(*TARGET_SCOPES, "cycle_start", "cycle_end").distinct()
+    actuals = {name: f"coalesce({name}, 0)" for name in REPORTED_METRICS} | {"profit": "IF(orders > 0, profit, 0)"}
+    return lookup(scoped, achieved_in(spans, daily, today), spans.columns, nulls_match=True).select(
+        *cols(
+            *targets.columns,
+            actual=case((f"metric = {literal(name)}", actual) for name, actual in actuals.items()),
+            attainment=ratio("actual", "target_value"),
+            uncosted_orders="IF(metric = 'profit', coalesce(uncosted, 0), NULL)",
+        )
     )

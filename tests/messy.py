@@ -92,6 +92,7 @@ class MessyFeeds:
         shop.deliver("inbound_messages", *messages, *messages[::7])
         shop.deliver("sheet_rows", *(row for number in range(4) for row in self.workbooks(number)))
         shop.deliver("config_rows", *self.settings())
+        shop.deliver("scoped_targets", *map(self.scoped_target, range(400)))
 
     def pick(self, *values):
         return self._random.choice(values)
@@ -383,6 +384,13 @@ class MessyFeeds:
             "tag": self.maybe("vip", "risk", "club", "Club", "trade"),
         }
 
+    def scoped_target(self, target_id: int) -> dict:
+        start, metric = self.instant().date(), self.pick("gmv", "orders", "net_revenue", "profit", " Profit", "fun")
+        pools = {"branch": BRANCHES, "staff": STAFF, "sku": SKUS, "team": "rG?", "channel": ["Mall", " dealers "]}
+        scopes = {scope: self.maybe("ALL", "ALL", " ", self.pick(*pool)) for scope, pool in pools.items()}
+        cycle = {"cycle_start": start, "cycle_end": start + timedelta(self.pick(-1, 0, 6, 30, 365))}
+        return {"target_id": target_id, "metric": metric, "target_value": self.maybe(0, 5, 10**6), **cycle, **scopes}
+
     def workbooks(self, number: int) -> list[dict]:
         days = [*(str(self.instant().date()) for _ in range(9)), "2026-01-31", " 2026-06-01 ", "2026-02-30", "1/6", ""]
         money = ["1.200 ₫", "-3,000", "500", "500", "7000", "0", "-", "9" * 19]
