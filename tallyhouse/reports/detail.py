@@ -10,25 +10,32 @@ from tallyhouse.customers.benchmarks import benchmarks, rankable_customers
 from tallyhouse.customers.preferences import buying_preferences, sku_affinity
 from tallyhouse.customers.retention import status_timeline
 from tallyhouse.customers.segments import SEGMENTS, customer_profile
+from tallyhouse.finance.cogs import GIFT_SKUS, cost_of_goods, reconciled_costs
 from tallyhouse.finance.marketplace import IS_ORDER_ROW
 from tallyhouse.finance.orders import (
     CHANNEL_PROFIT,
     GROSS_PROFIT,
     cogs_by_code,
     fees_by_code,
+    order_costs,
+    order_profits,
     returns_by_code,
     with_figures,
 )
-from tallyhouse.functions.arithmetic import list_total, money_total, ratio
-from tallyhouse.functions.expressions import cols, record
+from tallyhouse.functions.arithmetic import MONEY_TOTAL, list_total, money_total, ratio, settled_money
+from tallyhouse.functions.expressions import cols, elements, record
+from tallyhouse.functions.text import normal_email
 from tallyhouse.model.lake import Lake
-from tallyhouse.model.orders import MEASURES, SOLD_FIELDS, named_orders, order_lines
-from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.model.orders import HEADER_COLUMNS, SOLD_FIELDS, named_orders, order_lines
+from tallyhouse.operators.joins import having, lookup, stack
 from tallyhouse.operators.sequences import sliced_window
 from tallyhouse.periods import DEFAULT_TODAY
 from tallyhouse.session import together
-from tallyhouse.sources.scratch import stage, stage_all
+from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.tables import Warehouse
+from tallyhouse.star.channels import with_channel
+from tallyhouse.star.repricing import export_order_totals, priced_export_lines
+from tallyhouse.workbooks.lists import checked_export_prices, valid_rows
 
 ORDERS_PER_PAGE = 1000
 
@@ -78,22 +85,80 @@ def order_records(lake: Lake) -> DataFrame:
 
 
 def order_360(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Assemble one nested record per order: customer, lines, payments, returns, payout and status history."""
-    lake = Lake(spark, data_dir, line_items=SOLD_FIELDS, variants=["sku"])
+    """Assemble one nested record per order: customer, lines, payments, returns, payout and status history.
+
+    The lists are complete, so all returns that name one order have to fit in one row.
+    """
+    lake = Lake(spark, data_dir, line_items=SOLD_FIELDS, variants=["sku"]).with_orders_at_hand("line_items", "payments")
     return Warehouse(spark, out_dir).publish("order_records", order_records(lake))
 
 
+def finance_records(lake: Lake, today: date) -> DataFrame:
+    """One row per order. Each kind of child is reduced to one row per order first, so none multiplies another."""
+
+    def cents(amount: str) -> str:
+        return f"CAST({settled_money(amount)} AS {MONEY_TOTAL}) AS {amount}"
+
+    prices = valid_rows(checked_export_prices(lake.raw("sheet_rows")))
+    profits, costs, exports = together(
+        lake.spark,
+        lambda: order_profits(lake, today).select("order_id", "channel_profit", "loaded_profit"),
+        lambda: order_costs(lake, today),
+        lambda: export_order_totals(priced_export_lines(lake.channel_orders, prices)),
+    )
+    cost = _struct("category", "cost_type", cents("amount"), "is_estimated")
+    costs = costs.groupBy("order_id").agg(*cols(costs=_listed(cost, _struct("category", "cost_type IS NULL"))))
+    goods = reconciled_costs(cost_of_goods(lake.moves, lake.invoice_lines), lake.orders.selectExpr("*", GIFT_SKUS))
+    goods = lookup(goods, named_orders(lake.orders).select("order_code", "order_id"), "order_code", "inner")
+    sku_cost = _struct("sku", cents("stock_cost"), "ledger_cost", "cost_source", "promo_cost IS NOT NULL AS is_promo")
+    goods = goods.groupBy("order_id").agg(*cols(sku_costs=_listed(sku_cost, "promo_cost IS NOT NULL")))
+
+    records = with_channel(lake.orders, lake.settings)
+    for child in (profits, costs, goods, exports):
+        records = records.join(child, "order_id", "left")
+    in_time = record(undated="s.shipped_on IS NULL", at="s.shipped_on", place="i", shipment="s")
+    return records.select(
+        *cols(
+            "order_id", "channel_name", "channel_profit", "loaded_profit",
+            **{name: elements(name) for name in ("costs", "sku_costs", "payments")},
+            shipments=f"sort_array(transform({elements('shipments')}, (s, i) -> {in_time})).shipment",
+            is_repriced="unpriced_lines IS NOT NULL",
+            effective_revenue=f"CAST(IF(is_repriced, revenue_with_vat, total) AS {MONEY_TOTAL})",
+            unpriced_lines="unpriced_lines",
+        )
+    )
+
+
+def order_finance_record(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, today: date = DEFAULT_TODAY
+) -> DataFrame:
+    """Assemble the money side of each order: costs, cost per product, payments, shipments and repriced revenue."""
+    lake = Lake(spark, data_dir, line_items=SOLD_FIELDS)
+    orders = lake.orders.select(*HEADER_COLUMNS, "tags", "line_items", "discounts", "payments", "shipments")
+    lake = lake.with_staged(orders=orders, moves=lake.moves, invoice_lines=lake.invoice_lines)
+    return Warehouse(spark, out_dir).publish("order_finance_records", finance_records(lake, today))
+
+
 def order_history_pages(costed_orders: DataFrame, page_size: int) -> DataFrame:
     """Every order of every customer with its margins, newest first, in pages of bounded size with their totals."""
-    shown = ("order_id", "order_code", "order_date", "status", "source_code", "total", "net", "cogs", "returned")
-    margins = {"gross_profit": GROSS_PROFIT, "channel_profit": CHANNEL_PROFIT, "margin": ratio("gross_profit", "net")}
+    shown = ("order_id", "order_code", "order_date", "status", "source_code", "channel_name", "total", "net", "cogs")
+    derived = {
+        "gross_profit": GROSS_PROFIT,
+        "channel_profit": CHANNEL_PROFIT,
+        "margin": ratio("gross_profit", "net"),
+        "returned": "returned",
+        "has_return": "return_count IS NOT NULL",
+        "seller": normal_email("seller_email"),
+        "carrier": f"get({elements('shipments.carrier')}, 0)",
+        "pay_method": f"get({elements('payments.pay_method')}, 0)",
+    }
     orders = costed_orders.where("customer_id IS NOT NULL")
-    orders = stage(orders.select(*cols("customer_id", "created_on", "is_active", *shown, **margins)))
+    orders = stage(orders.select(*cols("customer_id", "created_on", "is_active", *shown, **derived)))
     newest_first, by_day = ["created_on DESC", "order_id DESC"], "struct(order_date IS NULL, -unix_date(order_date))"
     placed = sliced_window(orders, ["customer_id"], newest_first, by_day, running={"place": "1"})
     return placed.groupBy(*cols("customer_id", page=f"(place - 1) DIV {int(page_size)} + 1")).agg(
         *cols(
-            orders=_listed(_struct(*shown, *margins), "place"),
+            orders=_listed(_struct(*shown, *derived), "place"),
             costed_orders="count_if(is_active AND cogs IS NOT NULL)",
             gross_profit="sum(gross_profit) FILTER (WHERE is_active)",
             contribution="sum(channel_profit) FILTER (WHERE is_active)",
@@ -105,8 +170,7 @@ def order_history_pages(costed_orders: DataFrame, page_size: int) -> DataFrame:
 def _history_per_customer(pages: DataFrame) -> DataFrame:
     totals = {name: f"sum({name})" for name in ("costed_orders", "gross_profit", "contribution")}
     economics = record(**totals, returned=money_total("returned"))
-    summary = pages.groupBy("customer_id").agg(*cols(economics=economics, pages="count(*)"))
-    return summary.join(pages.where("page = 1").select("customer_id", "orders"), "customer_id")
+    return pages.groupBy("customer_id").agg(*cols(economics=economics, pages="count(*)"))
 
 
 def customer_360(
@@ -119,21 +183,20 @@ def customer_360(
 ) -> DataFrame:
     """Assemble one nested record per customer: profile, value, behaviour, benchmarks, timeline and order history.
 
-    No row could hold all orders of the walk-in customer, so the whole history is written in pages to
-    `customer_order_pages`. The record nests the first, which for nearly everyone is the only one, and counts them.
+    No row could hold all orders of the walk-in customer, so the key is `customer_id` and `page`. Page 1 has every
+    section and the newest orders, and for nearly everyone it is the only one. Later pages hold just the older orders.
     """
-    lake = Lake(spark, data_dir, line_items=SOLD_FIELDS, payments=["pay_method"], variants=["sku"])
-    warehouse = Warehouse(spark, out_dir)
-    header = ("order_id", "order_code", "customer_id", "created_on", "status", "source_code", "total", "total_discount")
-    orders, customers = stage_all(
-        lake.orders.select(*header, *MEASURES, "line_items", "payments"), lake.customers.drop("contacts", "notes")
+    fields = {"line_items": SOLD_FIELDS, "payments": ["pay_method"], "shipments": ["carrier"], "variants": ["sku"]}
+    lake = Lake(spark, data_dir, **fields)
+    lake = lake.with_staged(
+        orders=lake.orders.select(*HEADER_COLUMNS, "seller_email", "tags", "line_items", "payments", "shipments"),
+        customers=lake.customers.drop("contacts", "notes"),
     )
-    lake = lake.with_current(orders=orders, customers=customers)
     costed = with_figures(lake.orders, cogs_by_code(lake), fees_by_code(lake), returns_by_code(lake))
     habits = buying_preferences(lake.channel_orders, lake.catalogue, lake.settings)
     pages, ranks, habits, profile = together(
         spark,
-        lambda: warehouse.publish("customer_order_pages", order_history_pages(costed, page_size)),
+        lambda: stage(order_history_pages(with_channel(costed, lake.settings), page_size)),
         lambda: stage(benchmarks(rankable_customers(lake)).drop("value_group")),
         lambda: stage(habits.join(sku_affinity(lake.orders), "customer_id", "left")),
         lambda: stage(customer_profile(lake.customers, lake.orders, today)),
@@ -144,6 +207,7 @@ def customer_360(
         ranks.select(*cols("customer_id", benchmarks=_struct(*ranks.columns[1:]))),
         months.agg(*cols(timeline=_listed(_struct("month_end", "status", "is_new", "purchase_signal"), "month_end"))),
         _history_per_customer(pages),
+        pages.where("page = 1").select("customer_id", "orders"),
     )
     for part in parts:
         profile = profile.join(part, "customer_id", "left")
@@ -152,6 +216,7 @@ def customer_360(
     records = profile.select(
         *cols(
             "customer_id",
+            page="1L",
             profile=_struct(*identity, "loyalty_points", "created_on", "tags", "addresses"),
             value=_struct("first_date", "last_date", "order_count", "lifetime_value", *SEGMENTS),
             economics="economics",
@@ -162,4 +227,6 @@ def customer_360(
             history_pages="coalesce(pages, 0)",
         )
     )
-    return warehouse.publish("customer_records", records)
+    later_pages = pages.where("page > 1").selectExpr("customer_id", "page", "orders AS order_history")
+    continued = having(later_pages, lake.customers, "customer_id")
+    return Warehouse(spark, out_dir).publish("customer_records", stack(records, continued))

@@ -116,17 +116,20 @@ def test_orders_after_the_cutoff_change_no_score(shop):
 
 
 @pytest.mark.parametrize("first_order", ["2026-03-01", "2025-01-01"])
-def test_propensity_scores_with_nothing_or_one_outcome_to_learn_from(shop, first_order):
+def test_propensity_scores_with_nothing_or_one_outcome_to_learn_from(shop, first_order, caplog):
     shop.deliver("customer_versions", {"customer_id": 1})
     shop.deliver("order_versions", order(1, first_order))
     ((score,),) = tuples(shop.run(repurchase_propensity), "score")
     assert 0 <= score <= 1
+    is_trained = first_order < "2026"
+    assert set(shop.stored("repurchase_quality", "is_trained")) == {(is_trained,)}
+    assert ("not learned" in caplog.text) != is_trained
 
 
 def test_customer_records_page_through_the_whole_order_history(shop):
     MessyFeeds(seed=5).fill(shop)
-    records = {row["customer_id"]: row for row in shop.run(customer_360, page_size=10).toArrow().to_pylist()}
-    pages = shop.stored("customer_order_pages", "customer_id", "page", "orders.order_id")
+    pages = shop.run(customer_360, page_size=10).orderBy("page").toArrow().to_pylist()
+    records = {row["customer_id"]: row for row in pages if row["page"] == 1}
     orders = run_plain_sql("order_profits", shop.data_dir).to_pylist()
     orders.sort(key=lambda row: (row["created_on"] or at("1900-01-01"), row["order_id"]), reverse=True)
     stated = {
@@ -143,7 +146,7 @@ def test_customer_records_page_through_the_whole_order_history(shop):
     assert max(row["history_pages"] for row in records.values()) > 5
     for customer_id, record in records.items():
         own = [row for row in orders if row["customer_id"] == customer_id]
-        paged = [order_id for owner, _, order_ids in pages if owner == customer_id for order_id in order_ids]
-        assert paged == [row["order_id"] for row in own]
-        shown = [row["channel_profit"] for row in record["order_history"]]
-        assert shown == pytest.approx([row["channel_profit"] for row in own[:10]])
+        paged = [row["order_history"] for row in pages if row["customer_id"] == customer_id]
+        assert max(map(len, paged)) <= 10 and len(paged) == max(record["history_pages"], 1)
+        for field in ("order_id", "channel_profit"):
+            assert [row[field] for page in paged for row in page] == pytest.approx([row[field] for row in own])
