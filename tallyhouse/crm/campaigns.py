@@ -4,24 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
-from itertools import combinations
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tallyhouse.customers.segments import customer_profile
-from tallyhouse.functions.arithmetic import money_total, ratio, total
-from tallyhouse.functions.expressions import all_labels, array_of, cols, literal, record
+from tallyhouse.functions.arithmetic import money_total, ratio
+from tallyhouse.functions.expressions import all_labels, cols, literal, mapped
 from tallyhouse.model.lake import Lake
 from tallyhouse.model.orders import ORDER_SEQUENCE
 from tallyhouse.model.versions import NEWEST_CRM_VERSION
-from tallyhouse.operators.joins import stack
+from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.picking import first_per_key, union_by_precedence
 from tallyhouse.periods import DEFAULT_TODAY
-from tallyhouse.sources.constants import names_table
+from tallyhouse.sources.constants import names_table, small_table
+from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.settings import validity
-from tallyhouse.sources.tables import Table, Warehouse
+from tallyhouse.sources.tables import Warehouse
 
-from .targeting import meets
+from .survivors import Survivors
+from .targeting import ATTRIBUTE_TYPES, meets
 
 MEMBER_KEY = ("campaign", "customer_id")
 
@@ -54,40 +55,51 @@ def campaign_matching(
     return matched
 
 
+def _pairs_within(rows: DataFrame, campaigns: str) -> DataFrame:
+    """One row per two campaigns of a row's list, in the order of their names."""
+    firsts = rows.selectExpr("*", f"sort_array({campaigns}) AS sorted").selectExpr("*", "posexplode(sorted) AS (at, a)")
+    return firsts.selectExpr("count", "a AS campaign_a", "explode(slice(sorted, at + 2, size(sorted))) AS campaign_b")
+
+
 def campaign_audience_overlap(spark: SparkSession, data_dir: str, *, today: date = DEFAULT_TODAY) -> DataFrame:
     """Count the customers that each two configured campaigns compete for, and name the one that would win them.
 
-    Customers are first counted by the set of campaigns they match; only those few counts meet the list of pairs.
+    Customers are first counted by the set of campaigns they match, and pairs are formed only within those sets.
     """
     lake = Lake(spark, data_dir)
-    campaigns = [campaign for _, campaign in sorted(lake.settings.campaigns.items())]
-    patterns = matching_campaigns(customer_profile(lake.customers, lake.orders, today), campaigns).groupBy("matches")
-    pairs = (
-        record(
-            campaign_a=literal(a.campaign),
-            campaign_b=literal(b.campaign),
-            winner=literal(min(a, b, key=_precedence).campaign),
-        )
-        for a, b in combinations(campaigns, 2)
-    )
-    in_a, in_b = "array_contains(matches, campaign_a)", "array_contains(matches, campaign_b)"
-    return (
-        stack(patterns.count(), spark.sql("SELECT 0L AS count"))
-        .selectExpr("*", f"inline({array_of(pairs, 'STRUCT<campaign_a: STRING, campaign_b: STRING, winner: STRING>')})")
-        .groupBy("campaign_a", "campaign_b")
-        .agg(
-            *cols(size_a=total("count", in_a), size_b=total("count", in_b)),
-            *cols(shared=total("count", f"{in_a} AND {in_b}"), winner="max(winner)"),
-        )
-    )
-
-
-def refresh_members(members: Table, matched: DataFrame) -> DataFrame:
-    """Replace the members who are in a segment by its rule; those of any other `origin` were added by hand and stay."""
+    campaigns = sorted(lake.settings.campaigns.values(), key=_precedence)
+    matched = matching_campaigns(customer_profile(lake.customers, lake.orders, today), campaigns)
+    patterns = stage(matched.groupBy("matches").count())
+    everything = small_table(spark, [{"matches": [c.campaign for c in campaigns], "count": 0}], patterns.schema.toDDL())
+    pairs = _pairs_within(stack(patterns, everything), "matches").groupBy("campaign_a", "campaign_b")
+    pairs = pairs.agg(*cols(shared="sum(count)"))
+    members = stack(patterns, everything).selectExpr("count", "posexplode(matches) AS (place, campaign)")
+    audiences = members.groupBy("campaign").agg(*cols(size="sum(count)", place="max(place) FILTER (WHERE count = 0)"))
+    for side in "ab":
+        described = audiences.toDF(*(f"{name}_{side}" for name in audiences.columns))
+        pairs = lookup(pairs, described, f"campaign_{side}")
+    winner = "IF(place_a < place_b, campaign_a, campaign_b)"
+    return pairs.select(*cols("campaign_a", "campaign_b", "size_a", "size_b", "shared", winner=winner))
+
+
+def _active_campaigns(lake: Lake) -> list[Row]:
+    return [campaign for campaign in lake.settings.campaigns.values() if campaign.is_active]
+
+
+def refresh_segments(lake: Lake, warehouse: Warehouse, today: date) -> DataFrame:
+    """Replace the members who are in a segment by its rule; those of any other `origin` were added by hand and stay.
+
+    A survivor is a member if any customer of their party meets the rule, on that customer's own figures but the
+    recency of the whole party, so that nobody is won back who has just bought under another record.
+    """
+    survivors, members = Survivors(warehouse), warehouse.table("segment_members")
+    profile = customer_profile(lake.customers, lake.orders, today).select("customer_id", *ATTRIBUTE_TYPES)
+    profile = stage(survivors.resolve(profile))
+    recency = profile.groupBy("customer_id").agg(*cols(recency_days="min(recency_days)"))
+    matched = matching_campaigns(lookup(profile.drop("recency_days"), recency, "customer_id"), _active_campaigns(lake))
     by_rule = matched.selectExpr("explode(matches) AS campaign", "customer_id", "'rule' AS origin")
-    if not members.exists:
-        return members.replace(by_rule)
-    return members.replace(union_by_precedence([members.read().where("NOT origin <=> 'rule'"), by_rule], MEMBER_KEY))
+    by_hand = survivors.resolve(members.read(like=by_rule).where("NOT origin <=> 'rule'"))
+    return members.replace(union_by_precedence([by_hand, by_rule], MEMBER_KEY, ["origin"]))
 
 
 def segment_campaign_conversions(
@@ -97,18 +109,21 @@ def segment_campaign_conversions(
 
     Targets are only ever added, and a conversion, once stored, is never replaced.
     """
-    lake, warehouse = Lake(spark, data_dir), Warehouse(spark, out_dir)
-    active = [campaign for campaign in lake.settings.campaigns.values() if campaign.is_active]
-    matched = matching_campaigns(customer_profile(lake.customers, lake.orders, today), active)
-    members = refresh_members(warehouse.table("segment_members", MEMBER_KEY), matched)
+    lake, warehouse = Lake(spark, data_dir).with_orders_at_hand(), Warehouse(spark, out_dir)
+    active, members = _active_campaigns(lake), refresh_segments(lake, warehouse, today)
 
+    lake = Survivors(warehouse).merged(lake)
     objectors = first_per_key(lake.crm("consent"), ["customer_id"], NEWEST_CRM_VERSION).where("status = 'denied'")
     consenting = members.join(objectors, "customer_id", "left_anti").select(*MEMBER_KEY)
     targets = warehouse.table("campaign_targets", MEMBER_KEY).insert_new(consenting)
 
-    started = all_labels({c.campaign: f"order_date >= {literal(c.valid_from or today)}" for c in active})
-    since_start = lake.orders.where("is_purchase").selectExpr("*", f"explode({started}) AS campaign")
-    converting = first_per_key(since_start, MEMBER_KEY, ORDER_SEQUENCE).join(targets, list(MEMBER_KEY), "left_semi")
+    # Only a customer's first purchase of a day can convert, which bounds what a target is joined to by the calendar.
+    starts = {campaign.campaign: campaign.valid_from or today for campaign in active}
+    purchases = lake.orders.where(f"is_purchase AND order_date >= {literal(min(starts.values(), default=today))}")
+    daily = first_per_key(purchases, ["customer_id", "order_date"], ORDER_SEQUENCE)
+    has_started = f"order_date >= {mapped('campaign', starts, 'DATE')}"
+    since_start = lookup(targets, daily, "customer_id", "inner").where(has_started)
+    converting = first_per_key(since_start, MEMBER_KEY, ORDER_SEQUENCE)
     conversions = warehouse.table("campaign_conversions", MEMBER_KEY).insert_new(
         converting.select(*MEMBER_KEY, "order_id", "order_date", "net")
     )

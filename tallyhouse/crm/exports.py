@@ -10,21 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.customers.actions import SPOKEN_OUTCOMES
 from tallyhouse.customers.segments import customer_profile
 from tallyhouse.functions.dates import local_date
-from tallyhouse.functions.expressions import cols, holds, one_of
+from tallyhouse.functions.expressions import cols, first_label, holds, one_of
 from tallyhouse.functions.text import normal_email, normal_phone
 from tallyhouse.model.lake import Lake
 from tallyhouse.model.versions import NEWEST_CRM_VERSION
-from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.operators.joins import lookup, stack, without
 from tallyhouse.operators.picking import first_per_key
 from tallyhouse.periods import DEFAULT_TODAY, start_of, week_start
 from tallyhouse.sources.scratch import stage
-from tallyhouse.sources.tables import Warehouse
-from tallyhouse.streaming.progress import catch_up_cutoffs, increments
+from tallyhouse.sources.tables import Table, Warehouse
+from tallyhouse.streaming.progress import catch_up_cutoffs, consume, increments
 from tallyhouse.streaming.touchpoints import touchpoint_events
 
+from .survivors import Survivors
+
 IS_HIDDEN_NOTE = holds("kind = 'note' AND status IN ('private', 'deleted')")
 LOGGED_KINDS = ("activity", "task", "note")
-ITEM_COLUMNS = ("kind", "item_id", "customer_id", "staff_email", "status", "created_date")
+ITEM_KEY = ("kind", "item_id")
+ITEM_COLUMNS = (*ITEM_KEY, "customer_id", "staff_email", "status", "created_date")
 KIND_COLUMNS = {
     "activity": ("is_reached", "channel", "outcome", "duration_s", "task_id", "order_ref", "body"),
     "task": ("origin", "priority", "due_at", "completed_at", "action_types"),
@@ -36,7 +39,7 @@ PUSHED_FIELDS = ("customer_type", "value_group", "recency_days", "is_contactable
 
 def without_private_bodies(versions: DataFrame, hidden_notes: DataFrame) -> DataFrame:
     """Blank the body of every version of a note that is hidden in that version or by now."""
-    marked = lookup(versions, hidden_notes.selectExpr("kind", "item_id", "true AS hidden_now"), ["kind", "item_id"])
+    marked = lookup(versions, hidden_notes.selectExpr(*ITEM_KEY, "true AS hidden_now"), ITEM_KEY)
     return marked.select(*cols("* EXCEPT (body, hidden_now)", body=f"IF(hidden_now OR {IS_HIDDEN_NOTE}, NULL, body)"))
 
 
@@ -64,18 +67,22 @@ def crm_writeback_export(
 ) -> DataFrame:
     """Export CRM activities, tasks, notes and tags to the lake, leaving out private notes; return the current items.
 
-    Versions of the first three are appended to a log after its cursor, in increments that end at the `cutoffs`, by
-    default the `catch_up_cutoffs`. Tags are taken as a snapshot. Each kind gets a current table.
+    Versions of the first three that arrived since the last run are appended to a log, whatever their time, in
+    increments that end at the `cutoffs`, by default the `catch_up_cutoffs`. Tags are taken as a snapshot. Each kind
+    gets a current table.
     """
     lake, warehouse = Lake(spark, data_dir), Warehouse(spark, out_dir)
-    log = warehouse.table("crm_version_log")
-    versions = lake.raw("crm_records").where(one_of("kind", LOGGED_KINDS))
+    log = warehouse.table("crm_version_log", keys=["record_id"])
     hidden_notes = stage(lake.crm("note").where(IS_HIDDEN_NOTE).select("kind", "item_id"))
-    cutoffs = catch_up_cutoffs(today) if cutoffs is None else cutoffs
-    for changed, cursor in increments(versions, "updated_at", log.state.get("cursor"), cutoffs, overlap=False):
-        log.append(without_private_bodies(changed, hidden_notes), cursor=cursor)
 
-    current = stack(first_per_key(log.read(), ["kind", "item_id"], NEWEST_CRM_VERSION), lake.crm("tag"))
+    def append_batch(batch: DataFrame, _batch_id: int) -> None:
+        versions = batch.where(one_of("kind", LOGGED_KINDS))
+        for changed in increments(versions, "updated_at", catch_up_cutoffs(today) if cutoffs is None else cutoffs):
+            log.insert_new(without_private_bodies(changed, hidden_notes))
+
+    consume(lake.feeds, "crm_records", append_batch, warehouse.progress_folder("crm_version_log"))
+    logged = without(first_per_key(log.read(), ITEM_KEY, NEWEST_CRM_VERSION), hidden_notes, ITEM_KEY)
+    current = stack(logged, lake.crm("tag"))
     items = stage(conform_items(current, lake.raw("customer_versions")))
     per_kind = {
         f"crm_{kind}": items.where(f"kind = '{kind}'").select(*ITEM_COLUMNS, *own) for kind, own in KIND_COLUMNS.items()
@@ -83,35 +90,38 @@ def crm_writeback_export(
     return stack(*warehouse.publish_all(**per_kind)).select(*ITEM_COLUMNS, "is_reached")
 
 
-def audience(lake: Lake, today: date) -> DataFrame:
-    """The fields that the campaign service targets by. An opt-in makes a buyer without a phone contactable."""
+def audience(lake: Lake, survivors: Survivors, today: date) -> DataFrame:
+    """The fields that the campaign service targets by. Any member's phone or opt-in makes a party contactable."""
     opted_in = touchpoint_events(lake.raw("entity_log"), "optin")
     opted_in = opted_in.where(f"NOT is_gift AND {normal_phone('phone')} IS NOT NULL")
     opted_in = opted_in.selectExpr("buyer_code", "true AS has_opted_in").distinct()
-    profile = customer_profile(lake.customers, lake.orders, today)
-    return lookup(profile, opted_in, {"customer_code": "buyer_code"}).select(
+    reached = lookup(lake.customers, opted_in, {"customer_code": "buyer_code"}).where("phone <> '' OR has_opted_in")
+    reached = survivors.resolve(reached).selectExpr("customer_id", "true AS is_reached").distinct()
+    parties = survivors.merged(lake)
+    return customer_profile(parties.customers, parties.orders, today).join(reached, "customer_id", "left").select(
         *cols("customer_id", "customer_type", "value_group"),
-        *cols(recency_days="coalesce(recency_days, 0)", is_contactable=holds("phone <> '' OR has_opted_in")),
+        *cols(recency_days="coalesce(recency_days, 0)", is_contactable=holds("is_reached")),
     )
 
 
 def audience_changes(current: DataFrame, sent: DataFrame) -> DataFrame:
-    """The current rows that were never sent, or were sent with other values."""
+    """Every current or sent customer as 'new', 'changed', 'unchanged' or, without fields, 'removed'."""
     fields = f"struct({', '.join(PUSHED_FIELDS)})"
-    compared = current.join(sent.select(*cols("customer_id", was_sent=fields)), "customer_id", "left")
-    return compared.where(f"NOT was_sent <=> {fields}").selectExpr(
-        "customer_id", "IF(was_sent IS NULL, 'new', 'changed') AS change_kind", *PUSHED_FIELDS
-    )
+    compared = current.join(sent.select(*cols("customer_id", was_sent=fields)), "customer_id", "full")
+    kinds = {"new": "was_sent IS NULL", "removed": "customer_type IS NULL", "unchanged": f"was_sent = {fields}"}
+    return compared.select(*cols("customer_id", change_kind=first_label(kinds, "changed")), *PUSHED_FIELDS)
 
 
-def push_audience(lake: Lake, warehouse: Warehouse, today: date, synced_on: date | None = None) -> DataFrame:
-    """Write the changed rows to the outbox, record them as sent, and return them."""
-    sent = warehouse.table("audience_sent", keys=["customer_id"])
-    if not sent.exists:
-        sent.replace(audience(lake.as_loaded_before(start_of(synced_on or week_start(today))), today))
-    changes = audience_changes(audience(lake, today), sent.read())
+def _sent_table(warehouse: Warehouse) -> Table:
+    return warehouse.table("audience_sent", keys=["customer_id"])
+
+
+def push_audience(lake: Lake, warehouse: Warehouse, today: date, force: bool = False) -> DataFrame:
+    """Write the changed rows, or with `force` all, to the outbox; then record just those as sent, and return them."""
+    current, sent = audience(lake, Survivors(warehouse), today), _sent_table(warehouse)
+    changes = audience_changes(current, sent.read(like=current)).where(f"{force} OR change_kind <> 'unchanged'")
     pushed = lake.spark.read.schema(changes.schema).parquet(warehouse.export("audience_outbox", changes.write.parquet))
-    sent.upsert(pushed.drop("change_kind"))
+    sent.upsert(pushed.where("change_kind <> 'removed'").drop("change_kind"), touched=pushed)
     return pushed
 
 
@@ -122,10 +132,15 @@ def audience_delta_push(
     *,
     today: date = DEFAULT_TODAY,
     synced_on: date | None = None,
+    force_push: bool = False,
 ) -> DataFrame:
     """Write the customers whose exported fields changed to a new outbox folder, and only then record them as sent.
 
     Before anything is recorded, the service is taken to hold the audience from its last full sync, which saw what
-    had arrived before `synced_on`, by default this week's Monday.
+    had arrived before `synced_on`, by default this week's Monday. `force_push` sends everyone.
     """
-    return push_audience(Lake(spark, data_dir), Warehouse(spark, out_dir), today, synced_on)
+    lake, warehouse = Lake(spark, data_dir), Warehouse(spark, out_dir)
+    if not _sent_table(warehouse).exists:
+        at_last_sync = lake.as_loaded_before(start_of(synced_on or week_start(today)))
+        _sent_table(warehouse).replace(audience(at_last_sync, Survivors(warehouse), today))
+    return push_audience(lake, warehouse, today, force_push)

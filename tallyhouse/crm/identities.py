@@ -12,6 +12,8 @@ from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.session import together
 from tallyhouse.sources.tables import Table, Warehouse
 
+from .survivors import Survivors
+
 IDENTITY = ("identity_type", "identity_value")
 PARTY_FIELDS = {"full_name": trimmed("full_name"), "phone": "normal_phone", "email": "normal_email"}
 
@@ -34,34 +36,39 @@ def customer_claims(customers: DataFrame) -> DataFrame:
     return claims.where("identity_value IS NOT NULL")
 
 
-def settle_identities(stored: Table, *claims: DataFrame) -> DataFrame:
-    """One row per identity. A stored owner stays; else the earliest claim of the first set that has one wins."""
-    ranked = [*([stored.read().drop("claimants")] if stored.exists else []), *claims]
-    numbered = stack(*(claim.selectExpr("*", f"{place} AS precedence") for place, claim in enumerate(ranked)))
+def settle_identities(warehouse: Warehouse, *claims: DataFrame) -> DataFrame:
+    """One row per identity. A stored owner stays; else the earliest claim of the first set that has one wins.
+
+    That customer is the `original_owner_id`, and `owner_id` is their survivor, so undoing a merge gives it back.
+    """
+    table = identity_table(warehouse)
+    if table.exists:
+        claims = table.read().selectExpr(*IDENTITY, "original_owner_id AS owner_id", "assigned_by"), *claims
+    numbered = stack(*(claim.selectExpr("*", f"{place} AS precedence") for place, claim in enumerate(claims)))
     seniority = "struct(precedence, assigned_by, created_on IS NULL, created_on, owner_id)"
     settled = numbered.groupBy(*IDENTITY).agg(*cols(first=f"min({seniority})", claimants="count_if(is_on_record)"))
-    return settled.select(*IDENTITY, "first.owner_id", "claimants", "first.assigned_by")
+    owned = ("first.owner_id", "claimants", "first.assigned_by", "first.owner_id AS original_owner_id")
+    return Survivors(warehouse).resolve(settled.selectExpr(*IDENTITY, *owned), "owner_id")
 
 
-def sync_parties(parties: Table, customers: DataFrame) -> DataFrame:
-    """One party per customer. Staff correct parties by hand, so the shop's record only fills fields that are empty."""
+def sync_parties(parties: Table, customers: DataFrame, survivors: Survivors) -> DataFrame:
+    """One party per survivor. Staff correct parties by hand, so the shop's record only fills fields that are empty."""
     fresh = customers.select(*cols("customer_id", **PARTY_FIELDS))
     if parties.exists:
         stored = parties.read().select(*cols("customer_id", stored=f"struct({', '.join(PARTY_FIELDS)})"))
         filled = {field: f"coalesce({trimmed(f'stored.{field}')}, {field})" for field in PARTY_FIELDS}
         fresh = fresh.join(stored, "customer_id", "full").select(*cols("customer_id", **filled))
-    return parties.replace(fresh)
+    return parties.replace(survivors.only(fresh))
 
 
 def build_parties(lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Bring the party and identity tables up to date with the customers, and return the identities."""
-    table = identity_table(warehouse)
     identities, _ = together(
         lake.spark,
-        lambda: table.replace(settle_identities(table, customer_claims(lake.customers))),
-        lambda: sync_parties(warehouse.table("parties"), lake.customers),
+        lambda: identity_table(warehouse).replace(settle_identities(warehouse, customer_claims(lake.customers))),
+        lambda: sync_parties(warehouse.table("parties"), lake.customers, Survivors(warehouse)),
     )
-    return identities.drop("assigned_by")
+    return identities.drop("assigned_by", "original_owner_id")
 
 
 def party_identity_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

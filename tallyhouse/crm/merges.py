@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,59 +10,62 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.expressions import cols, first_label, holds, one_of
 from tallyhouse.model.lake import Lake
 from tallyhouse.operators.graph import connected_components
-from tallyhouse.operators.joins import lookup, stack, without
-from tallyhouse.sources.scratch import stage, stage_all
+from tallyhouse.operators.joins import having, lookup, stack, without
+from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.tables import Warehouse
 
-from .identities import IDENTITY, customer_claims, identity_table, settle_identities
+from .identities import build_parties
 
-REQUESTS_PER_TASK = 50_000
-REQUEST_COLUMNS = ("created_at", "item_id", "customer_id", "into_customer_id")
+PARTIES = ("customer_id", "into_customer_id")
+REQUEST_COLUMNS = ("created_at", "item_id", *PARTIES)
 _POSITION = "struct(created_at, item_id)"
 
 
 def _not_preceded(requests: DataFrame, absorbing: DataFrame) -> DataFrame:
     """The requests neither of whose customers is absorbed by an earlier request among `absorbing`."""
     first = absorbing.groupBy("customer_id").agg(*cols(absorbed_at=f"min({_POSITION})"))
-    for party in ("customer_id", "into_customer_id"):
+    for party in PARTIES:
         checked = lookup(requests, first, {party: "customer_id"})
         requests = checked.where(f"NOT {holds(f'absorbed_at < {_POSITION}')}").drop("absorbed_at")
     return requests
 
 
-def _replay_earliest(requests: DataFrame, limit: int) -> DataFrame:
-    """Go through the earliest requests one by one and return those that apply."""
+def _replayed(requests: DataFrame) -> DataFrame:
+    """Go through each group of requests that can block each other one by one, and return those that apply.
+
+    A customer whom none of the requests would absorb blocks nothing, so a popular target joins no groups together.
+    """
+    links = having(requests, requests, {"into_customer_id": "customer_id"})
+    groups = connected_components(links.selectExpr("customer_id AS a", "into_customer_id AS b"))
+    grouped = lookup(requests, groups, {"customer_id": "node"})
+    grouped = grouped.select(*cols(*REQUEST_COLUMNS, group="coalesce(component, customer_id)"))
 
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        absorbed: set[int] = set()
+        current, absorbed = None, set()
         for batch in batches:
             applies = []
-            for source, target in zip(batch["customer_id"].to_pylist(), batch["into_customer_id"].to_pylist()):
+            for group, source, target in zip(*batch.select(["group", *PARTIES]).to_pydict().values()):
+                if group != current:
+                    current, absorbed = group, set()
                 applies.append(source not in absorbed and target not in absorbed)
                 if applies[-1]:
                     absorbed.add(source)
             yield batch.filter(pa.array(applies, pa.bool_()))
 
-    return requests.orderBy("created_at", "item_id").limit(limit).mapInArrow(replay, requests.schema)
+    in_order = grouped.repartition("group").sortWithinPartitions("group", "created_at", "item_id")
+    return in_order.mapInArrow(replay, grouped.schema).drop("group")
 
 
-def applied_requests(valid: DataFrame, requests_per_task: int = REQUESTS_PER_TASK) -> DataFrame:
+def applied_requests(valid: DataFrame) -> DataFrame:
     """The valid requests that apply when all are taken in order.
 
-    A request that no earlier undecided one could block applies for certain, and that in turn refuses the requests
-    it blocks; a pass of joins settles all of those at once. Where requests block each other in a long line and a
-    pass gains little, the next also replays the earliest of them, and so does the last once few are left.
+    A request that no earlier one could block applies for certain, and that in turn refuses the requests it blocks.
+    Joins settle all of those at once. The rest wait on each other, and are replayed group by group in parallel.
     """
-    waiting, applied, before = valid.select(*REQUEST_COLUMNS), [], float("inf")
-    while (count := waiting.count()) > requests_per_task or not applied:
-        certain = _not_preceded(waiting, waiting)
-        if count > before / 2:
-            certain = stack(certain, _replay_earliest(waiting, requests_per_task)).distinct()
-        applied.append(stage(certain))
-        waiting, before = stage(_not_preceded(without(waiting, applied[-1], "item_id"), applied[-1])), count
-    if count:
-        applied.append(stage(_replay_earliest(waiting, requests_per_task)))
-    return stack(*applied)
+    requests = valid.select(*REQUEST_COLUMNS)
+    certain = stage(_not_preceded(requests, requests))
+    waiting = stage(_not_preceded(without(requests, certain, "item_id"), certain))
+    return stack(certain, stage(_replayed(waiting)))
 
 
 def final_survivors(applied: DataFrame) -> DataFrame:
@@ -76,22 +79,9 @@ def final_survivors(applied: DataFrame) -> DataFrame:
     return lookup(grouped, survivors, "component").drop("component")
 
 
-def move_identities(identities: DataFrame, merge_log: DataFrame) -> DataFrame:
-    """Give each identity to the final survivor of its `original_owner_id`; `moved_by` is the request that began it."""
-    merged = lookup(identities.select(*IDENTITY, "original_owner_id"), merge_log, {"original_owner_id": "customer_id"})
-    owner_id = "coalesce(final_customer_id, original_owner_id)"
-    return merged.select(*cols(*IDENTITY, owner_id=owner_id), *cols("original_owner_id", moved_by="item_id"))
-
-
-def without_merges(merged_identities: DataFrame, merge_log: DataFrame, item_ids: Collection[int]) -> DataFrame:
-    """Undo merges: the identities as they are with all of the log applied but the given requests."""
-    remaining = merge_log.where(f"NOT {one_of('item_id', item_ids)}").select(*REQUEST_COLUMNS)
-    return move_identities(merged_identities, final_survivors(remaining))
-
-
 def screened_requests(requests: DataFrame, customers: DataFrame) -> DataFrame:
     """The requests with a `refusal` for those that are invalid in themselves."""
-    for party in ("customer_id", "into_customer_id"):
+    for party in PARTIES:
         known = customers.selectExpr("customer_id", f"true AS {party}_known")
         requests = lookup(requests, known, {party: "customer_id"})
     refusals = {
@@ -101,19 +91,29 @@ def screened_requests(requests: DataFrame, customers: DataFrame) -> DataFrame:
     return requests.select(*cols(*REQUEST_COLUMNS, refusal=first_label(refusals)))
 
 
-def party_merge_apply(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def apply_merges(lake: Lake, warehouse: Warehouse, undo: Sequence[int] = ()) -> DataFrame:
+    """Write the `merge_log`, which `Survivors` reads, and return the outcome of every request."""
+    log, requests = warehouse.table("merge_log"), stage(screened_requests(lake.crm("merge"), lake.customers))
+    undone = sorted({*log.state.get("undone", ()), *undo})
+    applied = applied_requests(requests.where("refusal IS NULL"))
+    standing = log.replace(final_survivors(applied.where(f"NOT {one_of('item_id', undone)}")), undone=undone)
+    decided = applied.selectExpr("item_id", f"IF({one_of('item_id', undone)}, 'undone', 'applied') AS decision")
+    return (
+        requests.join(decided, "item_id", "left")
+        .join(standing.select("item_id", "final_customer_id"), "item_id", "left")
+        .selectExpr("item_id", *PARTIES, "coalesce(refusal, decision, 'already_merged') outcome", "final_customer_id")
+    )
+
+
+def party_merge_apply(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, undo: Sequence[int] = ()
+) -> DataFrame:
     """Apply the merge requests in order and return each one's outcome and final survivor.
 
-    `merged_identities` gives every phone, email and code to the survivor but keeps its original owner, and
-    `merge_log` has the applied requests; `without_merges` undoes any of them from these two.
+    Phones, emails and codes move to the survivor at once, and all else when its job next runs. `undo` names applied
+    requests to take back for good, which returns everything to its original owner in the same way.
     """
     lake, warehouse = Lake(spark, data_dir), Warehouse(spark, out_dir)
-    identities = settle_identities(identity_table(warehouse), customer_claims(lake.customers))
-    requests, identities = stage_all(screened_requests(lake.crm("merge"), lake.customers), identities)
-    log = warehouse.publish("merge_log", final_survivors(applied_requests(requests.where("refusal IS NULL"))))
-    originally = identities.select(*cols(*IDENTITY, original_owner_id="owner_id"))
-    warehouse.publish("merged_identities", move_identities(originally, log))
-    outcome = "coalesce(refusal, IF(final_customer_id IS NULL, 'already_merged', 'applied'))"
-    return requests.join(log.select("item_id", "final_customer_id"), "item_id", "left").select(
-        *cols("item_id", "customer_id", "into_customer_id", outcome=outcome), "final_customer_id"
-    )
+    outcomes = apply_merges(lake, warehouse, undo)
+    build_parties(lake, warehouse)
+    return outcomes

@@ -5,20 +5,25 @@ Marketplaces mask their buyers' phones, so an opt-in is often the only way to re
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.finance.orders import CHANNEL_PROFIT, cogs_by_code, costed_alone, fees_by_code
+from tallyhouse.functions.arithmetic import money_total, ratio
 from tallyhouse.functions.expressions import cols, first_label, mapped, one_of
 from tallyhouse.functions.text import normal_phone, trimmed
 from tallyhouse.model.lake import Lake
 from tallyhouse.model.orders import ORDER_SEQUENCE
-from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.operators.joins import having, lookup, stack, without
 from tallyhouse.operators.picking import first_per_key
 from tallyhouse.session import together
 from tallyhouse.sources.scratch import stage
-from tallyhouse.sources.tables import Warehouse
+from tallyhouse.sources.tables import Table, Warehouse
 from tallyhouse.streaming.touchpoints import latest_optins
 
 from .identities import customer_claims, identity_table, settle_identities
+from .survivors import Survivors
 
 OPTIN_ORDER = ("occurred_at", "token", "phone")
 VOUCHER_KEY = ("voucher_code", "customer_id")
@@ -82,7 +87,8 @@ def contact_quality(customers: DataFrame, links: DataFrame) -> DataFrame:
 
 def _optins_and_identities(lake: Lake, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     optins = stage(with_buyers(latest_optins(lake.raw("entity_log")), lake.customers))
-    return optins, settle_identities(identity_table(warehouse), customer_claims(lake.customers), phone_claims(optins))
+    identities = settle_identities(warehouse, customer_claims(lake.customers), phone_claims(optins))
+    return Survivors(warehouse).resolve(optins, "buyer_id"), identities
 
 
 def link_optins(lake: Lake, warehouse: Warehouse) -> DataFrame:
@@ -90,10 +96,11 @@ def link_optins(lake: Lake, warehouse: Warehouse) -> DataFrame:
     optins, identities = _optins_and_identities(lake, warehouse)
     links = warehouse.publish("optin_links", resolve_optins(optins, identity_table(warehouse).replace(identities)))
     quality = warehouse.table("contact_quality", keys=["customer_id"])
+    customers = Survivors(warehouse).resolve(lake.customers)
     together(
         lake.spark,
         lambda: warehouse.publish("optin_reviews", links.where("outcome = 'review'")),
-        lambda: quality.merge_first(contact_quality(lake.customers, links), ["quality_rank DESC"]),
+        lambda: quality.merge_first(contact_quality(customers, links), ["quality_rank DESC"]),
     )
     return links
 
@@ -107,23 +114,27 @@ def optin_identity_resolution(spark: SparkSession, data_dir: str, out_dir: str |
     return links.select("token", "phone", "outcome", "resolved_id")
 
 
+def _add_once(table: Table, rows: DataFrame, order: Sequence[str], survivors: Survivors) -> DataFrame:
+    """Store the rows that no member of their party has yet, and return the first one of each party and code."""
+    stored = table.insert_new(without(rows, survivors.resolve(table.read(like=rows)), VOUCHER_KEY))
+    return first_per_key(survivors.resolve(stored), VOUCHER_KEY, order)
+
+
 def issue_and_redeem(links: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Store the vouchers that the links earn and the orders that redeem them, and return both side by side."""
     codes = {name: row.voucher_code for name, row in lake.settings.campaigns.items() if row.voucher_code is not None}
-    links = links.where("outcome <> 'review'")
+    survivors, links = Survivors(warehouse), links.where("outcome <> 'review'")
     earned = links.select(*cols("*", voucher_code=mapped("campaign", codes), customer_id="resolved_id"))
     earned = first_per_key(earned.dropna(subset=list(VOUCHER_KEY)), VOUCHER_KEY, OPTIN_ORDER)
-    vouchers = warehouse.table("vouchers", VOUCHER_KEY).insert_new(
-        earned.selectExpr(*VOUCHER_KEY, "token", "occurred_at AS issued_at")
-    )
+    earned = earned.selectExpr(*VOUCHER_KEY, "campaign", "token", "occurred_at AS issued_at")
+    vouchers = _add_once(warehouse.table("vouchers", VOUCHER_KEY), earned, ["issued_at", "token"], survivors)
 
-    uses = lake.orders.where(f"created_on IS NOT NULL AND {one_of('coupon_code', codes.values())}")
+    uses = survivors.resolve(lake.orders.where(f"created_on IS NOT NULL AND {one_of('coupon_code', codes.values())}"))
     first_uses = first_per_key(uses.withColumnRenamed("coupon_code", "voucher_code"), VOUCHER_KEY, ORDER_SEQUENCE)
     redeeming = first_uses.join(vouchers, list(VOUCHER_KEY), "left_semi")
-    redemptions = warehouse.table("voucher_redemptions", VOUCHER_KEY).insert_new(
-        redeeming.selectExpr(*VOUCHER_KEY, "order_id", "created_on AS redeemed_at", "net AS net_revenue")
-    )
-    return vouchers.join(redemptions, list(VOUCHER_KEY), "left")
+    redeeming = redeeming.selectExpr(*VOUCHER_KEY, "order_id", "created_on AS redeemed_at", "net AS net_revenue")
+    table = warehouse.table("voucher_redemptions", VOUCHER_KEY)
+    return vouchers.join(_add_once(table, redeeming, ["redeemed_at", "order_id"], survivors), list(VOUCHER_KEY), "left")
 
 
 def voucher_attribution(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -133,4 +144,25 @@ def voucher_attribution(spark: SparkSession, data_dir: str, out_dir: str | None
     Vouchers and redemptions, once stored, never change.
     """
     lake, warehouse = Lake(spark, data_dir), Warehouse(spark, out_dir)
-    return issue_and_redeem(resolve_optins(*_optins_and_identities(lake, warehouse)), lake, warehouse)
+    return issue_and_redeem(resolve_optins(*_optins_and_identities(lake, warehouse)), lake, warehouse).drop("campaign")
+
+
+def voucher_campaign_margins(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Measure what each campaign's vouchers earned, and write each voucher's figures to `voucher_margins`.
+
+    The margin is the channel profit of the redeeming order. Where that is unknown it is null, never 0.
+    """
+    lake, warehouse = Lake(spark, data_dir).with_orders_at_hand("coupon_code"), Warehouse(spark, out_dir)
+    vouchers = issue_and_redeem(resolve_optins(*_optins_and_identities(lake, warehouse)), lake, warehouse)
+    redeeming = costed_alone(stage(having(lake.orders, vouchers, "order_id")), lake, cogs_by_code, fees_by_code)
+    margins = lookup(vouchers, redeeming.select(*cols("order_id", margin=CHANNEL_PROFIT)), "order_id")
+    return warehouse.publish("voucher_margins", margins).groupBy("campaign", "voucher_code").agg(
+        *cols(
+            issued="count(*)",
+            redeemed="count(order_id)",
+            costed="count(margin)",
+            redeem_rate=ratio("redeemed", "issued"),
+            revenue=money_total("net_revenue"),
+            margin="sum(margin)",
+        )
+    )

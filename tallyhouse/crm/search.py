@@ -8,14 +8,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import array_of, cols, elements, literal, mapped, record
-from tallyhouse.functions.text import normal_phone, trimmed
+from tallyhouse.functions.text import trimmed
 from tallyhouse.model.lake import Lake
-from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.operators.joins import lookup, stack, without
 from tallyhouse.operators.picking import first_per_key
+from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.tables import Warehouse
 
+from .survivors import Survivors
+
 MATCH_KINDS = ("order_code", "order_id", "tracking_code")
-_ONLY_DIALLED = r"NOT search RLIKE r'\p{L}'"
+_DIGITS = "nullif(regexp_replace({}, '[^0-9]', ''), '')"
+# The ways in which a typed term can name a customer, best first, each with the two things that have to be equal.
+CUSTOMER_HANDLES = {
+    "id": ("term", "string(customer_id)"),
+    "code": ("upper(term)", "upper(customer_code)"),
+    "phone": (_DIGITS.format("term"), _DIGITS.format("phone")),
+    "email": ("lower(term)", "normal_email"),
+}
 
 
 def _decomposed(text: Column) -> Column:
@@ -52,23 +62,48 @@ def search_tokens(customers: DataFrame, orders: DataFrame) -> DataFrame:
     return stack(own, lookup(codes, customers.select("customer_id"), "customer_id", "left_semi")).where("token <> ''")
 
 
-def find_customers(searches: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Resolve many typed identifiers at once: for each distinct `search`, its `candidates` and least `customer_id`.
+def find_customers(terms: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every customer that each distinct `term` names, with the best way it does and the term's number of `candidates`.
+
+    Only whole values match. Phones are compared by their digits as typed, so a masked one can match too.
+    """
+
+    def handles(rows: DataFrame, side: int, *kept: str) -> DataFrame:
+        ways = ", ".join(pair[side] for pair in CUSTOMER_HANDLES.values())
+        return rows.selectExpr(*kept, f"posexplode(array({ways})) AS (way, handle)").where("handle IS NOT NULL")
+
+    typed = handles(terms.select("term").distinct(), 0, "term")
+    hits = lookup(handles(customers, 1, "customer_id", "full_name"), typed, ["way", "handle"], "inner")
+    matches = stage(hits.groupBy("term", "customer_id", "full_name").agg(*cols(way="min(way)")))
+    counted = lookup(matches, matches.groupBy("term").agg(*cols(candidates="count(*)")), "term")
+    matched_by = mapped("way", dict(enumerate(CUSTOMER_HANDLES)))
+    return counted.select(*cols("term", "customer_id", matched_by=matched_by), "full_name", "candidates")
+
+
+def look_up_terms(typed: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFrame:
+    """Trim a table's `term`s, write their matches and the terms without any, and return the matches."""
+    terms = stage(typed.select(*cols(term=trimmed("string(term)"))).dropna().distinct())
+    matches = warehouse.publish("customer_term_matches", find_customers(terms, lake.customers))
+    warehouse.publish("customer_terms_unmatched", without(terms, matches, "term"))
+    return matches
+
+
+def customer_term_lookup(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, terms: str | None = None
+) -> DataFrame:
+    """Find customers in bulk by id, code, phone or email, for the `term` column of any Parquet table.
 
-    A search may be a phone in any spelling, an email, a customer code or an order code.
+    By default that table is `search_terms.parquet` among the feeds.
     """
-    spellings = f"array_distinct(array(lower(trim(search)), {normal_phone('search')}))"
-    wanted = searches.select("search").distinct().selectExpr("search", f"explode({spellings}) AS token")
-    owners = tokens.where("token_type <> 'name'").groupBy("token", "token_type")
-    owners = owners.agg(*cols(candidates="count(*)", customer_id="min(customer_id)"))
-    is_exact = "token = lower(trim(search))"
-    found = lookup(wanted, owners, "token", "inner").where(f"{is_exact} OR (token_type = 'phone' AND {_ONLY_DIALLED})")
-    return first_per_key(found, ["search"], [f"{is_exact} DESC", "token_type"]).drop("token")
+    typed = spark.read.parquet(terms or f"{data_dir}/search_terms.parquet")
+    return look_up_terms(typed, Lake(spark, data_dir), Warehouse(spark, out_dir))
 
 
 def rebuild_search(lake: Lake, warehouse: Warehouse) -> DataFrame:
-    """Replace the stored tokens all at once and return them."""
-    return warehouse.publish("customer_search_tokens", search_tokens(lake.customers, lake.orders))
+    """Replace the stored tokens all at once and return them. A survivor gets all but the names of those absorbed."""
+    tokens = search_tokens(lake.customers, lake.orders).selectExpr("*", "customer_id AS member_id")
+    inherited = Survivors(warehouse).resolve(tokens).where("token_type <> 'name' OR member_id = customer_id")
+    return warehouse.publish("customer_search_tokens", inherited.drop("member_id").distinct())
 
 
 def customer_search_tokens(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,46 +5,59 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.crm.campaigns import refresh_segments
 from tallyhouse.crm.episodes import track_episodes
 from tallyhouse.crm.exports import push_audience
 from tallyhouse.crm.identities import build_parties
+from tallyhouse.crm.merges import apply_merges
 from tallyhouse.crm.optins import issue_and_redeem, link_optins
 from tallyhouse.crm.search import rebuild_search
+from tallyhouse.crm.survivors import Survivors
 from tallyhouse.crm.tags import sync_tags
 from tallyhouse.customers.actions import publish_actions
 from tallyhouse.customers.segments import publish_segments
 from tallyhouse.customers.supply import publish_supply
+from tallyhouse.functions.arithmetic import money_total
+from tallyhouse.functions.expressions import cols, elements, literal
 from tallyhouse.model.catalogue import PACK_FIELDS
 from tallyhouse.model.lake import Lake
-from tallyhouse.model.orders import MEASURES, SOLD_FIELDS
+from tallyhouse.model.orders import HEADER_COLUMNS, SOLD_FIELDS
+from tallyhouse.operators.joins import stack
 from tallyhouse.periods import DEFAULT_TODAY
 from tallyhouse.session import together
 from tallyhouse.sources.constants import small_table
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.scratch import stage_all
 from tallyhouse.sources.tables import Commits, Warehouse
 
 Step = Callable[[Lake, Warehouse], DataFrame]
 
-ORDER_COLUMNS = ("order_id", "order_code", "customer_id", "created_on", "status", "total", "total_discount")
 
+def _for_parties(step: Callable[..., DataFrame], **options: Any) -> Step:
+    """Let a step that knows nothing of merges see each party as one customer."""
+    return lambda lake, warehouse: step(Survivors(warehouse).merged(lake), warehouse, **options)
 
-def refresh_lanes(today: date) -> list[dict[str, Step]]:
-    """The steps of the refresh. Those of one lane depend on each other in order; lanes share no table."""
+
+def refresh_lanes(today: date, force_push: bool) -> list[dict[str, Step]]:
+    """The steps that follow the merges. Those of one lane depend on each other in order; lanes share no table."""
     return [
-        {"copy_profiles": partial(publish_segments, today=today)},
-        {"copy_actions": partial(publish_actions, today=today), "track_episodes": partial(track_episodes, today=today)},
-        {"copy_supply_reminders": partial(publish_supply, today=today)},
+        {"copy_profiles": _for_parties(publish_segments, today=today)},
+        {
+            "copy_actions": _for_parties(publish_actions, today=today),
+            "track_episodes": _for_parties(track_episodes, today=today),
+        },
+        {"copy_supply_reminders": _for_parties(publish_supply, today=today)},
         {
             "sync_parties": build_parties,
             "resolve_identities": link_optins,
             "issue_and_redeem_vouchers": lambda lake, crm: issue_and_redeem(crm.read("optin_links"), lake, crm),
         },
-        {"push_audiences": partial(push_audience, today=today)},
-        {"sync_tags": sync_tags},
+        {"refresh_segments": partial(refresh_segments, today=today)},
+        {"push_audiences": partial(push_audience, today=today, force=force_push)},
+        {"sync_tags": _for_parties(sync_tags)},
         {"rebuild_search": rebuild_search},
     ]
 
@@ -52,25 +65,30 @@ def refresh_lanes(today: date) -> list[dict[str, Step]]:
 def _shared_inputs(spark: SparkSession, data_dir: str) -> Lake:
     """Work out the current orders and customers once, so that all steps see the same ones."""
     lake = Lake(spark, data_dir, line_items=SOLD_FIELDS, variants=PACK_FIELDS)
-    orders, customers = stage_all(
-        lake.orders.select(*ORDER_COLUMNS, *MEASURES, "coupon_code", "line_items"),
-        lake.customers.drop("addresses", "contacts", "notes", "tags"),
+    return lake.with_staged(
+        orders=lake.orders.select(*HEADER_COLUMNS, "coupon_code", "line_items"),
+        customers=lake.customers.drop("addresses", "contacts", "notes", "tags"),
     )
-    return lake.with_current(orders=orders, customers=customers)
 
 
 def crm_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, today: date = DEFAULT_TODAY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    today: date = DEFAULT_TODAY,
+    force_push: bool = False,
 ) -> DataFrame:
     """Run every step of the warehouse-to-CRM refresh and return the rows that each one produced.
 
     A step is recorded when it ends. If a run stops, the next one for the same day skips the recorded steps, which it
-    shows as `resumed`, and does the rest. After a complete run, the next one starts from the beginning.
+    shows as `resumed`, and does the rest. After a complete run, the next one starts from the beginning. The first
+    run pushes every customer to the campaign service and later ones only changes, unless `force_push` is set.
     """
     lake, warehouse = _shared_inputs(spark, data_dir), Warehouse(spark, out_dir)
     progress = warehouse.progress_folder("crm_refresh")
     finished_runs = Commits(Folder(spark, progress))
-    run = {"run_no": finished_runs.version + 1, "as_of": today.isoformat()}
+    run = {"run_no": finished_runs.version + 1, "as_of": today.isoformat(), "forced": force_push}
 
     def run_lane(lane: Mapping[str, Step]) -> list[dict]:
         outcomes = []
@@ -82,7 +100,48 @@ def crm_refresh(
             outcomes.append({**run, "step": name, "row_count": done.read()["row_count"], "resumed": resumed})
         return outcomes
 
-    lanes = together(spark, *(partial(run_lane, lane) for lane in refresh_lanes(today)))
+    lanes = [run_lane({"apply_merges": apply_merges})]
+    lanes += together(spark, *(partial(run_lane, lane) for lane in refresh_lanes(today, force_push)))
     finished_runs.add(run)
     columns = "run_no INT, as_of DATE, step STRING, row_count BIGINT, resumed BOOLEAN"
     return small_table(spark, (outcome for lane in lanes for outcome in lane), columns)
+
+
+def crm_survivor_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    today: date = DEFAULT_TODAY,
+    force_push: bool = False,
+) -> DataFrame:
+    """Carry merges through identities, search, segments and the pushed audience; return what each party now owns.
+
+    This is the part of `crm_refresh` to run after staff have merged records, without waiting for the night.
+    """
+    lake, warehouse = _shared_inputs(spark, data_dir), Warehouse(spark, out_dir)
+    apply_merges(lake, warehouse)
+    steps = build_parties, rebuild_search, partial(refresh_segments, today=today)
+    push = partial(push_audience, today=today, force=force_push)
+    identities, tokens, segments, _ = together(spark, *(partial(step, lake, warehouse) for step in (*steps, push)))
+    survivors = Survivors(warehouse)
+    owned = stack(
+        survivors.resolve(lake.customers).selectExpr("customer_id", "true AS is_member"),
+        identities.selectExpr("owner_id AS customer_id", "identity_type"),
+        tokens.select("customer_id", "token_type"),
+        survivors.resolve(lake.orders.where("is_purchase")).select("customer_id", "order_date", "total"),
+    )
+    parties = owned.groupBy("customer_id").agg(
+        *cols(
+            members="count(is_member)",
+            identities="count(identity_type)",
+            tokens="count(token_type)",
+            order_count="count(order_date)",
+            lifetime_value=money_total("total"),
+            recency_days=f"datediff({literal(today)}, max(order_date))",
+        )
+    )
+    places = segments.groupBy("customer_id").agg(*cols(places="sort_array(collect_list(campaign))"))
+    return parties.where("members > 0").join(places, "customer_id", "left").select(
+        *cols("customer_id AS party_id", *parties.columns[1:], segments=elements("places"))
+    )

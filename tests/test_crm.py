@@ -2,35 +2,28 @@
 
 from __future__ import annotations
 
-import json
 import random
 from datetime import date, timedelta
+from itertools import combinations
 from pathlib import Path
 from unicodedata import normalize
 
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.crm.campaigns import campaign_matching, segment_campaign_conversions
+from tallyhouse.crm.campaigns import campaign_audience_overlap, campaign_matching, segment_campaign_conversions
 from tallyhouse.crm.episodes import action_episode_tracking
 from tallyhouse.crm.exports import audience_delta_push, crm_writeback_export
 from tallyhouse.crm.identities import party_identity_build
-from tallyhouse.crm.merges import applied_requests, party_merge_apply, without_merges
+from tallyhouse.crm.merges import applied_requests, party_merge_apply
 from tallyhouse.crm.optins import optin_identity_resolution, voucher_attribution
-from tallyhouse.crm.search import customer_search_tokens, find_customers
+from tallyhouse.crm.search import customer_search_tokens, customer_term_lookup
 from tallyhouse.crm.tags import customer_tag_sync
 from tallyhouse.crm.targeting import meets
+from tallyhouse.plans.crm_refresh import crm_survivor_refresh
 from tallyhouse.sources.constants import names_table, small_table
 
-from .shop import at, entity, listed, order, stopped_before_commit, tuples
-
-
-def customer(customer_id: int, **fields) -> dict:
-    return {"customer_id": customer_id, "customer_code": f"CU{customer_id}", **fields}
-
-
-def campaign(name: str, targeting: dict, **fields) -> dict:
-    return {"campaign": {"campaign": name, "is_active": True, "targeting": json.dumps(targeting), **fields}}
+from .shop import at, campaign, customer, entity, listed, order, stopped_before_commit, tuples
 
 
 def test_an_identity_keeps_its_owner_and_a_party_its_filled_fields(shop):
@@ -43,11 +36,12 @@ def test_an_identity_keeps_its_owner_and_a_party_its_filled_fields(shop):
     assert shop.stored("parties") == [(1, None, "0901", None), (2, "Bo", "0901", "b@mail.example")]
 
 
-@pytest.mark.parametrize("requests_per_task", [8, 1000])
-def test_merges_equal_taking_the_requests_one_by_one(spark, requests_per_task):
+def test_merges_equal_taking_the_requests_one_by_one(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     chance = random.Random(6)
     each_blocks_the_next = [(n + 1, n) for n in range(100, 130)]
     pairs = each_blocks_the_next + [tuple(chance.sample(range(30), 2)) for _ in range(60)]
+    pairs += [tuple(chance.sample(range(1000 + n % 20 * 5, 1005 + n % 20 * 5), 2)) for n in range(200)]
     absorbed, expected = set(), []
     for item_id, (source, target) in enumerate(pairs):
         if not absorbed & {source, target}:
@@ -59,7 +53,7 @@ def test_merges_equal_taking_the_requests_one_by_one(spark, requests_per_task):
     ]
     columns = "created_at TIMESTAMP, item_id BIGINT, customer_id BIGINT, into_customer_id BIGINT"
     requests = small_table(spark, chance.sample(rows, len(rows)), columns).repartition(3)
-    assert tuples(applied_requests(requests, requests_per_task), "item_id") == expected
+    assert tuples(applied_requests(requests), "item_id") == expected
 
 
 def test_identities_move_to_the_final_survivor_and_can_move_back(shop):
@@ -68,14 +62,61 @@ def test_identities_move_to_the_final_survivor_and_can_move_back(shop):
         "crm_records", *({"kind": "merge", "item_id": n, "customer_id": n, "into_customer_id": n + 1} for n in (1, 2))
     )
     shop.run(party_merge_apply)
-    assert shop.stored("merged_identities") == [
-        ("code", "CU1", 3, 1, 1),
-        ("code", "CU2", 3, 2, 2),
-        ("code", "CU3", 3, 3, None),
-    ]
+    assert shop.stored("identities", "identity_value", "owner_id") == [("CU1", 3), ("CU2", 3), ("CU3", 3)]
     assert shop.stored("merge_log", "item_id", "into_customer_id") == [(1, 2), (2, 3)]
-    undone = without_merges(shop.warehouse.read("merged_identities"), shop.warehouse.read("merge_log"), [2])
-    assert tuples(undone, "identity_value", "owner_id") == [("CU1", 2), ("CU2", 2), ("CU3", 3)]
+    shop.run(party_merge_apply, undo=[2])
+    assert tuples(shop.run(party_merge_apply), "outcome", "final_customer_id") == [("applied", 2), ("undone", None)]
+    assert shop.stored("identities", "identity_value", "owner_id") == [("CU1", 2), ("CU2", 2), ("CU3", 3)]
+
+
+def test_a_later_merge_takes_effect_everywhere(shop):
+    def outbox() -> list[tuple]:
+        pushed = shop.spark.read.parquet(shop.warehouse.latest_export("audience_outbox"))
+        return tuples(pushed, "customer_id", "change_kind", "is_contactable")
+
+    shop.deliver("customer_versions", customer(1, full_name="Old Name", phone="0901"), customer(2, full_name="New"))
+    shop.deliver("order_versions", order(1, "2026-01-01", 30), order(2, "2026-06-10", 5, customer_id=2))
+    lapsed, big = campaign("lapsed", {"recency_days": {"gt": 90}}), campaign("big", {"lifetime_value": {"gte": 30}})
+    shop.deliver("config_rows", lapsed, big)
+    assert tuples(shop.run(crm_survivor_refresh), "party_id", "segments") == [(1, ["big", "lapsed"]), (2, [])]
+    assert outbox() == [(1, "new", True), (2, "new", False)]
+
+    by_hand = shop.spark.sql("SELECT 'friends' AS campaign, 1L AS customer_id, 'manual' AS origin")
+    shop.warehouse.table("segment_members").append(by_hand)
+    shop.deliver("crm_records", {"kind": "merge", "customer_id": 1, "into_customer_id": 2})
+    merged = [(2, 2, 3, 6, 2, 35, 7, ["big", "friends"])]
+    assert tuples(shop.run(crm_survivor_refresh)) == merged
+    assert outbox() == [(1, "removed", None), (2, "changed", True)]
+    assert (tuples(shop.run(crm_survivor_refresh)), outbox()) == (merged, [])
+    shop.run(crm_survivor_refresh, force_push=True)
+    assert (outbox(), shop.stored("audience_sent", "customer_id")) == ([(2, "unchanged", True)], [(2,)])
+
+
+def test_a_survivor_inherits_a_voucher_and_gets_no_second_one(shop):
+    shop.deliver("config_rows", campaign("hello", {}, voucher_code="HI"))
+    shop.deliver("customer_versions", customer(1), customer(2))
+    shop.deliver("entity_log", entity("optin", "a", buyer_code="CU1", phone="0901", campaign="hello"))
+    shop.run(voucher_attribution)
+    shop.deliver("crm_records", {"kind": "merge", "customer_id": 1, "into_customer_id": 2})
+    shop.deliver("order_versions", order(5, coupon_code="HI", customer_id=2))
+    shop.run(party_merge_apply)
+    assert tuples(shop.run(voucher_attribution), "customer_id", "order_id") == [(2, 5)]
+    assert shop.warehouse.read("vouchers").count() == 1
+
+
+def test_two_hundred_campaigns(shop):
+    shop.deliver("customer_versions", *map(customer, range(200)))
+    shop.deliver("order_versions", *(order(n, "2026-06-01", n, customer_id=n) for n in range(200)))
+    starts = [date(2026, 6, 1 + n % 2) for n in range(200)]
+    rules = [{"lifetime_value": {"gte": n}} for n in range(200)]
+    campaigns = (campaign(f"{n:03d}", rules[n], priority=n % 3, valid_from=starts[n]) for n in range(200))
+    shop.deliver("config_rows", *campaigns)
+    assert tuples(shop.run(campaign_audience_overlap)) == [
+        (f"{a:03d}", f"{b:03d}", 200 - a, 200 - b, 200 - b, f"{a if a % 3 <= b % 3 else b:03d}")
+        for a, b in combinations(range(200), 2)
+    ]
+    converted = tuples(shop.run(segment_campaign_conversions), "campaign", "converted")
+    assert converted == [(f"{n:03d}", 0 if n % 2 else 200 - n) for n in range(200)]
 
 
 def test_replayed_optins_change_nothing_and_contact_quality_only_rises(shop):
@@ -210,10 +251,22 @@ def test_customers_are_found_by_any_of_their_identifiers(shop):
     shop.deliver("order_versions", order(7, customer_id=2))
     tokens = shop.run(customer_search_tokens)
     assert tuples(tokens.where("token_type = 'name'"), "customer_id", "token") == [(1, "tran"), (1, "đat"), (2, "tran")]
-    searches = names_table(shop.spark, "search", ["+84 901 234 567", " AN@mail.example", "cu2", "SO7", "X0901234567"])
-    assert tuples(find_customers(searches, tokens)) == [
-        (" AN@mail.example", "email", 1, 1),
-        ("+84 901 234 567", "phone", 2, 1),
-        ("SO7", "order", 1, 2),
-        ("cu2", "code", 1, 2),
+    terms = ["090 123 4567", " AN@mail.example", "cu2", "cu2", "2", "+84901234567", " ", None]
+    names_table(shop.spark, "term", terms).write.parquet(str(shop.data_dir / "search_terms.parquet"))
+    assert tuples(shop.run(customer_term_lookup), "term", "customer_id", "matched_by", "candidates") == [
+        ("090 123 4567", 1, "phone", 2),
+        ("090 123 4567", 2, "phone", 2),
+        ("2", 2, "id", 1),
+        ("AN@mail.example", 1, "email", 1),
+        ("cu2", 2, "code", 1),
     ]
+    assert shop.stored("customer_terms_unmatched") == [("+84901234567",)]
+
+
+def test_a_note_that_turns_private_at_the_same_instant_leaves_the_lake(shop):
+    note = {"kind": "note", "item_id": 1, "updated_at": at("2026-06-01"), "body": "made up"}
+    shop.deliver("crm_records", note | {"status": "team"})
+    shop.run(crm_writeback_export)
+    shop.deliver("crm_records", note | {"status": "private"}, note | {"kind": "task"})
+    assert tuples(shop.run(crm_writeback_export), "kind") == [("task",)]
+    assert shop.stored("crm_note") == []
