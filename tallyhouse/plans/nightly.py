@@ -3,112 +3,101 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.arithmetic import money_total
-from tallyhouse.functions.expressions import cols, literal, one_of, record
+from tallyhouse.functions.arithmetic import MONEY_TOTAL
+from tallyhouse.functions.expressions import cols, one_of
 from tallyhouse.model.catalogue import PACK_FIELDS
 from tallyhouse.model.lake import Lake
-from tallyhouse.model.orders import with_measures
+from tallyhouse.model.orders import with_customer_scope, with_measures
 from tallyhouse.model.versions import NEWEST_VERSION
-from tallyhouse.operators.joins import stack
+from tallyhouse.operators.picking import first_per_key
 from tallyhouse.periods import DEFAULT_TODAY
-from tallyhouse.quality.assertions import require_none
 from tallyhouse.quality.coverage import feed_status
+from tallyhouse.quality.marts import Mart, mart_summary, require_sound_keys
 from tallyhouse.session import together
-from tallyhouse.sources.constants import names_table
-from tallyhouse.sources.files import Folder
-from tallyhouse.sources.tables import Commits, Warehouse
+from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.settings import Settings
+from tallyhouse.sources.snapshots import Snapshots
+from tallyhouse.sources.tables import Warehouse
 from tallyhouse.star import dimensions, facts
+from tallyhouse.star.channels import channel_dimension, with_channel
 from tallyhouse.star.discounts import with_discount_summary
 from tallyhouse.star.geography import geography_dimension
 from tallyhouse.star.products import known_products
 from tallyhouse.star.statuses import ORDER_STATES
-from tallyhouse.streaming.progress import since
+from tallyhouse.star.teams import team_dimension, valid_memberships, with_team
+from tallyhouse.streaming.progress import consume
 
 logger = logging.getLogger(__name__)
 
-KEPT_SNAPSHOTS = 3
 SOURCE_FEEDS = ("order_versions", "customer_versions", "product_versions", "entity_log")
-
-GRAINS = {
-    "fact_orders": ("order_id",),
-    "fact_order_lines": ("order_id", "line_pos"),
-    "fact_payments": ("order_id", "payment_pos"),
-    "fact_shipments": ("order_id", "shipment_pos"),
-    "fact_returns": ("return_id",),
-    "dim_customers": ("customer_key",),
-    "dim_products": ("product_key",),
-    "dim_branches": ("branch_key",),
-    "dim_staff": ("staff_key",),
-    "dim_promotions": ("promotion_key",),
-    "dim_date": ("date_key",),
-    "dim_time": ("time_key",),
-    "dim_geography": ("geography_key",),
+# The facts that follow from an order alone. They are stored by the month of the order.
+MONTHLY_FACTS = {
+    "fact_orders": Mart(("order_id",), "total", is_referred_to=True),
+    "fact_order_lines": Mart(("order_id", "line_pos"), "amount"),
+    "fact_payments": Mart(("order_id", "payment_pos"), "amount"),
+    "fact_shipments": Mart(("order_id", "shipment_pos")),
 }
-# The run's summary lists the marts whose size is worth watching, with a control total for those that hold money.
-SUMMARIZED = tuple(mart for mart in GRAINS if mart != "dim_geography")
-CONTROL_AMOUNTS = {
-    "fact_orders": "total",
-    "fact_order_lines": "amount",
-    "fact_payments": "amount",
-    "fact_returns": "total_amount",
+DIMENSION_KEYS = {
+    "dim_customers": "customer_key",
+    "dim_products": "product_key",
+    "dim_branches": "branch_key",
+    "dim_staff": "staff_key",
+    "dim_promotions": "promotion_key",
+    "dim_date": "date_key",
+    "dim_time": "time_key",
+    "dim_geography": "geography_key",
+    "dim_channels": "channel_key",
+    "dim_teams": "team_key",
 }
+STAR = {
+    **MONTHLY_FACTS,
+    "fact_returns": Mart(("return_id",), "total_amount", is_referred_to=True),
+    **{name: Mart((key,), is_referred_to=True) for name, key in DIMENSION_KEYS.items()},
+}
+# The run's summary lists the marts whose size is worth watching.
+SUMMARIZED = tuple(mart for mart in STAR if mart not in ("dim_geography", "dim_channels", "dim_teams"))
 
+_ORDER_DAY = dimensions.calendar_key("order_date")
+_ORDER_MONTH = f"int({_ORDER_DAY} DIV 100)"
 
-class StarSnapshots:
-    """The published snapshots. Each names one version of every mart, and the newest three can be read."""
-
-    def __init__(self, warehouse: Warehouse):
-        self.marts = Warehouse(warehouse.spark, f"{warehouse.root}/star")
-        self._commits = Commits(Folder(warehouse.spark, self.marts.root))
-
-    def kept(self) -> list[dict]:
-        """The as-of date and mart versions of each kept snapshot, newest first."""
-        newest = self._commits.version
-        return [self._commits.read(number) for number in range(newest, max(newest - KEPT_SNAPSHOTS, 0), -1)]
-
-    def read(self, mart: str, builds_ago: int = 0) -> DataFrame:
-        kept = self.kept()
-        if not 0 <= builds_ago < len(kept):
-            raise LookupError(f"{len(kept)} snapshots are kept, so there is none from {builds_ago} builds ago")
-        return self.marts.table(mart).read(version=kept[builds_ago]["versions"][mart])
-
-    def publish(self, as_of: date) -> None:
-        versions = {mart: self.marts.table(mart).version for mart in GRAINS}
-        self._commits.add({"as_of": as_of.isoformat(), "versions": versions})
 
-    def expired_folders(self) -> list[str]:
-        """What older snapshots and failed builds left behind, for the storage's own clean-up."""
-        kept = self.kept()
-        tables = ((self.marts.table(mart), [snapshot["versions"][mart] for snapshot in kept]) for mart in GRAINS)
-        return [folder for table, versions in tables for folder in table.unused_folders(versions)]
+def keyed_orders(lake: Lake, memberships: DataFrame) -> DataFrame:
+    """All orders with their channel, team and reporting scopes."""
+    placed = with_channel(with_team(lake.channel_orders, memberships), lake.settings)
+    return with_customer_scope(placed, lake.customers)
 
 
-def star_schema(lake: Lake) -> dict[str, DataFrame]:
-    """Every mart by name."""
-    orders, settings, order_day = lake.orders, lake.settings, dimensions.calendar_key("order_date")
-    products = known_products(lake.catalogue, orders, settings).select(*cols(product_key=dimensions.PRODUCT_KEY), "*")
+def monthly_facts(keyed: DataFrame, settings: Settings) -> dict[str, DataFrame]:
+    """The `MONTHLY_FACTS` of some of the `keyed_orders`."""
+    shared = {"date_key": _ORDER_DAY, "channel_key": "channel_key", "team_key": "team_key", "month_key": _ORDER_MONTH}
     described = ("order_code", "source_code", "total", "total_tax", "total_discount", "max_rate", "primary_type")
     return {
         "fact_orders": facts.order_fact(
-            with_discount_summary(lake.scoped_orders, settings),
+            with_discount_summary(keyed, settings),
             settings,
-            date_key=order_day,
             staff_key=dimensions.STAFF_KEY,
             promotion_key=dimensions.PROMOTION_KEY,
             **{column: column for column in described},
             **ORDER_STATES,
+            **shared,
         ),
-        "fact_order_lines": facts.line_fact(
-            orders, amount="amount", product_key=dimensions.PRODUCT_KEY, date_key=order_day
-        ),
-        "fact_payments": facts.payment_fact(orders, date_key=order_day),
-        "fact_shipments": facts.shipment_fact(orders, date_key=order_day),
-        "fact_returns": facts.return_fact(lake.returns, orders, date_key=dimensions.calendar_key("return_date")),
+        "fact_order_lines": facts.line_fact(keyed, amount="amount", product_key=dimensions.PRODUCT_KEY, **shared),
+        "fact_payments": facts.payment_fact(keyed, **shared),
+        "fact_shipments": facts.shipment_fact(keyed, **shared),
+    }
+
+
+def whole_marts(lake: Lake, memberships: DataFrame, today: date) -> dict[str, DataFrame]:
+    """The returns and the dimensions, which are small beside the other facts and so are written anew each night."""
+    orders, settings, return_day = lake.orders, lake.settings, dimensions.calendar_key("return_date")
+    products = known_products(lake.catalogue, orders, settings).select(*cols(product_key=dimensions.PRODUCT_KEY), "*")
+    return {
+        "fact_returns": facts.return_fact(lake.returns, with_channel(orders, settings), date_key=return_day),
         "dim_customers": dimensions.customer_dimension(lake.customers),
         "dim_products": dimensions.with_unknown_member(products, "product_key", "product_name"),
         "dim_branches": dimensions.branch_dimension(settings),
@@ -117,40 +106,57 @@ def star_schema(lake: Lake) -> dict[str, DataFrame]:
         "dim_date": dimensions.date_dimension(lake.spark),
         "dim_time": dimensions.time_dimension(lake.spark),
         "dim_geography": geography_dimension(orders, lake.customers),
+        "dim_channels": channel_dimension(settings),
+        "dim_teams": team_dimension(memberships, today),
     }
 
 
-def broken_keys(marts: Mapping[str, DataFrame]) -> DataFrame:
-    """The keys that a mart repeats, or that a fact uses although their mart lacks them, found in one aggregation."""
-    owners = {grain[0]: mart for mart, grain in GRAINS.items() if len(grain) == 1}
-    mentions = []
-    for mart, rows in marts.items():
-        own = record(mart=literal(mart), key=f"concat_ws('|', {', '.join(GRAINS[mart])})", is_row="true")
-        pointers = [column for column in rows.columns if owners.get(column, mart) != mart]
-        used = (record(mart=literal(owners[column]), key=f"string({column})", is_row="false") for column in pointers)
-        mentions.append(rows.selectExpr(f"inline(array({', '.join([own, *used])}))"))
-    counted = stack(*mentions).where("key IS NOT NULL").groupBy("mart", "key").agg(*cols(found="count_if(is_row)"))
-    return counted.where("found <> 1").selectExpr("mart", "key", "IF(found = 0, 'missing', 'repeated') AS problem")
+def month_fingerprints(keyed: DataFrame, settings: Settings) -> dict[str, str]:
+    """Per month of the calendar, a text that changes with anything that its facts depend on."""
+    inputs = "order_id, record_id, is_known, scope_retail, scope_b2b, team_key"
+    months = keyed.groupBy(*cols(month=_ORDER_MONTH)).agg(*cols("count(*)", f"bit_xor(xxhash64({inputs}))"))
+    return {str(month): f"{settings.digest}:{count}:{checksum}" for month, count, checksum in months.collect()}
 
 
-def mart_summary(marts: Mapping[str, DataFrame]) -> DataFrame:
-    """The row count and control total of each summarised mart."""
-    rows = [
-        marts[mart].select(*cols(mart=literal(mart), counted="true", amount=CONTROL_AMOUNTS.get(mart, "NULL")))
-        for mart in SUMMARIZED
-    ]
-    every_mart = names_table(rows[0].sparkSession, "mart", SUMMARIZED)
-    amount = f"IF({one_of('mart', CONTROL_AMOUNTS)}, {money_total('amount')}, NULL)"
-    return stack(every_mart, *rows).groupBy("mart").agg(*cols(row_count="count(counted)", amount=amount))
+def write_star(lake: Lake, snapshots: Snapshots, today: date, full_refresh: bool) -> dict[str, str]:
+    """Write and test all marts of the star, and return the fingerprints to publish with them.
 
-
-def _refresh_orders(lake: Lake, warehouse: Warehouse, full_refresh: bool) -> DataFrame:
+    A month of the facts is replaced and tested only if its fingerprint differs from the published or the stored one.
+    That catches late and moved orders, but also a customer who changed type and a corrected team sheet.
+    """
+    memberships = stage(valid_memberships(lake))
+    keyed = keyed_orders(lake, memberships)
+    tables = {name: snapshots.tables.table(name, partition_by=["month_key"]) for name in MONTHLY_FACTS}
+    months = month_fingerprints(keyed, lake.settings)
+    earlier = [holder.state.get("months", {}) for holder in (snapshots, *tables.values())]
+    stale = {m for known in earlier for m in {*known, *months} if full_refresh or known.get(m) != months.get(m)}
+    is_stale = one_of(_ORDER_MONTH, map(int, stale))
+
+    def replace_months(name: str, rows: DataFrame) -> DataFrame:
+        table = tables[name].replace_partitions(rows, [f"month_key={month}" for month in stale], months=months)
+        return table.where(one_of("month_key", map(int, stale)))
+
+    monthly, whole = monthly_facts(keyed.where(is_stale), lake.settings), whole_marts(lake, memberships, today)
+    writes = [partial(replace_months, *mart) for mart in monthly.items()]
+    writes += [partial(snapshots.tables.publish, *mart) for mart in whole.items()]
+    written = dict(zip([*monthly, *whole], together(lake.spark, *writes)))
+    returns = written["fact_returns"].select(*cols("* EXCEPT (order_id)", order_id=f"IF({is_stale}, order_id, NULL)"))
+    require_sound_keys({**written, "fact_returns": returns}, STAR)
+    return months
+
+
+def with_merged_orders(lake: Lake, warehouse: Warehouse, full_refresh: bool) -> Lake:
+    """The lake with its orders read from a table, into which the files that arrived since the last run are merged."""
     table = warehouse.table("source_orders", keys=["order_id"])
+
+    def merge_batch(versions: DataFrame, _batch_id: int) -> None:
+        table.merge_first(versions.drop("note"), NEWEST_VERSION)
+
     if full_refresh:
-        table.restore(0)
-    arrived, cursor = since(lake.raw("order_versions").drop("note", "tags"), "loaded_at", table.state.get("cursor"))
-    table.merge_first(arrived, NEWEST_VERSION, cursor=cursor)
-    return with_measures(table.read())
+        table.replace(first_per_key(lake.raw("order_versions").drop("note"), ["order_id"], NEWEST_VERSION))
+    else:
+        consume(lake.feeds, "order_versions", merge_batch, warehouse.progress_folder("source_orders"))
+    return lake.with_current(orders=with_measures(table.read()))
 
 
 def _report_feeds(lake: Lake, warehouse: Warehouse) -> None:
@@ -169,17 +175,14 @@ def nightly_warehouse_build(
 ) -> DataFrame:
     """Build the star schema, test its keys and publish it; return each mart's size and total as read back.
 
-    The order log is by far the largest feed, so only its new versions are merged, unless `full_refresh` is set. If a
-    test fails or the run stops, readers of `StarSnapshots` go on seeing the previous snapshot.
+    Only new order versions are merged and only changed months are replaced, unless `full_refresh` is set. If a test
+    fails or the run stops, readers of the `Snapshots` named "star" go on seeing the previous one.
     """
-    lake, snapshots = Lake(spark, data_dir, variants=PACK_FIELDS), StarSnapshots(Warehouse(spark, out_dir))
-    orders, _ = together(
+    feeds, snapshots = Lake(spark, data_dir, variants=PACK_FIELDS), Snapshots(Warehouse(spark, out_dir), "star")
+    lake, _ = together(
         spark,
-        lambda: _refresh_orders(lake, snapshots.marts, full_refresh),
-        lambda: _report_feeds(lake, snapshots.marts),
+        lambda: with_merged_orders(feeds, snapshots.tables, full_refresh),
+        lambda: _report_feeds(feeds, snapshots.tables),
     )
-    planned = star_schema(lake.with_current(orders))
-    marts = dict(zip(planned, snapshots.marts.publish_all(**planned)))
-    require_none(broken_keys(marts), "unique keys that every fact can resolve")
-    snapshots.publish(today)
-    return mart_summary(marts)
+    snapshots.publish(today, STAR, months=write_star(lake, snapshots, today, full_refresh))
+    return mart_summary({mart: snapshots.read(mart) for mart in SUMMARIZED}, STAR, MONEY_TOTAL)

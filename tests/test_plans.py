@@ -1,58 +1,142 @@
 from __future__ import annotations
 
+import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from tallyhouse.finance.overhead import overhead_shares
+from tallyhouse.jobs import all_jobs
 from tallyhouse.plans.crm_refresh import crm_refresh
-from tallyhouse.plans.nightly import GRAINS, StarSnapshots, broken_keys, nightly_warehouse_build
+from tallyhouse.plans.marts import MARTS, nightly_marts_build
+from tallyhouse.plans.nightly import STAR, nightly_warehouse_build
 from tallyhouse.quality.assertions import DataCheckError
+from tallyhouse.quality.marts import broken_keys
+from tallyhouse.sources.snapshots import Snapshots
 from tallyhouse.star import dimensions
 
 from .compare import assert_same_rows, run_plain_sql
 from .messy import MessyFeeds
-from .shop import line, order, stopped_before_commit, tuples
+from .shop import at, customer, line, order, sheet, stopped_before_commit, tuples
 
 
 def test_nightly_builds_are_incremental_tested_and_published_whole(shop, monkeypatch, caplog):
-    snapshots = StarSnapshots(shop.warehouse)
+    snapshots = Snapshots(shop.warehouse, "star")
     shop.deliver("order_versions", order(1, total=10, line_items=[line("A")]))
     shop.run(nightly_warehouse_build)
     assert "customer_versions is declared but has no data" in caplog.text
 
-    shop.deliver("order_versions", order(1, total=20), order(2, "1999-01-01", 5, seller_email="a@shop.example"))
-    with monkeypatch.context() as patch, pytest.raises(DataCheckError, match="dim_staff"):
+    landed_late = order(2, "1999-01-01", 5, seller_email="a@shop.example", loaded_at=at("2026-01-01"))
+    shop.deliver("order_versions", order(1, total=20), landed_late)
+    with monkeypatch.context() as patch:
         staff_dimension = dimensions.staff_dimension
         patch.setattr(dimensions, "staff_dimension", lambda orders: staff_dimension(orders.limit(0)))
-        shop.run(nightly_warehouse_build)
+        for _ in range(2):
+            with pytest.raises(DataCheckError, match="dim_staff"):
+                shop.run(nightly_warehouse_build)
     assert tuples(snapshots.read("fact_orders"), "total") == [(10,)]
 
     incremental = tuples(shop.run(nightly_warehouse_build))
     assert {("fact_orders", 2, 25), ("fact_order_lines", 0, 0)} <= set(incremental)
     assert tuples(shop.run(nightly_warehouse_build, full_refresh=True)) == incremental
     assert tuples(snapshots.read("fact_orders", builds_ago=2), "total") == [(10,)]
-    assert len(snapshots.expired_folders()) == len(GRAINS)
-
-    snapshots.publish(date(2026, 6, 18))
-    assert len(snapshots.expired_folders()) == 2 * len(GRAINS)
+    snapshots.publish(date(2026, 6, 18), STAR)
     with pytest.raises(LookupError):
         snapshots.read("fact_orders", builds_ago=3)
 
 
+def test_only_changed_months_are_replaced_and_facts_know_their_channel_and_team(shop):
+    snapshots = Snapshots(shop.warehouse, "star")
+    shop.deliver("config_rows", {"order_source": {"source_code": "mall", "source_name": "Mall", "mapping_tag": "m:"}})
+    shop.deliver(
+        "order_versions",
+        order(1, "2026-01-05", tags=["m:1"]),
+        order(2, "2026-02-05"),
+        order(3, "2026-03-05", seller_email="A@shop.example"),
+        order(4, "2026-04-05", customer_id=4),
+    )
+    shop.run(nightly_warehouse_build)
+    before = set(snapshots.read("fact_orders").inputFiles())
+    shop.deliver("order_versions", order(2, "2026-05-05", source_code="gone"))
+    shop.deliver("sheet_rows", *sheet("team_members/1", "m", "Staff|Team|From|To", "a@shop.example|red|2026-03-05|"))
+    shop.deliver("customer_versions", customer(4, group_code="WHOLESALE"))
+    shop.run(nightly_warehouse_build)
+    facts, channels, teams = map(snapshots.read, ("fact_orders", "dim_channels", "dim_teams"))
+    assert [name.split("/")[-2] for name in before & set(facts.inputFiles())] == ["month_key=202601"]
+    described = facts.join(channels, "channel_key").join(teams, "team_key")
+    assert tuples(described, "month_key", "channel_name", "team", "scope_b2b") == [
+        (202601, "Mall", "Unknown", False),
+        (202603, None, "RED", False),
+        (202604, None, "Unknown", True),
+        (202605, "Unknown", "Unknown", False),
+    ]
+
+
+def test_every_mart_of_the_night_holds_the_rows_of_its_job(shop):
+    MessyFeeds(seed=8).fill(shop)
+    shop.run(nightly_marts_build)
+    snapshots = Snapshots(shop.warehouse, "marts")
+    assert set(snapshots.kept()[0]["versions"]) == {*STAR, *MARTS}
+    for mart in MARTS:
+        expected = run_plain_sql({"deadstock_target_queue": "ranked_clearance_targets"}.get(mart, mart), shop.data_dir)
+        assert_same_rows(snapshots.read(mart).select(*expected.column_names), expected)
+
+
+def test_overhead_that_goes_missing_blocks_the_marts(shop, monkeypatch):
+    pooled = {"account": "642", "treatment": "keep_admin", "pool": "admin", "base_metric": "order_count"}
+    shop.deliver("config_rows", {"overhead_class": pooled})
+    shop.deliver("journal_lines", {"account": "6421", "debit": 900})
+    shop.deliver("order_versions", order(1, "2026-05-02"), order(2, "2026-05-03"))
+    monkeypatch.setattr("tallyhouse.plans.marts.overhead_shares", lambda *given: overhead_shares(*given).limit(1))
+    with pytest.raises(DataCheckError, match="add up to their pools"):
+        shop.run(nightly_marts_build)
+    assert Snapshots(shop.warehouse, "marts").kept() == []
+
+
+@pytest.mark.parametrize(
+    "job", ["report_metric_extracts", "profit_metric_extracts", "marketing_roi", "order_360", "cohort_retention"]
+)
+def test_a_job_sorts_the_order_log_once(shop, monkeypatch, job):
+    executed, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        executed.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    executed.append(shop.run(all_jobs()[job]))
+    plans = "".join(df._jdf.queryExecution().optimizedPlan().toString() for df in executed)
+    assert len(re.findall(r"windowspecdefinition\(order_id#\w+, modified_on", plans)) == 1
+
+
 def test_repeated_and_unresolved_keys_are_found(spark):
     marts = {
         "fact_orders": spark.sql("SELECT * FROM VALUES (1, 'a'), (1, 'b'), (2, NULL) AS t(order_id, staff_key)"),
         "dim_staff": spark.sql("SELECT 'a' AS staff_key"),
     }
-    assert tuples(broken_keys(marts)) == [("dim_staff", "b", "missing"), ("fact_orders", "1", "repeated")]
+    assert tuples(broken_keys(marts, STAR)) == [("dim_staff", "b", "missing"), ("fact_orders", "1", "repeated")]
+
+
+class UnmergedFeeds(MessyFeeds):
+    def crm_record(self) -> dict:
+        return super().crm_record() | {"into_customer_id": None}
 
 
-def test_the_crm_refresh_resumes_where_it_stopped_and_equals_the_single_jobs(shop):
-    MessyFeeds(seed=6).fill(shop)
+@pytest.mark.parametrize("with_merges", [False, True])
+def test_the_crm_refresh_resumes_pushes_everyone_and_leaves_the_absorbed_nothing(shop, with_merges):
+    (MessyFeeds if with_merges else UnmergedFeeds)(seed=6).fill(shop)
     with stopped_before_commit("optin_links"):
         shop.run(crm_refresh)
     redone = shop.run(crm_refresh).where("NOT resumed")
     assert tuples(redone, "run_no", "step") == [(1, "issue_and_redeem_vouchers"), (1, "resolve_identities")]
+    assert shop.stored("audience_sent", "customer_id") == shop.stored("customer_tiers", "customer_id")
+    pushed = shop.spark.read.parquet(shop.warehouse.latest_export("audience_outbox"))
+    assert tuples(pushed, "customer_id") == shop.stored("audience_sent", "customer_id")
+    absorbed = set(shop.stored("merge_log", "customer_id"))
+    assert bool(absorbed) == with_merges and not absorbed & set(shop.stored("identities", "owner_id"))
+    for table in ("parties", "customer_actions", "customer_search_tokens", "segment_members", "vouchers", "party_tags"):
+        assert not absorbed & set(shop.stored(table, "customer_id"))
     statements = {
         "customer_tiers": "customer_segments",
         "customer_actions": "customer_action_queue",
@@ -60,10 +144,11 @@ def test_the_crm_refresh_resumes_where_it_stopped_and_equals_the_single_jobs(sho
         "customer_search_tokens": "customer_search_tokens",
         "optin_links": "optin_identity_resolution",
     }
-    for table, statement in statements.items():
-        expected = run_plain_sql(statement, shop.data_dir)
-        assert_same_rows(shop.warehouse.read(table).select(*expected.column_names), expected)
-    assert shop.warehouse.read("vouchers").count() == run_plain_sql("voucher_attribution", shop.data_dir).num_rows
+    if not with_merges:
+        for table, statement in statements.items():
+            expected = run_plain_sql(statement, shop.data_dir)
+            assert_same_rows(shop.warehouse.read(table).select(*expected.column_names), expected)
+        assert shop.warehouse.read("vouchers").count() == run_plain_sql("voucher_attribution", shop.data_dir).num_rows
 
     again = shop.run(crm_refresh)
     assert set(tuples(again, "run_no", "resumed")) == {(2, False)}
