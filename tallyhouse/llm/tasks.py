@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import re
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -114,10 +115,15 @@ def new_output(spark: SparkSession, path: str) -> Folder:
     return folder
 
 
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system for a Hadoop address, in which S3 goes by another name."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 @contextmanager
 def task_file(uri: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears whole or not at all, so that a task can be lost and run again."""
-    files, path = FileSystem.from_uri(uri)
+    files, path = _locate(uri)
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
     with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
         yield stream
@@ -126,5 +132,5 @@ def task_file(uri: str) -> Iterator[pa.NativeFile]:
 
 def open_file(uri: str) -> pa.NativeFile:
     """Open a file for reading at any offset."""
-    files, path = FileSystem.from_uri(uri)
+    files, path = _locate(uri)
     return files.open_input_file(path)

@@ -36,13 +36,13 @@ def test_ids_of_the_sample_equal_the_librarys(spark, sample_dir, sample):
     assert bag(document_pieces(spark, sample_dir)) == expected
 
 
-@settings(deadline=None, max_examples=500)
+@settings(max_examples=500)
 @given(tricky_texts | st.text("a -=", max_size=70))
 def test_the_shortest_path_is_the_byte_pair_encoding(text):
     assert compile_model(model_file())[0].encode(pa.array([text]))[0].tolist() == library().encode(text)
 
 
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(st.lists(st.integers(0, 300) | st.integers(0, 31_999), max_size=8))
 def test_any_ids_decode_as_in_the_library(ids):
     decoded = compile_model(model_file())[1].decode(np.array(ids, np.int32), np.array([0, len(ids)]))

@@ -18,7 +18,7 @@ def test_counts_of_the_sample_equal_the_librarys(spark, sample_dir, sample, libr
     assert found == Counter((doc_id, size, n, n > 2048) for doc_id, (size, n) in counts.items())
 
 
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(tricky_texts)
 def test_encoding_word_by_word_equals_encoding_the_whole_text(library_ids, text):
     assert text_encoder(vocabulary_file(None)).encode(pa.array([text]))[0].tolist() == library_ids(text)
