@@ -34,7 +34,7 @@ MEASURES = {
 }
 HEADER_COLUMNS = (
     "order_id", "order_code", "customer_id", "created_on", "status", "source_code", "branch_code",
-    "total", "total_discount", *MEASURES,
+    "total", "total_discount", "total_tax", *MEASURES,
 )
 
 

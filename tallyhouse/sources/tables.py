@@ -10,7 +10,6 @@ from __future__ import annotations
 import json
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
-from contextlib import suppress
 from functools import partial
 from typing import Any, NamedTuple
 from uuid import uuid4
@@ -132,8 +131,11 @@ class Table:
         written = [self._write(self._stored(), rows)]
         while True:
             stored = self._stored()
-            with suppress(FileExistsError):
+            try:
                 return self._commit(stored, rows, written, stored.folders, state)
+            except FileExistsError:
+                if self.version == stored.number:
+                    raise
 
     def replace_partitions(
         self, rows: DataFrame, emptied: Collection[str] = (), check: Check = None, **state: Any
