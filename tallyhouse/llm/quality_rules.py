@@ -13,10 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.expressions import cols, literal
-from tallyhouse.operators.joins import stack
+from tallyhouse.operators.joins import lookup, stack, without
 from tallyhouse.operators.nested import computed_once
+from tallyhouse.sources.scratch import stage
 
-from .corpus import TEXT, labelled_sample, read_table, wrapped
+from .corpus import TEXT, labelled_sample, read_table, texts, wrapped
 
 BUCKETS = 1 << 14
 TRUSTED_SAMPLE = 100_000
@@ -31,11 +32,26 @@ _UNIT = 1_000_000
 # A token is a run of ASCII punctuation or a run of anything else but white space. Case is kept, as shouting matters.
 _TOKENS = f"regexp_extract_all(text, {literal(r'[^\s\p{Punct}]+|\p{Punct}+')}, 0)"
 _WORDS = f"regexp_extract_all(text, {literal(r'\S+')}, 0)"
+_KEY = ("doc_id", "text_hash")
 
 
-def _buckets_at(at: str, buckets: int) -> list[str]:
-    """The buckets of the token at a position and of the bigram that it starts; the last token pairs with the end."""
-    return [f"pmod(hash(tokens[{at}]), {buckets})", f"pmod(hash(tokens[{at}], 0, get(tokens, {at} + 1)), {buckets})"]
+def _shifted(array: str, places: int) -> str:
+    return f"slice({array}, {places + 1}, size({array}))"
+
+
+def _neighbours(df: DataFrame, array: str, *kept: str) -> DataFrame:
+    """One row per element of a list, `this`, with the `next` one, which is null after the last.
+
+    Spark compiles such rows into a loop over the list, whereas it would interpret a lambda.
+    """
+    listed = computed_once(df, listed=array).where("size(listed) > 0")
+    places = listed.selectExpr("*", "explode(sequence(0, size(listed) - 1)) AS place")
+    return places.selectExpr(*kept, "listed[place] AS this", "get(listed, place + 1) AS next")
+
+
+def _buckets(buckets: int) -> list[str]:
+    """The buckets of `this` token and of the bigram that it starts."""
+    return [f"pmod(hash(this), {buckets})", f"pmod(hash(this, 0, next), {buckets})"]
 
 
 def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[int]:
@@ -46,9 +62,8 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS)
     """
 
     def counted(df: DataFrame, side: int) -> DataFrame:
-        tokens = computed_once(df.select(*cols(text=TEXT)), tokens=_TOKENS).where("size(tokens) > 0")
-        places = tokens.selectExpr("tokens", "explode(sequence(0, size(tokens) - 1)) AS at")
-        grams = places.selectExpr(f"stack(2, {', '.join(_buckets_at('at', buckets))}) AS bucket")
+        tokens = _neighbours(df.select(*cols(text=TEXT)), _TOKENS)
+        grams = tokens.selectExpr(f"stack(2, {', '.join(_buckets(buckets))}) AS bucket")
         return grams.groupBy("bucket").agg(*cols(n="count(*)", side=str(side)))
 
     raw, target = counts = [0] * buckets, [0] * buckets
@@ -60,37 +75,50 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS)
     return [round(_UNIT * math.log((t + PSEUDO_COUNT) / (r * scale + PSEUDO_COUNT))) for t, r in zip(target, raw)]
 
 
-def _with_repeated_words(df: DataFrame) -> DataFrame:
-    """Add `n_repeat_words`: the `words` that lie in a three-word window that the text has twice or more.
+def _mean_log_ratios(keyed: DataFrame, log_ratios: Sequence[int]) -> DataFrame:
+    weights = f"CAST(split('{','.join(map(str, log_ratios))}', ',') AS ARRAY<INT>)"
+    gain = " + ".join(f"{weights}[{bucket}]" for bucket in _buckets(len(log_ratios)))
+    mean = f"sum({gain}) / (2D * count(*) * {_UNIT})"
+    return _neighbours(keyed, _TOKENS, *_KEY).groupBy(*_KEY).agg(*cols(log_ratio=mean))
+
+
+def _repeated_words(keyed: DataFrame) -> DataFrame:
+    """How many words lie in a three-word window that their text has twice or more, for the texts that have any.
 
-    Windows are sorted within the row by hash and position. Only those whose hash repeats are spelled out and sorted
-    again, so the count is exact and costs little on texts that do not repeat themselves.
+    Windows are sorted within the row, which makes equal ones neighbours. Their words are marked in 64-bit masks.
     """
+    zipped = f"arrays_zip(words, {_shifted('words', 1)}, {_shifted('words', 2)}, sequence(0, size(words)))"
+    windows = f"sort_array(slice({zipped}, 1, greatest(size(words) - 2, 0)))"
+    in_order = _neighbours(computed_once(keyed, words=_WORDS), windows, *_KEY).select(*_KEY, "this.*", "next.*")
+    pairs = in_order.toDF(*_KEY, "a", "b", "c", "at", "x", "y", "z", "again_at").where("a = x AND b = y AND c = z")
+    covered = pairs.selectExpr(*_KEY, "explode(sequence(at, at + 2) || sequence(again_at, again_at + 2)) AS place")
+    masks = covered.groupBy(*cols(*_KEY, "place DIV 64")).agg(*cols(mask="bit_or(shiftleft(1L, place % 64))"))
+    return masks.groupBy(*_KEY).agg(*cols(n_repeat_words="sum(bit_count(mask))"))
 
-    def with_equal_neighbour(array: str, key: str) -> str:
-        neighbours = ", ".join(key.format(f"get({array}, i {step} 1)") for step in "-+")
-        return f"filter({array}, (x, i) -> {key.format('x')} IN ({neighbours}))"
 
-    packed = "shiftleft(bigint(hash(words[i], words[i + 1], words[i + 2])), 32) | i"
-    starts = "IF(size(words) < 3, array(), sequence(0, size(words) - 3))"
-    df = computed_once(df, hashed=f"transform({starts}, i -> {packed})")
-    df = computed_once(df, by_hash="sort_array(hashed)")
-    suspects = f"transform({with_equal_neighbour('by_hash', 'shiftright({}, 32)')}, x -> int(x & 2147483647))"
-    window = "named_struct('text', concat_ws(' ', words[p], words[p + 1], words[p + 2]), 'at', p)"
-    df = computed_once(df, by_text=f"sort_array(transform({suspects}, p -> {window}))")
-    covered = f"transform({with_equal_neighbour('by_text', '{}.text')}, w -> sequence(w.at, w.at + 2))"
-    return computed_once(df, n_repeat_words=f"bigint(size(array_distinct(flatten({covered}))))")
+def _statistics(keyed: DataFrame) -> DataFrame:
+    lines = f"filter(split(text, '\\n'), line -> line RLIKE {literal(r'\S')})"
+    return computed_once(computed_once(keyed, lines=lines), words=_WORDS).select(
+        *cols(
+            *_KEY,
+            n_words="bigint(size(words))",
+            word_chars="bigint(length(array_join(words, '')))",
+            n_symbols="bigint(regexp_count(text, '[#*$%&|<>]'))",
+            n_dup_lines="bigint(size(lines) - size(array_distinct(lines)))",
+        )
+    )
 
 
 def _judged(docs: DataFrame, log_ratios: Sequence[int], min_log_ratio: float) -> DataFrame:
-    weights = f"CAST(split('{','.join(map(str, log_ratios))}', ',') AS ARRAY<INT>)"
-    gain = " + ".join(f"{weights}[{bucket}]" for bucket in _buckets_at("i", len(log_ratios)))
-    total = f"aggregate(sequence(0, size(tokens) - 1), 0L, (so_far, i) -> so_far + ({gain}))"
-    df = computed_once(wrapped(docs, text=TEXT), tokens=_TOKENS)
-    df = computed_once(df, log_ratio=f"IF(size(tokens) = 0, 0D, {total} / (2D * size(tokens) * {_UNIT}))")
-    df = _with_repeated_words(computed_once(df, words=_WORDS))
-    failed = f"size(words) < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT}L * size(words)"
-    return df.select(*cols("*", base_failed=failed, kept=f"NOT ({failed}) AND log_ratio >= {literal(min_log_ratio)}"))
+    """Words are reduced to a few numbers per text in the task that reads it, so only those are shuffled."""
+    keyed = computed_once(texts(docs), text_hash="xxhash64(text)")
+    measured = _statistics(keyed)
+    for figures in (_repeated_words(keyed), _mean_log_ratios(keyed, log_ratios)):
+        measured = lookup(measured, figures, _KEY, nulls_match=True)
+    failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"
+    verdicts = cols(base_failed=failed, kept=f"NOT base_failed AND log_ratio >= {literal(min_log_ratio)}")
+    measured = measured.fillna(0, ["n_repeat_words", "log_ratio"])
+    return measured.select(*cols("* EXCEPT (log_ratio)"), *verdicts, "log_ratio")
 
 
 def judge_quality(docs: DataFrame, log_ratios: Sequence[int], min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
@@ -101,23 +129,13 @@ def judge_quality(docs: DataFrame, log_ratios: Sequence[int], min_log_ratio: flo
     have all statistics zero and fail. Texts of any length are judged whole. Repeated rows and null ids are judged like
     any other, and an empty table gives no rows.
     """
-    lines = f"filter(split(text, '\\n'), line -> line RLIKE {literal(r'\S')})"
-    return computed_once(_judged(docs.select("doc_id", "text"), log_ratios, min_log_ratio), lines=lines).selectExpr(
-        "row.doc_id",
-        "bigint(size(words)) AS n_words",
-        "bigint(length(array_join(words, ''))) AS word_chars",
-        "bigint(regexp_count(text, '[#*$%&|<>]')) AS n_symbols",
-        "bigint(size(lines) - size(array_distinct(lines))) AS n_dup_lines",
-        "n_repeat_words",
-        "base_failed",
-        "kept",
-        "log_ratio",
-    )
+    return _judged(docs, log_ratios, min_log_ratio).drop("text_hash")
 
 
 def drop_low_quality(docs: DataFrame, log_ratios: Sequence[int], min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
-    """The rows that `judge_quality` keeps, with all their columns and without a shuffle."""
-    return _judged(docs, log_ratios, min_log_ratio).where("kept").select("row.*")
+    """The rows that `judge_quality` keeps, with all their columns."""
+    rejected = stage(_judged(docs, log_ratios, min_log_ratio).where("NOT kept").select(*_KEY))
+    return without(wrapped(docs, doc_id="doc_id", text_hash=f"xxhash64({TEXT})"), rejected, _KEY).select("row.*")
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame, most: int = TRUSTED_SAMPLE) -> DataFrame:
