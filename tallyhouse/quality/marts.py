@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.arithmetic import total
-from tallyhouse.functions.expressions import cols, first_label, literal
+from tallyhouse.functions.expressions import any_of, cols, first_label, literal, record
 from tallyhouse.operators.joins import stack
 
 from .assertions import require_none
@@ -27,26 +27,30 @@ class Mart(NamedTuple):
     is_referred_to: bool = False
 
 
-def _mentions(rows: DataFrame, mart: str, columns: Sequence[str], role: str) -> DataFrame:
-    """Keys of any shape as rows of one table, in which each value keeps its type."""
+def _mentions(rows: DataFrame, wanted: Collection[tuple[str, tuple[str, ...], str]]) -> DataFrame:
+    """In one scan, a row for each mart, columns and role that a row is wanted in. Each value keeps its type."""
     types = dict(rows.dtypes)
-    slots = {f"key_{place}_{types[column]}": column for place, column in enumerate(columns)}
-    return rows.select(*cols(mart=literal(mart), columns=literal(", ".join(columns)), role=literal(role), **slots))
+    slotted = [{f"key_{at}_{types[name]}": name for at, name in enumerate(columns)} for _, columns, _ in wanted]
+    unused = {slot: f"CAST(NULL AS {types[name]})" for slots in slotted for slot, name in slots.items()}
+    found = (
+        record(mart=literal(mart), columns=literal(", ".join(columns)), role=literal(role), **unused | slots)
+        for (mart, columns, role), slots in zip(wanted, slotted)
+    )
+    is_given = any_of(["role = 'key'", *(f"{slot} IS NOT NULL" for slot in unused)])
+    return rows.selectExpr(f"inline(array({', '.join(found)}))").where(is_given)
 
 
 def broken_keys(marts: Mapping[str, DataFrame], promises: Mapping[str, Mart]) -> DataFrame:
     """The keys that a mart repeats, or that another uses although it lacks them, found in one aggregation."""
     owners = {promise.key[0]: mart for mart, promise in promises.items() if promise.is_referred_to and mart in marts}
-    mentions, offered = [], set()
+    wanted = {mart: {(mart, promises[mart].key, "key")} for mart in marts}
     for mart, rows in marts.items():
-        mentions.append(_mentions(rows, mart, promises[mart].key, "key"))
         pointers = {column: owners[column] for column in rows.columns if owners.get(column, mart) != mart}
         for column, owner in {**pointers, **promises[mart].refers_to}.items():
-            mentions.append(_mentions(rows.where(f"{column} IS NOT NULL"), owner, [column], "use"))
-            if promises[owner].key != (column,) and (owner, column) not in offered:
-                mentions.append(_mentions(marts[owner], owner, [column], "value"))
-                offered.add((owner, column))
-    stacked = stack(*mentions)
+            wanted[mart].add((owner, (column,), "use"))
+            if promises[owner].key != (column,):
+                wanted[owner].add((owner, (column,), "value"))
+    stacked = stack(*(_mentions(rows, sorted(wanted[mart])) for mart, rows in marts.items()))
     slots = sorted(name for name in stacked.columns if name.startswith("key_"))
     problem = first_label({"repeated": "count_if(role = 'key') > 1", "missing": "bool_and(role = 'use')"})
     found = stacked.groupBy("mart", "columns", *slots).agg(*cols(problem=problem)).where("problem IS NOT NULL")
