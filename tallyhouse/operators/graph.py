@@ -9,26 +9,30 @@ from tallyhouse.sources.scratch import stage
 
 from .joins import lookup
 
+EDGES_PER_TASK = 100_000
 
-def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+
+def _contract(edges: DataFrame, seed: int, tasks: int) -> tuple[DataFrame, DataFrame]:
     """Group each node with its neighbour of the lowest hash. Returns the groups and the edges between them."""
     neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
     choice = f"min_by(neighbour, xxhash64({seed}, neighbour))"
-    groups = stage(neighbours.groupBy("node").agg(*cols(grouped_as=choice)))
+    groups = stage(neighbours.groupBy("node").agg(*cols(grouped_as=choice)).coalesce(tasks))
     for end in "ab":
         edges = lookup(edges, groups, {end: "node"}).drop(end).withColumnRenamed("grouped_as", end)
-    return groups, stage(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    between = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return groups, stage(between.distinct().coalesce(tasks))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From edges between the bigint nodes `a` and `b`, each `node` with its `component`, named after one member.
 
     Every pass shrinks the graph by a constant factor on average, however long its chains, and a hub of any degree
-    costs only a partial aggregate. Passes go on until no edge is left; their groupings are then undone.
+    costs only a partial aggregate. Passes go on, in ever fewer tasks, until no edge is left; their groupings are
+    then undone.
     """
     edges, passes = stage(edges.select("a", "b")), []
-    while not passes or not edges.isEmpty():
-        groups, edges = _contract(edges, seed=len(passes))
+    while (count := edges.count()) or not passes:
+        groups, edges = _contract(edges, seed=len(passes), tasks=count // EDGES_PER_TASK + 1)
         passes.append(groups)
     labels = passes.pop().withColumnRenamed("grouped_as", "component")
     for groups in reversed(passes):
