@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+from collections.abc import Sequence
 from functools import lru_cache
 from itertools import product
 from pathlib import Path
@@ -11,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Encoding, Tokenizer
 
-from .words import WordCache, split_words
+from .words import WordCache, binaries, raw_bytes, split_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # One sample of each kind of character that pre-tokenizers and normalisers tell apart.
@@ -23,6 +25,14 @@ def vocabulary_file(path: str | None, default_name: str = DEFAULT_TOKENIZER) ->
     return (Path(path) if path else Path(os.environ["TOKENIZER_DIR"], default_name)).read_bytes()
 
 
+def _set_marks_apart(texts: pa.Array) -> pa.Array:
+    """Put a space before each full stop or comma that follows a small letter, which leaves far fewer distinct words."""
+    data, offsets = raw_bytes(texts)
+    before = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    cuts = before[(data[before] >= ord("a")) & (data[before] <= ord("z"))] + 1
+    return binaries(np.insert(data, cuts, ord(" ")), offsets + np.searchsorted(cuts, offsets)).view(pa.string())
+
+
 class TextEncoder:
     """The library's ids without added special tokens, truncation or padding."""
 
@@ -32,25 +42,26 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self.n_ids = max(self._tokenizer.get_vocab().values()) + 1
         self.special_strings = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._cache = WordCache(self._ids) if self._drops_white_space() else None
+        self._cache = WordCache(self._ids) if self._goes_word_by_word() else None
 
-    def _ids(self, texts: list[bytes]) -> list[list[int]]:
+    def _ids(self, texts: Sequence[bytes]) -> list[list[int]]:
         found = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
         return [encoding.ids for encoding in found]
 
-    def _drops_white_space(self) -> bool:
-        """Whether white space only separates words, so that a text's ids are those of its words in a row."""
+    def _goes_word_by_word(self) -> bool:
+        """Whether white space only separates words and marks are words too, so that a text's ids are its words'."""
         words = [probe.encode() for probe in _PROBES]
-        alone = dict(zip(words, self._ids(words)))
         cases = list(product(words, (b" ", b"\t", b"\n", b"\v", b"\f", b"\r"), words))
-        apart = [alone[left] + alone[right] for left, _, right in cases]
-        spans_words = any(special.split() != [special] for special in self.special_strings)
+        cases += [(left + b"s", b"", mark + right) for left, mark, right in product(words, (b".", b","), words)]
+        lefts, _, rights = map(self._ids, zip(*cases))
+        apart = [left + right for left, right in zip(lefts, rights)]
+        spans_words = any(re.search(r"\s|[a-z][.,]", special) for special in self.special_strings)
         return not spans_words and self._ids([b"".join(case) for case in cases]) == apart
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets between texts."""
         if self._cache:
-            return self._cache.encode(*split_words(texts))
+            return self._cache.encode(*split_words(_set_marks_apart(texts)))
         found = pa.array([self.with_offsets(text).ids for text in texts.to_pylist()], pa.list_(pa.int32()))
         return found.values.to_numpy(), found.offsets.to_numpy().astype(np.int64)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,12 @@ def binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def id_lists(lists: Sequence[Sequence[int]]) -> pa.ListArray:
+    """Python lists of ids as an Arrow array."""
+    offsets = offsets_of(np.fromiter(map(len, lists), np.int64, len(lists)))
+    return pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(lists), np.int32, offsets[-1]))
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All runs of characters between ASCII white space, as binaries, and the offsets between texts."""
     split = pc.ascii_split_whitespace(texts)
@@ -62,7 +69,7 @@ def hash_words(words: pa.Array) -> np.ndarray:
 class WordCache:
     """Calls an encoder only for words it has not met lately. When it is full, the less used half is forgotten."""
 
-    def __init__(self, encode: Callable[[list[bytes]], Sequence[Sequence[int]]], most_bytes: int = CACHE_BYTES):
+    def __init__(self, encode: Callable[[Sequence[bytes]], Sequence[Sequence[int]]], most_bytes: int = CACHE_BYTES):
         self._encode, self._most_bytes = encode, most_bytes
         self._words, self._ids, self._uses = pa.array([], pa.binary()), pa.array([], _IDS), np.zeros(0, np.int32)
 
@@ -84,7 +91,7 @@ class WordCache:
         fresh = distinct.filter(entries < 0)
         entries[entries < 0] = len(self._words) + np.arange(len(fresh))
         portions = stretches(pc.binary_length(fresh).to_numpy(), 1 << 15)
-        encoded = [pa.array(self._encode(fresh[portion].to_pylist()), _IDS) for portion in portions]
+        encoded = [id_lists(self._encode(fresh[portion].to_numpy(zero_copy_only=False))) for portion in portions]
         self._words, self._ids = pa.concat_arrays([self._words, fresh]), pa.concat_arrays([self._ids, *encoded])
         self._uses = np.pad(self._uses, (0, len(fresh)))
         return entries
