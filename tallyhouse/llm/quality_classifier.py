@@ -176,8 +176,8 @@ def fit_quality_model(
 ) -> FactorisationMachine:
     """Learn `labels` (doc_id, label 0 or 1) from the whole texts and the `metadata` columns of their documents.
 
-    At most `training_rows` labelled documents are used, chosen by a hash of their id. Only their features reach the
-    driver, and a row has a bounded number of those. Null and unmatched labels are skipped; with none, every score
+    At most `training_rows` labelled documents are used, chosen by a hash of their id. Only their features are
+    collected, and a row has a bounded number of those. Null and unmatched labels are skipped; with none, every score
     is 0.5.
     """
     sample = labelled_sample(docs, labels, training_rows)
