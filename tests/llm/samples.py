@@ -52,7 +52,8 @@ ODD_ROWS = [
     (None, None),
 ]
 
-_FRAGMENTS = [*"ab e'sT7.,<|>-\n\t\u0301\u0338\u1100\u1161\u11a8İΣé語😀▁\u00a0", "  ", "tion", "'re", "<|endoftext|>", "ab" * 40]
+_FRAGMENTS = [*"ab e'sT7.,<|>-\n\t\u0301\u0338\u1100\u1161\u11a8İΣé語😀▁\u00a0"]
+_FRAGMENTS += ["  ", "tion", "'re", "<|endoftext|>", "ab" * 40]
 tricky_texts = st.lists(st.sampled_from(_FRAGMENTS) | st.characters(codec="utf-8"), max_size=60).map("".join)
 
 
