@@ -85,6 +85,18 @@ def _transcripts(turns: DataFrame, template: ChatTemplate, keep_unanswered: bool
     )
 
 
+def _short_and_long_examples(turns: DataFrame, template: ChatTemplate, keep_unanswered: bool) -> list[DataFrame]:
+    """The examples of short conversations, still partitioned by `conv_id`, and those of long ones, spread out."""
+    whole = _transcripts(turns, template, keep_unanswered)
+    is_long = f"size(targets) > {EXAMPLES_PER_SLICE}"
+    firsts = whole.where(is_long).selectExpr("*", f"explode(sequence(1, size(targets), {EXAMPLES_PER_SLICE})) AS first")
+    some = f"slice(targets, first, {EXAMPLES_PER_SLICE})"
+    slices = firsts.select(*cols("conv_id", transcript=f"left(transcript, array_max({some}.through))", targets=some))
+    columns = ("conv_id", "n_turns", "is_reply", "left(transcript, through) AS text", "loss_start", "loss_end")
+    parts = whole.where(f"NOT {is_long}"), slices.hint("rebalance")
+    return [part.selectExpr("*", "inline(targets)").selectExpr(*columns) for part in parts]
+
+
 def expand_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), keep_unanswered: bool = False
 ) -> DataFrame:
@@ -99,14 +111,7 @@ def expand_conversations(
     a conversation holds all of it, so a conversation has to fit in one value. The examples of a long one, whose
     size grows with the square of its turns, are made in many tasks.
     """
-    whole = _transcripts(turns, template, keep_unanswered)
-    is_long = f"size(targets) > {EXAMPLES_PER_SLICE}"
-    firsts = whole.where(is_long).selectExpr("*", f"explode(sequence(1, size(targets), {EXAMPLES_PER_SLICE})) AS first")
-    slices = firsts.select(*cols("conv_id", "transcript", targets=f"slice(targets, first, {EXAMPLES_PER_SLICE})"))
-    examples = stack(whole.where(f"NOT {is_long}"), slices.hint("rebalance")).selectExpr("*", "inline(targets)")
-    return examples.selectExpr(
-        "conv_id", "n_turns", "is_reply", "left(transcript, through) AS text", "loss_start", "loss_end"
-    )
+    return stack(*_short_and_long_examples(turns, template, keep_unanswered))
 
 
 def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -136,6 +141,15 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate())
     )
 
 
+def expand_and_audit(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """`audit_examples` of `expand_conversations` with `keep_unanswered`, to try a template without storing examples.
+
+    A short conversation is read back in the task that expands it, so its text is shuffled only once.
+    """
+    parts = _short_and_long_examples(turns, template, keep_unanswered=True)
+    return stack(*(audit_examples(examples, template) for examples in parts))
+
+
 def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every assistant turn of every conversation into a training example."""
     return expand_conversations(read_table(spark, data_dir, "conversations"))

@@ -8,7 +8,7 @@ from hashlib import sha256
 
 import pytest
 
-from tallyhouse.llm.chat import ChatTemplate, audit_examples, chat_examples, expand_conversations
+from tallyhouse.llm.chat import ChatTemplate, audit_examples, chat_examples, expand_and_audit, expand_conversations
 
 from .samples import bag, prose
 
@@ -73,6 +73,14 @@ def test_a_long_conversation_is_expanded_in_several_tasks(table, configure):
     assert read_back(table(rows, COLUMNS)) == digests(rows)
 
 
+def test_auditing_on_the_spot_equals_auditing_the_examples(table):
+    sizes = {1: 1, 2: 32, 3: 33, 4: 100, None: 40}
+    rows = [(key, at, ("user", "assistant")[at % 2], prose(at, 3)) for key, size in sizes.items() for at in range(size)]
+    turns = table([*rows, (5, None, None, None), rows[0]], COLUMNS)
+    assert bag(expand_and_audit(turns)) == bag(audit_examples(expand_conversations(turns, keep_unanswered=True)))
+    assert not bag(expand_and_audit(table([], COLUMNS)))
+
+
 def test_the_sample_has_one_example_per_reply(spark, sample_dir, sample):
     replies = sum(row["role"] == "assistant" for row in sample("conversations"))
     assert chat_examples(spark, sample_dir).count() == replies
