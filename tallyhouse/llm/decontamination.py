@@ -30,7 +30,9 @@ from .words import binaries, offsets_of, owners
 
 # One bit of a 64-bit mask stands for each word of a benchmark passage.
 ITEM_PASSAGE_WORDS = 64
-_STRIDE = latent.PASSAGE_WORDS // 2
+# A copy's cosine is about the root of the share of the window that it fills, so short passages get narrow windows.
+_WINDOW_WORDS = np.array([8, 16, latent.PASSAGE_WORDS])
+_LEAST_FILL = 0.4
 _CELLS_AT_ONCE = 1 << 20
 _HIT = "key STRING, item_id BIGINT, evidence STRING, cosine DOUBLE, lcs_share DOUBLE, coverage DOUBLE"
 
@@ -43,6 +45,7 @@ class LeakRules:
     min_cosine      makes a window a candidate
     min_coverage    the share of the passage's IDF weight that has to occur around the window, in any order
     copy            the share of the passage's words in the longest common subsequence that makes it a `copy`
+    exact_words     a passage this short is a `copy` only word for word, as its words can fall in order by chance
     paraphrase      the share that makes it a `paraphrase`, if that is `chance_words` or more
     with_answer     the share that is enough if the item's `answer` stands there word for word
     answer_words    how many closing words are the answer of an item that has none
@@ -54,6 +57,7 @@ class LeakRules:
     min_cosine: float = 0.55
     min_coverage: float = 0.5
     copy: float = 0.9
+    exact_words: int = 6
     paraphrase: float = 0.5
     chance_words: int = 11
     with_answer: float = 0.3
@@ -92,7 +96,9 @@ class BenchmarkIndex:
                     passages.append(passage)
                     self._item_ids.append(item_id)
                     self._answers.append((answer if len(answer) else words[-rules.answer_words :]).tobytes())
+        self._passages = [passage.tobytes() for passage in passages]
         self._lengths = np.array([len(passage) for passage in passages], np.int64)
+        self._widths = _WINDOW_WORDS[np.searchsorted(_LEAST_FILL * _WINDOW_WORDS[1:], self._lengths, "right")]
         flat = np.concatenate([np.zeros(0, np.uint32), *passages])
         words = latent.in_rows(flat, offsets_of(self._lengths), ITEM_PASSAGE_WORDS)[0]
         terms = latent.terms_of(words)
@@ -108,18 +114,26 @@ class BenchmarkIndex:
         self._places = np.zeros(len(self._keys), np.uint64)
         np.bitwise_or.at(self._places, key, np.uint64(1) << place.astype(np.uint64))
 
-    def candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """The text, first word, passage and cosine of every window near a passage. Windows overlap by half."""
-        halves, half_offsets = latent.in_rows(latent.terms_of(hashes), offsets, _STRIDE, least=2)
-        text_of, step = owners(half_offsets), max(_CELLS_AT_ONCE // max(len(self._vectors), 512), 64)
+    def _near_windows(self, terms: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, ...]]:
+        passages, stride = np.flatnonzero(self._widths == width), width // 2
+        halves, half_offsets = latent.in_rows(terms, offsets, stride, least=2)
+        text_of, targets = owners(half_offsets), self._vectors[passages].T
+        step = max(_CELLS_AT_ONCE // max(len(passages), 512), 64)
         for at in range(0, len(halves) - 1, step):
             some = slice(at, at + step + 1)
             vectors, owner = latent.sum_rows(self._term_vectors, halves[some]), text_of[some]
-            cosines = _unit(vectors[:-1] + vectors[1:]) @ self._vectors.T
+            cosines = _unit(vectors[:-1] + vectors[1:]) @ targets
             cosines[owner[:-1] != owner[1:]] = -np.inf
-            window, passage = np.divmod(np.flatnonzero(cosines >= self._rules.min_cosine), len(self._vectors))
+            window, near = np.divmod(np.flatnonzero(cosines >= self._rules.min_cosine), len(passages))
             text = owner[window]
-            yield text, offsets[text] + (at + window - half_offsets[text]) * _STRIDE, passage, cosines[window, passage]
+            start = offsets[text] + (at + window - half_offsets[text]) * stride
+            yield text, start, passages[near], cosines[window, near]
+
+    def candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The text, first word, passage and cosine of every window near a passage. Windows overlap by half."""
+        terms = latent.terms_of(hashes)
+        for width in np.unique(self._widths).tolist():
+            yield from self._near_windows(terms, offsets, width)
 
     def _matches(self, hashes: np.ndarray, low: np.ndarray, high: np.ndarray, passage: np.ndarray) -> np.ndarray:
         """For each word from `low` to `high`, the places where the passage has that word."""
@@ -133,7 +147,8 @@ class BenchmarkIndex:
 
     def _evidence(self, passage: int, common: int, surroundings: np.ndarray) -> str | None:
         rules, share = self._rules, common / self._lengths[passage]
-        if share >= rules.copy:
+        may_have_gaps = self._lengths[passage] > rules.exact_words
+        if share >= rules.copy and (may_have_gaps or self._passages[passage] in surroundings.tobytes()):
             return "copy"
         if share >= rules.paraphrase and common >= rules.chance_words:
             return "paraphrase"
@@ -149,7 +164,7 @@ class BenchmarkIndex:
                 text, start, passage, cosine = (column[at : at + 4096] for column in found)
                 reach = self._lengths[passage]
                 low = np.maximum(start - reach, offsets[text])
-                high = np.minimum(start + latent.PASSAGE_WORDS + reach, offsets[text + 1])
+                high = np.minimum(start + self._widths[passage] + reach, offsets[text + 1])
                 matches = self._matches(hashes, low, high, passage)
                 present = np.bitwise_or.reduce(matches, axis=1).astype("<u8").view(np.uint8).reshape(-1, 8)
                 coverage = (np.unpackbits(present, axis=1, bitorder="little") * self._shares[passage]).sum(axis=1)

@@ -64,6 +64,21 @@ def test_the_latent_search_recalls_what_checking_every_window_finds(table):
     assert len(searched) - 200 >= 0.97 * (len(checked) - 200) >= 180
 
 
+def test_short_items_of_a_large_benchmark_are_found_wherever_they_stand(table):
+    items = [(item_id, prose(10_000 + item_id, 7 + item_id % 12)) for item_id in range(3000)]
+    docs = table([(item_id, within(text, item_id)) for item_id, text in items])
+    found = bag(find_contamination(docs, table(items, ITEM_COLUMNS)).where("contaminated"), "doc_id", "item_id")
+    assert all(doc_id == item_id for doc_id, item_id in found)
+    assert len(found) >= 0.995 * len(items)
+
+
+def test_a_very_short_item_counts_only_word_for_word(table):
+    words = VOCABULARY[3000:3004]
+    docs = table([(1, within(" ".join(words), 50)), (2, within(f" {VOCABULARY[0]} ".join(words), 50))])
+    found = find_contamination(docs, table([(7, " ".join(words))], ITEM_COLUMNS))
+    assert bag(found, "doc_id", "evidence") == Counter([(1, "copy"), (2, None)])
+
+
 def test_the_answer_decides_on_a_loose_paraphrase(table):
     words = VOCABULARY[3000:3030]
     reordered, answer = " ".join(words[20:] + words[10:20] + words[:10]), "forty two"
