@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,6 @@ from tallyhouse.periods import DEFAULT_TODAY
 from tallyhouse.quality.coverage import feed_status
 from tallyhouse.quality.marts import Mart, mart_summary, require_sound_keys
 from tallyhouse.session import together
-from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.settings import Settings
 from tallyhouse.sources.snapshots import Snapshots
 from tallyhouse.sources.tables import Warehouse
@@ -118,14 +118,16 @@ def month_fingerprints(keyed: DataFrame, settings: Settings) -> dict[str, str]:
     return {str(month): f"{settings.digest}:{count}:{checksum}" for month, count, checksum in months.collect()}
 
 
-def write_star(lake: Lake, snapshots: Snapshots, today: date, full_refresh: bool) -> dict[str, str]:
-    """Write and test all marts of the star, and return the fingerprints to publish with them.
+class _Replaced(NamedTuple):
+    """The fingerprints of all months, the test for an order of a replaced one, and the facts of those."""
 
-    A month of the facts is replaced and tested only if its fingerprint differs from the published or the stored one.
-    That catches late and moved orders, but also a customer who changed type and a corrected team sheet.
-    """
-    memberships = stage(valid_memberships(lake))
-    keyed = keyed_orders(lake, memberships)
+    months: dict[str, str]
+    is_stale: str
+    facts: dict[str, DataFrame]
+
+
+def _replace_stale_months(lake: Lake, snapshots: Snapshots, full_refresh: bool) -> _Replaced:
+    keyed = keyed_orders(lake, valid_memberships(lake))
     tables = {name: snapshots.tables.table(name, partition_by=["month_key"]) for name in MONTHLY_FACTS}
     months = month_fingerprints(keyed, lake.settings)
     earlier = [holder.state.get("months", {}) for holder in (snapshots, *tables.values())]
@@ -136,13 +138,32 @@ def write_star(lake: Lake, snapshots: Snapshots, today: date, full_refresh: bool
         table = tables[name].replace_partitions(rows, [f"month_key={month}" for month in stale], months=months)
         return table.where(one_of("month_key", map(int, stale)))
 
-    monthly, whole = monthly_facts(keyed.where(is_stale), lake.settings), whole_marts(lake, memberships, today)
-    writes = [partial(replace_months, *mart) for mart in monthly.items()]
-    writes += [partial(snapshots.tables.publish, *mart) for mart in whole.items()]
-    written = dict(zip([*monthly, *whole], together(lake.spark, *writes)))
-    returns = written["fact_returns"].select(*cols("* EXCEPT (order_id)", order_id=f"IF({is_stale}, order_id, NULL)"))
-    require_sound_keys({**written, "fact_returns": returns}, STAR)
-    return months
+    monthly = monthly_facts(keyed.where(is_stale), lake.settings)
+    written = together(lake.spark, *(partial(replace_months, *mart) for mart in monthly.items()))
+    return _Replaced(months, is_stale, dict(zip(monthly, written)))
+
+
+def _replace_whole_marts(lake: Lake, snapshots: Snapshots, today: date) -> dict[str, DataFrame]:
+    whole = whole_marts(lake, valid_memberships(lake), today)
+    return dict(zip(whole, snapshots.tables.publish_all(**whole)))
+
+
+def write_star(lake: Lake, snapshots: Snapshots, today: date, full_refresh: bool) -> dict[str, str]:
+    """Write and test all marts of the star, and return the fingerprints to publish with them.
+
+    A month of the facts is replaced and tested only if its fingerprint differs from the published or the stored one.
+    That catches late and moved orders, but also a customer who changed type and a corrected team sheet. The other
+    marts are written while those months are being found.
+    """
+    monthly, whole = together(
+        lake.spark,
+        lambda: _replace_stale_months(lake, snapshots, full_refresh),
+        lambda: _replace_whole_marts(lake, snapshots, today),
+    )
+    checked_order = f"IF({monthly.is_stale}, order_id, NULL)"
+    returns = whole["fact_returns"].select(*cols("* EXCEPT (order_id)", order_id=checked_order))
+    require_sound_keys({**monthly.facts, **whole, "fact_returns": returns}, STAR)
+    return monthly.months
 
 
 def with_merged_orders(lake: Lake, warehouse: Warehouse, full_refresh: bool) -> Lake:
