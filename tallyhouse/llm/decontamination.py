@@ -2,7 +2,9 @@
 
 Every window of every document is compared with every passage of the benchmark in a latent space. That space is
 fitted on all passages of both, with the benchmark weighing as much as the corpus, so that it keeps the directions
-that tell items apart. A high cosine only makes a candidate; the words around the window then decide.
+that tell items apart. A high cosine only makes a candidate; the words around the window then decide. A low cosine
+clears nothing, as a crowded space blurs even copies: a window is also a candidate whenever an inverted index cannot
+rule out that enough of the passage stands around it. The result is therefore that of checking every window.
 """
 
 from __future__ import annotations
@@ -25,8 +27,8 @@ from tallyhouse.sources.scratch import stage, staged
 
 from . import latent
 from .corpus import ROW_KEY, TEXT, read_table, wrapped
-from .tasks import Columns, blocks, map_blocks, map_partitions
-from .words import binaries, offsets_of, owners
+from .tasks import Columns, blocks, map_blocks, map_partitions, stretches
+from .words import binaries, offsets_of, owners, ranges
 
 # One bit of a 64-bit mask stands for each word of a benchmark passage.
 ITEM_PASSAGE_WORDS = 64
@@ -34,6 +36,7 @@ ITEM_PASSAGE_WORDS = 64
 _WINDOW_WORDS = np.array([8, 16, latent.PASSAGE_WORDS])
 _LEAST_FILL = 0.4
 _CELLS_AT_ONCE = 1 << 20
+_ROUNDING = 1e-6
 _HIT = "key STRING, item_id BIGINT, evidence STRING, cosine DOUBLE, lcs_share DOUBLE, coverage DOUBLE"
 
 
@@ -42,7 +45,7 @@ class LeakRules:
     """When a stretch of a document counts as a benchmark passage.
 
     rank            the dimensions of the latent space
-    min_cosine      makes a window a candidate
+    min_cosine      makes a window a candidate; one that may reach `min_coverage` is a candidate at any cosine
     min_coverage    the share of the passage's IDF weight that has to occur around the window, in any order
     copy            the share of the passage's words in the longest common subsequence that makes it a `copy`
     exact_words     a passage this short is a `copy` only word for word, as its words can fall in order by chance
@@ -81,6 +84,41 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-20)[:, None]
 
 
+class _CoverageBound:
+    """An inverted index of passages that bounds from above how much of each stands around a window.
+
+    A passage's commonest words, up to half of `min_coverage`, are taken as present everywhere, which keeps the lists
+    short. The others count each time that their term occurs. Both can only overstate the coverage.
+    """
+
+    def __init__(self, terms: np.ndarray, shares: np.ndarray, min_coverage: float):
+        order = np.argsort(shares, axis=1)
+        terms, shares = np.take_along_axis(terms, order, axis=1), np.take_along_axis(shares, order, axis=1)
+        is_listed = (shares.cumsum(axis=1) > min_coverage / 2) & (terms > 0)
+        self._reaches = np.count_nonzero(terms, axis=1)
+        self._needed = min_coverage - shares.sum(axis=1, where=~is_listed) - _ROUNDING
+        by_term = np.argsort(terms[is_listed], kind="stable")
+        self._passages, self._shares = np.nonzero(is_listed)[0][by_term], shares[is_listed][by_term]
+        self._counts = np.bincount(terms[is_listed], minlength=latent.TERMS)
+        self._offsets = offsets_of(self._counts)
+
+    def may_suffice(self, halves: np.ndarray, first: int, n_windows: int) -> np.ndarray:
+        """Per window from `first` on and per passage, whether `min_coverage` may be reached. A window is two halves."""
+        stride = halves.shape[1]
+        low = max(first * stride - ITEM_PASSAGE_WORDS, 0)
+        terms = halves.ravel()[low : (first + n_windows + 1) * stride + ITEM_PASSAGE_WORDS]
+        counts, steps = self._counts[terms], np.zeros((len(self._needed), n_windows + 1))
+        for some in stretches(counts, _CELLS_AT_ONCE):
+            entries = ranges(self._offsets[terms[some]], counts[some])
+            place = (np.arange(some.start, some.stop) + low - first * stride).repeat(counts[some])
+            passage, share = self._passages[entries], self._shares[entries]
+            row, reach = passage * (n_windows + 1), self._reaches[passage]
+            # A word's share is added at the first window that reaches it and taken off after the last.
+            np.add.at(steps.ravel(), row + np.clip((place - reach) // stride - 1, 0, n_windows), share)
+            np.subtract.at(steps.ravel(), row + np.clip((place + reach) // stride + 1, 0, n_windows), share)
+        return (steps.cumsum(axis=1, out=steps)[:, :-1] >= self._needed[:, None]).T
+
+
 class BenchmarkIndex:
     """The passages of some benchmark items, with the latent space that they are searched in."""
 
@@ -108,6 +146,10 @@ class BenchmarkIndex:
         self._term_vectors = sketch.singular_vectors(rules.rank)[0] * idf[:, None]
         self._vectors = _unit(latent.sum_rows(self._term_vectors, terms))
         self._shares = idf[terms] / idf[terms].sum(axis=1, keepdims=True, dtype=np.float64)
+        self._bounds = {
+            width: _CoverageBound(terms[self._widths == width], self._shares[self._widths == width], rules.min_coverage)
+            for width in np.unique(self._widths).tolist()
+        }
 
         passage, place = np.nonzero(words)
         self._keys, key = np.unique(passage << 32 | words[passage, place], return_inverse=True)
@@ -123,8 +165,9 @@ class BenchmarkIndex:
             some = slice(at, at + step + 1)
             vectors, owner = latent.sum_rows(self._term_vectors, halves[some]), text_of[some]
             cosines = _unit(vectors[:-1] + vectors[1:]) @ targets
-            cosines[owner[:-1] != owner[1:]] = -np.inf
-            window, near = np.divmod(np.flatnonzero(cosines >= self._rules.min_cosine), len(passages))
+            is_near = (cosines >= self._rules.min_cosine) | self._bounds[width].may_suffice(halves, at, len(cosines))
+            is_near[owner[:-1] != owner[1:]] = False
+            window, near = np.divmod(np.flatnonzero(is_near), len(passages))
             text = owner[window]
             start = offsets[text] + (at + window - half_offsets[text]) * stride
             yield text, start, passages[near], cosines[window, near]

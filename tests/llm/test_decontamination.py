@@ -72,6 +72,27 @@ def test_short_items_of_a_large_benchmark_are_found_wherever_they_stand(table):
     assert len(found) >= 0.995 * len(items)
 
 
+def test_no_copy_is_lost_in_a_crowded_latent_space(table):
+    items = [(item_id, prose(20_000 + item_id, 13 + item_id % 4)) for item_id in range(8800)]
+    docs = table([(item_id, within(text, item_id)) for item_id, text in items[:2000]])
+    found = find_contamination(docs, table(items, ITEM_COLUMNS))
+    assert bag(found, "doc_id", "item_id", "evidence") == Counter((n, n, "copy") for n in range(2000))
+
+
+def test_the_cosine_cut_does_not_change_the_result(table):
+    items = [(item_id, prose(30_000 + item_id, 4 + item_id)) for item_id in range(70)]
+    # Made-up leaks: each item reworded in a text of its own, and again in one text that is searched in several steps.
+    rows = [(item_id, within(reworded(text, item_id), item_id)) for item_id, text in items]
+    rows.append((99, " ".join(within(reworded(text, 100 + item_id), 25 + item_id) for item_id, text in items * 2)))
+    docs, benchmark = table(rows), table(items, ITEM_COLUMNS)
+    every_window, default, no_window = (
+        bag(find_contamination(docs, benchmark, rules).where("contaminated").drop("cosine"))
+        for rules in (LeakRules(min_cosine=-2), LeakRules(), LeakRules(min_cosine=2))
+    )
+    assert len(every_window) > 60
+    assert every_window == default == no_window
+
+
 def test_a_very_short_item_counts_only_word_for_word(table):
     words = VOCABULARY[3000:3004]
     docs = table([(1, within(" ".join(words), 50)), (2, within(f" {VOCABULARY[0]} ".join(words), 50))])
