@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from copy import deepcopy
 from dataclasses import dataclass
 from functools import partial
+from math import comb, log
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,7 @@ class LeakRules:
     copy            the share of the passage's words in the longest common subsequence that makes it a `copy`
     exact_words     a passage this short is a `copy` only word for word, as its words can fall in order by chance
     paraphrase      the share that makes it a `paraphrase`, if that is `chance_words` or more
+    chance_weight   fewer words do if, going by their IDF, they fall in order by chance in under exp(-this) of windows
     with_answer     the share that is enough if the item's `answer` stands there word for word
     answer_words    how many closing words are the answer of an item that has none
     min_item_words  shorter items are everyday phrases and match nothing
@@ -67,6 +69,7 @@ class LeakRules:
     answer_words: int = 5
     min_item_words: int = 4
     block_bytes: int = 2 << 20
+    chance_weight: float = 30.0
 
 
 def common_subsequence_lengths(matches: np.ndarray) -> np.ndarray:
@@ -80,6 +83,14 @@ def common_subsequence_lengths(matches: np.ndarray) -> np.ndarray:
     return np.bitwise_count(~state)
 
 
+def common_subsequence_weight(matches: np.ndarray, weights: np.ndarray) -> float:
+    """The weight of the heaviest of the longest common subsequences, for one row of `matches` and a weight per bit."""
+    per_word, best = weights.sum() + 1, np.zeros(len(weights) + 1)
+    for equal in matches[matches > 0, None] >> np.arange(len(weights), dtype=np.uint64) & 1:
+        best[1:] = np.maximum.accumulate(np.maximum(best[1:], best[:-1] + equal * (per_word + weights)))
+    return best[-1] % per_word
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-20)[:, None]
 
@@ -146,6 +157,7 @@ class BenchmarkIndex:
         self._term_vectors = sketch.singular_vectors(rules.rank)[0] * idf[:, None]
         self._vectors = _unit(latent.sum_rows(self._term_vectors, terms))
         self._shares = idf[terms] / idf[terms].sum(axis=1, keepdims=True, dtype=np.float64)
+        self._idf = idf
         self._bounds = {
             width: _CoverageBound(terms[self._widths == width], self._shares[self._widths == width], rules.min_coverage)
             for width in np.unique(self._widths).tolist()
@@ -188,7 +200,15 @@ class BenchmarkIndex:
         matches[inside] = self._places[found] * (self._keys[found] == wanted)
         return matches
 
-    def _evidence(self, passage: int, common: int, surroundings: np.ndarray) -> str | None:
+    def _surprise(self, passage: int, common: int, matches: np.ndarray) -> float:
+        """Minus the log of the chance that independently drawn words match as many words in order, and as rare ones."""
+        terms = latent.terms_of(np.frombuffer(self._passages[passage], np.uint32))
+        # IDF tells how rare a word is in a whole passage of the corpus; at one place it is that many times rarer.
+        weights = self._idf[terms].astype(np.float64) + log(latent.PASSAGE_WORDS)
+        alignments = comb(len(terms), common) * comb(self._widths[passage] + 2 * len(terms), common)
+        return common_subsequence_weight(matches, weights) - log(alignments)
+
+    def _evidence(self, passage: int, common: int, matches: np.ndarray, surroundings: np.ndarray) -> str | None:
         rules, share = self._rules, common / self._lengths[passage]
         may_have_gaps = self._lengths[passage] > rules.exact_words
         if share >= rules.copy and (may_have_gaps or self._passages[passage] in surroundings.tobytes()):
@@ -197,6 +217,8 @@ class BenchmarkIndex:
             return "paraphrase"
         if share >= rules.with_answer and self._answers[passage] in surroundings.tobytes():
             return "answer"
+        if share >= rules.paraphrase and may_have_gaps:
+            return "paraphrase" if self._surprise(passage, common, matches) >= rules.chance_weight else None
         return None
 
     def search(self, hashes: np.ndarray, offsets: np.ndarray) -> list[tuple]:
@@ -214,7 +236,7 @@ class BenchmarkIndex:
                 covered = np.flatnonzero(coverage >= self._rules.min_coverage)
                 for row, common in zip(covered, common_subsequence_lengths(matches[covered])):
                     end = min(high[row] + len(self._answers[passage[row]]) // 4, offsets[text[row] + 1])
-                    if evidence := self._evidence(passage[row], common, hashes[low[row] : end]):
+                    if evidence := self._evidence(passage[row], common, matches[row], hashes[low[row] : end]):
                         hit = (common / reach[row], round(coverage[row], 6), round(float(cosine[row]), 3), evidence)
                         key = text[row], self._item_ids[passage[row]]
                         best[key] = max(best.get(key, hit), hit)

@@ -14,6 +14,7 @@ from tallyhouse.llm import latent
 from tallyhouse.llm.decontamination import (
     LeakRules,
     common_subsequence_lengths,
+    common_subsequence_weight,
     contaminated_documents,
     drop_contaminated,
     find_contamination,
@@ -100,6 +101,19 @@ def test_a_very_short_item_counts_only_word_for_word(table):
     assert bag(found, "doc_id", "evidence") == Counter([(1, "copy"), (2, None)])
 
 
+def test_a_short_paraphrase_counts_if_its_words_are_too_rare_for_chance(table):
+    # Made-up items of rare and of everyday words, each with the places at which its document has another word.
+    cases = [(VOCABULARY[3000:3009], [6]), (VOCABULARY[3100:3115], [2, 5, 8, 11, 14]), (VOCABULARY[:9], [3, 6])]
+    items = [(n, " ".join(words)) for n, (words, _) in enumerate(cases)]
+    rows = [
+        (n, within(" ".join("other" if at in changed else word for at, word in enumerate(words)), 50 + n))
+        for n, (words, changed) in enumerate(cases)
+    ]
+    clean = [(doc_id, prose(doc_id, 500)) for doc_id in range(2000, 2200)]
+    found = find_contamination(table(rows + clean), table(items, ITEM_COLUMNS)).where("contaminated")
+    assert bag(found, "doc_id", "item_id", "evidence") == Counter([(0, 0, "paraphrase"), (1, 1, "paraphrase")])
+
+
 def test_the_answer_decides_on_a_loose_paraphrase(table):
     words = VOCABULARY[3000:3030]
     reordered, answer = " ".join(words[20:] + words[10:20] + words[:10]), "forty two"
@@ -120,6 +134,19 @@ def test_bit_parallel_subsequences_equal_the_table_method(item, text):
     assert common_subsequence_lengths(np.array([matches], np.uint64)).tolist() == [row[-1]]
 
 
+@given(st.text("abc", max_size=64), st.text("abc", max_size=90))
+def test_subsequence_weights_equal_the_table_method(item, text):
+    weights, row = {"a": 1.0, "b": 2.5, "c": 9.0}, [(0, 0.0)] * (len(text) + 1)
+    for letter in item:
+        above, row = row, [(0, 0.0)]
+        for at, other in enumerate(text):
+            longer = (above[at][0] + 1, above[at][1] + weights[letter])
+            row.append(max(row[-1], above[at + 1], longer if letter == other else above[at]))
+    matches = [sum(1 << at for at, letter in enumerate(item) if letter == other) for other in text]
+    found = common_subsequence_weight(np.array(matches, np.uint64), np.array([weights[letter] for letter in item]))
+    assert found == pytest.approx(row[-1][1])
+
+
 def test_the_distributed_svd_equals_a_dense_one(spark):
     hashes, offsets = latent.word_hashes(pa.array([prose(n % 12, 30) for n in range(12) for _ in range(40 * n + 1)]))
     words = spark.createDataFrame(pa.table({"words": binaries(hashes, offsets)})).repartition(5)
