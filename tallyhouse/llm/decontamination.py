@@ -2,9 +2,9 @@
 
 Every window of every document is compared with every passage of the benchmark in a latent space. That space is
 fitted on all passages of both, with the benchmark weighing as much as the corpus, so that it keeps the directions
-that tell items apart. A high cosine only makes a candidate; the words around the window then decide. A low cosine
-clears nothing, as a crowded space blurs even copies: a window is also a candidate whenever an inverted index cannot
-rule out that enough of the passage stands around it. The result is therefore that of checking every window.
+that tell items apart. A high cosine makes a window a candidate, and its longest common subsequence with the passage
+and the item's answer then decide. Only word-for-word copies are looked for a second time, exactly, so that a crowded
+space cannot lose one.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from math import comb, log
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,9 +36,10 @@ from .words import binaries, offsets_of, owners, ranges
 ITEM_PASSAGE_WORDS = 64
 # A copy's cosine is about the root of the share of the window that it fills, so short passages get narrow windows.
 _WINDOW_WORDS = np.array([8, 16, latent.PASSAGE_WORDS])
-_LEAST_FILL = 0.4
+_LEAST_FILL = 0.75
 _CELLS_AT_ONCE = 1 << 20
-_ROUNDING = 1e-6
+_ANCHOR_WORDS = 4
+_ANCHOR_SLOTS = 1 << 20
 _HIT = "key STRING, item_id BIGINT, evidence STRING, cosine DOUBLE, lcs_share DOUBLE, coverage DOUBLE"
 
 
@@ -46,7 +48,7 @@ class LeakRules:
     """When a stretch of a document counts as a benchmark passage.
 
     rank            the dimensions of the latent space
-    min_cosine      makes a window a candidate; one that may reach `min_coverage` is a candidate at any cosine
+    min_cosine      makes a window a candidate
     min_coverage    the share of the passage's IDF weight that has to occur around the window, in any order
     copy            the share of the passage's words in the longest common subsequence that makes it a `copy`
     exact_words     a passage this short is a `copy` only word for word, as its words can fall in order by chance
@@ -54,7 +56,8 @@ class LeakRules:
     chance_weight   fewer words do if, going by their IDF, they fall in order by chance in under exp(-this) of windows
     with_answer     the share that is enough if the item's `answer` stands there word for word
     answer_words    how many closing words are the answer of an item that has none
-    min_item_words  shorter items are everyday phrases and match nothing
+    min_item_words  a shorter item is found only word for word, as a `phrase`
+    phrases_count   whether a `phrase`, which may be everyday language, makes a document contaminated
     block_bytes     how much of the benchmark is broadcast at once; a larger one is searched block by block
     """
 
@@ -70,6 +73,7 @@ class LeakRules:
     min_item_words: int = 4
     block_bytes: int = 2 << 20
     chance_weight: float = 30.0
+    phrases_count: bool = False
 
 
 def common_subsequence_lengths(matches: np.ndarray) -> np.ndarray:
@@ -95,39 +99,44 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-20)[:, None]
 
 
-class _CoverageBound:
-    """An inverted index of passages that bounds from above how much of each stands around a window.
-
-    A passage's commonest words, up to half of `min_coverage`, are taken as present everywhere, which keeps the lists
-    short. The others count each time that their term occurs. Both can only overstate the coverage.
-    """
-
-    def __init__(self, terms: np.ndarray, shares: np.ndarray, min_coverage: float):
-        order = np.argsort(shares, axis=1)
-        terms, shares = np.take_along_axis(terms, order, axis=1), np.take_along_axis(shares, order, axis=1)
-        is_listed = (shares.cumsum(axis=1) > min_coverage / 2) & (terms > 0)
-        self._reaches = np.count_nonzero(terms, axis=1)
-        self._needed = min_coverage - shares.sum(axis=1, where=~is_listed) - _ROUNDING
-        by_term = np.argsort(terms[is_listed], kind="stable")
-        self._passages, self._shares = np.nonzero(is_listed)[0][by_term], shares[is_listed][by_term]
-        self._counts = np.bincount(terms[is_listed], minlength=latent.TERMS)
-        self._offsets = offsets_of(self._counts)
-
-    def may_suffice(self, halves: np.ndarray, first: int, n_windows: int) -> np.ndarray:
-        """Per window from `first` on and per passage, whether `min_coverage` may be reached. A window is two halves."""
-        stride = halves.shape[1]
-        low = max(first * stride - ITEM_PASSAGE_WORDS, 0)
-        terms = halves.ravel()[low : (first + n_windows + 1) * stride + ITEM_PASSAGE_WORDS]
-        counts, steps = self._counts[terms], np.zeros((len(self._needed), n_windows + 1))
-        for some in stretches(counts, _CELLS_AT_ONCE):
-            entries = ranges(self._offsets[terms[some]], counts[some])
-            place = (np.arange(some.start, some.stop) + low - first * stride).repeat(counts[some])
-            passage, share = self._passages[entries], self._shares[entries]
-            row, reach = passage * (n_windows + 1), self._reaches[passage]
-            # A word's share is added at the first window that reaches it and taken off after the last.
-            np.add.at(steps.ravel(), row + np.clip((place - reach) // stride - 1, 0, n_windows), share)
-            np.subtract.at(steps.ravel(), row + np.clip((place + reach) // stride + 1, 0, n_windows), share)
-        return (steps.cumsum(axis=1, out=steps)[:, :-1] >= self._needed[:, None]).T
+def _anchor_slots(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A slot for each run of `width` words along the last axis."""
+    mixed = hashes[..., : max(hashes.shape[-1] - width + 1, 0)]
+    for step in range(1, width):
+        mixed = mixed * np.uint32(31) + hashes[..., step : step + mixed.shape[-1]]
+    return mixed % np.uint32(_ANCHOR_SLOTS)
+
+
+class _ExactCopies:
+    """Finds passages word for word. Each is filed under its anchor, its rarest run of a few words."""
+
+    def __init__(self, words: np.ndarray, weights: np.ndarray):
+        self._words, self._lengths = words, np.count_nonzero(words, axis=1)
+        self._anchors, self._files = np.zeros(len(words), np.int64), {}
+        widths = np.minimum(self._lengths, _ANCHOR_WORDS)
+        for width in np.unique(widths).tolist():
+            passages = np.flatnonzero(widths == width)
+            self._anchors[passages] = sliding_window_view(weights[passages], width, axis=1).sum(axis=2).argmax(axis=1)
+            slots = _anchor_slots(words[passages], width)[np.arange(len(passages)), self._anchors[passages]]
+            is_used = np.bincount(slots, minlength=_ANCHOR_SLOTS) > 0
+            self._files[width] = is_used, np.sort(slots), passages[np.argsort(slots)]
+
+    def find(self, hashes: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int]]:
+        """Each text and passage that stands in it."""
+        found = set()
+        for width, (is_used, filed_slots, filed) in self._files.items():
+            slots = _anchor_slots(hashes, width)
+            places = np.flatnonzero(is_used[slots])
+            firsts, ends = (np.searchsorted(filed_slots, slots[places], side) for side in ("left", "right"))
+            for some in stretches(ends - firsts, _CELLS_AT_ONCE // ITEM_PASSAGE_WORDS):
+                counts = ends[some] - firsts[some]
+                place, passage = places[some].repeat(counts), filed[ranges(firsts[some], counts)]
+                text, start = np.searchsorted(offsets, place, "right") - 1, place - self._anchors[passage]
+                there = hashes.take(start[:, None] + np.arange(ITEM_PASSAGE_WORDS), mode="clip")
+                is_copy = (there == self._words[passage]).sum(axis=1) == self._lengths[passage]
+                is_copy &= (offsets[text] <= start) & (start + self._lengths[passage] <= offsets[text + 1])
+                found.update(zip(text[is_copy].tolist(), passage[is_copy].tolist()))
+        return found
 
 
 class BenchmarkIndex:
@@ -140,7 +149,7 @@ class BenchmarkIndex:
 
         self._rules, self._item_ids, self._answers, passages = rules, [], [], []
         for item_id, words, answer in zip(items["item_id"].to_pylist(), split("text"), split("answer")):
-            if len(words) >= rules.min_item_words:
+            if len(words):
                 for passage in np.array_split(words, -(-len(words) // ITEM_PASSAGE_WORDS)):
                     passages.append(passage)
                     self._item_ids.append(item_id)
@@ -148,6 +157,7 @@ class BenchmarkIndex:
         self._passages = [passage.tobytes() for passage in passages]
         self._lengths = np.array([len(passage) for passage in passages], np.int64)
         self._widths = _WINDOW_WORDS[np.searchsorted(_LEAST_FILL * _WINDOW_WORDS[1:], self._lengths, "right")]
+        self._widths[self._lengths < rules.min_item_words] = 0
         flat = np.concatenate([np.zeros(0, np.uint32), *passages])
         words = latent.in_rows(flat, offsets_of(self._lengths), ITEM_PASSAGE_WORDS)[0]
         terms = latent.terms_of(words)
@@ -158,37 +168,39 @@ class BenchmarkIndex:
         self._vectors = _unit(latent.sum_rows(self._term_vectors, terms))
         self._shares = idf[terms] / idf[terms].sum(axis=1, keepdims=True, dtype=np.float64)
         self._idf = idf
-        self._bounds = {
-            width: _CoverageBound(terms[self._widths == width], self._shares[self._widths == width], rules.min_coverage)
-            for width in np.unique(self._widths).tolist()
-        }
+        self._copies = _ExactCopies(words, idf[terms].astype(np.float64))
 
         passage, place = np.nonzero(words)
         self._keys, key = np.unique(passage << 32 | words[passage, place], return_inverse=True)
         self._places = np.zeros(len(self._keys), np.uint64)
         np.bitwise_or.at(self._places, key, np.uint64(1) << place.astype(np.uint64))
 
-    def _near_windows(self, terms: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, ...]]:
-        passages, stride = np.flatnonzero(self._widths == width), width // 2
-        halves, half_offsets = latent.in_rows(terms, offsets, stride, least=2)
-        text_of, targets = owners(half_offsets), self._vectors[passages].T
-        step = max(_CELLS_AT_ONCE // max(len(passages), 512), 64)
-        for at in range(0, len(halves) - 1, step):
-            some = slice(at, at + step + 1)
-            vectors, owner = latent.sum_rows(self._term_vectors, halves[some]), text_of[some]
-            cosines = _unit(vectors[:-1] + vectors[1:]) @ targets
-            is_near = (cosines >= self._rules.min_cosine) | self._bounds[width].may_suffice(halves, at, len(cosines))
-            is_near[owner[:-1] != owner[1:]] = False
-            window, near = np.divmod(np.flatnonzero(is_near), len(passages))
-            text = owner[window]
-            start = offsets[text] + (at + window - half_offsets[text]) * stride
-            yield text, start, passages[near], cosines[window, near]
-
     def candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """The text, first word, passage and cosine of every window near a passage. Windows overlap by half."""
-        terms = latent.terms_of(hashes)
-        for width in np.unique(self._widths).tolist():
-            yield from self._near_windows(terms, offsets, width)
+        """The text, first word, passage and cosine of every window near a passage.
+
+        A window is two halves, so windows overlap. Term vectors are added up once, for the narrowest halves.
+        """
+        widths = np.unique(self._widths[self._widths > 0]).tolist()
+        if not widths:
+            return
+        rows, row_offsets = latent.in_rows(latent.terms_of(hashes), offsets, widths[-1] // 2, least=2)
+        passages = {width: np.flatnonzero(self._widths == width) for width in widths}
+        targets = {width: self._vectors[passages[width]].T for width in widths}
+        text_of, step = owners(row_offsets), max(_CELLS_AT_ONCE // max(len(self._widths), 512), 64)
+        for at in range(0, len(rows), step):
+            some = slice(at, at + step + 1)
+            halves = latent.sum_rows(self._term_vectors, rows[some].reshape(-1, widths[0] // 2))
+            for width in widths:
+                per_row = widths[-1] // width
+                while len(halves) > per_row * len(rows[some]):
+                    halves = halves[0::2] + halves[1::2]
+                owner = text_of[some].repeat(per_row)
+                cosines = _unit((halves[:-1] + halves[1:])[: step * per_row]) @ targets[width]
+                window, near = np.divmod(np.flatnonzero(cosines >= self._rules.min_cosine), cosines.shape[1])
+                text = owner[window]
+                start = offsets[text] + ((at - row_offsets[text]) * per_row + window) * (width // 2)
+                inside = (text == owner[window + 1]) & (start < offsets[text + 1])
+                yield text[inside], start[inside], passages[width][near[inside]], cosines[window, near][inside]
 
     def _matches(self, hashes: np.ndarray, low: np.ndarray, high: np.ndarray, passage: np.ndarray) -> np.ndarray:
         """For each word from `low` to `high`, the places where the passage has that word."""
@@ -217,12 +229,12 @@ class BenchmarkIndex:
             return "paraphrase"
         if share >= rules.with_answer and self._answers[passage] in surroundings.tobytes():
             return "answer"
-        if share >= rules.paraphrase and may_have_gaps:
+        if share >= rules.paraphrase:
             return "paraphrase" if self._surprise(passage, common, matches) >= rules.chance_weight else None
         return None
 
     def search(self, hashes: np.ndarray, offsets: np.ndarray) -> list[tuple]:
-        """The best confirmed hit per text and item: text, item_id, evidence, cosine, lcs_share and coverage."""
+        """The best hit per text and item: text, item_id, evidence, cosine, lcs_share and coverage."""
         best: dict[tuple, tuple] = {}
         for found in self.candidates(hashes, offsets):
             for at in range(0, len(found[0]), 4096):
@@ -240,6 +252,10 @@ class BenchmarkIndex:
                         hit = (common / reach[row], round(coverage[row], 6), round(float(cosine[row]), 3), evidence)
                         key = text[row], self._item_ids[passage[row]]
                         best[key] = max(best.get(key, hit), hit)
+        for text, passage in sorted(self._copies.find(hashes, offsets), key=lambda copy: -self._lengths[copy[1]]):
+            key = text, self._item_ids[passage]
+            if key not in best or best[key][-1] != "copy":
+                best[key] = 1.0, 1.0, None, "copy" if self._widths[passage] else "phrase"
         return [(*key, evidence, cosine, share, coverage) for key, (share, coverage, cosine, evidence) in best.items()]
 
 
@@ -279,28 +295,32 @@ def _hits(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
             index = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex(items, corpus, idf, n_passages, rules))
             found.append(stage(map_partitions(words, partial(_search, index=index), _HIT)))
             index.destroy()
-    return stack(*found)
+    return stack(*found).select(*cols("*", counts=f"{rules.phrases_count} OR evidence <> 'phrase'"))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """Per row: `doc_id`, `contaminated`, the `n_items` found in it, and the item found best, with its evidence.
 
     The benchmark has `item_id`, `text` and perhaps `answer`. Case and punctuation are ignored. An item of over 64
-    words is cut into passages, any of which is enough. Of items found equally well, the least id is named. Null and
-    empty texts are clean and texts of any length are searched whole. Repeated rows and null ids are searched like any
-    other. An empty benchmark leaves everything clean, and an empty table gives no rows.
+    words is cut into passages, any of which is enough. Of items found equally well, the least id is named. A `phrase`
+    that does not count is named too if nothing else is found, and a copy that only the exact check found has no cosine.
+
+    Null and empty texts are clean, items without a word match nothing, and texts of any length are searched whole.
+    Repeated rows and null ids are searched like any other, and further columns are ignored whatever their names. An
+    empty benchmark leaves everything clean, and an empty table gives no rows.
     """
     hits = _hits(docs, benchmark, rules)
-    counts = hits.groupBy("key").agg(*cols(n_items="count(DISTINCT struct(item_id))"))
-    best = first_per_key(hits, ["key"], ["lcs_share DESC", "coverage DESC", "item_id", "cosine DESC"])
+    counts = hits.groupBy("key").agg(*cols(n_items="count(DISTINCT struct(item_id)) FILTER (WHERE counts)"))
+    strength = ["counts DESC", "lcs_share DESC", "coverage DESC", "item_id", "cosine DESC"]
+    best = first_per_key(hits, ["key"], strength).drop("counts")
     rows = lookup(docs.select(*cols("doc_id", key=ROW_KEY)), best.join(counts, "key"), "key")
-    verdict = cols("doc_id", contaminated="n_items IS NOT NULL", n_items="coalesce(n_items, 0)")
+    verdict = cols("doc_id", contaminated="coalesce(n_items, 0) > 0", n_items="coalesce(n_items, 0)")
     return rows.select(*verdict, *best.drop("key").columns)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The rows that `find_contamination` calls clean, with all their columns."""
-    return without(wrapped(docs, key=ROW_KEY), _hits(docs, benchmark, rules), "key").select("row.*")
+    return without(wrapped(docs, key=ROW_KEY), _hits(docs, benchmark, rules).where("counts"), "key").select("row.*")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

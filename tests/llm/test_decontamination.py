@@ -39,6 +39,15 @@ def within(text: str, seed: int) -> str:
     return f"{prose(seed, seed % 97)} {text} {prose(seed + 1000, seed % 31)}"
 
 
+def plain_subsequence_length(item, text) -> int:
+    row = [0] * (len(text) + 1)
+    for word in item:
+        above, row = row, [0]
+        for at, other in enumerate(text):
+            row.append(max(row[-1], above[at + 1], above[at] + (word == other)))
+    return row[-1]
+
+
 def test_the_sample_has_exactly_its_copied_items_found(spark, sample_dir, sample):
     def plain(text):
         return " ".join(re.findall(r"[^\W_]+", text.lower()))
@@ -80,25 +89,45 @@ def test_no_copy_is_lost_in_a_crowded_latent_space(table):
     assert bag(found, "doc_id", "item_id", "evidence") == Counter((n, n, "copy") for n in range(2000))
 
 
-def test_the_cosine_cut_does_not_change_the_result(table):
+def test_paraphrases_in_a_full_block_are_recalled_against_a_plain_subsequence_search(table):
+    items = [(item_id, prose(40_000 + item_id, 15 + item_id % 45)) for item_id in range(8800)]
+    # Made-up leaks: some items reworded, each in a text of its own.
+    rows = [(item_id, within(reworded(text, item_id), item_id)) for item_id, text in items[:450]]
+    planted = ((n, item.split(), text.split()) for (n, item), (_, text) in zip(items, rows))
+    leaks = {(n, n) for n, item, text in planted if plain_subsequence_length(item, text) >= max(len(item) / 2, 11)}
+    found = find_contamination(table(rows), table(items, ITEM_COLUMNS)).where("contaminated")
+    assert len(leaks & set(bag(found, "doc_id", "item_id"))) >= 0.98 * len(leaks) >= 400
+
+
+def test_the_cosine_search_finds_the_paraphrases_and_copies_do_not_depend_on_it(table):
     items = [(item_id, prose(30_000 + item_id, 4 + item_id)) for item_id in range(70)]
-    # Made-up leaks: each item reworded in a text of its own, and again in one text that is searched in several steps.
-    rows = [(item_id, within(reworded(text, item_id), item_id)) for item_id, text in items]
-    rows.append((99, " ".join(within(reworded(text, 100 + item_id), 25 + item_id) for item_id, text in items * 2)))
+    # Made-up leaks: each item reworded in a text of its own, and copied into one that is searched in several steps.
+    rows = [(item_id, within(reworded(text, item_id), item_id)) for item_id, text in items[15:]]
+    rows.append((99, prose(1, 30_000) + " ".join(within(text, 25 + item_id) for item_id, text in items)))
     docs, benchmark = table(rows), table(items, ITEM_COLUMNS)
-    every_window, default, no_window = (
-        bag(find_contamination(docs, benchmark, rules).where("contaminated").drop("cosine"))
-        for rules in (LeakRules(min_cosine=-2), LeakRules(), LeakRules(min_cosine=2))
+    with_cosines, without_cosines = (
+        bag(find_contamination(docs, benchmark, rules).where("contaminated"), "doc_id", "n_items")
+        for rules in (LeakRules(), LeakRules(min_cosine=2))
     )
-    assert len(every_window) > 60
-    assert every_window == default == no_window
+    assert with_cosines == Counter([*((item_id, 1) for item_id in range(15, 70)), (99, 70)])
+    assert without_cosines == Counter([(99, 70)])
 
 
-def test_a_very_short_item_counts_only_word_for_word(table):
-    words = VOCABULARY[3000:3004]
-    docs = table([(1, within(" ".join(words), 50)), (2, within(f" {VOCABULARY[0]} ".join(words), 50))])
-    found = find_contamination(docs, table([(7, " ".join(words))], ITEM_COLUMNS))
-    assert bag(found, "doc_id", "evidence") == Counter([(1, "copy"), (2, None)])
+def test_a_very_short_item_is_a_copy_only_word_for_word(table):
+    rare, everyday = VOCABULARY[3000:3006], VOCABULARY[1:5]
+    spread = [f" {VOCABULARY[0]} ".join(words) for words in (rare, everyday)]
+    docs = table([*enumerate(within(text, 50) for text in (" ".join(rare), *spread)), (3, prose(3, 3000))])
+    found = find_contamination(docs, table([(7, " ".join(rare)), (8, " ".join(everyday))], ITEM_COLUMNS))
+    assert bag(found, "doc_id", "evidence") == Counter([(0, "copy"), (1, "paraphrase"), (2, None), (3, None)])
+
+
+def test_items_of_under_four_words_are_reported_and_drop_a_document_on_request(table):
+    docs = table([(1, "It is Paris, France."), (2, "It is Paris"), (3, "France it is"), (4, "42")])
+    benchmark = table([(7, "paris france"), (8, "42!")], ITEM_COLUMNS)
+    expected = [(1, False, 7, "phrase"), (2, False, None, None), (3, False, None, None), (4, False, 8, "phrase")]
+    found = find_contamination(docs, benchmark)
+    assert bag(found, "doc_id", "contaminated", "item_id", "evidence") == Counter(expected)
+    assert bag(drop_contaminated(docs, benchmark, LeakRules(phrases_count=True)), "doc_id") == Counter([(2,), (3,)])
 
 
 def test_a_short_paraphrase_counts_if_its_words_are_too_rare_for_chance(table):
@@ -125,13 +154,8 @@ def test_the_answer_decides_on_a_loose_paraphrase(table):
 
 @given(st.text("abc", max_size=64), st.text("abc", max_size=90))
 def test_bit_parallel_subsequences_equal_the_table_method(item, text):
-    row = [0] * (len(text) + 1)
-    for letter in item:
-        above, row = row, [0]
-        for at, other in enumerate(text):
-            row.append(max(row[-1], above[at + 1], above[at] + (letter == other)))
     matches = [sum(1 << at for at, letter in enumerate(item) if letter == other) for other in text]
-    assert common_subsequence_lengths(np.array([matches], np.uint64)).tolist() == [row[-1]]
+    assert common_subsequence_lengths(np.array([matches], np.uint64)).tolist() == [plain_subsequence_length(item, text)]
 
 
 @given(st.text("abc", max_size=64), st.text("abc", max_size=90))
