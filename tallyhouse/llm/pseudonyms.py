@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import cache
 from ipaddress import IPv6Address
+from itertools import combinations
 from string import digits as DIGITS
 
 import pyarrow as pa
@@ -26,17 +27,21 @@ from .tasks import ship_package
 
 # Spark hides settings with "secret" in their name from its logs.
 KEY_SETTING = "spark.tallyhouse.pseudonyms.secret"
-TRIAL_KEY = b"for trials only"
 
 _MONTHS = "January February March April May June July August September October November December".split()
-_DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
+_YEARS = range(1900, 2100)
+_DAYS = range(date(_YEARS.start, 1, 1).toordinal(), date(_YEARS.stop, 1, 1).toordinal())
 # The values of an address's octet, by their number of digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # The calling codes of one and two digits; all others have three.
 _COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9][0-9]{2})"
+# The calling codes whose numbers usually have at least 10 or at least 8 further digits; for all others it is 9.
+_LEAST_DIGITS = {10: "1|7|20|30|44|52|54|55|57|58|63|86|90|91|92|98|234|880", 8: "45|47|65|852|853|965|968|973|974"}
 # The openings by which services mark their access keys, and the names that secrets are assigned to.
 _KEY_PREFIX = r"AKIA|ASIA|AIza|gh[pousr]_|xox[abpr]-|sk-|[sr]k_live_"
-_ASSIGNMENT = r"""(?i:password|passwd|secret|token|(?:api|access|secret)[_-]?key)["']? ?[:=] ?["']?"""
+_SECRET_NAME = r"(?i:password|passwd|(?:api|access|secret)[_-]?key)"
+_EVERYDAY_NAME = r"(?i:secret|token)"
+_ASSIGNMENT = rf"""(?:{_SECRET_NAME}|{_EVERYDAY_NAME})["']? *+[:=] *+["']?+"""
 _END = r"(?![0-9A-Za-z]|[./-][0-9])"
 _SYMBOLS_AT_ONCE = 256
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -97,7 +102,7 @@ def _social_security(text: str, cipher: FormatCipher) -> str | None:
 
 
 def _phone(text: str, cipher: FormatCipher) -> str | None:
-    prefix = re.match(f"{_COUNTRY}|0(?!..[.-]...[.-]....$)|", text)[0]
+    prefix = re.match(rf"{_COUNTRY}(?: ?\(0\))?|0(?!..[.-]...[.-]....$)|", text)[0]
     number = _digits(text[len(prefix) :])
     other = cipher.replace("phone", number, [DIGITS] * len(number), lambda new: (new[0] == "0") == (number[0] == "0"))
     return prefix + _refill(text[len(prefix) :], other)
@@ -142,9 +147,20 @@ def _email(text: str, cipher: FormatCipher) -> str | None:
 
 def _credential(text: str, cipher: FormatCipher) -> str | None:
     label = re.match(f"{_KEY_PREFIX}|{_ASSIGNMENT}", text)[0]
-    secret = text[len(label) :]
-    is_random = _digits(secret) or len(secret) >= 16 and re.fullmatch("[A-Z]+|[a-f]+", secret)
-    return label + _scramble("credential", secret, cipher) if is_random else None
+    return label + _scramble("credential", text[len(label) :], cipher)
+
+
+def _other_day(day: date, cipher: FormatCipher) -> date:
+    """A day that could be a month stays one, and swapping the two swaps them in the pseudonym as well.
+
+    So 03/04/2021 is linked to the same date in other layouts, whichever of its numbers was meant as the month.
+    """
+    if day.day > 12:
+        (ordinal,) = cipher.replace("date", [day.toordinal()], [_DAYS], lambda new: date.fromordinal(*new).day > 12)
+        return date.fromordinal(ordinal)
+    numbers = tuple(sorted({day.month, day.day}))
+    year, others = cipher.replace("date", [day.year, numbers], [_YEARS, list(combinations(range(1, 13), len(numbers)))])
+    return date(year, others[numbers.index(day.month)], others[numbers.index(day.day)])
 
 
 def _date(text: str, cipher: FormatCipher) -> str | None:
@@ -158,9 +174,7 @@ def _date(text: str, cipher: FormatCipher) -> str | None:
         day = date(int(given["y"]), _MONTHS.index(given["m"]) + 1 if is_spelled else int(given["m"]), int(given["d"]))
     except ValueError:
         return None
-    least_day = 13 if order == "dmy" and "/" in text else 1
-    (ordinal,) = cipher.replace("date", [day.toordinal()], [_DAYS], lambda new: date.fromordinal(*new).day >= least_day)
-    other = date.fromordinal(ordinal)
+    other = _other_day(day, cipher)
     written = dict(zip("ymd", other.isoformat().split("-")))
     if is_spelled:
         written |= {"m": _MONTHS[other.month - 1], "d": str(other.day)}
@@ -173,12 +187,34 @@ _GROUPED_CARD = "[0-9]{4}(?:(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5})"
 _AMERICAN_PHONE = (
     r"(?:(?:\+1[ .-]?)?\([0-9]{3}\) ?[0-9]{3}[ .-]|\+1(?:[ .-]?[0-9]{3}){2}[ .-]?|(?:[0-9]{3}[.-]){2})[0-9]{4}"
 )
-_INTERNATIONAL_PHONE = _COUNTRY + r"(?:[ .-]?\([0-9]{1,4}\))?(?:[ .-]?[0-9]){6,12}"
-_NATIONAL_PHONE = "(?<![0-9][.,])0[1-9](?:[ .-]?[0-9]){8,9}"
+# A phone ends with the first group of digits that makes it long enough, so a number after it is left alone.
+_DIALLED = r"(?: ?\(0\))?+(?:\)?[ .-]?\(?[0-9])"
+_INTERNATIONAL_PHONE = "|".join(
+    [
+        *(rf"\+(?:{codes}){_DIALLED}{{{least},{least + 1}}}?" for least, codes in _LEAST_DIGITS.items()),
+        f"(?>{_COUNTRY}){_DIALLED}{{9,12}}?",
+        f"(?>{_COUNTRY}){_DIALLED}{{6,8}}",
+    ]
+)
+_NATIONAL_PHONE = "(?<![0-9][.,])0[1-9](?:[ .-]?[0-9]){8,9}?"
+# After these openings a value has to look random. The look ends at the next opening, so no text is read twice.
+_DOUBTFUL = rf"""(?<![0-9A-Za-z])(?:{_KEY_PREFIX}|{_EVERYDAY_NAME} *+: *+(?!["']))"""
+_IN_KEY, _IN_VALUE = "[0-9A-Za-z_-]", r"""[^\s"']"""
+
+
+def _random(character: str, least: int) -> str:
+    has_digit, is_uniform = f"(?:(?!{_DOUBTFUL}){character})*?[0-9]", f"(?:[A-Z]{{16,}}+|[a-f]{{16,}}+)(?!{character})"
+    return f"(?={has_digit}|{is_uniform}){character}{{{least},}}"
+
+
+_CREDENTIAL = (
+    f"(?:{_KEY_PREFIX}){_random(_IN_KEY, 16)}|{_ASSIGNMENT}{_random(_IN_VALUE, 6)}"
+    f"|(?={_ASSIGNMENT})(?!{_DOUBTFUL}){_ASSIGNMENT}(?!=){_IN_VALUE}+"
+)
 # Each kind's pattern, and the function that makes a pseudonym of a valid value. The first that matches counts.
 KINDS: dict[str, tuple[str, Callable[[str, FormatCipher], str | None]]] = {
     "email": (r"(?<![\w.%+-])[\w.%+-]++@(?:[\w-]++\.)+[^\W\d_]{2,}", _email),
-    "credential": (rf"(?:{_KEY_PREFIX})[0-9A-Za-z_-]{{16,}}|{_ASSIGNMENT}[^\s\"']{{6,}}", _credential),
+    "credential": (_CREDENTIAL, _credential),
     "iban": (r"[A-Z]{2}[0-9]{2}(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: [0-9A-Z]{1,4})?)\b", _iban),
     "ipv4": (r"(?<![0-9]\.)[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])", _ipv4),
     "ipv6": (r"[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{0,4}){1,6}:[0-9A-Fa-f]{1,4}\b", _ipv6),
@@ -233,8 +269,12 @@ def find_and_replace(docs: DataFrame, key: bytes) -> DataFrame:
     addresses and calendar dates from 1900 to 2099 are validated, and their pseudonyms are valid too. Emails and
     credentials keep the place of each letter and digit. A value that fails its check stays, and names are not found.
 
+    Every value assigned to a password, key, secret or token is a credential. Only where that could be prose, unquoted
+    after "secret:" or "token:" or after the opening of an access key, it needs a digit or 16 capitals or hex letters.
+
     A null text stays null and an empty one empty, both without spans. Texts of any length are searched whole.
-    Repeated rows and null ids are treated like any other, and an empty table gives no rows.
+    Repeated rows and null ids are treated like any other, further columns are ignored whatever their names, and an
+    empty table gives no rows.
     """
     found = docs.select("doc_id", _rewritten(docs.sparkSession, FormatCipher(key)).alias("found"))
     return found.selectExpr("doc_id", "found.text", "bigint(size(found.spans)) AS n_replaced", "found.spans")
@@ -252,14 +292,20 @@ def pseudonymise(docs: DataFrame, key: bytes, undo: bool = False) -> DataFrame:
     return docs.withColumns(columns)
 
 
-def configured_key(spark: SparkSession) -> bytes:
-    """The key in the setting `spark.tallyhouse.pseudonyms.secret`, or with a warning one that everybody knows."""
-    if key := spark.conf.get(KEY_SETTING, None):
+def key_for(docs: DataFrame) -> bytes:
+    """The key in the setting `spark.tallyhouse.pseudonyms.secret`, or with a warning a digest of all the texts.
+
+    Only someone who has all the original texts can work that digest out. It takes one more pass over them, and its
+    pseudonyms are linked within this table but not with those of any other.
+    """
+    if key := docs.sparkSession.conf.get(KEY_SETTING, None):
         return key.encode()
-    logging.getLogger(__name__).warning("%s is not set, so anyone can undo these pseudonyms", KEY_SETTING)
-    return TRIAL_KEY
+    logging.getLogger(__name__).warning("%s is not set, so these pseudonyms hold for this table only", KEY_SETTING)
+    sums = (f"sum(CAST(conv(substr(digest, {at}, 16), 16, 10) AS DECIMAL(38, 0)))" for at in (1, 17))
+    return repr(tuple(docs.selectExpr("sha2(text, 256) AS digest").selectExpr(*sums).first())).encode()
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the personal data and credentials in every document by pseudonyms of the same format."""
-    return find_and_replace(read_table(spark, data_dir, "documents"), configured_key(spark))
+    docs = read_table(spark, data_dir, "documents")
+    return find_and_replace(docs, key_for(docs))
