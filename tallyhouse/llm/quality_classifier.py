@@ -6,6 +6,7 @@ Every pair of features interacts through the dot product of two short vectors. T
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -116,18 +117,28 @@ class FactorisationMachine:
 
 @dataclass(frozen=True)
 class Training:
-    """AdaGrad on random batches, with a fixed seed and a penalty on the squares of all parameters."""
+    """AdaGrad with a fixed seed and a penalty on the squares of all parameters.
+
+    It makes whole shuffled passes over all rows: `epochs` of them, or more if it takes more to reach `steps` batches.
+    """
 
     rank: int = 8
     steps: int = 400
     batch_rows: int = 64
     rate: float = 0.1
     penalty: float = 1e-3
+    epochs: int = 3
+
+    def batches(self, n_rows: int, random: np.random.Generator) -> Iterator[np.ndarray]:
+        per_epoch = -(-n_rows // self.batch_rows)
+        for _ in range(max(self.epochs, -(-self.steps // per_epoch))):
+            yield from np.array_split(random.permutation(n_rows), per_epoch)
 
     def fit(self, features: Features, labels: np.ndarray, metadata: Sequence[str] = ()) -> FactorisationMachine:
         zeros = np.zeros(1), np.zeros(N_FEATURES), np.zeros((self.rank, N_FEATURES))
         model = FactorisationMachine(tuple(metadata), np.zeros(N_FEATURES), np.ones(N_FEATURES), *zeros)
         if not len(labels):
+            logging.getLogger(__name__).warning("no document has a label, so every score will be 0.5")
             return model
         statistics = features.values[features.offsets[:-1, None] + np.arange(_N_STATISTICS)]
         model.centre[_STATISTICS] = statistics.mean(axis=0)
@@ -136,7 +147,7 @@ class Training:
         model.factors += random.normal(0, 0.01, model.factors.shape)
         parameters = [model.bias, model.weights, model.factors]
         history = [np.full_like(parameter, 1e-4) for parameter in parameters]
-        for rows in random.integers(len(labels), size=(self.steps, self.batch_rows)):
+        for rows in self.batches(len(labels), random):
             gradients = model.gradients(features.take(rows), labels[rows])
             for parameter, seen, gradient in zip(parameters, history, gradients):
                 gradient += self.penalty * parameter
@@ -195,7 +206,8 @@ def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
     """Per row: `doc_id`, the `score` from 0 to 1 that its label is 1, and `predicted`, which is 1 from 0.5 on.
 
     Null and empty texts are scored by their statistics and metadata, and texts of any length whole. Repeated rows
-    and null ids are scored like any other, and an empty table gives no rows.
+    and null ids are scored like any other, further columns are ignored whatever their names, and an empty table gives
+    no rows.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -211,5 +223,6 @@ def document_quality_scores(spark: SparkSession, data_dir: str, *, training_rows
     """Score every document for quality. A third of the ids are held out of training, to measure the model on."""
     docs, is_held_out = read_table(spark, data_dir, "documents"), "crc32(string(doc_id)) % 3 = 1"
     labels = read_table(spark, data_dir, "labels").where(f"NOT {is_held_out}").selectExpr("doc_id", "quality AS label")
-    scores = score_quality(docs, fit_quality_model(docs, labels, ["n_chars"], training_rows))
+    metadata = ["n_chars"] if "n_chars" in docs.columns else []
+    scores = score_quality(docs, fit_quality_model(docs, labels, metadata, training_rows))
     return scores.selectExpr("doc_id", f"{is_held_out} AS held_out", "score", "predicted")

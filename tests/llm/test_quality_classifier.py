@@ -2,15 +2,19 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
+from math import log1p, sqrt
+from string import ascii_uppercase, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from xxhash import xxh32_intdigest
 
 from tallyhouse.llm.quality_classifier import (
     N_FEATURES,
+    WORD_SLOTS,
     FactorisationMachine,
     Features,
     Training,
@@ -19,7 +23,7 @@ from tallyhouse.llm.quality_classifier import (
     score_quality,
 )
 
-from .samples import ODD_ROWS, bag
+from .samples import ODD_ROWS, ODD_TEXTS, bag
 
 LABEL_COLUMNS = "doc_id BIGINT, label INT"
 
@@ -65,6 +69,46 @@ def test_the_sum_of_squares_identity_equals_the_sum_over_all_pairs(random_model)
     assert random_model.probabilities(features) == pytest.approx(1 / (1 + np.exp(-logit)))
 
 
+def plain_features(text: str) -> dict[int, float]:
+    data = text.encode()
+    words = data.split()
+    slots, n_words = Counter(xxh32_intdigest(word) % WORD_SLOTS for word in words), max(len(words), 1)
+    pairs = list(pairwise(words))
+    counts = [len(slots), max(slots.values(), default=0), sum(a == b for a, b in pairs), len(pairs) - len(set(pairs))]
+    other_marks = set(punctuation) - set(".,;:!?")
+    kinds = [ascii_uppercase, digits, other_marks, ".,;:", "!?", "\n", " ", map(chr, range(128, 256))]
+    shares = [count / n_words for count in counts]
+    shares += [sum(data.count(ord(member)) for member in kind) / max(len(data), 1) for kind in kinds]
+    statistics = dict(enumerate([log1p(len(words)), *map(sqrt, shares)], WORD_SLOTS))
+    return statistics | {slot: sqrt(count / n_words) for slot, count in slots.items()}
+
+
+def test_scores_of_whole_texts_equal_plain_features_and_a_sum_over_all_pairs(table, sample, random_model):
+    def plain_score(text: str) -> float:
+        slots, x = map(np.array, zip(*plain_features(text).items()))
+        vectors = random_model.factors[:, slots] * x
+        logit = random_model.bias[0] + random_model.weights[slots] @ x + np.triu(vectors.T @ vectors, 1).sum()
+        return 1 / (1 + np.exp(-logit))
+
+    rows = list(enumerate([*ODD_TEXTS, *(row["text"] for row in sample("documents"))]))
+    expected = {doc_id: plain_score(text or "") for doc_id, text in rows}
+    found = score_quality(table(rows), random_model).select("doc_id", "score").collect()
+    assert dict(found) == pytest.approx(expected, abs=1e-4)
+
+
+@pytest.mark.parametrize("n_rows", [1, 100, 50_000])
+def test_every_training_row_is_used_equally_often(n_rows):
+    batches = list(Training().batches(n_rows, np.random.default_rng(0)))
+    (uses,) = set(np.bincount(np.concatenate(batches), minlength=n_rows))
+    assert uses >= 3 and len(batches) >= 400
+
+
+def test_documents_need_only_an_id_and_a_text(spark, tmp_path):
+    pq.write_table(pa.table({"doc_id": [1, 2], "text": ["good", None]}), tmp_path / "documents.parquet")
+    pq.write_table(pa.table({"doc_id": [1, 2], "quality": [1, 0]}), tmp_path / "labels.parquet")
+    assert document_quality_scores(spark, str(tmp_path)).count() == 2
+
+
 def test_gradients_equal_finite_differences(random_model):
     features, labels = Features(np.array([0, 2, 5]), np.array([0, 1, 0, 1, 2]), np.arange(5) / 3 - 1), np.array([1, 0])
 
@@ -97,7 +141,8 @@ def test_odd_rows(table):
     assert {(row.doc_id, row.predicted) for row in found} >= {(0, 0), (102, 1)}
 
 
-def test_empty_tables(table):
+def test_empty_tables(table, caplog):
     untrained = fit_quality_model(table([]), table([], LABEL_COLUMNS))
+    assert "no document has a label" in caplog.text
     assert score_quality(table([]), untrained).count() == 0
     assert bag(score_quality(table([(1, None), (2, "word")]), untrained)) == Counter([(1, 0.5, 1), (2, 0.5, 1)])
