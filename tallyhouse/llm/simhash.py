@@ -13,7 +13,7 @@ from xxhash import xxh64_intdigest
 
 from tallyhouse.functions.expressions import cols
 from tallyhouse.operators.graph import connected_components
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.picking import first_per_key
 from tallyhouse.sources.scratch import stage
 
@@ -82,12 +82,19 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of `near_duplicate_groups`, with all its columns: that of the least doc_id.
 
-    Null ids come last, a hash of the text decides between equal ids, and of a repeated row one copy stays.
+    Null ids come last, a hash of the text decides between equal ids, and of a repeated row one copy stays. Further
+    columns may have any name. All is decided on keys: only those that go or are repeated are joined to the documents,
+    and only repeated rows are sorted.
     """
     grouped = _grouped(docs.select(*cols("doc_id", key=ROW_KEY, text=TEXT)), shingle_words, max_distance)
-    staying = first_per_key(grouped, ["component"], ["doc_id", "key"]).select("key")
-    once = first_per_key(wrapped(docs, key=ROW_KEY, rest="string(struct(* EXCEPT (text)))"), ["key"], ["rest"])
-    return once.join(staying, "key", "left_semi").select("row.*")
+    groups = grouped.groupBy("component").agg(*cols(size="count(*)", first="min(struct(doc_id IS NULL, doc_id, key))"))
+    crowded = lookup(grouped, groups.where("size > 1"), "component", "inner")
+    keys = stage(crowded.groupBy(*cols("key", stays="key = first.key")).count().where("NOT stays OR count > 1"))
+    rows, repeated = wrapped(docs, key=ROW_KEY, rest="string(struct(* EXCEPT (text)))"), keys.where("stays")
+    kept = rows.join(keys, "key", "left_anti")
+    if not repeated.isEmpty():
+        kept = stack(kept, first_per_key(rows.join(repeated, "key", "left_semi"), ["key"], ["rest"]))
+    return kept.select("row.*")
 
 
 def document_near_duplicates(

@@ -47,3 +47,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, table, data_dir):
 def test_a_corpus_of_which_nothing_is_kept(spark, table, data_dir):
     table([(1, None)]).write.parquet(f"{data_dir}/documents.parquet")
     assert bag(corpus_pipeline.run(spark, data_dir), "doc_id", "piece_ids") == Counter()
+
+
+def test_the_first_stage_takes_an_empty_table(spark, table, data_dir):
+    assert corpus_pipeline.keep_good_documents(spark, table([]), data_dir).count() == 0

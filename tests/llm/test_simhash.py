@@ -110,5 +110,15 @@ def test_one_row_of_each_group_stays(table):
     assert bag(kept, "doc_id", "text") == Counter([(1, long + " end"), (8, None), *docs])
 
 
+def test_only_repeated_rows_are_shuffled_with_their_text(table):
+    def plan(rows) -> str:
+        return drop_near_duplicates(table(rows))._jdf.queryExecution().executedPlan().toString()
+
+    rows = [(doc_id, prose(doc_id % 40, 80)) for doc_id in range(50)]
+    assert "Exchange hashpartitioning" not in plan(rows)
+    _, below_the_shuffle = plan([*rows, rows[0]]).split("Exchange hashpartitioning")
+    assert "LeftSemi" in below_the_shuffle and "LeftAnti" not in below_the_shuffle
+
+
 def test_an_empty_table(table):
     assert near_duplicate_groups(table([])).count() == drop_near_duplicates(table([])).count() == 0
