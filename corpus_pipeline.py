@@ -2,19 +2,22 @@
 
 Each stage takes all that the one before it kept. All but the last return the columns that they were given. What a
 stage does with nulls, empty and very long texts, repeated rows and an empty table is stated by its operator.
+Further columns may have any name.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm.corpus import read_table
 from tallyhouse.llm.decontamination import drop_contaminated
 from tallyhouse.llm.pieces import encode_pieces
-from tallyhouse.llm.pseudonyms import configured_key, pseudonymise
+from tallyhouse.llm.pseudonyms import key_for, pseudonymise
 from tallyhouse.llm.quality_rules import drop_low_quality, fit_log_ratios, trusted_documents
 from tallyhouse.llm.simhash import drop_near_duplicates
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.scratch import stage, staged
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +37,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in the place of personal data, under the session's key. Every row stays."""
-    return pseudonymise(docs, configured_key(spark))
+    """Put pseudonyms in the place of personal data. Every row stays."""
+    return pseudonymise(docs, key_for(docs))
 
 
 def encode_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +56,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each result is written as Parquet to the shared folder and read again."""
+    """Apply all stages to the documents.
+
+    Each result is written as Parquet to the shared folder and read again. It is removed once the next one is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    with ExitStack() as copies:
+        for _, apply in STAGES[:-1]:
+            with copies.pop_all():
+                docs = copies.enter_context(staged(apply(spark, docs, sf_dir)))
+        return stage(STAGES[-1][1](spark, docs, sf_dir))
