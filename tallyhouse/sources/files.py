@@ -40,6 +40,15 @@ class Folder:
         wanted = range(0 if last is None else max(count - last, 0), count)
         return ["/".join(found[at].getPath().toString().split("/")[-depth:]) for at in wanted]
 
+    def children(self, name: str) -> list[str]:
+        """What Spark would read directly below a name."""
+        names = (status.getPath().getName() for status in self._files.listStatus(self._at(name)))
+        return sorted(f"{name}/{child}" for child in names if not child.startswith(("_", ".")))
+
+    def size(self, name: str) -> int:
+        """The bytes of all files at or below a name."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:

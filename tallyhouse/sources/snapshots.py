@@ -37,6 +37,11 @@ class Snapshots:
             raise LookupError(f"{len(kept)} snapshots are kept, so there is none from {builds_ago} builds ago")
         return self.tables.table(table).read(version=kept[builds_ago]["versions"][table])
 
+    def unused_paths(self) -> list[str]:
+        """The folders and files of the snapshots' tables that neither a kept snapshot nor a later version needs."""
+        oldest = {table: version for snapshot in self.kept() for table, version in snapshot["versions"].items()}
+        return [path for table, version in oldest.items() for path in self.tables.table(table).unused_paths(version)]
+
     def publish(self, as_of: date, tables: Iterable[str], **state: Any) -> None:
         versions = {name: self.tables.table(name).version for name in tables}
         self._commits.add({"as_of": as_of.isoformat(), "versions": versions, "state": state})

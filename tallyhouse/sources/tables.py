@@ -2,15 +2,17 @@
 
 A write puts its files in a new folder and then adds a small numbered commit file that lists the folders of that
 version. Readers follow the newest commit, so they never see half a write, and a stopped run leaves the table as it
-was. Rows change only by replacing the partitions that hold them. Nothing is overwritten or removed.
+was. Rows change only by replacing the files or partitions that hold them. Nothing is overwritten or removed.
 """
 
 from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import partial
+from pathlib import PurePosixPath
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -22,10 +24,15 @@ from tallyhouse.operators.picking import first_per_key
 from tallyhouse.session import together
 
 from .files import Folder
+from .keyed_files import BLOOM_FILTER_OPTIONS, KEY_HASH, files_with_keys, key_hash, neighbourhood
 from .scratch import scratch_folder, staged
 
-# Into how many partitions a table with keys is cut when it is written whole; by default, one per core.
-KEY_GROUPS_SETTING = "spark.tallyhouse.keyGroups"
+# The most rows in a file of a table with keys, and so the most that a change to one row rewrites.
+ROWS_PER_FILE_SETTING = "spark.tallyhouse.rowsPerFile"
+ROWS_PER_FILE = 1_000_000
+# This many writes below the same one of these sizes are merged into one. Larger writes are left as they are.
+MERGED_AT_ONCE = 8
+SIZE_CLASSES = (2 << 20, 16 << 20, 128 << 20, 1 << 30)
 
 Check = Callable[[DataFrame], None] | None
 
@@ -58,30 +65,30 @@ class Commits:
 
 
 class _Version(NamedTuple):
+    """`paths` are whole writes, or what is left of them: partition folders or files. `sizes` are the writes'."""
+
     number: int
     keys: list[str]
-    key_groups: int
     partition_by: list[str]
     schema: dict[str, Any]
-    folders: list[str]
+    paths: list[str]
+    sizes: dict[str, int]
     state: dict[str, Any]
 
-    @property
-    def partition_columns(self) -> list[str]:
-        return [*self.partition_by, "key_group"] if self.keys else self.partition_by
+    def schema_with(self, rows: DataFrame) -> StructType:
+        known = StructType.fromJson(self.schema)
+        return StructType([*known, *(field for field in rows.schema if field.name not in known.names)])
 
-    @property
-    def key_group(self) -> str:
-        """Keys that differ only in their last four digits share a group, so a batch of new ids touches few."""
-        stems = ", ".join(f"regexp_replace(string({key}), '[0-9]{{1,4}}$', '')" for key in self.keys)
-        return f"pmod(xxhash64({stems}), {self.key_groups}) AS key_group"
+
+def _write_of(path: str) -> str:
+    return path.partition("/")[0]
 
 
 class Table:
     """One output table. Keyword arguments of a write are stored with it and come back as `state`.
 
-    A table with `keys` is also partitioned by a value derived from them, so that a small batch reads and writes only
-    its own partitions. A write that another run has overtaken fails, except for `append`, which joins in after it.
+    A batch for a table with `keys` reads and replaces only the files that hold its keys, so new keys replace nothing.
+    A write that another run has overtaken fails, except for `append`, which joins in after it.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), partition_by: Sequence[str] = ()):
@@ -103,11 +110,15 @@ class Table:
     def state(self) -> dict[str, Any]:
         return self._commits.read().get("state", {})
 
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson(self._stored().schema)
+
     def read(self, like: DataFrame | None = None, version: int | None = None) -> DataFrame:
         """The rows of the newest or a given version. A table not yet written is empty, with the columns of `like`."""
         stored = self._stored(version)
         if stored.number:
-            return self._scan(stored, stored.folders)
+            return self._scan(stored, stored.paths)
         if like is None:
             raise FileNotFoundError(f"nothing has been written to {self._folder.path}")
         return like.limit(0)
@@ -117,7 +128,16 @@ class Table:
         stored = self._stored(version)
         if not stored.number:
             return rows.limit(0)
-        return having(self._scan(stored, self._split(stored, rows)[0]), rows, self.keys)
+        return having(self._scan(stored, self._files_with(stored, rows)), rows, self.keys)
+
+    def unused_paths(self, since_version: int | None = None) -> list[str]:
+        """The folders and files that no version from the given one on needs; by default, all but the newest's.
+
+        A write that is still under way is among them, so ask between runs.
+        """
+        versions = range(since_version or self.version, self.version + 1)
+        needed = {path for version in versions for path in self._stored(version).paths}
+        return [f"{self._folder.path}/{path}" for path in self._except(self._folder.matching("write_id=*"), needed)]
 
     def replace(self, rows: DataFrame, check: Check = None, **state: Any) -> DataFrame:
         """Make these rows the whole table and return them as written. If `check` raises, nothing changes."""
@@ -132,7 +152,7 @@ class Table:
         while True:
             stored = self._stored()
             try:
-                return self._commit(stored, rows, written, stored.folders, state)
+                return self._commit(stored, rows, written, stored.paths, state)
             except FileExistsError:
                 if self.version == stored.number:
                     raise
@@ -143,9 +163,9 @@ class Table:
         """Replace the partitions that these rows fall in, and any `emptied` ones like `month=5`; return the table."""
         stored = self._stored()
         written = self._partitions(stored, [self._write(stored, rows)])
-        touched = {*emptied, *(folder.partition("/")[2] for folder in written)}
-        kept = [leaf for leaf in self._partitions(stored, stored.folders) if leaf.partition("/")[2] not in touched]
-        return self._commit(stored, rows, written, kept, state, check)
+        touched = {*emptied, *written.values()}
+        kept = [path for path, partition in self._partitions(stored, stored.paths).items() if partition not in touched]
+        return self._commit(stored, rows, list(written), kept, state, check, merge=False)
 
     def insert_new(self, rows: DataFrame, **state: Any) -> DataFrame:
         """Add the rows whose key is not stored yet, so that the first write wins, and return the whole table."""
@@ -153,16 +173,16 @@ class Table:
         if not stored.number:
             return self.replace(rows, **state)
         with staged(rows) as candidates:
-            new = without(candidates, self._scan(stored, self._split(stored, candidates)[0]), self.keys)
-            written = self._partitions(stored, [self._write(stored, new)])
-            return self._commit(stored, new, written, stored.folders, state)
+            new = without(candidates, self._scan(stored, self._files_with(stored, candidates)), self.keys)
+            return self._commit(stored, new, [self._write(stored, new)], stored.paths, state)
 
     def upsert(self, rows: DataFrame, touched: DataFrame | None = None, **state: Any) -> DataFrame:
         """Replace all stored rows of the keys in `rows`, or of the wider set `touched`, some of which may vanish."""
         if not self.exists:
             return self.replace(rows, **state)
-        with staged((rows if touched is None else touched).select(*self.keys).distinct()) as keys:
-            return self._rewrite(keys, lambda old: stack(without(old, keys, self.keys), rows), state)
+        with staged(rows if touched is None else touched.select(*self.keys).distinct()) as keys:
+            new = keys if touched is None else rows
+            return self._rewrite(keys, lambda old: stack(without(old, keys, self.keys), new), state)
 
     def merge_first(self, rows: DataFrame, order: Sequence[str], per: Sequence[str] = (), **state: Any) -> DataFrame:
         """Keep, per key and any `per` columns, the row that comes first in `order` among the stored and the new ones.
@@ -178,56 +198,87 @@ class Table:
     def _stored(self, version: int | None = None) -> _Version:
         if record := self._commits.read(version):
             return _Version(**record)
-        groups = int(self.spark.conf.get(KEY_GROUPS_SETTING, None) or self.spark.sparkContext.defaultParallelism)
-        return _Version(0, self.keys, groups, self.partition_by, StructType().jsonValue(), [], {})
-
-    def _partitions(self, stored: _Version, folders: list[str]) -> list[str]:
-        levels = "/*=*" * len(stored.partition_columns)
-        return [leaf for name in folders for leaf in ([name] if "/" in name else self._folder.matching(name + levels))]
-
-    def _split(self, stored: _Version, rows: DataFrame) -> tuple[list[str], list[str]]:
-        """The stored partitions that can hold the keys of these rows, and the others."""
+        return _Version(0, self.keys, self.partition_by, StructType().jsonValue(), [], {}, {})
+
+    def _partitions(self, stored: _Version, paths: list[str]) -> dict[str, str]:
+        """The same files as paths that lie in one partition each, with the name of that partition."""
+        depth = len(stored.partition_by)
+        for level in range(depth):
+            below = ([path] if path.count("/") > level else self._folder.children(path) for path in paths)
+            paths = [child for children in below for child in children]
+        return {path: "/".join(path.split("/")[1 : depth + 1]) for path in paths}
+
+    def _except(self, paths: Iterable[str], gone: Collection[str]) -> list[str]:
+        """What is left of the paths without some at or below them. Only the folders on the way to those are listed."""
+        above, gone = {str(folder) for path in gone for folder in PurePosixPath(path).parents}, set(gone)
+        left, waiting = [], list(paths)
+        while waiting := [path for path in waiting if path not in gone]:
+            left += [path for path in waiting if path not in above]
+            waiting = [child for path in waiting if path in above for child in self._folder.children(path)]
+        return left
+
+    def _files_with(self, stored: _Version, rows: DataFrame) -> list[str]:
         if not self.keys or stored.keys != self.keys:
             raise ValueError(f"{self._folder.path} is stored by the keys {stored.keys}, not {self.keys}")
-        groups = {f"key_group={group}" for (group,) in rows.selectExpr(stored.key_group).distinct().collect()}
-        touched, others = [], []
-        for folder in self._partitions(stored, stored.folders):
-            (touched if folder.rpartition("/")[2] in groups else others).append(folder)
-        return touched, others
+        found = files_with_keys(self._files(stored, stored.paths), rows, self.keys) if stored.paths else []
+        return ["/".join(address.split("/")[-len(stored.partition_by) - 2 :]) for address in found]
 
     def _rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], state: dict[str, Any]) -> DataFrame:
         stored = self._stored()
-        touched, kept = self._split(stored, keys)
+        touched = self._files_with(stored, keys)
         rows = change(self._scan(stored, touched))
-        return self._commit(stored, rows, [self._write(stored, rows)], kept, state)
+        return self._commit(stored, rows, [self._write(stored, rows)], self._except(stored.paths, touched), state)
 
     def _write(self, stored: _Version, rows: DataFrame) -> str:
-        folder, columns = f"write_id=w{uuid4().hex}", stored.partition_columns
+        folder, together_by, options = f"write_id=w{uuid4().hex}", stored.partition_by, {}
         if stored.keys:
-            rows = rows.selectExpr("*", stored.key_group)
-        if columns:
+            hashed = key_hash(stored.keys, stored.schema_with(rows))
+            rows = rows.selectExpr("*", f"{hashed} AS {KEY_HASH}", f"{neighbourhood(stored.keys)} AS _near")
+            together_by = together_by or ["_near"]
+            rows_per_file = self.spark.conf.get(ROWS_PER_FILE_SETTING, str(ROWS_PER_FILE))
+            options = BLOOM_FILTER_OPTIONS | {"maxRecordsPerFile": rows_per_file}
+        if together_by:
             # Rebalancing gives each partition few files, yet splits one that is too large for a task.
-            rows = rows.hint("rebalance", *columns).sortWithinPartitions(*columns, *stored.keys)
-        rows.write.partitionBy(*columns).parquet(f"{self._folder.path}/{folder}")
+            rows = rows.hint("rebalance", *together_by).sortWithinPartitions(*stored.partition_by, *stored.keys)
+        writer = rows.drop("_near").write.options(**options).partitionBy(*stored.partition_by)
+        writer.parquet(f"{self._folder.path}/{folder}")
         return folder
 
-    def _scan(self, stored: _Version, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(stored.schema)
-        reader = self.spark.read.schema(schema).option("basePath", self._folder.path)
-        rows = reader.parquet(*(f"{self._folder.path}/{folder}" for folder in folders))
-        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+    def _files(self, stored: _Version, paths: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(stored.schema).add(KEY_HASH, "long"))
+        return reader.option("basePath", self._folder.path).parquet(*(f"{self._folder.path}/{path}" for path in paths))
+
+    def _scan(self, stored: _Version, paths: list[str]) -> DataFrame:
+        return self._files(stored, paths).selectExpr(*(f"`{field['name']}`" for field in stored.schema["fields"]))
+
+    def _with_small_writes_merged(self, stored: _Version, paths: list[str]) -> list[str]:
+        """The same rows in fewer folders, which keeps commits and listings short however many batches there were."""
+        classes = defaultdict(list)
+        for path in paths:
+            classes[bisect_left(SIZE_CLASSES, stored.sizes[_write_of(path)])].append(path)
+        for size_class, alike in classes.items():
+            if size_class < len(SIZE_CLASSES) and len(set(map(_write_of, alike))) >= MERGED_AT_ONCE:
+                alike[:] = [self._write(stored, self._scan(stored, alike).hint("rebalance"))]
+        return [path for alike in classes.values() for path in alike]
 
     def _commit(
-        self, before: _Version, rows: DataFrame, written: list[str], kept: list[str], state: dict, check: Check = None
+        self,
+        before: _Version,
+        rows: DataFrame,
+        written: list[str],
+        kept: list[str],
+        state: dict[str, Any],
+        check: Check = None,
+        merge: bool = True,
     ) -> DataFrame:
-        known = StructType.fromJson(before.schema)
-        schema = StructType([*known, *(field for field in rows.schema if field.name not in known.names)]).jsonValue()
-        state = before.state | state
-        after = before._replace(number=before.number + 1, schema=schema, folders=kept + written, state=state)
+        paths = (self._with_small_writes_merged(before, kept) if merge else kept) + written
+        sizes = {write: before.sizes.get(write) or self._folder.size(write) for write in set(map(_write_of, paths))}
+        changed = {"schema": before.schema_with(rows).jsonValue(), "state": before.state | state}
+        after = before._replace(number=before.number + 1, paths=paths, sizes=sizes, **changed)
         if check:
             check(self._scan(after, written))
         self._commits.add(after._asdict(), after=before.number)
-        return self._scan(after, after.folders)
+        return self._scan(after, after.paths)
 
 
 class Warehouse:
@@ -240,6 +291,12 @@ class Warehouse:
     def table(self, name: str, keys: Sequence[str] = (), partition_by: Sequence[str] = ()) -> Table:
         return Table(self.spark, f"{self.root}/{name}", keys, partition_by)
 
+    def table_names(self) -> list[str]:
+        """The tables that have been written, those of snapshots as `star/fact_orders`."""
+        folder = Folder(self.spark, self.root)
+        names = (path.rpartition("/")[0] for depth in (1, 2) for path in folder.matching("*/" * depth + "_commits"))
+        return [name for name in names if "schema" in Commits(Folder(self.spark, f"{self.root}/{name}")).read()]
+
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 

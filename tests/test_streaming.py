@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
@@ -118,6 +119,22 @@ def test_a_late_older_pull_does_not_revive_a_voided_move(shop):
     assert tuples(shop.run(stock_movement_load), "move_hash", "quantity_delta") == [("n", 2.0)]
 
 
+def test_a_batch_of_moves_rewrites_no_month_but_those_of_its_repeats(shop):
+    def move(number: int, month: int) -> dict:
+        digest = hashlib.md5(bytes(number)).hexdigest()
+        return {"move_hash": digest, "issued_at": at(f"2026-{month:02d}-10"), "import_quantity": 1.0}
+
+    shop.deliver("stock_moves", *(move(number, number % 6 + 1) for number in range(600)))
+    first = set(shop.run(stock_movement_load).inputFiles())
+    shop.deliver("stock_moves", *(move(number, 6) for number in range(600, 630)))
+    second = set(shop.run(stock_movement_load).inputFiles())
+    assert first < second and [name.split("/")[-2] for name in second - first] == ["issued_month=2026-06-01"]
+    shop.deliver("stock_moves", move(1, 5))
+    redated = shop.run(stock_movement_load)
+    assert [name.split("/")[-2] for name in second - set(redated.inputFiles())] == ["issued_month=2026-02-01"]
+    assert redated.count() == 630
+
+
 def test_jobs_give_the_same_results_from_the_maintained_orders(shop, configure):
     MessyFeeds(seed=7).fill(shop)
     shop.run(order_state_upsert, files_per_batch=2)

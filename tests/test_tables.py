@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -9,9 +10,10 @@ from tallyhouse.model.lake import Lake
 from tallyhouse.quality.assertions import DataCheckError, one_row_per
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.files import Folder
+from tallyhouse.sources.keyed_files import files_with_keys, rows_with_hashes
 from tallyhouse.sources.scratch import shared_folder, stage, staged
 from tallyhouse.sources.settings import Settings
-from tallyhouse.sources.tables import KEY_GROUPS_SETTING, Commits
+from tallyhouse.sources.tables import MERGED_AT_ONCE, ROWS_PER_FILE_SETTING, Commits
 
 from .shop import line, listed, order, tuples
 
@@ -58,9 +60,9 @@ def test_first_write_wins(warehouse, rows):
     assert tuples(table.insert_new(rows("(1, 'x'), (NULL, 'y'), (2, 'z')"))) == [(1, "a"), (2, "z"), (None, "b")]
 
 
-@pytest.mark.parametrize("key_groups", ["1", "50"])
-def test_upserts_replace_whole_keys_and_remove_vanished_ones(warehouse, rows, configure, key_groups):
-    configure({KEY_GROUPS_SETTING: key_groups})
+@pytest.mark.parametrize("rows_per_file", ["1", "50"])
+def test_upserts_replace_whole_keys_and_remove_vanished_ones(warehouse, rows, configure, rows_per_file):
+    configure({ROWS_PER_FILE_SETTING: rows_per_file})
     table = warehouse.table("t", keys=["k"], partition_by=["v"])
     table.upsert(rows("('p', 'a'), ('p', 'b'), ('q', 'c'), ('r', 'd'), ('s', 'e')"))
     table.upsert(rows("('p', 'x')"), touched=rows("('p'), ('q'), ('r')", "k"))
@@ -152,8 +154,8 @@ def test_a_shops_own_seed_files_replace_the_default_ones(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("key", "batch"), [("md5(string(id))", "id = 7"), ("100 * id", "id BETWEEN 4000 AND 4099")])
-def test_a_small_batch_reads_and_writes_only_its_partition(spark, warehouse, configure, key, batch):
-    configure({KEY_GROUPS_SETTING: "16"})
+def test_a_small_batch_reads_and_writes_only_its_file(spark, warehouse, configure, key, batch):
+    configure({ROWS_PER_FILE_SETTING: "200"})
     table = warehouse.table("t", keys=["k"])
     before = set(table.replace(spark.range(5000).selectExpr(f"{key} AS k", "0 AS v")).inputFiles())
     changes = spark.range(5000).where(batch).selectExpr(f"{key} AS k", "1 AS v")
@@ -163,6 +165,73 @@ def test_a_small_batch_reads_and_writes_only_its_partition(spark, warehouse, con
     assert tuples(table.read(), "count(*)", "sum(v)") == [(5000, changes.count())]
 
 
+def hashed(spark, first: int, end: int, step: int = 1, value: int = 0):
+    return spark.range(first, end, step).selectExpr("md5(string(id)) AS k", f"{value} AS v", "int(id % 10) AS month")
+
+
+def test_many_hashed_keys_rewrite_only_the_files_that_hold_them(spark, warehouse, configure):
+    configure({ROWS_PER_FILE_SETTING: "1000"})
+    table = warehouse.table("t", keys=["k"], partition_by=["month"])
+    before = set(table.replace(hashed(spark, 0, 50_000)).inputFiles())
+    assert len(before) >= 50
+    for change in (table.insert_new, table.upsert, lambda rows: table.merge_first(rows, ["v DESC"])):
+        assert before < set(change(hashed(spark, 50_000, 50_500, value=1)).inputFiles())
+    changed = table.merge_first(hashed(spark, 0, 50_000, 10_001, value=1), ["v DESC"])
+    assert len(before - set(changed.inputFiles())) == 5
+    assert tuples(changed, "count(*)", "count(DISTINCT k)", "sum(v)") == [(50_500, 50_500, 505)]
+
+
+def test_bloom_filters_spare_the_other_files_and_a_large_batch_finds_the_same(spark, warehouse, configure):
+    configure({ROWS_PER_FILE_SETTING: "1000", "spark.sql.adaptive.enabled": "false"})
+    stored = spark.read.parquet(*warehouse.table("t", keys=["k"]).replace(hashed(spark, 0, 20_000)).inputFiles())
+    wanted = hashed(spark, 19_998, 20_100)
+    found = rows_with_hashes(stored, wanted, ["k"], most_named=1000)
+    assert len(found.collect()) == 2
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 2000
+    assert set(files_with_keys(stored, wanted, ["k"], most_named=10)) == set(files_with_keys(stored, wanted, ["k"]))
+
+
+def test_keys_of_another_width_and_odd_partition_values_are_found(warehouse, rows):
+    table = warehouse.table("t", keys=["k"], partition_by=["p"])
+    table.replace(rows("(1L, 0, 'a b/c:50%+é*'), (2L, 0, NULL), (3L, 0, 'x')", "k, v, p"))
+    assert tuples(table.read_keys_of(rows("(1), (2)", "k")), "k") == [(1,), (2,)]
+    assert tuples(table.upsert(rows("(1L, 1, 'x'), (2L, 1, 'x')", "k, v, p")), "k", "v") == [(1, 1), (2, 1), (3, 0)]
+
+
+def test_random_batches_leave_what_a_dictionary_would_hold(warehouse, rows, configure):
+    configure({ROWS_PER_FILE_SETTING: "3"})
+    table, expected, draw = warehouse.table("t", keys=["k"], partition_by=["a", "b"]), {}, random.Random(1)
+    for batch in range(12):
+        given = {key: (key, batch, draw.randrange(2), draw.randrange(2)) for key in draw.sample(range(60), 8)}
+        change, expected = (table.upsert, expected | given) if batch % 3 else (table.insert_new, given | expected)
+        change(rows(", ".join(map(str, given.values())), "k, v, a, b"))
+    assert tuples(table.read()) == sorted(expected.values())
+    others = [row for row in sorted(expected.values()) if row[2:] != (0, 1)]
+    assert tuples(table.replace_partitions(rows("(99, 0, 0, 1)", "k, v, a, b"))) == [*others, (99, 0, 0, 1)]
+
+
+def test_commits_and_listings_stay_short_over_many_appends(spark, warehouse):
+    table = warehouse.table("t")
+    files = [len(table.append(spark.range(n, n + 1, 1, 1)).inputFiles()) for n in range(60)]
+    sizes = [path.stat().st_size for path in sorted(Path(warehouse.root).glob("t/_commits/*.json"))]
+    assert max(files) == MERGED_AT_ONCE and max(sizes) < 1.05 * max(sizes[:10])
+    assert tuples(table.read()) == [(n,) for n in range(60)]
+    assert table.read(version=20).count() == 20
+
+
+def test_unused_paths_are_exactly_what_no_kept_version_reads(warehouse, rows, configure):
+    def files_at(paths) -> set[Path]:
+        local = (Path(path.removeprefix("file://")) for path in paths)
+        return {file for path in local for file in ([path] if path.is_file() else parquet_files(path))}
+
+    configure({ROWS_PER_FILE_SETTING: "1"})
+    table = warehouse.table("t", keys=["k"])
+    read = [files_at(table.upsert(rows(batch)).inputFiles()) for batch in ("(1, 0), (2, 0)", "(1, 1)", "(1, 2)")]
+    assert files_at(table.unused_paths()) == parquet_files(warehouse.root) - read[2]
+    assert files_at(table.unused_paths(since_version=2)) == read[0] - read[1] != set()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
