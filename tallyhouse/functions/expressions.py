@@ -107,7 +107,7 @@ def mapped(expression: str, mapping: Mapping[Value, Value], value_type: str = "S
         buckets[zlib.crc32(str(key).encode()) % len(buckets)].append(f"{literal(key)}, {literal(value)}")
     maps = ", ".join(f"map({', '.join(entries)})" if entries else "NULL" for entries in buckets)
     if len(buckets) > 1:
-        maps = f"array({maps})[int(crc32(string({expression})) % {len(buckets)})]"
+        maps = f"array({maps})[int(coalesce(crc32(string({expression})), 0) % {len(buckets)})]"
     found = f"try_element_at({maps}, {expression})" if mapping else "NULL"
     return f"CAST({found} AS {value_type})"
 
