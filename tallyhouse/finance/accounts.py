@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.expressions import any_of, cols, holds, mapped
-from tallyhouse.functions.text import longest_prefix
 from tallyhouse.model.lake import Lake
+from tallyhouse.operators.matching import prefix_join
+from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.settings import Settings
 from tallyhouse.sources.tables import Warehouse
 
@@ -19,31 +20,28 @@ def is_cash(account: str) -> str:
     return holds(any_of(f"startswith({account}, '{prefix}')" for prefix in CASH_ACCOUNTS))
 
 
-def cash_line(account: str, settings: Settings) -> str:
-    """The line of the cash-flow statement for money that comes from or goes to an account."""
-    lines = settings.mapping("cash_line")
-    return f"coalesce({mapped(longest_prefix(account, lines), lines)}, 'Other')"
+def with_cash_line(rows: DataFrame, account: str, settings: Settings) -> DataFrame:
+    """Add the `cash_line` of the cash-flow statement for money that comes from or goes to an account."""
+    listed = prefix_join(rows, settings.mapping_table("cash_line", "prefix", "_line"), account)
+    return listed.select(*cols(*rows.columns, cash_line="coalesce(_line, 'Other')"))
 
 
-def chart_columns(settings: Settings) -> dict[str, str]:
-    """Where `account` stands in the chart: its class, its nearest named parent, and whether it is cash."""
-    names = settings.mapping("account_name")
-    parents = [code for code in names if len(code) >= SHORTEST_PARENT]
-    return {
-        "account_class": "left(account, 1)",
-        "parent_account": longest_prefix("left(account, length(account) - 1)", parents),
-        "parent_name": mapped("parent_account", names),
-        "is_cash": is_cash("account"),
-    }
+def with_chart(rows: DataFrame, settings: Settings) -> DataFrame:
+    """Add where `account` stands in the chart: its class, its nearest named parent, and whether it is cash."""
+    named = settings.mapping_table("account_name", "prefix", "parent_name")
+    parents = named.where(f"length(prefix) >= {SHORTEST_PARENT}")
+    placed = prefix_join(rows, parents, "left(account, length(account) - 1)")
+    return placed.select(
+        *cols(*rows.columns, account_class="left(account, 1)", parent_account="prefix"),
+        *cols("parent_name", is_cash=is_cash("account")),
+    )
 
 
 def account_dimension(journal_lines: DataFrame, settings: Settings) -> DataFrame:
     """One row per account that the ledger mentions, if only as an offset."""
     accounts = journal_lines.selectExpr("explode(array(account, offset_account)) AS account").dropna().distinct()
-    name = mapped("account", settings.mapping("account_name"))
-    return accounts.select(
-        *cols("account", account_name=name, **chart_columns(settings), cash_line=cash_line("account", settings))
-    )
+    named = stage(accounts.select(*cols("*", account_name=mapped("account", settings.mapping("account_name")))))
+    return with_chart(named, settings).join(with_cash_line(named.select("account"), "account", settings), "account")
 
 
 def monthly_balances(journal: DataFrame) -> DataFrame:
@@ -60,11 +58,16 @@ def monthly_balances(journal: DataFrame) -> DataFrame:
     )
 
 
+def charted_balances(lake: Lake) -> DataFrame:
+    """The `monthly_balances` with their place in the chart."""
+    return with_chart(stage(monthly_balances(lake.journal)), lake.settings)
+
+
 def account_balances_monthly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build monthly opening, movement and closing figures per account, and the account dimension."""
     lake = Lake(spark, data_dir)
     balances, _ = Warehouse(spark, out_dir).publish_all(
-        account_balances=monthly_balances(lake.journal).select(*cols("*", **chart_columns(lake.settings))),
+        account_balances=charted_balances(lake),
         dim_accounts=account_dimension(lake.raw("journal_lines"), lake.settings),
     )
     return balances

@@ -17,7 +17,7 @@ from tallyhouse.session import together
 from tallyhouse.sources.settings import Settings
 from tallyhouse.sources.tables import Warehouse
 
-from .accounts import cash_line
+from .accounts import with_cash_line
 from .cash import IS_EXTERNAL, cash_flows
 
 ITEM = ("line_name", "direction", "item_type")
@@ -70,10 +70,10 @@ def suggest_budget(flows: DataFrame, settings: Settings, today: date) -> DataFra
     spent = flows.where(f"{IS_EXTERNAL} AND {within('period_month', recent)}").groupBy("direction", "cash_line")
     greatest = {name: f"max({name})" for name in ("account", "goal", "goal_month", "plan_month")}
     items = settings.table("budget").groupBy(*ITEM).agg(*cols(**greatest, saved=total("planned")))
-    items = items.select(
+    items = with_cash_line(items, "account", settings).select(
         *cols(
-            "*",
-            cash_line=f"IF(account IS NULL, line_name, {cash_line('account', settings)})",
+            *items.columns,
+            cash_line="IF(account IS NULL, line_name, cash_line)",
             accumulated="IF(item_type = 'reserve', saved, NULL)",
             gap="IF(item_type = 'reserve', greatest(goal - saved, 0), NULL)",
         )

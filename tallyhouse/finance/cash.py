@@ -7,31 +7,31 @@ from datetime import date
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tallyhouse.functions.arithmetic import total
-from tallyhouse.functions.dates import month_label, within
-from tallyhouse.functions.expressions import BEFORE_ROW, UP_TO_ROW, array_of, cols, literal, over, record
+from tallyhouse.functions.dates import month_label
+from tallyhouse.functions.expressions import BEFORE_ROW, UP_TO_ROW, cols, over, record
 from tallyhouse.model.lake import Lake
+from tallyhouse.operators.intervals import interval_matches
 from tallyhouse.operators.joins import lookup, stack, with_scalars
-from tallyhouse.operators.nested import unnest
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.settings import Settings, validity
 from tallyhouse.sources.tables import Warehouse
 
-from .accounts import cash_line, is_cash, monthly_balances
+from .accounts import is_cash, monthly_balances, with_cash_line
 
 IS_EXTERNAL = "NOT is_internal AND offset_account IS NOT NULL"
 
 
 def cash_flows(journal: DataFrame, settings: Settings) -> DataFrame:
     """One row per ledger line that moved cash. A move between two cash accounts is internal."""
-    return journal.where(f"{is_cash('account')} AND debit + credit > 0").select(
+    flows = journal.where(f"{is_cash('account')} AND debit + credit > 0").select(
         *cols(
             "account", "posting_date", "period_month", "voucher_no", "offset_account",
             direction="IF(debit > 0, 'inflow', 'outflow')",
             amount="IF(debit > 0, debit, credit)",
             is_internal=is_cash("offset_account"),
-            cash_line=cash_line("offset_account", settings),
         )
     )
+    return with_cash_line(stage(flows), "offset_account", settings)
 
 
 def monthly_flows(flows: DataFrame) -> DataFrame:
@@ -119,20 +119,13 @@ def surplus_waterfall(monthly_cash: DataFrame, settings: Settings) -> DataFrame:
     `allocated_amount` is the planning view, in which earlier rules claim against the whole balance and filling a
     fund to its target claims nothing, since that money stays in the bank.
     """
-    in_force = (
-        f"IF({within('period_month', validity(rule))}, "
-        f"{record(fund=literal(rule.fund), rule_type=literal(rule.rule_type), amount=literal(rule.amount or 0))}, NULL)"
-        for rule in cash_policy(settings)
-    )
-    rules = f"array_compact({array_of(in_force, 'STRUCT<fund: STRING, rule_type: STRING, amount: DOUBLE>')})"
+    in_force = interval_matches(monthly_cash, settings.table("cash_policy"), "period_month")
     outflows = settings.table("budget").where("direction = 'outflow'").groupBy("plan_month", "line_name")
-    steps = lookup(
-        unnest(monthly_cash, rules, "listed", "step"),
-        outflows.agg(*cols(plan=total("planned"))),
-        {"period_month": "plan_month", "listed.fund": "line_name"},
-    ).select(
-        *cols("period_month", "step", "listed.fund", cash="double(greatest(balance, 0))"),
-        *cols(rule=record(rule_type="listed.rule_type", amount="listed.amount", plan="double(coalesce(plan, 0))")),
+    plans = outflows.agg(*cols(plan=total("planned")))
+    rule = record(rule_type="rule_type", amount="double(coalesce(amount, 0))", plan="double(coalesce(plan, 0))")
+    steps = lookup(in_force, plans, {"period_month": "plan_month", "fund": "line_name"}).select(
+        *cols("period_month", step=f"row_number() {over(['period_month'], ['priority', 'config_no'])}"),
+        *cols("fund", cash="double(greatest(balance, 0))", rule=rule),
     )
     claim = f"""CASE WHEN rule.rule_type = 'from_plan' THEN rule.plan
         WHEN rule.rule_type IN ('fixed', 'pct_remaining') THEN {_takes("rule", "cash")} ELSE 0 END"""

@@ -7,14 +7,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.arithmetic import money_total, ratio, total
-from tallyhouse.functions.dates import within
-from tallyhouse.functions.expressions import case, cols, first_label, literal, record
+from tallyhouse.functions.expressions import cols, first_label, literal, record
 from tallyhouse.model.lake import Lake
+from tallyhouse.operators.intervals import interval_matches
 from tallyhouse.operators.joins import lookup, stack
-from tallyhouse.operators.picking import top_per_key
+from tallyhouse.operators.matching import with_prefixes
+from tallyhouse.operators.picking import top_per_key, union_by_precedence
 from tallyhouse.periods import DEFAULT_TODAY, month_start
 from tallyhouse.sources.scratch import stage, stage_all
-from tallyhouse.sources.settings import Settings, validity
+from tallyhouse.sources.settings import Settings
 from tallyhouse.sources.tables import Warehouse
 from tallyhouse.star.facts import FIRST_SHIPPED_AT
 
@@ -38,18 +39,13 @@ def _base(metric: str, revenue: str, orders: str) -> str:
 
 def account_costs(journal: DataFrame, settings: Settings) -> DataFrame:
     """Each account's cost per month, with the class of the longest matching account that was in force."""
-    classes = [row for row in settings.rows("overhead_class") if row.account is not None]
-    branches = (
-        (
-            f"startswith(account, {literal(row.account)}) AND {within('period_month', validity(row))}",
-            record(**{field: literal(row[field]) for field in ("treatment", *POOL)}),
-        )
-        for row in sorted(classes, key=lambda row: -len(row.account))
-    )
-    account_class = f"CAST({case(branches)} AS STRUCT<treatment: STRING, pool: STRING, base_metric: STRING>)"
     cost = f"sum(debit - IF(offset_account <> '{CLOSING_ACCOUNT}', credit, 0))"
     monthly = journal.groupBy("account", "period_month").agg(*cols(cost=cost))
-    return monthly.select(*cols("*", classed=account_class)).selectExpr("* EXCEPT (classed)", "classed.*")
+    classes = settings.table("overhead_class").withColumnRenamed("account", "prefix")
+    in_force = interval_matches(with_prefixes(monthly, "account"), classes, "period_month", on=["prefix"])
+    longest_first = ["length(prefix) DESC", "config_no"]
+    classed = union_by_precedence([in_force, monthly], ["account", "period_month"], longest_first)
+    return classed.select(*monthly.columns, "treatment", *POOL)
 
 
 def monthly_pools(costs: DataFrame, orders: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from .expressions import case, literal
 
@@ -46,16 +46,10 @@ def matches_pattern(text: str, pattern: str) -> str:
 
 
 def first_pattern(text: str, patterns: Mapping[str, str | None]) -> str:
-    """The value of the first pattern that matches the text, null if none does."""
+    """The value of the first pattern that matches the text, null if none does. A long list needs `pattern_join`."""
     return case(((matches_pattern(text, pattern), literal(value)) for pattern, value in patterns.items()), NO_TEXT)
 
 
-def longest_prefix(code: str, prefixes: Iterable[str]) -> str:
-    """The longest of the listed prefixes that the code starts with, null if there is none."""
-    longest_first = map(literal, sorted(prefixes, key=len, reverse=True))
-    return case(((f"startswith({code}, {prefix})", prefix) for prefix in longest_first), NO_TEXT)
-
-
 def member_key(natural_key: str, is_member: str = "true") -> str:
     """The stable key of a dimension member; misses and nulls take the key of the Unknown member."""
     return f"IF({is_member} AND {natural_key} IS NOT NULL, md5(string({natural_key})), {UNKNOWN_KEY})"

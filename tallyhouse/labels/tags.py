@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.expressions import cols, elements
-from tallyhouse.functions.text import first_pattern
 from tallyhouse.model.lake import Lake
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.matching import pattern_join
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.settings import Settings
 from tallyhouse.sources.tables import Warehouse
@@ -23,8 +23,9 @@ def order_tags(orders: DataFrame) -> DataFrame:
 
 def tag_categories(tags: DataFrame, settings: Settings) -> DataFrame:
     """One row per distinct tag, so that the patterns run once per tag and not once per order."""
-    category = f"coalesce({first_pattern('tag', settings.mapping('tag_category'))}, '{UNCATEGORIZED}')"
-    return tags.groupBy("tag").agg(*cols(category=category, tag_orders="count(*)"))
+    counted = stage(tags.groupBy("tag").agg(*cols(tag_orders="count(*)")))
+    matched = pattern_join(counted, settings.mapping_table("tag_category", "pattern", "listed"), "tag", ["rule_no"])
+    return matched.select(*cols("tag", category=f"coalesce(listed, '{UNCATEGORIZED}')"), "tag_orders")
 
 
 def order_tag_categories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

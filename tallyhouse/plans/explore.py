@@ -75,7 +75,7 @@ def sales_explore_publish(
         **{name: order_facts[name] for name in ("fact_orders", "fact_order_lines")},
         "fact_returns": return_fact(lake.returns, with_channel(orders, lake.settings)),
         "explore_orders": wide.drop("line_items"),
-        "explore_lines": described_lines(wide, known_products(lake.catalogue, orders.limit(0), lake.settings)),
+        "explore_lines": described_lines(wide, known_products(lake.catalogue, lake.catalogue.limit(0), lake.settings)),
     }
     written = dict(zip(planned, snapshots.tables.publish_all(**planned)))
     require_sound_keys({mart: rows for mart, rows in written.items() if mart in STAR}, STAR)

@@ -17,7 +17,7 @@ from tallyhouse.customers.preferences import buying_preferences
 from tallyhouse.customers.retention import month_end_statuses, status_timeline
 from tallyhouse.customers.segments import SEGMENTS, customer_profile
 from tallyhouse.customers.supply import consumable_lines, supply_queue
-from tallyhouse.finance.accounts import chart_columns, monthly_balances
+from tallyhouse.finance.accounts import charted_balances
 from tallyhouse.finance.budget import compare_budget
 from tallyhouse.finance.cash import cash_flows, monthly_flows, projected_balances
 from tallyhouse.finance.cogs import GIFT_SKUS, cost_of_goods, reconciled_costs
@@ -25,7 +25,6 @@ from tallyhouse.finance.marketplace import settlements
 from tallyhouse.finance.orders import lifetime_profits, order_costs, order_profits
 from tallyhouse.finance.overhead import OVERHEAD_MONTH, account_costs, monthly_pools, overhead_shares, pool_remainders
 from tallyhouse.finance.products import ECONOMICS_COLUMNS, sku_economics
-from tallyhouse.functions.expressions import cols
 from tallyhouse.model.lake import Lake
 from tallyhouse.periods import DEFAULT_TODAY
 from tallyhouse.products.health import HEALTH_COLUMNS, clearance_targets, product_actions, product_health
@@ -116,7 +115,6 @@ def _product_marts(lake: Lake, profile: DataFrame, monthly: DataFrame, health: D
 
 def _finance_marts(lake: Lake, pools: DataFrame, today: date) -> Builders:
     orders, flows = lake.orders.selectExpr("*", GIFT_SKUS, OVERHEAD_MONTH), cash_flows(lake.journal, lake.settings)
-    in_chart = cols("*", **chart_columns(lake.settings))
     return {
         "cogs_reconciliation": lambda: reconciled_costs(cost_of_goods(lake.moves, lake.invoice_lines), orders),
         "marketplace_settlement": lambda: settlements(lake.payouts),
@@ -124,7 +122,7 @@ def _finance_marts(lake: Lake, pools: DataFrame, today: date) -> Builders:
         "order_cost_ledger": lambda: order_costs(lake, today),
         "order_economics": lambda: order_profits(lake, today),
         "customer_economics": lambda: lifetime_profits(lake),
-        "account_balances_monthly": lambda: monthly_balances(lake.journal).select(*in_chart),
+        "account_balances_monthly": lambda: charted_balances(lake),
         "cash_flow_statement": lambda: monthly_flows(flows),
         "budget_vs_actual": lambda: compare_budget(flows, lake.settings),
         "cash_forecast": lambda: projected_balances(lake),

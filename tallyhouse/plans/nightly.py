@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
+from collections.abc import Collection
 from datetime import date
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.arithmetic import MONEY_TOTAL
-from tallyhouse.functions.expressions import cols, one_of
+from tallyhouse.functions.expressions import cols, elements, one_of, record
 from tallyhouse.model.catalogue import PACK_FIELDS
 from tallyhouse.model.lake import Lake
-from tallyhouse.model.orders import with_customer_scope, with_measures
+from tallyhouse.model.orders import is_placed_in, with_customer_scope, with_measures
 from tallyhouse.model.versions import NEWEST_VERSION
 from tallyhouse.operators.picking import first_per_key
-from tallyhouse.periods import DEFAULT_TODAY
+from tallyhouse.periods import DEFAULT_TODAY, Period, whole_month
 from tallyhouse.quality.coverage import feed_status
 from tallyhouse.quality.marts import Mart, mart_summary, require_sound_keys
 from tallyhouse.session import together
@@ -62,6 +63,7 @@ STAR = {
 # The run's summary lists the marts whose size is worth watching.
 SUMMARIZED = tuple(mart for mart in STAR if mart not in ("dim_geography", "dim_channels", "dim_teams"))
 
+_MEMBERS = "order_members"
 _ORDER_DAY = dimensions.calendar_key("order_date")
 _ORDER_MONTH = f"int({_ORDER_DAY} DIV 100)"
 
@@ -92,78 +94,106 @@ def monthly_facts(keyed: DataFrame, settings: Settings) -> dict[str, DataFrame]:
     }
 
 
+def order_members(orders: DataFrame) -> DataFrame:
+    """What the dimensions need of each month's orders, in one pass: skus, sellers, addresses and coupon days."""
+    nothing = dict.fromkeys(("sku", "seller_email", "coupon_code", "order_date", "address"), "NULL")
+
+    def member(**fields: str) -> str:
+        return record(**nothing | fields)
+
+    coupon = member(coupon_code="coupon_code", order_date="IF(coupon_code IS NULL, NULL, order_date)")
+    of_order = [member(seller_email="seller_email"), coupon, member(address="ship_to"), member(address="bill_to")]
+    members = f"concat(array({', '.join(of_order)}), transform({elements('line_items.sku')}, s -> {member(sku='s')}))"
+    listed = orders.select(*cols("modified_on", f"inline({members})", month_key=_ORDER_MONTH))
+    return listed.groupBy("month_key", *nothing).agg(*cols(uses="count(*)", modified_on="max(modified_on)"))
+
+
+def member_dimensions(lake: Lake, members: DataFrame) -> dict[str, DataFrame]:
+    """The dimensions that take members from the orders. They are built from the stored `order_members`."""
+    products = known_products(lake.catalogue, members, lake.settings)
+    products = products.select(*cols(product_key=dimensions.PRODUCT_KEY), "*")
+    return {
+        "dim_products": dimensions.with_unknown_member(products, "product_key", "product_name"),
+        "dim_staff": dimensions.staff_dimension(members),
+        "dim_promotions": dimensions.promotion_dimension(members),
+        "dim_geography": geography_dimension(members, lake.customers),
+    }
+
+
 def whole_marts(lake: Lake, memberships: DataFrame, today: date) -> dict[str, DataFrame]:
-    """The returns and the dimensions, which are small beside the other facts and so are written anew each night."""
-    orders, settings, return_day = lake.orders, lake.settings, dimensions.calendar_key("return_date")
-    products = known_products(lake.catalogue, orders, settings).select(*cols(product_key=dimensions.PRODUCT_KEY), "*")
+    """The returns and the other dimensions, which are small beside the facts and so are written anew each night."""
+    settings, return_day = lake.settings, dimensions.calendar_key("return_date")
     return {
-        "fact_returns": facts.return_fact(lake.returns, with_channel(orders, settings), date_key=return_day),
+        "fact_returns": facts.return_fact(lake.returns, with_channel(lake.orders, settings), date_key=return_day),
         "dim_customers": dimensions.customer_dimension(lake.customers),
-        "dim_products": dimensions.with_unknown_member(products, "product_key", "product_name"),
         "dim_branches": dimensions.branch_dimension(settings),
-        "dim_staff": dimensions.staff_dimension(orders),
-        "dim_promotions": dimensions.promotion_dimension(orders),
         "dim_date": dimensions.date_dimension(lake.spark),
         "dim_time": dimensions.time_dimension(lake.spark),
-        "dim_geography": geography_dimension(orders, lake.customers),
         "dim_channels": channel_dimension(settings),
         "dim_teams": team_dimension(memberships, today),
     }
 
 
 def month_fingerprints(keyed: DataFrame, settings: Settings) -> dict[str, str]:
-    """Per month of the calendar, a text that changes with anything that its facts depend on."""
+    """Per month of the calendar, a text that changes with anything that its facts depend on, and with nothing else."""
+    used = repr((settings.sources, sorted(settings.branch_names), settings.mapping("discount_type")))
     inputs = "order_id, record_id, is_known, scope_retail, scope_b2b, team_key"
     months = keyed.groupBy(*cols(month=_ORDER_MONTH)).agg(*cols("count(*)", f"bit_xor(xxhash64({inputs}))"))
-    return {str(month): f"{settings.digest}:{count}:{checksum}" for month, count, checksum in months.collect()}
+    digest = hashlib.sha256(used.encode()).hexdigest()[:16]
+    return {str(month): f"{digest}:{count}:{checksum}" for month, count, checksum in months.collect()}
+
 
+def _is_in_months(months: Collection[int]) -> str:
+    """The test for an order of these months. Unless one is the unknown month, it lets Parquet skip other times."""
+    days, exactly = [date(*divmod(month, 100), 1) for month in months], one_of(_ORDER_MONTH, months)
+    if not days or dimensions.UNKNOWN_DATE in days:
+        return exactly
+    return f"{is_placed_in(Period(min(days), whole_month(max(days)).last))} AND {exactly}"
 
-class _Replaced(NamedTuple):
-    """The fingerprints of all months, the test for an order of a replaced one, and the facts of those."""
 
-    months: dict[str, str]
-    is_stale: str
-    facts: dict[str, DataFrame]
+def _publish(warehouse: Warehouse, marts: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return dict(zip(marts, warehouse.publish_all(**marts)))
 
 
-def _replace_stale_months(lake: Lake, snapshots: Snapshots, full_refresh: bool) -> _Replaced:
+def _replace_stale_months(
+    lake: Lake, snapshots: Snapshots, full_refresh: bool
+) -> tuple[dict[str, str], list[int], dict[str, DataFrame]]:
+    """Returns the fingerprints of all months, the months replaced, and their facts beside the `member_dimensions`."""
     keyed = keyed_orders(lake, valid_memberships(lake))
-    tables = {name: snapshots.tables.table(name, partition_by=["month_key"]) for name in MONTHLY_FACTS}
+    tables = {name: snapshots.tables.table(name, partition_by=["month_key"]) for name in (*MONTHLY_FACTS, _MEMBERS)}
     months = month_fingerprints(keyed, lake.settings)
     earlier = [holder.state.get("months", {}) for holder in (snapshots, *tables.values())]
-    stale = {m for known in earlier for m in {*known, *months} if full_refresh or known.get(m) != months.get(m)}
-    is_stale = one_of(_ORDER_MONTH, map(int, stale))
+    changed = (m for known in earlier for m in {*known, *months} if full_refresh or known.get(m) != months.get(m))
+    stale = sorted(set(map(int, changed)))
 
     def replace_months(name: str, rows: DataFrame) -> DataFrame:
-        table = tables[name].replace_partitions(rows, [f"month_key={month}" for month in stale], months=months)
-        return table.where(one_of("month_key", map(int, stale)))
-
-    monthly = monthly_facts(keyed.where(is_stale), lake.settings)
-    written = together(lake.spark, *(partial(replace_months, *mart) for mart in monthly.items()))
-    return _Replaced(months, is_stale, dict(zip(monthly, written)))
+        return tables[name].replace_partitions(rows, [f"month_key={month}" for month in stale], months=months)
 
+    def replace_members() -> dict[str, DataFrame]:
+        members = replace_months(_MEMBERS, order_members(lake.orders.where(_is_in_months(stale))))
+        return _publish(snapshots.tables, member_dimensions(lake, members))
 
-def _replace_whole_marts(lake: Lake, snapshots: Snapshots, today: date) -> dict[str, DataFrame]:
-    whole = whole_marts(lake, valid_memberships(lake), today)
-    return dict(zip(whole, snapshots.tables.publish_all(**whole)))
+    monthly = monthly_facts(keyed.where(_is_in_months(stale)), lake.settings)
+    marts, *written = together(lake.spark, replace_members, *(partial(replace_months, *m) for m in monthly.items()))
+    return months, stale, marts | {name: rows.where(one_of("month_key", stale)) for name, rows in zip(monthly, written)}
 
 
 def write_star(lake: Lake, snapshots: Snapshots, today: date, full_refresh: bool) -> dict[str, str]:
     """Write and test all marts of the star, and return the fingerprints to publish with them.
 
     A month of the facts is replaced and tested only if its fingerprint differs from the published or the stored one.
-    That catches late and moved orders, but also a customer who changed type and a corrected team sheet. The other
-    marts are written while those months are being found.
+    That catches late and moved orders, but also a customer who changed type and a corrected team sheet. Of the orders
+    of other months, only a few header columns are read.
     """
-    monthly, whole = together(
+    (months, stale, monthly), whole = together(
         lake.spark,
         lambda: _replace_stale_months(lake, snapshots, full_refresh),
-        lambda: _replace_whole_marts(lake, snapshots, today),
+        lambda: _publish(snapshots.tables, whole_marts(lake, valid_memberships(lake), today)),
     )
-    checked_order = f"IF({monthly.is_stale}, order_id, NULL)"
+    checked_order = f"IF({one_of(_ORDER_MONTH, stale)}, order_id, NULL)"
     returns = whole["fact_returns"].select(*cols("* EXCEPT (order_id)", order_id=checked_order))
-    require_sound_keys({**monthly.facts, **whole, "fact_returns": returns}, STAR)
-    return monthly.months
+    require_sound_keys({**monthly, **whole, "fact_returns": returns}, STAR)
+    return months
 
 
 def with_merged_orders(lake: Lake, warehouse: Warehouse, full_refresh: bool) -> Lake:

@@ -1,14 +1,11 @@
 """The reviewed business settings: sources, branches, lists, rules, budget and campaigns.
 
 People write these rows by hand and they do not grow with the business. They are read once per job, after a check
-of their number, and become constants in the plan, so that applying them to a fact table needs no join.
+of their number, and become constants or small tables in the plan.
 """
 
 from __future__ import annotations
 
-import hashlib
-from functools import cached_property
-
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -56,16 +53,17 @@ class Settings:
         rows = (row.asDict() for row in _first_by(self.rows(section), key).values())
         return F.broadcast(small_table(self.spark, rows, SETTING_SECTIONS[section]))
 
-    @cached_property
-    def digest(self) -> str:
-        """Changes whenever any setting does."""
-        return hashlib.sha256(repr(self._rows).encode()).hexdigest()[:16]
-
     def mapping(self, list_name: str) -> dict[str, str | None]:
         """One of the named lists, such as `brand` or `cash_line`."""
         entries = _first_by([row for row in self.rows("mapping") if row.list_name == list_name], "from_text")
         return {text: row.to_text for text, row in entries.items()}
 
+    def mapping_table(self, list_name: str, key: str, value: str) -> DataFrame:
+        """A list as a table, with its two texts under the given names and its order as `rule_no`."""
+        entries = enumerate(self.mapping(list_name).items())
+        rows = ({"rule_no": number, key: text, value: to_text} for number, (text, to_text) in entries)
+        return small_table(self.spark, rows, f"rule_no INT, {key} STRING, {value} STRING")
+
     @property
     def sources(self) -> dict[str, Row]:
         return _first_by(self.rows("order_source"), "source_code")

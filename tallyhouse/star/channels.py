@@ -8,8 +8,9 @@ from tallyhouse.functions.expressions import array_of, case, cols, first_label,
 from tallyhouse.functions.text import NO_TEXT, UNKNOWN, surrogate_key
 from tallyhouse.model.lake import Lake
 from tallyhouse.model.orders import is_sales_format
+from tallyhouse.operators.matching import MOST_INLINE_RULES, pattern_join
 from tallyhouse.operators.nested import computed_once
-from tallyhouse.sources.constants import names_table
+from tallyhouse.sources.constants import names_table, small_table
 from tallyhouse.sources.settings import Settings
 from tallyhouse.sources.tables import Warehouse
 
@@ -50,17 +51,23 @@ def channel_dimension(settings: Settings) -> DataFrame:
     )
 
 
+def _with_source(orders: DataFrame, settings: Settings) -> DataFrame:
+    """Add `channel_source`: the first source whose tag is part of one of the order's, else its own if configured."""
+    tags = {code: source.mapping_tag for code, source in settings.sources.items() if source.mapping_tag is not None}
+    own = case([(one_of("source_code", settings.sources), "source_code")], NO_TEXT)
+    if len(tags) <= MOST_INLINE_RULES:
+        tests = ((f"exists(tags, tag -> contains(tag, {literal(part)}))", literal(code)) for code, part in tags.items())
+        return computed_once(orders, channel_source=case(tests, own))
+    rows = ({"rule_no": number, "pattern": tags[code], "_tagged": code} for number, code in enumerate(tags))
+    rules = small_table(settings.spark, rows, "rule_no INT, pattern STRING, _tagged STRING")
+    tagged = pattern_join(orders, rules, "tags", ["rule_no"], substrings=True)
+    return tagged.select(*cols(*orders.columns, channel_source=f"coalesce(_tagged, {own})"))
+
+
 def with_channel(orders: DataFrame, settings: Settings) -> DataFrame:
-    """Add each order's channel, without a join. Shops that share a marketplace account are told apart by order tags."""
-    tagged = (
-        (f"exists(tags, tag -> contains(tag, {literal(source.mapping_tag)}))", literal(code))
-        for code, source in settings.sources.items()
-        if source.mapping_tag is not None
-    )
-    source = case([*tagged, (one_of("source_code", settings.sources), "source_code")], NO_TEXT)
+    """Add each order's channel. Shops that share a marketplace account are told apart by order tags."""
     branch = f"IF({_is_generic(settings)} AND {one_of('branch_code', settings.branch_names)}, branch_code, NULL)"
-    placed = computed_once(orders, channel_source=source)
-    return placed.select(*cols("*", channel_branch=branch, **_channel_columns(settings)))
+    return _with_source(orders, settings).select(*cols("*", channel_branch=branch, **_channel_columns(settings)))
 
 
 def order_channel_assignment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,12 +8,21 @@ from tallyhouse.functions.arithmetic import list_total
 from tallyhouse.functions.expressions import cols, first_label
 from tallyhouse.functions.text import first_pattern
 from tallyhouse.model.lake import Lake
+from tallyhouse.operators.matching import MOST_INLINE_RULES, pattern_join
 from tallyhouse.sources.settings import Settings
 
 # A discount that no pattern explains was negotiated; these are the rates, in percent, below which it has each type.
 NEGOTIATED_BELOW = {"negotiated_micro": 20, "negotiated_standard": 40}
 
 
+def _with_listed_type(orders: DataFrame, reason: str, settings: Settings) -> DataFrame:
+    patterns = settings.mapping("discount_type")
+    if len(patterns) <= MOST_INLINE_RULES:
+        return orders.select(*cols("*", _listed=first_pattern(reason, patterns)))
+    rules = settings.mapping_table("discount_type", "pattern", "_listed")
+    return pattern_join(orders, rules, reason, ["rule_no"]).drop("rule_no")
+
+
 def with_discount_summary(orders: DataFrame, settings: Settings) -> DataFrame:
     """Add `discount_count`, `discount_amount`, `max_rate` and the `primary_type`, that of the largest discount.
 
@@ -22,16 +31,15 @@ def with_discount_summary(orders: DataFrame, settings: Settings) -> DataFrame:
     is_real = "d -> d.amount > 0 AND NOT (coalesce(d.reason, '') = '' AND d.rate <=> 100)"
     kept = orders.select(*cols("*", _kept=f"coalesce(filter(discounts, {is_real}), array())"))
     largest = "get(_kept, int(array_position(_kept.amount, array_max(_kept.amount))) - 1)"
-    by_reason = first_pattern("lower(_largest.reason)", settings.mapping("discount_type"))
     depths = {name: f"_largest.rate < {rate}" for name, rate in NEGOTIATED_BELOW.items()}
     by_rate = first_label(depths, "negotiated_deep")
-    return kept.select(*cols("*", _largest=largest)).select(
+    return _with_listed_type(kept.select(*cols("*", _largest=largest)), "lower(_largest.reason)", settings).select(
         *cols(
-            "* EXCEPT (_kept, _largest)",
+            "* EXCEPT (_kept, _largest, _listed)",
             discount_count="bigint(size(_kept))",
             discount_amount=list_total("_kept.amount"),
             max_rate="array_max(_kept.rate)",
-            primary_type=f"IF(_largest IS NULL, NULL, coalesce({by_reason}, {by_rate}))",
+            primary_type=f"IF(_largest IS NULL, NULL, coalesce(_listed, {by_rate}))",
         )
     )
 

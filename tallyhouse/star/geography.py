@@ -30,24 +30,26 @@ def geography_key(address: str) -> str:
     return surrogate_key(*place_columns(address).values())
 
 
-def geography_dimension(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row per distinct place, with how often and how recently it was used, and one for an unknown place."""
-    addresses = stack(
-        orders.selectExpr("modified_on", "explode(array(ship_to, bill_to)) AS address"),
-        customers.selectExpr("modified_on", f"{FIRST_ADDRESS} AS address"),
-    )
+def order_addresses(orders: DataFrame) -> DataFrame:
+    """Each shipping and billing `address`, with its order's `modified_on` and its number of `uses`."""
+    return orders.selectExpr("modified_on", "1L AS uses", "explode(array(ship_to, bill_to)) AS address")
+
+
+def geography_dimension(on_orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """One row per place of `order_addresses` and customers, with its uses and the last one, and one for no place."""
+    addresses = stack(on_orders, customers.selectExpr("modified_on", "1L AS uses", f"{FIRST_ADDRESS} AS address"))
     places = (
         addresses.groupBy(*cols(**place_columns("address")))
-        .agg(*cols(uses="count(*)", last_seen_at="max(modified_on)"))
+        .agg(*cols(uses="sum(uses)", last_seen_at="max(modified_on)"))
         .where("province IS NOT NULL")
     )
     nowhere = cols(**dict.fromkeys(PLACE_FIELDS, f"'{UNKNOWN}'"), uses="0L")
-    unknown = orders.sparkSession.range(0, 1, 1, 1).select(*nowhere)
+    unknown = customers.sparkSession.range(0, 1, 1, 1).select(*nowhere)
     return stack(places, unknown).select(*cols("*", geography_key=geography_key(f"struct({', '.join(PLACE_FIELDS)})")))
 
 
 def dim_geography(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the geography dimension from shipping, billing and customer addresses."""
     lake = Lake(spark, data_dir)
-    places = geography_dimension(lake.orders, lake.customers)
+    places = geography_dimension(order_addresses(lake.orders), lake.customers)
     return Warehouse(spark, out_dir).publish("dim_geography", places).drop("geography_key")

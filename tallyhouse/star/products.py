@@ -53,9 +53,9 @@ def with_aliases(products: DataFrame, invoice_lines: DataFrame, settings: Settin
     )
 
 
-def known_products(catalogue: DataFrame, orders: DataFrame, settings: Settings) -> DataFrame:
-    """One row per sku of the catalogue, or of an order if the product has been deleted since."""
-    ordered = orders.selectExpr("explode(line_items.sku) AS sku").dropna().distinct()
+def known_products(catalogue: DataFrame, lines: DataFrame, settings: Settings) -> DataFrame:
+    """One row per sku of the catalogue, or of an order line if the product has been deleted since."""
+    ordered = lines.select("sku").dropna().distinct()
     listed_brand = mapped("lower(brand)", settings.mapping("brand"))
     return catalogue.join(ordered, "sku", "full").select(
         *cols("sku", "product_id IS NOT NULL AS in_catalogue", "product_name", "category"),
@@ -67,7 +67,7 @@ def known_products(catalogue: DataFrame, orders: DataFrame, settings: Settings)
 def dim_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the product dimension and the table of sku aliases."""
     lake, warehouse = Lake(spark, data_dir, line_items=["sku"], variants=PACK_FIELDS), Warehouse(spark, out_dir)
-    products = known_products(lake.catalogue, lake.orders, lake.settings)
+    products = known_products(lake.catalogue, lake.orders.selectExpr("inline(line_items)"), lake.settings)
     products = with_aliases(products, lake.invoice_lines, lake.settings).drop("pack_root_sku", "pack_quantity")
     dimension = warehouse.publish("dim_products", products)
     warehouse.publish("dim_sku_aliases", dimension.where("alias_source <> 'none'").select("sku", *ALIAS_COLUMNS))

@@ -18,7 +18,7 @@ from tallyhouse.star import dimensions
 
 from .compare import assert_same_rows, run_plain_sql
 from .messy import MessyFeeds
-from .shop import at, customer, line, order, sheet, stopped_before_commit, tuples
+from .shop import at, campaign, customer, line, order, sheet, stopped_before_commit, tuples
 
 
 def test_nightly_builds_are_incremental_tested_and_published_whole(shop, monkeypatch, caplog):
@@ -73,6 +73,32 @@ def test_only_changed_months_are_replaced_and_facts_know_their_channel_and_team(
     ]
 
 
+def test_one_changed_order_makes_no_dimension_read_the_orders(shop, monkeypatch):
+    def placed(order_id: int, day: str, name: str) -> dict:
+        names = {"seller_email": name, "coupon_code": "SALE", "ship_to": {"province": name}, "line_items": [line(name)]}
+        return order(order_id, day, **names)
+
+    shop.deliver("order_versions", placed(1, "2026-01-05", "a"), placed(2, "2026-02-05", "b"))
+    shop.run(nightly_warehouse_build)
+    shop.deliver("order_versions", placed(2, "2026-02-06", "c"))
+    shop.deliver("config_rows", campaign("unrelated", {}))
+    read_by, write = {}, DataFrameWriter.parquet
+
+    def record_and_write(writer, path, **options):
+        read_by[path.split("/")[-2]] = "".join(writer._df.inputFiles())
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    shop.run(nightly_warehouse_build)
+    assert {mart[:4] for mart in STAR if "/source_orders/" in read_by[mart]} == {"fact"}
+    star = Snapshots(shop.warehouse, "star")
+    assert len(set(star.read("fact_orders").inputFiles()) & set(star.read("fact_orders", 1).inputFiles())) == 1
+    assert tuples(star.read("dim_products"), "sku") == [("a",), ("c",), (None,)]
+    assert tuples(star.read("dim_staff"), "staff_email") == [("Unknown",), ("a",), ("c",)]
+    assert tuples(star.read("dim_geography"), "province", "uses") == [("Unknown", 0), ("a", 1), ("c", 1)]
+    assert tuples(star.read("dim_promotions").dropna(), "day(first_used)", "day(last_used)") == [(5, 6)]
+
+
 def test_every_mart_of_the_night_holds_the_rows_of_its_job(shop):
     MessyFeeds(seed=8).fill(shop)
     shop.run(nightly_marts_build)
