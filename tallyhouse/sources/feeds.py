@@ -15,6 +15,13 @@ from .seeds import config_rows_from_seeds
 from .settings import Settings
 
 
+def file_stream(spark: SparkSession, path: str, columns: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files that appear at a path; `files_per_batch` bounds the size of a micro-batch."""
+    # Spark would skip files that are a week older than the newest it has seen, but late data counts here.
+    reader = spark.readStream.schema(columns).option("maxFileAge", "36500d")
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
+
+
 class Feeds:
     """Each feed is `<root>/<name>.parquet`: one Parquet file, or a folder to which files are added."""
 
@@ -35,24 +42,29 @@ class Feeds:
     def has(self, name: str) -> bool:
         return self._folder.exists(f"{name}.parquet")
 
+    def path(self, name: str) -> str:
+        return f"{self._folder.path}/{name}.parquet"
+
     def read(self, name: str, **list_fields: Collection[str]) -> DataFrame:
         """Everything that a feed has delivered. A keyword names a list of structs and the only fields to read of it."""
         schema = StructType.fromDDL(FEEDS[name])
         for column in list_fields.keys() & set(schema.names):
             wanted = [field for field in schema[column].dataType.elementType if field.name in list_fields[column]]
             schema[column].dataType = ArrayType(StructType(wanted))
-        if name not in REQUIRED_FEEDS and not self.has(name):
-            return empty_table(self.spark, schema.toDDL())
-        return self.spark.read.schema(schema).parquet(f"{self._folder.path}/{name}.parquet")
+        if name in REQUIRED_FEEDS:
+            return self.spark.read.schema(schema).parquet(self.path(name))
+        return self.read_optional(name, schema.toDDL())
+
+    def read_optional(self, name: str, columns: str) -> DataFrame:
+        """A table that a shop may not have, in which case it is empty."""
+        if not self.has(name):
+            return empty_table(self.spark, columns)
+        return self.spark.read.schema(columns).parquet(self.path(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A feed as a file stream; `files_per_batch` bounds the size of a micro-batch."""
-        reader = self.spark.readStream.schema(FEEDS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        """A feed as a `file_stream`."""
         entry = f"{name}.parquet"
         # A file stream takes a folder or a glob, so a single file or a feed that has yet to appear needs a glob.
         if not self.has(name) or self._folder.is_file(entry):
             entry = f"{{{entry}}}"
-        # Spark would skip files that are a week older than the newest it has seen, but late data counts here.
-        return reader.option("maxFileAge", "36500d").parquet(f"{self._folder.path}/{entry}")
+        return file_stream(self.spark, f"{self._folder.path}/{entry}", FEEDS[name], files_per_batch)

@@ -1,5 +1,6 @@
 """Jobs that consume a feed as a stream and keep tables up to date.
 
-None of them sets a watermark, because a version counts however late it comes. Their state is the output table
-itself, and merging a batch into it twice changes nothing, which makes restarts and redeliveries harmless.
+A version of an order or a stock move counts however late it comes, so by default those streams set no watermark. Their
+state is the output table itself. The touchpoint and scan streams keep state in Spark (see `state`). In all of them,
+writing a batch twice changes nothing, which makes restarts and redeliveries harmless.
 """

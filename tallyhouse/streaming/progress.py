@@ -2,32 +2,57 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.expressions import all_of, literal
 from tallyhouse.periods import month_start, start_of
+from tallyhouse.sources.constants import empty_table
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.files import Folder
 
+logger = logging.getLogger(__name__)
 
-def consume(
-    feeds: Feeds,
-    feed: str,
-    handle: Callable[[DataFrame, int], object],
-    progress: str,
-    files_per_batch: int | None = None,
-    every: str | None = None,
-) -> None:
-    """Hand each micro-batch of a feed to `handle`, recording it in `progress` only once `handle` has returned.
+REPORT_EVERY_SECONDS = 10
+
+BatchHandler = Callable[[DataFrame, int], object]
+
+
+class StreamReport(NamedTuple):
+    """The rows that a run dropped behind a watermark, and those left in its state."""
+
+    late_rows: int
+    state_rows: int
+
+
+def _follow(query: StreamingQuery, progress: str) -> StreamReport:
+    """Wait for a stream to end, and meanwhile warn of every batch that drops rows."""
+    report, reported, has_ended = StreamReport(0, 0), -1, False
+    while not has_ended:
+        has_ended = query.awaitTermination(REPORT_EVERY_SECONDS)
+        for batch in query.recentProgress:
+            if batch.batchId > reported and "addBatch" in batch.durationMs:
+                if late_rows := sum(step.numRowsDroppedByWatermark for step in batch.stateOperators):
+                    logger.warning("%d rows came behind the watermark of %s and were dropped", late_rows, progress)
+                state_rows = sum(step.numRowsTotal for step in batch.stateOperators)
+                report, reported = StreamReport(report.late_rows + late_rows, state_rows), batch.batchId
+    return report
+
+
+def run_stream(
+    stream: DataFrame, handle: BatchHandler, progress: str, every: str | None = None, mode: str = "append"
+) -> StreamReport:
+    """Hand each micro-batch to `handle`, recording it and any state in `progress` only once `handle` has returned.
 
     A batch that fails comes again, with the same rows. Without `every`, the stream stops when it has caught up. With
-    an interval such as "3 minutes" it keeps running. A feed that has never had a file is handled as one empty batch,
-    so that the job's tables exist.
+    an interval such as "3 minutes" it keeps running.
     """
     failures = []
 
@@ -39,13 +64,31 @@ def consume(
             raise
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = feeds.stream(feed, files_per_batch).writeStream.foreachBatch(attempt).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(attempt).trigger(**trigger)
     try:
-        writer.option("checkpointLocation", progress).start().awaitTermination()
+        return _follow(writer.start(outputMode=mode, checkpointLocation=progress), progress)
     except StreamingQueryException as wrapped:
         raise failures[0] if failures else wrapped from None
+
+
+def consume(
+    feeds: Feeds,
+    feed: str,
+    handle: BatchHandler,
+    progress: str,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+    updates: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """`run_stream` over a feed, or in update mode over what the stateful function `updates` makes of it.
+
+    A feed that has never had a file is handled as one empty batch, so that the job's tables exist.
+    """
+    arriving = feeds.stream(feed, files_per_batch)
+    stream, mode = (updates(arriving), "update") if updates else (arriving, "append")
+    run_stream(stream, handle, progress, every, mode)
     if not Folder(feeds.spark, progress).matching("commits/[0-9]*", last=1):
-        handle(feeds.read(feed).limit(0), 0)
+        handle(empty_table(feeds.spark, stream.schema.toDDL()), 0)
 
 
 def catch_up_cutoffs(today: date) -> list[datetime]:

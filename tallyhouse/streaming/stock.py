@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import local_date, month_of
@@ -10,6 +12,9 @@ from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.tables import Warehouse
 
 from .progress import consume
+from .state import stateful_session, without_repeats
+
+QUANTITY_DELTA = "coalesce(import_quantity, 0) - coalesce(export_quantity, 0)"
 
 
 def signed_movements(stock_moves: DataFrame) -> DataFrame:
@@ -18,7 +23,7 @@ def signed_movements(stock_moves: DataFrame) -> DataFrame:
         *cols(
             "move_hash", "loaded_at", "trans_type", "sku", "branch_code", "document_code", "cost_amount",
             direction=first_label({"IN": "import_quantity > 0", "OUT": "export_quantity > 0"}, "ZERO"),
-            quantity_delta="coalesce(import_quantity, 0) - coalesce(export_quantity, 0)",
+            quantity_delta=QUANTITY_DELTA,
             issued_date=local_date("issued_at"),
             issued_month=month_of("issued_date"),
         )
@@ -30,20 +35,29 @@ def stock_movement_load(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    repeat_hours: float | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Merge the pulls into one row per transaction, stored by issue month, and return those that moved stock.
 
     Transactions without a change in quantity are stored too, or an older pull that arrives late could revive them.
+
+    With `repeat_hours`, a transaction that is pulled again unchanged within that time never reaches the table, so
+    overlapping pulls rewrite no file. The price is that a pull which lands more than that late is dropped, with a
+    warning, and that a change which is taken back within that time stays.
     """
-    feeds, warehouse = Feeds(spark, data_dir), Warehouse(spark, out_dir)
+    feeds, warehouse = Feeds(stateful_session(spark) if repeat_hours else spark, data_dir), Warehouse(spark, out_dir)
     movements = warehouse.table("stock_movements", keys=["move_hash"], partition_by=["issued_month"])
 
     def merge_batch(pulls: DataFrame, _batch_id: int) -> None:
         movements.merge_first(signed_movements(pulls), ["loaded_at DESC"])
 
-    consume(feeds, "stock_moves", merge_batch, warehouse.progress_folder("stock_movements"), files_per_batch, every)
+    def new_pulls(pulls: DataFrame) -> DataFrame:
+        return without_repeats(pulls, pulls.drop("loaded_at").columns, "loaded_at", timedelta(hours=repeat_hours))
+
+    progress = warehouse.progress_folder("new_stock_pulls" if repeat_hours else "stock_movements")
+    consume(feeds, "stock_moves", merge_batch, progress, files_per_batch, every, new_pulls if repeat_hours else None)
     moved = movements.read().where("quantity_delta <> 0")
     return moved.select(
         "move_hash", "issued_date", "sku", "branch_code", "document_code", "direction", "quantity_delta", "cost_amount"

@@ -13,20 +13,22 @@ from tallyhouse.operators.joins import stack
 from tallyhouse.operators.picking import first_per_key
 from tallyhouse.session import together
 from tallyhouse.sources.feeds import Feeds
+from tallyhouse.sources.scratch import staged
 from tallyhouse.sources.tables import Warehouse
 
 from .progress import consume
+from .state import latest_changes, stateful_session
 
 TOUCHPOINT_KEY = ("token", "phone")
 LATEST_TOUCHPOINT = ("occurred_at DESC", "record_id DESC")
 
 
-def touchpoint_events(entity_log: DataFrame, kind: str) -> DataFrame:
+def touchpoint_events(entity_log: DataFrame, *kinds: str) -> DataFrame:
     """Every 'scan' or 'optin' event. The phone stays as typed, and an unreadable time falls back to the log's."""
     fields = ("occurred_at", "campaign", "buyer_code", "is_gift", "phone", "chat_uid")
-    return entity_versions(entity_log, [kind], fields).select(
+    return entity_versions(entity_log, kinds, fields).select(
         *cols(
-            "entity_type", "record_id", "campaign", "buyer_code", "chat_uid",
+            "entity_type", "record_id", "loaded_at", "campaign", "buyer_code", "chat_uid",
             token="entity_id",
             phone="IF(entity_type = 'optin', coalesce(phone, ''), '')",
             occurred_at=f"coalesce({read_instant('occurred_at')}, event_at)",
@@ -40,6 +42,12 @@ def latest_optins(entity_log: DataFrame) -> DataFrame:
     return first_per_key(touchpoint_events(entity_log, "optin"), TOUCHPOINT_KEY, LATEST_TOUCHPOINT)
 
 
+def changed_touchpoints(entity_log: DataFrame) -> DataFrame:
+    """Of a stream, the events that have just become the latest of their kind, token and phone."""
+    events = touchpoint_events(entity_log, "scan", "optin")
+    return latest_changes(events, ["entity_type", *TOUCHPOINT_KEY], ["occurred_at", "record_id"])
+
+
 def touchpoint_latest_stream(
     spark: SparkSession,
     data_dir: str,
@@ -48,16 +56,19 @@ def touchpoint_latest_stream(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep the latest scan per token and the latest opt-in per token and phone; a late older event changes nothing."""
-    feeds, warehouse = Feeds(spark, data_dir), Warehouse(spark, out_dir)
-    tables = {kind: warehouse.table(f"latest_{kind}s", keys=TOUCHPOINT_KEY) for kind in ("scan", "optin")}
+    """Keep the latest scan per token and the latest opt-in per token and phone.
 
-    def merge(kind: str, batch: DataFrame) -> None:
-        tables[kind].merge_first(touchpoint_events(batch, kind), LATEST_TOUCHPOINT)
+    The stream's state holds the latest event of each key, so a late older event or a repeat never reaches the tables.
+    """
+    feeds, warehouse = Feeds(stateful_session(spark), data_dir), Warehouse(spark, out_dir)
+    tables = {kind: warehouse.table(f"latest_{kind}s", keys=TOUCHPOINT_KEY) for kind in ("scan", "optin")}
 
-    def merge_batch(batch: DataFrame, _batch_id: int) -> None:
-        together(spark, *(partial(merge, kind, batch) for kind in tables))
+    def store_changes(batch: DataFrame, _batch_id: int) -> None:
+        with staged(batch) as changes:
+            of_kind = (changes.where(f"entity_type = '{kind}'") for kind in tables)
+            together(spark, *(partial(table.upsert, rows) for table, rows in zip(tables.values(), of_kind)))
 
-    consume(feeds, "entity_log", merge_batch, warehouse.progress_folder("touchpoints"), files_per_batch, every)
+    progress = warehouse.progress_folder("latest_touchpoints")
+    consume(feeds, "entity_log", store_changes, progress, files_per_batch, every, changed_touchpoints)
     latest = stack(*(table.read() for table in tables.values()))
     return latest.select("entity_type", "token", "phone", "occurred_at", "campaign", "buyer_code")
