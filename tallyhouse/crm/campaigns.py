@@ -18,7 +18,7 @@ from tallyhouse.operators.picking import first_per_key, union_by_precedence
 from tallyhouse.periods import DEFAULT_TODAY
 from tallyhouse.sources.constants import names_table, small_table
 from tallyhouse.sources.scratch import stage
-from tallyhouse.sources.settings import validity
+from tallyhouse.sources.settings import Settings, validity
 from tallyhouse.sources.tables import Warehouse
 
 from .survivors import Survivors
@@ -31,10 +31,15 @@ def _precedence(campaign: Row) -> tuple:
     return campaign.priority is None, campaign.priority, campaign.campaign
 
 
-def matching_campaigns(profile: DataFrame, campaigns: Iterable[Row]) -> DataFrame:
+def live_campaigns(settings: Settings, today: date) -> list[Row]:
+    """The campaigns that are switched on and run today."""
+    return [row for row in settings.campaigns.values() if row.is_active and validity(row).contains(today)]
+
+
+def matching_campaigns(profile: DataFrame, campaigns: Iterable[Row], *carried: str) -> DataFrame:
     """One row per customer with `matches`, the campaigns whose targeting they meet, strongest first."""
     tests = {campaign.campaign: meets(campaign.targeting) for campaign in sorted(campaigns, key=_precedence)}
-    return profile.select(*cols("customer_id", matches=all_labels(tests)))
+    return profile.select(*cols("customer_id", *carried, matches=all_labels(tests)))
 
 
 def _campaign_names(spark: SparkSession, campaigns: Iterable[Row]) -> DataFrame:
@@ -46,7 +51,7 @@ def campaign_matching(
 ) -> DataFrame:
     """Find the live campaigns that each customer qualifies for and the one they would see; write audience sizes."""
     lake, warehouse = Lake(spark, data_dir), Warehouse(spark, out_dir)
-    live = [c for c in lake.settings.campaigns.values() if c.is_active and validity(c).contains(today)]
+    live = live_campaigns(lake.settings, today)
     matched = matching_campaigns(customer_profile(lake.customers, lake.orders, today), live)
     matched = warehouse.publish("campaign_matches", matched.selectExpr("*", "get(matches, 0) AS winner"))
     members = stack(_campaign_names(spark, live), matched.selectExpr("winner", "explode(matches) AS campaign"))
@@ -107,26 +112,27 @@ def segment_campaign_conversions(
 ) -> DataFrame:
     """Refresh each active campaign's segment, target its members unless they object, and credit their first orders.
 
-    Targets are only ever added, and a conversion, once stored, is never replaced.
+    Targets are only ever added, and a conversion, once stored, is never replaced. Both are counted per survivor. A
+    conversion is stored under the customer who ordered, so undoing a merge gives it back to them.
     """
     lake, warehouse = Lake(spark, data_dir).with_orders_at_hand(), Warehouse(spark, out_dir)
     active, members = _active_campaigns(lake), refresh_segments(lake, warehouse, today)
 
-    lake = Survivors(warehouse).merged(lake)
-    objectors = first_per_key(lake.crm("consent"), ["customer_id"], NEWEST_CRM_VERSION).where("status = 'denied'")
-    consenting = members.join(objectors, "customer_id", "left_anti").select(*MEMBER_KEY)
-    targets = warehouse.table("campaign_targets", MEMBER_KEY).insert_new(consenting)
+    survivors = Survivors(warehouse)
+    consents = first_per_key(survivors.resolve(lake.crm("consent")), ["customer_id"], NEWEST_CRM_VERSION)
+    consenting = members.join(consents.where("status = 'denied'"), "customer_id", "left_anti").select(*MEMBER_KEY)
+    targets = survivors.resolve(warehouse.table("campaign_targets", MEMBER_KEY).insert_new(consenting)).distinct()
 
     # Only a customer's first purchase of a day can convert, which bounds what a target is joined to by the calendar.
     starts = {campaign.campaign: campaign.valid_from or today for campaign in active}
     purchases = lake.orders.where(f"is_purchase AND order_date >= {literal(min(starts.values(), default=today))}")
+    purchases = survivors.resolve(purchases.selectExpr("*", "customer_id AS buyer_id"))
     daily = first_per_key(purchases, ["customer_id", "order_date"], ORDER_SEQUENCE)
     has_started = f"order_date >= {mapped('campaign', starts, 'DATE')}"
     since_start = lookup(targets, daily, "customer_id", "inner").where(has_started)
     converting = first_per_key(since_start, MEMBER_KEY, ORDER_SEQUENCE)
-    conversions = warehouse.table("campaign_conversions", MEMBER_KEY).insert_new(
-        converting.select(*MEMBER_KEY, "order_id", "order_date", "net")
-    )
+    converting = converting.selectExpr("campaign", "buyer_id AS customer_id", *ORDER_SEQUENCE, "order_date", "net")
+    conversions = survivors.add_once(warehouse.table("campaign_conversions", MEMBER_KEY), converting, ORDER_SEQUENCE)
 
     funnel = stack(
         _campaign_names(spark, active).selectExpr("campaign", "true AS is_active"),

@@ -5,8 +5,6 @@ Marketplaces mask their buyers' phones, so an opt-in is often the only way to re
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.finance.orders import CHANNEL_PROFIT, cogs_by_code, costed_alone, fees_by_code
@@ -15,11 +13,11 @@ from tallyhouse.functions.expressions import cols, first_label, mapped, one_of
 from tallyhouse.functions.text import normal_phone, trimmed
 from tallyhouse.model.lake import Lake
 from tallyhouse.model.orders import ORDER_SEQUENCE
-from tallyhouse.operators.joins import having, lookup, stack, without
+from tallyhouse.operators.joins import having, lookup, stack
 from tallyhouse.operators.picking import first_per_key
 from tallyhouse.session import together
 from tallyhouse.sources.scratch import stage
-from tallyhouse.sources.tables import Table, Warehouse
+from tallyhouse.sources.tables import Warehouse
 from tallyhouse.streaming.touchpoints import latest_optins
 
 from .identities import customer_claims, identity_table, settle_identities
@@ -114,12 +112,6 @@ def optin_identity_resolution(spark: SparkSession, data_dir: str, out_dir: str |
     return links.select("token", "phone", "outcome", "resolved_id")
 
 
-def _add_once(table: Table, rows: DataFrame, order: Sequence[str], survivors: Survivors) -> DataFrame:
-    """Store the rows that no member of their party has yet, and return the first one of each party and code."""
-    stored = table.insert_new(without(rows, survivors.resolve(table.read(like=rows)), VOUCHER_KEY))
-    return first_per_key(survivors.resolve(stored), VOUCHER_KEY, order)
-
-
 def issue_and_redeem(links: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Store the vouchers that the links earn and the orders that redeem them, and return both side by side."""
     codes = {name: row.voucher_code for name, row in lake.settings.campaigns.items() if row.voucher_code is not None}
@@ -127,14 +119,14 @@ def issue_and_redeem(links: DataFrame, lake: Lake, warehouse: Warehouse) -> Data
     earned = links.select(*cols("*", voucher_code=mapped("campaign", codes), customer_id="resolved_id"))
     earned = first_per_key(earned.dropna(subset=list(VOUCHER_KEY)), VOUCHER_KEY, OPTIN_ORDER)
     earned = earned.selectExpr(*VOUCHER_KEY, "campaign", "token", "occurred_at AS issued_at")
-    vouchers = _add_once(warehouse.table("vouchers", VOUCHER_KEY), earned, ["issued_at", "token"], survivors)
+    vouchers = survivors.add_once(warehouse.table("vouchers", VOUCHER_KEY), earned, ["issued_at", "token"])
 
     uses = survivors.resolve(lake.orders.where(f"created_on IS NOT NULL AND {one_of('coupon_code', codes.values())}"))
     first_uses = first_per_key(uses.withColumnRenamed("coupon_code", "voucher_code"), VOUCHER_KEY, ORDER_SEQUENCE)
     redeeming = first_uses.join(vouchers, list(VOUCHER_KEY), "left_semi")
     redeeming = redeeming.selectExpr(*VOUCHER_KEY, "order_id", "created_on AS redeemed_at", "net AS net_revenue")
     table = warehouse.table("voucher_redemptions", VOUCHER_KEY)
-    return vouchers.join(_add_once(table, redeeming, ["redeemed_at", "order_id"], survivors), list(VOUCHER_KEY), "left")
+    return vouchers.join(survivors.add_once(table, redeeming, ["redeemed_at", "order_id"]), list(VOUCHER_KEY), "left")
 
 
 def voucher_attribution(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.model.lake import Lake
 from tallyhouse.operators.joins import lookup, without
+from tallyhouse.operators.picking import first_per_key
 from tallyhouse.sources.constants import empty_table
-from tallyhouse.sources.tables import Warehouse
+from tallyhouse.sources.tables import Table, Warehouse
 
 
 class Survivors:
@@ -27,6 +30,12 @@ class Survivors:
         """The rows whose customer has not been absorbed."""
         return without(rows, self._absorbed, "customer_id")
 
+    def add_once(self, table: Table, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Store the rows whose key no member of their party has yet, and return the first of each survivor's key."""
+        by_party = self.resolve(rows.selectExpr(*table.keys, "struct(*) AS given"))
+        stored = table.insert_new(without(by_party, self.resolve(table.read(like=rows)), table.keys).select("given.*"))
+        return first_per_key(self.resolve(stored), table.keys, order)
+
     def merged(self, lake: Lake) -> Lake:
         """The lake with only the surviving customers, who own the orders and CRM items of those they absorbed."""
         lake = lake.with_feeds(crm_records=self.resolve(lake.raw("crm_records")))

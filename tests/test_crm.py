@@ -11,19 +11,21 @@ from unicodedata import normalize
 import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse.crm.briefs import outreach_briefs
 from tallyhouse.crm.campaigns import campaign_audience_overlap, campaign_matching, segment_campaign_conversions
 from tallyhouse.crm.episodes import action_episode_tracking
 from tallyhouse.crm.exports import audience_delta_push, crm_writeback_export
 from tallyhouse.crm.identities import party_identity_build
 from tallyhouse.crm.merges import applied_requests, party_merge_apply
 from tallyhouse.crm.optins import optin_identity_resolution, voucher_attribution
+from tallyhouse.crm.quotas import campaign_quota_assignment
 from tallyhouse.crm.search import customer_search_tokens, customer_term_lookup
 from tallyhouse.crm.tags import customer_tag_sync
 from tallyhouse.crm.targeting import meets
 from tallyhouse.plans.crm_refresh import crm_survivor_refresh
 from tallyhouse.sources.constants import names_table, small_table
 
-from .shop import at, campaign, customer, entity, listed, order, stopped_before_commit, tuples
+from .shop import at, campaign, customer, entity, line, listed, order, sale_move, stopped_before_commit, tuples
 
 
 def test_an_identity_keeps_its_owner_and_a_party_its_filled_fields(shop):
@@ -270,3 +272,63 @@ def test_a_note_that_turns_private_at_the_same_instant_leaves_the_lake(shop):
     shop.deliver("crm_records", note | {"status": "private"}, note | {"kind": "task"})
     assert tuples(shop.run(crm_writeback_export), "kind") == [("task",)]
     assert shop.stored("crm_note") == []
+
+
+def test_an_order_converts_once_after_a_merge_and_after_undoing_it(shop):
+    def funnel() -> list[tuple]:
+        return tuples(shop.run(segment_campaign_conversions), "members", "targets", "converted", "revenue")
+
+    shop.deliver("config_rows", campaign("hello", {}, valid_from=date(2026, 1, 1)))
+    shop.deliver("customer_versions", customer(1), customer(2))
+    shop.deliver("order_versions", order(1, customer_id=2))
+    assert funnel() == [(2, 2, 1, 100)]
+    shop.deliver("crm_records", {"kind": "merge", "item_id": 77, "customer_id": 2, "into_customer_id": 1})
+    shop.run(party_merge_apply)
+    assert funnel() == [(1, 1, 1, 100)]
+    shop.run(party_merge_apply, undo=[77])
+    assert funnel() == [(2, 2, 1, 100)]
+
+
+def test_quotas_overflow_to_the_next_campaign(shop):
+    buyers = {"order_count": {"gte": 1}}
+    gold, silver = (campaign(name, buyers, priority=1, voucher_code="V") for name in ("gold", "silver"))
+    shop.deliver("config_rows", silver, gold, campaign("rest", {"lifetime_value": {"gt": 100}}))
+    shop.deliver("customer_versions", *map(customer, range(1, 6)), customer(6, created_on=at("2020-01-01")))
+    shop.deliver("order_versions", *(order(n, customer_id=n, total=100 + (n == 4)) for n in (1, 2, 3, 4, 6)))
+    shop.deliver("entity_log", *[entity("scan", "t", campaign="gold")] * 2, entity("scan", "u", campaign="Gold"))
+    for _ in range(2):
+        assert tuples(shop.run(campaign_quota_assignment, customers_per_voucher=3)) == [
+            (1, "silver", 2, 1, "assigned"),
+            (2, "silver", 2, 2, "assigned"),
+            (3, None, None, None, "exhausted"),
+            (4, "rest", 3, 1, "assigned"),
+            (5, None, None, None, "no_match"),
+            (6, "gold", 1, 2, "assigned"),
+        ]
+    assert shop.stored("campaign_use") == [("gold", 2, 1, 2), ("rest", None, 0, 1), ("silver", 2, 0, 2)]
+
+    quotas = shop.spark.sql("SELECT * FROM VALUES ('gold', 0L), ('silver', 1L), ('gone', 1L) AS t(campaign, quota)")
+    quotas.write.parquet(str(shop.data_dir / "campaign_quotas.parquet"))
+    shop.run(campaign_quota_assignment, quotas=["silver="])
+    assert shop.stored("campaign_use") == [("gold", 0, 1, 1), ("rest", None, 0, 0), ("silver", None, 0, 5)]
+    with pytest.raises(ValueError, match="live campaign"):
+        shop.run(campaign_quota_assignment, quotas=["glod=3"])
+
+
+def test_briefs_go_to_profitable_repeat_buyers_and_hold_their_latest_notes(shop):
+    def item(kind: str, item_id: int, written: str, **fields) -> dict:
+        return {"kind": kind, "item_id": item_id, "customer_id": 1, "created_at": at(written), "body": " hi ", **fields}
+
+    shop.deliver("customer_versions", *(customer(n, phone="09**" if n == 2 else "0901234") for n in (1, 2, 3, 4)))
+    for buyer, cost in ((1, 40.0), (2, 40.0), (3, 140.0), (4, None)):
+        days = enumerate(("2026-05-01", "2026-05-11"), 10 * buyer)
+        shop.deliver("order_versions", *(order(n, day, customer_id=buyer, line_items=[line("A")]) for n, day in days))
+        shop.deliver("stock_moves", *([sale_move(f"SO{10 * buyer}", "A", cost)] if cost else []))
+    same_day = item("activity", 1, "2026-06-02 18:00"), item("note", 2, "2026-06-02 00:00")
+    hidden = item("note", 3, "2026-06-03", status="deleted"), item("activity", 4, "2026-06-03", body=None)
+    shop.deliver("crm_records", *same_day, *hidden, *(item("note", n, "2026-06-01 23:59") for n in range(5, 9)))
+    briefs = shop.run(outreach_briefs, recent_days=37, mask_phones=True)
+    summary = tuples(briefs, "* EXCEPT (recent_notes)", "recent_notes.item_id", "recent_notes[0].body")
+    assert summary == [(1, "BRONZE", "OVERDUE", 37, "A", 0.6, [2, 1, 8, 7, 6], "hi")]
+    assert shop.stored("outreach_briefs", "phone", "pay_habit", "to_median") == [("****234", "PREPAID", 1.0)]
+    assert shop.run(outreach_briefs, supply_only=True).count() == 0
