@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql.types import ArrayType, AtomicType, DataType, IntegralType, NullType, NumericType, StructType
+
+from tallyhouse.functions.arithmetic import list_total, total
+from tallyhouse.functions.expressions import array_of, cols, record
 
 from .assertions import DataCheckError
 
+# How a column has drifted; the first that applies counts.
+DRIFT = {
+    "missing": "actual_position IS NULL",
+    "extra": "expected_position IS NULL",
+    "retyped": "lost_values > 0",
+    "moved": "actual_position <> expected_position",
+}
+
 
 def column_differences(df: DataFrame, declared: str) -> dict[str, list[str]]:
     """The columns that are missing, extra, moved or retyped against a declaration; empty if there are none."""
@@ -29,10 +39,41 @@ def require_columns(df: DataFrame, declared: str, table: str) -> None:
         raise DataCheckError(f"{table} differs from its declared columns: {differences}")
 
 
-def conform_columns(df: DataFrame, declared: str) -> tuple[DataFrame, DataFrame]:
-    """Force a table into its declared columns. Also returns one row that counts, per column, the values lost."""
-    fields = StructType.fromDDL(declared).fields
-    given = {field.name: F.col(field.name) if field.name in df.columns else F.lit(None) for field in fields}
-    typed = {field.name: given[field.name].try_cast(field.dataType) for field in fields}
-    lost = (F.count_if(given[name].isNotNull() & value.isNull()).alias(name) for name, value in typed.items())
-    return df.select(*(value.alias(name) for name, value in typed.items())), df.agg(*lost)
+def _conformed_fields(within: str, found: StructType, declared: StructType) -> dict[str, tuple[str, str]]:
+    given = {field.name: (f"{within}`{field.name}`", field.dataType) for field in found}
+    return {field.name: _conformed(*given.get(field.name, ("NULL", NullType())), field.dataType) for field in declared}
+
+
+def _conformed(value: str, found: DataType, declared: DataType) -> tuple[str, str]:
+    """A value in its declared type, and how many values in it are lost that way. Fields go by name, not position."""
+    wanted = declared.simpleString()
+    match found, declared:
+        case _ if found.simpleString() == wanted:
+            return value, "0"
+        case StructType(), StructType():
+            typed, lost = zip(*_conformed_fields(f"{value}.", found, declared).values())
+            return f"IF({value} IS NULL, NULL, {record(**dict(zip(declared.names, typed)))})", " + ".join(lost)
+        case ArrayType(), ArrayType():
+            of_element = _conformed("element", found.elementType, declared.elementType)
+            typed, lost = (f"transform({value}, element -> {part})" for part in of_element)
+            return typed, list_total(lost, "INT")
+        case NumericType(), IntegralType():
+            typed = f"IF(try_cast({value} AS {wanted}) = {value}, try_cast({value} AS {wanted}), NULL)"
+        case AtomicType(), AtomicType():
+            typed = f"try_cast(string({value}) AS {wanted})"
+        case _:
+            typed = f"CAST(NULL AS {wanted})"
+    return typed, f"int({value} IS NOT NULL AND {typed} IS NULL)"
+
+
+def conform_columns(df: DataFrame, declared: str, counts: Observation | None = None) -> DataFrame:
+    """Force a table into its declared columns. What is missing or does not fit its type is null, and all rows stay.
+
+    The action that reads the result also fills `counts` with two lists: the `filled` values of each given column, and
+    the `lost` ones of each declared column.
+    """
+    columns = _conformed_fields("", df.schema, StructType.fromDDL(declared))
+    if counts:
+        filled, lost = (f"count(`{name}`)" for name in df.columns), (total(lost) for _, lost in columns.values())
+        df = df.observe(counts, *cols(filled=array_of(filled, "BIGINT"), lost=array_of(lost, "BIGINT")))
+    return df.select(*cols(**{name: typed for name, (typed, _) in columns.items()}))

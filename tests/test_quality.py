@@ -3,6 +3,7 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.sql import Observation
 
 from tallyhouse.operators.joins import stack
 from tallyhouse.quality.assertions import DataCheckError, interval_problems
@@ -11,6 +12,7 @@ from tallyhouse.quality.constraints import order_constraint_violations
 from tallyhouse.quality.coverage import feed_capability_report
 from tallyhouse.quality.reconciliation import revenue_closure_check, source_count_reconciliation
 from tallyhouse.quality.snapshots import changed_columns, fingerprints, snapshot_diff
+from tallyhouse.quality.stock import stock_ledger_reconciliation
 
 from .shop import at, entity, line, order, tuples
 
@@ -22,9 +24,11 @@ def test_declared_columns_are_compared_and_enforced(spark):
     assert column_differences(table, declared) == differences
     with pytest.raises(DataCheckError):
         require_columns(table, declared, "t")
-    conformed, lost = conform_columns(table, declared)
+    counts = Observation()
+    conformed = conform_columns(table, declared, counts)
     require_columns(conformed, declared, "t")
-    assert tuples(lost) == [(1, 0, 0)]
+    assert tuples(conformed) == [(7, "x", None), (None, "y", None), (None, None, None)]
+    assert counts.get == {"filled": [2, 2, 3], "lost": [1, 0, 0]}
 
 
 def test_interval_problems(spark):
@@ -89,3 +93,25 @@ def test_feeds_are_compared_with_what_is_declared(shop):
     assert report["order_versions"] == [2, date(2026, 6, 16), "OK"]
     assert report["payout_rows"] == [0, None, "DECLARED_NO_DATA"]
     assert (report["stock_moves"][2], report["crm_records"][2]) == ("DATA_NOT_DECLARED", "NOT_NEEDED")
+
+
+def test_a_capture_meets_the_last_real_move_up_to_its_moment(shop, caplog):
+    def capture(taken: str, **on_hand: int | None) -> dict:
+        variants = [{"sku": sku, "stock": [{"branch_code": "B", "on_hand": units}]} for sku, units in on_hand.items()]
+        return {"product_id": 1, "ingest_method": "daily_capture", "observed_at": at(taken), "variants": variants}
+
+    def move(name: str, issued: str, onhand: float | None, units: float = 1.0) -> dict:
+        shelf = {"sku": "A", "branch_code": "B"}
+        return {"move_hash": name, "issued_at": at(issued), "onhand": onhand, "import_quantity": units, **shelf}
+
+    shop.deliver("product_versions", capture("2026-06-02 03:00", A=5, C=1), capture("2026-06-03 03:00", A=5))
+    at_capture = move("a", "2026-06-02 03:00", 4.0), move("b", "2026-06-02 03:00", 5.0)
+    later = move("c", "2026-06-02 03:01", 7.0), move("d", "2026-06-02", 5.0, 0.0), move("e", "2026-06-03 04:00", 5.0)
+    shop.deliver("stock_moves", *at_capture, *later)
+    found = shop.run(stock_ledger_reconciliation)
+    assert tuples(found, "sku", "day(business_day)", "move_hash", "difference", "recon_status") == [
+        ("A", 1, "b", 0.0, "match"),
+        ("A", 2, "c", -2.0, "mismatch"),
+        ("C", 1, None, None, "no_ledger_history"),
+    ]
+    assert shop.stored("stock_mismatches", "sku") == [("A",)] and "1 stock positions" in caplog.text
