@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from tallyhouse.finance.accounts import account_balances_monthly
+from tallyhouse.finance.balance_sheet import balance_sheet_monthly
 from tallyhouse.finance.budget import budget_suggestions, budget_vs_actual
 from tallyhouse.finance.cash import cash_flow_statement, cash_surplus_waterfall
 from tallyhouse.finance.cogs import cogs_reconciliation
@@ -95,3 +96,19 @@ def test_a_reserve_needs_its_gap_spread_over_the_months_left(shop):
     assert shop.stored("reserve_status", "gap", "monthly_need", "progress") == [(600, 200, 0.4)]
     sheet = shop.spark.read.csv(shop.warehouse.latest_export("budget_suggestion_sheet"), header=True)
     assert tuples(sheet, "line_name", "suggestion") == [("Van", "200.0")]
+
+
+def test_the_balance_sheet_carries_nothing_forward_and_averages_only_revenue_months(shop, caplog):
+    def posted(account: str, month: int, balance: int | None, credit: int = 0) -> dict:
+        sides = {"debit_balance": balance and max(balance, 0), "credit_balance": balance and max(-balance, 0)}
+        return {"account": account, "posting_date": date(2026, month, 1), "credit": credit, **sides}
+
+    held = {"1111": 50, "131": 120, "156": 30, "211": 100, "331": -100, "341": -50, "411": -150, "911": 7}
+    shop.deliver("journal_lines", *(posted(account, 3, balance) for account, balance in held.items()))
+    shop.deliver("journal_lines", posted("5111", 1, None, 100), posted("5111", 3, 0, 46), posted("1111", 4, -5))
+    assert tuples(shop.run(balance_sheet_monthly)) == [
+        (date(2026, 3, 1), 200, 100, 50, 30, 120, 100, 50, 150, 2.0, 1.7, 2, 50.0),
+        (date(2026, 4, 1), -5, 0, -5, 0, 0, 0, 0, 0, None, None, None, None),
+    ]
+    assert shop.stored("accounts_without_side") == [("911", 1)]
+    assert "liabilities and equity in 2026-04\n" in caplog.text
