@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from tallyhouse.star.channels import order_channel_assignment
+from tallyhouse.star.deliveries import shipment_delivery_times
 from tallyhouse.star.dimensions import date_dimension, time_dimension
 from tallyhouse.star.facts import fact_order_lines, fact_orders
 from tallyhouse.star.geography import dim_geography
@@ -65,3 +66,17 @@ def test_calendar_and_clock(spark):
         (1659, True, True, "Afternoon"),
         (1700, False, True, "Evening"),
     ]
+
+
+def test_a_delivery_is_the_first_edit_that_shows_it(shop):
+    def version(edited: str, *statuses: str) -> dict:
+        sent = {"carrier": "post", "shipped_on": at("2026-06-01 23:59")}
+        parcels = [{"tracking_code": code, "status": now, **sent} for code, now in zip(("T", None, "U"), statuses)]
+        return order(1, modified_on=at(edited), shipments=parcels)
+
+    taken_back = version("2026-06-05", "received", "received", "error")
+    shop.deliver("order_versions", taken_back, version("2026-06-02 00:01", "received", "packed", "received"))
+    times = ("shipment_pos", "days_to_deliver", "hours_to_deliver")
+    assert tuples(shop.run(shipment_delivery_times), *times) == [(1, 1, 1), (2, 4, 85)]
+    assert shop.stored("fact_shipment_deliveries", *times)[2] == (3, None, None)
+    assert shop.stored("carrier_delivery_hours") == [("post", 2, 2, 43.0)]
