@@ -102,5 +102,8 @@ def first_responses(messages: DataFrame, goal_seconds: int) -> DataFrame:
 def chat_first_response(spark: SparkSession, data_dir: str, *, goal_seconds: int = RESPONSE_GOAL_SECONDS) -> DataFrame:
     """Measure how long each chat customer waited for a first reply, nights included, against the support goal."""
     delivered = flatten_messages(Feeds(spark, data_dir).read("inbound_messages").where("feed = 'chat_webhook'"))
-    messages = first_per_key(delivered, ["message_id"], FIRST_DELIVERY).select(*THREAD_KEY, "direction", "sent_at")
-    return first_responses(stage(messages), goal_seconds)
+    once = first_per_key(delivered, ["message_id"], FIRST_DELIVERY)
+    messages = stage(once.select(*THREAD_KEY, "direction", "sent_at"))
+    if undated := messages.where("sent_at IS NULL").count():
+        logger.warning("%d chat messages count for nothing, as their time lies after the year 9999", undated)
+    return first_responses(messages, goal_seconds)
