@@ -28,7 +28,7 @@ from .segments import DEFAULT_BYTE_TOKENIZER
 from .tasks import Columns, map_blocks
 from .token_spans import TokenizerPair, Tokens
 from .tokenizer import vocabulary_file
-from .words import offsets_of, owners, raw_bytes
+from .words import owners, raw_bytes
 
 MOST_BROADCAST_PAIRS = 1_000_000
 _BLOCK_BYTES = 2 << 20

@@ -7,6 +7,7 @@ Where that paper samples, a fixed threshold decides here, so the same input alwa
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -71,6 +72,8 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS)
         counts[side][bucket] = n
     if not sum(raw):
         return [0] * buckets
+    if not sum(target):
+        logging.getLogger(__name__).warning("there is no trusted text, so only the base rules will reject anything")
     scale = sum(target) / sum(raw)
     return [round(_UNIT * math.log((t + PSEUDO_COUNT) / (r * scale + PSEUDO_COUNT))) for t, r in zip(target, raw)]
 
@@ -127,7 +130,7 @@ def judge_quality(docs: DataFrame, log_ratios: Sequence[int], min_log_ratio: flo
     Words lie between ASCII white space. A text fails the base rules with under 50 words, or with over half of them in
     repeated windows. It is kept if it passes them and reaches `min_log_ratio`; a tie is kept. Null and empty texts
     have all statistics zero and fail. Texts of any length are judged whole. Repeated rows and null ids are judged like
-    any other, and an empty table gives no rows.
+    any other, further columns are ignored whatever their names, and an empty table gives no rows.
     """
     return _judged(docs, log_ratios, min_log_ratio).drop("text_hash")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from hashlib import sha256
+from itertools import accumulate, groupby
 
 import pytest
 
@@ -90,3 +91,15 @@ def test_an_empty_table_and_an_ambiguous_template(table):
     assert not read_back(table([], COLUMNS))
     with pytest.raises(ValueError):
         ChatTemplate(start="<<SYS>>")
+
+
+def test_every_sample_conversation_reads_back_as_a_plain_loop_writes_it(spark, sample_dir, sample):
+    expected, in_order = Counter(), sorted(tuple(row.values()) for row in sample("conversations"))
+    for conv_id, rows in groupby(in_order, lambda row: row[0]):
+        said = [row[2:] for row in rows]
+        sizes = accumulate(len(f"<s>{role}<|sep|>{text}</s>") for role, text in said)
+        ends = [size for (role, _), size in zip([*said[:-1], ("assistant", "")], sizes) if role == "assistant"]
+        replies = "".join(text for role, text in said if role == "assistant")
+        digests = [sha256(text.encode()).hexdigest() for text in ("".join(f"{r}\n{t}\n" for r, t in said), replies)]
+        expected[conv_id, len(said), digests[0], len(replies), digests[1], sum(ends), len(ends)] += 1
+    assert bag(expand_and_audit(spark.read.parquet(f"{sample_dir}/conversations.parquet"))) == expected

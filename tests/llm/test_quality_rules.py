@@ -4,6 +4,8 @@ import math
 import random
 import re
 from collections import Counter
+from functools import cache
+from string import punctuation
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +13,7 @@ import pytest
 from tallyhouse.llm import quality_rules
 from tallyhouse.llm.quality_rules import drop_low_quality, fit_log_ratios, judge_quality, trusted_documents
 
-from .samples import ODD_ROWS, VOCABULARY, bag, prose, run_sql
+from .samples import ODD_ROWS, VOCABULARY, bag, run_sql
 
 STATISTICS = "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
 
@@ -60,6 +62,43 @@ def test_the_score_is_the_mean_log_ratio_of_two_smoothed_multinomials(table):
     assert [row.log_ratio for row in judged] == pytest.approx(expected, abs=1e-6)
 
 
+@cache
+def murmur(data: bytes, seed: int = 42) -> int:
+    """Spark's `hash`: 32-bit MurmurHash3, with each byte of the tail taken as a signed word."""
+
+    def turned(value: int, bits: int) -> int:
+        return (value << bits | value % 2**32 >> 32 - bits) % 2**32
+
+    whole = len(data) // 4 * 4
+    for word in [data[at : at + 4] for at in range(0, whole, 4)] + [bytes([byte]) for byte in data[whole:]]:
+        mixed = turned(int.from_bytes(word, "little", signed=True) * 0xCC9E2D51, 15) * 0x1B873593
+        seed = (turned(seed ^ mixed, 13) * 5 + 0xE6546B64) % 2**32
+    seed ^= len(data)
+    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+        seed = (seed ^ seed >> shift) * factor % 2**32
+    return seed
+
+
+def test_every_score_and_verdict_of_the_sample_equals_plain_counting(verdicts, sample):
+    def buckets(text: str) -> list[int]:
+        marks = re.escape(punctuation).encode()
+        tokens = re.findall(rb"[^\s%b]+|[%b]+" % (marks, marks), text.encode())
+        opened = [murmur(bytes(4), murmur(token)) for token in tokens]
+        hashes = [*map(murmur, tokens), *map(murmur, tokens[1:], opened), *opened[-1:]]
+        return [value % quality_rules.BUCKETS for value in hashes]
+
+    grams = {row["doc_id"]: buckets(row["text"]) for row in sample("documents")}
+    raw = Counter(gram for own in grams.values() for gram in own)
+    trusted = Counter(gram for row in sample("labels") if row["quality"] == 1 for gram in grams[row["doc_id"]])
+    scale = trusted.total() / raw.total()
+    ratio = {gram: math.log((trusted[gram] + 3) / (count * scale + 3)) for gram, count in raw.items()}
+    scores = {doc_id: sum(map(ratio.get, own)) / max(len(own), 1) for doc_id, own in grams.items()}
+    failed = {row["doc_id"]: statistics(None, row["text"])[-1] for row in sample("documents")}
+    found = verdicts.collect()
+    assert {row.doc_id: row.log_ratio for row in found} == pytest.approx(scores, abs=1e-6)
+    assert {row.doc_id for row in found if row.kept} == {n for n in scores if scores[n] >= -0.25 and not failed[n]}
+
+
 def test_texts_exactly_at_a_limit_are_kept(table):
     words = VOCABULARY[:100]
     texts = [words[:49], words[:50], words[:45] + words[:15], words[:44] + words[:15]]
@@ -68,12 +107,12 @@ def test_texts_exactly_at_a_limit_are_kept(table):
     assert drop_low_quality(docs, [-250_001], min_log_ratio=-0.25).count() == 0
 
 
-def test_odd_and_repetitive_rows(table):
+def test_odd_and_repetitive_rows(table, caplog):
     choose = random.Random(0).choices
     rows = [*ODD_ROWS, *((200 + n, "".join(choose(["a ", "b ", "A#\n", "|\t", "\n"], k=n))) for n in range(150))]
     docs = table(rows)
     ratios = fit_log_ratios(docs, trusted_documents(docs, table([(None, 1), (1, None)], "doc_id BIGINT, quality INT")))
-    assert set(ratios) == {0}
+    assert set(ratios) == {0} and "no trusted text" in caplog.text
     assert bag(judge_quality(docs, ratios), *STATISTICS) == Counter(statistics(*row) for row in rows)
     kept = drop_low_quality(docs, ratios)
     assert kept.dtypes == docs.dtypes

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import base64
 import gzip
+import hashlib
 import random
 from collections import Counter
 from datetime import UTC, datetime
@@ -28,13 +30,18 @@ def read_in_splits(content: bytes, size: int) -> list[bytes]:
     return [record.block for records in splits for record in records]
 
 
-def test_the_sample_and_its_copies_equal_their_plain_sql(spark, sample, tmp_path):
+def test_the_sample_and_its_copies_equal_their_plain_sql_and_a_plain_loop(spark, sample, tmp_path):
     pages = sample("pages")
     copies = [{**page, "page_id": 10_000 + n} for n, page in enumerate(pages[:1] * 100 + pages[:20])]
     blanks = [{"page_id": -n, "url": None, "html": html} for n, html in enumerate([None, "", None], 1)]
     rows = pa.Table.from_pylist(copies + pages + blanks)
     pq.write_table(rows, tmp_path / "pages.parquet")
-    assert bag(page_archive_export(spark, str(tmp_path))) == run_sql(ARCHIVED_PAGES_SQL, pages=rows)
+    expected, responses = Counter(), {}
+    for page_id, payload in sorted((page["page_id"], (page["html"] or "").encode()) for page in rows.to_pylist()):
+        first = responses.setdefault(payload, page_id)
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        expected[page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind] += 1
+    assert bag(page_archive_export(spark, str(tmp_path))) == expected == run_sql(ARCHIVED_PAGES_SQL, pages=rows)
 
 
 @pytest.mark.parametrize("size", [1, 2, 7, 100, 10**6])
