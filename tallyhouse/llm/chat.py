@@ -109,7 +109,7 @@ def expand_conversations(
     Turns are ordered by `turn` (nulls last), then role and text, and repeated rows are repeated turns. A null role or
     text is empty, rows without a conv_id are one conversation, and an empty table gives no rows. The last example of
     a conversation holds all of it, so a conversation has to fit in one value. The examples of a long one, whose
-    size grows with the square of its turns, are made in many tasks.
+    size grows with the square of its turns, are made in many tasks. Further columns are ignored whatever their names.
     """
     return stack(*_short_and_long_examples(turns, template, keep_unanswered))
 
@@ -119,6 +119,7 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate())
 
     `n_turns` and `turns_sha256` (of role, newline, text, newline per turn) come from parsing the longest example.
     `loss_chars` and `loss_sha256` cover the unescaped trainable spans in order, and `formatted_chars` all examples.
+    A repeated example counts each time, further columns are ignored, and an empty table gives no rows.
     """
     parsed = computed_once(
         examples.select("conv_id", "text", "loss_start", "loss_end"),

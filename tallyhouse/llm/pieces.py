@@ -44,7 +44,7 @@ def encode_pieces(docs: DataFrame, model: str | None = None) -> DataFrame:
 
     `round_trip` is false only where the model's normaliser loses something, as with a literal U+2581. Null and empty
     texts have no pieces. Texts of any length are encoded whole. Repeated rows and null ids are encoded like any
-    other, and an empty table gives no rows.
+    other, further columns are ignored whatever their names, and an empty table gives no rows.
     """
     encode = partial(_encode, model=_checked_model(model))
     return map_blocks(texts(docs), "text", encode, "piece_ids ARRAY<INT>, n_pieces BIGINT, round_trip BOOLEAN")
@@ -53,7 +53,8 @@ def encode_pieces(docs: DataFrame, model: str | None = None) -> DataFrame:
 def decode_pieces(encoded: DataFrame, model: str | None = None) -> DataFrame:
     """Per row of `doc_id` and `piece_ids`: `doc_id` and `text`.
 
-    Control ids, null ids and null lists give no text. An id that the model does not have is an error.
+    Control ids, null ids and null lists give no text. An id that the model does not have is an error. Lists of any
+    length are decoded whole, repeated rows are repeated, further columns are ignored, and an empty table gives no rows.
     """
     ids = encoded.selectExpr("doc_id", "CAST(coalesce(array_compact(piece_ids), array()) AS ARRAY<INT>) AS ids")
     return map_blocks(ids, "ids", partial(_decode, model=_checked_model(model)), "text STRING")

@@ -70,7 +70,7 @@ def near_duplicate_groups(
     hashes of all the text's shingles, so a tie gives 0. Fingerprints within `max_distance` bits are linked, directly
     or through others. A text shorter than a shingle is its own shingle. Null and blank texts have fingerprint 0 and
     so form one group. Repeated rows are repeated, a null id never names a group that has another, and an empty table
-    gives no rows.
+    gives no rows. Texts of any length count whole, and further columns are ignored whatever their names.
     """
     grouped = _grouped(texts(docs), shingle_words, max_distance)
     firsts = grouped.groupBy("component").agg(*cols(component_id="min(doc_id)"))

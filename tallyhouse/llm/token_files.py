@@ -97,6 +97,7 @@ def write_tokens(
     Texts are encoded once; the counts behind the ranks cover all of them, and ids that tie rank in their own order.
     A null or empty text is just the end id. Rows without a doc_id come first, rows that share one are all written,
     in a fixed order, and an empty table gives a folder without blocks. A document is never split between blocks.
+    Further columns are ignored whatever their names.
     """
     folder, definition = new_output(docs.sparkSession, path), vocabulary_file(tokenizer)
     n_ids = max(text_encoder(definition).n_ids, end_id + 1)

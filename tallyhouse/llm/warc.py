@@ -83,7 +83,8 @@ def write_warc(pages: DataFrame, path: str, captured_at: datetime = UNKNOWN_TIME
     Of pages with the same payload of at least `min_revisit_bytes`, that with the least page_id is the response and
     the others are revisits of it, without a body; null ids come last and the url breaks ties. A null html is an empty
     payload, a null url is `about:blank`, and white space in a url is escaped. A repeated row gives the same record
-    again, and an empty table no archive. The folder is complete once it has a file `_SUCCESS`.
+    again, and an empty table no archive. A page of any length is one record, and further columns are ignored whatever
+    their names. The folder is complete once it has a file `_SUCCESS`.
     """
     folder = new_output(pages.sparkSession, path)
     pages = pages.select(*cols("page_id", "url", payload="binary(coalesce(html, ''))"))
