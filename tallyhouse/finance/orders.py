@@ -13,7 +13,8 @@ from tallyhouse.model.lake import Lake
 from tallyhouse.operators.joins import stack
 from tallyhouse.periods import DEFAULT_TODAY
 from tallyhouse.quality.assertions import one_row_per
-from tallyhouse.sources.scratch import stage_all
+from tallyhouse.session import together
+from tallyhouse.sources.scratch import stage, stage_all
 from tallyhouse.sources.tables import Warehouse
 from tallyhouse.star.discounts import with_discount_summary
 
@@ -66,10 +67,11 @@ def _fully_costed(orders: DataFrame, figures: DataFrame, running_costs: DataFram
 
 def order_profits(lake: Lake, today: date) -> DataFrame:
     """One row per order with its gross, channel and fully loaded profit."""
-    orders, figures, running_costs = stage_all(
-        lake.orders.selectExpr("order_id", "order_code", "net", OVERHEAD_MONTH),
-        stack(cogs_by_code(lake), fees_by_code(lake), returns_by_code(lake)),
-        account_costs(lake.journal, lake.settings),
+    orders, figures, running_costs = together(
+        lake.spark,
+        lambda: stage(lake.orders.selectExpr("order_id", "order_code", "net", OVERHEAD_MONTH)),
+        lambda: stage(stack(cogs_by_code(lake), fees_by_code(lake), returns_by_code(lake))),
+        lambda: stage(account_costs(lake.journal, lake.settings)),
     )
     shares = elements("overheads.amount")
     return _fully_costed(orders, figures, running_costs, today).select(

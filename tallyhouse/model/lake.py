@@ -76,7 +76,7 @@ class Lake:
     def _changed(self, **attributes: Any) -> Lake:
         """A copy with other attributes, which derives its views anew."""
         lake = copy(self)
-        own = {name: value for name, value in vars(self).items() if not hasattr(Lake, name)}
+        own = {name: value for name, value in vars(lake).items() if not hasattr(Lake, name)}
         lake.__dict__ = own | self._given | attributes
         return lake
 

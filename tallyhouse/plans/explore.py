@@ -11,7 +11,7 @@ from tallyhouse.functions.expressions import cols, mapped
 from tallyhouse.functions.text import UNKNOWN, trimmed
 from tallyhouse.model.catalogue import PACK_FIELDS
 from tallyhouse.model.lake import Lake
-from tallyhouse.model.orders import order_lines
+from tallyhouse.model.orders import order_lines, with_customer_scope
 from tallyhouse.operators.joins import lookup
 from tallyhouse.periods import DEFAULT_TODAY
 from tallyhouse.quality.marts import require_sound_keys
@@ -34,7 +34,7 @@ SLICES = (
 
 
 def described_orders(keyed: DataFrame, profile: DataFrame, settings: Settings) -> DataFrame:
-    """The `keyed_orders` with all `SLICES`. Unlike on the facts, a scope holds only for active orders."""
+    """Scoped `keyed_orders` with all `SLICES`. Unlike on the facts, a scope holds only for active orders."""
     return lookup(keyed, profile.select("customer_id", "customer_type", "value_group"), "customer_id").select(
         *cols(
             "order_id", "order_code", "order_date", "status", "total", "gross", "net", "line_items",
@@ -66,9 +66,9 @@ def sales_explore_publish(
     lake, snapshots = Lake(spark, data_dir, variants=PACK_FIELDS), Snapshots(Warehouse(spark, out_dir), "explore")
     orders, customers, memberships = stage_all(lake.orders.drop("note"), lake.customers, valid_memberships(lake))
     lake = lake.with_current(orders=orders, customers=customers)
-    keyed = keyed_orders(lake, memberships)
-    wide = described_orders(keyed, customer_profile(customers, orders, today), lake.settings)
-    order_facts = monthly_facts(keyed, lake.settings)
+    keyed, profile = keyed_orders(lake, memberships), customer_profile(customers, orders, today)
+    wide = described_orders(with_customer_scope(keyed, customers), profile, lake.settings)
+    order_facts = monthly_facts(keyed, customers, lake.settings)
     planned = {
         "dim_channels": channel_dimension(lake.settings),
         "dim_teams": team_dimension(memberships, today),

@@ -38,6 +38,7 @@ from tallyhouse.session import together
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.snapshots import Snapshots
 from tallyhouse.sources.tables import Warehouse
+from tallyhouse.star.teams import valid_memberships
 
 from .nightly import STAR, with_merged_orders, write_star
 
@@ -156,7 +157,7 @@ def nightly_marts_build(
     fulfilled = lake.orders.selectExpr("net", OVERHEAD_MONTH)
     months, profile, monthly, health, pools = together(
         spark,
-        lambda: write_star(lake, snapshots, today, full_refresh),
+        lambda: write_star(lake, valid_memberships(lake), snapshots, today, full_refresh),
         lambda: stage(customer_profile(lake.customers, lake.orders, today)),
         lambda: stage(monthly_sku_sales(lake.sales_orders, today)),
         lambda: stage(product_health(lake, today)),

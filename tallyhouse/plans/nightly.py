@@ -21,6 +21,7 @@ from tallyhouse.periods import DEFAULT_TODAY, Period, whole_month
 from tallyhouse.quality.coverage import feed_status
 from tallyhouse.quality.marts import Mart, mart_summary, require_sound_keys
 from tallyhouse.session import together
+from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.settings import Settings
 from tallyhouse.sources.snapshots import Snapshots
 from tallyhouse.sources.tables import Warehouse
@@ -69,18 +70,17 @@ _ORDER_MONTH = f"int({_ORDER_DAY} DIV 100)"
 
 
 def keyed_orders(lake: Lake, memberships: DataFrame) -> DataFrame:
-    """All orders with their channel, team and reporting scopes."""
-    placed = with_channel(with_team(lake.channel_orders, memberships), lake.settings)
-    return with_customer_scope(placed, lake.customers)
+    """All orders with their channel, sales scope and team."""
+    return with_channel(with_team(lake.channel_orders, memberships), lake.settings)
 
 
-def monthly_facts(keyed: DataFrame, settings: Settings) -> dict[str, DataFrame]:
-    """The `MONTHLY_FACTS` of some of the `keyed_orders`."""
+def monthly_facts(keyed: DataFrame, customers: DataFrame, settings: Settings) -> dict[str, DataFrame]:
+    """The `MONTHLY_FACTS` of some of the `keyed_orders`. Only the order fact needs the customers."""
     shared = {"date_key": _ORDER_DAY, "channel_key": "channel_key", "team_key": "team_key", "month_key": _ORDER_MONTH}
     described = ("order_code", "source_code", "total", "total_tax", "total_discount", "max_rate", "primary_type")
     return {
         "fact_orders": facts.order_fact(
-            with_discount_summary(keyed, settings),
+            with_discount_summary(with_customer_scope(keyed, customers), settings),
             settings,
             staff_key=dimensions.STAFF_KEY,
             promotion_key=dimensions.PROMOTION_KEY,
@@ -156,12 +156,12 @@ def _publish(warehouse: Warehouse, marts: dict[str, DataFrame]) -> dict[str, Dat
 
 
 def _replace_stale_months(
-    lake: Lake, snapshots: Snapshots, full_refresh: bool
+    lake: Lake, memberships: DataFrame, snapshots: Snapshots, full_refresh: bool
 ) -> tuple[dict[str, str], list[int], dict[str, DataFrame]]:
     """Returns the fingerprints of all months, the months replaced, and their facts beside the `member_dimensions`."""
-    keyed = keyed_orders(lake, valid_memberships(lake))
+    keyed = keyed_orders(lake, memberships)
     tables = {name: snapshots.tables.table(name, partition_by=["month_key"]) for name in (*MONTHLY_FACTS, _MEMBERS)}
-    months = month_fingerprints(keyed, lake.settings)
+    months = month_fingerprints(with_customer_scope(keyed, lake.customers), lake.settings)
     earlier = [holder.state.get("months", {}) for holder in (snapshots, *tables.values())]
     changed = (m for known in earlier for m in {*known, *months} if full_refresh or known.get(m) != months.get(m))
     stale = sorted(set(map(int, changed)))
@@ -173,12 +173,14 @@ def _replace_stale_months(
         members = replace_months(_MEMBERS, order_members(lake.orders.where(_is_in_months(stale))))
         return _publish(snapshots.tables, member_dimensions(lake, members))
 
-    monthly = monthly_facts(keyed.where(_is_in_months(stale)), lake.settings)
+    monthly = monthly_facts(keyed.where(_is_in_months(stale)), lake.customers, lake.settings)
     marts, *written = together(lake.spark, replace_members, *(partial(replace_months, *m) for m in monthly.items()))
     return months, stale, marts | {name: rows.where(one_of("month_key", stale)) for name, rows in zip(monthly, written)}
 
 
-def write_star(lake: Lake, snapshots: Snapshots, today: date, full_refresh: bool) -> dict[str, str]:
+def write_star(
+    lake: Lake, memberships: DataFrame, snapshots: Snapshots, today: date, full_refresh: bool
+) -> dict[str, str]:
     """Write and test all marts of the star, and return the fingerprints to publish with them.
 
     A month of the facts is replaced and tested only if its fingerprint differs from the published or the stored one.
@@ -187,8 +189,8 @@ def write_star(lake: Lake, snapshots: Snapshots, today: date, full_refresh: bool
     """
     (months, stale, monthly), whole = together(
         lake.spark,
-        lambda: _replace_stale_months(lake, snapshots, full_refresh),
-        lambda: _publish(snapshots.tables, whole_marts(lake, valid_memberships(lake), today)),
+        lambda: _replace_stale_months(lake, memberships, snapshots, full_refresh),
+        lambda: _publish(snapshots.tables, whole_marts(lake, memberships, today)),
     )
     checked_order = f"IF({one_of(_ORDER_MONTH, stale)}, order_id, NULL)"
     returns = whole["fact_returns"].select(*cols("* EXCEPT (order_id)", order_id=checked_order))
@@ -230,10 +232,13 @@ def nightly_warehouse_build(
     fails or the run stops, readers of the `Snapshots` named "star" go on seeing the previous one.
     """
     feeds, snapshots = Lake(spark, data_dir, variants=PACK_FIELDS), Snapshots(Warehouse(spark, out_dir), "star")
-    lake, _ = together(
+    lake, customers, memberships, _ = together(
         spark,
         lambda: with_merged_orders(feeds, snapshots.tables, full_refresh),
+        lambda: stage(feeds.customers),
+        lambda: stage(valid_memberships(feeds)),
         lambda: _report_feeds(feeds, snapshots.tables),
     )
-    snapshots.publish(today, STAR, months=write_star(lake, snapshots, today, full_refresh))
+    months = write_star(lake.with_current(customers=customers), memberships, snapshots, today, full_refresh)
+    snapshots.publish(today, STAR, months=months)
     return mart_summary({mart: snapshots.read(mart) for mart in SUMMARIZED}, STAR, MONEY_TOTAL)

@@ -162,10 +162,10 @@ class Table:
     ) -> DataFrame:
         """Replace the partitions that these rows fall in, and any `emptied` ones like `month=5`; return the table."""
         stored = self._stored()
-        written = self._partitions(stored, [self._write(stored, rows)])
-        touched = {*emptied, *written.values()}
-        kept = [path for path, partition in self._partitions(stored, stored.paths).items() if partition not in touched]
-        return self._commit(stored, rows, list(written), kept, state, check, merge=False)
+        written, earlier = [self._write(stored, rows)], self._partitions(stored, stored.paths)
+        touched = {*emptied, *self._partitions(stored, written).values()} if earlier else ()
+        kept = [path for path, partition in earlier.items() if partition not in touched]
+        return self._commit(stored, rows, written, kept, state, check, merge=False)
 
     def insert_new(self, rows: DataFrame, **state: Any) -> DataFrame:
         """Add the rows whose key is not stored yet, so that the first write wins, and return the whole table."""

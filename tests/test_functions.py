@@ -39,6 +39,11 @@ def test_lookups_in_empty_settings(check):
     check(lambda value: first_label({}, "default"), {"a": "default"})
 
 
+def test_a_null_in_a_column_is_not_found_in_a_long_list(spark):
+    keys = spark.range(2).selectExpr("nullif(id, 0) AS key")
+    assert [row[0] for row in keys.selectExpr(mapped("key", {n: n for n in range(100)}, "INT")).collect()] == [None, 1]
+
+
 def test_phones(check):
     same_phone = ["0901 234 567", "(+84) 901.234.567", "84901234567"]
     no_phone = ["", "09****67", "none", None]
