@@ -6,15 +6,19 @@ input's columns as they were. A null text counts as an empty one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.expressions import cols
-from tallyhouse.operators.joins import having
+from tallyhouse.functions.expressions import cols, holds
+from tallyhouse.operators.joins import having, lookup, stack
+from tallyhouse.sources.scratch import stage
 
 TEXT = "coalesce(make_valid_utf8(text), '')"
 # Tells rows apart even where a doc_id is null or was given twice.
 ROW_KEY = f"concat_ws(':', doc_id, xxhash64({TEXT}))"
+SIEVE_WORDS = 1 << 21
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,6 +36,23 @@ def wrapped(docs: DataFrame, **columns: str) -> DataFrame:
     return docs.select(*cols(row="struct(*)", **columns))
 
 
+def without_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str], sieve_words: int = SIEVE_WORDS) -> DataFrame:
+    """The rows whose key is not listed, exactly, without shuffling most of those that stay. Nulls are equal.
+
+    The list grows with the corpus, so only a Bloom filter of it is broadcast, of at most `sieve_words` 64-bit words.
+    What the filter clears stays where it is, and the rest is joined to the list. By default it clears nine in ten of
+    the other rows for up to 25 million keys, and ever fewer beyond.
+    """
+    hashed = f"xxhash64({', '.join(on)})"
+    word = f"pmod(shiftright({hashed}, 18), {sieve_words})"
+    bits = "(" + " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (0, 6, 12)) + ")"
+    sieve = stage(keys.groupBy(*cols(_word=word)).agg(*cols(_bits=f"bit_or({bits})")))
+    sifted = rows.join(F.broadcast(sieve), F.expr(f"{word} = _word"), "left")
+    may_be_listed = holds(f"_bits & {bits} = {bits}")
+    checked = lookup(sifted.where(may_be_listed), keys.select(*on), on, "left_anti", nulls_match=True)
+    return stack(sifted.where(f"NOT {may_be_listed}"), checked).select(*rows.columns)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     """The documents of at most `most` labelled ids, as the struct `row` with its `label`.
 

@@ -22,13 +22,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.expressions import cols
-from tallyhouse.operators.joins import lookup, stack, without
+from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.picking import first_per_key
 from tallyhouse.operators.ranking import running_totals
 from tallyhouse.sources.scratch import stage, staged
 
 from . import latent
-from .corpus import ROW_KEY, TEXT, read_table, wrapped
+from .corpus import ROW_KEY, TEXT, read_table, without_keys, wrapped
 from .tasks import Columns, blocks, map_blocks, map_partitions, stretches
 from .words import binaries, offsets_of, owners, ranges
 
@@ -320,7 +320,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The rows that `find_contamination` calls clean, with all their columns."""
-    return without(wrapped(docs, key=ROW_KEY), _hits(docs, benchmark, rules).where("counts"), "key").select("row.*")
+    leaks = _hits(docs, benchmark, rules).where("counts")
+    return without_keys(wrapped(docs, key=ROW_KEY), leaks, ["key"]).select("row.*")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,11 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.expressions import cols, literal
-from tallyhouse.operators.joins import lookup, stack, without
+from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.nested import computed_once
 from tallyhouse.sources.scratch import stage
 
-from .corpus import TEXT, labelled_sample, read_table, texts, wrapped
+from .corpus import TEXT, labelled_sample, read_table, texts, without_keys, wrapped
 
 BUCKETS = 1 << 14
 TRUSTED_SAMPLE = 100_000
@@ -138,7 +138,8 @@ def judge_quality(docs: DataFrame, log_ratios: Sequence[int], min_log_ratio: flo
 def drop_low_quality(docs: DataFrame, log_ratios: Sequence[int], min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
     """The rows that `judge_quality` keeps, with all their columns."""
     rejected = stage(_judged(docs, log_ratios, min_log_ratio).where("NOT kept").select(*_KEY))
-    return without(wrapped(docs, doc_id="doc_id", text_hash=f"xxhash64({TEXT})"), rejected, _KEY).select("row.*")
+    rows = wrapped(docs, doc_id="bigint(doc_id)", text_hash=f"xxhash64({TEXT})")
+    return without_keys(rows, rejected, _KEY).select("row.*")
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame, most: int = TRUSTED_SAMPLE) -> DataFrame:

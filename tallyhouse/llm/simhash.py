@@ -17,7 +17,7 @@ from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.picking import first_per_key
 from tallyhouse.sources.scratch import stage
 
-from .corpus import ROW_KEY, TEXT, read_table, texts, wrapped
+from .corpus import ROW_KEY, TEXT, read_table, texts, without_keys, wrapped
 from .hamming import BITS, near_links
 from .tasks import Columns, map_blocks
 from .words import offsets_of, owners, ranges, split_words
@@ -91,7 +91,7 @@ def drop_near_duplicates(
     crowded = lookup(grouped, groups.where("size > 1"), "component", "inner")
     keys = stage(crowded.groupBy(*cols("key", stays="key = first.key")).count().where("NOT stays OR count > 1"))
     rows, repeated = wrapped(docs, key=ROW_KEY, rest="string(struct(* EXCEPT (text)))"), keys.where("stays")
-    kept = rows.join(keys, "key", "left_anti")
+    kept = without_keys(rows, keys, ["key"])
     if not repeated.isEmpty():
         kept = stack(kept, first_per_key(rows.join(repeated, "key", "left_semi"), ["key"], ["rest"]))
     return kept.select("row.*")

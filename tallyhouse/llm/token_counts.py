@@ -101,7 +101,7 @@ def count_tokens(
 
     A text whose chunks cannot be aligned, say inside one very long word, is cut again with wider overlaps until they
     can or it is one chunk. Null and empty texts have no tokens. Repeated rows and null ids are counted like any other,
-    and an empty table gives no rows.
+    further columns are ignored whatever their names, and an empty table gives no rows.
     """
     if overlap_chars < 1:
         raise ValueError("chunks have to overlap")
