@@ -264,7 +264,7 @@ def _hash_texts(values: pa.Array) -> Columns:
 
 
 def _search(batches: Iterator[pa.RecordBatch], index: Broadcast) -> Iterator[Columns]:
-    for block in blocks(batches, "words"):
+    for block in blocks(batches, "words", latent.BLOCK_BYTES):
         if hits := index.value.search(*latent.stored_hashes(block["words"])):
             rows, *details = zip(*hits)
             names = ("item_id", "evidence", "cosine", "lcs_share", "coverage")
@@ -286,8 +286,8 @@ def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Tab
 
 def _hits(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """The texts are read once, into word hashes, which three passes then count, sketch and search."""
-    hashed = map_blocks(docs.select(*cols(key=ROW_KEY, text=TEXT)), "text", _hash_texts, "words BINARY")
-    found = []
+    keyed, found = docs.select(*cols(key=ROW_KEY, text=TEXT)), []
+    hashed = map_blocks(keyed, "text", _hash_texts, "words BINARY", latent.BLOCK_BYTES)
     with staged(hashed) as words:
         idf, n_passages = latent.inverse_frequencies(words)
         corpus = latent.sketch_corpus(words, idf, n_passages, rules.rank)

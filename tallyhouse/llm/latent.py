@@ -23,6 +23,8 @@ PASSAGE_WORDS = 32
 OVERSAMPLING = 8
 # A task's sketch is about 18 MB whatever it reads, so each is given enough passages to be worth that.
 PASSAGES_PER_SKETCH = 2_000_000
+# Hashing and sketching take some thirty times the size of a block.
+BLOCK_BYTES = 1 << 20
 _BANDS = 256
 _ASCII_BREAKS = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 
@@ -68,7 +70,7 @@ def sum_rows(table: np.ndarray, picks: np.ndarray) -> np.ndarray:
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    for block in blocks(batches, "words"):
+    for block in blocks(batches, "words", BLOCK_BYTES):
         hashes, offsets = stored_hashes(block["words"])
         yield in_rows(terms_of(hashes), offsets, PASSAGE_WORDS)[0]
 

@@ -16,6 +16,8 @@ from .transducer import compile_model, parse_model
 from .words import offsets_of
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
+# Encoding and decoding take some thirty times the size of a block.
+_BLOCK_BYTES = 1 << 20
 
 
 def _checked_model(path: str | None) -> bytes:
@@ -47,7 +49,8 @@ def encode_pieces(docs: DataFrame, model: str | None = None) -> DataFrame:
     other, further columns are ignored whatever their names, and an empty table gives no rows.
     """
     encode = partial(_encode, model=_checked_model(model))
-    return map_blocks(texts(docs), "text", encode, "piece_ids ARRAY<INT>, n_pieces BIGINT, round_trip BOOLEAN")
+    columns = "piece_ids ARRAY<INT>, n_pieces BIGINT, round_trip BOOLEAN"
+    return map_blocks(texts(docs), "text", encode, columns, _BLOCK_BYTES)
 
 
 def decode_pieces(encoded: DataFrame, model: str | None = None) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
 import re
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -61,6 +63,13 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str, budget: int = BLOCK_B
             yield batch[rows]
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and both allocators would keep their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def map_partitions(
     df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], columns: str
 ) -> DataFrame:
@@ -73,7 +82,7 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for result in function(batches):
             yield pa.RecordBatch.from_pydict(dict(result), arrow_schema)
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return df.mapInArrow(run, schema)
 
