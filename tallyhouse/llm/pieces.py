@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from .corpus import read_table, texts
-from .tasks import Columns, map_blocks
+from .tasks import Columns, map_blocks, release_memory
 from .tokenizer import vocabulary_file
 from .transducer import compile_model, parse_model
 from .words import offsets_of
@@ -29,6 +29,8 @@ def _checked_model(path: str | None) -> bytes:
 def _encode(values: pa.Array, model: bytes) -> Columns:
     encoder, decoder = compile_model(model)
     ids, offsets = encoder.encode(values)
+    # The cache of segments has just been copied to a larger place.
+    release_memory()
     return {
         "piece_ids": pa.ListArray.from_arrays(offsets, ids),
         "n_pieces": np.diff(offsets),

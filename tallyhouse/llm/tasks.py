@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import ctypes
+import gc
 import io
 import re
 import sys
@@ -28,6 +29,7 @@ from tallyhouse.sources.scratch import scratch_folder
 Columns = Mapping[str, Any]
 
 BLOCK_BYTES = 4 << 20
+_operator_caches: list = []
 
 
 @lru_cache(maxsize=1)
@@ -70,6 +72,23 @@ def release_memory() -> None:
         trim(0)
 
 
+def operator_cache[T](build: Callable[..., T]) -> Callable[..., T]:
+    """Keep a large model from task to task, but only until its worker takes up another operator."""
+    cached = lru_cache(maxsize=1)(build)
+    _operator_caches.append(cached)
+    return cached
+
+
+@lru_cache(maxsize=1)
+def _take_up(operator: str) -> None:
+    """Runs only when the operator, which is known by its columns, is not the last task's."""
+    for cached in _operator_caches:
+        if cached.cache_info().currsize:
+            cached.cache_clear()
+            gc.collect()
+            release_memory()
+
+
 def map_partitions(
     df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], columns: str
 ) -> DataFrame:
@@ -80,6 +99,7 @@ def map_partitions(
     arrow_schema = to_arrow_schema(schema, prefers_large_types=wide_offsets)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _take_up(columns)
         for result in function(batches):
             yield pa.RecordBatch.from_pydict(dict(result), arrow_schema)
         release_memory()

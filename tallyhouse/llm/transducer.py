@@ -23,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, NormalizerSpec, TrainerSpec
 
+from .tasks import operator_cache
 from .words import WordCache, binaries, offsets_of, raw_bytes
 
 _Piece = ModelProto.SentencePiece
@@ -235,8 +236,8 @@ class PieceDecoder:
             return pa.array([re.sub("[\udc80-\udcff]", "\ufffd", text) for text in escaped])
 
 
-@lru_cache(maxsize=1)
+@operator_cache
 def compile_model(content: bytes) -> tuple[PieceEncoder, PieceDecoder]:
-    """The machines of a model file, compiled once per process."""
+    """The machines of a model file."""
     model = parse_model(content)
     return PieceEncoder(model), PieceDecoder(model)
