@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType
 
 from tallyhouse.functions.expressions import cols, literal
+from tallyhouse.sources.scratch import stage
 
 from .joins import lookup
+from .nested import computed_once
 from .picking import first_per_key
 
 # A list of up to this many rules is tested faster in every row, one rule after another, than it is joined.
@@ -40,13 +42,23 @@ def _pattern_index(rules: DataFrame, literal_runs: str) -> DataFrame:
     return first_per_key(counted, ["pattern"], ["count", "_gram"]).drop("count")
 
 
+def _probes(texts: DataFrame, text: str) -> DataFrame:
+    """Every `_gram` of every text, beside the text's `_hash`. The text itself would be copied once per n-gram."""
+    marked = computed_once(texts, _hash=f"xxhash64({text})", _bytes=f"binary({_marked(text)})")
+    places = marked.select(*cols("_hash", "_bytes", at="explode(sequence(1, length(_bytes)))"))
+    every_width = ", ".join(f"xxhash64(substr(_bytes, at, {width}))" for width in range(1, GRAM_BYTES + 1))
+    return places.select(*cols("_hash", _gram=f"explode(array({every_width}))"))
+
+
 def pattern_candidates(texts: DataFrame, rules: DataFrame, text: str, substrings: bool = False) -> DataFrame:
-    """One row per text and `pattern` whose indexed n-gram it holds. No pattern matches a text without being one."""
+    """One row per text and `pattern` whose indexed n-gram it holds. No pattern matches a text without being one.
+
+    The index is written first, so that the planner knows its size. A small one is then probed where the texts lie,
+    and for a large one only pairs of hashes are shuffled.
+    """
     runs = "array(IF(pattern = '', chr(2), pattern))" if substrings else f"split({_marked('pattern')}, '[%_]')"
-    every_width = ", ".join(_grams("_bytes", str(width)) for width in range(1, GRAM_BYTES + 1))
-    marked = texts.select(*cols("*", _bytes=f"binary({_marked(text)})"))
-    probes = marked.select(*cols("* EXCEPT (_bytes)", _gram=f"explode(array_distinct(concat({every_width})))"))
-    return lookup(probes, _pattern_index(rules, runs), "_gram", "inner").drop("_gram")
+    found = lookup(_probes(texts, text), stage(_pattern_index(rules, runs)), "_gram", "inner")
+    return lookup(texts, found.select("_hash", "pattern").distinct(), {f"xxhash64({text})": "_hash"}, "inner")
 
 
 def pattern_matches(texts: DataFrame, rules: DataFrame, text: str, substrings: bool = False) -> DataFrame:

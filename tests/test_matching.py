@@ -77,6 +77,14 @@ def test_a_text_is_tested_against_few_of_many_similar_patterns(spark):
     assert pattern_candidates(texts, rules, "text").count() < 2 * 2000
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_a_very_long_text_is_not_copied_per_n_gram(spark, configure, broadcast_bytes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+    rows = spark.range(3).selectExpr("id AS row", "concat(repeat('sale ', 40000), IF(id = 0, 'over', 'vip-1')) AS text")
+    rules = spark.range(3).selectExpr("id AS rule", "array('vip%', '%vip-_', '%sale%')[int(id)] AS pattern")
+    assert tuples(pattern_matches(rows, rules, "text"), "row", "rule") == [(0, 2), (1, 1), (1, 2), (2, 1), (2, 2)]
+
+
 def test_the_longest_prefix_equals_a_nested_loop(table):
     long = "1" * 20
     codes = [*words(3, "12é", 300, 6), long + "23", long + "3"]
