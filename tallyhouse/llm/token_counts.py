@@ -29,18 +29,27 @@ from .tokenizer import TextEncoder, text_encoder, vocabulary_file
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 256
 WIDENING = 8
+# Encoding with offsets takes over a second per megabyte, so Spark's usual partition would be minutes of work.
+TASK_BYTES = 2 << 20
+MOST_TASKS = 100_000
 # No pre-tokenizer pattern looks further ahead than this.
 _LOOK_AHEAD = 8
 
 
 def _cut(batches: Iterator[pa.RecordBatch], size: int, overlap: int) -> Iterator[Columns]:
+    """The chunks of each text that is new to this task, so that its copies are not shuffled."""
+    seen = set()
     for block in blocks(batches, "text"):
+        digests = block["digest"].to_pylist()
+        new = {digest: text for digest, text in zip(digests, block["text"].to_pylist()) if digest not in seen}
+        seen.update(new)
         rows = [
             (digest, start, text[start : start + size + overlap])
-            for digest, text in zip(block["digest"].to_pylist(), block["text"].to_pylist())
+            for digest, text in new.items()
             for start in range(0, max(len(text) - overlap, 1), size)
         ]
-        yield dict(zip(("digest", "start", "text"), zip(*rows)))
+        if rows:
+            yield dict(zip(("digest", "start", "text"), zip(*rows)))
 
 
 def _survey(encoder: TextEncoder, chunk: str, start: int, overlap: int) -> tuple[int, dict[int, int], dict[int, int]]:
@@ -73,12 +82,18 @@ def _encode_chunks(batches: Iterator[pa.RecordBatch], definition: bytes, overlap
         yield {"digest": block["digest"], "start": block["start"], "n": counts, "head": heads, "tail": tails}
 
 
-def spliced_counts(huge: DataFrame, definition: bytes, size: int, overlap: int) -> DataFrame:
+def encoding_tasks(sizes: DataFrame) -> int:
+    """How many tasks share the texts of these `digest` and `n_bytes`. Copies count once, and no core stays idle."""
+    (n_bytes,) = sizes.select("digest", "n_bytes").distinct().selectExpr("coalesce(sum(n_bytes), 0)").first()
+    return max(min(-(-n_bytes // TASK_BYTES), MOST_TASKS), sizes.sparkSession.sparkContext.defaultParallelism)
+
+
+def spliced_counts(huge: DataFrame, definition: bytes, size: int, overlap: int, tasks: int) -> DataFrame:
     """`n_tokens` per `digest` of a text; null if two of its chunks have no stable boundary in common."""
     chunks = map_partitions(huge, partial(_cut, size=size, overlap=overlap), "digest BINARY, start BIGINT, text STRING")
     # This shuffle both spreads one text over many tasks and leaves one of any number of copies.
     encoded = map_partitions(
-        chunks.distinct(),
+        chunks.repartition(tasks, "digest", "start").distinct(),
         partial(_encode_chunks, definition=definition, overlap=overlap),
         "digest BINARY, start BIGINT, n BIGINT, head MAP<BIGINT, INT>, tail MAP<BIGINT, INT>",
     )
@@ -112,16 +127,18 @@ def count_tokens(
     whole = map_blocks(short, "text", partial(_count_whole, definition=definition), "n_tokens BIGINT")
 
     huge = huge.select(*cols("*", digest="unhex(sha2(text, 256))"))
-    waiting, overlap, settled = huge, overlap_chars, []
+    sizes = stage(huge.drop("text"))
+    waiting, tasks, overlap, settled = huge, encoding_tasks(sizes), overlap_chars, []
     while True:
         size = max(chunk_chars, 2 * overlap)
-        counts = stage(spliced_counts(waiting.select("digest", "text"), definition, size, overlap))
+        counts = stage(spliced_counts(waiting.select("digest", "text"), definition, size, overlap, tasks))
         settled.append(counts.where("n_tokens IS NOT NULL"))
         failed = counts.where("n_tokens IS NULL")
         if failed.isEmpty():
             break
         waiting, overlap = having(huge, failed, "digest"), overlap * WIDENING
-    spliced = lookup(huge.drop("text"), stack(*settled), "digest").drop("digest")
+        tasks = encoding_tasks(having(sizes, failed, "digest"))
+    spliced = lookup(sizes, stack(*settled), "digest").drop("digest")
     return stack(whole.select(*cols("*", n_chunks="1L", overlap="0L")), spliced)
 
 

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 
-from tallyhouse.llm.token_counts import count_tokens, document_token_counts
+from tallyhouse.llm.token_counts import TASK_BYTES, count_tokens, document_token_counts, encoding_tasks
 from tallyhouse.llm.tokenizer import text_encoder, vocabulary_file
 
 from .samples import ODD_ROWS, bag, prose, tricky_text, tricky_texts
@@ -41,6 +41,21 @@ def test_overlaps_widen_only_for_the_texts_that_need_it(table, library_ids):
     assert counts[3].n_chunks == 1
 
 
+def test_tasks_follow_the_amount_of_distinct_text(spark):
+    def tasks(n_rows: int, n_texts: int) -> int:
+        return encoding_tasks(spark.range(n_rows).selectExpr(f"id % {n_texts} AS digest", f"{TASK_BYTES}L AS n_bytes"))
+
+    cores = spark.sparkContext.defaultParallelism
+    assert [tasks(5000, 5000), tasks(5000, 1000), tasks(5000, 1), tasks(0, 1)] == [5000, 1000, cores, cores]
+
+
+def test_copies_of_a_huge_text_all_get_its_count(table, configure, library_ids):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    rows = [(doc_id, prose(doc_id % 2, 600)) for doc_id in range(40)]
+    counts = count_tokens(table(rows).repartition(2), chunk_chars=1000, overlap_chars=100)
+    assert bag(counts, "doc_id", "n_tokens") == Counter((doc_id, len(library_ids(text))) for doc_id, text in rows)
+
+
 def test_odd_rows(table, library_ids):
     expected = Counter((doc_id, len((text or "").encode()), len(library_ids(text))) for doc_id, text in ODD_ROWS)
     assert bag(count_tokens(table(ODD_ROWS * 2)), "doc_id", "n_bytes", "n_tokens") == expected + expected
