@@ -20,11 +20,11 @@ from tallyhouse.sources.settings import Settings
 from tallyhouse.sources.snapshots import Snapshots
 from tallyhouse.sources.tables import Warehouse
 from tallyhouse.star.channels import channel_dimension, with_channel
-from tallyhouse.star.facts import return_fact
+from tallyhouse.star.facts import keyed_orders, return_fact
 from tallyhouse.star.products import known_products
 from tallyhouse.star.teams import team_dimension, valid_memberships
 
-from .nightly import STAR, keyed_orders, monthly_facts
+from .nightly import STAR, monthly_facts
 
 REPORTING_SCOPES = ("scope_sales", "scope_retail", "scope_b2b")
 SLICES = (

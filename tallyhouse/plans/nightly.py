@@ -31,7 +31,7 @@ from tallyhouse.star.discounts import with_discount_summary
 from tallyhouse.star.geography import geography_dimension
 from tallyhouse.star.products import known_products
 from tallyhouse.star.statuses import ORDER_STATES
-from tallyhouse.star.teams import team_dimension, valid_memberships, with_team
+from tallyhouse.star.teams import team_dimension, valid_memberships
 from tallyhouse.streaming.progress import consume
 
 logger = logging.getLogger(__name__)
@@ -69,14 +69,9 @@ _ORDER_DAY = dimensions.calendar_key("order_date")
 _ORDER_MONTH = f"int({_ORDER_DAY} DIV 100)"
 
 
-def keyed_orders(lake: Lake, memberships: DataFrame) -> DataFrame:
-    """All orders with their channel, sales scope and team."""
-    return with_channel(with_team(lake.channel_orders, memberships), lake.settings)
-
-
 def monthly_facts(keyed: DataFrame, customers: DataFrame, settings: Settings) -> dict[str, DataFrame]:
     """The `MONTHLY_FACTS` of some of the `keyed_orders`. Only the order fact needs the customers."""
-    shared = {"date_key": _ORDER_DAY, "channel_key": "channel_key", "team_key": "team_key", "month_key": _ORDER_MONTH}
+    shared = {"date_key": _ORDER_DAY, **facts.ATTRIBUTION_KEYS, "month_key": _ORDER_MONTH}
     described = ("order_code", "source_code", "total", "total_tax", "total_discount", "max_rate", "primary_type")
     return {
         "fact_orders": facts.order_fact(
@@ -159,7 +154,7 @@ def _replace_stale_months(
     lake: Lake, memberships: DataFrame, snapshots: Snapshots, full_refresh: bool
 ) -> tuple[dict[str, str], list[int], dict[str, DataFrame]]:
     """Returns the fingerprints of all months, the months replaced, and their facts beside the `member_dimensions`."""
-    keyed = keyed_orders(lake, memberships)
+    keyed = facts.keyed_orders(lake, memberships)
     tables = {name: snapshots.tables.table(name, partition_by=["month_key"]) for name in (*MONTHLY_FACTS, _MEMBERS)}
     months = month_fingerprints(with_customer_scope(keyed, lake.customers), lake.settings)
     earlier = [holder.state.get("months", {}) for holder in (snapshots, *tables.values())]

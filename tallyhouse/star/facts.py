@@ -8,7 +8,7 @@ from tallyhouse.functions.dates import date_key, hours_between, local_date, time
 from tallyhouse.functions.expressions import cols, one_of
 from tallyhouse.functions.text import UNKNOWN_KEY, member_key
 from tallyhouse.model.lake import Lake
-from tallyhouse.model.orders import named_orders, order_lines
+from tallyhouse.model.orders import named_orders, order_lines, with_customer_scope
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.nested import unnest
 from tallyhouse.quality.assertions import one_row_per
@@ -18,8 +18,10 @@ from tallyhouse.sources.tables import Warehouse
 from .channels import with_channel
 from .geography import geography_key
 from .statuses import payment_state, shipment_state
+from .teams import valid_memberships, with_team
 
 FIRST_SHIPPED_AT = "array_min(shipments.shipped_on)"
+ATTRIBUTION_KEYS = {"channel_key": "channel_key", "team_key": "team_key"}
 
 
 def line_discount_rate(line: str = "") -> str:
@@ -28,6 +30,11 @@ def line_discount_rate(line: str = "") -> str:
     return f"IF({discount} > 0 AND {price} > 0 AND {quantity} > 0, {discount} / ({price} * {quantity}), NULL)"
 
 
+def keyed_orders(lake: Lake, memberships: DataFrame) -> DataFrame:
+    """All orders with their channel, sales scope and team."""
+    return with_channel(with_team(lake.channel_orders, memberships), lake.settings)
+
+
 def order_fact(scoped_orders: DataFrame, settings: Settings, **more: str) -> DataFrame:
     """One row per order. `more` adds columns, here and in the other facts."""
     columns = {
@@ -93,17 +100,31 @@ def return_fact(returns: DataFrame, orders: DataFrame, **more: str) -> DataFrame
     )
 
 
-def fact_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the order fact: stable keys, revenue, timings and reporting scopes. A scope does not imply active."""
+def fact_orders(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, attributed: bool = False
+) -> DataFrame:
+    """Build the order fact: stable keys, revenue, timings and reporting scopes. A scope does not imply active.
+
+    With `attributed`, the team sheets are read too, and each row gets the keys of `dim_channels` and `dim_teams`.
+    """
     lake = Lake(spark, data_dir)
-    fact = order_fact(lake.scoped_orders, lake.settings)
+    orders = keyed_orders(lake, valid_memberships(lake)) if attributed else lake.channel_orders
+    keys = ATTRIBUTION_KEYS if attributed else {}
+    fact = order_fact(with_customer_scope(orders, lake.customers), lake.settings, **keys)
     return Warehouse(spark, out_dir).publish("fact_orders", fact, one_row_per("order_id")).drop("geography_key")
 
 
-def fact_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the line fact. Tax is only known per order, so it is taken out of each line in the order's proportion."""
-    fact = line_fact(Lake(spark, data_dir).orders)
-    return Warehouse(spark, out_dir).publish("fact_order_lines", fact).drop("geography_key")
+def fact_order_lines(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, attributed: bool = False
+) -> DataFrame:
+    """Build the line fact. Tax is only known per order, so it is taken out of each line in the order's proportion.
+
+    With `attributed`, each line gets its order's keys of `dim_channels` and `dim_teams`.
+    """
+    lake = Lake(spark, data_dir)
+    orders = keyed_orders(lake, valid_memberships(lake)) if attributed else lake.orders
+    keys = ATTRIBUTION_KEYS if attributed else {}
+    return Warehouse(spark, out_dir).publish("fact_order_lines", line_fact(orders, **keys)).drop("geography_key")
 
 
 def fact_payments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -21,6 +21,29 @@ def test_orders_lines_and_the_dimension_share_their_geography_keys(shop):
         assert [provinces[key] for _, key in shop.stored(fact, "order_id", "geography_key")] == ["North", "Unknown"]
 
 
+def test_attributed_facts_join_the_channel_and_team_dimensions(shop):
+    mall = {"source_code": "mall", "source_name": "Mall", "mapping_tag": "mall", "channel_format": "Web"}
+    shop.deliver("config_rows", {"order_source": mall})
+    members = ("a@shop.example|red|2026-01-01|2026-05-31", "a@shop.example|blue|2026-06-01|")
+    shop.deliver("sheet_rows", *sheet("team_members/1", "m", "Staff|Team|From|To", *members))
+    sold = {"seller_email": " A@shop.example", "line_items": [line("A"), line("B")]}
+    shop.deliver(
+        "order_versions",
+        order(1, "2026-05-31 23:59", tags=["from mall"], **sold),
+        order(2, "2026-06-01 00:00", source_code="gone", **sold),
+        order(3, None, source_code="mall", **sold),
+    )
+    shop.run(order_channel_assignment)
+    shop.run(team_sales_attribution)
+    channels, teams = map(shop.warehouse.read, ("dim_channels", "dim_teams"))
+    expected = [(1, "Mall", "RED"), (2, "Unknown", "BLUE"), (3, "Mall", "Unknown")]
+    for job, rows_per_order in ((fact_orders, 1), (fact_order_lines, 2)):
+        fact = shop.run(job, attributed=True)
+        described = fact.join(channels, "channel_key").join(teams, "team_key")
+        assert tuples(described, "order_id", "channel_name", "team") == sorted(expected * rows_per_order)
+        assert tuples(fact.drop("channel_key", "team_key")) == tuples(shop.run(job))
+
+
 def test_the_channel_dimension_has_every_branch_of_a_generic_source(shop):
     counter = {"order_source": {"source_code": "counter", "source_name": "Counter", "per_branch": True}}
     shop.deliver("config_rows", counter, {"branch": {"branch_code": "B1", "branch_name": "Quay"}})
