@@ -35,9 +35,15 @@ def key_hash(keys: Sequence[str], schema: StructType) -> str:
     return f"xxhash64({', '.join(f'try_cast({key} AS {schema[key].dataType.simpleString()})' for key in keys)})"
 
 
-def neighbourhood(keys: Sequence[str]) -> str:
-    """The same for keys that differ only in their last four digits. Ids that were made together change together."""
-    return "xxhash64(" + ", ".join(f"regexp_replace(string({key}), '[0-9]{{1,4}}$', '')" for key in keys) + ")"
+def in_key_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows in tasks that each hold one range of keys, in order.
+
+    Ids that were made together change together, so a batch of recent ones lies in a few files however large the table
+    is. The other plain columns break ties, which spreads a key that has very many rows over several tasks. Finding
+    the ranges runs the last stage of the rows twice, so the output of a stateful stream has to be staged first.
+    """
+    plain = (f"`{name}`" for name, kind in rows.dtypes if "<" not in kind and kind != "variant")
+    return rows.repartitionByRange(*keys, F.xxhash64(*keys, *plain)).sortWithinPartitions(*keys)
 
 
 def rows_with_hashes(stored: DataFrame, wanted: DataFrame, keys: Sequence[str], most_named: int) -> DataFrame:

@@ -24,7 +24,7 @@ from tallyhouse.operators.picking import first_per_key
 from tallyhouse.session import together
 
 from .files import Folder
-from .keyed_files import BLOOM_FILTER_OPTIONS, KEY_HASH, files_with_keys, key_hash, neighbourhood
+from .keyed_files import BLOOM_FILTER_OPTIONS, KEY_HASH, files_with_keys, in_key_ranges, key_hash
 from .scratch import scratch_folder, staged
 
 # The most rows in a file of a table with keys, and so the most that a change to one row rewrites.
@@ -230,18 +230,17 @@ class Table:
         return self._commit(stored, rows, [self._write(stored, rows)], self._except(stored.paths, touched), state)
 
     def _write(self, stored: _Version, rows: DataFrame) -> str:
-        folder, together_by, options = f"write_id=w{uuid4().hex}", stored.partition_by, {}
+        folder, options = f"write_id=w{uuid4().hex}", {}
+        if stored.partition_by:
+            # Rebalancing gives each partition few files, yet splits one that is too large for a task.
+            rows = rows.hint("rebalance", *stored.partition_by).sortWithinPartitions(*stored.partition_by, *stored.keys)
+        elif stored.keys:
+            rows = in_key_ranges(rows, stored.keys)
         if stored.keys:
-            hashed = key_hash(stored.keys, stored.schema_with(rows))
-            rows = rows.selectExpr("*", f"{hashed} AS {KEY_HASH}", f"{neighbourhood(stored.keys)} AS _near")
-            together_by = together_by or ["_near"]
+            rows = rows.selectExpr("*", f"{key_hash(stored.keys, stored.schema_with(rows))} AS {KEY_HASH}")
             rows_per_file = self.spark.conf.get(ROWS_PER_FILE_SETTING, str(ROWS_PER_FILE))
             options = BLOOM_FILTER_OPTIONS | {"maxRecordsPerFile": rows_per_file}
-        if together_by:
-            # Rebalancing gives each partition few files, yet splits one that is too large for a task.
-            rows = rows.hint("rebalance", *together_by).sortWithinPartitions(*stored.partition_by, *stored.keys)
-        writer = rows.drop("_near").write.options(**options).partitionBy(*stored.partition_by)
-        writer.parquet(f"{self._folder.path}/{folder}")
+        rows.write.options(**options).partitionBy(*stored.partition_by).parquet(f"{self._folder.path}/{folder}")
         return folder
 
     def _files(self, stored: _Version, paths: list[str]) -> DataFrame:

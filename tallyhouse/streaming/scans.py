@@ -87,7 +87,11 @@ class ScanHours:
         handed_on = file_stream(stateful_session(self._warehouse.spark), self._handed_on, _SCAN_COLUMNS)
         scans = without_repeats(handed_on, SCAN_KEY, "occurred_at", self._lateness)
         progress = self._warehouse.progress_folder("scan_hours")
-        run_stream(hourly_scans(scans), lambda hours, _batch_id: self._closed.insert_new(hours), progress)
+        run_stream(hourly_scans(scans), self._write_closed, progress)
+
+    def _write_closed(self, batch: DataFrame, _batch_id: int) -> None:
+        with staged(batch) as hours:
+            self._closed.insert_new(hours)
 
     def totals(self) -> DataFrame:
         """All hours: the closed ones as written, and counted anew those that are open or had scans out of order."""

@@ -5,6 +5,7 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.model.lake import Lake
 from tallyhouse.quality.assertions import DataCheckError, one_row_per
@@ -165,6 +166,25 @@ def test_a_small_batch_reads_and_writes_only_its_file(spark, warehouse, configur
     assert tuples(table.read(), "count(*)", "sum(v)") == [(5000, changes.count())]
 
 
+@pytest.mark.parametrize("n_rows", [300_000, 1_200_000])
+def test_a_batch_of_recent_ids_costs_the_same_in_a_larger_table(spark, warehouse, configure, n_rows):
+    configure({"spark.sql.shuffle.partitions": str(n_rows // 100_000), "spark.sql.adaptive.enabled": "false"})
+    table = warehouse.table("t", keys=["k"])
+    table.replace(spark.range(n_rows).selectExpr("id AS k", "0 AS v"))
+    recent = spark.range(n_rows - 60_000, n_rows, 500).selectExpr("id AS k", "1 AS v")
+    rewritten = set(table.read().inputFiles()) - set(table.merge_first(recent, ["v DESC"]).inputFiles())
+    assert spark.read.parquet(*rewritten).count() < 140_000
+    assert tuples(table.read(), "count(*)", "sum(v)") == [(n_rows, 120)]
+
+
+def test_a_hot_key_is_written_by_several_tasks_and_replaced_whole(spark, warehouse, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    table = warehouse.table("t", keys=["k"])
+    stored = table.replace(spark.range(30_000).selectExpr("IF(id % 3 = 0, 0, id) AS k", "id AS v", "map(1, id) AS m"))
+    assert stored.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 7500
+    assert tuples(table.upsert(spark.range(1).selectExpr("id AS k")), "count(*)", "count_if(k = 0)") == [(20_001, 1)]
+
+
 def hashed(spark, first: int, end: int, step: int = 1, value: int = 0):
     return spark.range(first, end, step).selectExpr("md5(string(id)) AS k", f"{value} AS v", "int(id % 10) AS month")
 
