@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.expressions import one_of
-from tallyhouse.operators.joins import having, within_range_of
+from tallyhouse.functions.expressions import cols, one_of, over
+from tallyhouse.operators.joins import having, stack, within_range_of
 
 KEY_HASH = "_key_hash"
 MOST_NAMED_KEYS = 10_000
@@ -62,3 +62,18 @@ def files_with_keys(
     """The addresses of those files of a Parquet scan that hold a wanted key. Nulls are equal."""
     found = rows_with_hashes(stored.select(*keys, KEY_HASH, "_metadata.file_path"), wanted, keys, most_named)
     return [unquote(address) for (address,) in found.select("file_path").distinct().collect()]
+
+
+def contested_files(
+    stored: DataFrame, newcomers: DataFrame, keys: Sequence[str], per: Sequence[str], order: Sequence[str]
+) -> dict[str, bool]:
+    """The address of each file that holds a newcomer's key, and whether a newcomer beats one of its rows.
+
+    Rows compete if they agree in the keys and the `per` columns. The first in `order` wins, and on a tie the stored
+    one. Only the columns that decide this are read.
+    """
+    held = rows_with_hashes(stored.select(*cols("*", _file="_metadata.file_path")), newcomers, keys, MOST_NAMED_KEYS)
+    place = f"row_number() {over([*keys, *per], [*order, '_file'])}"
+    placed = stack(held, newcomers).select(*cols("_file", _place=place)).where("_file IS NOT NULL")
+    verdicts = placed.groupBy("_file").agg(*cols("max(_place) > 1"))
+    return {unquote(address): is_beaten for address, is_beaten in verdicts.collect()}

@@ -24,7 +24,7 @@ from tallyhouse.operators.picking import first_per_key
 from tallyhouse.session import together
 
 from .files import Folder
-from .keyed_files import BLOOM_FILTER_OPTIONS, KEY_HASH, files_with_keys, in_key_ranges, key_hash
+from .keyed_files import BLOOM_FILTER_OPTIONS, KEY_HASH, contested_files, files_with_keys, in_key_ranges, key_hash
 from .scratch import scratch_folder, staged
 
 # The most rows in a file of a table with keys, and so the most that a change to one row rewrites.
@@ -79,6 +79,10 @@ class _Version(NamedTuple):
         known = StructType.fromJson(self.schema)
         return StructType([*known, *(field for field in rows.schema if field.name not in known.names)])
 
+    def path_of(self, address: str) -> str:
+        """The path within the table of the file at a full address."""
+        return "/".join(address.split("/")[-len(self.partition_by) - 2 :])
+
 
 def _write_of(path: str) -> str:
     return path.partition("/")[0]
@@ -176,24 +180,37 @@ class Table:
             new = without(candidates, self._scan(stored, self._files_with(stored, candidates)), self.keys)
             return self._commit(stored, new, [self._write(stored, new)], stored.paths, state)
 
-    def upsert(self, rows: DataFrame, touched: DataFrame | None = None, **state: Any) -> DataFrame:
-        """Replace all stored rows of the keys in `rows`, or of the wider set `touched`, some of which may vanish."""
-        if not self.exists:
+    def upsert(
+        self, rows: DataFrame, touched: DataFrame | None = None, onto: int | None = None, **state: Any
+    ) -> DataFrame:
+        """Replace all stored rows of the keys in `rows`, or of the wider set `touched`, some of which may vanish.
+
+        With `onto`, the change is made to that version, and whatever has been written since is undone with it.
+        """
+        newest = self._stored()
+        if not newest.number or onto == 0:
             return self.replace(rows, **state)
+        stored = self._stored(onto)._replace(number=newest.number) if onto else newest
         with staged(rows if touched is None else touched.select(*self.keys).distinct()) as keys:
-            new = keys if touched is None else rows
-            return self._rewrite(keys, lambda old: stack(without(old, keys, self.keys), new), state)
+            new, files = keys if touched is None else rows, self._files_with(stored, keys)
+            return self._rewrite(stored, files, stack(without(self._scan(stored, files), keys, self.keys), new), state)
 
     def merge_first(self, rows: DataFrame, order: Sequence[str], per: Sequence[str] = (), **state: Any) -> DataFrame:
         """Keep, per key and any `per` columns, the row that comes first in `order` among the stored and the new ones.
 
-        The outcome is the same however rows are split into calls and however often a call is repeated.
+        The outcome is the same however rows are split into calls and however often a call is repeated. A file is
+        replaced only if one of its rows is beaten, so repeats and versions that come too late rewrite nothing.
         """
-        firsts = partial(first_per_key, keys=[*self.keys, *per], order=order)
-        if not self.exists:
+        stored, identity = self._stored(), [*self.keys, *per]
+        firsts = partial(first_per_key, keys=identity, order=order)
+        if not stored.number:
             return self.replace(firsts(rows), **state)
         with staged(firsts(rows)) as newcomers:
-            return self._rewrite(newcomers, lambda old: firsts(stack(old, newcomers)), state)
+            beaten, upheld = self._beaten_and_upheld_files(stored, newcomers, per, order)
+            if upheld:
+                newcomers = without(newcomers, having(self._scan(stored, upheld), newcomers, identity), identity)
+            merged = stack(self._scan(stored, beaten), newcomers)
+            return self._rewrite(stored, beaten, firsts(merged) if beaten else merged, state)
 
     def _stored(self, version: int | None = None) -> _Version:
         if record := self._commits.read(version):
@@ -217,17 +234,28 @@ class Table:
             waiting = [child for path in waiting if path in above for child in self._folder.children(path)]
         return left
 
-    def _files_with(self, stored: _Version, rows: DataFrame) -> list[str]:
+    def _keyed_files(self, stored: _Version) -> DataFrame:
         if not self.keys or stored.keys != self.keys:
             raise ValueError(f"{self._folder.path} is stored by the keys {stored.keys}, not {self.keys}")
-        found = files_with_keys(self._files(stored, stored.paths), rows, self.keys) if stored.paths else []
-        return ["/".join(address.split("/")[-len(stored.partition_by) - 2 :]) for address in found]
+        return self._files(stored, stored.paths)
 
-    def _rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], state: dict[str, Any]) -> DataFrame:
-        stored = self._stored()
-        touched = self._files_with(stored, keys)
-        rows = change(self._scan(stored, touched))
-        return self._commit(stored, rows, [self._write(stored, rows)], self._except(stored.paths, touched), state)
+    def _files_with(self, stored: _Version, rows: DataFrame) -> list[str]:
+        files = self._keyed_files(stored)
+        return list(map(stored.path_of, files_with_keys(files, rows, self.keys))) if stored.paths else []
+
+    def _beaten_and_upheld_files(
+        self, stored: _Version, newcomers: DataFrame, per: Sequence[str], order: Sequence[str]
+    ) -> tuple[list[str], list[str]]:
+        files = self._keyed_files(stored)
+        verdicts = contested_files(files, newcomers, self.keys, per, order).items() if stored.paths else ()
+        return (
+            [stored.path_of(address) for address, is_beaten in verdicts if is_beaten],
+            [stored.path_of(address) for address, is_beaten in verdicts if not is_beaten],
+        )
+
+    def _rewrite(self, stored: _Version, files: list[str], rows: DataFrame, state: dict[str, Any]) -> DataFrame:
+        """Put the rows in the place of some files."""
+        return self._commit(stored, rows, [self._write(stored, rows)], self._except(stored.paths, files), state)
 
     def _write(self, stored: _Version, rows: DataFrame) -> str:
         folder, options = f"write_id=w{uuid4().hex}", {}

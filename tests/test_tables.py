@@ -201,6 +201,47 @@ def test_many_hashed_keys_rewrite_only_the_files_that_hold_them(spark, warehouse
     assert tuples(changed, "count(*)", "count(DISTINCT k)", "sum(v)") == [(50_500, 50_500, 505)]
 
 
+@pytest.mark.parametrize("step", [1, 97], ids=["by a scan of the keys", "by Bloom filters"])
+def test_repeats_and_late_versions_rewrite_no_file(spark, warehouse, configure, step):
+    configure({ROWS_PER_FILE_SETTING: "1000"})
+    table = warehouse.table("t", keys=["k"], partition_by=["month"])
+    before = set(table.replace(hashed(spark, 0, 20_000, value=5)).inputFiles())
+    losers = hashed(spark, 0, 10_000, step, value=5).union(hashed(spark, 10_000, 20_000, step, value=4))
+    assert set(table.merge_first(losers, ["v DESC"], cursor=1).inputFiles()) == before
+    assert table.state == {"cursor": 1}
+    merged = table.merge_first(losers.union(hashed(spark, 19_999, 20_001, value=6)), ["v DESC"])
+    assert len(before - set(merged.inputFiles())) == 1
+    assert tuples(merged, "count(*)", "count(DISTINCT k)", "min(v)", "count_if(v = 6)") == [(20_001, 20_001, 5, 2)]
+
+
+def test_another_event_of_a_stored_key_is_only_added(warehouse, rows):
+    table = warehouse.table("t", keys=["k"])
+    before = set(table.merge_first(rows("(1, 1, 0), (1, NULL, 0)", "k, event, v"), ["v"], per=["event"]).inputFiles())
+    merged = table.merge_first(rows("(1, 2, 9), (1, NULL, 9)", "k, event, v"), ["v"], per=["event"])
+    assert before < set(merged.inputFiles())
+    assert tuples(merged) == [(1, 1, 0), (1, 2, 9), (1, None, 0)]
+
+
+def test_random_merges_keep_the_greatest_value_of_each_key(warehouse, rows, configure):
+    configure({ROWS_PER_FILE_SETTING: "3"})
+    table, expected, draw = warehouse.table("t", keys=["k"], partition_by=["p"]), {}, random.Random(2)
+    for _ in range(6):
+        given = [(draw.randrange(20), draw.randrange(10)) for _ in range(15)]
+        table.merge_first(rows(", ".join(str((k, v, v % 2)) for k, v in given), "k, v, p"), ["v DESC"])
+        for key, value in given:
+            expected[key] = max(value, expected.get(key, value))
+        assert tuples(table.read(), "k", "v") == sorted(expected.items())
+
+
+def test_an_upsert_onto_an_earlier_version_undoes_the_later_ones(warehouse, rows):
+    table = warehouse.table("t", keys=["k"])
+    table.upsert(rows("(1, 'a'), (2, 'b')"), cursor=1)
+    table.upsert(rows("(1, 'undone'), (3, 'undone')"), cursor=2)
+    assert tuples(table.upsert(rows("(2, 'c')"), onto=1)) == [(1, "a"), (2, "c")]
+    assert (table.version, table.state) == (3, {"cursor": 1})
+    assert tuples(table.upsert(rows("(4, 'd')"), onto=0)) == [(4, "d")]
+
+
 def test_bloom_filters_spare_the_other_files_and_a_large_batch_finds_the_same(spark, warehouse, configure):
     configure({ROWS_PER_FILE_SETTING: "1000", "spark.sql.adaptive.enabled": "false"})
     stored = spark.read.parquet(*warehouse.table("t", keys=["k"]).replace(hashed(spark, 0, 20_000)).inputFiles())
