@@ -16,6 +16,7 @@ from tallyhouse.operators.nested import computed_once
 from .corpus import read_table
 
 EXAMPLES_PER_SLICE = 16
+_SAID = {"role": "coalesce(role, '')", "text": "coalesce(text, '')"}
 
 
 def _exactly(text: str) -> str:
@@ -49,6 +50,9 @@ class ChatTemplate:
             text = f"replace({text}, {literal(control)}, {literal(control[0] + '\\' + control[1:])})"
         return text
 
+    def header(self, role: str) -> str:
+        return f"concat({literal(self.start)}, {self.escape(role)}, {literal(self.separator)})"
+
     def unescape(self, text: str) -> str:
         return f"regexp_replace({text}, {literal(r'(?s)\\(.)')}, {literal('$1')})"
 
@@ -61,11 +65,10 @@ class ChatTemplate:
 
 def _transcripts(turns: DataFrame, template: ChatTemplate, keep_unanswered: bool) -> DataFrame:
     """Each conversation's `transcript`, and where its examples end and have their trainable span."""
-    turns = turns.select(*cols("conv_id", "turn", role="coalesce(role, '')", text="coalesce(text, '')"))
-    header = f"concat({literal(template.start)}, {template.escape('role')}, {literal(template.separator)})"
+    turns = turns.where("conv_id IS NOT NULL").select(*cols("conv_id", "turn", **_SAID))
     order = ["conv_id"], ["turn", "role", "text"]
     rendered = turns.select(*cols("*", place=f"row_number() {over(*order)}", is_last=f"lead(0) {over(*order)} IS NULL"))
-    rendered = rendered.select(*cols("*", header=header, body=template.escape("text")))
+    rendered = rendered.select(*cols("*", header=template.header("role"), body=template.escape("text")))
     size = f"length(header) + length(body) + {len(template.end)}"
     placed = rendered.select(*cols("*", through=f"int(sum({size}) {over(*order, UP_TO_ROW)})"))
     target = record(
@@ -97,6 +100,23 @@ def _short_and_long_examples(turns: DataFrame, template: ChatTemplate, keep_unan
     return [part.selectExpr("*", "inline(targets)").selectExpr(*columns) for part in parts]
 
 
+def _lone_examples(turns: DataFrame, template: ChatTemplate, keep_unanswered: bool) -> DataFrame:
+    """Each row without a conv_id as a conversation of that one turn. It stays where it is, however many there are."""
+    rendered = turns.where("conv_id IS NULL").select(*cols("conv_id", **_SAID)).select(
+        *cols("conv_id", is_reply="role = 'assistant'", header=template.header("role"), body=template.escape("text"))
+    )
+    return rendered.where(f"is_reply OR {keep_unanswered}").select(
+        *cols(
+            "conv_id",
+            n_turns="1L",
+            is_reply="is_reply",
+            text=f"concat(header, body, {literal(template.end)})",
+            loss_start="length(header) + IF(is_reply, 0, length(body))",
+            loss_end="length(header) + length(body)",
+        )
+    )
+
+
 def expand_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), keep_unanswered: bool = False
 ) -> DataFrame:
@@ -107,20 +127,16 @@ def expand_conversations(
     empty span and `is_reply` false; then the examples lose no turn.
 
     Turns are ordered by `turn` (nulls last), then role and text, and repeated rows are repeated turns. A null role or
-    text is empty, rows without a conv_id are one conversation, and an empty table gives no rows. The last example of
-    a conversation holds all of it, so a conversation has to fit in one value. The examples of a long one, whose
-    size grows with the square of its turns, are made in many tasks. Further columns are ignored whatever their names.
+    text is empty, and an empty table gives no rows. A row without a conv_id is a conversation of its own, so that no
+    stranger's turn becomes its context. The last example of a conversation holds all of it, so a conversation has to
+    fit in one value. The examples of a long one, whose size grows with the square of its turns, are made in many
+    tasks. Further columns are ignored whatever their names.
     """
-    return stack(*_short_and_long_examples(turns, template, keep_unanswered))
-
+    given = turns, template, keep_unanswered
+    return stack(*_short_and_long_examples(*given), _lone_examples(*given))
 
-def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Read each conversation back from its examples, as sizes and digests to compare with the source.
 
-    `n_turns` and `turns_sha256` (of role, newline, text, newline per turn) come from parsing the longest example.
-    `loss_chars` and `loss_sha256` cover the unescaped trainable spans in order, and `formatted_chars` all examples.
-    A repeated example counts each time, further columns are ignored, and an empty table gives no rows.
-    """
+def _audit(examples: DataFrame, template: ChatTemplate, are_lone: bool = False) -> DataFrame:
     parsed = computed_once(
         examples.select("conv_id", "text", "loss_start", "loss_end"),
         turns=template.parse("text"),
@@ -128,8 +144,12 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate())
     )
     plain = "array_join(transform(turns, turn -> concat(turn.role, '\\n', turn.text, '\\n')), '')"
     found = record(n_turns="bigint(size(turns))", digest=f"sha2({plain}, 256)", trained="trained")
-    grouped = parsed.groupBy("conv_id").agg(*cols(found=f"sort_array(collect_list({found}))", size="sum(length(text))"))
-    return grouped.select(
+    if are_lone:
+        whole = parsed.select(*cols("conv_id", found=f"array({found})", size="bigint(length(text))"))
+    else:
+        gathered = cols(found=f"sort_array(collect_list({found}))", size="sum(length(text))")
+        whole = parsed.groupBy("conv_id").agg(*gathered)
+    return whole.select(
         *cols(
             "conv_id",
             n_turns="element_at(found, -1).n_turns",
@@ -142,13 +162,26 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate())
     )
 
 
+def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Read each conversation back from its examples, as sizes and digests to compare with the source.
+
+    `n_turns` and `turns_sha256` (of role, newline, text, newline per turn) come from parsing the longest example.
+    `loss_chars` and `loss_sha256` cover the unescaped trainable spans in order, and `formatted_chars` all examples.
+    A repeated example counts each time, and one without a conv_id is a conversation of its own. Further columns are
+    ignored, and an empty table gives no rows.
+    """
+    lone = _audit(examples.where("conv_id IS NULL"), template, are_lone=True)
+    return stack(_audit(examples.where("conv_id IS NOT NULL"), template), lone)
+
+
 def expand_and_audit(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """`audit_examples` of `expand_conversations` with `keep_unanswered`, to try a template without storing examples.
 
     A short conversation is read back in the task that expands it, so its text is shuffled only once.
     """
     parts = _short_and_long_examples(turns, template, keep_unanswered=True)
-    return stack(*(audit_examples(examples, template) for examples in parts))
+    lone = _audit(_lone_examples(turns, template, keep_unanswered=True), template, are_lone=True)
+    return stack(*(_audit(examples, template) for examples in parts), lone)
 
 
 def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,8 +18,8 @@ COLUMNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 
 def digests(rows) -> Counter:
     expected = Counter()
-    for conv_id in {row[0] for row in rows}:
-        own = (row[1:] for row in rows if row[0] == conv_id)
+    named = [(key, [row[1:] for row in rows if row[0] == key]) for key in {row[0] for row in rows} - {None}]
+    for conv_id, own in named + [(None, [row[1:]]) for row in rows if row[0] is None]:
         turns = sorted((turn is None, turn or 0, role or "", text or "") for turn, role, text in own)
         said = "".join(f"{role}\n{text}\n" for *_, role, text in turns)
         replies = "".join(text for *_, role, text in turns if role == "assistant")
@@ -64,6 +64,15 @@ def test_odd_rows(table):
     assert bag(expand_conversations(table(rows, COLUMNS)), "conv_id") == {(1,): 1, (2,): 2, (4,): 1, (None,): 1}
 
 
+def test_rows_without_a_conversation_stand_alone_and_are_not_gathered(spark):
+    roles = "IF(id % 2 = 0, 'user', 'assistant') AS role"
+    turns = spark.range(0, 6000, 1, 4).selectExpr("IF(id < 2, 1L, NULL) AS conv_id", "id AS turn", roles, "'x' AS text")
+    lone = expand_conversations(turns).where("conv_id IS NULL").selectExpr("*", "spark_partition_id() AS task")
+    assert bag(lone, "n_turns", "text", "loss_start", "loss_end") == {(1, "<s>assistant<|sep|>x</s>", 19, 20): 2999}
+    assert len(bag(lone, "task")) == 4
+    assert bag(expand_and_audit(turns), "conv_id", "n_turns") == {(1, 2): 1, (None, 1): 5998}
+
+
 def test_a_long_conversation_is_expanded_in_several_tasks(table, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = [(1, turn, ("user", "assistant")[turn % 2], prose(turn, 5)) for turn in range(301)]
