@@ -37,16 +37,16 @@ def _pattern_index(rules: DataFrame, literal_runs: str) -> DataFrame:
     runs = rules.select("pattern").distinct().select(*cols("*", runs=f"CAST({literal_runs} AS ARRAY<BINARY>)"))
     sized = runs.select(*cols("*", width=f"least(array_max(transform(runs, run -> length(run))), {GRAM_BYTES})"))
     own_grams = f"array_distinct(flatten(transform(runs, run -> {_grams('run', 'width')})))"
-    grams = sized.select(*cols("pattern", _gram=f"explode({own_grams})"))
+    grams = sized.select(*cols("pattern", "width", _gram=f"explode({own_grams})"))
     counted = lookup(grams, grams.groupBy("_gram").count(), "_gram", "inner")
     return first_per_key(counted, ["pattern"], ["count", "_gram"]).drop("count")
 
 
-def _probes(texts: DataFrame, text: str) -> DataFrame:
-    """Every `_gram` of every text, beside the text's `_hash`. The text itself would be copied once per n-gram."""
+def _probes(texts: DataFrame, text: str, widths: Sequence[int]) -> DataFrame:
+    """Each text's `_gram`s of these widths, beside its `_hash`. The text itself would be copied once per n-gram."""
     marked = computed_once(texts, _hash=f"xxhash64({text})", _bytes=f"binary({_marked(text)})")
     places = marked.select(*cols("_hash", "_bytes", at="explode(sequence(1, length(_bytes)))"))
-    every_width = ", ".join(f"xxhash64(substr(_bytes, at, {width}))" for width in range(1, GRAM_BYTES + 1))
+    every_width = ", ".join(f"xxhash64(substr(_bytes, at, {width}))" for width in widths)
     return places.select(*cols("_hash", _gram=f"explode(array({every_width}))"))
 
 
@@ -54,10 +54,12 @@ def pattern_candidates(texts: DataFrame, rules: DataFrame, text: str, substrings
     """One row per text and `pattern` whose indexed n-gram it holds. No pattern matches a text without being one.
 
     The index is written first, so that the planner knows its size. A small one is then probed where the texts lie,
-    and for a large one only pairs of hashes are shuffled.
+    and for a large one only pairs of hashes are shuffled. Short n-grams are probed only if some pattern needs them.
     """
     runs = "array(IF(pattern = '', chr(2), pattern))" if substrings else f"split({_marked('pattern')}, '[%_]')"
-    found = lookup(_probes(texts, text), stage(_pattern_index(rules, runs)), "_gram", "inner")
+    index = stage(_pattern_index(rules, runs))
+    widths = sorted(width for (width,) in index.select("width").distinct().take(GRAM_BYTES))
+    found = lookup(_probes(texts, text, widths or [GRAM_BYTES]), index, "_gram", "inner")
     return lookup(texts, found.select("_hash", "pattern").distinct(), {f"xxhash64({text})": "_hash"}, "inner")
 
 

@@ -70,6 +70,15 @@ def test_any_text_of_a_list_may_match(table):
     assert tuples(found, "row", "rule") == [(0, 0), (1, 1), (2, None), (3, None), (4, None)]
 
 
+@pytest.mark.parametrize("patterns", [[], ["%abab%", "bbb%"], ["%abab%", "%bb_"]])
+def test_patterns_that_need_only_some_widths_of_n_grams(table, patterns):
+    texts = words(6, "ab", 60, 7)[1:]
+    rows = table("row INT, text STRING", enumerate(texts))
+    rules = table("rule INT, pattern STRING", enumerate(patterns))
+    firsts = [next((rule for rule, pattern in enumerate(patterns) if is_like(text, pattern)), None) for text in texts]
+    assert tuples(pattern_join(rows, rules, "text", ["rule"]), "row", "rule") == list(enumerate(firsts))
+
+
 def test_a_text_is_tested_against_few_of_many_similar_patterns(spark):
     texts = spark.range(5000).selectExpr("concat('campaign-', id, '-spring') AS text")
     rules = spark.range(1000, 3000).selectExpr("concat(IF(id % 2 = 0, 'campaign-', '%-'), id, '-%') AS pattern")
