@@ -7,11 +7,11 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.arithmetic import divide_rounded, money_total, ratio
+from tallyhouse.functions.arithmetic import divide_rounded, money_total, ratio, total
 from tallyhouse.functions.expressions import cols, first_label, literal
 from tallyhouse.model.orders import with_measures
 from tallyhouse.model.versions import NEWEST_VERSION, VERSION_COLUMNS
-from tallyhouse.operators.joins import stack, without
+from tallyhouse.operators.joins import having, stack
 from tallyhouse.operators.picking import first_per_key
 from tallyhouse.periods import DEFAULT_TODAY
 from tallyhouse.session import together
@@ -31,6 +31,13 @@ HISTORY_AGGREGATES = {
     "cancelled_orders": "count_if(status = 'cancelled')",
     "placed_orders": "count_if(status IS DISTINCT FROM 'draft')",
 }
+# The figures of a history that add up over its days, and so can be taken back.
+_SUMS = {
+    "order_count": total("order_count"),
+    "lifetime_value": money_total("lifetime_value"),
+    **{name: total(name) for name in ("discounted_orders", "cancelled_orders", "placed_orders")},
+}
+_DAY = ("customer_id", "order_date")
 # A customer has each signal once this multiple of their usual gap has passed.
 SIGNAL_FROM_GAPS = {"OVERDUE": 1.5, "DUE_SOON": 0.8}
 
@@ -73,26 +80,55 @@ def customer_metrics(history: DataFrame, today: date) -> DataFrame:
     )
 
 
+def customer_days(orders: DataFrame) -> DataFrame:
+    """The totals of each customer and day. Undated orders share the day null."""
+    per_day = orders.where("customer_id IS NOT NULL").groupBy(*_DAY)
+    return per_day.agg(*cols(**{name: HISTORY_AGGREGATES[name] for name in _SUMS}))
+
+
+def day_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What has to be added to the `customer_days` when some orders change."""
+    taken_back = customer_days(before).select(*cols(*_DAY, **{name: f"-{name}" for name in _SUMS}))
+    return stack(taken_back, customer_days(after))
+
+
+def history_of_days(days: DataFrame) -> DataFrame:
+    """The `purchase_history` of the orders behind some `customer_days`."""
+    bought_on = "IF(order_count > 0, order_date, NULL)"
+    dates = cols(first_date=f"min({bought_on})", last_date=f"max({bought_on})", purchase_days=f"count({bought_on})")
+    return days.groupBy("customer_id").agg(*dates, *cols(**_SUMS)).where("order_count > 0")
+
+
+def _newer_versions(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """The newest arrived version of each order, unless the known one is as new."""
+    both = stack(known.select(*cols("*", is_new="false")), arrived.select(*cols("*", is_new="true")))
+    return first_per_key(both, ["order_id"], [*NEWEST_VERSION, "is_new"]).where("is_new").drop("is_new")
+
+
 def apply_order_changes(versions: DataFrame, warehouse: Warehouse) -> None:
-    """Merge new order versions, and work out again every customer who owns or owned one of those orders.
+    """Merge order versions, and work out again the whole history of all who own or owned an order that changed.
 
-    The orders are stored twice, by id and by customer, so that neither question needs a scan. The table by id is
-    written last. Until then it still names the earlier owners, so an interrupted increment can simply be repeated.
+    Histories are worked out from stored totals per day, so even the walk-in customer, who is in every batch, costs one
+    row per day of the calendar and not one per order. Repeats and versions that come too late touch nobody.
+
+    The orders are written last, with the versions of the two tables that reflect them. An increment builds on those
+    versions, so whatever an interrupted one had written is undone, however its rows are split the next time.
     """
-    by_id = warehouse.table("customer_metric_orders", keys=["order_id"])
-    by_customer, history = (warehouse.table(name, ["customer_id"]) for name in ("customer_orders", "customer_metrics"))
+    orders = warehouse.table("customer_metric_orders", keys=["order_id"])
+    days, history = (warehouse.table(name, ["customer_id"]) for name in ("customer_days", "customer_metrics"))
+    days_version, history_version = orders.state["reflected_in"] if orders.exists else (0, 0)
     kept = ("order_id", "customer_id", "order_date", "status", "is_purchase", "total", "total_discount")
-    changes = with_measures(versions).select(*VERSION_COLUMNS, *kept)
-    before = by_id.read_keys_of(changes)
-    with staged(first_per_key(stack(before, changes), ["order_id"], NEWEST_VERSION)) as current:
-        touched = stack(before, current).where("customer_id IS NOT NULL")
-        owned = stack(without(by_customer.read_keys_of(touched), current, "order_id"), current)
-        together(
-            versions.sparkSession,
-            lambda: by_customer.upsert(owned.where("customer_id IS NOT NULL"), touched),
-            lambda: history.upsert(purchase_history(owned), touched),
-        )
-        by_id.upsert(current)
+    arrived = with_measures(versions).select(*VERSION_COLUMNS, *kept)
+    known = orders.read_keys_of(arrived)
+    with staged(_newer_versions(arrived, known)) as changed:
+        with staged(day_changes(having(known, changed, "order_id"), changed)) as changes:
+            summed = stack(days.read_keys_of(changes, days_version), changes).groupBy(*_DAY).agg(*cols(**_SUMS))
+            together(
+                versions.sparkSession,
+                lambda: days.upsert(summed.where("placed_orders > 0"), changes, onto=days_version),
+                lambda: history.upsert(history_of_days(summed), changes, onto=history_version),
+            )
+        orders.upsert(changed, reflected_in=[days.version, history.version])
 
 
 def customer_metrics_refresh(

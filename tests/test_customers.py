@@ -43,6 +43,42 @@ def test_an_order_that_changes_hands_updates_both_customers_after_a_stop(shop):
     assert tuples(refreshed, "customer_id", "order_count", "recency_days") == [(2, 2, 30), (3, 1, 30)]
 
 
+def test_an_interrupted_increment_is_undone_when_the_next_run_cuts_differently(shop):
+    shop.deliver("order_versions", order(1, customer_id=1), order(2, customer_id=2))
+    with stopped_before_commit("customer_metric_orders"):
+        shop.run(customer_metrics_refresh, cutoffs=[])
+    shop.run(customer_metrics_refresh, cutoffs=[])
+    shop.deliver(
+        "order_versions",
+        order(1, customer_id=3, loaded_at=at("2026-06-10"), modified_on=at("2026-06-10")),
+        order(2, total=70, customer_id=2, loaded_at=at("2026-06-10"), modified_on=at("2026-06-10")),
+        order(1, customer_id=4, loaded_at=at("2026-06-12"), modified_on=at("2026-06-12")),
+    )
+    with stopped_before_commit("customer_metric_orders"):
+        shop.run(customer_metrics_refresh, cutoffs=[at("2026-06-11")])
+    assert shop.stored("customer_metrics", "customer_id") == [(2,), (3,)]
+    refreshed = shop.run(customer_metrics_refresh, cutoffs=[])
+    assert tuples(refreshed, "customer_id", "order_count", "lifetime_value") == [(2, 1, 70), (4, 1, 100)]
+
+
+def test_a_customer_with_many_orders_costs_one_row_per_day(shop):
+    shop.deliver("order_versions", *(order(number, f"2026-05-0{number % 3 + 1}") for number in range(600)))
+    shop.deliver("order_versions", order(600, "2026-05-20"), order(601, customer_id=2))
+    shop.run(customer_metrics_refresh, cutoffs=[])
+    cancelled, undated = order(600, "2026-05-20", status="cancelled"), order(0, placed=None)
+    shop.deliver("order_versions", cancelled, undated, order(601, customer_id=2, status="draft"))
+    refreshed = shop.run(customer_metrics_refresh, cutoffs=[])
+    figures = tuples(refreshed, "customer_id", "last_date", "order_count", "lifetime_value", "cancel_rate", "gap_days")
+    assert figures == [(1, date(2026, 5, 3), 599, 59_900, 1 / 601, 1)]
+    days = shop.stored("customer_days", "day(order_date)", "placed_orders")
+    assert days == [(1, 199), (2, 200), (3, 200), (20, 1), (None, 1)]
+
+    outranked = order(1, total=5, customer_id=9, ingest_method="batch_sync")
+    shop.deliver("order_versions", outranked)
+    unmoved = shop.run(customer_metrics_refresh, cutoffs=[])
+    assert set(refreshed.inputFiles()) <= set(unmoved.inputFiles()) and tuples(unmoved) == tuples(refreshed)
+
+
 def test_an_entry_stays_frozen_when_an_earlier_order_arrives_late(shop):
     shop.deliver("customer_versions", {"customer_id": 1}, {"customer_id": 2})
     shop.deliver("order_versions", order(1, "2026-05-10"))
