@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     # Joins on customers and skus rely on adaptive execution to split their hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Spark's default, INT96, has no statistics, so a filter on a time could not skip anything in a stored table.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A session that runs many jobs otherwise compiles the shared stages again and again.
     "spark.sql.codegen.cache.maxEntries": "4000",
 }

@@ -2,7 +2,8 @@
 
 Rows are written with a hash of their key, for which Parquet keeps a Bloom filter per row group. A small batch asks for
 its hashes by name, so a row group without any of them is skipped. A large one would get through every filter; it is
-joined to a scan of the keys alone, within the range of its own.
+joined to a scan of the keys alone. Both keep to the range of their own ids or times, and outside it not even a filter
+is read.
 """
 
 from __future__ import annotations
@@ -28,6 +29,13 @@ BLOOM_FILTER_OPTIONS = {
     "parquet.bloom.filter.adaptive.enabled": True,
     "parquet.bloom.filter.max.bytes": 4 << 20,
 }
+# The types of keys that tend to rise with time, with the functions that turn one into a whole number and back.
+_COUNTABLE = {
+    "int": ("int", "int"),
+    "bigint": ("bigint", "bigint"),
+    "date": ("unix_date", "date_from_unix_date"),
+    "timestamp": ("unix_micros", "timestamp_micros"),
+}
 
 
 def key_hash(keys: Sequence[str], schema: StructType) -> str:
@@ -48,12 +56,17 @@ def in_key_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def rows_with_hashes(stored: DataFrame, wanted: DataFrame, keys: Sequence[str], most_named: int) -> DataFrame:
     """The stored rows whose key has the hash of a wanted one."""
-    hashes = wanted.selectExpr(f"{key_hash(keys, stored.schema)} AS {KEY_HASH}").distinct()
-    named = hashes.take(most_named + 1)
-    if len(named) <= most_named:
-        return stored.where(one_of(KEY_HASH, (row[0] for row in named)))
-    first_keys = wanted.select(F.col(keys[0]).try_cast(stored.schema[keys[0]].dataType).alias(keys[0]))
-    return having(within_range_of(stored, first_keys, keys[0]), hashes, KEY_HASH)
+    first, kind = keys[0], stored.schema[keys[0]].dataType.simpleString()
+    to_number, from_number = _COUNTABLE.get(kind, (None, None))
+    hashes = wanted.select(*cols(**{KEY_HASH: key_hash(keys, stored.schema), first: f"try_cast({first} AS {kind})"}))
+    numbered = hashes.selectExpr(KEY_HASH, f"{to_number}({first})" if to_number else "bigint(NULL)")
+    named = numbered.distinct().take(most_named + 1)
+    if len(named) > most_named:
+        return having(within_range_of(stored, hashes, first), hashes, KEY_HASH)
+    numbers = {number for _, number in named}
+    if numbers and None not in numbers:
+        stored = stored.where(f"{first} BETWEEN {from_number}({min(numbers)}) AND {from_number}({max(numbers)})")
+    return stored.where(one_of(KEY_HASH, (row[0] for row in named)))
 
 
 def files_with_keys(

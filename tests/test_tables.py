@@ -7,6 +7,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.expressions import literal
 from tallyhouse.model.lake import Lake
 from tallyhouse.quality.assertions import DataCheckError, one_row_per
 from tallyhouse.sources.feeds import Feeds
@@ -253,6 +254,23 @@ def test_bloom_filters_spare_the_other_files_and_a_large_batch_finds_the_same(sp
     assert set(files_with_keys(stored, wanted, ["k"], most_named=10)) == set(files_with_keys(stored, wanted, ["k"]))
 
 
+@pytest.mark.parametrize("key", ["id", "int(id)", "timestamp_seconds(60 * id)", "date_from_unix_date(int(id))"])
+def test_recent_keys_are_found_without_reading_the_filters_of_older_files(spark, warehouse, configure, key):
+    def bytes_read() -> int:
+        return sum(store.getBytesRead() for store in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    def cost_of(*ids: int | None) -> int:
+        wanted = spark.sql(f"SELECT explode(array({', '.join(f'bigint({literal(n)})' for n in ids)})) AS id")
+        before = bytes_read()
+        assert files_with_keys(stored, wanted.selectExpr(f"{key} AS k"), ["k"])
+        return bytes_read() - before
+
+    configure({ROWS_PER_FILE_SETTING: "5000"})
+    keyed = spark.range(200_000).selectExpr("nullif(id, 5) AS id").selectExpr(f"{key} AS k")
+    stored = spark.read.parquet(*warehouse.table("t", keys=["k"]).replace(keyed).inputFiles())
+    assert 2 * cost_of(199_998, 199_999) < min(cost_of(-1, 199_999), cost_of(None, 300_000))
+
+
 def test_keys_of_another_width_and_odd_partition_values_are_found(warehouse, rows):
     table = warehouse.table("t", keys=["k"], partition_by=["p"])
     table.replace(rows("(1L, 0, 'a b/c:50%+é*'), (2L, 0, NULL), (3L, 0, 'x')", "k, v, p"))
