@@ -13,7 +13,7 @@ from tallyhouse.functions.expressions import all_of, case, cols, literal
 from tallyhouse.functions.text import trimmed
 from tallyhouse.model.lake import Lake
 from tallyhouse.model.orders import named_orders, order_lines
-from tallyhouse.operators.joins import lookup, stack, with_scalars
+from tallyhouse.operators.joins import lookup, shuffled, stack, with_scalars
 from tallyhouse.periods import DEFAULT_TODAY
 from tallyhouse.sources.scratch import stage, stage_all
 from tallyhouse.star.channels import with_channel
@@ -63,25 +63,32 @@ def daily_sales(lake: Lake) -> DataFrame:
 
     lines = order_lines(sold).where("sku IS NOT NULL").groupBy("order_id", "sku", "order_date", *ORDER_SCOPES)
     lines = lines.agg(*cols(gross="sum(amount + coalesce(discount, 0))", net="sum(line_net)"))
-    owned = lookup(costs, named_orders(lake.orders).select("order_code", "order_id"), "order_code", "inner")
+    owned = lookup(costs, shuffled(named_orders(lake.orders).select("order_code", "order_id")), "order_code", "inner")
     both = stack(whole, lines.join(owned, ["order_id", "sku"], "left"))
     return both.groupBy(*cols("order_date", *ORDER_SCOPES, of_sku="sku")).agg(*cols(**FIGURES))
 
 
+def _stretch_of(day: str) -> str:
+    """The number of the 32 days in which a date lies."""
+    return f"shiftright(unix_date({day}), 5)"
+
+
 def achieved_in(spans: DataFrame, daily: DataFrame, today: date) -> DataFrame:
     """The `FIGURES` of each span of days and scopes that had any sales.
 
     A day's sales are repeated once per pattern of open scopes that some target has, of which there are at most 32.
+    A span is repeated once per stretch of days that it touches, and meets only its own scopes' sales of that stretch.
     """
     patterns = spans.selectExpr(*(f"{scope} IS NULL AS {scope}" for scope in TARGET_SCOPES)).distinct()
     widened = with_scalars(daily, patterns, used="collect_list(struct(*))").selectExpr("*", "explode(used) AS open")
     fits = all_of(["open.of_sku = (of_sku IS NULL)", *(f"open.{name} OR {name} IS NOT NULL" for name in ORDER_SCOPES)])
     scopes = cols("order_date", **{name: f"IF(open.{name}, NULL, {name})" for name in TARGET_SCOPES})
     sums = cols(**{name: f"sum({name})" for name in FIGURES})
-    days = spans.selectExpr("*", f"explode(sequence(cycle_start, least(cycle_end, {literal(today)}))) AS order_date")
-    on = ["order_date", *TARGET_SCOPES]
-    matched = lookup(days, widened.where(fits).groupBy(*scopes).agg(*sums), on, "inner", nulls_match=True)
-    return matched.groupBy(*spans.columns).agg(*sums)
+    sales = widened.where(fits).groupBy(*scopes).agg(*sums).select(*cols("*", stretch=_stretch_of("order_date")))
+    last_day = f"least(cycle_end, {literal(today)})"
+    touched = cols("*", stretch=f"explode(sequence({_stretch_of('cycle_start')}, {_stretch_of(last_day)}))")
+    matched = lookup(spans.select(*touched), shuffled(sales), ["stretch", *TARGET_SCOPES], "inner", nulls_match=True)
+    return matched.where(f"order_date BETWEEN cycle_start AND {last_day}").groupBy(*spans.columns).agg(*sums)
 
 
 def target_attainment(spark: SparkSession, data_dir: str, *, today: date = DEFAULT_TODAY) -> DataFrame:

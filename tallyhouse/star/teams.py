@@ -11,7 +11,7 @@ from tallyhouse.functions.dates import month_of
 from tallyhouse.functions.expressions import cols, literal
 from tallyhouse.functions.text import UNKNOWN, normal_email, surrogate_key
 from tallyhouse.model.lake import Lake
-from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.operators.joins import lookup, shuffled, stack
 from tallyhouse.operators.picking import first_per_key
 from tallyhouse.operators.temporal import effective_join
 from tallyhouse.periods import DEFAULT_TODAY
@@ -45,7 +45,7 @@ def with_team(orders: DataFrame, memberships: DataFrame) -> DataFrame:
     days = sold.selectExpr("seller AS staff_email", "order_date").distinct()
     teams = effective_join(days, memberships, "staff_email", "order_date", LAST_ROW_FIRST)
     teams = stage(teams.selectExpr("staff_email", "order_date", "team AS member_of").dropna())
-    credited = lookup(sold, teams, {"seller": "staff_email", "order_date": "order_date"})
+    credited = lookup(sold, shuffled(teams), {"seller": "staff_email", "order_date": "order_date"})
     team = cols(team=f"coalesce(member_of, '{UNKNOWN}')", team_key=surrogate_key("member_of"))
     return credited.select(*cols("* EXCEPT (member_of)"), *team)
 
