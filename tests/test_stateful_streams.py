@@ -71,6 +71,11 @@ def test_a_stateful_session_inherits_settings_and_changes_none(spark):
     assert "RocksDB" in session.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
+def test_a_stateful_session_inherits_core_settings_that_a_later_builder_added(spark):
+    rebuilt = spark.builder.config("spark.driver.maxResultSize", "1g").getOrCreate()
+    assert stateful_session(rebuilt).conf.get("spark.driver.maxResultSize") == "1g"
+
+
 def test_only_changed_touchpoints_reach_the_tables_also_after_a_stop(shop, monkeypatch):
     shop.deliver("entity_log", scan("a", 5, 5) | {"record_id": 1}, scan("b", 5, 5), scan("c", 5, 5))
     shop.run(touchpoint_latest_stream)
