@@ -20,7 +20,7 @@ from tallyhouse.operators.picking import first_per_key
 from tallyhouse.periods import DEFAULT_TODAY, Period, whole_month
 from tallyhouse.quality.coverage import feed_status
 from tallyhouse.quality.marts import Mart, mart_summary, require_sound_keys
-from tallyhouse.session import together
+from tallyhouse.session import release_freed_memory, side_by_side_session, together
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.settings import Settings
 from tallyhouse.sources.snapshots import Snapshots
@@ -147,7 +147,9 @@ def _is_in_months(months: Collection[int]) -> str:
 
 
 def _publish(warehouse: Warehouse, marts: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return dict(zip(marts, warehouse.publish_all(**marts)))
+    written = dict(zip(marts, warehouse.publish_all(**marts)))
+    release_freed_memory(warehouse.spark)
+    return written
 
 
 def _replace_stale_months(
@@ -162,7 +164,9 @@ def _replace_stale_months(
     stale = sorted(set(map(int, changed)))
 
     def replace_months(name: str, rows: DataFrame) -> DataFrame:
-        return tables[name].replace_partitions(rows, [f"month_key={month}" for month in stale], months=months)
+        stored = tables[name].replace_partitions(rows, [f"month_key={month}" for month in stale], months=months)
+        release_freed_memory(lake.spark)
+        return stored
 
     def replace_members() -> dict[str, DataFrame]:
         members = replace_months(_MEMBERS, order_members(lake.orders.where(_is_in_months(stale))))
@@ -190,6 +194,7 @@ def write_star(
     checked_order = f"IF({one_of(_ORDER_MONTH, stale)}, order_id, NULL)"
     returns = whole["fact_returns"].select(*cols("* EXCEPT (order_id)", order_id=checked_order))
     require_sound_keys({**monthly, **whole, "fact_returns": returns}, STAR)
+    release_freed_memory(lake.spark)
     return months
 
 
@@ -226,9 +231,11 @@ def nightly_warehouse_build(
     Only new order versions are merged and only changed months are replaced, unless `full_refresh` is set. If a test
     fails or the run stops, readers of the `Snapshots` named "star" go on seeing the previous one.
     """
-    feeds, snapshots = Lake(spark, data_dir, variants=PACK_FIELDS), Snapshots(Warehouse(spark, out_dir), "star")
+    warehouse, session = Warehouse(spark, out_dir), side_by_side_session(spark)
+    feeds = Lake(session, data_dir, variants=PACK_FIELDS)
+    snapshots = Snapshots(Warehouse(session, warehouse.root), "star")
     lake, customers, memberships, _ = together(
-        spark,
+        session,
         lambda: with_merged_orders(feeds, snapshots.tables, full_refresh),
         lambda: stage(feeds.customers),
         lambda: stage(valid_memberships(feeds)),
@@ -236,4 +243,5 @@ def nightly_warehouse_build(
     )
     months = write_star(lake.with_current(customers=customers), memberships, snapshots, today, full_refresh)
     snapshots.publish(today, STAR, months=months)
-    return mart_summary({mart: snapshots.read(mart) for mart in SUMMARIZED}, STAR, MONEY_TOTAL)
+    published = Snapshots(warehouse, "star")
+    return mart_summary({mart: published.read(mart) for mart in SUMMARIZED}, STAR, MONEY_TOTAL)

@@ -3,22 +3,47 @@
 from __future__ import annotations
 
 from datetime import date
+from hashlib import sha512
 
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tallyhouse.functions.expressions import cols
 from tallyhouse.model.lake import Lake
+from tallyhouse.plans.nightly import nightly_warehouse_build
 from tallyhouse.reports.targets import FIGURES, TARGET_SCOPES, achieved_in
+from tallyhouse.session import release_freed_memory, side_by_side_session
 from tallyhouse.sources.scratch import stage_all
 from tallyhouse.star.teams import valid_memberships, with_team
 
-from .shop import order, sheet, tuples
+from .shop import customer, order, sheet, tuples
 
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def crowded_shop(shop):
+    """A shop with a few megabytes of made-up customers, which Spark would broadcast by default."""
+    shop.deliver("customer_versions", *(customer(n, full_name=sha512(b"%d" % n).hexdigest()) for n in range(40_000)))
+    shop.deliver("order_versions", order(1))
+    return shop
+
+
+@pytest.fixture
+def write_plans(monkeypatch) -> dict[str, str]:
+    """The plan of the rows of each table that is written."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def record_and_write(writer, path, **options):
+        plans[path.split("/")[-2]] = plan_of(writer._df)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
+
+
 def test_the_teams_of_sellers_days_are_not_broadcast(shop):
     # The seller is made up for the test.
     shop.deliver("order_versions", order(1, seller_email="a@shop.example"), order(2))
@@ -39,3 +64,21 @@ def test_targets_meet_exactly_their_days_without_a_broadcast(spark):
     achieved = achieved_in(spans.where("month(cycle_start) <= 3"), daily, today=date(2026, 3, 31))
     assert "Broadcast" not in plan_of(achieved)
     assert tuples(achieved, "dayofyear(cycle_start)", "orders") == [(day, min(40, 91 - day)) for day in range(1, 91)]
+
+
+def test_the_star_does_not_broadcast_its_customers_and_leaves_the_session_alone(spark, crowded_shop, write_plans):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    summary = crowded_shop.run(nightly_warehouse_build)
+    assert "Broadcast" not in write_plans["fact_orders"]
+    assert {("dim_customers", 40_001), ("fact_orders", 1)} <= set(tuples(summary, "mart", "row_count"))
+    assert summary.sparkSession is spark
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == limit
+
+
+def test_the_driver_can_hand_freed_memory_back(spark):
+    assert release_freed_memory(spark)
+
+
+def test_broadcasts_that_are_turned_off_stay_off(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert side_by_side_session(spark).conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
