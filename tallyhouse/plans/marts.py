@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable
 from datetime import date
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,7 @@ from tallyhouse.finance.orders import lifetime_profits, order_costs, order_profi
 from tallyhouse.finance.overhead import OVERHEAD_MONTH, account_costs, monthly_pools, overhead_shares, pool_remainders
 from tallyhouse.finance.products import ECONOMICS_COLUMNS, sku_economics
 from tallyhouse.model.lake import Lake
+from tallyhouse.operators.joins import stack
 from tallyhouse.periods import DEFAULT_TODAY
 from tallyhouse.products.health import HEALTH_COLUMNS, clearance_targets, product_actions, product_health
 from tallyhouse.products.prices import price_intervals, price_observations
@@ -34,7 +36,7 @@ from tallyhouse.products.sales import against_their_month, monthly_sku_sales
 from tallyhouse.products.stock import balance_intervals, stock_health
 from tallyhouse.quality.assertions import require_none
 from tallyhouse.quality.marts import Mart, mart_summary, require_sound_keys
-from tallyhouse.session import together
+from tallyhouse.session import release_freed_memory, side_by_side_session, together
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.snapshots import Snapshots
 from tallyhouse.sources.tables import Warehouse
@@ -80,8 +82,10 @@ MARTS = {
     "cash_forecast": Mart(("period_month",)),
 }
 
-# Some marts stage rows on their way, so each is a function and all of them run side by side.
+# Some marts stage rows on their way, so each is a function and several of them run side by side.
 Builders = dict[str, Callable[[], DataFrame]]
+# Enough to fill the gaps between one mart's stages. More would only queue for cores while taking the driver's memory.
+MARTS_AT_ONCE = 4
 
 
 def _customer_marts(lake: Lake, profile: DataFrame, today: date) -> Builders:
@@ -137,6 +141,12 @@ def _require_allocated_pools(pools: DataFrame, allocations: DataFrame, today: da
         logger.warning("%d monthly overhead pools had no fulfilled order to bear them", unborne)
 
 
+def _summary(published: Snapshots) -> DataFrame:
+    """The `mart_summary` of all marts, read back a few at a time."""
+    groups = ({mart: published.read(mart) for mart in marts} for marts in batched(MARTS, MARTS_AT_ONCE))
+    return stack(*(stage(mart_summary(group, MARTS, "DOUBLE")) for group in groups))
+
+
 def nightly_marts_build(
     spark: SparkSession,
     data_dir: str,
@@ -150,14 +160,15 @@ def nightly_marts_build(
     The current rows of each feed are worked out once. If a test fails or the run stops, readers of the `Snapshots`
     named "marts" go on seeing the previous one.
     """
-    snapshots = Snapshots(Warehouse(spark, out_dir), "marts")
-    lake = with_merged_orders(Lake(spark, data_dir), snapshots.tables, full_refresh)
+    warehouse, session = Warehouse(spark, out_dir), side_by_side_session(spark)
+    snapshots = Snapshots(Warehouse(session, warehouse.root), "marts")
+    lake = with_merged_orders(Lake(session, data_dir), snapshots.tables, full_refresh)
     views = ("customers", "catalogue", "returns", "moves", "invoice_lines", "payouts", "journal")
     lake = lake.with_staged(**{view: getattr(lake, view) for view in views})
     fulfilled = lake.orders.selectExpr("net", OVERHEAD_MONTH)
-    months, profile, monthly, health, pools = together(
-        spark,
-        lambda: write_star(lake, valid_memberships(lake), snapshots, today, full_refresh),
+    months = write_star(lake, valid_memberships(lake), snapshots, today, full_refresh)
+    profile, monthly, health, pools = together(
+        session,
         lambda: stage(customer_profile(lake.customers, lake.orders, today)),
         lambda: stage(monthly_sku_sales(lake.sales_orders, today)),
         lambda: stage(product_health(lake, today)),
@@ -167,15 +178,19 @@ def nightly_marts_build(
     builders |= _finance_marts(lake, pools, today)
 
     def write(mart: str) -> DataFrame:
-        return snapshots.tables.publish(mart, builders[mart]())
+        rows = snapshots.tables.publish(mart, builders[mart]())
+        release_freed_memory(session)
+        return rows
 
-    written = dict(zip(builders, together(spark, *(partial(write, mart) for mart in builders))))
+    writes = (partial(write, mart) for mart in builders)
+    written = dict(zip(builders, together(session, *writes, at_most=MARTS_AT_ONCE)))
     targets = {"fact_orders": (), "fact_returns": (), "dim_customers": _KNOWN, "dim_products": _LISTED}
     referred = {mart: snapshots.tables.read(mart).select(*STAR[mart].key, *more) for mart, more in targets.items()}
     together(
-        spark,
+        session,
         lambda: require_sound_keys(written | referred, STAR | MARTS),
         lambda: _require_allocated_pools(pools, written["overhead_allocation"], today),
     )
     snapshots.publish(today, STAR | MARTS, months=months)
-    return mart_summary({mart: snapshots.read(mart) for mart in MARTS}, MARTS, "DOUBLE")
+    release_freed_memory(session)
+    return _summary(Snapshots(warehouse, "marts"))

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from tallyhouse.functions.expressions import cols
 from tallyhouse.model.lake import Lake
+from tallyhouse.plans.marts import MARTS, MARTS_AT_ONCE, nightly_marts_build
 from tallyhouse.plans.nightly import nightly_warehouse_build
 from tallyhouse.reports.targets import FIGURES, TARGET_SCOPES, achieved_in
 from tallyhouse.session import release_freed_memory, side_by_side_session
 from tallyhouse.sources.scratch import stage_all
+from tallyhouse.sources.tables import Warehouse
 from tallyhouse.star.teams import valid_memberships, with_team
 
 from .shop import customer, order, sheet, tuples
@@ -82,3 +84,20 @@ def test_the_driver_can_hand_freed_memory_back(spark):
 def test_broadcasts_that_are_turned_off_stay_off(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert side_by_side_session(spark).conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
+
+
+def test_the_marts_are_written_a_few_at_a_time_without_broadcasting_customers(crowded_shop, write_plans, monkeypatch):
+    under_way, crowds, publish = set(), [], Warehouse.publish
+
+    def count_and_publish(warehouse, name, *given):
+        under_way.add(name)
+        crowds.append(len(under_way & set(MARTS)))
+        written = publish(warehouse, name, *given)
+        under_way.remove(name)
+        return written
+
+    monkeypatch.setattr(Warehouse, "publish", count_and_publish)
+    sizes = dict(tuples(crowded_shop.run(nightly_marts_build), "mart", "row_count"))
+    assert max(crowds) <= MARTS_AT_ONCE
+    assert "Broadcast" not in write_plans["fact_orders"]
+    assert sizes.keys() == MARTS.keys() and sizes["customer_segments"] == 40_000
