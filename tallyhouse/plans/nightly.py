nightly_warehouse_build: shuffle the orders once for all four facts

Symptom: The build shuffled seven times the size of its input.
Evidence: Each monthly fact shuffled its orders to look up the seller's team and again to group them by month, 24.4 of 52.7 MB on a 7.5 MB input.
Fix: Teams and customers are looked up once, on narrow order headers. One range shuffle by month and order id pairs the orders with their headers, and the facts are written from that staged result without a shuffle. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1506 -> 1481 s, shuffle 6.26 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 2.30 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 520 -> 520 MB; at 6 GB of input CPU 5139 -> 4927 s, shuffle 37.95 -> 23.27 GB, spill 0.41 -> 0.20 GB, read 11.48 -> 14.00 GB, longest task 34 -> 28 s, peak JVM execution memory of a task 974 -> 906 MB; with hot keys, at 1 GB of input CPU 1447 -> 1448 s, shuffle 5.93 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 2.21 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 520 -> 520 MB.

@@ -11,11 +11,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.arithmetic import MONEY_TOTAL
-from tallyhouse.functions.expressions import cols, elements, one_of, record
+from tallyhouse.functions.expressions import cols, elements, one_of, over, record
 from tallyhouse.model.catalogue import PACK_FIELDS
 from tallyhouse.model.lake import Lake
 from tallyhouse.model.orders import is_placed_in, with_customer_scope, with_measures
 from tallyhouse.model.versions import NEWEST_VERSION
+from tallyhouse.operators.joins import stack
 from tallyhouse.operators.picking import first_per_key
 from tallyhouse.periods import DEFAULT_TODAY, Period, whole_month
 from tallyhouse.quality.coverage import feed_status
@@ -67,15 +68,27 @@ SUMMARIZED = tuple(mart for mart in STAR if mart not in ("dim_geography", "dim_c
 _MEMBERS = "order_members"
 _ORDER_DAY = dimensions.calendar_key("order_date")
 _ORDER_MONTH = f"int({_ORDER_DAY} DIV 100)"
+# What an order gets from the team sheets and from its customer, and what the monthly facts need of the order itself.
+_LOOKED_UP = ("team_key", "is_known", "scope_retail", "scope_b2b")
+_FACT_INPUTS = (
+    "order_id", "order_code", "customer_id", "source_code", "branch_code", "seller_email", "coupon_code", "ship_to",
+    "created_on", "completed_on", "order_date", "total", "total_tax", "total_discount", "gross", "net",
+    "status", "payment_status", "fulfillment_status", "packed_status", "received_status", "is_active",
+    "scope_sales", "channel_key", "max_rate", "primary_type", "line_items", "payments", "shipments",
+)
 
 
-def monthly_facts(keyed: DataFrame, customers: DataFrame, settings: Settings) -> dict[str, DataFrame]:
-    """The `MONTHLY_FACTS` of some of the `keyed_orders`. Only the order fact needs the customers."""
+def monthly_facts(keyed: DataFrame, customers: DataFrame | None, settings: Settings) -> dict[str, DataFrame]:
+    """The `MONTHLY_FACTS` of some of the `keyed_orders`. Only the order fact needs the customers.
+
+    Without customers, the orders have to bring their customer scope and discount summary.
+    """
+    scoped = keyed if customers is None else with_discount_summary(with_customer_scope(keyed, customers), settings)
     shared = {"date_key": _ORDER_DAY, **facts.ATTRIBUTION_KEYS, "month_key": _ORDER_MONTH}
     described = ("order_code", "source_code", "total", "total_tax", "total_discount", "max_rate", "primary_type")
     return {
         "fact_orders": facts.order_fact(
-            with_discount_summary(with_customer_scope(keyed, customers), settings),
+            scoped,
             settings,
             staff_key=dimensions.STAFF_KEY,
             promotion_key=dimensions.PROMOTION_KEY,
@@ -89,6 +102,23 @@ def monthly_facts(keyed: DataFrame, customers: DataFrame, settings: Settings) ->
     }
 
 
+def orders_by_month(orders: DataFrame, headers: DataFrame, settings: Settings) -> DataFrame:
+    """All that the `monthly_facts` need of some orders, in tasks that each hold a run of months or a part of one.
+
+    Teams and customers are looked up for the narrow `headers`, one per order. The shuffle that sorts the orders by
+    month also brings each together with its header, so lines, payments and shipments are moved only once.
+    """
+    position = ("month_key", "order_id")
+    described = with_discount_summary(with_channel(orders, settings), settings)
+    both = stack(
+        described.select(*cols(*_FACT_INPUTS, month_key=_ORDER_MONTH)),
+        headers.select(*cols("order_id", *_LOOKED_UP, month_key=_ORDER_MONTH, is_header="true")),
+    )
+    looked_up = {name: f"max({name}) {over(position)}" for name in _LOOKED_UP}
+    paired = both.repartitionByRange(*position).select(*cols(*_FACT_INPUTS, "is_header", **looked_up))
+    return paired.where("is_header IS NULL").drop("is_header")
+
+
 def order_members(orders: DataFrame) -> DataFrame:
     """What the dimensions need of each month's orders, in one pass: skus, sellers, addresses and coupon days."""
     nothing = dict.fromkeys(("sku", "seller_email", "coupon_code", "order_date", "address"), "NULL")
@@ -156,15 +186,17 @@ def _replace_stale_months(
     lake: Lake, memberships: DataFrame, snapshots: Snapshots, full_refresh: bool
 ) -> tuple[dict[str, str], list[int], dict[str, DataFrame]]:
     """Returns the fingerprints of all months, the months replaced, and their facts beside the `member_dimensions`."""
-    keyed = facts.keyed_orders(lake, memberships)
+    scoped = with_customer_scope(facts.keyed_orders(lake, memberships), lake.customers)
+    headers = stage(scoped.select("order_id", "record_id", "order_date", *_LOOKED_UP))
     tables = {name: snapshots.tables.table(name, partition_by=["month_key"]) for name in (*MONTHLY_FACTS, _MEMBERS)}
-    months = month_fingerprints(with_customer_scope(keyed, lake.customers), lake.settings)
+    months = month_fingerprints(headers, lake.settings)
     earlier = [holder.state.get("months", {}) for holder in (snapshots, *tables.values())]
     changed = (m for known in earlier for m in {*known, *months} if full_refresh or known.get(m) != months.get(m))
     stale = sorted(set(map(int, changed)))
 
-    def replace_months(name: str, rows: DataFrame) -> DataFrame:
-        stored = tables[name].replace_partitions(rows, [f"month_key={month}" for month in stale], months=months)
+    def replace_months(name: str, rows: DataFrame, grouped: bool = False) -> DataFrame:
+        emptied = [f"month_key={month}" for month in stale]
+        stored = tables[name].replace_partitions(rows, emptied, grouped=grouped, months=months)
         release_freed_memory(lake.spark)
         return stored
 
@@ -172,8 +204,10 @@ def _replace_stale_months(
         members = replace_months(_MEMBERS, order_members(lake.orders.where(_is_in_months(stale))))
         return _publish(snapshots.tables, member_dimensions(lake, members))
 
-    monthly = monthly_facts(keyed.where(_is_in_months(stale)), lake.customers, lake.settings)
-    marts, *written = together(lake.spark, replace_members, *(partial(replace_months, *m) for m in monthly.items()))
+    orders, headers = lake.channel_orders.where(_is_in_months(stale)), headers.where(one_of(_ORDER_MONTH, stale))
+    monthly = monthly_facts(stage(orders_by_month(orders, headers, lake.settings)), None, lake.settings)
+    writes = (partial(replace_months, name, rows, grouped=True) for name, rows in monthly.items())
+    marts, *written = together(lake.spark, replace_members, *writes)
     return months, stale, marts | {name: rows.where(one_of("month_key", stale)) for name, rows in zip(monthly, written)}
 
 

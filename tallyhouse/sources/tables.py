@@ -162,11 +162,14 @@ class Table:
                     raise
 
     def replace_partitions(
-        self, rows: DataFrame, emptied: Collection[str] = (), check: Check = None, **state: Any
+        self, rows: DataFrame, emptied: Collection[str] = (), check: Check = None, grouped: bool = False, **state: Any
     ) -> DataFrame:
-        """Replace the partitions that these rows fall in, and any `emptied` ones like `month=5`; return the table."""
+        """Replace the partitions that these rows fall in, and any `emptied` ones like `month=5`; return the table.
+
+        Rows that are `grouped` already, so that each task holds few partitions, are written without a shuffle.
+        """
         stored = self._stored()
-        written, earlier = [self._write(stored, rows)], self._partitions(stored, stored.paths)
+        written, earlier = [self._write(stored, rows, grouped)], self._partitions(stored, stored.paths)
         touched = {*emptied, *self._partitions(stored, written).values()} if earlier else ()
         kept = [path for path, partition in earlier.items() if partition not in touched]
         return self._commit(stored, rows, written, kept, state, check, merge=False)
@@ -257,11 +260,12 @@ class Table:
         """Put the rows in the place of some files."""
         return self._commit(stored, rows, [self._write(stored, rows)], self._except(stored.paths, files), state)
 
-    def _write(self, stored: _Version, rows: DataFrame) -> str:
+    def _write(self, stored: _Version, rows: DataFrame, grouped: bool = False) -> str:
         folder, options = f"write_id=w{uuid4().hex}", {}
         if stored.partition_by:
             # Rebalancing gives each partition few files, yet splits one that is too large for a task.
-            rows = rows.hint("rebalance", *stored.partition_by).sortWithinPartitions(*stored.partition_by, *stored.keys)
+            rows = rows if grouped else rows.hint("rebalance", *stored.partition_by)
+            rows = rows.sortWithinPartitions(*stored.partition_by, *stored.keys)
         elif stored.keys:
             rows = in_key_ranges(rows, stored.keys)
         if stored.keys:

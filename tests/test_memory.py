@@ -72,6 +72,8 @@ def test_the_star_does_not_broadcast_its_customers_and_leaves_the_session_alone(
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     summary = crowded_shop.run(nightly_warehouse_build)
     assert "Broadcast" not in write_plans["fact_orders"]
+    with_customers = [plan for plan in write_plans.values() if "is_known" in plan and "customer_type" in plan]
+    assert with_customers and not any("Broadcast" in plan for plan in with_customers)
     assert {("dim_customers", 40_001), ("fact_orders", 1)} <= set(tuples(summary, "mart", "row_count"))
     assert summary.sparkSession is spark
     assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == limit
