customer_metrics_refresh: read each batch of order versions once

Symptom: A run read 1.39 million rows for a feed of 69,000.
Evidence: No filter or column choice reaches a stream's batch, so three increments read the whole feed ten times. Stored orders and day totals were each looked up twice per increment.
Fix: Stage the needed columns of the batch once, in a folder per increment, and stage the stored rows that an increment uses twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1278 -> 704 s, shuffle 1.33 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 8.98 -> 1.90 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 118 -> 134 MB; at 6 GB of input CPU 4900 -> 1934 s, shuffle 8.17 -> 6.75 GB, spill 0.00 -> 0.00 GB, read 53.76 -> 11.30 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 371 -> 604 MB; with hot keys, at 1 GB of input CPU 1244 -> 681 s, shuffle 1.18 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 8.84 -> 1.79 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 118 -> 134 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from tallyhouse.session import together
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.scratch import staged
 from tallyhouse.sources.tables import Warehouse
-from tallyhouse.streaming.progress import catch_up_cutoffs, consume, increments
+from tallyhouse.streaming.progress import catch_up_cutoffs, consume, staged_increments
 
 PURCHASE_DATE = "IF(is_purchase, order_date, NULL)"
 HISTORY_AGGREGATES = {
@@ -38,6 +39,7 @@ _SUMS = {
     **{name: total(name) for name in ("discounted_orders", "cancelled_orders", "placed_orders")},
 }
 _DAY = ("customer_id", "order_date")
+_ORDER_COLUMNS = ("order_id", "customer_id", "created_on", "status", "total", "total_discount", "total_tax")
 # A customer has each signal once this multiple of their usual gap has passed.
 SIGNAL_FROM_GAPS = {"OVERDUE": 1.5, "DUE_SOON": 0.8}
 
@@ -119,15 +121,17 @@ def apply_order_changes(versions: DataFrame, warehouse: Warehouse) -> None:
     days_version, history_version = orders.state["reflected_in"] if orders.exists else (0, 0)
     kept = ("order_id", "customer_id", "order_date", "status", "is_purchase", "total", "total_discount")
     arrived = with_measures(versions).select(*VERSION_COLUMNS, *kept)
-    known = orders.read_keys_of(arrived)
-    with staged(_newer_versions(arrived, known)) as changed:
+    # Stored rows are looked up once and staged. The first increment has none, and its changes are the totals.
+    is_first, found = not days_version, orders.read_keys_of(arrived)
+    with nullcontext(found) if is_first else staged(found) as known, staged(_newer_versions(arrived, known)) as changed:
         with staged(day_changes(having(known, changed, "order_id"), changed)) as changes:
-            summed = stack(days.read_keys_of(changes, days_version), changes).groupBy(*_DAY).agg(*cols(**_SUMS))
-            together(
-                versions.sparkSession,
-                lambda: days.upsert(summed.where("placed_orders > 0"), changes, onto=days_version),
-                lambda: history.upsert(history_of_days(summed), changes, onto=history_version),
-            )
+            totals = stack(days.read_keys_of(changes, days_version), changes).groupBy(*_DAY).agg(*cols(**_SUMS))
+            with nullcontext(changes) if is_first else staged(totals) as summed:
+                together(
+                    versions.sparkSession,
+                    lambda: days.upsert(summed.where("placed_orders > 0"), changes, onto=days_version),
+                    lambda: history.upsert(history_of_days(summed), changes, onto=history_version),
+                )
         orders.upsert(changed, reflected_in=[days.version, history.version])
 
 
@@ -147,8 +151,10 @@ def customer_metrics_refresh(
     warehouse = Warehouse(spark, out_dir)
 
     def apply_batch(versions: DataFrame, _batch_id: int) -> None:
-        for arrived in increments(versions, "loaded_at", catch_up_cutoffs(today) if cutoffs is None else cutoffs):
-            apply_order_changes(arrived, warehouse)
+        needed = versions.select(*VERSION_COLUMNS, *_ORDER_COLUMNS)
+        with staged_increments(needed, "loaded_at", catch_up_cutoffs(today) if cutoffs is None else cutoffs) as steps:
+            for arrived in steps:
+                apply_order_changes(arrived, warehouse)
 
     consume(Feeds(spark, data_dir), "order_versions", apply_batch, warehouse.progress_folder("customer_metrics"))
     return customer_metrics(warehouse.read("customer_metrics"), today)

@@ -61,3 +61,14 @@ def staged(df: DataFrame, compression: str | None = None) -> Iterator[DataFrame]
         yield _through_parquet(df, folder.path, compression)
     finally:
         folder.remove()
+
+
+@contextmanager
+def staged_by(df: DataFrame, column: str) -> Iterator[DataFrame]:
+    """Like `staged`, in a folder for each of a column's few values, so that a filter on it reads only its own rows."""
+    folder = OwnFolder(df.sparkSession, shared_folder(df.sparkSession))
+    try:
+        df.write.partitionBy(column).parquet(f"{folder.path}/rows")
+        yield df.sparkSession.read.schema(df.schema).parquet(f"{folder.path}/rows")
+    finally:
+        folder.remove()

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from itertools import pairwise
 from typing import NamedTuple
@@ -17,6 +18,7 @@ from tallyhouse.periods import month_start, start_of
 from tallyhouse.sources.constants import empty_table
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.files import Folder
+from tallyhouse.sources.scratch import staged_by
 
 logger = logging.getLogger(__name__)
 
@@ -96,9 +98,20 @@ def catch_up_cutoffs(today: date) -> list[datetime]:
     return [start_of(month_start(today)), start_of(today)]
 
 
-def increments(batch: DataFrame, column: str, cutoffs: Sequence[datetime]) -> list[DataFrame]:
+def increments(batch: DataFrame, column: str, cutoffs: Sequence[datetime | int]) -> list[DataFrame]:
     """All rows of a batch, oldest first, in steps that end at the cutoffs. Only an empty batch gives an empty step."""
     bounds = pairwise([None, *map(literal, sorted(cutoffs)), None])
     steps = [all_of(f"{column} {way} {bound}" for way, bound in zip((">", "<="), pair) if bound) for pair in bounds]
     sizes = batch.selectExpr(*(f"count_if({step})" for step in steps)).first()
     return [batch.where(step) for step, size in zip(steps, sizes) if size] or [batch]
+
+
+@contextmanager
+def staged_increments(batch: DataFrame, column: str, cutoffs: Sequence[datetime]) -> Iterator[list[DataFrame]]:
+    """The `increments` of a batch that is read only once.
+
+    No filter or choice of columns reaches the files of a stream's batch, so each use of a step would read them all.
+    """
+    cutoffs_passed = " + ".join(["0", *(f"int({column} > {literal(cutoff)})" for cutoff in cutoffs)])
+    with staged_by(batch.selectExpr("*", f"{cutoffs_passed} AS _step"), "_step") as numbered:
+        yield [step.drop("_step") for step in increments(numbered, "_step", range(len(cutoffs)))]
