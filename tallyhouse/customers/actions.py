@@ -74,9 +74,12 @@ def choose_actions(buyers: DataFrame, switched_off: Sequence[str] = ()) -> DataF
     )
 
 
-def action_queue(lake: Lake, today: date, switched_off: Sequence[str] = ()) -> DataFrame:
-    """Today's queue."""
-    buyers = purchase_history(lake.orders).join(retail_crm_flags(lake, today), "customer_id")
+def action_queue(
+    lake: Lake, today: date, switched_off: Sequence[str] = (), history: DataFrame | None = None
+) -> DataFrame:
+    """Today's queue. A caller that has the lake's `purchase_history` can pass it."""
+    history = purchase_history(lake.orders) if history is None else history
+    buyers = history.join(retail_crm_flags(lake, today), "customer_id")
     queue = choose_actions(with_rhythm(buyers, literal(today)), switched_off)
     return queue.select("customer_id", "action_type", "priority", "value_at_stake", "recently_reached")
 

@@ -22,9 +22,13 @@ BANDS_ABOVE = {"top_5pct": 0.95, "top_decile": 0.9, "top_quartile": 0.75, "above
 PERCENTILES = (50, 75, 90, 95)
 
 
-def rankable_customers(lake: Lake) -> DataFrame:
-    """Retail repeat buyers, less those who came through a dealer channel and so are probably resellers."""
-    history = purchase_history(lake.orders, first_source=FIRST_SOURCE).join(lake.retail_customer_ids, "customer_id")
+def rankable_customers(lake: Lake, history: DataFrame | None = None) -> DataFrame:
+    """Retail repeat buyers, less those who came through a dealer channel and so are probably resellers.
+
+    A caller that has the lake's `purchase_history`, with `first_source`, can pass it.
+    """
+    history = purchase_history(lake.orders, first_source=FIRST_SOURCE) if history is None else history
+    history = history.join(lake.retail_customer_ids, "customer_id")
     first_format = mapped("first_source", lake.settings.channel_formats)
     return history.where(f"{IS_REPEAT_BUYER} AND {first_format} IS DISTINCT FROM 'B2B'")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +26,15 @@ from .overhead import OVERHEAD_MONTH, account_costs, monthly_pools, with_overhea
 GROSS_PROFIT = "double(net) - cogs"
 CHANNEL_PROFIT = f"{GROSS_PROFIT} + coalesce(fees, 0)"
 CHARGE_CATEGORIES = {"PLATFORM_FEE": (*PLATFORM_FEES, *SERVICE_FEES), "TAX": TAXES, "SHIPPING": ("shipping_net",)}
+_LEDGER_COLUMNS = ("order_id", "order_code", "net", "discount_amount")
+
+
+class SharedCosts(NamedTuple):
+    """Stored rows that spare a job with several statements of costs from working them out for each."""
+
+    orders: DataFrame  # the `costed_orders`
+    goods: DataFrame  # the `reconciled_costs`
+    pools: DataFrame  # the `monthly_pools`
 
 
 def cogs_by_code(lake: Lake) -> DataFrame:
@@ -61,20 +71,31 @@ def costed_alone(chosen: DataFrame, lake: Lake, *figures: Callable[[Lake], DataF
     return with_figures(chosen, *(of(narrowed) for of in figures), among=narrowed.orders)
 
 
-def _fully_costed(orders: DataFrame, figures: DataFrame, running_costs: DataFrame, today: date) -> DataFrame:
-    return with_overheads(with_figures(orders, figures), monthly_pools(running_costs, orders), today)
+def costed_orders(lake: Lake) -> DataFrame:
+    """All orders with their cost of goods, fees and returns, and what else the statements of costs need of them."""
+    discounted = with_discount_summary(lake.orders, lake.settings)
+    orders = discounted.selectExpr(*_LEDGER_COLUMNS, "customer_id", "is_active", OVERHEAD_MONTH)
+    return with_figures(orders, cogs_by_code(lake), fees_by_code(lake), returns_by_code(lake), among=lake.orders)
+
+
+def _fully_costed(orders: DataFrame, figures: DataFrame, pools: DataFrame, today: date) -> DataFrame:
+    return with_overheads(with_figures(orders, figures), pools, today)
 
 
-def order_profits(lake: Lake, today: date) -> DataFrame:
+def order_profits(lake: Lake, today: date, shared: SharedCosts | None = None) -> DataFrame:
     """One row per order with its gross, channel and fully loaded profit."""
-    orders, figures, running_costs = together(
-        lake.spark,
-        lambda: stage(lake.orders.selectExpr("order_id", "order_code", "net", OVERHEAD_MONTH)),
-        lambda: stage(stack(cogs_by_code(lake), fees_by_code(lake), returns_by_code(lake))),
-        lambda: stage(account_costs(lake.journal, lake.settings)),
-    )
+    if shared:
+        costed = with_overheads(shared.orders, shared.pools, today)
+    else:
+        orders, figures, running_costs = together(
+            lake.spark,
+            lambda: stage(lake.orders.selectExpr("order_id", "order_code", "net", OVERHEAD_MONTH)),
+            lambda: stage(stack(cogs_by_code(lake), fees_by_code(lake), returns_by_code(lake))),
+            lambda: stage(account_costs(lake.journal, lake.settings)),
+        )
+        costed = _fully_costed(orders, figures, monthly_pools(running_costs, orders), today)
     shares = elements("overheads.amount")
-    return _fully_costed(orders, figures, running_costs, today).select(
+    return costed.select(
         *cols(
             "order_id", "net AS net_revenue", "cogs",
             coverage=first_label({"missing": "cogs IS NULL", "zero_cost": "abs(cogs) < 1e-6"}, "covered"),
@@ -96,9 +117,12 @@ def order_economics(
     return Warehouse(spark, out_dir).publish("fact_order_economics", economics, one_row_per("order_id"))
 
 
-def lifetime_profits(lake: Lake) -> DataFrame:
+def lifetime_profits(lake: Lake, shared: SharedCosts | None = None) -> DataFrame:
     """One row per customer with an active order."""
-    costed = with_figures(lake.orders, cogs_by_code(lake), fees_by_code(lake), returns_by_code(lake))
+    if shared:
+        costed = shared.orders
+    else:
+        costed = with_figures(lake.orders, cogs_by_code(lake), fees_by_code(lake), returns_by_code(lake))
     per_customer = costed.where("is_active AND customer_id IS NOT NULL").groupBy("customer_id")
     return per_customer.agg(
         *cols(
@@ -124,16 +148,19 @@ def _cost(cost_type: str, category: str, amount: str, is_estimated: str = "false
     )
 
 
-def order_costs(lake: Lake, today: date) -> DataFrame:
+def order_costs(lake: Lake, today: date, shared: SharedCosts | None = None) -> DataFrame:
     """One row per order and type of cost that it has."""
-    discounted = with_discount_summary(lake.orders, lake.settings)
-    orders, goods, charges, running_costs = stage_all(
-        discounted.selectExpr("order_id", "order_code", "net", "discount_amount", GIFT_SKUS, OVERHEAD_MONTH),
-        cost_of_goods(lake.moves, lake.invoice_lines),
-        lake.payouts.groupBy("order_code").agg(*cols(**CHARGES)),
-        account_costs(lake.journal, lake.settings),
-    )
-    goods = reconciled_costs(goods, orders)
+    charges = lake.payouts.groupBy("order_code").agg(*cols(**CHARGES))
+    if shared:
+        orders, goods, pools = shared.orders.select(*_LEDGER_COLUMNS, "overhead_month"), shared.goods, shared.pools
+    else:
+        orders, goods, charges, running_costs = stage_all(
+            with_discount_summary(lake.orders, lake.settings).selectExpr(*_LEDGER_COLUMNS, GIFT_SKUS, OVERHEAD_MONTH),
+            cost_of_goods(lake.moves, lake.invoice_lines),
+            charges,
+            account_costs(lake.journal, lake.settings),
+        )
+        goods, pools = reconciled_costs(goods, orders), monthly_pools(running_costs, orders)
     figures = stack(goods.select(*cols("order_code", "promo_cost", cogs=f"greatest({CHOSEN_COST}, 0)")), charges)
     direct = [
         _cost("'cogs'", "COGS", "cogs"),
@@ -143,8 +170,8 @@ def order_costs(lake: Lake, today: date) -> DataFrame:
     ]
     pool_amount = list_total("filter(overheads, share -> share.pool <=> pool).amount", "DOUBLE")
     pooled = _cost("concat('overhead_', pool)", "OVERHEAD", pool_amount, "is_estimated")
-    pools = f"transform(array_distinct(coalesce(overheads.pool, array())), pool -> {pooled})"
-    costed = _fully_costed(orders, figures, running_costs, today).select(*cols("*", pooled=pools))
+    per_pool = f"transform(array_distinct(coalesce(overheads.pool, array())), pool -> {pooled})"
+    costed = _fully_costed(orders, figures, pools, today).select(*cols("*", pooled=per_pool))
     ledger = costed.selectExpr("order_id", f"inline(concat(array({', '.join(direct)}), pooled))")
     return ledger.where("amount <> 0")
 

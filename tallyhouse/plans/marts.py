@@ -14,7 +14,7 @@ from tallyhouse.customers.actions import action_queue
 from tallyhouse.customers.benchmarks import benchmarks, rankable_customers
 from tallyhouse.customers.cohorts import entry_attributes, retention_by_cohort
 from tallyhouse.customers.metrics import customer_metrics, purchase_history
-from tallyhouse.customers.preferences import buying_preferences
+from tallyhouse.customers.preferences import FIRST_SOURCE, buying_preferences
 from tallyhouse.customers.retention import month_end_statuses, status_timeline
 from tallyhouse.customers.segments import SEGMENTS, customer_profile
 from tallyhouse.customers.supply import consumable_lines, supply_queue
@@ -23,7 +23,7 @@ from tallyhouse.finance.budget import compare_budget
 from tallyhouse.finance.cash import cash_flows, monthly_flows, projected_balances
 from tallyhouse.finance.cogs import GIFT_SKUS, cost_of_goods, reconciled_costs
 from tallyhouse.finance.marketplace import settlements
-from tallyhouse.finance.orders import lifetime_profits, order_costs, order_profits
+from tallyhouse.finance.orders import SharedCosts, costed_orders, lifetime_profits, order_costs, order_profits
 from tallyhouse.finance.overhead import OVERHEAD_MONTH, account_costs, monthly_pools, overhead_shares, pool_remainders
 from tallyhouse.finance.products import ECONOMICS_COLUMNS, sku_economics
 from tallyhouse.model.lake import Lake
@@ -88,17 +88,17 @@ Builders = dict[str, Callable[[], DataFrame]]
 MARTS_AT_ONCE = 4
 
 
-def _customer_marts(lake: Lake, profile: DataFrame, today: date) -> Builders:
+def _customer_marts(lake: Lake, profile: DataFrame, history: DataFrame, today: date) -> Builders:
     entries = entry_attributes(lake.sales_orders, lake.retail_customer_ids, lake.catalogue)
     return {
-        "customer_metrics_refresh": lambda: customer_metrics(purchase_history(lake.orders), today),
+        "customer_metrics_refresh": lambda: customer_metrics(history, today),
         "customer_segments": lambda: profile.select("customer_id", *SEGMENTS),
         "customer_preferences": lambda: buying_preferences(lake.channel_orders, lake.catalogue, lake.settings),
-        "customer_benchmarks": lambda: benchmarks(rankable_customers(lake)),
+        "customer_benchmarks": lambda: benchmarks(rankable_customers(lake, history)),
         "customer_status_snapshots": lambda: status_timeline(profile.where("order_count > 0"), today),
         "cohort_retention": lambda: retention_by_cohort(entries, lake.sales_orders),
         "retention_waterfall": lambda: month_end_statuses(lake, today),
-        "customer_action_queue": lambda: action_queue(lake, today),
+        "customer_action_queue": lambda: action_queue(lake, today, history=history),
         "supply_reorder_queue": lambda: supply_queue(consumable_lines(lake), lake.retail_customer_ids, today),
     }
 
@@ -118,15 +118,14 @@ def _product_marts(lake: Lake, profile: DataFrame, monthly: DataFrame, health: D
     }
 
 
-def _finance_marts(lake: Lake, pools: DataFrame, today: date) -> Builders:
-    orders, flows = lake.orders.selectExpr("*", GIFT_SKUS, OVERHEAD_MONTH), cash_flows(lake.journal, lake.settings)
+def _finance_marts(lake: Lake, costs: SharedCosts, today: date) -> Builders:
+    flows = cash_flows(lake.journal, lake.settings)
     return {
-        "cogs_reconciliation": lambda: reconciled_costs(cost_of_goods(lake.moves, lake.invoice_lines), orders),
         "marketplace_settlement": lambda: settlements(lake.payouts),
-        "overhead_allocation": lambda: overhead_shares(orders, pools, today),
-        "order_cost_ledger": lambda: order_costs(lake, today),
-        "order_economics": lambda: order_profits(lake, today),
-        "customer_economics": lambda: lifetime_profits(lake),
+        "overhead_allocation": lambda: overhead_shares(costs.orders, costs.pools, today),
+        "order_cost_ledger": lambda: order_costs(lake, today, costs),
+        "order_economics": lambda: order_profits(lake, today, costs),
+        "customer_economics": lambda: lifetime_profits(lake, costs),
         "account_balances_monthly": lambda: charted_balances(lake),
         "cash_flow_statement": lambda: monthly_flows(flows),
         "budget_vs_actual": lambda: compare_budget(flows, lake.settings),
@@ -157,8 +156,8 @@ def nightly_marts_build(
 ) -> DataFrame:
     """Build the star and all marts, test them and publish them as one snapshot; return their sizes and totals.
 
-    The current rows of each feed are worked out once. If a test fails or the run stops, readers of the `Snapshots`
-    named "marts" go on seeing the previous one.
+    The current rows of each feed are staged, as are the customer and cost figures that marts share. If a test fails
+    or the run stops, readers of the `Snapshots` named "marts" go on seeing the previous one.
     """
     warehouse, session = Warehouse(spark, out_dir), side_by_side_session(spark)
     snapshots = Snapshots(Warehouse(session, warehouse.root), "marts")
@@ -166,16 +165,22 @@ def nightly_marts_build(
     views = ("customers", "catalogue", "returns", "moves", "invoice_lines", "payouts", "journal")
     lake = lake.with_staged(**{view: getattr(lake, view) for view in views})
     fulfilled = lake.orders.selectExpr("net", OVERHEAD_MONTH)
-    months = write_star(lake, valid_memberships(lake), snapshots, today, full_refresh)
-    profile, monthly, health, pools = together(
+    months = write_star(lake, stage(valid_memberships(lake)), snapshots, today, full_refresh)
+    reconciled = reconciled_costs(cost_of_goods(lake.moves, lake.invoice_lines), lake.orders.selectExpr("*", GIFT_SKUS))
+    monthly, health, profile, history, costed, goods, pools = together(
         session,
-        lambda: stage(customer_profile(lake.customers, lake.orders, today)),
         lambda: stage(monthly_sku_sales(lake.sales_orders, today)),
         lambda: stage(product_health(lake, today)),
+        lambda: stage(customer_profile(lake.customers, lake.orders, today)),
+        lambda: stage(purchase_history(lake.orders, first_source=FIRST_SOURCE)),
+        lambda: stage(costed_orders(lake)),
+        lambda: snapshots.tables.publish("cogs_reconciliation", reconciled),
         lambda: stage(monthly_pools(account_costs(lake.journal, lake.settings), fulfilled)),
+        at_most=MARTS_AT_ONCE,
     )
-    builders = _customer_marts(lake, profile, today) | _product_marts(lake, profile, monthly, health)
-    builders |= _finance_marts(lake, pools, today)
+    release_freed_memory(session)
+    builders = _customer_marts(lake, profile, history, today) | _product_marts(lake, profile, monthly, health)
+    builders |= _finance_marts(lake, SharedCosts(costed, goods, pools), today)
 
     def write(mart: str) -> DataFrame:
         rows = snapshots.tables.publish(mart, builders[mart]())
@@ -183,7 +188,7 @@ def nightly_marts_build(
         return rows
 
     writes = (partial(write, mart) for mart in builders)
-    written = dict(zip(builders, together(session, *writes, at_most=MARTS_AT_ONCE)))
+    written = dict(zip(builders, together(session, *writes, at_most=MARTS_AT_ONCE)), cogs_reconciliation=goods)
     targets = {"fact_orders": (), "fact_returns": (), "dim_customers": _KNOWN, "dim_products": _LISTED}
     referred = {mart: snapshots.tables.read(mart).select(*STAR[mart].key, *more) for mart, more in targets.items()}
     together(

@@ -109,6 +109,28 @@ def test_every_mart_of_the_night_holds_the_rows_of_its_job(shop):
         assert_same_rows(snapshots.read(mart).select(*expected.column_names), expected)
 
 
+def test_marts_share_their_figures_and_keep_their_rows_on_messy_feeds(shop, monkeypatch):
+    MessyFeeds(seed=3).fill(shop)
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().analyzed().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    shop.run(nightly_marts_build)
+    expected = {"is_high": 1, "platform_fees": 2, "purchase_days": 2}
+    assert {figure: sum(f" AS {figure}#" in plan for plan in plans) for figure in expected} == expected
+    snapshots = Snapshots(shop.warehouse, "marts")
+    for mart in (
+        "customer_metrics_refresh", "customer_benchmarks", "customer_action_queue", "sku_economics_monthly",
+        "product_health_classes", "product_action_queue", "cogs_reconciliation", "overhead_allocation",
+        "order_cost_ledger", "order_economics", "customer_economics",
+    ):
+        rows = run_plain_sql(mart, shop.data_dir)
+        assert_same_rows(snapshots.read(mart).select(*rows.column_names), rows)
+
+
 def test_overhead_that_goes_missing_blocks_the_marts(shop, monkeypatch):
     pooled = {"account": "642", "treatment": "keep_admin", "pool": "admin", "base_metric": "order_count"}
     shop.deliver("config_rows", {"overhead_class": pooled})
